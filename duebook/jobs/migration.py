@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from urllib.parse import quote
 
@@ -12,11 +13,16 @@ from duebook.operators import migration
 from duebook.operators.catalog import sequence_restarts
 from duebook.operators.mapping import generate_specs
 from duebook.operators.records import NEW, OLD, TABLE_KEY, records_of
+from duebook.operators.selection import keep_among
 from duebook.plans.lineage import materialize
 from duebook.plans.parallel import run_each
+from duebook.sources.database_dump import load_records
+from duebook.sources.jdbc import Database, upsert_table
 from duebook.sources.outputs import Output, Version
 from duebook.sources.specs import as_json_lines, read_generated_specs
 
+log = logging.getLogger(__name__)
+
 # Each table gets an output of its own, so their number is checked before their names are fetched.
 MAX_TABLES = 10_000
 
@@ -39,18 +45,20 @@ def table_output(spark: SparkSession, out: str, table: str) -> Output:
     return Output(spark, f"{out}/table-{quote(table, safe='')}")
 
 
-def _validated_tables(rules: DataFrame, wanted: Sequence[str] | None) -> list[str]:
-    if wanted is not None:
-        rules = rules.where(F.col("table_name").isin(list(wanted)))
-    found = rules.select("table_name", "problems").distinct().take(MAX_TABLES + 1)
+def _validated_tables(specs: DataFrame, rules: DataFrame, wanted: Sequence[str] | None) -> list[str]:
+    """The tables to migrate. `problems` is null where a spec is not even a JSON object."""
+    checked = keep_among(specs, "table_name", wanted).join(rules, "table_name", "left")
+    found = checked.select("table_name", "problems").distinct().take(MAX_TABLES + 1)
     if len(found) > MAX_TABLES:
         raise SpecError(f"More than {MAX_TABLES} tables; migrate them in several runs.")
-    tables = sorted({table for table, _ in found})
+    tables = {table for table, problems in found if problems is not None}
     faults = [f"{table} has a bad {', '.join(problems)}" for table, problems in found if problems]
     faults += [f"{table} has no valid spec" for table in wanted or () if table not in tables]
     if faults:
         raise SpecError("; ".join(sorted(faults)))
-    return tables
+    for table in sorted({row.table_name for row in found} - tables):
+        log.warning("Skipping %s, whose spec is not a JSON object.", table)
+    return sorted(tables)
 
 
 def _bridges_after(new_rows: DataFrame, previous: Version | None, records: DataFrame) -> DataFrame:
@@ -104,10 +112,28 @@ def migrate_databases(
             )
         return version
 
-    names = _validated_tables(rules, tables)
+    names = _validated_tables(specs, rules, tables)
     return dict(zip(names, run_each(spark, migrate, names)))
 
 
+def load_migrated(migrated: Version, table: str, db_id: str, database: Database) -> None:
+    """Apply one table of `migrate_databases` to one live database: its records, then its bridges.
+
+    Each is a transaction of its own, and loading again doubles nothing.
+    """
+    of_database = F.col("db_id") == db_id
+    incoming = migrated.read("records").where(of_database & (F.col("action") != "kept"))
+    load_records(incoming, database, table)
+
+    bridges = migrated.read("bridges").where(of_database)
+    # One row for each conversion entry of the table's spec.
+    layout = F.array("relation_table", "local_key", "target_key")
+    for (names,) in bridges.select(layout).distinct().collect():
+        relation, *columns = names
+        pairs = bridges.where(layout == F.lit(names)).select("local_id", "target_id")
+        upsert_table(pairs.toDF(*columns), database, relation, key=columns)
+
+
 def migrate_by_catalog(dumps: DataFrame, out: str, tables: Sequence[str]) -> Version:
     """Generate the tables' specs from each database's catalogs, and migrate by those specs.
 

@@ -35,17 +35,24 @@ def rebrand_corpus(
     out: str,
     renames: Renames,
     extensions: Sequence[str] = SOURCE_EXTENSIONS,
+    *,
+    rename_paths: bool = False,
     as_files: bool = False,
 ) -> Version:
-    """Publish the rewritten `corpus` under the same paths, and the files that were `unreadable`.
+    """Publish the rewritten `corpus`, and the files that were `unreadable`.
 
-    With `as_files` the readable files are also laid out in the folder `files`.
+    Paths stay the same unless `rename_paths` is set. With `as_files` the readable files are also
+    laid out in the folder `files`.
     """
+    corpus = trees.corpus_term_replace(tree, renames, extensions)
+    if rename_paths:
+        renamed = trees.corpus_path_rename(corpus, renames)
+        corpus = renamed.withColumn("path", F.col("new_path")).drop("new_path")
+        if clash := corpus.groupBy("path").count().where(F.col("count") > 1).first():
+            raise ValueError(f"Several files would be named {clash.path}.")
     unreadable = tree.where(~F.col("is_dir") & F.col("body").isNull()).select("file_id", "path")
     with Output(tree.sparkSession, out).new_version() as version:
-        version.write_all(
-            corpus=trees.corpus_term_replace(tree, renames, extensions), unreadable=unreadable
-        )
+        version.write_all(corpus=corpus, unreadable=unreadable)
         if as_files:
             write_folder(version.read("corpus"), version.path("files"))
     return version

@@ -13,7 +13,7 @@ from duebook.operators.notices import DEFAULT_TEMPLATE, NoticeTemplate, build_no
 from duebook.operators.recipients import QUEUED, People, manager_recipients, owner_recipients
 from duebook.operators.selection import Choices
 from duebook.plans.lineage import materialize
-from duebook.sources.outputs import Output, Stored, Version
+from duebook.sources.outputs import Output, Version
 from duebook.sources.tables import Tables
 
 
@@ -47,13 +47,16 @@ def escalate_stalled_vouchers(
 
 
 def _publish_notices(notices: DataFrame, out: str) -> Version:
-    return Output(notices.sparkSession, out).publish(outbox=Stored(notices, partition_by=["status"]))
+    queued = F.col("status") == QUEUED
+    return Output(notices.sparkSession, out).publish(
+        outbox=notices.where(queued), skipped=notices.where(~queued).select("voucher_id", "status")
+    )
 
 
 def queue_manager_notices(
     tables: Tables, out: str, template: NoticeTemplate = DEFAULT_TEMPLATE
 ) -> Version:
-    """Publish an `outbox`, partitioned by status, with a notice to each voucher owner's manager."""
+    """Publish an `outbox` of notices to the managers of voucher owners, and those `skipped`."""
     recipients = manager_recipients(tables.vouchers, people_of(tables))
     notices = build_notices(recipients, tables.lookup("contract"), "name", template)
     return _publish_notices(notices, out)
@@ -62,15 +65,15 @@ def queue_manager_notices(
 def queue_owner_notices(
     tables: Tables, out: str, template: NoticeTemplate = DEFAULT_TEMPLATE
 ) -> Version:
-    """Publish an `outbox`, partitioned by status, with a notice to each voucher's owner."""
+    """Publish an `outbox` of notices to the owners of vouchers, and those `skipped`."""
     recipients = owner_recipients(tables.vouchers, people_of(tables))
     notices = build_notices(recipients, tables.lookup("contract"), "external_ref", template)
     return _publish_notices(notices, out)
 
 
-def queued_notices(version: Version) -> DataFrame:
-    """The part of such an outbox that a mailer should send."""
-    return version.read("outbox").where(F.col("status") == QUEUED)
+def all_notices(version: Version) -> DataFrame:
+    """One row per voucher of a notice job: its notice, or why it was skipped."""
+    return version.read("outbox").unionByName(version.read("skipped"), allowMissingColumns=True)
 
 
 def _publish_update(updated: DataFrame, table: str, shown: list[str], out: str) -> Version:

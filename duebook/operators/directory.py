@@ -144,7 +144,8 @@ def find_orphans(users: DataFrame, directory: Directory) -> DataFrame:
 def archive_users(users: DataFrame, orphans: DataFrame) -> DataFrame:
     """All users with an `orphaned` flag. Orphans become inactive local users without a DN."""
     orphaned = F.col("orphaned")
-    flagged = users.join(orphans.select("id", F.lit(True).alias("orphaned")), "id", "left")
+    flags = orphans.select("id", F.lit(True).alias("orphaned"))
+    flagged = users.drop("orphaned").join(flags, "id", "left")
     return flagged.fillna({"orphaned": False}).withColumns(
         {
             "active": F.col("active") & ~orphaned,

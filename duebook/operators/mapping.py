@@ -18,7 +18,7 @@ from duebook.operators.records import NEW, OLD, TABLE_KEY
 from duebook.operators.relationships import BRIDGE_KEYS, foreign_keys
 from duebook.plans.lineage import evaluate_once
 
-INTEGER_TYPES = ("integer", "bigint", "smallint")
+INTEGER_TYPE = r"(?i)\A(integer|bigint|smallint)\z"
 
 # What a new NOT NULL column is filled with until someone edits the spec.
 PLACEHOLDER = ""
@@ -40,16 +40,20 @@ OUTLINE = {
 def _tables(dumps: DataFrame, ignored: Sequence[str]) -> DataFrame:
     """The tables on both sides, with their `module` and their `columns` and `keys` by name."""
     name = F.col("column_name")
-    column = F.when(~name.isin(list(ignored)), F.struct(name.alias("name"), OLD, NEW))
+    counts = ~name.isin(list(ignored))
+    column = F.when(counts, F.struct(name.alias("name"), OLD, NEW))
+    integer_name = F.when(counts & F.col("new.data_type").rlike(INTEGER_TYPE), name)
     columns = (
         paired_columns(dumps)
         .groupBy(*TABLE_KEY)
         .agg(
             F.sort_array(F.collect_list(column)).alias("columns"),
+            F.collect_list(integer_name).alias("integer_columns"),
             ((F.count(OLD) > 0) & (F.count(NEW) > 0)).alias("on_both_sides"),
         )
     )
-    key = F.struct("name", "local_columns", "target_table", "target_columns")
+    local = F.filter("local_columns", lambda local_name: ~local_name.isin(list(ignored)))
+    key = F.struct("name", local.alias("local_columns"), "target_table", "target_columns")
     keys = foreign_keys(dumps).groupBy(*TABLE_KEY).agg(F.collect_list(key).alias("keys"))
     modules = table_modules(dumps.where(F.col("side") == NEW))
     return (
@@ -108,12 +112,9 @@ def _with_links(tables: DataFrame) -> DataFrame:
     parent_keys = F.filter(
         "keys", lambda key: key["target_table"].isNotNull() & (F.size("keys") != BRIDGE_KEYS)
     )
-    integer_columns = F.filter(
-        "columns", lambda column: F.lower(column[NEW]["data_type"]).isin(*INTEGER_TYPES)
-    )["name"]
 
     def links(key: Column) -> Column:
-        columns = F.array_intersect(key["local_columns"], integer_columns)
+        columns = F.array_intersect(key["local_columns"], "integer_columns")
         return F.transform(columns, lambda name: key.withField("column", name))
 
     integer_links = F.flatten(F.transform(parent_keys, links))

@@ -77,19 +77,33 @@ def _with_invoice(messages: DataFrame, invoices: DataFrame, selection: Selection
     return joined.where(type_is_selected("document_type", selection))
 
 
-def _tile_messages(messages: DataFrame, invoices: DataFrame, selection: Selection) -> DataFrame:
-    # A tile shows nothing of the invoice, so only the few invoices of other types are joined.
-    other_types = keyed_invoices(invoices).where(~type_is_selected("document_type", selection))
-    selected = keyed_messages(message_filter(messages, selection))
-    return selected.join(other_types, "invoice_id", "left_anti")
+def _selected(messages: DataFrame, selection: Selection, **options: bool) -> DataFrame:
+    """The keyed result of `message_filter`, with the little that most panels need of the receipts.
+
+    Taking that out at once keeps the bulky extracted fields out of the scan and of every shuffle.
+    """
+    names = F.col("receipts.sender_party_name")
+    return keyed_messages(message_filter(messages, selection, **options)).withColumns(
+        {"party_names": names, "receipt_rows": F.greatest(F.size(names), F.lit(1))}
+    )
 
 
 def _per_receipt(messages: DataFrame) -> DataFrame:
-    return messages.select("*", F.inline_outer("receipts"))
+    return messages.withColumn("sender_party_name", F.explode_outer("party_names"))
+
+
+def _tile_messages(messages: DataFrame, invoices: DataFrame, selection: Selection) -> DataFrame:
+    # A tile shows nothing of the invoice, so only the few invoices of other types are joined.
+    other_types = keyed_invoices(invoices).where(~type_is_selected("document_type", selection))
+    return _selected(messages, selection).join(other_types, "invoice_id", "left_anti")
 
 
-def _receipt_rows() -> Column:
-    return F.greatest(F.size("receipts"), F.lit(1)).cast("long")
+def _per_delivery(
+    messages: DataFrame, deliveries: DataFrame, invoices: DataFrame, selection: Selection
+) -> DataFrame:
+    selected = _selected(messages, selection)
+    delivered = left_join_children(selected, keyed_deliveries(deliveries), "message_id")
+    return _with_invoice(delivered, invoices, selection)
 
 
 def _tile(messages: DataFrame, rows: Column, name: str) -> DataFrame:
@@ -99,7 +113,7 @@ def _tile(messages: DataFrame, rows: Column, name: str) -> DataFrame:
 def accepted_count(messages: DataFrame, invoices: DataFrame, selection: Selection) -> DataFrame:
     """Accepted messages per legal entity, once per receipt. Deliveries play no part."""
     accepted = _tile_messages(in_state(messages, ACCEPTED), invoices, selection)
-    return _tile(accepted, _receipt_rows(), "accepted_count")
+    return _tile(accepted, F.col("receipt_rows"), "accepted_count")
 
 
 def rejected_count(
@@ -109,7 +123,7 @@ def rejected_count(
     rejected = _tile_messages(in_state(messages, REJECTED), invoices, selection)
     per_message = keyed_deliveries(deliveries).groupBy("message_id").count()
     joined = rejected.join(per_message, "message_id", "left")
-    return _tile(joined, _receipt_rows() * or_default("count", 1), "rejected_count")
+    return _tile(joined, F.col("receipt_rows") * or_default("count", 1), "rejected_count")
 
 
 def delivery_failed_count(
@@ -119,16 +133,15 @@ def delivery_failed_count(
     selected = _tile_messages(messages, invoices, selection)
     per_message = failed_deliveries(deliveries).groupBy("message_id").count()
     joined = selected.join(per_message, "message_id")
-    return _tile(joined, _receipt_rows() * F.col("count"), "delivery_failed_count")
+    return _tile(joined, F.col("receipt_rows") * F.col("count"), "delivery_failed_count")
 
 
 def message_log(
     messages: DataFrame, deliveries: DataFrame, invoices: DataFrame, selection: Selection
 ) -> DataFrame:
     """Messages in any state, with their receipt, delivery and invoice facts."""
-    selected = keyed_messages(message_filter(messages, selection))
-    delivered = left_join_children(selected, keyed_deliveries(deliveries), "message_id")
-    return _per_receipt(_with_invoice(delivered, invoices, selection)).select(
+    rows = _per_delivery(messages, deliveries, invoices, selection)
+    return rows.select("*", F.inline_outer("receipts")).select(
         "legal_entity_id",
         "message_id",
         "created_date_time",
@@ -151,7 +164,8 @@ def accepted_detail(
     messages: DataFrame, deliveries: DataFrame, invoices: DataFrame, selection: Selection
 ) -> DataFrame:
     """Accepted messages, with their vendor, delivery, amount and payment facts."""
-    return message_log(in_state(messages, ACCEPTED), deliveries, invoices, selection).select(
+    rows = _per_delivery(in_state(messages, ACCEPTED), deliveries, invoices, selection)
+    return _per_receipt(rows).select(
         "legal_entity_id",
         "message_id",
         "created_date_time",
@@ -173,10 +187,10 @@ def rejected_detail(messages: DataFrame, deliveries: DataFrame, selection: Selec
 
     A rejected message often has no parsed invoice, so the envelope's type is tested instead.
     """
-    rejected = message_filter(
+    rejected = _selected(
         in_state(messages, REJECTED), selection, local_window=True, by_envelope_type=True
     )
-    rows = left_join_children(keyed_messages(rejected), keyed_deliveries(deliveries), "message_id")
+    rows = left_join_children(rejected, keyed_deliveries(deliveries), "message_id")
     return _per_receipt(rows).select(
         "legal_entity_id",
         "message_id",
@@ -200,7 +214,7 @@ def delivery_failed_detail(
     selection: Selection,
 ) -> DataFrame:
     """Failed deliveries with the last response that each got, in local time."""
-    selected = keyed_messages(message_filter(messages, selection, local_window=True))
+    selected = _selected(messages, selection, local_window=True)
     failures = selected.join(failed_deliveries(deliveries), "message_id")
     answered = _with_invoice(failures, invoices, selection).join(
         latest_attempts(attempts), "delivery_id", "left"

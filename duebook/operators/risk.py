@@ -90,7 +90,9 @@ def train(features: DataFrame, cutoff: date) -> PipelineModel:
 def score(model: PipelineModel, features: DataFrame, since: date) -> DataFrame:
     """The `risk` of late payment for each invoice received on or after `since`."""
     scored = model.transform(features.where(F.col("received_at") >= timestamp(since)))
-    return scored.select("invoice_id", "paid_late", vector_to_array("probability")[1].alias("risk"))
+    # Further digits would vary from run to run with the order in which gradients are summed.
+    probability = F.round(vector_to_array("probability")[1], 6)
+    return scored.select("invoice_id", "paid_late", probability.alias("risk"))
 
 
 def quality(scores: DataFrame) -> DataFrame:

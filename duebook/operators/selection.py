@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.text import abn_of
-from duebook.functions.times import day, days, timestamp, wall_time
+from duebook.functions.times import as_datetime, day, days, timestamp, wall_time
 from duebook.plans.joins import join_summary
 
 Choices = Sequence | DataFrame | None
@@ -40,6 +40,10 @@ class Selection:
     sources: Sequence[str] | None = ("e-invoice", "ocr")
     time_zone: str = LOCAL_ZONE
 
+    def __post_init__(self) -> None:
+        if self.start and self.end and as_datetime(self.end) < as_datetime(self.start):
+            raise ValueError(f"The window ends ({self.end}) before it starts ({self.start}).")
+
 
 def keep_among(frame: DataFrame, column: str, choices: Choices) -> DataFrame:
     """The rows whose `column` is one of the choices."""

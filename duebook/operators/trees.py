@@ -19,6 +19,8 @@ MODULE_ROOT = "addons"
 
 SOURCE_EXTENSIONS = (".py", ".txt", ".xml", ".js", ".csv", ".css", ".scss")
 
+_WORD_CHARACTERS = r"\p{L}\p{N}_"
+
 Renames = Sequence[tuple[str, str]]
 
 
@@ -105,10 +107,11 @@ def corpus_term_replace(
     eligible = F.regexp_extract("path", r"\.[^./]*\z", 0).isin(list(extensions))
     files = tree.where(~F.col("is_dir")).withColumn("replacements", F.lit(0).cast("long"))
     for old, new in renames:
-        word = rf"(?<![\p{{L}}\p{{N}}_])\Q{old}\E(?![\p{{L}}\p{{N}}_])"
+        # The character before is captured, because a lookbehind would see half a surrogate pair.
+        word = rf"(\A|[^{_WORD_CHARACTERS}])\Q{old}\E(?![{_WORD_CHARACTERS}])"
         affected = eligible & F.col("body").contains(old)
         found = F.when(affected, F.regexp_count("body", F.lit(word)))
-        replaced = F.regexp_replace("body", word, re.sub(r"[\\$]", r"\\\g<0>", new))
+        replaced = F.regexp_replace("body", word, "$1" + re.sub(r"[\\$]", r"\\\g<0>", new))
         files = files.withColumns(
             {
                 "body": F.when(affected, replaced).otherwise(F.col("body")),

@@ -176,19 +176,24 @@ def catalog_cleanup(columns: DataFrame, cleanup: Cleanup = UPGRADE_CLEANUP) -> D
     return latest_per_key(renamed, [*TABLE_KEY, "column_name"], ["renamed"]).select(*columns.columns)
 
 
-def rekey_json_by_company(accounts: DataFrame) -> DataFrame:
+def rekey_json_by_company(accounts: DataFrame, bridge: DataFrame | None = None) -> DataFrame:
     """Accounts in multi-company form.
 
     The company leaves the record as `bridge_company_id`, and the code moves into `code_store`, a
-    JSON object keyed by that company. `definition` is the record afterwards.
+    JSON object keyed by that company. `definition` is the record afterwards. An account without a
+    company of its own takes the lowest that `bridge` (`db_id`, `account_id`, `company_id`) gives it.
     """
-    company = integer_field("company_id")
+    rows, company = without_copies(accounts), integer_field("company_id")
+    if bridge is not None:
+        owners = bridge.groupBy("db_id", F.col("account_id").alias("id"))
+        rows = rows.join(owners.agg(F.min("company_id").alias("owner")), ["db_id", "id"], "left")
+        company = F.coalesce(company, "owner")
     codes = F.create_map(or_default(company.cast("string"), NO_COMPANY_KEY), text_field("code"))
     fields = V.with_members(
         V.without_members("fields", ["code", "company_id"]),
         {"code_store": F.to_variant_object(codes)},
     )
-    return with_fields(without_copies(accounts)).select(
+    return with_fields(rows).select(
         "db_id",
         F.col("id").alias("account_id"),
         company.alias("bridge_company_id"),

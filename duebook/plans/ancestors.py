@@ -48,7 +48,7 @@ def nearest_marked(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
                 "onward.arrived",
             )
         )
-        pointers = materialize(pointers.where(arrived).unionByName(jumped).hint("rebalance"))
+        pointers = materialize(pointers.where(arrived).unionByName(jumped))
         settled, waiting = pointers.agg(
             F.count_if(arrived & (distance >= reach)), F.count_if(~arrived)
         ).first()

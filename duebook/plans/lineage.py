@@ -1,14 +1,16 @@
-"""Control over what is computed once: checkpoints, work folders and costly expressions."""
+"""Control over what is computed once: scratch tables, work folders and costly expressions."""
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.session import is_local
+from duebook.sources import hadoop
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -19,14 +21,12 @@ def shared_folder(spark: SparkSession) -> str:
     gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="duebook-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if not is_local(spark):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="duebook-"))
+    return context.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -35,9 +35,16 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame now and keep it in the shared folder, safe from executor loss."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute a frame now and keep it as a table in the shared folder, safe from executor loss.
+
+    Unlike a checkpoint, a table can be read by column, and its size on disk is known, so Spark does
+    not decide on a broadcast from a stale estimate. It is removed when the application ends.
+    """
+    spark = frame.sparkSession
+    folder = work_folder(spark, "scratch")
+    frame.write.parquet(folder)
+    hadoop.delete_on_exit(spark, folder)
+    return spark.read.schema(frame.schema).parquet(hadoop.literal_glob(folder))
 
 
 def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:

@@ -9,7 +9,7 @@ from duebook.sources.tables import Tables
 
 
 def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tax.validate(Tables(spark, data_dir).feed("invoice"))
+    return tax.validate(Tables(spark, data_dir).files("invoice"))
 
 
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:

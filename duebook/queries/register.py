@@ -16,7 +16,7 @@ BULK_FOLDER = "bulk/"
 
 
 def _landed_register(spark: SparkSession, data_dir: str) -> register_xml.RegisterFiles:
-    return register_xml.from_table(Tables(spark, data_dir).feed("register"))
+    return register_xml.from_table(Tables(spark, data_dir).files("register"))
 
 
 def _businesses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,13 +42,13 @@ def csv_export_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_zip_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five fields of every register record in the landed ZIP archives."""
-    archives = Tables(spark, data_dir).feed("register_zip")
+    archives = Tables(spark, data_dir).files("register_zip")
     return register_zip.good_records(register_zip.from_table(archives))
 
 
 def register_current_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the bulk load, merge the update files into it, and return one row per business."""
-    feed, out = Tables(spark, data_dir).feed("register"), work_folder(spark, "register")
+    feed, out = Tables(spark, data_dir).files("register"), work_folder(spark, "register")
     in_bulk = F.col("path").startswith(BULK_FOLDER)
     merge_register(register_xml.from_table(feed.where(in_bulk)), out)
     return merge_register(register_xml.from_table(feed.where(~in_bulk)), out).read("businesses")
@@ -56,7 +56,7 @@ def register_current_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def participant_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every participant with an ABN on the crawled directory pages."""
-    return participants.participant_flatten(Tables(spark, data_dir).feed("participant"))
+    return participants.participant_flatten(Tables(spark, data_dir).files("participant"))
 
 
 def network_adoption(spark: SparkSession, data_dir: str) -> DataFrame:

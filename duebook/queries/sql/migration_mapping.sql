@@ -1,6 +1,9 @@
 WITH columns AS (FROM @catalog_pairs WHERE kind = 'column' AND name <> 'old_erp_id'),
 keys AS (FROM @parsed_keys WHERE side = 'new' AND target IS NOT NULL AND key_count <> 2),
-key_columns AS (SELECT db_id, table_name, unnest(local_columns) AS name FROM keys),
+key_columns AS (
+    FROM (SELECT db_id, table_name, unnest(local_columns) AS name FROM keys)
+    WHERE name <> 'old_erp_id'
+),
 integer_keys AS (
     FROM key_columns
     SEMI JOIN (FROM columns WHERE lower(new_definition) IN ('integer', 'bigint', 'smallint'))

@@ -54,13 +54,13 @@ def owner_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
 def manager_notice_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue the missing-claim notice to each voucher owner's manager, or say why none can go."""
     out = work_folder(spark, "manager-notices")
-    return workflow.queue_manager_notices(Tables(spark, data_dir), out).read("outbox")
+    return workflow.all_notices(workflow.queue_manager_notices(Tables(spark, data_dir), out))
 
 
 def owner_notice_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue the missing-claim notice to each voucher's owner, or say why none can go."""
     out = work_folder(spark, "owner-notices")
-    return workflow.queue_owner_notices(Tables(spark, data_dir), out).read("outbox")
+    return workflow.all_notices(workflow.queue_owner_notices(Tables(spark, data_dir), out))
 
 
 def manager_chain_recipients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -10,7 +11,6 @@ from pyspark.sql import SparkSession
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -41,14 +41,21 @@ def get_session(
     return prepare(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings that the session's owner has not chosen otherwise."""
-    # By default Spark lists thousands of small files with one task for each.
-    listing_tasks = max(2 * spark.sparkContext.defaultParallelism, 16)
+    cores = spark.sparkContext.defaultParallelism
     wanted = {
         **RUNTIME_SETTINGS,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        # By default Spark lists thousands of small files with one task for each.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(2 * cores, 16)),
     }
+    if is_local(spark):
+        wanted["spark.sql.shuffle.partitions"] = str(cores)
     for key, value in wanted.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

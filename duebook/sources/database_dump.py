@@ -1,4 +1,4 @@
-"""Landing the catalog and records of a live database in the layout of the `db_dumps` table."""
+"""Between live databases and the layout of the `db_dumps` table, in both directions."""
 
 from __future__ import annotations
 
@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from duebook.functions import variants as V
 from duebook.plans.keyed import union_all
-from duebook.sources.jdbc import Database, read_table
+from duebook.plans.lineage import evaluate_once
+from duebook.sources.jdbc import Database, read_table, upsert_table
 from duebook.sources.schemas import TABLES
 
 # For each kind of catalog row, a query that returns those dump columns that the kind has.
@@ -77,3 +79,19 @@ def dump_database(
     parts = [(kind, database.reader(spark).load(query=sql)) for kind, sql in catalog.items()]
     parts += [("row", _records(spark, database, table)) for table in record_tables]
     return union_all(in_layout(*part) for part in parts)
+
+
+def load_records(records: DataFrame, database: Database, table: str) -> None:
+    """Upsert records (`id`, `definition`) into an existing table, cast to its column types.
+
+    Columns that no record has are left to their defaults. A value that does not fit its column,
+    or a column that the table lacks, fails the load and changes nothing.
+    """
+    layout = database.reader(records.sparkSession).load(dbtable=table).schema
+    fields = V.members(F.parse_json("definition"))
+    names = records.select(F.explode(F.map_keys(fields))).distinct().take(len(layout) + 1)
+    present = {name for (name,) in names}
+    if unknown := sorted(present - set(layout.names)):
+        raise ValueError(f"{table} has no column {', '.join(unknown)}.")
+    values = (F.col("fields")[f.name].cast(f.dataType).alias(f.name) for f in layout if f.name in present)
+    upsert_table(evaluate_once(records, fields=fields).select("id", *values), database, table)

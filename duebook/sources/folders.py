@@ -55,6 +55,8 @@ def source_path(spark: SparkSession, folder: str) -> Column:
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """`path`, `is_dir` and `size` of everything below a folder, with subfolders walked apart."""
     file_system, root = locate(spark, folder)
+    if file_system.get_file_info(root).type != fs.FileType.Directory:
+        raise FileNotFoundError(f"There is no folder {folder}.")
 
     def entries(location: str, recursive: bool = False) -> Iterator[tuple]:
         for info in file_system.get_file_info(fs.FileSelector(location, recursive=recursive)):

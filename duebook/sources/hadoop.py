@@ -34,6 +34,12 @@ def read_file(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def delete_on_exit(spark: SparkSession, folder: str) -> None:
+    """Have a folder that this application has just created removed when the application ends."""
+    file_system, location = _resolve(spark, folder)
+    file_system.deleteOnExit(location)
+
+
 def literal_glob(path: str) -> str:
     """A glob that matches just this path, whatever characters it holds."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

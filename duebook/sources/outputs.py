@@ -56,8 +56,12 @@ class Version:
     def label(self) -> str:
         return self.name.split("-")[1]
 
+    @property
+    def folder(self) -> str:
+        return f"{self.root}/{self.name}"
+
     def path(self, table: str) -> str:
-        return f"{self.root}/{self.name}/{table}"
+        return f"{self.folder}/{table}"
 
     def schema(self, table: str) -> StructType:
         """The schema with which a table was written. Its files cannot tell if there are none."""
@@ -126,9 +130,13 @@ class Output:
             raise FileNotFoundError(f"Nothing has been published to {self.root}.")
         return versions
 
+    def current(self) -> Version:
+        """The version in force, where there must be one."""
+        return self._published()[-1]
+
     def read(self, table: str, file_format: Format = PARQUET) -> DataFrame:
         """A table that every run replaces."""
-        return self._published()[-1].read(table, file_format)
+        return self.current().read(table, file_format)
 
     def read_appended(self, table: str, file_format: Format = PARQUET) -> DataFrame:
         """An unpartitioned table to which every run adds."""

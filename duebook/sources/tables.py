@@ -48,6 +48,10 @@ class Tables:
         """The files and folders that one feed has landed."""
         return self.read("landed_files").where(F.col("feed") == name)
 
+    def files(self, feed: str) -> DataFrame:
+        """Only the files of a feed."""
+        return self.feed(feed).where(~F.col("is_dir"))
+
     @property
     def messages(self) -> DataFrame:
         return self.read("messages")

@@ -72,7 +72,8 @@ def _publish_empty_files(
     files = materialize(
         empty.select(file_id(F.col("path")).alias("file_id"), "path", F.lit("").alias("body"))
     )
-    if not files.isEmpty():
+    # A first run publishes even if nothing has landed, so that readers find empty tables.
+    if output.latest() is None or not files.isEmpty():
         with output.new_version(_EMPTY_FILES) as version:
             write(files, version)
             version.write(_EMPTY_FILES, files.select("path"))
