@@ -39,7 +39,7 @@ from duebook.session import get_session
 from duebook.sources import database_dump, jdbc, register_xml
 from duebook.sources.folders import list_folder, read_folder
 from duebook.sources.outputs import Output, Version
-from duebook.sources.specs import read_spec_files, stored_specs
+from duebook.sources.specs import read_spec_files, read_spec_lines, stored_specs
 from duebook.sources.tables import Tables
 from duebook.streaming import documents, escalation, traffic
 
@@ -68,7 +68,11 @@ _DATABASE_FILE = 'JSON file such as {"url": "jdbc:...", "properties": {"user": "
 OPTIONS = {
     "data": {"help": "folder that holds the input tables"},
     "out": {"help": "folder to publish to"},
-    "name": {"help": "a name from `list`", "choices": sorted(standard_queries()), "metavar": "NAME"},
+    "name": {
+        "help": "a name from `list`",
+        "choices": sorted(standard_queries()),
+        "metavar": "NAME",
+    },
     "folder": {"help": "folder of input files"},
     "folders": {"help": "folders of input files", "nargs": "+"},
     "landing": {"help": "folder in which files arrive"},
@@ -88,6 +92,7 @@ OPTIONS = {
     "template": {"help": "JSON file of notice wording", "type": _json_file(NoticeTemplate)},
     "settings": {"help": "JSON file of request settings", "type": _json_file(RequestSettings)},
     "specs": {"help": "folder of <table>.json specs, in place of the stored ones"},
+    "generated_specs": {"help": "specs from `compare-schemas`, in place of the stored ones"},
     "run_id": {"help": "name of this run; running it again skips the tables that are done"},
     "migrated": {"help": "output folder of `migrate`"},
     "table": {"help": "database table"},
@@ -286,18 +291,26 @@ def migrate(
     company: int | None = None,
     tables: Sequence[str] | None = None,
     specs: str | None = None,
+    generated_specs: str | None = None,
     run_id: str | None = None,
 ) -> list[Version]:
     """Migrate records from the old databases into the new ones by mapping specs."""
     inputs = Tables(spark, data)
-    rules = read_spec_files(spark, specs) if specs else stored_specs(inputs)
+    if specs and generated_specs:
+        raise ValueError("Give either --specs or --generated-specs.")
+    if generated_specs:
+        rules = read_spec_lines(spark, generated_specs)
+    else:
+        rules = read_spec_files(spark, specs) if specs else stored_specs(inputs)
     done = migration.migrate_databases(inputs.dumps, rules, out, company, tables, run_id)
     return list(done.values())
 
 
 @command
 def load_migrated(
-    spark: SparkSession, migrated: str, db_id: str, destination: jdbc.Database, tables: Sequence[str]
+    spark: SparkSession, migrated: str, db_id: str, destination: jdbc.Database, tables: Sequence[
+        str
+    ]
 ) -> None:
     """Apply migrated tables, in the order given, to one live database."""
     for table in tables:
@@ -344,7 +357,8 @@ def compare_trees(spark: SparkSession, old_tree: str, new_tree: str, out: str) -
 @command
 def list_custom_modules(spark: SparkSession, old_tree: str, new_tree: str, out: str) -> Version:
     """List the modules that only the old source tree has."""
-    return trees.list_custom_modules(list_folder(spark, old_tree), list_folder(spark, new_tree), out)
+    old, new = list_folder(spark, old_tree), list_folder(spark, new_tree)
+    return trees.list_custom_modules(old, new, out)
 
 
 @command

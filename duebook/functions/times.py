@@ -21,17 +21,17 @@ def as_datetime(moment: date | datetime) -> datetime:
 
 def timestamp(moment: date | datetime) -> Column:
     """A `timestamp_ntz` literal."""
-    return F.lit(as_datetime(moment).isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{as_datetime(moment)}'")
 
 
 def day(moment: date | datetime) -> Column:
     """A `date` literal."""
-    return F.lit(as_datetime(moment).date().isoformat()).cast("date")
+    return F.expr(f"DATE '{as_datetime(moment).date()}'")
 
 
 def days(count: Column | int) -> Column:
     """An interval of so many 24-hour days."""
-    return F.make_dt_interval(F.lit(count))
+    return F.expr(f"INTERVAL {count} DAY") if isinstance(count, int) else F.make_dt_interval(count)
 
 
 def wall_time(utc: Column | str, zone: str) -> Column:

@@ -11,25 +11,22 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Options that stop `from_json` from accepting text that is not JSON.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 _END_MARK = "end of document"
 
 
 def parse_document(json_text: Column | str) -> Column:
     """The variant of a text that is exactly one JSON value, otherwise null.
 
-    Spark's parser stops after the first value and ignores what follows. Parsing the text as the
-    first of two array elements makes it read to the end.
+    Spark's parser stops after the first value and ignores what follows. So the text is also skimmed
+    as the first of two members of an object, which only works if nothing else comes after it.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), json_text, F.lit(f',"{_END_MARK}"]')))
-    complete = F.filter(F.array(pair), lambda parsed: text(parsed, "$[1]") == _END_MARK)
-    return member(F.get(complete, 0), "$[0]")
+    wrapped = F.concat(F.lit('{"":'), json_text, F.lit(f',"{_END_MARK}":0}}'))
+    complete = F.json_object_keys(wrapped) == F.lit(["", _END_MARK])
+    return F.when(complete, F.try_parse_json(json_text))
 
 
 def member(value: Column | str, path: str) -> Column:
-    """The variant at a JSON path; null only if it is absent."""
+    """The variant at a JSON path; null only if it is absent. This copies that part of the value."""
     return F.try_variant_get(value, path, "variant")
 
 
@@ -53,9 +50,13 @@ def boolean(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
 
 
-def elements(value: Column | str, path: str = "$") -> Column:
-    """The elements of a JSON array; null if the value is no array."""
-    return F.try_variant_get(value, path, "array<variant>")
+def objects(value: Column | str, path: str, names: Sequence[str]) -> Column:
+    """A JSON array as structs of the `text` of the named members.
+
+    Null if the value is no array, with a null for each element that is no object.
+    """
+    fields = ", ".join(f"`{name}`: string" for name in names)
+    return F.try_variant_get(value, path, f"array<struct<{fields}>>")
 
 
 def members(value: Column | str, path: str = "$") -> Column:
@@ -63,14 +64,14 @@ def members(value: Column | str, path: str = "$") -> Column:
     return F.try_variant_get(value, path, "map<string,variant>")
 
 
-def is_object(value: Column | str) -> Column:
-    """Whether the value is a JSON object. Only objects can be read as a struct."""
-    return F.try_variant_get(value, "$", "struct<unused:variant>").isNotNull()
+def is_object(value: Column | str, path: str = "$") -> Column:
+    """Whether there is a JSON object at the path. Only objects can be read as a struct."""
+    return F.try_variant_get(value, path, "struct<>").isNotNull()
 
 
-def is_other_than_object(value: Column) -> Column:
-    """Whether the value is present, if only as JSON null, and is not an object."""
-    return value.isNotNull() & ~is_object(value)
+def is_other_than_object(value: Column | str, path: str) -> Column:
+    """Whether something is at the path, if only JSON null, and it is not an object."""
+    return ~is_object(value, path) & member(value, path).isNotNull()
 
 
 def without_members(fields: Column | str, names: Sequence[str]) -> Column:

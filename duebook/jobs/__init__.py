@@ -1 +1 @@
-"""Batch jobs. Each reads its inputs, runs operators and publishes its outputs in one step."""
+"""Batch jobs. Each reads its inputs, runs operators and publishes its outputs."""

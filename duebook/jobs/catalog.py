@@ -36,20 +36,23 @@ def _changed_tables(dumps: DataFrame, tables: DataFrame) -> DataFrame:
     )
 
 
-def compare_schemas(dumps: DataFrame, out: str, ignored: Sequence[str] = IGNORED_COLUMNS) -> Version:
+def compare_schemas(
+    dumps: DataFrame, out: str, ignored: Sequence[str] = IGNORED_COLUMNS
+) -> Version:
     """Publish the full difference report for every database, with its migration specs.
 
     Tables: `summary`, `tables` (a partition each for added, removed and modified ones),
     `field_changes` (columns and foreign keys), `object_changes`, `relationships` and `specs`.
     """
-    tables = materialize(catalog.table_diff(dumps, ignored))
+    schemas = materialize(catalog.catalog_part(dumps))
+    tables = catalog.table_diff(schemas, ignored)
     return Output(dumps.sparkSession, out).publish(
         summary=catalog.table_summary(dumps, tables),
-        tables=Stored(_changed_tables(dumps, tables), partition_by=["status"]),
-        field_changes=relationships.fk_change_report(dumps, ignored),
-        object_changes=catalog.object_diff(dumps.where(F.col("kind") != "foreign_key")),
-        relationships=relationships.relationship_graph(dumps),
-        specs=as_json_lines(generate_specs(dumps, ignored)),
+        tables=Stored(_changed_tables(schemas, tables), partition_by=["status"]),
+        field_changes=relationships.fk_change_report(schemas, ignored),
+        object_changes=catalog.object_diff(schemas.where(F.col("kind") != "foreign_key")),
+        relationships=relationships.relationship_graph(schemas),
+        specs=as_json_lines(generate_specs(schemas, ignored)),
     )
 
 

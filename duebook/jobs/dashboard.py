@@ -153,6 +153,15 @@ PANELS = {
     )
 }
 
+# These panels filter or count a list, so a refresh reads that back and does not repeat its joins.
+DERIVED = (
+    "accepted_detail",
+    "rejected_count",
+    "delivery_failed_count",
+    "payment_aging",
+    "tagged_vendor_count",
+)
+
 
 def show_panel(dashboard: Dashboard, name: str) -> DataFrame:
     """One panel, computed now, in the order in which it is shown."""
@@ -161,23 +170,41 @@ def show_panel(dashboard: Dashboard, name: str) -> DataFrame:
     return rows.orderBy(*panel.sort_keys()).drop(*panel.hidden) if panel.order else rows
 
 
-def refresh_dashboard(dashboard: Dashboard, out: str) -> Version:
-    """Check the inputs, then publish every panel as a table partitioned by company.
+def _from_lists(version: Version, selection: Selection) -> dict[str, DataFrame]:
+    """The `DERIVED` panels, from the lists that a version already holds."""
 
-    The panels appear together. Each file is sorted, which needs no total order across them.
-    """
-    spark = dashboard.tables.spark
-    dashboard.tables.check(INPUT_TABLES)
+    def counted(rows: DataFrame, name: str, *keys: str) -> DataFrame:
+        return rows.groupBy(_ENTITY, *keys).agg(F.count("*").alias(name))
+
+    log, penalties = version.read("message_log"), version.read("late_payment_flat_penalty")
+    accepted = messages.in_state(log, messages.ACCEPTED)
+    tagged = version.read("tagged_vendor_detail")
+    return {
+        "accepted_detail": accepted.select(*messages.ACCEPTED_COLUMNS),
+        "rejected_count": counted(messages.in_state(log, messages.REJECTED), "rejected_count"),
+        "delivery_failed_count": counted(log.where(~F.col("delivered")), "delivery_failed_count"),
+        "payment_aging": counted(penalties, "invoice_count", "bucket"),
+        "tagged_vendor_count": vendors.count_tagged(tagged, selection),
+    }
 
-    def write(name: str) -> None:
-        panel = PANELS[name]
-        # Rebalancing gathers each company's rows into full-sized files and splits large companies.
-        rows = panel.rows(dashboard).hint("rebalance", panel.company)
-        rows = rows.sortWithinPartitions(panel.company, *panel.sort_keys()).drop(*panel.hidden)
-        version.write(name, rows, partition_by=[panel.company])
 
+def _write_panel(version: Version, name: str, rows: DataFrame) -> None:
+    panel = PANELS[name]
+    # Rebalancing gathers each company's rows into full-sized files and splits large companies.
+    gathered = rows.hint("rebalance", panel.company)
+    in_order = gathered.sortWithinPartitions(panel.company, *panel.sort_keys()[:1])
+    version.write(name, in_order.drop(*panel.hidden), partition_by=[panel.company])
+
+
+def refresh_dashboard(dashboard: Dashboard, out: str) -> Version:
+    """Check the inputs, then publish all panels together, each partitioned by company."""
+    spark = dashboard.tables.spark
+    dashboard.tables.check(INPUT_TABLES)
     with Output(spark, out).new_version() as version:
-        run_each(spark, write, PANELS)
+        joined = ((name, PANELS[name].rows(dashboard)) for name in PANELS if name not in DERIVED)
+        run_each(spark, lambda panel: _write_panel(version, *panel), joined)
+        derived = _from_lists(version, dashboard.selection)
+        run_each(spark, lambda name: _write_panel(version, name, derived[name]), DERIVED)
     return version
 
 
@@ -187,7 +214,7 @@ def read_panel(spark: SparkSession, out: str, name: str, company_id: int) -> Dat
 
 
 def panel_figures(version: Version) -> DataFrame:
-    """For each published panel and company: its number of rows, or the total that its tiles show."""
+    """For each published panel and company: its number of rows, or the total of its tiles."""
     rows = union_all(
         version.read(name).select(
             F.lit(name).alias("panel"),

@@ -29,7 +29,9 @@ def reconcile_users(
     return version
 
 
-def archive_orphans(users: DataFrame, partners: DataFrame, snapshot: Directory, out: str) -> Version:
+def archive_orphans(
+    users: DataFrame, partners: DataFrame, snapshot: Directory, out: str
+) -> Version:
     """Deactivate who has left the directory. Tables: `users`, `partners` and `archived_logins`."""
     orphans = directory.find_orphans(users, snapshot).select("id", "login", "partner_id")
     orphans = materialize(orphans)

@@ -13,13 +13,13 @@ from duebook.operators import migration
 from duebook.operators.catalog import sequence_restarts
 from duebook.operators.mapping import generate_specs
 from duebook.operators.records import NEW, OLD, TABLE_KEY, records_of
-from duebook.operators.selection import keep_among
+from duebook.plans.joins import keep_among
 from duebook.plans.lineage import materialize
 from duebook.plans.parallel import run_each
 from duebook.sources.database_dump import load_records
 from duebook.sources.jdbc import Database, upsert_table
 from duebook.sources.outputs import Output, Version
-from duebook.sources.specs import as_json_lines, read_generated_specs
+from duebook.sources.specs import as_json_lines, read_spec_lines
 
 log = logging.getLogger(__name__)
 
@@ -33,9 +33,8 @@ class SpecError(ValueError):
 
 def upsert_records(incoming: DataFrame, out: str) -> Version:
     """Upsert whole records by id into the stored table `records`. The first run creates it."""
-    output = Output(incoming.sparkSession, out)
-    with output.new_version() as version:
-        stored = output.read("records") if output.latest() else incoming.limit(0)
+    with Output(incoming.sparkSession, out).new_version() as version:
+        stored = version.previous.read("records") if version.previous else incoming.limit(0)
         version.write("records", migration.replace_by_id(stored, incoming))
     return version
 
@@ -45,10 +44,14 @@ def table_output(spark: SparkSession, out: str, table: str) -> Output:
     return Output(spark, f"{out}/table-{quote(table, safe='')}")
 
 
-def _validated_tables(specs: DataFrame, rules: DataFrame, wanted: Sequence[str] | None) -> list[str]:
+def _validated_tables(
+    specs: DataFrame, rules: DataFrame, wanted: Sequence[str] | None
+) -> list[str]:
     """The tables to migrate. `problems` is null where a spec is not even a JSON object."""
     checked = keep_among(specs, "table_name", wanted).join(rules, "table_name", "left")
-    found = checked.select("table_name", "problems").distinct().take(MAX_TABLES + 1)
+    placeholders = F.transform("unsafe_defaults", lambda n: F.concat(F.lit("default for "), n))
+    found = checked.select("table_name", F.concat("problems", placeholders).alias("problems"))
+    found = found.distinct().take(MAX_TABLES + 1)
     if len(found) > MAX_TABLES:
         raise SpecError(f"More than {MAX_TABLES} tables; migrate them in several runs.")
     tables = {table for table, problems in found if problems is not None}
@@ -56,7 +59,7 @@ def _validated_tables(specs: DataFrame, rules: DataFrame, wanted: Sequence[str]
     faults += [f"{table} has no valid spec" for table in wanted or () if table not in tables]
     if faults:
         raise SpecError("; ".join(sorted(faults)))
-    for table in sorted({row.table_name for row in found} - tables):
+    for table in {row.table_name for row in found} - tables:
         log.warning("Skipping %s, whose spec is not a JSON object.", table)
     return sorted(tables)
 
@@ -92,27 +95,29 @@ def migrate_databases(
     """
     spark = dumps.sparkSession
     rules = materialize(migration.parse_specs(specs))
-    source, initial = records_of(dumps, OLD), records_of(dumps, NEW)
+    names = _validated_tables(specs, rules, tables)
+    # One pass sorts the records out by table, so that no table has to scan all the dumps.
+    wanted = (F.col("kind") == "row") & F.col("table_name").isin(names)
+    staged = materialize(dumps.where(wanted), partition_by=["table_name"])
+    source, initial = records_of(staged, OLD), records_of(staged, NEW)
     bridges = migration.fk_to_bridge(source, rules, company_id)
 
     def migrate(table: str) -> Version:
         output, of_table = table_output(spark, out, table), F.col("table_name") == table
-        previous = output.latest()
         if run_id and output.has(run_id):
-            return previous
-        destination = previous.read("records") if previous else initial
-        merged = migration.migrate_into(destination, source, rules, company_id)
+            return output.current()
         with output.new_version(run_id or "run") as version:
+            destination = version.previous.read("records") if version.previous else initial
+            merged = migration.migrate_into(destination, source, rules, company_id)
             version.write("records", merged.where(of_table))
             records = version.read("records")
             version.write_all(
-                bridges=_bridges_after(bridges.where(of_table), previous, records),
+                bridges=_bridges_after(bridges.where(of_table), version.previous, records),
                 sequences=sequence_restarts(records, TABLE_KEY),
                 report=_row_counts(records),
             )
         return version
 
-    names = _validated_tables(specs, rules, tables)
     return dict(zip(names, run_each(spark, migrate, names)))
 
 
@@ -143,7 +148,7 @@ def migrate_by_catalog(dumps: DataFrame, out: str, tables: Sequence[str]) -> Ver
     specs = generate_specs(dumps).where(F.col("table_name").isin(list(tables)))
     with Output(dumps.sparkSession, out).new_version() as version:
         version.write_all(specs=as_json_lines(specs))
-        rules = migration.parse_specs(read_generated_specs(version))
+        rules = migration.parse_specs(read_spec_lines(version.spark, version.path("specs")))
         rejected = rules.where(F.size("unsafe_defaults") > 0)
         version.write_all(
             records=migration.migrate_rows_safely(records_of(dumps, OLD, tables), rules),

@@ -27,8 +27,9 @@ def export_register(source: RegisterFiles, out: str) -> Version:
     parsed = materialize(register.parse_records(source.pieces))
     with output.new_version() as version:
         report = register.file_report(parsed, files).withColumn("version", F.lit(version.name))
-        if previous := output.latest():
-            report = report.unionByName(previous.read("report").join(files, "file_id", "left_anti"))
+        if version.previous:
+            others = version.previous.read("report").join(files, "file_id", "left_anti")
+            report = report.unionByName(others)
         version.write_all(
             records=Stored(register.flat_records(parsed), CSV, partition_by=["file_id"]),
             damaged=register.damaged_records(parsed, files),
@@ -79,6 +80,6 @@ def merge_register(source: RegisterFiles, out: str) -> Version:
     output = Output(source.files.sparkSession, out)
     records = register.flat_records(register.parse_records(source.pieces))
     with output.new_version() as version:
-        stored = output.read("businesses") if output.latest() else None
+        stored = version.previous.read("businesses") if version.previous else None
         version.write("businesses", register.current_register(records, stored))
     return version

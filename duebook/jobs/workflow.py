@@ -11,7 +11,7 @@ from duebook.functions.times import timestamp
 from duebook.operators import escalation, rules
 from duebook.operators.notices import DEFAULT_TEMPLATE, NoticeTemplate, build_notices
 from duebook.operators.recipients import QUEUED, People, manager_recipients, owner_recipients
-from duebook.operators.selection import Choices
+from duebook.plans.joins import Choices
 from duebook.plans.lineage import materialize
 from duebook.sources.outputs import Output, Version
 from duebook.sources.tables import Tables

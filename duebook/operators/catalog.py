@@ -26,6 +26,11 @@ from duebook.plans.joins import join_summary
 # Bookkeeping columns of earlier migrations, which no comparison looks at.
 IGNORED_COLUMNS = ("old_erp_id",)
 
+# The tables in which the application lists its models, who declares them, and its modules.
+MODELS = "ir_model"
+DECLARATIONS = "ir_model_data"
+MODULES = "ir_module_module"
+
 OBJECT_KINDS = ("index", "foreign_key", "view", "sequence", "trigger")
 TABLE_STATUSES = ("Added", "Removed", "Modified", "Unchanged")
 MODULE_STATES_IN_USE = ("installed", "to install", "to upgrade")
@@ -33,6 +38,11 @@ MODULE_STATES_IN_USE = ("installed", "to install", "to upgrade")
 _SIDE_TABLE_KEY = ["db_id", "side", "table_name"]
 
 
+def catalog_part(dumps: DataFrame) -> DataFrame:
+    """The rows of the dumps that describe schemas, which are few beside the records."""
+    return dumps.where((F.col("kind") != "row") | F.col("table_name").isin(MODELS, DECLARATIONS))
+
+
 def column_rows(dumps: DataFrame) -> DataFrame:
     """The dumped columns, copies included. A table exists on the sides where it has one."""
     return dumps.where((F.col("kind") == "column") & F.col("table_name").isNotNull()).select(
@@ -53,11 +63,11 @@ def object_rows(dumps: DataFrame) -> DataFrame:
 
 def table_modules(dumps: DataFrame) -> DataFrame:
     """The `module` that declares each table's model; the first by name if several do."""
-    models = with_fields(all_records(dumps, ["ir_model"])).select(
+    models = with_fields(all_records(dumps, [MODELS])).select(
         "db_id", "side", "id", replace_each(text_field("model"), [(".", "_")]).alias("table_name")
     )
     declarations = (
-        with_fields(all_records(dumps, ["ir_model_data"]))
+        with_fields(all_records(dumps, [DECLARATIONS]))
         .where(text_field("model") == "ir.model")
         .groupBy("db_id", "side", integer_field("res_id").alias("id"))
         .agg(F.min(text_field("module")).alias("module"))
@@ -170,7 +180,7 @@ def missing_modules(dumps: DataFrame) -> DataFrame:
     """The modules that each old database uses and its new one does not."""
     only_old = F.bool_or(F.col("side") == OLD) & ~F.bool_or(F.col("side") == NEW)
     return (
-        with_fields(all_records(dumps, ["ir_module_module"]))
+        with_fields(all_records(dumps, [MODULES]))
         .where(text_field("state").isin(*MODULE_STATES_IN_USE) & text_field("name").isNotNull())
         .groupBy("db_id", text_field("name").alias("module"))
         .agg(only_old.alias("missing"))

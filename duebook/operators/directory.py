@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from duebook.functions import variants as V
-from duebook.functions.text import or_default
 from duebook.operators.escalation import WAITING_STATES
 from duebook.operators.recipients import with_manager_id
 from duebook.plans.joins import join_summary

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duebook.functions.times import days
 from duebook.operators.notices import DEFAULT_TEMPLATE, NoticeTemplate, build_notices, outbox
 from duebook.operators.recipients import NO_ADDRESS, QUEUED, People, manager_recipients
-from duebook.operators.selection import Choices, keep_among
+from duebook.plans.joins import Choices, keep_among
 
 WAITING_STATES = ("reviewing", "waiting_for_1st_approval")
 STALLED_AFTER_DAYS = 2

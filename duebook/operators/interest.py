@@ -188,7 +188,8 @@ def vendor_interest_ranking(
     per_vendor = (
         _owed(late, rates, currencies)
         .where(F.col("interest").isNotNull())
-        .groupBy("company_id", or_unknown("currency").alias("currency"), "partner_id", "vendor_name")
+        .withColumn("currency", or_unknown("currency"))
+        .groupBy("company_id", "currency", "partner_id", "vendor_name")
         .agg(
             F.count("*").alias("invoice_count"),
             F.sum("interest").alias("interest"),

@@ -34,6 +34,20 @@ INVOICE_FACTS = (
     "erp_date_approved",
     "erp_date_paid",
 )
+ACCEPTED_COLUMNS = (
+    "legal_entity_id",
+    "message_id",
+    "created_date_time",
+    "sender_value",
+    "receiver_value",
+    "message_state",
+    "sender_party_name",
+    "document_type",
+    *DELIVERY_FACTS,
+    "invoice_number",
+    *INVOICE_FACTS,
+    "document_id",
+)
 
 
 def in_state(messages: DataFrame, state: str) -> DataFrame:
@@ -165,21 +179,7 @@ def accepted_detail(
 ) -> DataFrame:
     """Accepted messages, with their vendor, delivery, amount and payment facts."""
     rows = _per_delivery(in_state(messages, ACCEPTED), deliveries, invoices, selection)
-    return _per_receipt(rows).select(
-        "legal_entity_id",
-        "message_id",
-        "created_date_time",
-        "sender_value",
-        "receiver_value",
-        "message_state",
-        "sender_party_name",
-        "document_type",
-        *DELIVERY_FACTS,
-        "invoice_number",
-        *INVOICE_FACTS,
-        "document_id",
-        "delivery_id",
-    )
+    return _per_receipt(rows).select(*ACCEPTED_COLUMNS, "delivery_id")
 
 
 def rejected_detail(messages: DataFrame, deliveries: DataFrame, selection: Selection) -> DataFrame:

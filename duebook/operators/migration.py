@@ -63,8 +63,8 @@ def _problems() -> Column:
 
     is_valid = {
         "normal_mapping": entries_pass("normal_mapping", has_texts("$")),
-        "many2one_mapping": entries_pass("many2one_mapping", V.is_object),
-        "default_field_mapping": V.is_object(V.member("parsed", "$.default_field_mapping")),
+        "many2one_mapping": entries_pass("many2one_mapping", lambda entry: V.is_object(entry)),
+        "default_field_mapping": V.is_object("parsed", "$.default_field_mapping"),
         "filter_by_company": V.boolean(V.member("parsed", "$.filter_by_company")).isNotNull(),
         "convert_m2o_to_m2m": entries_pass(
             "convert_m2o_to_m2m", has_texts(*(f"$.{name}" for name in _BRIDGE_NAMES.values()))
@@ -85,7 +85,8 @@ def _copies() -> Column:
     not_copied = F.array_append(F.map_keys(_section("default_field_mapping")), "id")
 
     def with_source(output: Column) -> Column:
-        return F.struct(output, F.element_at(sources, F.array_position(outputs, output).cast("int")))
+        position = F.array_position(outputs, output).cast("int")
+        return F.struct(output, F.element_at(sources, position))
 
     wanted = F.array_except(F.array_compact(outputs), not_copied)
     return F.map_from_entries(F.transform(wanted, with_source))

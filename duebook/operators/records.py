@@ -74,8 +74,6 @@ def integer_field(name: Column | str) -> Column:
 
 def as_cells(records: DataFrame) -> DataFrame:
     """Replace `definition` by `cells`: name and value pairs as text, sorted by name."""
-    cells = F.transform(
-        F.map_entries(V.members(F.try_parse_json("definition"))),
-        lambda entry: F.struct(entry["key"].alias("name"), V.text(entry["value"]).alias("value")),
-    )
+    texts = F.try_variant_get(F.try_parse_json("definition"), "$", "map<string,string>")
+    cells = F.map_entries(texts).cast("array<struct<name: string, value: string>>")
     return records.withColumn("cells", F.sort_array(cells)).drop("definition")

@@ -26,7 +26,7 @@ HASHED_FEATURES = 2**16
 
 # The penalty on weights is worth this many invoices, so it fades as history grows.
 PRIOR_STRENGTH = 4.0
-MAX_ITERATIONS = 30
+MAX_ITERATIONS = 15
 
 # Amounts and terms are centred on ordinary values, which is also what a missing one counts as.
 TYPICAL_AMOUNT = 500.0
@@ -72,7 +72,8 @@ def invoice_features(invoices: DataFrame, messages: DataFrame) -> DataFrame:
 def train(features: DataFrame, cutoff: date) -> PipelineModel:
     """Learn from the invoices that were both received and paid before `cutoff`."""
     known = (F.col("received_at") < timestamp(cutoff)) & (F.col("paid_at") < timestamp(cutoff))
-    history = features.where(known).select(*FEATURES, F.col("paid_late").cast("long").alias("label"))
+    label = F.col("paid_late").cast("long").alias("label")
+    history = features.where(known).select(*FEATURES, label)
     # Laplace smoothing: one featureless example of each outcome keeps the fit defined when the
     # history is empty or has a single outcome.
     smoothing = features.sparkSession.range(0, 2, 1, 1).toDF("label")

@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.text import abn_of
 from duebook.functions.times import as_datetime, day, days, timestamp, wall_time
-from duebook.plans.joins import join_summary
-
-Choices = Sequence | DataFrame | None
+from duebook.plans.joins import Choices, keep_among
 
 LOCAL_ZONE = "Australia/ACT"
 
@@ -45,16 +43,6 @@ class Selection:
             raise ValueError(f"The window ends ({self.end}) before it starts ({self.start}).")
 
 
-def keep_among(frame: DataFrame, column: str, choices: Choices) -> DataFrame:
-    """The rows whose `column` is one of the choices."""
-    if choices is None:
-        return frame
-    if isinstance(choices, DataFrame):
-        kept = join_summary(frame, choices.toDF(column).distinct(), column, "left_semi")
-        return kept.select(*frame.columns)
-    return frame.where(F.col(column).isin(list(choices)))
-
-
 def of_companies(frame: DataFrame, column: str, selection: Selection) -> DataFrame:
     """The rows of the selected companies. A row without a company is on nobody's dashboard."""
     return keep_among(frame.where(F.col(column).isNotNull()), column, selection.companies)
@@ -102,7 +90,9 @@ def message_filter(
         sent.isNull() & _in_window(stored, selection, margin)
     )
     if local_window:
-        wanted &= _in_window(wall_time(event_time(), selection.time_zone), selection)
+        # Converting zones is slow, and can matter only within a day of either end.
+        well_inside = _in_window(event_time(), selection, margin_days=-1)
+        wanted &= well_inside | _in_window(wall_time(event_time(), selection.time_zone), selection)
     if by_envelope_type:
         wanted &= type_is_selected("type_", selection)
 

@@ -50,8 +50,8 @@ class RequestSettings:
 DEFAULT_SETTINGS = RequestSettings()
 
 
-def _value(source: Column | str, name: str) -> Column:
-    return legal_text(V.text(source, f"$.{name}"))
+def _header(name: str) -> Column:
+    return legal_text(V.text("document", f"$.{name}"))
 
 
 def _id(id_type: str, value: Column | str) -> Column:
@@ -69,21 +69,21 @@ def _is_taxed() -> Column:
 
 
 def _line_is_taxed(line: Column) -> Column:
-    return V.text(line["item"], "$.tax_percent").isNotNull()
+    return line["tax_percent"].isNotNull()
 
 
 def _attachments_with_content() -> Column:
-    attachments = F.coalesce(V.elements("document", "$.attachments"), F.array())
-    return F.filter(attachments, lambda attachment: V.text(attachment, "$.filedata") != "")
+    sent = V.objects("document", "$.attachments", ("filename", "mimeCode", "filedata"))
+    return F.filter(F.coalesce(sent, F.array()), lambda attachment: attachment["filedata"] != "")
 
 
 def _attachment(attachment: Column) -> Column:
     return element(
-        _Filename=_value(attachment, "filename"),
+        _Filename=legal_text(attachment["filename"]),
         _Encoding="UTF-8",
-        _Content_Type=_value(attachment, "mimeCode"),
+        _Content_Type=legal_text(attachment["mimeCode"]),
         _Compressed=0,
-        File_Content=_value(attachment, "filedata"),
+        File_Content=legal_text(attachment["filedata"]),
     )
 
 
@@ -94,7 +94,7 @@ def _header_tax(settings: RequestSettings) -> Column:
         Tax_Code_Reference=_id("Tax_Code_ID", code),
         Tax_Rate_Data=element(
             Tax_Rate_Reference=_id("Tax_Rate_ID", code),
-            Tax_Amount=_value("document", "amount_tax"),
+            Tax_Amount=_header("amount_tax"),
             Tax_Recoverability_Reference=_id(
                 "Tax_Recoverability_Object_ID", settings.tax_recoverability
             ),
@@ -103,7 +103,7 @@ def _header_tax(settings: RequestSettings) -> Column:
 
 
 def _line(line: Column, settings: RequestSettings) -> Column:
-    item, taxed = line["item"], _line_is_taxed(line)
+    taxed = _line_is_taxed(line)
     tax_options = element(
         Tax_Recoverability_1_Reference=_id(
             "Tax_Recoverability_Object_ID", settings.tax_recoverability
@@ -112,12 +112,12 @@ def _line(line: Column, settings: RequestSettings) -> Column:
     )
     return element(
         Line_Order=1,
-        Item_Description=_value(item, "name"),
+        Item_Description=legal_text(line["name"]),
         Spend_Category_Reference=_id("Spend_Category_ID", settings.spend_category),
-        Quantity=_value(item, "quantity"),
+        Quantity=legal_text(line["quantity"]),
         Unit_of_Measure_Reference=_id("UN_CEFACT_Common_Code_ID", settings.unit_of_measure),
-        Unit_Cost=_value(item, "voucher_line_id_unit_price"),
-        Extended_Amount=_value(item, "price_subtotal"),
+        Unit_Cost=legal_text(line["voucher_line_id_unit_price"]),
+        Extended_Amount=legal_text(line["price_subtotal"]),
         Memo=settings.memo,
         Worktags_Reference=F.array(*(_id(*worktag) for worktag in settings.worktags)),
         Tax_Applicability_Reference=F.when(
@@ -135,22 +135,18 @@ def invoice_reshape(
 
     Attachments without content are left out, and so is the tax of whatever states none.
     """
-
-    def header(name: str) -> Column:
-        return _value("document", name)
-
-    number = header("ref")
+    number = _header("ref")
     data = element(
         Submit=1,
         Suppliers_Invoice_Number=number,
         Supplier_Invoice_ID=number,
         Locked_in_Workday=0,
         Invoice_Number=number,
-        Company_Reference=_id("Company_Reference_ID", header("source_component_short_name")),
-        Supplier_Reference=_id("Supplier_ID", header("partner_id_external_source_id")),
-        Invoice_Date=header("invoice_date"),
-        Invoice_Received_Date=header("date"),
-        Payment_Terms_Reference=_id("Payment_Terms_ID", header("invoice_payment_term_id_name")),
+        Company_Reference=_id("Company_Reference_ID", _header("source_component_short_name")),
+        Supplier_Reference=_id("Supplier_ID", _header("partner_id_external_source_id")),
+        Invoice_Date=_header("invoice_date"),
+        Invoice_Received_Date=_header("date"),
+        Payment_Terms_Reference=_id("Payment_Terms_ID", _header("invoice_payment_term_id_name")),
         Attachment_Data=F.transform(_attachments_with_content(), _attachment),
         Tax_Code_Data=F.when(_is_taxed(), _header_tax(settings)),
         Invoice_Line_Replacement_Data=F.transform("lines", lambda line: _line(line, settings)),
@@ -199,7 +195,7 @@ def export_manifest(enriched: DataFrame) -> DataFrame:
     taxed_lines = F.filter("lines", _line_is_taxed)
 
     def add_subtotal(total: Column, line: Column) -> Column:
-        subtotal = or_default(V.number(line["item"], "$.price_subtotal", MONEY), 0)
+        subtotal = or_default(line["price_subtotal"].try_cast(MONEY), 0)
         return (total + subtotal).cast("decimal(28,2)")
 
     total = F.aggregate("lines", F.lit(0).cast("decimal(28,2)"), add_subtotal)

@@ -6,6 +6,8 @@ Everything up to the summary works row by row, so it takes a batch or a stream a
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,9 @@ DEFAULT_COUNTRY = "AU"
 SCAN_PATH = ("voucher_id_ocr_data_scan_response", "Invoice")
 COUNTRY_PATH = (*SCAN_PATH, "AccountingCustomerParty", "Party", "PostalAddress", "Country")
 
+# The members of a line that are read.
+LINE_MEMBERS = ("name", "quantity", "voucher_line_id_unit_price", "price_subtotal", "tax_percent")
+
 # The members that enrichment adds to a document and to each of its lines.
 HEADER_FIELDS = ("header_country_code", "header_tax_percent", "header_tax_code")
 LINE_FIELDS = ("line_tax_percent", "line_tax_code")
@@ -39,41 +44,48 @@ REFUND = "in_refund"
 MONEY = "decimal(18,2)"
 
 
-def _at(*steps: str) -> Column:
-    return V.member("document", ".".join(("$", *steps)))
+def _path(*steps: str) -> str:
+    return ".".join(("$", *steps))
+
+
+def _is_misshapen(*steps: str) -> Column:
+    return V.is_other_than_object("document", _path(*steps))
+
+
+def _has_lines() -> Column:
+    return V.member("document", "$.line_items").isNotNull()
 
 
 def _failure() -> Column:
     """The first check that a document fails. An absent member never fails, but a JSON null does."""
-    country_steps = [_at(*COUNTRY_PATH[: depth + 1]) for depth in range(len(COUNTRY_PATH))]
-    all_objects = or_default(F.forall(line_items(), V.is_object), False)
+    bad_steps = (_is_misshapen(*COUNTRY_PATH[: depth + 1]) for depth in range(len(COUNTRY_PATH)))
+    all_objects = F.forall(V.objects("document", "$.line_items", ()), F.isnotnull)
     return (
         F.when(F.col("document").isNull(), "invalid_json")
         .when(~V.is_object("document"), "not_an_object")
-        .when(F.exists(F.array(*country_steps), V.is_other_than_object), "bad_country_path")
-        .when(_at("line_items").isNotNull() & ~all_objects, "bad_line_items")
+        .when(reduce(or_, bad_steps), "bad_country_path")
+        .when(~or_default(all_objects, False) & _has_lines(), "bad_line_items")
     )
 
 
 def _whole_percent(percent: Column) -> Column:
-    return or_default(F.round(percent).cast("string"), "0")
-
-
-def _stated_percent(value: Column, path: str) -> Column:
-    return _whole_percent(V.number(value, path, "decimal(38,18)"))
+    """A number, or text that spells one, as a whole number in text; '0' for anything else."""
+    return or_default(F.round(percent.try_cast("decimal(38,18)")).cast("string"), "0")
 
 
 def _header_percent() -> Column:
     """The scanned tax percentage. Only a misshapen scan falls back on tax over subtotal."""
-    total = _at(*SCAN_PATH, "TaxTotal")
-    subtotal = F.coalesce(V.member(total, "$.TaxSubtotal[0]"), V.member(total, "$.TaxSubtotal"))
-    category = V.member(subtotal, "$.TaxCategory")
-    misshapen = F.exists(F.array(total, subtotal, category), V.is_other_than_object)
+    total = (*SCAN_PATH, "TaxTotal")
+    only, first = (*total, "TaxSubtotal"), (*total, "TaxSubtotal[0]")
+    misshapen = F.when(
+        V.is_object("document", _path(*first)), _is_misshapen(*first, "TaxCategory")
+    ).otherwise(_is_misshapen(*total) | _is_misshapen(*only) | _is_misshapen(*only, "TaxCategory"))
+    stated = (V.text("document", _path(*at, "TaxCategory", "Percent")) for at in (only, first))
 
     net = V.number("document", "$.voucher_id_new_subtotal", "decimal(22,6)")
     tax = V.number("document", "$.voucher_id_new_tax", "decimal(22,6)")
     derived = _whole_percent(F.when(net > 0, F.try_divide(tax * 100, net)))
-    return F.when(misshapen, derived).otherwise(_stated_percent(category, "$.Percent"))
+    return F.when(misshapen, derived).otherwise(_whole_percent(F.coalesce(*stated)))
 
 
 def _tax_code(percent: Column, tax_codes: TaxCodes) -> Column:
@@ -85,11 +97,6 @@ def _tax_code(percent: Column, tax_codes: TaxCodes) -> Column:
     return or_default(F.try_element_at(table, key), UNKNOWN_CODE)
 
 
-def line_items() -> Column:
-    """The lines of the parsed `document`, as they were sent."""
-    return V.elements("document", "$.line_items")
-
-
 def is_refund() -> Column:
     """Whether the parsed `document` is a credit from the supplier."""
     return V.text("document", "$.move_type").eqNullSafe(REFUND)
@@ -98,27 +105,25 @@ def is_refund() -> Column:
 def validate(files: DataFrame) -> DataFrame:
     """Add the parsed `document` of each `body`, and a reason code as `failure` if it is unfit."""
     parsed = evaluate_once(files, document=V.parse_document("body"))
-    return parsed.withColumn("failure", _failure())
+    return evaluate_once(parsed, failure=_failure())
 
 
 def tax_enrich(validated: DataFrame, tax_codes: TaxCodes = TAX_CODES) -> DataFrame:
     """Add the header's country, tax percentage and tax code, and the taxed `lines`.
 
-    Each element of `lines` has the original `item`, its `line_tax_percent` and `line_tax_code`.
+    Each element of `lines` has its `LINE_MEMBERS` and `LINE_FIELDS`, all as text.
     Percentages are whole numbers as text, halves going away from zero, and '0' if unreadable. The
     new columns are null for failed documents.
     """
     fit = F.col("failure").isNull()
-    stated_country = _at(*COUNTRY_PATH, "IdentificationCode")
+    items = F.coalesce(V.objects("document", "$.line_items", LINE_MEMBERS), F.array())
+    stated_country = V.member("document", _path(*COUNTRY_PATH, "IdentificationCode"))
     country = F.when(stated_country.isNull(), DEFAULT_COUNTRY).otherwise(V.text(stated_country))
 
     def taxed(item: Column) -> Column:
-        percent = _stated_percent(item, "$.tax_percent")
-        return F.struct(
-            item.alias("item"),
-            percent.alias("line_tax_percent"),
-            _tax_code(percent, tax_codes).alias("line_tax_code"),
-        )
+        percent = _whole_percent(item["tax_percent"])
+        with_percent = item.withField("line_tax_percent", percent)
+        return with_percent.withField("line_tax_code", _tax_code(percent, tax_codes))
 
     header = evaluate_once(
         validated,
@@ -128,7 +133,7 @@ def tax_enrich(validated: DataFrame, tax_codes: TaxCodes = TAX_CODES) -> DataFra
     return header.withColumns(
         {
             "header_tax_code": F.when(fit, _tax_code(F.col("header_tax_percent"), tax_codes)),
-            "lines": F.when(fit, F.transform(F.coalesce(line_items(), F.array()), taxed)),
+            "lines": F.when(fit, F.transform(items, taxed)),
         }
     )
 
@@ -163,14 +168,15 @@ def enriched_json() -> Column:
     Other members are kept, and tax fields left by an earlier enrichment are overwritten.
     """
 
-    def line_object(line: Column) -> Column:
-        return V.with_members(V.members(line["item"]), {name: line[name] for name in LINE_FIELDS})
+    def line_object(sent: Column, line: Column) -> Column:
+        return V.with_members(sent, {name: line[name] for name in LINE_FIELDS})
 
+    sent_lines = F.try_variant_get("document", "$.line_items", "array<map<string,variant>>")
     updates = {name: F.col(name) for name in HEADER_FIELDS}
-    updates["line_items"] = F.to_variant_object(F.transform("lines", line_object))
+    updates["line_items"] = F.to_variant_object(F.zip_with(sent_lines, "lines", line_object))
     updated = F.map_filter(
         V.with_members(V.members("document"), updates),
-        lambda name, _: (name != "line_items") | _at("line_items").isNotNull(),
+        lambda name, value: (name != "line_items") | value.isNotNull(),
     )
     error_json = F.to_json(F.struct(*_error_record()), {"ignoreNullFields": "false"})
     return F.when(F.col("failure").isNull(), F.to_json(updated)).otherwise(error_json)
@@ -187,9 +193,9 @@ def tax_enrich_lines(enriched: DataFrame) -> DataFrame:
     return _line_rows(enriched, "file_id").select(
         "file_id",
         (F.col("position") + 1).alias("line_no"),
-        V.text("line.item", "$.name").alias("name"),
-        V.number("line.item", "$.quantity", MONEY).alias("quantity"),
-        V.number("line.item", "$.price_subtotal", MONEY).alias("price_subtotal"),
+        "line.name",
+        F.col("line.quantity").try_cast(MONEY).alias("quantity"),
+        F.col("line.price_subtotal").try_cast(MONEY).alias("price_subtotal"),
         "line.line_tax_percent",
         "line.line_tax_code",
     )
@@ -209,7 +215,7 @@ def tax_code_summary(enriched: DataFrame) -> DataFrame:
         is_refund().alias("refund"),
         "header_tax_code",
     )
-    amount = V.number("line.item", "$.price_subtotal", MONEY)
+    amount = F.col("line.price_subtotal").try_cast(MONEY)
     distinct_lines = lines.select(
         "digest",
         "position",

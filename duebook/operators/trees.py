@@ -131,4 +131,5 @@ def corpus_path_rename(tree: DataFrame, renames: Renames) -> DataFrame:
         options = (F.when(name.contains(pair[0]), replace_each(name, [pair])) for pair in renames)
         return F.coalesce(*options, name)
 
-    return tree.withColumn("new_path", F.array_join(F.transform(F.split("path", "/"), renamed), "/"))
+    new_names = F.transform(F.split("path", "/"), renamed)
+    return tree.withColumn("new_path", F.array_join(new_names, "/"))

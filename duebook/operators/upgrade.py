@@ -173,7 +173,8 @@ def catalog_cleanup(columns: DataFrame, cleanup: Cleanup = UPGRADE_CLEANUP) -> D
     renamed = columns.where(~name.isin(list(cleanup.dropped_columns))).withColumns(
         {"column_name": new_name, "renamed": new_name != name}
     )
-    return latest_per_key(renamed, [*TABLE_KEY, "column_name"], ["renamed"]).select(*columns.columns)
+    survivors = latest_per_key(renamed, [*TABLE_KEY, "column_name"], ["renamed"])
+    return survivors.select(*columns.columns)
 
 
 def rekey_json_by_company(accounts: DataFrame, bridge: DataFrame | None = None) -> DataFrame:
@@ -181,7 +182,7 @@ def rekey_json_by_company(accounts: DataFrame, bridge: DataFrame | None = None)
 
     The company leaves the record as `bridge_company_id`, and the code moves into `code_store`, a
     JSON object keyed by that company. `definition` is the record afterwards. An account without a
-    company of its own takes the lowest that `bridge` (`db_id`, `account_id`, `company_id`) gives it.
+    company of its own takes its lowest one in `bridge` (`db_id`, `account_id`, `company_id`).
     """
     rows, company = without_copies(accounts), integer_field("company_id")
     if bridge is not None:

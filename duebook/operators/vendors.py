@@ -11,8 +11,8 @@ from duebook.functions.text import or_default
 from duebook.functions.variants import localized
 from duebook.operators.participants import listed_abns
 from duebook.operators.register import ACTIVE
-from duebook.operators.selection import Selection, keep_among, of_companies
-from duebook.plans.joins import join_summary
+from duebook.operators.selection import Selection, of_companies
+from duebook.plans.joins import join_summary, keep_among
 
 INACTIVE_TAG = "ABN Not Active"
 NETWORK_TAG = "Peppol Registered"
@@ -40,6 +40,13 @@ def _selected_vendors(partners: DataFrame, selection: Selection) -> DataFrame:
     return keep_among(vendors, "sanitized_vat", selection.vendor_abns)
 
 
+def count_tagged(tagged: DataFrame, selection: Selection) -> DataFrame:
+    """The distinct vendors with a selected name in a list of tagged ones, by company and tag."""
+    named = keep_among(tagged.where(F.col("name").isNotNull()), "name", selection.vendor_names)
+    vendor_count = F.count_distinct("partner_id").alias("vendor_count")
+    return named.groupBy("company_id", "tag").agg(vendor_count)
+
+
 def tagged_vendor_count(
     partners: DataFrame,
     tags: DataFrame,
@@ -47,12 +54,7 @@ def tagged_vendor_count(
     labels: Sequence[str] = DASHBOARD_TAGS,
 ) -> DataFrame:
     """How many named vendors of each company carry each label."""
-    named = _selected_vendors(partners, selection).where(F.col("name").isNotNull())
-    return (
-        _tagged(keep_among(named, "name", selection.vendor_names), tags, labels)
-        .groupBy("company_id", "tag")
-        .agg(F.count_distinct("partner_id").alias("vendor_count"))
-    )
+    return count_tagged(_tagged(_selected_vendors(partners, selection), tags, labels), selection)
 
 
 def tagged_vendor_detail(

@@ -71,7 +71,8 @@ def _expression(domain: ast.expr) -> ast.expr:
                 pair = [operand(next(items)), operand(next(items))]
                 return ast.BoolOp(ast.And() if sign == "&" else ast.Or(), pair)
         name, comparison, value = item.elts
-        text = COMPARISONS[comparison.value].format(field=name.value, value=f"({ast.unparse(value)})")
+        form = COMPARISONS[comparison.value]
+        text = form.format(field=name.value, value=f"({ast.unparse(value)})")
         return ast.parse(text, mode="eval").body
 
     return _combined(ast.And(), [operand(item) for item in items] or [ast.Constant(True)])

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.plans.keyed import union_all
 from duebook.plans.lineage import materialize
 
 
@@ -30,17 +31,16 @@ def nearest_marked(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
             marked.eqNullSafe(True).alias("arrived"),
         ).where(F.col("target_id").isNotNull())
     )
-    reach = 1
+    settled = [pointers.where(arrived)]
     while True:
-        onward = pointers.select(
+        waiting = pointers.where(~arrived)
+        onward = union_all([*settled, waiting]).select(
             *scope,
             F.col("id").alias("target_id"),
             F.struct("target_id", "distance", "arrived").alias("onward"),
         )
-        jumped = (
-            pointers.where(~arrived)
-            .join(onward, [*scope, "target_id"])
-            .select(
+        pointers = materialize(
+            waiting.join(onward, [*scope, "target_id"]).select(
                 *scope,
                 "id",
                 "onward.target_id",
@@ -48,10 +48,7 @@ def nearest_marked(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
                 "onward.arrived",
             )
         )
-        pointers = materialize(pointers.where(arrived).unionByName(jumped))
-        settled, waiting = pointers.agg(
-            F.count_if(arrived & (distance >= reach)), F.count_if(~arrived)
-        ).first()
-        if not (settled and waiting):
-            return pointers.where(arrived).drop("arrived")
-        reach *= 2
+        settled.append(pointers.where(arrived))
+        some_arrived, all_arrived = pointers.agg(F.bool_or(arrived), F.bool_and(arrived)).first()
+        if all_arrived or not some_arrived:
+            return union_all(settled).drop("arrived")

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from duebook.plans.lineage import evaluate_once
 
+Choices = Sequence | DataFrame | None
+
 
 def join_summary(
     facts: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -29,6 +31,18 @@ def join_summary(
     return facts.join(evaluate_once(summary, **{key: F.col(key) for key in keys}), keys, how)
 
 
+def keep_among(frame: DataFrame, column: str, choices: Choices) -> DataFrame:
+    """The rows whose `column` is in a list or a one-column frame; all rows for `None`."""
+    if isinstance(choices, str):
+        raise TypeError(f"The choices for {column} must be a list, not the text {choices!r}.")
+    if choices is None:
+        return frame
+    if isinstance(choices, DataFrame):
+        kept = join_summary(frame, choices.toDF(column).distinct(), column, "left_semi")
+        return kept.select(*frame.columns)
+    return frame.where(F.col(column).isin(list(choices)))
+
+
 def left_join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """Left join where `key` identifies the parent and one parent may have very many children.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a frame now and keep it as a table in the shared folder, safe from executor loss.
 
     Unlike a checkpoint, a table can be read by column, and its size on disk is known, so Spark does
@@ -42,7 +43,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = work_folder(spark, "scratch")
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, partitionBy=list(partition_by))
     hadoop.delete_on_exit(spark, folder)
     return spark.read.schema(frame.schema).parquet(hadoop.literal_glob(folder))
 

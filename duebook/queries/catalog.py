@@ -8,7 +8,7 @@ from duebook.jobs.catalog import compare_schemas, publish_specs, snapshot_catalo
 from duebook.operators import catalog, relationships
 from duebook.operators.mapping import spec_outline
 from duebook.plans.lineage import work_folder
-from duebook.sources.specs import read_generated_specs
+from duebook.sources.specs import read_spec_lines
 from duebook.sources.tables import Tables
 
 
@@ -52,11 +52,11 @@ def relationship_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 def migration_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each table's migration spec, and return the names in its sections."""
     published = publish_specs(Tables(spark, data_dir).dumps, work_folder(spark, "specs"))
-    return spec_outline(read_generated_specs(published))
+    return spec_outline(read_spec_lines(spark, published.path("specs")))
 
 
 def migration_load_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The waves in which to load each database's tables, so that what is referred to comes first."""
+    """The waves in which to load each database's tables, parents before their children."""
     return relationships.migration_load_order(Tables(spark, data_dir).dumps)
 
 

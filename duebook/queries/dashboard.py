@@ -95,7 +95,9 @@ def message_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     active = tables.partners.where("active").select("sanitized_vat")
     chosen = replace(FINANCIAL_YEAR, vendor_abns=active, document_types=["Invoice"])
-    kept = selection.message_filter(tables.messages, chosen, local_window=True, by_envelope_type=True)
+    kept = selection.message_filter(
+        tables.messages, chosen, local_window=True, by_envelope_type=True
+    )
     return kept.select(
         F.col("id").alias("message_id"),
         "legal_entity_id",

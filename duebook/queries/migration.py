@@ -59,5 +59,6 @@ def migration_orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The many-to-one values that point to nothing once only the one company is migrated."""
     tables = Tables(spark, data_dir)
     source, rules = _source_and_rules(tables)
-    migrated = migration.migrate_into(records_of(tables.dumps, NEW), source, rules, MIGRATED_COMPANY)
+    destination = records_of(tables.dumps, NEW)
+    migrated = migration.migrate_into(destination, source, rules, MIGRATED_COMPANY)
     return migration.migration_orphan_check(materialize(migrated), source, rules)

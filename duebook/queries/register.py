@@ -36,8 +36,8 @@ def register_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_export_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each landed register file as CSV, and return the report of that export."""
-    exported = export_register(_landed_register(spark, data_dir), work_folder(spark, "register-csv"))
-    return exported.read("report").drop("version")
+    out = work_folder(spark, "register-csv")
+    return export_register(_landed_register(spark, data_dir), out).read("report").drop("version")
 
 
 def registry_zip_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ WITH destination AS (
     WHERE side = 'new'
 )
 SELECT db_id, table_name, id,
-       CASE WHEN d.cells IS NULL THEN 'inserted' WHEN i.cells IS NULL THEN 'kept' ELSE 'replaced' END
-           AS action,
+       CASE WHEN d.cells IS NULL THEN 'inserted'
+            WHEN i.cells IS NULL THEN 'kept'
+            ELSE 'replaced' END AS action,
        coalesce(i.cells, d.cells) AS cells
 FROM destination d
 FULL JOIN @migrate_rows i USING (db_id, table_name, id)

@@ -11,6 +11,8 @@ pointers AS (
 )
 SELECT p.*, o.id IS NOT NULL AS left_behind
 FROM pointers p
-ANTI JOIN migrated m ON m.db_id = p.db_id AND m.table_name = p.referenced_table AND m.id = p.missing_id
+ANTI JOIN migrated m
+  ON m.db_id = p.db_id AND m.table_name = p.referenced_table AND m.id = p.missing_id
 LEFT JOIN @records o
-  ON o.side = 'old' AND o.db_id = p.db_id AND o.table_name = p.referenced_table AND o.id = p.missing_id
+  ON o.side = 'old' AND o.db_id = p.db_id
+ AND o.table_name = p.referenced_table AND o.id = p.missing_id

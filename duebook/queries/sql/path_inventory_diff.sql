@@ -2,7 +2,8 @@ WITH entries AS (
     SELECT DISTINCT feed, path, is_dir, if(feed = 'tree_old', 'tree_new', 'tree_old') AS missing_in
     FROM landed_files
     WHERE feed IN ('tree_old', 'tree_new') AND NOT regexp_matches(
-        '/' || path || if(is_dir, '/', ''), '/(\.venv|\.git|\.idea|\.vscode|__pycache__|i18n|tests)/'
+        '/' || path || if(is_dir, '/', ''),
+        '/(\.venv|\.git|\.idea|\.vscode|__pycache__|i18n|tests)/'
     )
 ),
 missing AS (

@@ -1,6 +1,7 @@
 SELECT a.db_id, a.account_id,
        list_sort(list_append(
-           [{'name': k, 'value': doc ->> k} FOR k IN json_keys(doc) IF k NOT IN ('code', 'company_id')],
+           [{'name': k, 'value': doc ->> k} FOR k IN json_keys(doc)
+            IF k NOT IN ('code', 'company_id')],
            {'name': 'code_store', 'value': a.code_store}
        )) AS cells
 FROM @account_company_upgrade a

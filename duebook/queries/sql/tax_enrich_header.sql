@@ -4,8 +4,10 @@ WITH headers AS (
            coalesce(json_extract(total, '$.TaxSubtotal[0]'), json_extract(total, '$.TaxSubtotal'))
                AS subtotal,
            json_extract(subtotal, '$.TaxCategory') AS category,
-           (try_cast(doc ->> 'voucher_id_new_subtotal' AS DECIMAL(28, 6)) * 1000000)::HUGEINT AS net,
-           (try_cast(doc ->> 'voucher_id_new_tax' AS DECIMAL(28, 6)) * 1000000)::HUGEINT AS tax,
+           (try_cast(doc ->> 'voucher_id_new_subtotal' AS DECIMAL(28, 6)) * 1000000)::HUGEINT
+               AS net,
+           (try_cast(doc ->> 'voucher_id_new_tax' AS DECIMAL(28, 6)) * 1000000)::HUGEINT
+               AS tax,
            coalesce(CASE
                WHEN list_bool_or([json_type(s) <> 'OBJECT' FOR s IN [total, subtotal, category]])
                THEN if(net > 0, sign(tax) * ((200 * abs(tax) + net) // (2 * net)), 0)

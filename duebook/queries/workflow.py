@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from duebook.functions.times import timestamp
 from duebook.jobs import workflow
@@ -19,9 +18,8 @@ def _stalled(tables: Tables) -> DataFrame:
 
 def escalation_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contract invoices that have stalled for two days and are not handled yet."""
-    return _stalled(Tables(spark, data_dir)).select(
-        F.col("id").alias("voucher_id"), "company_id", "invoice_owner", "next_approver_assigned_date"
-    )
+    due = _stalled(Tables(spark, data_dir)).withColumnRenamed("id", "voucher_id")
+    return due.select("voucher_id", "company_id", "invoice_owner", "next_approver_assigned_date")
 
 
 def escalate_stalled_vouchers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -42,8 +41,8 @@ def get_session(
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run inside this one process."""
-    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+    """Whether all tasks run on this one machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def prepare(spark: SparkSession) -> SparkSession:

@@ -74,7 +74,8 @@ def dump_database(
 
     def in_layout(kind: str, rows: DataFrame) -> DataFrame:
         values = {"db_id": db_id, "side": side, "kind": kind, **{n: F.col(n) for n in rows.columns}}
-        return rows.select(*(F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in layout))
+        typed = (F.lit(values.get(column.name)).cast(column.dataType) for column in layout)
+        return rows.select(*typed).toDF(*layout.names)
 
     parts = [(kind, database.reader(spark).load(query=sql)) for kind, sql in catalog.items()]
     parts += [("row", _records(spark, database, table)) for table in record_tables]
@@ -93,5 +94,5 @@ def load_records(records: DataFrame, database: Database, table: str) -> None:
     present = {name for (name,) in names}
     if unknown := sorted(present - set(layout.names)):
         raise ValueError(f"{table} has no column {', '.join(unknown)}.")
-    values = (F.col("fields")[f.name].cast(f.dataType).alias(f.name) for f in layout if f.name in present)
+    values = (F.col("fields")[n].cast(layout[n].dataType).alias(n) for n in sorted(present))
     upsert_table(evaluate_once(records, fields=fields).select("id", *values), database, table)

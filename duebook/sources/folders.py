@@ -114,4 +114,4 @@ def write_folder(files: DataFrame, folder: str) -> None:
         return []
 
     contents = files.select("path", F.col("body").cast("binary")).dropna()
-    flat_map(spread(contents, "path"), write, "path string").count()
+    flat_map(contents, write, "path string").write.format("noop").mode("append").save()

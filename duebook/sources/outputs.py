@@ -2,8 +2,8 @@
 
 Every run writes its tables into a new folder, `<root>/<number>-<label>-<token>/<table>`, and
 creates a `_COMMITTED` marker there last. Readers look only at folders with the marker. So a
-stopped run leaves the previous output in force, a rerun replaces it, and nothing is renamed,
-overwritten or deleted, which is as safe on an object store as on HDFS.
+stopped run leaves the previous output in force, and a rerun replaces it without overwriting or
+deleting anything. No step relies on renaming a folder atomically, which object stores cannot do.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,11 +42,12 @@ class Stored(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """The tables that one run wrote."""
+    """The tables of one run. While it is being written, `previous` is the version in force."""
 
-    spark: SparkSession
+    spark: SparkSession = field(compare=False, repr=False)
     root: str
     name: str
+    previous: Version | None = field(default=None, compare=False, repr=False)
 
     @property
     def number(self) -> int:
@@ -149,7 +150,8 @@ class Output:
             raise ValueError(f"A label has only letters, digits and underscores: {label!r}")
         previous = self.latest()
         number = previous.number + 1 if previous else 1
-        version = Version(self.spark, self.root, f"{number:09d}-{label}-{uuid.uuid4().hex[:8]}")
+        name = f"{number:09d}-{label}-{uuid.uuid4().hex[:8]}"
+        version = Version(self.spark, self.root, name, previous)
         yield version
         if self.latest() != previous:
             raise ConcurrentRunError(f"{self.root} changed during this run; run it again.")

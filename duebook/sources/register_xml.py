@@ -41,17 +41,14 @@ def _is_xml_file() -> Column:
     return F.col("path").rlike(r"(?i)\.xml\z")
 
 
-def _piece_columns(text: Column, is_record: Column) -> list[Column]:
+def _record(text: Column) -> Column:
+    """The record that starts at a cut, without whatever follows its end tag."""
     after_record_end = r"(?s)(\A<ABR[^<>]*/>|</ABR\s*>).*"
-    record = F.regexp_replace(F.concat(F.lit(RECORD_START), text), after_record_end, "$1")
-    is_text = F.is_valid_utf8(text)
-    # NUL is illegal in XML, so a record with undecodable bytes is set aside, not silently mended.
-    undecodable = F.replace(F.make_valid_utf8(record), F.lit("\ufffd"), F.lit("\0"))
-    size = F.octet_length(text) + len(RECORD_START)
-    return [
-        F.when(is_record & is_text, record).when(is_record, undecodable).alias("record"),
-        F.when(is_record | is_text, size).alias("bytes_read"),
-    ]
+    return F.regexp_replace(F.concat(F.lit(RECORD_START), text), after_record_end, "$1")
+
+
+def _bytes_with_cut(text: Column) -> Column:
+    return F.octet_length(text) + len(RECORD_START)
 
 
 def from_table(files: DataFrame) -> RegisterFiles:
@@ -64,7 +61,9 @@ def from_table(files: DataFrame) -> RegisterFiles:
     return RegisterFiles(
         xml_files.select("file_id", "path", F.octet_length("body").alias("size")),
         spread(runs, "file_id", "run").select(
-            "file_id", *_piece_columns(F.col("text"), F.col("position") > 0)
+            "file_id",
+            F.when(F.col("position") > 0, _record(F.col("text"))).alias("record"),
+            _bytes_with_cut(F.col("text")).alias("bytes_read"),
         ),
     )
 
@@ -74,22 +73,26 @@ def _from_folder(spark: SparkSession, folder: str, file_id: FileIdRule) -> Regis
         return F.concat(F.lit(f"{posixpath.basename(folder)}/"), path)
 
     listed = list_folder(spark, folder).where(_is_xml_file() & ~F.col("is_dir"))
-    text = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True).text(
+    pieces = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True).text(
         hadoop.literal_glob(folder),
         lineSep=RECORD_START,
         pathGlobFilter="*.[xX][mM][lL]",
         recursiveFileLookup=True,
     )
+    text, path = F.col("value"), named(F.col("path"))
     # Text that followed a cut goes on with the rest of a start tag, and is never the whole file.
-    follows_cut = F.col("value").rlike(r"\A(/?>|/\z|\s[^<]*(>|\z))") & (
-        F.octet_length("value") < F.col("_metadata.file_size")
+    is_record = text.rlike(r"\A(/?>|/\z|\s[^<]*(>|\z))") & (
+        F.octet_length(text) < F.col("_metadata.file_size")
     )
-    path = named(F.col("path"))
+    # NUL is illegal in XML, so a record with undecodable bytes is set aside, not silently mended.
+    marked = F.replace(F.make_valid_utf8(text), F.lit("\N{REPLACEMENT CHARACTER}"), F.lit("\0"))
+    decoded = F.coalesce(F.try_validate_utf8(text), marked)
     return RegisterFiles(
         listed.select(file_id(path).alias("file_id"), path.alias("path"), "size"),
-        text.select(
+        pieces.select(
             file_id(named(source_path(spark, folder))).alias("file_id"),
-            *_piece_columns(F.col("value"), follows_cut),
+            F.when(is_record, _record(decoded)).alias("record"),
+            F.when(is_record | F.is_valid_utf8(text), _bytes_with_cut(text)).alias("bytes_read"),
         ),
     )
 

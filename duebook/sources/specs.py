@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.text import path_segment, without_extension
+from duebook.sources import hadoop
 from duebook.sources.folders import read_folder
 from duebook.sources.formats import TEXT
-from duebook.sources.outputs import Stored, Version
+from duebook.sources.outputs import Stored
 from duebook.sources.tables import Tables
 
 
@@ -32,7 +33,7 @@ def as_json_lines(specs: DataFrame) -> Stored:
     return Stored(specs.select("spec"), TEXT)
 
 
-def read_generated_specs(version: Version) -> DataFrame:
-    """The `specs` that a job stored with `as_json_lines`."""
-    key = F.json_tuple("spec", "db_id", "table").alias("db_id", "table_name")
-    return version.read("specs", TEXT).select(key, "spec")
+def read_spec_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Generated specs as `as_json_lines` stores them, perhaps edited since."""
+    key = F.json_tuple("value", "db_id", "table").alias("db_id", "table_name")
+    return spark.read.text(hadoop.literal_glob(path)).select(key, F.col("value").alias("spec"))

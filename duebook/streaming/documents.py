@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from duebook.operators import tax
 from duebook.operators.participants import ABN_SCHEME, parse_pages, participants_of
+from duebook.plans.lineage import materialize
 from duebook.sources.folders import FileIdRule, hash_of_path
 from duebook.sources.formats import CSV
 from duebook.sources.outputs import Output, Stored, Version
@@ -27,7 +28,7 @@ def ingest_participants(
     """
 
     def write(files: DataFrame, version: Version) -> None:
-        pages = parse_pages(files)
+        pages = materialize(parse_pages(files))
         version.write_all(
             participants=Stored(participants_of(pages, scheme), CSV),
             pages=pages.select("file_id", "path", F.col("page").isNotNull().alias("parsed")),

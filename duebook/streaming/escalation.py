@@ -39,7 +39,7 @@ def escalate_once(
 
     def handle(due: DataFrame, version: Version) -> None:
         fresh = top_per_group(due, ["id"], ["as_of"], 1)
-        if output.latest():
+        if version.previous:
             handled = output.read_appended("ledger").select(F.col("voucher_id").alias("id"))
             fresh = fresh.join(handled, "id", "left_anti")
         escalated = materialize(escalate(fresh, people_of(tables)))

@@ -32,7 +32,9 @@ def _arrivals(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     )
 
 
-def arriving_rows(spark: SparkSession, landing: str, schema: str, files_per_batch: int) -> DataFrame:
+def arriving_rows(
+    spark: SparkSession, landing: str, schema: str, files_per_batch: int
+) -> DataFrame:
     """The rows of the Parquet files that land below a folder, as a stream."""
     return _arrivals(spark, files_per_batch).schema(schema).parquet(hadoop.literal_glob(landing))
 
@@ -95,5 +97,6 @@ def publish_files(
         path.alias("path"),
         F.try_validate_utf8("value").alias("body"),
     )
-    publish_batches(files, output, lambda batch, version: write(materialize(batch), version))
+    # Small files make many small tasks, each of which would write a small file of its own.
+    publish_batches(files.coalesce(spark.sparkContext.defaultParallelism), output, write)
     _publish_empty_files(landing, output, write, file_id)

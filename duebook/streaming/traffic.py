@@ -47,8 +47,8 @@ def track_delivery_failures(
     output = Output(deliveries.sparkSession, out)
 
     def upsert(changed: DataFrame, version: Version) -> None:
-        if output.latest():
-            stored = output.read("failed_deliveries")
+        if version.previous:
+            stored = version.previous.read("failed_deliveries")
             changed = replace_by_key(stored, changed, ["delivery_id"]).drop("action")
         version.write("failed_deliveries", changed)
 

@@ -1,4 +1,4 @@
-"""Register extraction done one record at a time in plain Python, to check the Spark jobs against."""
+"""Register extraction in plain Python, one record at a time, to check the Spark jobs against."""
 
 from __future__ import annotations
 

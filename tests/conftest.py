@@ -21,6 +21,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.codegen.cache.maxEntries": "3000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Far from both UTC and Australia, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -95,14 +95,22 @@ def read_files(folder: str) -> dict[str, str]:
     return {str(path.relative_to(folder)): path.read_bytes().decode() for path in files}
 
 
-def record(table: str, record_id: int | str, fields: object, side: str = "old", db: str = "a") -> dict:
+def record(
+    table: str, record_id: int | str, fields: object, side: str = "old", db: str = "a"
+) -> dict:
     """A dumped record. Text and None are taken as the definition itself."""
     definition = fields if fields is None or isinstance(fields, str) else json.dumps(fields)
     return dumped("row", table, str(record_id), definition, side, db)
 
 
 def dumped(
-    kind: str, table: str | None, name: str, definition: str | None, side: str, db: str = "a", **more
+    kind: str,
+    table: str | None,
+    name: str,
+    definition: str | None,
+    side: str,
+    db: str = "a",
+    **more: str,
 ) -> dict:
     key = {"db_id": db, "side": side, "kind": kind, "table_name": table, "name": name}
     return {**key, "definition": definition, **more}
@@ -151,15 +159,17 @@ def executed_plan(rows: DataFrame) -> str:
 
 
 @contextmanager
-def stopped_before_commit(within: str = "") -> Iterator[None]:
-    """Expect the block to die as it is about to commit to a folder whose path holds `within`."""
+def stopped_at_commit(within: str = "", after: bool = False) -> Iterator[None]:
+    """Expect the block to die just before, or after, committing to a path that holds `within`."""
     create_file = hadoop.create_file
 
     def create_or_die(spark, path, text=""):
-        if path.endswith(COMMIT_MARKER) and within in path:
-            raise RuntimeError("stopped on purpose")
-        create_file(spark, path, text)
+        dies = path.endswith(COMMIT_MARKER) and within in path
+        if after or not dies:
+            create_file(spark, path, text)
+        if dies:
+            raise RuntimeError("planned stop")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="planned stop"):
         patch.setattr(hadoop, "create_file", create_or_die)
         yield

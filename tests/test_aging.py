@@ -23,7 +23,9 @@ def received(frame, *invoices):
     """One message for each invoice, both numbered from 0."""
     keys = range(len(invoices))
     return (
-        frame("messages", *({"id": i, "attached_invoice_id": i, "legal_entity_id": 1} for i in keys)),
+        frame(
+            "messages", *({"id": i, "attached_invoice_id": i, "legal_entity_id": 1} for i in keys)
+        ),
         frame("invoices", *({**USUAL, "id": i, **invoices[i]} for i in keys)),
     )
 

@@ -5,7 +5,7 @@ import json
 from duebook.jobs.catalog import compare_schemas, snapshot_catalogs
 from duebook.operators import catalog, relationships
 from duebook.operators.mapping import generate_specs, spec_outline
-from duebook.sources.specs import read_generated_specs
+from duebook.sources.specs import read_spec_lines
 from tests.support import bag, by_key, dumped, record
 
 
@@ -56,7 +56,7 @@ def test_the_report_holds_every_kind_of_change_once(frame, out):
     assert changes == {"only_index": "Removed", "totals": "Modified"}
     assert report.read("relationships").count() == 2
 
-    specs = by_key(read_generated_specs(report), "table_name", "spec")
+    specs = by_key(read_spec_lines(report.spark, report.path("specs")), "table_name", "spec")
     assert specs.keys() == {"sale_order", "buyer"}
     spec = json.loads(specs["sale_order"])
     assert spec["module"] == "sale"
@@ -113,4 +113,7 @@ def test_high_water_compares_numbers_and_ignores_what_is_no_record(frame):
     rows += [record("full", 50, "[]"), record("full", 51, "{} junk"), record("full", 52, None)]
     keyed = [*columns("full", "old", id="integer"), *columns("empty", "old", id="integer")]
     marks = catalog.id_high_water(frame("db_dumps", *rows, *keyed))
-    assert by_key(marks, "table_name", "restart_value", "next_id") == {"full": (11, 12), "empty": (1, 2)}
+    assert by_key(marks, "table_name", "restart_value", "next_id") == {
+        "full": (11, 12),
+        "empty": (1, 2),
+    }

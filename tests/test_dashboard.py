@@ -11,7 +11,7 @@ from duebook.jobs.dashboard import PANELS, Dashboard, read_panel, refresh_dashbo
 from duebook.queries.period import ANNUAL_PENALTY_RATE, AS_OF, FINANCIAL_YEAR
 from duebook.sources.schemas import SchemaError
 from duebook.sources.tables import Tables
-from tests.support import bag, by_key, stopped_before_commit
+from tests.support import bag, by_key, stopped_at_commit
 
 
 def dashboard_of(inputs, **choices):
@@ -21,7 +21,7 @@ def dashboard_of(inputs, **choices):
 def test_a_rerun_replaces_the_panels_and_a_stopped_run_changes_nothing(spark, sample_dir, out):
     first, second = (dashboard_of(Tables(spark, sample_dir), companies=[key]) for key in (1, 2))
     refresh_dashboard(first, out)
-    with stopped_before_commit():
+    with stopped_at_commit():
         refresh_dashboard(second, out)
     for name in PANELS:
         assert bag(read_panel(spark, out, name, 1)) == bag(show_panel(first, name))

@@ -22,7 +22,12 @@ def user(key, **values):
 
 def entry(key, groups=None, entry_id=None, **attributes):
     linked = {"ldap_config_id": 1, "ldap_dn": f"UID={key},OU=éQUIPE", "group_dns": groups}
-    return {"id": entry_id or 100 + key, "kind": "entry", "attributes": json.dumps(attributes), **linked}
+    return {
+        "id": entry_id or 100 + key,
+        "kind": "entry",
+        "attributes": json.dumps(attributes),
+        **linked,
+    }
 
 
 def faults(inputs, **options):
@@ -32,7 +37,12 @@ def faults(inputs, **options):
 
 def test_active_is_flagged_when_it_equals_the_disabled_flag(tables):
     people = [user(1), user(2), user(3), user(4, active=None)]
-    people += [entry(1, locked="true"), entry(2, locked="FALSE"), entry(3), entry(4, locked="False")]
+    people += [
+        entry(1, locked="true"),
+        entry(2, locked="FALSE"),
+        entry(3),
+        entry(4, locked="False"),
+    ]
     assert faults(tables(identities=people, lookups=CONFIGS)) == {
         1: ["active"],
         2: [],
@@ -49,7 +59,10 @@ def test_groups_and_fields_compare_as_sets_with_the_first_entry(tables):
         user(2, group_dns=["cn=a"], name="Lee", login="lee"),
         entry(2, cn=["Lee", "L."], uid="Lee"),
     ]
-    assert faults(tables(identities=people, lookups=CONFIGS)) == {1: [], 2: ["groups", "login", "name"]}
+    assert faults(tables(identities=people, lookups=CONFIGS)) == {
+        1: [],
+        2: ["groups", "login", "name"],
+    }
 
 
 def test_the_field_map_may_name_a_list_but_not_an_unknown_field(tables, out):

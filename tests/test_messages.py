@@ -95,7 +95,8 @@ def test_rejected_tile_tests_the_invoice_type_and_its_list_the_envelope_type(fra
         message(1, message_state="REJECTED", type_="Order", receipts=[RECEIPT] * 3),
         message(2, message_state="REJECTED", type_="Invoice", attached_invoice_id=9),
     )
-    invoices, deliveries = frame("invoices", {"id": 9, "document_type": "Other"}), frame("deliveries")
+    invoices = frame("invoices", {"id": 9, "document_type": "Other"})
+    deliveries = frame("deliveries")
     assert bag(messages.rejected_count(rejected, deliveries, invoices, JULY)) == bag([(1, 3)])
     assert ids(messages.rejected_detail(rejected, deliveries, JULY), "message_id") == [2]
 
@@ -113,14 +114,18 @@ def test_only_a_false_outcome_fails_and_the_last_attempt_counts_even_without_a_r
         "delivery_attempts", *(dict(zip(("id", "id_message_del", "response"), row)) for row in log)
     )
     received = frame("messages", message(1), message(2), message(3))
-    failed = messages.delivery_failed_detail(received, deliveries, attempts, frame("invoices"), JULY)
+    failed = messages.delivery_failed_detail(
+        received, deliveries, attempts, frame("invoices"), JULY
+    )
     assert by_key(failed, "delivery_id", "response") == {10: None, 13: "new"}
 
 
 def test_local_time_lists_are_ordered_by_utc(spark, rough_dir):
     created = {row["id"]: row["created_date_time"] for row in stored_rows(rough_dir, "messages")}
     for report in (rejected_detail, delivery_failed_detail):
-        times = [created[row.message_id] or datetime.max for row in report(spark, rough_dir).collect()]
+        times = [
+            created[row.message_id] or datetime.max for row in report(spark, rough_dir).collect()
+        ]
         assert times == sorted(times, reverse=True)
 
 
@@ -138,7 +143,8 @@ def test_distinct_estimates_are_close_to_the_exact_counts(spark, data_dir):
         data_dir,
         """
         SELECT legal_entity_id, period, count(*) AS messages,
-               count(DISTINCT nullif(sender, '')) AS senders, count(DISTINCT document_id) AS documents
+               count(DISTINCT nullif(sender, '')) AS senders,
+               count(DISTINCT document_id) AS documents
         FROM (
             SELECT *, coalesce(offset_date_time, created_date_time) AS sent,
                    coalesce(string_split(sender_value, ':')[2], sender_value) AS sender,

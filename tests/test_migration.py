@@ -17,8 +17,8 @@ from duebook.operators import migration
 from duebook.operators.records import OLD, as_cells, records_of
 from duebook.plans.keyed import replace_by_key
 from duebook.sources.outputs import Output
-from duebook.sources.specs import read_spec_files
-from tests.support import bag, by_key, dumped, record, stopped_before_commit, write_files
+from duebook.sources.specs import read_spec_files, read_spec_lines
+from tests.support import bag, by_key, dumped, record, stopped_at_commit, write_files
 
 BRIDGE = {
     "relation_table": "account_company",
@@ -56,7 +56,7 @@ def test_mapping_renames_fills_and_keeps_types_and_digits(spark, frame):
         "many2one_mapping": {"parent_id": {}},
         "default_field_mapping": {"kind": None, "active": True, "id": 0},
     }
-    text = '{"a": 12345678901234567.89, "b": {"x": [1, null]}, "kind": "old", "parent_id": 3, "z": 1}'
+    text = '{"a":12345678901234567.89,"b":{"x": [1, null]},"kind":"old","parent_id":3,"z":1}'
     source = records_of(frame("db_dumps", record("t", 5, text), record("unmapped", 6, {})), OLD)
     migrated = migration.migrate_rows(source, migration.parse_specs(spec_table(spark, {"t": spec})))
     assert definitions(migrated) == {
@@ -81,9 +81,13 @@ def test_mapping_renames_fills_and_keeps_types_and_digits(spark, frame):
 def test_bridges_skip_what_is_no_integer_and_follow_an_id_map(spark, frame):
     values = [6, 7, None, "8", 1.5, True]
     rows = [record("account", key, {"company_id": value}) for key, value in enumerate(values)]
-    id_map = spark.createDataFrame([("a", "company", 7, 70)], ["db_id", "table_name", "id", "new_id"])
+    id_map = spark.createDataFrame(
+        [("a", "company", 7, 70)], ["db_id", "table_name", "id", "new_id"]
+    )
     rules = migration.parse_specs(spec_table(spark, SPECS))
-    bridges = migration.fk_to_bridge(records_of(frame("db_dumps", *rows), OLD), rules, id_map=id_map)
+    bridges = migration.fk_to_bridge(
+        records_of(frame("db_dumps", *rows), OLD), rules, id_map=id_map
+    )
     assert by_key(bridges, "local_id", "target_id") == {0: 6, 1: 70}
 
 
@@ -100,7 +104,7 @@ def test_upserts_are_idempotent_and_a_stopped_one_changes_nothing(spark, frame,
         return records_of(frame("db_dumps", *(record("t", key, {"v": value}) for key in keys)), OLD)
 
     upsert_records(rows(1, 2, value="old"), out)
-    with stopped_before_commit():
+    with stopped_at_commit():
         upsert_records(rows(2, 3, value="new"), out)
     assert definitions(Output(spark, out).read("records")) == {1: {"v": "old"}, 2: {"v": "old"}}
     for _ in range(2):
@@ -110,7 +114,7 @@ def test_upserts_are_idempotent_and_a_stopped_one_changes_nothing(spark, frame,
 
 def test_a_stopped_migration_is_finished_by_a_rerun(spark, frame, out):
     arguments = (frame("db_dumps", *ROWS), spec_table(spark, SPECS), out, 6)
-    with stopped_before_commit(within="table-partner"):
+    with stopped_at_commit(within="table-partner"):
         migrate_databases(*arguments, run_id="july")
     assert table_output(spark, out, "partner").latest() is None
 
@@ -124,10 +128,14 @@ def test_a_stopped_migration_is_finished_by_a_rerun(spark, frame, out):
         30: {"label": "Kept"},
     }
     assert bag(account.read("report")) == bag([("a", "account", 1, 1, 1)])
-    assert by_key(account.read("sequences"), "sequence_name", "restart_value") == {"account_id_seq": 31}
+    assert by_key(account.read("sequences"), "sequence_name", "restart_value") == {
+        "account_id_seq": 31
+    }
 
 
-def test_a_later_migration_replaces_the_bridge_rows_of_the_records_that_it_brings(spark, frame, out):
+def test_a_later_migration_replaces_the_bridge_rows_of_the_records_that_it_brings(
+    spark, frame, out
+):
     specs = spec_table(spark, SPECS)
     migrate_databases(frame("db_dumps", *ROWS), specs, out, tables=["account"])
     moved = frame("db_dumps", record("account", 2, {"name": "Bank", "company_id": 8}))
@@ -137,7 +145,11 @@ def test_a_later_migration_replaces_the_bridge_rows_of_the_records_that_it_bring
 
 
 def test_faulty_specs_stop_the_migration_before_it_writes(spark, frame, tmp_path, out):
-    faulty = {"normal_mapping": ["name"], "filter_by_company": "yes", "convert_m2o_to_m2m": {"a": {}}}
+    faulty = {
+        "normal_mapping": ["name"],
+        "filter_by_company": "yes",
+        "convert_m2o_to_m2m": {"a": {}},
+    }
     files = {
         "account.json": json.dumps(SPECS["account"]),
         "partner.json": json.dumps(faulty),
@@ -145,7 +157,9 @@ def test_faulty_specs_stop_the_migration_before_it_writes(spark, frame, tmp_path
     }
     specs = read_spec_files(spark, write_files(tmp_path / "specs", files))
     with pytest.raises(SpecError) as refusal:
-        migrate_databases(frame("db_dumps", *ROWS), specs, out, tables=["account", "partner", "user"])
+        migrate_databases(
+            frame("db_dumps", *ROWS), specs, out, tables=["account", "partner", "user"]
+        )
     assert str(refusal.value) == (
         "partner has a bad normal_mapping, filter_by_company, convert_m2o_to_m2m;"
         " user has no valid spec"
@@ -165,3 +179,7 @@ def test_a_placeholder_for_a_column_that_is_not_text_rejects_only_that_table(fra
         "b": ("rejected", None),
     }
     assert bag(done.read("rejected")) == bag([("b", "t", ["since"])])
+
+    generated = read_spec_lines(done.spark, done.path("specs"))
+    with pytest.raises(SpecError, match="t has a bad default for since"):
+        migrate_databases(frame("db_dumps", *rows), generated, out)

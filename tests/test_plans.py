@@ -31,7 +31,9 @@ def as_if_large(configure):
 def facts(spark):
     """A third of these rows have the key 0."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
-    return spark.range(0, 12_000, 1, 8).select("id", key.alias("key"), F.xxhash64("id").alias("load"))
+    return spark.range(0, 12_000, 1, 8).select(
+        "id", key.alias("key"), F.xxhash64("id").alias("load")
+    )
 
 
 @pytest.fixture
@@ -51,7 +53,8 @@ def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, as_if_large, fact
 
 def test_a_parent_with_very_many_children_is_split(spark, as_if_large, facts):
     parents = spark.range(2000).toDF("key")
-    plain, splittable = parents.join(facts, "key", "left"), left_join_children(parents, facts, "key")
+    plain = parents.join(facts, "key", "left")
+    splittable = left_join_children(parents, facts, "key")
     assert "skew=true" not in executed_plan(plain)
     assert "skew=true" in executed_plan(splittable)
     assert bag(splittable) == bag(plain)
@@ -68,7 +71,8 @@ def test_the_time_window_and_state_reach_the_scan_and_unused_columns_do_not(plan
     plan = plan_of("rejected_detail")
     pushed = " ".join(re.findall(r"PushedFilters: \[.*?\], ReadSchema", plan))
     assert "EqualTo(message_state,REJECTED)" in pushed
-    assert "GreaterThanOrEqual(offset_date_time" in pushed and "LessThan(created_date_time" in pushed
+    assert "GreaterThanOrEqual(offset_date_time" in pushed
+    assert "LessThan(created_date_time" in pushed
     assert "erp_tries" not in plan and "extracted_fields" not in plan
 
 
@@ -89,6 +93,8 @@ def test_register_records_are_parsed_once(plan_of):
     assert plan_of("registry_flatten").count("from_xml") == 1
 
 
-@pytest.mark.parametrize("name", ["vendor_interest_ranking", "failure_reason_ranking", "record_search"])
+@pytest.mark.parametrize(
+    "name", ["vendor_interest_ranking", "failure_reason_ranking", "record_search"]
+)
 def test_rankings_cut_each_task_short_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(name))

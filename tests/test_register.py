@@ -18,7 +18,7 @@ from duebook.sources import register_xml
 from duebook.sources.folders import number_in_name
 from duebook.sources.outputs import Output
 from tests import by_hand
-from tests.support import bag, by_key, run_sql, stopped_before_commit, stored_rows, write_files
+from tests.support import bag, by_key, run_sql, stopped_at_commit, stored_rows, write_files
 
 # A made-up record with repeated elements, references and awkward white space.
 FULL_RECORD = """<ABR recordLastUpdatedDate="20240101">
@@ -51,7 +51,9 @@ def extract(*records):
 
 
 def in_table(frame, bodies):
-    rows = ({"file_id": key, "path": f"bulk/{key}.xml", "body": body} for key, body in bodies.items())
+    rows = (
+        {"file_id": key, "path": f"bulk/{key}.xml", "body": body} for key, body in bodies.items()
+    )
     return register_xml.from_table(frame("landed_files", *rows))
 
 
@@ -168,7 +170,7 @@ def test_merging_ignores_stale_and_repeated_files_and_survives_a_stop(spark, fra
     jobs.merge_register(in_table(frame, {1: extract(business(1), business(2))}), out)
     changes = extract(business(1, "20230101", "CAN"), business(2, "20250101", ""), business(3))
     update = in_table(frame, {2: changes})
-    with stopped_before_commit():
+    with stopped_at_commit():
         jobs.merge_register(update, out)
     assert stored() == {"1": (1, "ACT"), "2": (1, "ACT")}
     for _ in range(2):
@@ -194,7 +196,9 @@ def test_a_broken_member_or_archive_gives_no_rows_and_is_reported(spark, tmp_pat
         "2.zip": archive(members)[:40],
         "3.zip": archive({"a.xml": extract(business("right"))}).replace(b"right", b"wrong"),
     }
-    version = jobs.export_archives(spark, write_files(tmp_path / "in", archives), out, number_in_name)
+    version = jobs.export_archives(
+        spark, write_files(tmp_path / "in", archives), out, number_in_name
+    )
     assert bag(jobs.read_archive_export(spark, out)) == bag(
         [(1, "good.xml", " 01 ", "", "", "", ""), (1, "good.xml", "", "", "", "", "")]
     )
@@ -260,7 +264,8 @@ def test_exposure_matches_a_plain_sum(spark, data_dir):
 def test_only_a_real_date_counts_as_a_cancellation(spark, frame):
     dates = ["20240229", "20230229", "2024021", "2024-1-1", "202402290", None]
     businesses = spark.createDataFrame(
-        [(str(key), "CAN", since) for key, since in enumerate(dates)], ["abn", "abn_status", "abn_from"]
+        [(str(key), "CAN", since) for key, since in enumerate(dates)],
+        ["abn", "abn_status", "abn_from"],
     )
     usual = {"legal_entity_id": 1, "message_state": "ACCEPTED", "attached_invoice_id": 1}
     sent = [

@@ -4,9 +4,11 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from duebook.jobs.risk import score_invoices, train_late_payment_model
+from duebook.cli import main
+from duebook.jobs.risk import train_late_payment_model
+from duebook.sources.outputs import Output
 from duebook.sources.tables import Tables
-from tests.support import by_key, stored_rows
+from tests.support import bag, by_key, stored_rows
 
 CUTOFF = date(2025, 3, 1)
 
@@ -41,9 +43,10 @@ def test_held_out_accuracy_is_useful_and_reported_truly(trained):
     assert trained.read("quality").first().area_under_roc == pytest.approx(area, abs=0.005)
 
 
-def test_the_saved_model_gives_the_same_scores(spark, trained, sample_dir):
-    again = score_invoices(Tables(spark, sample_dir), trained, CUTOFF)
-    assert by_key(again, "invoice_id", "risk") == by_key(trained.read("scores"), "invoice_id", "risk")
+def test_the_saved_model_gives_the_same_scores(spark, trained, sample_dir, out):
+    inputs = ["--data", sample_dir, "--model", trained.root, "--cutoff", str(CUTOFF)]
+    main(["score-invoices", *inputs, "--out", out])
+    assert bag(Output(spark, out).read("scores")) == bag(trained.read("scores"))
 
 
 def test_outcomes_of_scored_invoices_do_not_leak_into_the_scores(trained, sample_dir, tables, out):

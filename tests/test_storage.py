@@ -12,7 +12,7 @@ from duebook.session import prepare
 from duebook.sources.folders import read_folder, write_folder
 from duebook.sources.formats import CSV
 from duebook.sources.outputs import ConcurrentRunError, Output, Stored
-from tests.support import bag, by_key, read_files, stopped_before_commit
+from tests.support import bag, by_key, read_files, stopped_at_commit
 
 
 def test_readers_see_only_committed_versions(spark, tmp_path):
@@ -20,7 +20,7 @@ def test_readers_see_only_committed_versions(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         output.read("numbers")
     output.publish(numbers=spark.range(1))
-    with stopped_before_commit():
+    with stopped_at_commit():
         output.publish(numbers=spark.range(10))
     assert output.read("numbers").count() == 1
     output.publish(numbers=spark.range(100))
@@ -44,14 +44,33 @@ def test_a_run_that_was_overtaken_does_not_commit(spark, out):
 def test_partitioned_tables_keep_their_column_order_and_types_even_when_empty(spark, out):
     rows = spark.createDataFrame([("007", 1)], "code string, n int")
     stored = {"full": rows, "empty": rows.limit(0)}
-    version = Output(spark, out).publish(**{k: Stored(v, partition_by=["code"]) for k, v in stored.items()})
+    version = Output(spark, out).publish(
+        **{k: Stored(v, partition_by=["code"]) for k, v in stored.items()}
+    )
     assert version.read("full").collect() == rows.collect()
     assert version.read("empty").dtypes == rows.dtypes
 
 
 def test_csv_reads_back_to_the_same_values(spark, out):
-    texts = [" a ", " ", "\t", "a,b", '"', '""', 'a"b', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#a", "印刷"]
-    rows = spark.createDataFrame([(text, text) for text in [*texts, "007", "null", None]], ["a", "b"])
+    texts = [
+        " a ",
+        " ",
+        "\t",
+        "a,b",
+        '"',
+        '""',
+        'a"b',
+        "\\",
+        '\\"',
+        "a\nb",
+        "a\r\nb",
+        "\r",
+        "#a",
+        "印刷",
+    ]
+    rows = spark.createDataFrame(
+        [(text, text) for text in [*texts, "007", "null", None]], ["a", "b"]
+    )
     assert bag(Output(spark, out).publish(t=Stored(rows, CSV)).read("t", CSV)) == bag(rows)
 
 
@@ -82,7 +101,7 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert set(shared.glob("scratch-*")) - before and kept.count() == 3
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://localhost:7077"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -9,10 +9,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from duebook.sources import hadoop
-from duebook.sources.outputs import COMMIT_MARKER
 from duebook.streaming import documents, escalation, traffic
-from tests.support import arrow_table, bag, by_key, stopped_before_commit, write_files
+from tests.support import arrow_table, bag, by_key, stopped_at_commit, write_files
 
 
 @pytest.fixture
@@ -29,23 +27,16 @@ def land(folder, table, *rows, as_of=None):
 
 def run_with_two_stops(run):
     """Stop a stream just before its output commits, then just after, and then let it finish."""
-    with stopped_before_commit():
-        run()
-    create_file = hadoop.create_file
-
-    def create_then_die(spark, path, text=""):
-        create_file(spark, path, text)
-        if path.endswith(COMMIT_MARKER):
-            raise RuntimeError("stopped on purpose")
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-        patch.setattr(hadoop, "create_file", create_then_die)
-        run()
+    for after in (False, True):
+        with stopped_at_commit(after=after):
+            run()
     return run()
 
 
 def page(*abns):
-    return json.dumps({"matches": [{"participantID": {"value": f"0151:{n}"}} for n in abns]}, indent=1)
+    return json.dumps(
+        {"matches": [{"participantID": {"value": f"0151:{n}"}} for n in abns]}, indent=1
+    )
 
 
 def test_pages_are_appended_once_across_stops(spark, landing, out):
@@ -73,7 +64,9 @@ def test_pages_are_appended_once_across_stops(spark, landing, out):
 def test_good_and_failed_documents_share_one_output(spark, landing, out):
     # The failed documents are made up.
     good = '{"ref": "A",\r\n "line_items": [{"tax_percent": 10}]}'
-    write_files(landing, {"good + é.json": good, "cut.json": good[:20], "empty.json": "", "raw": b"\xff"})
+    write_files(
+        landing, {"good + é.json": good, "cut.json": good[:20], "empty.json": "", "raw": b"\xff"}
+    )
     output = run_with_two_stops(lambda: documents.enrich_invoices(spark, str(landing), out))
 
     rows = by_key(output.read_appended("documents"), "path", "status", "json")

@@ -29,36 +29,47 @@ def number_at(element, *path):
 
 def test_requests_parse_back_to_their_documents(spark, sample_dir):
     bodies = {row["file_id"]: row["body"] for row in feed_rows(sample_dir, "invoice")}
-    header_codes = by_key(reports.tax_enrich_header(spark, sample_dir), "file_id", "header_tax_code")
-    line_codes = {r[:2]: r.line_tax_code for r in reports.tax_enrich_lines(spark, sample_dir).collect()}
+    header_codes = by_key(
+        reports.tax_enrich_header(spark, sample_dir), "file_id", "header_tax_code"
+    )
+    line_codes = {
+        r[:2]: r.line_tax_code for r in reports.tax_enrich_lines(spark, sample_dir).collect()
+    }
     rows = reports.invoice_request_xml(spark, sample_dir).collect()
     assert sorted(row.file_id for row in rows) == sorted(filter(header_codes.get, bodies))
 
     for row in rows:
         source, request = json.loads(bodies[row.file_id]), request_of(row.request_xml)
         kind = "_Adjustment" if source.get("move_type") == "in_refund" else ""
-        assert request.tag == OURS + row.request_name == f"{OURS}Submit_Supplier_Invoice{kind}_Request"
+        assert row.request_name == f"Submit_Supplier_Invoice{kind}_Request"
+        assert request.tag == OURS + row.request_name
         assert row.add_only is (source.get("addOnly") is not False)
-        assert request.attrib == {f"{OURS}Add_Only": json.dumps(row.add_only), f"{OURS}version": "v44.0"}
+        assert request.attrib == {
+            f"{OURS}Add_Only": json.dumps(row.add_only),
+            f"{OURS}version": "v44.0",
+        }
         assert text_at(request, "Business_Process_Parameters", "Auto_Complete") == "1"
 
         data = request.find(f"{OURS}Supplier_Invoice{kind}_Data")
         assert text_at(data, "Invoice_Number") == source.get("ref")
-        assert text_at(data, "Supplier_Reference", "ID") == source.get("partner_id_external_source_id")
+        supplier = text_at(data, "Supplier_Reference", "ID")
+        assert supplier == source.get("partner_id_external_source_id")
         taxed = source.get("amount_tax") is not None
         code = text_at(data, "Tax_Code_Data", "Tax_Code_Reference", "ID")
         assert code == (header_codes[row.file_id] if taxed else None)
+        sent = source.get("attachments", [])
         assert [
             (attachment.get(f"{OURS}Filename"), text_at(attachment, "File_Content"))
             for attachment in data.iterfind(f"{OURS}Attachment_Data")
-        ] == [(a["filename"], a["filedata"]) for a in source.get("attachments", []) if a["filedata"]]
+        ] == [(a["filename"], a["filedata"]) for a in sent if a["filedata"]]
 
         lines = data.findall(f"{OURS}Invoice_Line_Replacement_Data")
-        for number, (line, item) in enumerate(zip(lines, source.get("line_items", []), strict=True)):
+        items = source.get("line_items", [])
+        for number, (line, item) in enumerate(zip(lines, items, strict=True), 1):
             assert text_at(line, "Item_Description") == item.get("name")
             assert number_at(line, "Quantity") == item.get("quantity")
             assert number_at(line, "Extended_Amount") == item.get("price_subtotal")
-            code = line_codes[row.file_id, number + 1] if item.get("tax_percent") is not None else None
+            code = None if item.get("tax_percent") is None else line_codes[row.file_id, number]
             assert text_at(line, "Tax_Code_Reference", "ID") == code
 
 
@@ -80,7 +91,12 @@ def test_export_writes_one_request_per_fit_document_also_when_run_again(spark, t
         ],
     }
     # The broken files are made up.
-    files = {"2025/fit.json": json.dumps(fit), "bare.json": "{}", "empty.json": "", "raw.json": b"\xff"}
+    files = {
+        "2025/fit.json": json.dumps(fit),
+        "bare.json": "{}",
+        "empty.json": "",
+        "raw.json": b"\xff",
+    }
     folder = write_files(tmp_path / "in", files)
     export_supplier_invoices(spark, folder, out)
     version = export_supplier_invoices(spark, folder, out, RequestSettings(memo="Second run"))

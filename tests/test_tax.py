@@ -77,6 +77,8 @@ def test_quarantine_names_the_first_failed_check_and_keeps_the_text(frame):
         '{"ref": "A"} and more': "invalid_json",
         '{"ref": "A"}, {"ref": "B"}': "invalid_json",
         '{"ref": "A"}]': "invalid_json",
+        '{"ref": "A"}}': "invalid_json",
+        '{"ref": "A"}, "date": null': "invalid_json",
         "{'ref': 'A'}": "invalid_json",
         "null": "not_an_object",
         '"{}"': "not_an_object",
@@ -94,8 +96,16 @@ def test_quarantine_names_the_first_failed_check_and_keeps_the_text(frame):
 
 def test_enrichment_overwrites_its_own_fields_and_keeps_all_others(frame):
     line = {"tax_percent": 10, "line_tax_code": "stale", "batch": {"lot": [1, None]}}
-    bodies = [json.dumps({"header_tax_code": "stale", "note": None, "line_items": [line]}), "{}", "["]
-    header = {"header_country_code": "AU", "header_tax_percent": "0", "header_tax_code": "AUS_GST_0"}
+    bodies = [
+        json.dumps({"header_tax_code": "stale", "note": None, "line_items": [line]}),
+        "{}",
+        "[",
+    ]
+    header = {
+        "header_country_code": "AU",
+        "header_tax_percent": "0",
+        "header_tax_code": "AUS_GST_0",
+    }
     taxed_line = {**line, "line_tax_percent": "10", "line_tax_code": "AUS_GST_10"}
     written = [row[0] for row in enriched(frame, *bodies).select(tax.enriched_json()).collect()]
     assert list(map(json.loads, written)) == [
@@ -110,15 +120,21 @@ def test_enriched_documents_lose_nothing(spark, sample_dir):
         return {k: v for k, v in members.items() if k not in (*tax.HEADER_FIELDS, *tax.LINE_FIELDS)}
 
     originals = {row["file_id"]: row["body"] for row in feed_rows(sample_dir, "invoice")}
-    fit = tax.tax_enrich(tax.fit_documents(tax.validate(Tables(spark, sample_dir).files("invoice"))))
-    for key, text, *header in fit.select("file_id", tax.enriched_json(), *tax.HEADER_FIELDS).collect():
-        before, after = (json.loads(t, object_hook=without_tax_fields) for t in (originals[key], text))
+    fit = tax.tax_enrich(
+        tax.fit_documents(tax.validate(Tables(spark, sample_dir).files("invoice")))
+    )
+    written = fit.select("file_id", tax.enriched_json(), *tax.HEADER_FIELDS)
+    for key, text, *header in written.collect():
+        before, after = (
+            json.loads(t, object_hook=without_tax_fields) for t in (originals[key], text)
+        )
         assert after == before
         assert [json.loads(text)[name] for name in tax.HEADER_FIELDS] == header
 
 
 def test_summary_counts_a_repeated_file_once_but_equal_lines_each(frame):
     lines = [{"price_subtotal": 5, "tax_percent": 10}] * 2
-    invoice, refund = document(line_items=lines), document(line_items=lines[:1], move_type="in_refund")
+    invoice = document(line_items=lines)
+    refund = document(line_items=lines[:1], move_type="in_refund")
     summary = tax.tax_code_summary(enriched(frame, invoice, invoice, refund))
     assert bag(summary) == bag([("unknown", "unknown", "AUS_GST_10", 2, 3, 5, 3)])

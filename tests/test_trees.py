@@ -53,7 +53,9 @@ def test_letters_and_digits_of_any_script_join_a_word(frame):
     neighbours = ["", " ", "-", "_", "é", "旧", "٣", "𠀀", "𝐀", "😀", "\r\n"]
     bodies = [f"{left}olderp{right}" for left in neighbours for right in neighbours]
     usual = {"path": "a.py", "is_dir": False}
-    tree = frame("landed_files", *({**usual, "file_id": i, "body": b} for i, b in enumerate(bodies)))
+    tree = frame(
+        "landed_files", *({**usual, "file_id": i, "body": b} for i, b in enumerate(bodies))
+    )
     expected = [(key, *replaced_by_hand("a.py", body)) for key, body in enumerate(bodies)]
     assert bag(trees.corpus_term_replace(tree, REBRANDING)) == bag(expected)
 
@@ -64,7 +66,10 @@ def test_names_are_taken_literally(frame):
 
 
 def test_each_name_in_a_path_takes_the_first_spelling_that_it_holds(frame):
-    paths = {"olderp/Olderp_x/myolderp.py": "newerp7/Newerp7_x/mynewerp7.py", "OLDERP-olderp": "OLDERP-newerp7"}
+    paths = {
+        "olderp/Olderp_x/myolderp.py": "newerp7/Newerp7_x/mynewerp7.py",
+        "OLDERP-olderp": "OLDERP-newerp7",
+    }
     tree = frame("landed_files", *({"path": path} for path in paths))
     assert by_key(trees.corpus_path_rename(tree, REBRANDING), "path", "new_path") == paths
 
@@ -82,6 +87,8 @@ def test_a_folder_is_rebranded_into_a_copy(spark, tmp_path, out):
 
 
 def test_renaming_two_files_to_one_path_is_refused(frame, out):
-    tree = frame("landed_files", *({"path": p, "is_dir": False} for p in ("olderp.py", "newerp7.py")))
+    tree = frame(
+        "landed_files", *({"path": p, "is_dir": False} for p in ("olderp.py", "newerp7.py"))
+    )
     with pytest.raises(ValueError, match="newerp7.py"):
         rebrand_corpus(tree, out, REBRANDING, rename_paths=True)

@@ -26,7 +26,9 @@ def test_rules_apply_in_order_and_leave_other_columns_alone(frame, out):
         "db_dumps",
         record("ir_act_window_view", 1, {"view_mode": "tree,form"}),
         record("ir_act_window", 2, {"view_mode": "tree,street", "name": "tree"}),
-        record("ir_ui_view", 3, {"arch_db": {"en_US": markup}, "arch_prev": markup, "priority": 16}),
+        record(
+            "ir_ui_view", 3, {"arch_db": {"en_US": markup}, "arch_prev": markup, "priority": 16}
+        ),
         record("other", 4, {"view_mode": "tree"}),
     )
     assert definitions(rewrite_definitions(dumps, out).read("records")) == {
@@ -64,7 +66,9 @@ def test_cleanup_covers_records_and_catalog_and_is_idempotent(frame, out):
 
 
 def test_accounts_lose_their_code_and_company_columns(frame, out):
-    owned = record("account_account", 1, {"code": "00040", "company_id": 6, "name": {"en_US": "Cash"}})
+    owned = record(
+        "account_account", 1, {"code": "00040", "company_id": 6, "name": {"en_US": "Cash"}}
+    )
     done = upgrade_accounts(frame("db_dumps", owned, owned, record("account_account", 2, {})), out)
     assert definitions(done.read("accounts"), "account_id") == {
         1: {"name": {"en_US": "Cash"}, "code_store": {"6": "00040"}},
@@ -75,7 +79,9 @@ def test_accounts_lose_their_code_and_company_columns(frame, out):
 
 def test_the_lowest_company_of_an_existing_bridge_keys_the_code(spark, frame):
     accounts = records_of(frame("db_dumps", record("account_account", 1, {"code": "40"})), OLD)
-    bridge = spark.createDataFrame([("a", 1, 10), ("a", 1, 9)], ["db_id", "account_id", "company_id"])
+    bridge = spark.createDataFrame(
+        [("a", 1, 10), ("a", 1, 9)], ["db_id", "account_id", "company_id"]
+    )
     assert upgrade.rekey_json_by_company(accounts, bridge).first().code_store == '{"9":"40"}'
 
 
@@ -98,4 +104,8 @@ def test_a_loop_repeats_views_by_depth_but_not_in_the_closure(frame):
     by_depth = views.dependents_by_depth(stored, ["gone"])
     assert bag(by_depth, "depth", "view_id") == bag([(0, 1), (1, 2), (2, 1), (2, 3)])
     closure = views.view_dependents_closure(stored, ["gone"])
-    assert by_key(closure, "view_id", "source_view_id", "depth") == {1: (1, 0), 2: (1, 1), 3: (1, 2)}
+    assert by_key(closure, "view_id", "source_view_id", "depth") == {
+        1: (1, 0),
+        2: (1, 1),
+        3: (1, 2),
+    }

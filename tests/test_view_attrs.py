@@ -74,7 +74,8 @@ def test_dynamic_values_constants_and_existing_attributes_carry_over(attributes,
 
 
 @pytest.mark.parametrize(
-    "attrs", ["{", "[]", "{'a': ['|', ('x', '=', 1)]}", "{'a': [('x', 'child_of', 1)]}", "{'a b': 1}"]
+    "attrs",
+    ["{", "[]", "{'a': ['|', ('x', '=', 1)]}", "{'a': [('x', 'child_of', 1)]}", "{'a b': 1}"],
 )
 def test_what_cannot_be_understood_is_not_converted(attrs):
     assert convert_tag(f'<field attrs="{attrs}"') is None

@@ -107,10 +107,16 @@ def test_escalation_marks_skipped_vouchers_too_and_a_second_run_finds_nothing(ta
         (owner_notice_outbox, "owner_recipients", "external_ref"),
     ],
 )
-def test_notices_carry_the_escaped_facts_of_their_voucher(spark, rough_dir, report, addressees, label):
+def test_notices_carry_the_escaped_facts_of_their_voucher(
+    spark, rough_dir, report, addressees, label
+):
     vouchers = {row["id"]: row for row in stored_rows(rough_dir, "vouchers")}
-    contracts = {r["id"]: r[label] for r in stored_rows(rough_dir, "lookups") if r["kind"] == "contract"}
-    expected = {r["voucher_id"]: r for r in run_sql(rough_dir, sql_statement(addressees)).to_pylist()}
+    contracts = {
+        r["id"]: r[label] for r in stored_rows(rough_dir, "lookups") if r["kind"] == "contract"
+    }
+    expected = {
+        r["voucher_id"]: r for r in run_sql(rough_dir, sql_statement(addressees)).to_pylist()
+    }
     notices = report(spark, rough_dir)
     assert by_key(notices, "voucher_id", "status") == {k: r["status"] for k, r in expected.items()}
     for key, status, *values, subject, body in notices.collect():
@@ -126,7 +132,9 @@ def test_notices_carry_the_escaped_facts_of_their_voucher(spark, rough_dir, repo
             voucher["document_id"] or "N/A",
         ]
         assert (voucher["display_name"] or "") in subject and f'/{key}"' in body
-        assert all(html.escape(text or "") in body for text in (voucher["display_name"], *values[1:]))
+        assert all(
+            html.escape(text or "") in body for text in (voucher["display_name"], *values[1:])
+        )
 
 
 def test_the_preview_has_a_notice_for_each_stalled_voucher_with_an_address(spark, sample_dir):
@@ -143,7 +151,9 @@ def test_the_wording_can_be_replaced(tables, out):
     )
     template = NoticeTemplate("/v?a&id=", "{recipient}: {invoice}", "{recipient} {amount} {link}")
     queued = workflow.queue_owner_notices(inputs, out, template).read("outbox")
-    assert bag(queued, "subject", "body_html") == bag([("A <b>: ", "A &lt;b&gt; -7.00 /v?a&amp;id=7")])
+    assert bag(queued, "subject", "body_html") == bag(
+        [("A <b>: ", "A &lt;b&gt; -7.00 /v?a&amp;id=7")]
+    )
 
 
 def test_backfill_treats_blanks_as_text_and_is_idempotent(frame):
@@ -173,6 +183,10 @@ def test_updates_publish_the_whole_table(spark, sample_dir, out, job, table, upd
 def test_unset_components_agree_only_with_each_other(frame):
     pairs = [("top", "sub"), (None, None), (None, "nowhere"), (None, "sub"), ("top", None)]
     lines = [{"component_1": first, "component_2": second} for first, second in pairs]
-    orders = frame("purchase_orders", {"id": 1, "order_lines": [*lines, lines[-1], None]}, {"id": 2})
-    found = rules.component_mismatch(orders, frame("lookups", {"code": "sub", "parent_code": "top"}))
+    orders = frame(
+        "purchase_orders", {"id": 1, "order_lines": [*lines, lines[-1], None]}, {"id": 2}
+    )
+    found = rules.component_mismatch(
+        orders, frame("lookups", {"code": "sub", "parent_code": "top"})
+    )
     assert bag(found) == bag([(1, True, 3), (2, False, 0)])
