@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from duebook.operators import register
 from duebook.plans.keyed import union_all
 from duebook.plans.lineage import materialize
+from duebook.plans.parallel import run_each
 from duebook.sources import register_zip
-from duebook.sources.folders import FileIdRule, hash_of_path
+from duebook.sources.folders import FileIdRule, hash_of_path, write_csv_by_key
 from duebook.sources.formats import CSV
 from duebook.sources.outputs import Output, Stored, Version
 from duebook.sources.register_xml import RegisterFiles
@@ -22,19 +23,18 @@ def export_register(source: RegisterFiles, out: str) -> Version:
     report covers every file exported so far and names the `version` that holds its CSV, so a rerun
     replaces the output of the files that it reads and leaves that of the others in force.
     """
-    output = Output(source.files.sparkSession, out)
-    files = materialize(source.files)
-    parsed = materialize(register.parse_records(source.pieces))
-    with output.new_version() as version:
+    spark = source.files.sparkSession
+    inputs = [source.files, register.parse_records(source.pieces)]
+    with Output(spark, out).new_version() as version:
+        files, parsed = run_each(spark, materialize, inputs)
         report = register.file_report(parsed, files).withColumn("version", F.lit(version.name))
         if version.previous:
             others = version.previous.read("report").join(files, "file_id", "left_anti")
             report = report.unionByName(others)
-        version.write_all(
-            records=Stored(register.flat_records(parsed), CSV, partition_by=["file_id"]),
-            damaged=register.damaged_records(parsed, files),
-            report=report,
-        )
+        version.write_all(damaged=register.damaged_records(parsed, files), report=report)
+        records = register.flat_records(parsed)
+        write_csv_by_key(records, version.path("records"), "file_id")
+        version.record_schema("records", records.schema)
     return version
 
 

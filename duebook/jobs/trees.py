@@ -54,5 +54,5 @@ def rebrand_corpus(
     with Output(tree.sparkSession, out).new_version() as version:
         version.write_all(corpus=corpus, unreadable=unreadable)
         if as_files:
-            write_folder(version.read("corpus"), version.path("files"))
+            write_folder(version.read("corpus").dropna(subset="body"), version.path("files"))
     return version

@@ -137,7 +137,10 @@ def damaged_records(parsed: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def file_report(parsed: DataFrame, files: DataFrame) -> DataFrame:
-    """The outcome for each file: 'ok', 'damaged', or 'error' if it could not be read in full."""
+    """The outcome for each file: 'ok', 'damaged', or 'error' if it could not be read in full.
+
+    `output_name` is what to call the file's CSV when it is handed to someone.
+    """
     totals = parsed.groupBy("file_id").agg(
         F.count_if(~F.col("damaged")).alias("row_count"),
         F.count_if("damaged").alias("damaged_count"),

@@ -23,6 +23,11 @@ def ship_with_tasks(module_name: str) -> None:
 ship_with_tasks(__name__)
 
 
+def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
 def _in_batches(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
     batch, characters = [], 0
     for row in rows:
@@ -45,8 +50,17 @@ def flat_map(frame: DataFrame, expand: Callable[..., Iterable[tuple]], schema: s
     arrow_schema = to_arrow_schema(spark_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inputs = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for rows in _in_batches(result for row in inputs for result in expand(*row)):
+        for rows in _in_batches(result for row in _rows_of(batches) for result in expand(*row)):
             yield pa.record_batch([list(column) for column in zip(*rows)], schema=arrow_schema)
 
     return frame.mapInArrow(run, spark_schema)
+
+
+def for_each_partition(frame: DataFrame, consume: Callable[[Iterator[tuple]], None]) -> None:
+    """Like `foreachPartition`, but the rows reach Python through Arrow, as tuples."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        consume(_rows_of(batches))
+        return iter(())
+
+    frame.mapInArrow(run, "unused int").write.format("noop").mode("append").save()

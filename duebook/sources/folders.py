@@ -13,6 +13,8 @@ from __future__ import annotations
 import posixpath
 import re
 from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -20,13 +22,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.plans.lineage import spread
-from duebook.plans.tasks import flat_map, ship_with_tasks
+from duebook.plans.tasks import flat_map, for_each_partition, ship_with_tasks
 from duebook.sources import hadoop
+from duebook.sources.formats import CSV
 
 ship_with_tasks(__name__)
 
 FileIdRule = Callable[[Column], Column]
 
+_WRITE_BUFFER_BYTES = 1 << 16
+
 
 def hash_of_path(path: Column) -> Column:
     """The default `file_id`, which stays the same from run to run."""
@@ -91,27 +96,41 @@ def read_folder(spark: SparkSession, folder: str, file_id: FileIdRule = hash_of_
     return files.select(file_id(F.col("path")).alias("file_id"), "*")
 
 
-def write_folder(files: DataFrame, folder: str) -> None:
+def write_folder(files: DataFrame, folder: str, header: str = "") -> None:
     """Write each row's `body`, text or binary, to its `path` under a new folder.
 
-    A retried task writes the same bytes to the same paths again. A path that leads out of the
-    folder fails the job.
+    Adjacent rows with one path make one file, which starts with `header`. A retried task writes its
+    files again from the start. A path that leads out of the folder fails the job.
     """
     file_system, root = locate(files.sparkSession, folder)
     file_system.create_dir(root)
-    created = {root}
-
-    def write(path: str, body: bytes) -> list[tuple]:
-        target = posixpath.normpath(f"{root}/{path}")
-        if not target.startswith(f"{root}/"):
-            raise ValueError(f"The path {path!r} leads out of the output folder.")
-        parent = posixpath.dirname(target)
-        if parent not in created:
-            file_system.create_dir(parent)
-            created.add(parent)
-        with file_system.open_output_stream(target, compression=None) as stream:
-            stream.write(body)
-        return []
-
-    contents = files.select("path", F.col("body").cast("binary")).dropna()
-    flat_map(contents, write, "path string").write.format("noop").mode("append").save()
+
+    def write(rows: Iterator[tuple]) -> None:
+        created = {root}
+        for path, parts in groupby(rows, key=itemgetter(0)):
+            target = posixpath.normpath(f"{root}/{path}")
+            if not target.startswith(f"{root}/"):
+                raise ValueError(f"The path {path!r} leads out of the output folder.")
+            parent = posixpath.dirname(target)
+            if parent not in created:
+                file_system.create_dir(parent)
+                created.add(parent)
+            with file_system.open_output_stream(target, None, _WRITE_BUFFER_BYTES) as stream:
+                stream.write(header.encode())
+                stream.writelines(body for _, body in parts)
+
+    for_each_partition(files.select("path", F.col("body").cast("binary")), write)
+
+
+def write_csv_by_key(rows: DataFrame, folder: str, key: str) -> None:
+    """Write `CSV` in the layout of `partitionBy(key)`, for an integer key with very many values.
+
+    Spark's writer would commit the subfolders one after another in a single process. Here tasks
+    write them in place, so the folder must stay out of use until the call returns. Each partition
+    of `rows` must hold the same rows when it is computed again.
+    """
+    values = [name for name in rows.columns if name != key]
+    path = F.format_string(f"{key}=%d/part-%05d.csv", key, F.spark_partition_id())
+    line = F.concat(F.to_csv(F.struct(*values), dict(CSV)), F.lit("\n"))
+    lines = rows.sortWithinPartitions(key).select(path.alias("path"), line.alias("body"))
+    write_folder(lines, folder, header=",".join(values) + "\n")

@@ -82,7 +82,11 @@ class Version:
     ) -> None:
         """Write a table, with a subfolder for each value of the partition columns."""
         rows.write.partitionBy(list(partition_by)).save(self.path(table), **file_format)
-        hadoop.create_file(self.spark, f"{self.path(table)}/{SCHEMA_FILE}", rows.schema.json())
+        self.record_schema(table, rows.schema)
+
+    def record_schema(self, table: str, schema: StructType) -> None:
+        """Note a table's schema. Needed for one that was written by other means than `write`."""
+        hadoop.create_file(self.spark, f"{self.path(table)}/{SCHEMA_FILE}", schema.json())
 
     def write_all(self, **tables: DataFrame | Stored) -> None:
         """Write several tables side by side. A bare DataFrame is stored as plain Parquet."""

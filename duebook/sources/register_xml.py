@@ -81,7 +81,7 @@ def _from_folder(spark: SparkSession, folder: str, file_id: FileIdRule) -> Regis
     )
     text, path = F.col("value"), named(F.col("path"))
     # Text that followed a cut goes on with the rest of a start tag, and is never the whole file.
-    is_record = text.rlike(r"\A(/?>|/\z|\s[^<]*(>|\z))") & (
+    is_record = text.rlike(r"\A(?!\s+<)[\s/>]") & (
         F.octet_length(text) < F.col("_metadata.file_size")
     )
     # NUL is illegal in XML, so a record with undecodable bytes is set aside, not silently mended.

@@ -8,6 +8,7 @@ row for each record, and one with an `error` for each broken member or archive.
 from __future__ import annotations
 
 import io
+import lzma
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -44,6 +45,7 @@ _CHUNK_BYTES = 1 << 20
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
     ElementTree.ParseError,
     EOFError,
     LookupError,

@@ -22,6 +22,7 @@ BatchWriter = Callable[[DataFrame, Version], None]
 
 FILES_PER_BATCH = 20_000
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _EMPTY_FILES = "empty_files"
 
 
@@ -91,11 +92,11 @@ def publish_files(
     """
     spark = output.spark
     path = source_path(spark, landing)
-    texts = _arrivals(spark, files_per_batch).text(hadoop.literal_glob(landing), wholetext=True)
-    files = texts.select(
+    reader = _arrivals(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    files = reader.load(hadoop.literal_glob(landing)).select(
         file_id(path).alias("file_id"),
         path.alias("path"),
-        F.try_validate_utf8("value").alias("body"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
     )
     # Small files make many small tasks, each of which would write a small file of its own.
     publish_batches(files.coalesce(spark.sparkContext.defaultParallelism), output, write)

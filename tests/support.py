@@ -146,10 +146,11 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
+def assert_matches_sql(result: pa.Table, folder: str, statement: str) -> None:
     expected = run_sql(folder, statement)
-    assert result.columns == expected.column_names
-    assert bag(result) == bag(expected.to_pylist())
+    assert result.column_names == expected.column_names
+    assert bag(result.to_pylist()) == bag(expected.to_pylist())
+    assert result.num_rows > 0
 
 
 def executed_plan(rows: DataFrame) -> str:

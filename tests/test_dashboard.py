@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from duebook.jobs.dashboard import PANELS, Dashboard, read_panel, refresh_dashboard, show_panel
+from duebook.plans.parallel import run_each
 from duebook.queries.period import ANNUAL_PENALTY_RATE, AS_OF, FINANCIAL_YEAR
 from duebook.sources.schemas import SchemaError
 from duebook.sources.tables import Tables
@@ -23,8 +24,8 @@ def test_a_rerun_replaces_the_panels_and_a_stopped_run_changes_nothing(spark, sa
     refresh_dashboard(first, out)
     with stopped_at_commit():
         refresh_dashboard(second, out)
-    for name in PANELS:
-        assert bag(read_panel(spark, out, name, 1)) == bag(show_panel(first, name))
+    published = run_each(spark, lambda name: bag(read_panel(spark, out, name, 1)), PANELS)
+    assert published == run_each(spark, lambda name: bag(show_panel(first, name)), PANELS)
 
     refresh_dashboard(second, out)
     assert read_panel(spark, out, "message_log", 1).isEmpty()

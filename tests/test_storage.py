@@ -9,7 +9,7 @@ from pyspark.errors import PythonException
 from duebook.plans.lineage import CHECKPOINT_SETTING, materialize, shared_folder, work_folder
 from duebook.plans.tasks import BATCH_ROWS, flat_map
 from duebook.session import prepare
-from duebook.sources.folders import read_folder, write_folder
+from duebook.sources.folders import read_folder, write_csv_by_key, write_folder
 from duebook.sources.formats import CSV
 from duebook.sources.outputs import ConcurrentRunError, Output, Stored
 from tests.support import bag, by_key, read_files, stopped_at_commit
@@ -51,27 +51,17 @@ def test_partitioned_tables_keep_their_column_order_and_types_even_when_empty(sp
     assert version.read("empty").dtypes == rows.dtypes
 
 
-def test_csv_reads_back_to_the_same_values(spark, out):
-    texts = [
-        " a ",
-        " ",
-        "\t",
-        "a,b",
-        '"',
-        '""',
-        'a"b',
-        "\\",
-        '\\"',
-        "a\nb",
-        "a\r\nb",
-        "\r",
-        "#a",
-        "印刷",
-    ]
-    rows = spark.createDataFrame(
-        [(text, text) for text in [*texts, "007", "null", None]], ["a", "b"]
-    )
-    assert bag(Output(spark, out).publish(t=Stored(rows, CSV)).read("t", CSV)) == bag(rows)
+def test_csv_reads_back_to_the_same_values_from_either_writer(spark, out):
+    blanks, breaks = [" a ", " ", "\t"], ["a\nb", "a\r\nb", "\r"]
+    marks = ["a,b", '"', '""', 'a"b', "\\", '\\"', "#a"]
+    texts = [*blanks, *breaks, *marks, "印刷", "007", "null", None]
+    values = [(text, text, number % 3 - 1) for number, text in enumerate(texts)]
+    rows = spark.createDataFrame(values, ["a", "b", "key"])
+    with Output(spark, out).new_version() as version:
+        version.write("whole", rows, CSV)
+        write_csv_by_key(rows.coalesce(2), version.path("by_key"), "key")
+        version.record_schema("by_key", rows.schema)
+    assert bag(version.read("whole", CSV)) == bag(version.read("by_key", CSV)) == bag(values)
 
 
 def test_a_folder_reads_back_as_it_was_written(spark, out):
