@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from duebook.operators import migration
 from duebook.operators.catalog import sequence_restarts
 from duebook.operators.mapping import generate_specs
-from duebook.operators.records import NEW, OLD, TABLE_KEY, records_of
+from duebook.operators.records import NEW, OLD, TABLE_KEY, malformed_rows, records_of
 from duebook.plans.joins import keep_among
 from duebook.plans.lineage import materialize
 from duebook.plans.parallel import run_each
@@ -89,9 +89,9 @@ def migrate_databases(
     """Migrate the chosen tables, or all that have a spec, in every database.
 
     All specs are validated first. Each table is then published on its own, wholly or not at all,
-    with its `records`, `bridges`, `sequences` and a `report` of row counts. A table starts from the
-    new side of the dumps, and later from what is stored. Running again doubles nothing, and with
-    the same `run_id` it skips the tables that are done.
+    with its `records`, `bridges`, `sequences`, a `report` of row counts and the `malformed` rows
+    that were left out. A table starts from the new side of the dumps, and later from what is
+    stored. Running again doubles nothing, and with the same `run_id` it skips finished tables.
     """
     spark = dumps.sparkSession
     rules = materialize(migration.parse_specs(specs))
@@ -101,6 +101,7 @@ def migrate_databases(
     staged = materialize(dumps.where(wanted), partition_by=["table_name"])
     source, initial = records_of(staged, OLD), records_of(staged, NEW)
     bridges = migration.fk_to_bridge(source, rules, company_id)
+    malformed = malformed_rows(staged)
 
     def migrate(table: str) -> Version:
         output, of_table = table_output(spark, out, table), F.col("table_name") == table
@@ -115,6 +116,7 @@ def migrate_databases(
                 bridges=_bridges_after(bridges.where(of_table), version.previous, records),
                 sequences=sequence_restarts(records, TABLE_KEY),
                 report=_row_counts(records),
+                malformed=malformed.where(of_table),
             )
         return version
 

@@ -14,6 +14,8 @@ Specs are data and are joined to the records, so one plan serves any number of t
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +38,15 @@ from duebook.plans.lineage import evaluate_once
 
 TEXT_TYPES = ("text", "character varying")
 
+# The sections that are JSON objects. `added_fields`, in generated specs, holds new columns' types.
+_SECTIONS = (
+    "normal_mapping",
+    "many2one_mapping",
+    "default_field_mapping",
+    "convert_m2o_to_m2m",
+    "added_fields",
+)
+
 # The members of a conversion entry, by the column of the bridge rows in which they appear.
 _BRIDGE_NAMES = {
     "relation_table": "relation_table",
@@ -44,31 +55,25 @@ _BRIDGE_NAMES = {
 }
 
 
-def _section(name: str) -> Column:
-    return F.coalesce(V.members("parsed", f"$.{name}"), F.create_map())
-
-
 def _problems() -> Column:
     """The sections of the parsed spec that are present but not of the shape they should be."""
 
-    def has_texts(*paths: str) -> Callable[[Column], Column]:
-        def check(entry: Column) -> Column:
-            types = F.array(*(F.schema_of_variant(V.member(entry, path)) for path in paths))
-            return F.forall(types, lambda found: found.eqNullSafe("STRING"))
+    def is_text(entry: Column, path: str = "$") -> Column:
+        return F.schema_of_variant(V.member(entry, path)).eqNullSafe("STRING")
 
-        return check
+    def is_conversion(entry: Column) -> Column:
+        return reduce(and_, (is_text(entry, f"$.{name}") for name in _BRIDGE_NAMES.values()))
 
-    def entries_pass(name: str, check: Callable[[Column], Column]) -> Column:
-        return or_default(F.forall(F.map_values(V.members("parsed", f"$.{name}")), check), False)
+    def has_only(name: str, check: Callable[[Column], Column]) -> Column:
+        entries_pass = F.forall(F.map_values(name), lambda entry: check(entry))
+        return V.is_object("parsed", f"$.{name}") & entries_pass
 
     is_valid = {
-        "normal_mapping": entries_pass("normal_mapping", has_texts("$")),
-        "many2one_mapping": entries_pass("many2one_mapping", lambda entry: V.is_object(entry)),
+        "normal_mapping": has_only("normal_mapping", is_text),
+        "many2one_mapping": has_only("many2one_mapping", V.is_object),
         "default_field_mapping": V.is_object("parsed", "$.default_field_mapping"),
         "filter_by_company": V.boolean(V.member("parsed", "$.filter_by_company")).isNotNull(),
-        "convert_m2o_to_m2m": entries_pass(
-            "convert_m2o_to_m2m", has_texts(*(f"$.{name}" for name in _BRIDGE_NAMES.values()))
-        ),
+        "convert_m2o_to_m2m": has_only("convert_m2o_to_m2m", is_conversion),
     }
     faults = (
         F.when(V.text("parsed", f"$.{name}").isNotNull() & ~valid, name)
@@ -77,30 +82,34 @@ def _problems() -> Column:
     return F.array_compact(F.array(*faults))
 
 
-def _copies() -> Column:
-    """A map from each copied output column to its source. The first source named counts."""
-    normal, linked = _section("normal_mapping"), F.map_keys(_section("many2one_mapping"))
-    sources = F.concat(F.map_keys(normal), linked)
-    outputs = F.concat(F.transform(F.map_values(normal), lambda name: V.text(name)), linked)
-    not_copied = F.array_append(F.map_keys(_section("default_field_mapping")), "id")
+def _with_copies(sections: DataFrame) -> DataFrame:
+    """Add `copies`, a map from each copied output column to the first source named for it."""
+    linked = F.map_keys("many2one_mapping")
+    renamed = F.transform(F.map_values("normal_mapping"), lambda name: V.text(name))
+    paired = evaluate_once(
+        sections,
+        sources=F.concat(F.map_keys("normal_mapping"), linked),
+        outputs=F.concat(renamed, linked),
+    )
 
     def with_source(output: Column) -> Column:
-        position = F.array_position(outputs, output).cast("int")
-        return F.struct(output, F.element_at(sources, position))
+        position = F.array_position("outputs", output).cast("int")
+        return F.struct(output, F.element_at("sources", position))
 
-    wanted = F.array_except(F.array_compact(outputs), not_copied)
-    return F.map_from_entries(F.transform(wanted, with_source))
+    not_copied = F.array_append(F.map_keys("default_field_mapping"), "id")
+    copied = F.array_except(F.array_compact("outputs"), not_copied)
+    return paired.withColumn("copies", F.map_from_entries(F.transform(copied, with_source)))
 
 
 def _unsafe_defaults() -> Column:
     """The new columns that still have the placeholder although they are not known to be text."""
 
     def is_unsafe(name: Column, added: Column) -> Column:
-        default = V.text(F.try_element_at(_section("default_field_mapping"), name))
+        default = V.text(F.try_element_at("default_field_mapping", name))
         is_text = or_default(V.text(added, "$.data_type").isin(*TEXT_TYPES), False)
         return default.eqNullSafe(PLACEHOLDER) & ~is_text
 
-    return F.sort_array(F.map_keys(F.map_filter(_section("added_fields"), is_unsafe)))
+    return F.sort_array(F.map_keys(F.map_filter("added_fields", is_unsafe)))
 
 
 def parse_specs(specs: DataFrame) -> DataFrame:
@@ -110,16 +119,17 @@ def parse_specs(specs: DataFrame) -> DataFrame:
     """
     key = [name for name in TABLE_KEY if name in specs.columns]
     parsed = evaluate_once(specs, parsed=V.parse_document("spec")).where(V.is_object("parsed"))
-    rules = {
-        "copies": _copies(),
-        "constants": V.without_members(_section("default_field_mapping"), ["id"]),
-        "by_company": V.boolean(V.member("parsed", "$.filter_by_company")).eqNullSafe(True),
-        "links": F.map_entries(_section("many2one_mapping")),
-        "conversions": F.map_entries(_section("convert_m2o_to_m2m")),
-        "unsafe_defaults": _unsafe_defaults(),
-        "problems": _problems(),
-    }
-    return parsed.select(*key, *(rule.alias(name) for name, rule in rules.items()))
+    sections = {n: F.coalesce(V.members("parsed", f"$.{n}"), F.create_map()) for n in _SECTIONS}
+    return _with_copies(evaluate_once(parsed, **sections)).select(
+        *key,
+        "copies",
+        V.without_members("default_field_mapping", ["id"]).alias("constants"),
+        V.boolean(V.member("parsed", "$.filter_by_company")).eqNullSafe(True).alias("by_company"),
+        F.map_entries("many2one_mapping").alias("links"),
+        F.map_entries("convert_m2o_to_m2m").alias("conversions"),
+        _unsafe_defaults().alias("unsafe_defaults"),
+        _problems().alias("problems"),
+    )
 
 
 def _join_rules(records: DataFrame, rules: DataFrame, how: str = "inner") -> DataFrame:

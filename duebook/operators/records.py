@@ -25,10 +25,18 @@ TABLE_KEY = ("db_id", "table_name")
 RECORD_KEY = (*TABLE_KEY, "id")
 
 
+def _record_id() -> Column:
+    return F.when(F.col("name").rlike(r"\A-?\d+\z"), F.col("name").try_cast("long"))
+
+
+def _has_object() -> Column:
+    return V.is_object(V.parse_document("definition"))
+
+
 def all_records(dumps: DataFrame, tables: Sequence[str] | None = None) -> DataFrame:
     """The `side`, key and `definition` of dumped rows that have a table and an integer id."""
     table = F.col("table_name")
-    record_id = F.when(F.col("name").rlike(r"\A-?\d+\z"), F.col("name").try_cast("long"))
+    record_id = _record_id()
     return dumps.where(
         (F.col("kind") == "row")
         & (table.isNotNull() if tables is None else table.isin(list(tables)))
@@ -49,7 +57,14 @@ def with_fields(records: DataFrame) -> DataFrame:
 
 def well_formed(records: DataFrame) -> DataFrame:
     """The rows whose definition is a JSON object, for operators that never look inside it."""
-    return records.where(V.is_object(V.parse_document("definition")))
+    return records.where(_has_object())
+
+
+def malformed_rows(dumps: DataFrame) -> DataFrame:
+    """The dumped rows that all operators pass over, for lack of a table, an id or an object."""
+    is_record = F.col("table_name").isNotNull() & _record_id().isNotNull() & _has_object()
+    rows = dumps.where((F.col("kind") == "row") & ~is_record)
+    return rows.select("side", *TABLE_KEY, "name", "definition")
 
 
 def without_copies(records: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from duebook.plans.lineage import materialize
 from duebook.sources.folders import FileIdRule, hash_of_path
 from duebook.sources.formats import CSV
 from duebook.sources.outputs import Output, Stored, Version
-from duebook.streaming.runner import FILES_PER_BATCH, publish_files
+from duebook.streaming.runner import DOCUMENTS_PER_BATCH, publish_files
 
 
 def ingest_participants(
@@ -20,7 +20,7 @@ def ingest_participants(
     out: str,
     scheme: str = ABN_SCHEME,
     file_id: FileIdRule = hash_of_path,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int = DOCUMENTS_PER_BATCH,
 ) -> Output:
     """Append newly landed directory pages to the CSV table `participants`.
 
@@ -50,7 +50,7 @@ def enrich_invoices(
     out: str,
     tax_codes: tax.TaxCodes = tax.TAX_CODES,
     file_id: FileIdRule = hash_of_path,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int = DOCUMENTS_PER_BATCH,
 ) -> Output:
     """Append each newly landed invoice document to the table `documents`.
 

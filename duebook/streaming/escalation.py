@@ -17,7 +17,7 @@ from duebook.plans.lineage import materialize
 from duebook.sources.outputs import Output, Version
 from duebook.sources.schemas import TABLES
 from duebook.sources.tables import Tables
-from duebook.streaming.runner import FILES_PER_BATCH, arriving_rows, publish_batches
+from duebook.streaming.runner import PARQUET_FILES_PER_BATCH, arriving_rows, publish_batches
 
 # A snapshot is the voucher table with the time at which it was taken.
 SNAPSHOT_SCHEMA = f"{TABLES['vouchers']}, as_of timestamp_ntz"
@@ -28,7 +28,7 @@ def escalate_once(
     landing: str,
     out: str,
     template: NoticeTemplate = DEFAULT_TEMPLATE,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int = PARQUET_FILES_PER_BATCH,
 ) -> Output:
     """Handle the vouchers that fall due in newly landed Parquet snapshots.
 

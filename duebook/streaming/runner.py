@@ -20,7 +20,9 @@ from duebook.sources.outputs import Output, Version, read_versions
 
 BatchWriter = Callable[[DataFrame, Version], None]
 
-FILES_PER_BATCH = 20_000
+# The most files in one micro-batch. A run takes as many batches as it needs.
+DOCUMENTS_PER_BATCH = 20_000
+PARQUET_FILES_PER_BATCH = 1_000
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _EMPTY_FILES = "empty_files"

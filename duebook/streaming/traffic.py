@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.operators.selection import LOCAL_ZONE
-from duebook.operators.traffic import daily_message_counts, failed_delivery_status
+from duebook.operators.traffic import ATTEMPT_SALTS, daily_message_counts, failed_delivery_status
 from duebook.plans.keyed import replace_by_key
 from duebook.sources.outputs import Output, Version
 from duebook.sources.schemas import TABLES
-from duebook.streaming.runner import FILES_PER_BATCH, arriving_rows, publish_batches
+from duebook.streaming.runner import PARQUET_FILES_PER_BATCH, arriving_rows, publish_batches
 
 
 def count_messages(
@@ -20,7 +20,7 @@ def count_messages(
     landing: str,
     out: str,
     time_zone: str = LOCAL_ZONE,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int = PARQUET_FILES_PER_BATCH,
 ) -> Output:
     """Keep the table `daily_counts` current as Parquet files of messages land.
 
@@ -38,11 +38,16 @@ def count_messages(
 
 
 def track_delivery_failures(
-    deliveries: DataFrame, landing: str, out: str, files_per_batch: int = FILES_PER_BATCH
+    deliveries: DataFrame,
+    landing: str,
+    out: str,
+    salts: int = ATTEMPT_SALTS,
+    files_per_batch: int = PARQUET_FILES_PER_BATCH,
 ) -> Output:
     """Keep the table `failed_deliveries` current as Parquet files of attempts land.
 
     The state holds the attempt ids of failed deliveries, so a repeated row never counts twice.
+    The attempts of one delivery are shared among `salts` tasks.
     """
     output = Output(deliveries.sparkSession, out)
 
@@ -53,5 +58,5 @@ def track_delivery_failures(
         version.write("failed_deliveries", changed)
 
     attempts = arriving_rows(output.spark, landing, TABLES["delivery_attempts"], files_per_batch)
-    publish_batches(failed_delivery_status(attempts, deliveries), output, upsert, "update")
+    publish_batches(failed_delivery_status(attempts, deliveries, salts), output, upsert, "update")
     return output

@@ -73,6 +73,13 @@ def test_an_invoice_is_open_from_after_its_receipt_until_its_payment(frame):
     )
 
 
+def test_days_to_pay_skip_unpaid_invoices_and_payments_before_receipt(frame):
+    paid = [datetime(2024, 1, 1), datetime(2024, 1, 6), datetime(2024, 1, 6, 12)]
+    invoices = [{"erp_date_paid": moment} for moment in (*paid, datetime(2023, 1, 1), None)]
+    quantiles = aging.payment_time_quantiles(*received(frame, *invoices))
+    assert bag(quantiles) == bag([(1, 3, 2, 5.0, 5.5, 5.5)])
+
+
 def test_quantiles_lie_within_one_percent_of_their_rank(spark, data_dir):
     invoices = {row["id"]: row for row in stored_rows(data_dir, "invoices")}
     waits = defaultdict(dict)

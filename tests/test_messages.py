@@ -2,6 +2,9 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+import pytest
+from pyspark.sql import functions as F
+
 from duebook.operators import messages, traffic
 from duebook.operators.selection import Selection, ledger_filter, message_filter
 from duebook.queries.dashboard import delivery_failed_detail, rejected_detail
@@ -59,6 +62,8 @@ def test_pick_lists_may_be_lists_or_frames_and_an_empty_one_matches_nothing(spar
     assert ids(message_filter(rows, Selection(vendor_abns=["8"]))) == [2]
     assert ids(message_filter(rows, Selection(companies=[2]))) == [2]
     assert ids(message_filter(rows, Selection(vendor_abns=[]))) == []
+    with pytest.raises(TypeError, match="must be a list"):
+        message_filter(rows, Selection(vendor_abns="78"))
 
 
 def test_ledger_filter_takes_classes_sources_and_names(frame):
@@ -138,6 +143,30 @@ def test_reason_shares_include_the_reasons_that_are_not_shown(frame):
     assert by_key(ranking, "position", "reason", "share") == {1: ("(none)", 3 / 8), 2: ("a", 2 / 8)}
 
 
+def test_a_sender_of_two_months_counts_once_overall_and_an_empty_one_never(frame):
+    august = {"offset_date_time": None, "created_date_time": datetime(2024, 8, 1)}
+    rows = frame(
+        "messages",
+        message(1, sender_value="0151:7", document_id=""),
+        message(2, sender_value="0151:"),
+        message(3, sender_value="7", document_id="a", **august),
+        message(4, sender_value="8", offset_date_time=None),
+    )
+    estimates = traffic.distinct_senders_approx(rows)
+    assert by_key(estimates, "period", "message_count", "senders", "documents") == {
+        "2024-07": (2, 1, 1),
+        "2024-08": (1, 1, 1),
+        "all": (3, 1, 2),
+    }
+
+
+def test_estimates_hold_for_far_more_values_than_the_sketch_has_registers(frame):
+    numbers = F.explode(F.sequence(F.lit(1), F.lit(300_000)).cast("array<string>"))
+    rows = frame("messages", message(1)).withColumn("document_id", numbers)
+    estimate = traffic.distinct_senders_approx(rows).first().documents
+    assert estimate == pytest.approx(300_000, rel=0.05)
+
+
 def test_distinct_estimates_are_close_to_the_exact_counts(spark, data_dir):
     exact = run_sql(
         data_dir,

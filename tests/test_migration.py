@@ -37,6 +37,9 @@ ROWS = [
     record("account", 30, {"label": "Kept"}, "new"),
     record("partner", 1, {"name": "Ours", "company_id": 6}),
     record("partner", 2, {"name": "Theirs", "company_id": 7}),
+    # Made-up damage.
+    record("partner", 3, '{"company_id": 6, "name": "Cut'),
+    record("partner", "four", {"company_id": 6}),
 ]
 
 
@@ -121,6 +124,7 @@ def test_a_stopped_migration_is_finished_by_a_rerun(spark, frame, out):
     done = migrate_databases(*arguments, run_id="july")
     assert table_output(spark, out, "account").versions() == [done["account"]]
     assert definitions(done["partner"].read("records")) == {1: {"name": "Ours"}}
+    assert bag(done["partner"].read("malformed"), "name") == bag([("3",), ("four",)])
     account = done["account"]
     assert definitions(account.read("records")) == {
         1: {"label": "Cash"},

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import csv
 import io
+import json
 import random
 import zipfile
 from collections import Counter, defaultdict
@@ -276,3 +277,30 @@ def test_only_a_real_date_counts_as_a_cancellation(spark, frame):
         frame("messages", *sent), frame("invoices", {"id": 1}), businesses
     )
     assert by_key(exposure, "sender_abn", "cancelled_on") == {"0": date(2024, 2, 29)}
+
+
+def test_repeated_listings_count_once_and_an_unregistered_abn_is_not_active(spark, tables):
+    listed = [{"participantID": {"value": f"0151:{abn}"}} for abn in (1, 1, 2, 9)]
+    businesses = extract(business(1), business(2, status="CAN"), business(3), "<ABR/>")
+    feeds = {"register": businesses, "participant": json.dumps({"matches": listed})}
+    vendors = [("1", ["lapsed", None]), ("1", None), ("2", ["lapsed"]), ("01", []), (None, [])]
+    inputs = tables(
+        landed_files=[
+            {"file_id": key, "feed": feed, "path": "a.xml", "is_dir": False, "body": body}
+            for key, (feed, body) in enumerate(feeds.items())
+        ],
+        lookups=[{"kind": "tag", "code": "lapsed", "name": '{"en_AU": "ABN Not Active"}'}],
+        partners=[
+            {"id": key, "sanitized_vat": abn, "tag_codes": codes}
+            for key, (abn, codes) in enumerate(vendors)
+        ],
+    )
+    adoption = reports.network_adoption(spark, inputs.folder)
+    assert bag(adoption) == bag([("unknown", "unknown", 2, 1, 0.5)])
+    actions = reports.vendor_tag_refresh(spark, inputs.folder)
+    assert by_key(actions, "partner_id", "inactive_tag_action", "network_tag_action") == {
+        0: ("remove", "add"),
+        1: ("keep", "add"),
+        2: ("keep", "add"),
+        3: ("add", "keep"),
+    }

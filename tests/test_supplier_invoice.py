@@ -4,7 +4,13 @@ import json
 from xml.etree import ElementTree
 
 from duebook.jobs.invoices import export_supplier_invoices
-from duebook.operators.supplier_invoice import DEFAULT_SETTINGS, SOAP_NAMESPACE, RequestSettings
+from duebook.operators.supplier_invoice import (
+    DEFAULT_SETTINGS,
+    SOAP_NAMESPACE,
+    RequestSettings,
+    invoice_reshape,
+)
+from duebook.operators.tax import tax_enrich, validate
 from duebook.queries import invoices as reports
 from tests.support import by_key, feed_rows, read_files, write_files
 
@@ -78,6 +84,20 @@ def test_reshaped_invoices_convert_to_arrow(spark, sample_dir):
     assert reshaped.toArrow().num_rows == reshaped.count()
 
 
+def test_reshaping_fills_in_the_constants_and_leaves_out_what_is_not_stated(frame):
+    body = {"ref": 7, "addOnly": "false", "line_items": [{"tax_percent": ""}, {"quantity": 2.5}]}
+    files = frame("landed_files", {"body": json.dumps(body)})
+    row = invoice_reshape(tax_enrich(validate(files))).first()
+    data = row.invoice_data
+    assert row.add_only
+    assert data.Suppliers_Invoice_Number == data.Supplier_Invoice_ID == data.Invoice_Number == "7"
+    assert (data.Supplier_Reference, data.Tax_Code_Data, data.Attachment_Data) == (None, None, [])
+    taxed, untaxed = data.Invoice_Line_Replacement_Data
+    assert taxed.Tax_Code_Reference.ID == ("Tax_Code_ID", "AUS_GST_0")
+    assert (untaxed.Line_Order, untaxed.Quantity, untaxed.Tax_Rate_Options_Data) == (1, "2.5", None)
+    assert tuple(tag.ID for tag in untaxed.Worktags_Reference) == DEFAULT_SETTINGS.worktags
+
+
 def test_export_writes_one_request_per_fit_document_also_when_run_again(spark, tmp_path, out):
     awkward = "a & b <c> \"d\" 'e' ]]> é 印刷 😀\r\n\t"
     fit = {
