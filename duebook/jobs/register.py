@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from duebook.operators import register
 from duebook.plans.keyed import union_all
 from duebook.plans.lineage import materialize
-from duebook.plans.parallel import run_each
 from duebook.sources import register_zip
 from duebook.sources.folders import FileIdRule, hash_of_path, write_csv_by_key
 from duebook.sources.formats import CSV
@@ -23,10 +22,8 @@ def export_register(source: RegisterFiles, out: str) -> Version:
     report covers every file exported so far and names the `version` that holds its CSV, so a rerun
     replaces the output of the files that it reads and leaves that of the others in force.
     """
-    spark = source.files.sparkSession
-    inputs = [source.files, register.parse_records(source.pieces)]
-    with Output(spark, out).new_version() as version:
-        files, parsed = run_each(spark, materialize, inputs)
+    files, parsed = source.files, materialize(register.parse_records(source.pieces))
+    with Output(files.sparkSession, out).new_version() as version:
         report = register.file_report(parsed, files).withColumn("version", F.lit(version.name))
         if version.previous:
             others = version.previous.read("report").join(files, "file_id", "left_anti")
@@ -58,7 +55,7 @@ def export_archives(
 
     Tables: `records` (CSV), `archives` (their paths) and `broken` (members and archives skipped).
     """
-    archives = materialize(register_zip.list_archives(spark, folder, file_id))
+    archives = register_zip.list_archives(spark, folder, file_id)
     extracted = materialize(register_zip.from_folder(archives, folder))
     return Output(spark, out).publish(
         records=Stored(register_zip.good_records(extracted), CSV),
@@ -75,11 +72,14 @@ def read_archive_export(spark: SparkSession, out: str) -> DataFrame:
 def merge_register(source: RegisterFiles, out: str) -> Version:
     """Upsert register files into the stored table `businesses`, which has one row per ABN.
 
-    The first run creates the table. Merging a file again, or a stale one, changes nothing.
+    The first run creates the table. Merging a file again, or a stale one, changes nothing. The
+    `report` tells which of this run's files were damaged or unreadable.
     """
-    output = Output(source.files.sparkSession, out)
-    records = register.flat_records(register.parse_records(source.pieces))
-    with output.new_version() as version:
+    parsed = materialize(register.parse_records(source.pieces))
+    with Output(parsed.sparkSession, out).new_version() as version:
         stored = version.previous.read("businesses") if version.previous else None
-        version.write("businesses", register.current_register(records, stored))
+        version.write_all(
+            businesses=register.current_register(register.flat_records(parsed), stored),
+            report=register.file_report(parsed, source.files),
+        )
     return version

@@ -21,7 +21,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.plans.lineage import spread
+from duebook.plans.lineage import materialize, spread
 from duebook.plans.tasks import flat_map, for_each_partition, ship_with_tasks
 from duebook.sources import hadoop
 from duebook.sources.formats import CSV
@@ -58,7 +58,10 @@ def source_path(spark: SparkSession, folder: str) -> Column:
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """`path`, `is_dir` and `size` of everything below a folder, with subfolders walked apart."""
+    """`path`, `is_dir` and `size` of everything below a folder, with subfolders walked apart.
+
+    The listing is taken now and kept, so that retried tasks see the same files.
+    """
     file_system, root = locate(spark, folder)
     if file_system.get_file_info(root).type != fs.FileType.Directory:
         raise FileNotFoundError(f"There is no folder {folder}.")
@@ -74,7 +77,7 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     schema = "path string, is_dir boolean, size long"
     top_level = flat_map(spark.range(0, 1, 1, 1).select(F.lit(root)), entries, schema)
-    return flat_map(spread(top_level, "path"), descend, schema)
+    return materialize(flat_map(spread(top_level, "path"), descend, schema))
 
 
 def read_folder(spark: SparkSession, folder: str, file_id: FileIdRule = hash_of_path) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from duebook.plans.keyed import union_all
 from duebook.plans.lineage import spread
+from duebook.plans.parallel import run_each
 from duebook.sources import hadoop
 from duebook.sources.folders import FileIdRule, hash_of_path, list_folder, source_path
 
@@ -107,5 +108,6 @@ def from_folders(
     locations = [hadoop.qualified(spark, folder) for folder in folders]
     if len({posixpath.basename(location) for location in locations}) < len(locations):
         raise ValueError("The folders need different names, which tell their files apart.")
-    files, pieces = zip(*(_from_folder(spark, location, file_id) for location in locations))
+    read = run_each(spark, lambda location: _from_folder(spark, location, file_id), locations)
+    files, pieces = zip(*read)
     return RegisterFiles(union_all(files), union_all(pieces))

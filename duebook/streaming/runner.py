@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from duebook.plans.lineage import materialize
 from duebook.sources import hadoop
 from duebook.sources.folders import FileIdRule, list_folder, source_path
 from duebook.sources.outputs import Output, Version, read_versions
@@ -74,9 +73,7 @@ def _publish_empty_files(
     earlier = [version for version in output.versions() if version.label == _EMPTY_FILES]
     if earlier:
         empty = empty.join(read_versions(earlier, _EMPTY_FILES), "path", "left_anti")
-    files = materialize(
-        empty.select(file_id(F.col("path")).alias("file_id"), "path", F.lit("").alias("body"))
-    )
+    files = empty.select(file_id(F.col("path")).alias("file_id"), "path", F.lit("").alias("body"))
     # A first run publishes even if nothing has landed, so that readers find empty tables.
     if output.latest() is None or not files.isEmpty():
         with output.new_version(_EMPTY_FILES) as version:

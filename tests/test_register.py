@@ -170,12 +170,13 @@ def test_merging_ignores_stale_and_repeated_files_and_survives_a_stop(spark, fra
 
     jobs.merge_register(in_table(frame, {1: extract(business(1), business(2))}), out)
     changes = extract(business(1, "20230101", "CAN"), business(2, "20250101", ""), business(3))
-    update = in_table(frame, {2: changes})
+    update = in_table(frame, {2: changes, 3: None})
     with stopped_at_commit():
         jobs.merge_register(update, out)
     assert stored() == {"1": (1, "ACT"), "2": (1, "ACT")}
     for _ in range(2):
-        jobs.merge_register(update, out)
+        report = jobs.merge_register(update, out).read("report")
+        assert by_key(report, "file_id", "status") == {2: "ok", 3: "error"}
         assert stored() == {"1": (1, "ACT"), "2": (2, None), "3": (2, "ACT")}
 
 
