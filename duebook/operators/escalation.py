@@ -56,5 +56,8 @@ def escalation_outbox(
 def mark_handled(vouchers: DataFrame, escalated: DataFrame) -> DataFrame:
     """All vouchers, with outcomes as markers. Skipped ones are marked too, and never retried."""
     outcomes = escalated.select(F.col("voucher_id").alias("id"), "outcome")
-    marked = vouchers.join(outcomes, "id", "left").withColumn(MARKER, F.coalesce(MARKER, "outcome"))
-    return marked.select(*vouchers.columns)
+    # Most vouchers are past approval, and go around the join and its shuffle.
+    waiting = F.col("state").isin(*WAITING_STATES).eqNullSafe(True)
+    joined = vouchers.where(waiting).join(outcomes, "id", "left")
+    marked = joined.withColumn(MARKER, F.coalesce(MARKER, "outcome")).drop("outcome")
+    return vouchers.where(~waiting).unionByName(marked)

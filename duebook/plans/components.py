@@ -20,7 +20,8 @@ from duebook.plans.tasks import flat_map, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MAX_EDGES_IN_TASK = 50_000
+# This many edges make a row of some 15 MB, and take a task a few seconds.
+MAX_EDGES_IN_TASK = 200_000
 
 _NODE = ["graph", "node"]
 

@@ -85,11 +85,13 @@ def test_escalation_marks_skipped_vouchers_too_and_a_second_run_finds_nothing(ta
             stalled(5, custom_10=""),
             stalled(6, contract_claim_matched=True),
             stalled(7, company_id=2),
+            stalled(8, state=None),
+            stalled(9, state="approved", custom_10="earlier"),
         ],
     )
     first = workflow.escalate_stalled_vouchers(inputs, out, AS_OF, companies=[1])
     marked = first.read("vouchers")
-    notes = [NOTE_SENT, NOTE_NO_ADDRESS, NOTE_NO_MANAGER, None, "", None, None]
+    notes = [NOTE_SENT, NOTE_NO_ADDRESS, NOTE_NO_MANAGER, None, "", None, None, None, "earlier"]
     assert by_key(marked, "id", "custom_10") == dict(enumerate(notes, 1))
     assert bag(marked.drop("custom_10")) == bag(inputs.vouchers.drop("custom_10"))
     (notice,) = first.read("outbox").collect()
