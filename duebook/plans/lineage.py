@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ from duebook.session import is_local
 from duebook.sources import hadoop
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,17 +39,43 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _write_scratch(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    spark = frame.sparkSession
+    frame.write.parquet(folder, partitionBy=list(partition_by))
+    hadoop.delete_on_exit(spark, folder)
+    return spark.read.schema(frame.schema).parquet(hadoop.literal_glob(folder))
+
+
 def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a frame now and keep it as a table in the shared folder, safe from executor loss.
 
     Unlike a checkpoint, a table can be read by column, and its size on disk is known, so Spark does
     not decide on a broadcast from a stale estimate. It is removed when the application ends.
     """
-    spark = frame.sparkSession
-    folder = work_folder(spark, "scratch")
-    frame.write.parquet(folder, partitionBy=list(partition_by))
-    hadoop.delete_on_exit(spark, folder)
-    return spark.read.schema(frame.schema).parquet(hadoop.literal_glob(folder))
+    return _write_scratch(frame, work_folder(frame.sparkSession, "scratch"), partition_by)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
+    """A `materialize` for the steps of a long computation, whose tables go when the block ends.
+
+    Within the block, each step's shuffle files are also released as soon as its table is written,
+    so the disk holds one step's shuffles at a time. Pass the result out through `materialize`.
+    """
+    folders = []
+
+    def keep(frame: DataFrame) -> DataFrame:
+        folders.append(work_folder(spark, "scratch"))
+        return _write_scratch(frame, folders[-1])
+
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield keep
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        for folder in folders:
+            hadoop.delete_now(spark, folder)
 
 
 def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:

@@ -40,6 +40,13 @@ def delete_on_exit(spark: SparkSession, folder: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def delete_now(spark: SparkSession, folder: str) -> None:
+    """Remove a folder early that was given to `delete_on_exit`. Any other folder is left alone."""
+    file_system, location = _resolve(spark, folder)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)
+
+
 def literal_glob(path: str) -> str:
     """A glob that matches just this path, whatever characters it holds."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
