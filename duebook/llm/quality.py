@@ -3,6 +3,9 @@
 A text is the set of its hashed n-grams, of words and of word shapes. Each indicator is scaled by
 the log of how much more often its n-gram occurs in good documents than in bad ones, and a linear
 hinge-loss model is fitted on the result by dual coordinate descent (Hsieh et al., 2008).
+
+A very long text holds nearly every n-gram somewhere, so texts are cut into equal passages of bounded
+length. Each passage is an example, and a text's margin is the mean over all its passages.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.training import SampleBound, labelled_sample
-from duebook.llm.words import Terms, as_lists, map_texts, ngrams, row_offsets, split_words
+from duebook.llm.words import Terms, Words, as_lists, map_texts, ngrams, row_offsets, split_words
 from duebook.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -28,7 +31,8 @@ _HASH_BITS = 19
 _FEATURES = 2 << _HASH_BITS
 _SHAPE_OF_RUN = {r"\p{Lu}+": "A", r"[\p{Ll}\p{Lo}\p{M}]+": "a", r"\p{N}+": "9"}
 
-_MIN_DOCUMENTS = 2
+_PASSAGE_WORDS = 256
+_MIN_PASSAGES = 2
 _MAX_EPOCHS = 100
 _GRADIENT_TOLERANCE = 0.1
 # A text on the margin scores about 0.95.
@@ -41,21 +45,31 @@ def _shapes(spellings: pa.Array) -> pa.Array:
     return spellings
 
 
-def _families(texts: pa.Array) -> Iterator[list[Terms]]:
-    """The n-grams of the words, then of their shapes. An echoed word has a shape of its own."""
+def _passages(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The words with a row for each passage, and each passage's text. Every text has a passage."""
     words = split_words(texts)
+    offsets = row_offsets(words.rows, len(texts))
+    lengths = np.diff(offsets)
+    counts = lengths // _PASSAGE_WORDS + 1
+    places = np.arange(len(words.rows)) - offsets[words.rows]
+    rows = (counts.cumsum() - counts)[words.rows] + places * counts[words.rows] // lengths[words.rows]
+    return words._replace(rows=rows), np.arange(len(texts)).repeat(counts)
+
+
+def _families(words: Words) -> Iterator[list[Terms]]:
+    """The n-grams of the words, then of their shapes. An echoed word has a shape of its own."""
     lowered, shapes = words.hashed(pc.utf8_lower), words.hashed(_shapes)
     yield [lowered, ngrams(lowered, 2)]
     shapes.hashes[1:] += (words.codes[1:] == words.codes[:-1]) & (words.rows[1:] == words.rows[:-1])
     yield [ngrams(shapes, 1), ngrams(shapes, 3)]
 
 
-def _indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The features that are present, and the row of the text that has each."""
+def _indicators(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The features that are present, and the passage that has each."""
     keys = np.concatenate(
         [
             (2 * rows + family) << _HASH_BITS | (hashes >> (64 - _HASH_BITS)).view(np.int64)
-            for family, grams in enumerate(_families(texts))
+            for family, grams in enumerate(_families(words))
             for hashes, rows in grams
         ]
     )
@@ -65,15 +79,15 @@ def _indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _scaled(features: np.ndarray, rows: np.ndarray, ratios: np.ndarray) -> np.ndarray:
-    """Indicators times log-count ratios, with each family of each text brought to unit length."""
+    """Indicators times log-count ratios, with each family of a passage brought to unit length."""
     values, family = ratios[features], 2 * rows + (features >> _HASH_BITS)
     lengths = np.sqrt(np.bincount(family, values * values)).astype(np.float32)
     return values / np.maximum(lengths, 1e-9)[family]
 
 
 def log_count_ratios(good_counts: np.ndarray, bad_counts: np.ndarray) -> np.ndarray:
-    """The log of each feature's smoothed share in good over bad documents; 0 if it is too rare."""
-    common = good_counts + bad_counts >= _MIN_DOCUMENTS
+    """The log of each feature's smoothed share in good over bad passages; 0 if it is too rare."""
+    common = good_counts + bad_counts >= _MIN_PASSAGES
     good, bad = good_counts[common] + 1.0, bad_counts[common] + 1.0
     ratios = np.zeros(len(common), np.float32)
     ratios[common] = np.log((good / good.sum()) / (bad / bad.sum()))
@@ -114,9 +128,10 @@ class QualityModel:
     bias: float
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        features, rows = _indicators(texts)
+        words, owners = _passages(texts)
+        features, rows = _indicators(words)
         votes = self.weights[features] * _scaled(features, rows, self.ratios)
-        margins = np.bincount(rows, votes, len(texts)) + self.bias
+        margins = np.bincount(owners[rows], votes, len(texts)) / np.bincount(owners) + self.bias
         return pa.array((1 + np.tanh(_LOGITS_PER_MARGIN * margins / 2)) / 2)
 
     def score(self, text: Column | str = "text") -> Column:
@@ -137,17 +152,19 @@ def fit_quality(
     """
 
     def feature_lists(texts: pa.Array) -> pa.Array:
-        return as_lists(*_indicators(texts), len(texts))
+        words, owners = _passages(texts)
+        return as_lists(as_lists(*_indicators(words), len(owners)), owners, len(texts))
 
+    passages = F.posexplode_outer(map_texts(feature_lists, "text", "array<array<int>>"))
     sample = (
         labelled_sample(docs, labels, bound)
         .select(
             "doc_id",
             (F.col("label").cast("int") == 1).alias("good"),
-            map_texts(feature_lists, "text", "array<int>").alias("features"),
+            passages.alias("passage", "features"),
         )
         .toArrow()
-        .sort_by("doc_id")
+        .sort_by([("doc_id", "ascending"), ("passage", "ascending")])
     )
     good = np.array(sample["good"].to_pylist(), bool)
     if good.all() or not good.any():

@@ -83,7 +83,7 @@ def distinct_terms(terms: Terms, n_rows: int) -> tuple[Terms, np.ndarray]:
     return Terms(hashes[firsts], rows[firsts]), np.diff(firsts, append=len(hashes))
 
 
-def as_lists(values: np.ndarray, rows: np.ndarray, n_rows: int) -> pa.ListArray:
+def as_lists(values: np.ndarray | pa.Array, rows: np.ndarray, n_rows: int) -> pa.ListArray:
     """One Arrow list for each text."""
     return pa.ListArray.from_arrays(row_offsets(rows, n_rows).astype(np.int32), values)
 
