@@ -49,7 +49,7 @@ class DomainModel:
         return as_lists(shares.ravel(), np.arange(len(texts)).repeat(len(self.domains)), len(texts))
 
     def posteriors(self, text: Column | str = "text") -> Column:
-        """Each whole text's probability of every domain. They are equal for a null or blank text."""
+        """Each whole text's probability of every domain; all equal for a null or blank text."""
         return map_texts(self._posteriors, text, "array<double>")
 
 

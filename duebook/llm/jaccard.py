@@ -5,14 +5,14 @@ have their sorted shingles intersected (see `jaccard_tiles`). Tiling a whole siz
 all its pairs, so three steps that lose no link first decide which sets meet:
 
 1. Equal sets become one, and a set with too many shingles that no other document has is set aside.
-2. Two sets that link share one of their rarest shingles (Xiao et al., 2008). All sets of a size band
-   and the next that hold such a shingle gather around one of them, the *hub*.
+2. Two sets that link share one of their rarest shingles (Xiao et al., 2008). All sets of a size
+   band and the next that hold such a shingle gather around one of them, the *hub*.
 3. A hub's neighbourhood is cut into blocks of bounded weight, and a pair of blocks is a tile.
 
 Words are runs of characters other than ASCII white space, with A-Z lower-cased. A text with fewer
 words than a shingle is one shingle. A null or blank text has none and links with nothing. Shingles
-are compared by 64-bit hash. Rows without an id take no part. Rows that share an id are one document,
-and if their texts differ, the one with the greatest hash counts.
+are compared by 64-bit hash. Rows without an id take no part. Rows that share an id are one
+document, and if their texts differ, the one with the greatest hash counts.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from __future__ import annotations
 import math
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.components import connected_components
@@ -41,9 +41,10 @@ _SEAT = ["hub", "first", "second", "first_side", "set_id", "label", "active"]
 def _members(docs: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
     """Each document's set: its `size`, its lowest holder as `set_id`, and whether it `may_link`."""
     with scratch_tables(docs.sparkSession) as keep_briefly:
-        profile = map_texts(similarity.profiles, "text", PROFILE)
         profiles = keep_briefly(
-            identified(docs).withColumn("profile", profile).select("doc_id", "text_hash", "profile.*")
+            identified(docs)
+            .withColumn("profile", map_texts(similarity.profiles, "text", PROFILE))
+            .select("doc_id", "text_hash", "profile.*")
         )
         private = (
             profiles.select("doc_id", F.explode("probes").alias("shingle"))
@@ -53,12 +54,12 @@ def _members(docs: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
             .groupBy("doc_id")
             .agg(F.count("*").alias("private"))
         )
-        size = F.col("row.size")
+        row, size = F.max(F.struct("text_hash", "size", "digest")), F.col("row.size")
         shareable = size - F.coalesce(F.when(F.col("rows") == 1, F.col("private")), F.lit(0))
         may_link = (size > 0) & (100 * shareable >= similarity.percent * size)
         documents = keep_briefly(
             profiles.groupBy("doc_id")
-            .agg(F.max(F.struct("text_hash", "size", "digest")).alias("row"), F.count("*").alias("rows"))
+            .agg(row.alias("row"), F.count("*").alias("rows"))
             .join(private, "doc_id", "left")
             .select("doc_id", "row.*", may_link.alias("may_link"))
         )
@@ -91,7 +92,9 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """
     size = F.col("size")
     held = sets.select(
-        "set_id", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle")
+        "set_id",
+        F.size("shingles").cast("long").alias("size"),
+        F.explode("shingles").alias("shingle"),
     )
     shared = held.groupBy("shingle").count().where(F.col("count") > 1)
     by_rarity = (
@@ -101,6 +104,7 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     )
     needed = F.size("shared") - ceiling(percent * size, 100) + 1
     leading = F.size("shared") - ceiling(2 * percent * size, 100 + percent) + 1
+    rarest = F.slice("shared.shingle", 1, needed.cast("int"))
     # Bands are a little wider than the greatest size ratio of a link, to allow for rounding.
     band = F.floor(F.log(size) / (math.log(100 / percent) + 1e-6))
     return (
@@ -111,7 +115,7 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
             band.alias("band"),
             (size - F.size("shared")).alias("private"),
             leading.alias("leading"),
-            F.posexplode(F.slice("shared.shingle", 1, needed.cast("int"))).alias("place", "shingle"),
+            F.posexplode(rarest).alias("place", "shingle"),
         )
         .withColumn("leading", F.col("place") < F.col("leading"))
         .drop("place")
@@ -121,7 +125,8 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
 def _neighbourhoods(rare: DataFrame) -> DataFrame:
     """The sets around each `hub`. Every link lies in one of them, with its smaller set `active`.
 
-    The hub is the most typical set, the one with fewest private shingles.
+    The hub is the most typical set, the one with fewest private shingles. Sets with one `label` are
+    known to be connected, and at first each has its own.
     """
     hubs = (
         rare.where("leading")
@@ -139,6 +144,7 @@ def _neighbourhoods(rare: DataFrame) -> DataFrame:
             (F.col("size") + _SET_OVERHEAD).alias("weight"),
         )
         .agg(F.bool_or(F.col("leading") & (F.col("band") == F.col("hub_band"))).alias("active"))
+        .withColumn("label", F.col("set_id"))
     )
 
 
@@ -172,7 +178,9 @@ def _block_seats(labelled: DataFrame, block_shingles: int) -> DataFrame:
     stray_weight = F.col("total") - F.col("main.weight")
     fits_one_block = F.col("total") <= block_shingles
     strays = ceiling(stray_weight, block_shingles)
-    blocks = F.when(fits_one_block, 1).otherwise(strays + ceiling(F.col("main.weight"), block_shingles))
+    blocks = F.when(fits_one_block, 1).otherwise(
+        strays + ceiling(F.col("main.weight"), block_shingles)
+    )
     layouts = (
         labelled.groupBy("hub", "label")
         .agg(F.sum("weight").alias("weight"))
@@ -188,15 +196,15 @@ def _block_seats(labelled: DataFrame, block_shingles: int) -> DataFrame:
     )
     strays, blocks, own, other = map(F.col, ("strays", "blocks", "own", "other"))
     is_main = F.col("label").eqNullSafe(F.col("main_label"))
-    block = F.when(is_main, strays + shard("set_id", blocks - strays)).otherwise(shard("set_id", strays))
+    main_block = strays + shard("set_id", blocks - strays)
+    block = F.when(is_main, main_block).otherwise(shard("set_id", strays))
     last_partner = F.when(is_main, strays).otherwise(blocks) - 1
     return (
         join_summary(labelled, layouts, "hub")
         .withColumn("own", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last_partner)))
-        .withColumns(
-            {"first": F.least(own, other), "second": F.greatest(own, other), "first_side": own <= other}
-        )
+        .withColumns({"first": F.least(own, other), "second": F.greatest(own, other)})
+        .withColumn("first_side", own <= other)
     )
 
 
@@ -211,10 +219,12 @@ def _join_tiles(
     return tiles.applyInArrow(join_tile, LINKS)
 
 
-def _relabel(frame: DataFrame, column: str, components: DataFrame) -> DataFrame:
-    """Replace the ids in a column by their components."""
-    joined = frame.join(components.withColumnRenamed("node", column), column, "left")
-    return joined.withColumn(column, F.coalesce("component", column)).select(*frame.columns)
+def _relabel(frame: DataFrame, components: DataFrame, *columns: str) -> DataFrame:
+    """Replace the ids in some columns by their components."""
+    for column in columns:
+        joined = frame.join(components.withColumnRenamed("node", column), column, "left")
+        frame = joined.withColumn(column, F.coalesce("component", column)).select(*frame.columns)
+    return frame
 
 
 def similar_pairs(
@@ -230,11 +240,21 @@ def similar_pairs(
         members = _members(docs, similarity, materialize)
         sets = keep(_open_sets(docs, members, similarity))
         neighbourhoods = keep(_neighbourhoods(keep(_rare_shingles(sets, similarity.percent))))
-        seats = _block_seats(neighbourhoods.withColumn("label", F.col("set_id")), block_shingles)
+        seats = _block_seats(neighbourhoods, block_shingles)
         links = materialize(_join_tiles(seats, sets, similarity, spanning=False).distinct())
     return links, members.select("doc_id", F.col("size").alias("n_shingles"), "set_id")
 
 
+def with_link_counts(links: DataFrame, members: DataFrame) -> DataFrame:
+    """The membership of `similar_pairs`, with the number of other documents that each links to."""
+    holders = members.groupBy("set_id").count()
+    both_ways = links.select("left", "right").union(links.select("right", "left"))
+    linked = join_summary(both_ways.toDF("set_id", "other"), holders, "set_id")
+    totals = holders.union(linked.select("other", "count")).groupBy("set_id")
+    counts = totals.agg((F.sum("count") - 1).alias("n_links"))
+    return join_summary(members, counts, "set_id").select(*members.columns, "n_links")
+
+
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
@@ -252,18 +272,23 @@ def near_duplicate_groups(
             return _join_tiles(seats, sets, similarity, spanning=True).select("left", "right")
 
         cores = connected_components(links(_hub_seats(neighbourhoods, block_shingles)), keep)
-        labelled = keep(_relabel(neighbourhoods.withColumn("label", F.col("set_id")), "label", cores))
+        labelled = keep(_relabel(neighbourhoods, cores, "label"))
         bridges = links(_block_seats(labelled, block_shingles))
-        merged = connected_components(_relabel(_relabel(bridges, "left", cores), "right", cores), keep)
+        merged = connected_components(_relabel(bridges, cores, "left", "right"), keep)
 
-        groups = members.select("doc_id", "size", "set_id").toDF("doc_id", "n_shingles", "component_id")
-        return materialize(_relabel(_relabel(groups, "component_id", cores), "component_id", merged))
+        groups = members.select("doc_id", "size", "set_id")
+        groups = _relabel(_relabel(groups, cores, "set_id"), merged, "set_id")
+        return materialize(groups.toDF("doc_id", "n_shingles", "component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One whole row for each group of near duplicates: that of its lowest id."""
+    """One whole row for each group, that of its lowest id, and the rows that have no id."""
     groups = near_duplicate_groups(docs, similarity)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
-    one_per_id = rows.join(kept, "doc_id", "semi").groupBy("doc_id").agg(F.max_by("row", "text_hash").alias("row"))
-    return one_per_id.select("row.*")
+    return (
+        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+        .join(groups.where(F.col("doc_id") == F.col("component_id")), "doc_id", "semi")
+        .groupBy("doc_id")
+        .agg(F.max_by("row", "text_hash").alias("row"))
+        .select("row.*")
+        .union(docs.where(F.col("doc_id").isNull()))
+    )

@@ -75,7 +75,7 @@ def _template_index(spark: SparkSession, templates: Sequence[Template]) -> DataF
 
 
 def _hits(docs: DataFrame, templates: Sequence[Template], phrases: Mapping[str, str]) -> DataFrame:
-    """The positions that start a text, a phrase or a template's words, from one scan of the texts."""
+    """The positions that start a text, a phrase or a template's words, from one scan."""
     family = F.lit(None).cast("string")
     for phrase, label in phrases.items():
         words = phrase.split()
@@ -157,11 +157,11 @@ def scan_licenses(
 ) -> DataFrame:
     """One row for each row of `docs`, whatever its id: `doc_id`, `n_words`, `mentions`, `notices`.
 
-    Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased, and count
-    from 0. A mention has the `position` and `label` of one of the lower-case `phrases`. A notice has
-    the `first_word`, `last_word`, `label` and `score` of a span that matches a template to
-    `min_score` at least. Both are in text order, and a tie goes to the earlier template. A null or
-    empty text has no words, mentions or notices.
+    Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased, and
+    count from 0. A mention has the `position` and `label` of one of the lower-case `phrases`. A
+    notice has the `first_word`, `last_word`, `label` and `score` of a span that matches a template
+    to `min_score` at least. Both are in text order, and a tie goes to the earlier template. A null
+    or empty text has no words, mentions or notices.
     """
     with scratch_tables(docs.sparkSession) as keep:
         hits = keep(_hits(docs, templates, phrases))

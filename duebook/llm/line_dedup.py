@@ -1,8 +1,8 @@
 """Deleting runs of lines that the corpus already holds, found with a suffix array over line ids.
 
 Lines end at a line feed and are compared by 128-bit digest, without the ASCII white space around
-them. Blank lines neither match nor interrupt a run. The first copy of a run, by `doc_id` and then by
-line, always stays. A later copy counts if it has `min_lines` lines or `min_chars` characters, so
+them. Blank lines neither match nor interrupt a run. The first copy of a run, by `doc_id` and then
+by line, always stays. A later copy counts if it has `min_lines` lines or `min_chars` characters, so
 that short lines which recur by chance are left alone.
 
 Null and blank texts have no lines. Rows without an id take no part. Rows that share an id are one
@@ -41,30 +41,37 @@ def _filled_lines(text: str) -> Column:
 
 def _runs_by_document(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """The `runs` of each document that has any. Both their first and their last lines ascend."""
+    lines = F.col("lines")
+
+    def counts(run: Column) -> Column:
+        own = F.slice(lines, run["offset"] + 1, run["length"])
+        chars = F.aggregate(own, F.lit(0), lambda total, line: total + line["chars"])
+        return (run["length"] >= min_lines) | (chars >= min_chars)
+
+    def located(run: Column) -> Column:
+        return F.struct(
+            lines[run["offset"]]["number"].alias("first_line"),
+            lines[run["offset"] + run["length"] - 1]["number"].alias("last_line"),
+            run["length"].alias("n_lines"),
+            run["source"].alias("source_doc_id"),
+        )
+
     with scratch_tables(docs.sparkSession) as keep:
         lined = identified(docs).select("doc_id", "text_hash", _filled_lines("text").alias("lines"))
         documents = keep(latest_per_key(lined, ["doc_id"], ["text_hash"]))
         sequences = documents.select("doc_id", "lines.line_id").toDF("sequence", "symbols")
-
-        offset, length, lines = F.col("offset"), F.col("length"), F.col("lines")
-        in_order = Window.partitionBy("doc_id").orderBy("offset")
-        chars = F.aggregate(F.slice(lines, offset + 1, length), F.lit(0), lambda n, x: n + x["chars"])
-        run = F.struct(
-            lines[offset]["number"].alias("first_line"),
-            lines[offset + length - 1]["number"].alias("last_line"),
-            length.alias("n_lines"),
-            F.col("source").alias("source_doc_id"),
-        )
+        end = F.col("offset") + F.col("length")
+        covered_to = F.lag(end, 1, 0).over(Window.partitionBy("sequence").orderBy("offset"))
         return materialize(
             earlier_matches(sequences, keep)
-            .withColumnRenamed("sequence", "doc_id")
-            .withColumn("covered_to", F.lag(offset + length, 1, 0).over(in_order))
-            .where(offset + length > F.col("covered_to"))
+            .withColumn("is_maximal", end > covered_to)
+            .where("is_maximal")
+            .groupBy(F.col("sequence").alias("doc_id"))
+            .agg(F.sort_array(F.collect_list(F.struct("offset", "length", "source"))).alias("runs"))
             .join(documents, "doc_id")
-            .where((length >= min_lines) | (chars >= min_chars))
-            .groupBy("doc_id", "text_hash")
-            .agg(F.sort_array(F.collect_list(run)).alias("runs"))
-        )
+            .withColumn("runs", F.transform(F.filter("runs", counts), located))
+            .drop("lines")
+        ).where(F.size("runs") > 0)
 
 
 def repeated_runs(
@@ -93,7 +100,9 @@ def remove_repeated_runs(
     cleaned = (
         F.col("row")
         .withField("text", F.coalesce(F.array_join("kept", "\n"), F.col("row.text")))
-        .withField("lines_removed", F.coalesce(F.array_size(lines) - F.array_size("kept"), F.lit(0)))
+        .withField(
+            "lines_removed", F.coalesce(F.array_size(lines) - F.array_size("kept"), F.lit(0))
+        )
     )
     return (
         rows.join(_runs_by_document(docs, min_lines, min_chars), ["doc_id", "text_hash"], "left")

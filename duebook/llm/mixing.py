@@ -1,11 +1,11 @@
 """Mixing a corpus to target weights, when documents belong to domains only by probability.
 
 Every document gets a rate, its expected number of copies. A domain then expects the sum of rate
-times tokens times posterior, and a source the sum over its own documents. Projected gradient descent
-fits the rates so that these totals meet their targets in the least-squares sense.
+times tokens times posterior, and a source the sum over its own documents. Projected gradient
+descent fits the rates so that these totals meet their targets in the least-squares sense.
 
 A step changes each rate by the document's memberships times one short vector. Tasks replay these
-vectors to get the current rates, so a step is one aggregation, and no rate is stored or can be lost.
+vectors to get the current rates, so a step is one aggregation and leaves no state to lose.
 """
 
 from __future__ import annotations
@@ -31,9 +31,9 @@ class Targets:
     """The mix to aim for.
 
     It holds `token_share` of the corpus's tokens, and no document more than `max_rate` times.
-    `domains` and `sources` map names to weights, and what they leave out gets none. Where one is not
-    given, the present shares are raised to the power `flattening`: 0 makes them equal and 1 keeps
-    them. Sources beyond the `max_sources` largest then count as one, along with null.
+    `domains` and `sources` map names to weights, and what they leave out gets none. Where one is
+    not given, the present shares are raised to the power `flattening`: 0 makes them equal and 1
+    keeps them. Sources beyond the `max_sources` largest then count as one, along with null.
     """
 
     domains: Mapping[str, float] | None = None
@@ -64,8 +64,9 @@ class Total:
 class Mix:
     """The fitted `rates`, and the `totals` that they lead to.
 
-    `rates` has one row for each input row: `doc_id`, `text_hash`, `source`, `n_tokens`, `posteriors`
-    (a map by domain), `rate`, and `copies`, which is the rate rounded up or down at random.
+    `rates` has one row for each input row: `doc_id`, `text_hash`, `source`, `n_tokens`,
+    `posteriors` (a map by domain), `rate`, and `copies`, which is the rate rounded up or down at
+    random.
     """
 
     rates: DataFrame
@@ -86,7 +87,7 @@ def _identity() -> list[Column]:
 
 
 def _rate(start: float, steps: Sequence[np.ndarray], n_domains: int, max_rate: float) -> Column:
-    """Each document's rate after the given steps, each followed by the projection onto its range."""
+    """Each document's rate after the given steps, each projected back onto its range."""
     steps = list(steps)
 
     def replay(posteriors: pa.Array, groups: pa.Array) -> pa.Array:
@@ -124,7 +125,11 @@ def _largest_sources(documents: DataFrame, count: int) -> list[str]:
 
 
 def fit_mix(
-    docs: DataFrame, model: DomainModel, n_tokens: Column, targets: Targets = Targets(), seed: int = 0
+    docs: DataFrame,
+    model: DomainModel,
+    n_tokens: Column,
+    targets: Targets = Targets(),
+    seed: int = 0,
 ) -> Mix:
     """Fit a rate for every row of `docs`, which has a `source`, given a column that counts tokens.
 
@@ -132,8 +137,8 @@ def fit_mix(
     all, so rates stay as even as the targets allow. Targets that cannot be met are approached, and
     `totals` shows by how much. Weights of domains or sources without tokens go to the others.
 
-    A null text or count is no tokens; the row still gets a rate. Null ids are allowed. Repeated rows
-    each count, and get the same rate and copies. An empty table gives no rates.
+    A null text or count is no tokens; the row still gets a rate. Null ids are allowed. Repeated
+    rows each count, and get the same rate and copies. An empty table gives no rates.
     """
     if unknown := set(targets.domains or ()) - set(model.domains):
         raise ValueError(f"The model knows no domain {', '.join(sorted(unknown))}.")

@@ -36,7 +36,7 @@ def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
     lengths = sorted(histogram)
     below = np.cumsum([0, *(histogram[length] for length in lengths)])
     buckets = min(buckets, len(lengths))
-    # cost[b, n] is the padded size of the n shortest lengths in b buckets, the last from start[b, n].
+    # cost[b, n]: the padded size of the n shortest lengths in b buckets, the last from start[b, n].
     cost = np.full((buckets + 1, len(lengths) + 1), 2**62)
     start = np.zeros_like(cost)
     cost[0, 0] = 0
@@ -99,7 +99,8 @@ def plan_batches(
 
     Returns `doc_id`, `piece`, `token_start`, `n_tokens`, `bucket`, `padded_length`, `batch_id` and
     `slot`, all counted from 0. Within a bucket, pieces are shuffled by `seed`, and every batch but
-    the last is full. A sort numbers them across all tasks, so one bucket may hold most of the corpus.
+    the last is full. A sort numbers them across all tasks, so one bucket may hold most of the
+    corpus.
 
     Every row is packed, also if its id is null or repeated. A row with no tokens, or a null count,
     gets one empty piece whose bucket, padded length, batch and slot are null.
@@ -114,8 +115,8 @@ def padded_batches(
 ) -> DataFrame:
     """The batches of `plan_batches` themselves, given a column of each row's token ids.
 
-    Returns `batch_id`, `padded_length`, and arrays by slot: `doc_ids`, `token_starts`, `lengths` and
-    `input_ids`, the pieces filled up with `pad_id`.
+    Returns `batch_id`, `padded_length`, and arrays by slot: `doc_ids`, `token_starts`, `lengths`
+    and `input_ids`, the pieces filled up with `pad_id`.
     """
     encoded = docs.select("doc_id", token_ids.alias("ids"))
     counted = encoded.withColumn("n_tokens", F.greatest(F.array_size("ids"), F.lit(0)).cast("long"))
@@ -123,8 +124,12 @@ def padded_batches(
     pieces = _pieces(counted, shape.max_length).select(
         "doc_id", "piece", "token_start", "n_tokens", own_ids.alias("ids")
     )
-    padding = F.array_repeat(F.lit(pad_id), (F.col("padded_length") - F.col("n_tokens")).cast("int"))
-    row = F.struct("slot", "doc_id", "token_start", "n_tokens", F.concat("ids", padding).alias("ids"))
+    padding = F.array_repeat(
+        F.lit(pad_id), (F.col("padded_length") - F.col("n_tokens")).cast("int")
+    )
+    row = F.struct(
+        "slot", "doc_id", "token_start", "n_tokens", F.concat("ids", padding).alias("ids")
+    )
     return (
         _assign(pieces, shape, seed)
         .where(F.col("batch_id").isNotNull())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from duebook.plans.joins import join_summary
 from duebook.plans.lineage import Keep, materialize, scratch_tables
 
-# Quantifiers are possessive and a match starts only where a run does, so matching takes linear time.
+# Quantifiers are possessive and a match starts only where a run does, so time stays linear.
 _PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
@@ -34,14 +34,18 @@ _CONTEXT_CHARS = 48
 class Bootstrap:
     """How far to trust contexts.
 
-    A pattern's support is the summed belief in the distinct values that it surrounds, and its
-    confidence is that over their number plus one. A trusted pattern lends its confidence to them all.
+    A pattern's support is the summed belief in the distinct values that it suriterations, and its
+    confidence is that over their number plus one. A trusted pattern lends it to all of them.
     """
 
-    rounds: int = 3
+    iterations: int = 3
     min_support: float = 3.0
     min_confidence: float = 0.6
 
+    def __post_init__(self) -> None:
+        if self.iterations < 1:
+            raise ValueError("Bootstrapping takes one iteration at least.")
+
 
 def _pieces(text: Column, kind: str) -> Column:
     """The text cut at a kind's matches: each gap's length and edges, with the match after it."""
@@ -152,8 +156,9 @@ def _discover(
     open_edges = edges.where(F.col("is_seed").isNull())
     beliefs = open_edges.select("value", F.lit(0.0).alias("belief")).limit(0)
     support = F.col("seeds") + F.coalesce("learned", F.lit(0.0))
-    for _ in range(bootstrap.rounds):
-        learned = open_edges.join(beliefs, "value").groupBy("pattern").agg(F.sum("belief").alias("learned"))
+    for _ in range(bootstrap.iterations):
+        believed = open_edges.join(beliefs, "value")
+        learned = believed.groupBy("pattern").agg(F.sum("belief").alias("learned"))
         trusted = (
             patterns.join(learned, "pattern", "left")
             .where(support >= bootstrap.min_support)
@@ -191,8 +196,8 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     are ordered by start, then as in `KINDS`. A null or empty text has none.
 
     Seeds are the leftmost matches of each kind that pass its check: parts up to 255 for an IP
-    address, 14 to 19 digits with a Luhn sum for a card, and 10 to 15 digits for a phone number. Their
-    confidence is 1. A discovered identifier is reported wherever it stands clear of a seed.
+    address, 14 to 19 digits with a Luhn sum for a card, and 10 to 15 digits for a phone number.
+    Their confidence is 1. A discovered identifier is reported wherever it stands clear of a seed.
     """
     with scratch_tables(docs.sparkSession) as keep:
         pieces = keep(_cut_texts(docs))
@@ -214,5 +219,5 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
                 span["belief"].alias("confidence"),
             ),
         )
-        rows = pieces.groupBy("row").agg(F.first("doc_id").alias("doc_id")).join(found, "row", "left")
+        rows = pieces.select("row", "doc_id").distinct().join(found, "row", "left")
         return materialize(rows.select("doc_id", F.coalesce(spans, F.array()).alias("spans")))

@@ -4,8 +4,8 @@ A text is the set of its hashed n-grams, of words and of word shapes. Each indic
 the log of how much more often its n-gram occurs in good documents than in bad ones, and a linear
 hinge-loss model is fitted on the result by dual coordinate descent (Hsieh et al., 2008).
 
-A very long text holds nearly every n-gram somewhere, so texts are cut into equal passages of bounded
-length. Each passage is an example, and a text's margin is the mean over all its passages.
+A very long text holds nearly every n-gram somewhere, so texts are cut into equal passages of
+bounded length. Each passage is an example, and a text's margin is the mean over all its passages.
 """
 
 from __future__ import annotations
@@ -52,7 +52,8 @@ def _passages(texts: pa.Array) -> tuple[Words, np.ndarray]:
     lengths = np.diff(offsets)
     counts = lengths // _PASSAGE_WORDS + 1
     places = np.arange(len(words.rows)) - offsets[words.rows]
-    rows = (counts.cumsum() - counts)[words.rows] + places * counts[words.rows] // lengths[words.rows]
+    firsts = counts.cumsum() - counts
+    rows = firsts[words.rows] + places * counts[words.rows] // lengths[words.rows]
     return words._replace(rows=rows), np.arange(len(texts)).repeat(counts)
 
 

@@ -45,14 +45,14 @@ def _predictions(docs: DataFrame, score: Column, held_out: Column) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's quality. A third of the ids are `held_out`: their labels are not learned."""
+    """Every document's quality. The labels of the `held_out` third are not learned."""
     docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(1, 3)
     model = fit_quality(docs, read_labels(spark, sf_dir, "quality").where(~held_out))
     return _predictions(docs, model.score(), held_out)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's toxicity. A fifth of the ids are `held_out`: their labels are not learned."""
+    """Every document's toxicity. The labels of the `held_out` fifth are not learned."""
     docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(0, 5)
     model = fit_toxicity(docs, read_labels(spark, sf_dir, "toxic").where(~held_out))
     return _predictions(docs, model.score(), held_out)

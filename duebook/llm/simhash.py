@@ -1,8 +1,8 @@
 """SimHash fingerprints (Charikar, 2002), and all neighbours within a Hamming radius.
 
-The 64 bits are cut into blocks. Fingerprints within radius r agree on all blocks but r, so one table
-for each choice of those blocks finds every pair (Manku, Jain and Das Sarma, 2007). Keying a table by
-its chosen blocks is the same as permuting them to the front and matching that prefix.
+The 64 bits are cut into blocks. Fingerprints within radius r agree on all blocks but r, so one
+table for each choice of those blocks finds every pair (Manku, Jain and Das Sarma, 2007). Keying a
+table by its chosen blocks is the same as permuting them to the front and matching that prefix.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ BLOCKS = 6
 # A crowded bucket of a table is split into cells of about this many fingerprints.
 CELL_FINGERPRINTS = 512
 
-# The vote of a term by its number of words. Unrelated texts share single words, so these count least.
+# The vote of a term by its number of words. Single words count least, as all texts share them.
 _TERM_WEIGHTS = {1: 4, 2: 8, 3: 16}
 
 
@@ -119,8 +119,8 @@ def hamming_pairs(
 ) -> DataFrame:
     """Every pair of different fingerprints within `radius`: `left` < `right`, and their `distance`.
 
-    `fingerprints` has `doc_id` and `fingerprint`, and itself says which documents a pair stands for.
-    More `blocks` mean more tables with longer keys; keys should outnumber the fingerprints.
+    `fingerprints` has `doc_id` and `fingerprint`, and itself says which documents a pair stands
+    for. More `blocks` mean more tables with longer keys; keys should outnumber the fingerprints.
     """
     with scratch_tables(fingerprints.sparkSession) as keep:
         found = _probe_tables(keep(_classes(fingerprints)), radius, blocks, cell_size, keep)

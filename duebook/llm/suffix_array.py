@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from duebook.llm.frames import numbered, quotient, ranked
 from duebook.plans.keyed import union_all
-from duebook.plans.lineage import Keep
+from duebook.plans.lineage import Keep, evaluate_once
 from duebook.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -64,8 +64,10 @@ def _doubled_ranks(sequences: DataFrame, keep: Keep) -> DataFrame:
         if pairs.isEmpty():
             return union_all(finished)
         ranks = ranked(pairs.select("head", "tail").distinct(), ["head", "tail"], "rank", keep)
-        suffixes = pairs.join(ranks, ["head", "tail"]).select(
-            "sequence", "offset", "start", "end", F.array_append("ranks", F.col("rank")).alias("ranks")
+        suffixes = (
+            pairs.join(ranks, ["head", "tail"])
+            .withColumn("ranks", F.array_append("ranks", F.col("rank")))
+            .drop("head", "tail", "rank")
         )
         width *= 2
 
@@ -113,13 +115,16 @@ def _with_lcp(suffixes: DataFrame, sequences: DataFrame, keep: Keep) -> DataFram
         )
     )
     first, count = F.col("equal_to") + 1, F.col("limit") - F.col("equal_to")
-    stop = F.col("equal_to") + _common_prefix("own", F.slice("symbols", first + F.col("shift"), count))
+    own_parts = chains.join(sequences, "sequence").select(
+        *chains.columns, F.slice("symbols", first, count).alias("own")
+    )
+    # The parts are cut inside the join, so that a long sequence is not copied for every chain.
+    parts = evaluate_once(
+        own_parts.join(sequences.withColumnRenamed("sequence", "other"), "other"),
+        theirs=F.slice("symbols", first + F.col("shift"), count),
+    )
     compared = (
-        chains.join(sequences, "sequence")
-        .withColumn("own", F.slice("symbols", first, count))
-        .drop("symbols")
-        .join(sequences.withColumnRenamed("sequence", "other"), "other")
-        .select("sequence", "members", stop.alias("stop"))
+        parts.withColumn("stop", F.col("equal_to") + _common_prefix("own", "theirs"))
         .select("sequence", "stop", F.inline("members"))
         .withColumn("lcp", F.col("stop") - F.col("offset"))
     )

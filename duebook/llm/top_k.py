@@ -8,7 +8,7 @@ The dimensions are dealt into slices, so that a score is the sum of one partial
    share of it, so the tiles send back just those entries.
 3. The scores of these entries are resolved exactly, and ranked.
 
-A tile is a block of queries against a block of candidates, so no task or broadcast grows with either.
+A tile is a block of queries against a block of candidates, so no task grows with either.
 """
 
 from __future__ import annotations
@@ -58,7 +58,7 @@ def _matrices(*sides: pa.Table) -> Iterator[np.ndarray]:
 
 
 def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Exact inner products: in floating point while every sum fits its 53 bits, else in integers."""
+    """Exact inner products: in floating point while every sum fits 53 bits, else in integers."""
     left_floats, right_floats = left.astype(float), right.astype(float)
     if np.abs(left_floats).sum(1).max() * np.abs(right_floats).max(initial=0) < 2**52:
         return (left_floats @ right_floats.T).astype(np.int64)
@@ -103,8 +103,8 @@ def _above_cutoff(queries: pa.Table, items: pa.Table) -> Entries:
 def _whole_scores(queries: pa.Table, items: pa.Table) -> Entries:
     items = items.sort_by("vec_id")
     query_matrix, item_matrix = _matrices(queries, items)
-    vec_ids = items["vec_id"].to_numpy()
-    for query_id, query, wanted in zip(queries["query_id"].to_numpy(), query_matrix, queries["wanted"]):
+    query_ids, vec_ids = queries["query_id"].to_numpy(), items["vec_id"].to_numpy()
+    for query_id, query, wanted in zip(query_ids, query_matrix, queries["wanted"]):
         wanted = wanted.values.to_numpy()
         vectors = item_matrix[vec_ids.searchsorted(wanted)]
         partials = (
@@ -172,9 +172,9 @@ def top_k(
 ) -> DataFrame:
     """Each query's k highest inner products: `query_id`, `rank` from 1, `vec_id` and `score`.
 
-    `queries` has `query_id` and `items` has `vec_id`; both have an integer `vector` (see `quantize`).
-    A query never matches the item with its own id, and ties go to the lower `vec_id`. A query with
-    fewer than k candidates gets them all.
+    `queries` has `query_id` and `items` has `vec_id`; both have an integer `vector` (see
+    `quantize`). A query never matches the item with its own id, and ties go to the lower `vec_id`.
+    A query with fewer than k candidates gets them all.
 
     Rows with a null id, vector or component take no part, and of several vectors for one id the
     greatest counts. A shorter vector is padded with zeros. A slice's score saturates at 2**62.
@@ -182,7 +182,9 @@ def top_k(
     with scratch_tables(items.sparkSession) as keep:
         queries = keep(_one_vector_per_id(queries, "query_id"))
         # Among equal vectors, only the k lowest ids and a stand-in for the query's own can win.
-        contenders = top_per_group(_one_vector_per_id(items, "vec_id"), ["vector"], ["vec_id"], k + 1)
+        contenders = top_per_group(
+            _one_vector_per_id(items, "vec_id"), ["vector"], ["vec_id"], k + 1
+        )
         tiles = _Tiles(queries, keep(contenders.drop("position")), block_vectors)
 
         depth = _HEAD_PER_RESULT * k

@@ -4,8 +4,9 @@ Every overlapping window of a text is compressed twice, with a dictionary traine
 with one trained on ordinary text. The bytes that the toxic one saves are the window's gain.
 Held-out documents calibrate how much each gain says, and how much evidence makes a text toxic.
 
-A toxic document is mostly ordinary prose, so dictionaries of merely frequent strings come out alike.
-Training therefore covers each class with the strings that are frequent in it and rare in the other.
+A toxic document is mostly ordinary prose, so dictionaries of merely frequent strings come out
+alike. Training therefore covers each class with the strings that are frequent in it and rare in the
+other.
 """
 
 from __future__ import annotations
@@ -182,7 +183,9 @@ class _Occurrences:
     def _cover(self, own: np.ndarray, other: np.ndarray, contrast: float) -> bytes:
         """Pick the string in most `own` documents that still lack entries, again and again."""
         rows, places, width = self.rows, self.places, len(self.grams)
-        inside, outside = (np.bincount(places[docs[rows]], minlength=width) for docs in (own, other))
+        inside, outside = (
+            np.bincount(places[docs[rows]], minlength=width) for docs in (own, other)
+        )
         share = self.size[own].sum() / max(self.size[other].sum(), 1)
         is_first = np.diff(rows * width + places, prepend=-1) != 0
         usable = is_first & own[rows] & (inside >= contrast * share * (outside + 0.5))[places]
