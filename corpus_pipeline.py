@@ -45,7 +45,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the lowest id of each group of near duplicates. Rows without an id go."""
+    """The document with the lowest id of each group of near duplicates."""
     prepare(spark)
     return jaccard.drop_near_duplicates(docs)
 
