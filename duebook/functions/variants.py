@@ -6,23 +6,70 @@ value. They also keep decimals exact and carry members that no schema foresaw.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "end of document"
+from duebook.functions import json_text as J
+
+# In a long text, a string beyond this length is lifted out, and a stand-in names its place.
+_LIFTED_BYTES = 200
+_STAND_IN = "\0"
+_STAND_IN_JSON = r'"\u0000'
+
+# Finds the numbers that a variant would hold as doubles: with an exponent, or of over 38 digits.
+_INEXACT = r"\d(?:[eE][-+]?\d++|[\d.]{37}\d)(?![^\s,\]}])"
+
+
+def _tokens(json_text: Column) -> Column:
+    return F.regexp_extract_all(json_text, F.lit(rf'(?s){J.STRING}|[-+.\w]++|[^-+.\w"]++|".*+'), 0)
+
+
+def _is_lifted(token: Column) -> Column:
+    wanted = (F.octet_length(token) > _LIFTED_BYTES) | token.startswith(_STAND_IN_JSON)
+    return wanted & token.rlike(rf"\A{J.VALID_STRING}\z")
+
+
+def _parseable(json_text: Column) -> Column:
+    """The text with its inexact numbers as strings and, if it is long, its long strings lifted."""
+    is_long = F.octet_length(json_text) > J.PARSER_SAFE_BYTES
+
+    def substitute(token: Column, place: Column) -> Column:
+        is_inexact = token.rlike(rf"\A{J.NUMBER}\z") & token.rlike(_INEXACT)
+        return (
+            F.when(is_long & _is_lifted(token), F.format_string(f'{_STAND_IN_JSON}%d"', place))
+            .when(is_inexact, F.format_string('"%s"', token))
+            .otherwise(token)
+        )
+
+    is_container = json_text.rlike(r"\A\s*[\[{]")
+    substituted = F.array_join(F.transform(_tokens(json_text), substitute), "")
+    return F.when(is_long | (json_text.rlike(_INEXACT) & is_container), substituted).otherwise(
+        json_text
+    )
 
 
 def parse_document(json_text: Column | str) -> Column:
-    """The variant of a text that is exactly one JSON value, otherwise null.
+    """The variant of a text of any size that is exactly one JSON value, otherwise null.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is also skimmed
-    as the first of two members of an object, which only works if nothing else comes after it.
+    A number that only a double could hold becomes a string of the same digits. In a text of over a
+    megabyte, strings of over 200 bytes become stand-ins, which `restored` turns back.
     """
-    wrapped = F.concat(F.lit('{"":'), json_text, F.lit(f',"{_END_MARK}":0}}'))
-    complete = F.json_object_keys(wrapped) == F.lit(["", _END_MARK])
-    return F.when(complete, F.try_parse_json(json_text))
+    source = F.col(json_text) if isinstance(json_text, str) else json_text
+    return F.transform(F.array(_parseable(source)), J.parse_whole)[0]
+
+
+def lifted_strings(json_text: str) -> Column:
+    """What `restored` needs to know of the text in a column; null for all but long texts."""
+    strings = F.transform(_tokens(F.col(json_text)), lambda t: F.when(_is_lifted(t), J.unquoted(t)))
+    return F.when(F.octet_length(json_text) > J.PARSER_SAFE_BYTES, strings)
+
+
+def restored(value: Column, lifted: Column | str) -> Column:
+    """A `text` of a parsed document, or the string that it stands in for."""
+    place = F.when(value.startswith(_STAND_IN), F.substr(value, F.lit(2)).try_cast("int"))
+    return F.coalesce(F.get(lifted, place), value)
 
 
 def member(value: Column | str, path: str) -> Column:
@@ -35,16 +82,6 @@ def text(value: Column | str, path: str = "$") -> Column:
     return F.try_variant_get(value, path, "string")
 
 
-def number(value: Column | str, path: str, decimal_type: str) -> Column:
-    """A JSON number or numeric string as a decimal. Anything else, booleans too, is null."""
-    return text(value, path).try_cast(decimal_type)
-
-
-def integer(value: Column) -> Column:
-    """A JSON integer as a long. Strings, fractions and booleans are null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "long"))
-
-
 def boolean(value: Column) -> Column:
     """JSON true or false. Strings and numbers are null."""
     return F.when(F.schema_of_variant(value) == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
@@ -74,18 +111,7 @@ def is_other_than_object(value: Column | str, path: str) -> Column:
     return ~is_object(value, path) & member(value, path).isNotNull()
 
 
-def without_members(fields: Column | str, names: Sequence[str]) -> Column:
-    """A map of members without the named ones."""
-    return F.map_filter(fields, lambda name, _: ~name.isin(list(names)))
-
-
-def with_members(fields: Column | str, values: Mapping[str, Column]) -> Column:
-    """A map of members with some set or overwritten."""
-    pairs = [part for name, new in values.items() for part in (F.lit(name), new.cast("variant"))]
-    return F.map_concat(without_members(fields, list(values)), F.create_map(*pairs))
-
-
 def localized(translations: Column | str, locales: Sequence[str]) -> Column:
     """The first text that a JSON object from locale to text holds for `locales`."""
-    parsed = parse_document(translations)
+    parsed = J.parse_whole(translations)
     return F.coalesce(*(text(parsed, f"$.{locale}") for locale in locales))

@@ -1,7 +1,9 @@
-"""Building XML from structs. A field `_name` is an attribute, and `_VALUE` the element's text."""
+"""XML to and from structs. A field `_name` is an attribute, and `_VALUE` the element's text."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
@@ -9,6 +11,33 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 # Characters that XML 1.0 cannot carry, not even as character references.
 _ILLEGAL_CHARACTERS = r"[\x00-\x08\x0B\x0C\x0E-\x1F\ufffe\uffff]"
 
+# The stretches of a document in which nothing is a tag.
+COMMENT = r"<!--(?:[^-]++|-(?!-))*+-->"
+CDATA = r"<!\[CDATA\[(?:[^\]]++|\](?!\]>))*+\]\]>"
+INSTRUCTION = r"<\?[\w:.-]++(?:[^?]++|\?(?!>))*+\?>"
+OPAQUE = f"{COMMENT}|{CDATA}|{INSTRUCTION}"
+
+# A Unicode noncharacter, which is legal in XML and reserved for a program's own use.
+_TEXT_MARK = "\ufdd0"
+
+
+def parseable(xml: Column, valued_tags: Sequence[str]) -> Column:
+    """XML from which `from_xml` reads every text whole.
+
+    That function drops text before a comment or processing instruction, so these are removed. It
+    also drops a blank `_VALUE`, so in `valued_tags` one gets a mark, which `own_text` takes off.
+    """
+    uncommented = F.regexp_replace(xml, f"({CDATA})|{COMMENT}|{INSTRUCTION}", "$1")
+    blank = rf"(?:{'|'.join(valued_tags)})(?:\s[^<>]*+)?(?<!/)>(?=\s|&#|<!)"
+    up_to_blank = rf"\G(?:[^<]++|{CDATA}|<(?!{blank}))*+<{blank}"
+    marked = F.regexp_replace(uncommented, up_to_blank, f"$0{_TEXT_MARK}")
+    return F.when(xml.rlike(rf"<(?:!--|\?|{blank})"), marked).otherwise(xml)
+
+
+def own_text(parsed: Column) -> Column:
+    """The text of an element that `from_xml` read from `parseable` XML."""
+    return F.ltrim(parsed["_VALUE"], F.lit(_TEXT_MARK))
+
 
 def element(**fields: Column | str | int) -> Column:
     """A struct of columns and constants. Give attributes first; null fields are not rendered."""

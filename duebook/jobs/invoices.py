@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.operators import supplier_invoice, tax
+from duebook.operators import submission, supplier_invoice, tax
 from duebook.operators.supplier_invoice import DEFAULT_SETTINGS, RequestSettings
 from duebook.plans.lineage import materialize
 from duebook.sources.folders import FileIdRule, hash_of_path, read_folder, write_folder
@@ -29,7 +29,8 @@ def export_supplier_invoices(
     files = materialize(read_folder(spark, folder, file_id).where(~F.col("is_dir")))
     validated = tax.validate(files)
     enriched = tax.tax_enrich(validated, tax_codes)
-    reshaped = supplier_invoice.invoice_reshape(enriched, settings, key="path")
+    target = supplier_invoice.update_target().alias("target_id")
+    reshaped = supplier_invoice.invoice_reshape(enriched, settings, ["path", target])
     requests = supplier_invoice.invoice_request_xml(reshaped, settings).select(
         F.concat("path", F.lit(".xml")).alias("path"), F.col("request_xml").alias("body")
     )
@@ -41,3 +42,37 @@ def export_supplier_invoices(
             files=files.select("file_id", "path"),
         )
     return version
+
+
+def queue_invoice_requests(
+    files: DataFrame,
+    out: str,
+    settings: RequestSettings = DEFAULT_SETTINGS,
+    tax_codes: tax.TaxCodes = tax.TAX_CODES,
+) -> Version:
+    """Queue one request for each invoice file that no earlier run has handled.
+
+    Appends to the tables `ledger` (every file and its action), `outbox`, `quarantine` and
+    `no_target` (updates that name nothing to update). One commit covers all four, so a stopped run
+    loses no request and its rerun queues none twice. `files` may hold the whole feed or only its
+    latest part.
+    """
+    output = Output(files.sparkSession, out)
+    with output.new_version() as version:
+        handled = output.read_appended("ledger") if version.previous else None
+        if handled is not None:
+            files = materialize(files.join(handled, "file_id", "left_anti"))
+        validated = tax.validate(files)
+        version.write("ledger", submission.ledger_entries(validated, handled))
+
+        ledger, action = version.read("ledger"), F.col("action")
+        queued = files.join(ledger.where(~action.isin(*submission.QUEUED)), "file_id", "left_anti")
+        enriched = tax.tax_enrich(tax.validate(queued), tax_codes)
+        target = supplier_invoice.update_target().alias("target_id")
+        reshaped = supplier_invoice.invoice_reshape(enriched, settings, ["file_id", target])
+        version.write_all(
+            outbox=supplier_invoice.invoice_request_xml(reshaped, settings),
+            quarantine=tax.invoice_quarantine(validated),
+            no_target=ledger.where(action == submission.NO_TARGET).select("file_id", "landed_at"),
+        )
+    return version

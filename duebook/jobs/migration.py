@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from itertools import islice
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.operators import migration
 from duebook.operators.catalog import sequence_restarts
 from duebook.operators.mapping import generate_specs
 from duebook.operators.records import NEW, OLD, TABLE_KEY, malformed_rows, records_of
-from duebook.plans.joins import keep_among
 from duebook.plans.lineage import materialize
 from duebook.plans.parallel import run_each
 from duebook.sources.database_dump import load_records
@@ -23,8 +23,9 @@ from duebook.sources.specs import as_json_lines, read_spec_lines
 
 log = logging.getLogger(__name__)
 
-# Each table gets an output of its own, so their number is checked before their names are fetched.
-MAX_TABLES = 10_000
+# Tables are fetched, staged and published this many at a time.
+TABLES_PER_PAGE = 1_000
+_FAULTS_SHOWN = 100
 
 
 class SpecError(ValueError):
@@ -46,22 +47,30 @@ def table_output(spark: SparkSession, out: str, table: str) -> Output:
 
 def _validated_tables(
     specs: DataFrame, rules: DataFrame, wanted: Sequence[str] | None
-) -> list[str]:
-    """The tables to migrate. `problems` is null where a spec is not even a JSON object."""
-    checked = keep_among(specs, "table_name", wanted).join(rules, "table_name", "left")
+) -> DataFrame:
+    """The `table_name` of each table to migrate. Raises `SpecError` with the first faults found."""
+    names = specs.select("table_name")
+    if wanted is not None:
+        listed = F.explode(F.lit(list(wanted)).cast("array<string>")).alias("table_name")
+        names = specs.sparkSession.range(1).select(listed)
     placeholders = F.transform("unsafe_defaults", lambda n: F.concat(F.lit("default for "), n))
-    found = checked.select("table_name", F.concat("problems", placeholders).alias("problems"))
-    found = found.distinct().take(MAX_TABLES + 1)
-    if len(found) > MAX_TABLES:
-        raise SpecError(f"More than {MAX_TABLES} tables; migrate them in several runs.")
-    tables = {table for table, problems in found if problems is not None}
-    faults = [f"{table} has a bad {', '.join(problems)}" for table, problems in found if problems]
-    faults += [f"{table} has no valid spec" for table in wanted or () if table not in tables]
+    checked = names.join(rules, "table_name", "left").select(
+        "table_name", F.concat("problems", placeholders).alias("problems")
+    )
+    checked, unreadable = materialize(checked.distinct()), F.col("problems").isNull()
+
+    def first(rows: Column) -> list[Row]:
+        return checked.where(rows).orderBy(*checked.columns).take(_FAULTS_SHOWN)
+
+    faults = [
+        f"{table} has a bad {', '.join(problems)}" if problems else f"{table} has no valid spec"
+        for table, problems in first((F.size("problems") > 0) | (unreadable & (wanted is not None)))
+    ]
     if faults:
-        raise SpecError("; ".join(sorted(faults)))
-    for table in {row.table_name for row in found} - tables:
+        raise SpecError("; ".join(faults))
+    for table, _ in first(unreadable):
         log.warning("Skipping %s, whose spec is not a JSON object.", table)
-    return sorted(tables)
+    return checked.where(~unreadable).select("table_name")
 
 
 def _bridges_after(new_rows: DataFrame, previous: Version | None, records: DataFrame) -> DataFrame:
@@ -93,9 +102,23 @@ def migrate_databases(
     that were left out. A table starts from the new side of the dumps, and later from what is
     stored. Running again doubles nothing, and with the same `run_id` it skips finished tables.
     """
-    spark = dumps.sparkSession
     rules = materialize(migration.parse_specs(specs))
-    names = _validated_tables(specs, rules, tables)
+    names = _validated_tables(specs, rules, tables).orderBy("table_name").toLocalIterator()
+    published = {}
+    while page := [name for (name,) in islice(names, TABLES_PER_PAGE)]:
+        published |= _migrate_tables(dumps, rules, page, out, company_id, run_id)
+    return published
+
+
+def _migrate_tables(
+    dumps: DataFrame,
+    rules: DataFrame,
+    names: list[str],
+    out: str,
+    company_id: int | None,
+    run_id: str | None,
+) -> dict[str, Version]:
+    spark = dumps.sparkSession
     # One pass sorts the records out by table, so that no table has to scan all the dumps.
     wanted = (F.col("kind") == "row") & F.col("table_name").isin(names)
     staged = materialize(dumps.where(wanted), partition_by=["table_name"])

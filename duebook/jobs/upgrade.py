@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from duebook.operators import upgrade
 from duebook.operators.catalog import column_rows
-from duebook.operators.records import OLD, records_of
+from duebook.operators.records import OLD, TABLE_KEY, malformed_rows, records_of
 from duebook.operators.upgrade import TREE_TO_LIST, UPGRADE_CLEANUP, Cleanup, Replacement
 from duebook.operators.view_attrs import view_attrs_convert
 from duebook.operators.views import VIEW_TABLE
+from duebook.plans.lineage import materialize
 from duebook.sources.outputs import Output, Stored, Version
 
 
@@ -34,17 +35,47 @@ def clean_tables(dumps: DataFrame, out: str, cleanup: Cleanup = UPGRADE_CLEANUP)
     )
 
 
+def _account_companies(accounts: DataFrame) -> DataFrame:
+    company = F.col("bridge_company_id").alias("company_id")
+    return accounts.select("db_id", "account_id", company).dropna()
+
+
 def upgrade_accounts(dumps: DataFrame, out: str) -> Version:
     """Publish the multi-company `accounts` and the bridge table `account_companies`."""
     accounts = upgrade.rekey_json_by_company(records_of(dumps, OLD, [upgrade.ACCOUNT_TABLE]))
     with Output(dumps.sparkSession, out).new_version() as version:
         version.write("accounts", accounts)
-        company = F.col("bridge_company_id").alias("company_id")
-        pairs = version.read("accounts").select("db_id", "account_id", company)
-        version.write("account_companies", pairs.dropna())
+        version.write("account_companies", _account_companies(version.read("accounts")))
     return version
 
 
+def upgrade_databases(
+    dumps: DataFrame,
+    out: str,
+    rules: Sequence[Replacement] = TREE_TO_LIST,
+    cleanup: Cleanup = UPGRADE_CLEANUP,
+) -> Version:
+    """Run the whole upgrade on every old database, and publish all of them together or none.
+
+    Tables: `records` with their `action`, the keys of the `deleted` ones, `account_companies`, the
+    catalog of `columns`, a `report` per database and table, and the `malformed` rows left out.
+    """
+    old = dumps.where(F.col("side") == OLD)
+    upgraded = materialize(upgrade.upgrade_records(records_of(dumps, OLD), rules, cleanup))
+    action = F.col("action")
+    counts = (
+        F.count_if(action == name).alias(name) for name in ("changed", "deleted", "unchanged")
+    )
+    return Output(dumps.sparkSession, out).publish(
+        records=upgraded.where(action != "deleted"),
+        deleted=upgraded.where(action == "deleted"),
+        account_companies=_account_companies(upgraded.withColumnRenamed("id", "account_id")),
+        columns=upgrade.upgrade_catalog(column_rows(old), cleanup),
+        report=upgraded.groupBy(*TABLE_KEY).agg(*counts),
+        malformed=malformed_rows(old),
+    )
+
+
 def convert_views(dumps: DataFrame, out: str) -> Version:
     """Publish the `views` with their `attrs` conditions converted."""
     views = view_attrs_convert(records_of(dumps, OLD, [VIEW_TABLE]))

@@ -65,7 +65,8 @@ def _user_values(users: DataFrame, field: str) -> Column:
 def _attribute_values(name: str) -> Column:
     value = F.try_element_at("entry_attributes", F.lit(name))
     several = F.try_variant_get(value, "$", "array<string>")
-    return _as_set(F.coalesce(several, F.array(V.text(value))))
+    texts = F.coalesce(several, F.array(V.text(value)))
+    return _as_set(F.transform(texts, lambda text: V.restored(text, "lifted")))
 
 
 def _discrepancy(field: str, ours: Column, theirs: Column, differs: Column | None = None) -> Column:
@@ -95,6 +96,7 @@ def directory_reconcile(
     pairs = evaluate_once(
         join_summary(_checked_users(users, directory), entries, _ENTRY_KEY, "left"),
         entry_attributes=V.members(V.parse_document("entry.attributes")),
+        lifted=V.lifted_strings("entry.attributes"),
     )
 
     # The directory stores "disabled", so the two sides disagree when the flags are equal.

@@ -20,12 +20,14 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.functions import json_text as J
 from duebook.functions import variants as V
 from duebook.functions.text import or_default
 from duebook.operators.mapping import PLACEHOLDER
 from duebook.operators.records import (
     RECORD_KEY,
     TABLE_KEY,
+    as_cells,
     field,
     integer_field,
     well_formed,
@@ -37,6 +39,7 @@ from duebook.plans.keyed import replace_by_key
 from duebook.plans.lineage import evaluate_once
 
 TEXT_TYPES = ("text", "character varying")
+INTEGER_BITS = {"smallint": 16, "integer": 32, "bigint": 64}
 
 # The sections that are JSON objects. `added_fields`, in generated specs, holds new columns' types.
 _SECTIONS = (
@@ -118,12 +121,14 @@ def parse_specs(specs: DataFrame) -> DataFrame:
     Texts that are not JSON objects are left out. `problems` names misshapen sections.
     """
     key = [name for name in TABLE_KEY if name in specs.columns]
-    parsed = evaluate_once(specs, parsed=V.parse_document("spec")).where(V.is_object("parsed"))
+    parsed = evaluate_once(specs, parsed=J.parse_whole("spec")).where(V.is_object("parsed"))
     sections = {n: F.coalesce(V.members("parsed", f"$.{n}"), F.create_map()) for n in _SECTIONS}
+    stated = F.try_element_at(J.members("spec"), F.lit("default_field_mapping"))
+    constants = F.when(F.size("default_field_mapping") > 0, stated).otherwise("{}")
     return _with_copies(evaluate_once(parsed, **sections)).select(
         *key,
         "copies",
-        V.without_members("default_field_mapping", ["id"]).alias("constants"),
+        J.without_members(J.members(constants), ["id"]).alias("constants"),
         V.boolean(V.member("parsed", "$.filter_by_company")).eqNullSafe(True).alias("by_company"),
         F.map_entries("many2one_mapping").alias("links"),
         F.map_entries("convert_m2o_to_m2m").alias("conversions"),
@@ -145,9 +150,9 @@ def _selected(records: DataFrame, rules: DataFrame, company_id: int | None) -> D
 
 def _mapped_definition() -> Column:
     def value(_: Column, source: Column) -> Column:
-        return F.when(source == "id", F.col("id").cast("variant")).otherwise(field(source))
+        return F.when(source == "id", F.col("id").cast("string")).otherwise(field(source))
 
-    return F.to_json(F.map_concat(F.transform_values("copies", value), "constants"))
+    return J.as_object(F.map_concat(F.transform_values("copies", value), "constants"))
 
 
 def _mapped(records: DataFrame, rules: DataFrame, company_id: int | None) -> DataFrame:
@@ -158,7 +163,7 @@ def _mapped(records: DataFrame, rules: DataFrame, company_id: int | None) -> Dat
 def migrate_rows(records: DataFrame, rules: DataFrame, company_id: int | None = None) -> DataFrame:
     """The records of the tables that have rules, with their columns selected, renamed and filled.
 
-    Values keep their JSON types. Without `company_id`, every company is migrated.
+    Values keep their JSON text. Without `company_id`, every company is migrated.
     """
     return without_copies(_mapped(records, rules, company_id))
 
@@ -260,3 +265,44 @@ def migration_orphan_check(migrated: DataFrame, source: DataFrame, rules: DataFr
             F.col("arrived").isNotNull().alias("left_behind"),
         )
     )
+
+
+def _fits(value: Column, data_type: Column) -> Column:
+    """Whether a value suits a column's type. Only integer and boolean types refuse any."""
+    number, fits = J.integer(value), F.when(data_type == "boolean", value.isin("true", "false"))
+    for name, bits in INTEGER_BITS.items():
+        in_range = number.between(-(2 ** (bits - 1)), 2 ** (bits - 1) - 1)
+        fits = fits.when(data_type == name, or_default(in_range, False))
+    return fits.otherwise(True)
+
+
+def migration_constraint_check(migrated: DataFrame, columns: DataFrame) -> DataFrame:
+    """The values in `migrated` that the destination, given by its `column_rows`, would refuse.
+
+    The `problem` is 'unknown_column', 'null_not_allowed' or 'bad_value'. The id counts as a column,
+    and an absent column is null unless it has a default. Each record is joined to one row that
+    describes its table, so only the offending cells ever become rows.
+    """
+    rule = F.struct("data_type", "not_null", "column_default")
+    layouts = columns.groupBy(*TABLE_KEY).agg(
+        F.map_from_entries(F.collect_set(F.struct("column_name", rule))).alias("layout")
+    )
+
+    def judged(name: Column, cell: Column, column: Column) -> Column:
+        value, data_type = cell["value"], column["data_type"]
+        is_null = value.isNull() & (cell.isNotNull() | column["column_default"].isNull())
+        problem = (
+            F.when(column.isNull(), "unknown_column")
+            .when(is_null & column["not_null"], "null_not_allowed")
+            .when(value.isNotNull() & ~_fits(value, data_type), "bad_value")
+        )
+        parts = {"column_name": name, "problem": problem, "data_type": data_type, "value": value}
+        return F.struct(*(part.alias(label) for label, part in parts.items()))
+
+    id_cell = F.struct(F.lit("id").alias("name"), F.col("id").cast("string").alias("value"))
+    cells = F.transform(F.array_append("cells", id_cell), lambda cell: F.struct(cell["name"], cell))
+    layout = F.coalesce("layout", F.create_map())
+    findings = F.map_values(F.map_zip_with(F.map_from_entries(cells), layout, judged))
+    return as_cells(join_summary(migrated, layouts, TABLE_KEY, "left")).select(
+        *RECORD_KEY, F.inline(F.filter(findings, lambda found: found["problem"].isNotNull()))
+    )

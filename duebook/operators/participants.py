@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.text import abn_of, or_default
-from duebook.functions.variants import parse_document
+from duebook.functions.variants import lifted_strings, parse_document, restored
 from duebook.plans.lineage import evaluate_once
 
 # The identifier scheme under which the network lists Australian Business Numbers.
@@ -31,30 +31,33 @@ def parse_pages(files: DataFrame) -> DataFrame:
     A part of the wrong shape becomes null on its own and costs the page nothing else.
     """
     page = F.try_variant_get(parse_document("body"), "$", PAGE_SCHEMA)
-    return evaluate_once(files, page=page).drop("body")
+    return evaluate_once(files, page=page, lifted=lifted_strings("body")).drop("body")
 
 
 def participants_of(pages: DataFrame, scheme: str = ABN_SCHEME) -> DataFrame:
     """One row per match of `parse_pages` in the scheme, repeats kept. What is missing is ''."""
 
+    def text(value: Column) -> Column:
+        return or_default(restored(value, "lifted"), "")
+
     def identifier(item: Column) -> Column:
-        return F.concat_ws(":", or_default(item["scheme"], ""), or_default(item["value"], ""))
+        return F.concat_ws(":", text(item["scheme"]), text(item["value"]))
 
-    address = F.col("participantID.value")
+    address = text(F.col("participantID.value"))
     entity = F.get("entities", 0)
     name = F.get(entity["name"], 0)
     columns = {
         "abn": abn_of(address),
-        "entity_name": name["name"],
-        "language": name["language"],
-        "country": entity["countryCode"],
-        "registered_on": entity["regDate"],
-        "geo_info": entity["geoInfo"],
+        "entity_name": text(name["name"]),
+        "language": text(name["language"]),
+        "country": text(entity["countryCode"]),
+        "registered_on": text(entity["regDate"]),
+        "geo_info": text(entity["geoInfo"]),
         "identifiers": F.array_join(F.transform(entity["identifiers"], identifier), "; "),
-        "document_types": F.array_join("docTypes.value", "; ", ""),
+        "document_types": F.array_join(F.transform("docTypes.value", text), "; "),
     }
     return (
-        pages.select("file_id", F.inline("page.matches"))
+        pages.select("file_id", "lifted", F.inline("page.matches"))
         .where(address.startswith(f"{scheme}:"))
         .select("file_id", *(or_default(value, "").alias(key) for key, value in columns.items()))
     )

@@ -1,7 +1,8 @@
 """The records in database dumps.
 
 Thousands of tables share one frame, so a record's columns are a JSON object. It is stored and
-shuffled as text (`definition`), and worked on as a map of variants (`fields`).
+shuffled as text (`definition`), and worked on as a map from column to source text (`fields`). So a
+column that no rule touches keeps its exact text, however long.
 
 A dump may hold a record more than once. Operators filter and narrow first and only then call
 `without_copies`, which keeps that shuffle small.
@@ -14,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions import variants as V
+from duebook.functions import json_text as J
 from duebook.plans.lineage import evaluate_once
 
 # The sides of a dump: before and after the upgrade.
@@ -30,7 +31,7 @@ def _record_id() -> Column:
 
 
 def _has_object() -> Column:
-    return V.is_object(V.parse_document("definition"))
+    return J.is_object("definition")
 
 
 def all_records(dumps: DataFrame, tables: Sequence[str] | None = None) -> DataFrame:
@@ -51,7 +52,7 @@ def records_of(dumps: DataFrame, side: str, tables: Sequence[str] | None = None)
 
 def with_fields(records: DataFrame) -> DataFrame:
     """Add `fields`, and drop the rows whose definition is not a JSON object."""
-    parsed = evaluate_once(records, fields=V.members(V.parse_document("definition")))
+    parsed = evaluate_once(records, fields=F.when(_has_object(), J.members("definition")))
     return parsed.where(F.col("fields").isNotNull())
 
 
@@ -73,22 +74,22 @@ def without_copies(records: DataFrame) -> DataFrame:
 
 
 def field(name: Column | str) -> Column:
-    """The variant in one column of a record; null if it has no such column."""
+    """The JSON text in one column of a record; null if it has no such column."""
     return F.try_element_at("fields", F.lit(name))
 
 
 def text_field(name: Column | str) -> Column:
     """One column of a record as text."""
-    return V.text(field(name))
+    return J.text(field(name))
 
 
 def integer_field(name: Column | str) -> Column:
     """One column of a record if it holds an integer, otherwise null."""
-    return V.integer(field(name))
+    return J.integer(field(name))
 
 
 def as_cells(records: DataFrame) -> DataFrame:
     """Replace `definition` by `cells`: name and value pairs as text, sorted by name."""
-    texts = F.try_variant_get(F.try_parse_json("definition"), "$", "map<string,string>")
+    texts = F.transform_values(J.members("definition"), lambda _, value: J.text(value))
     cells = F.map_entries(texts).cast("array<struct<name: string, value: string>>")
     return records.withColumn("cells", F.sort_array(cells)).drop("definition")

@@ -5,15 +5,17 @@ Element names and the `type` of each ID are fixed by that format.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions import variants as V
-from duebook.functions.text import or_default
+from duebook.functions.numbers import without_exponent
+from duebook.functions.text import null_if_empty, or_default
 from duebook.functions.xml import element, legal_text, prefixed, render
-from duebook.operators.tax import MONEY, UNKNOWN_CODE, fit_documents, is_refund
+from duebook.operators.tax import MONEY, UNKNOWN_CODE, fit_documents, is_refund, objects_of, text_of
 
 INVOICE_REQUEST = "Submit_Supplier_Invoice_Request"
 ADJUSTMENT_REQUEST = "Submit_Supplier_Invoice_Adjustment_Request"
@@ -24,12 +26,24 @@ DATA_ELEMENTS = {
     ADJUSTMENT_REQUEST: "Supplier_Invoice_Adjustment_Data",
 }
 
+# The element by which each kind of request points at what it updates, and the type of its ID.
+REFERENCE_ELEMENTS = {
+    INVOICE_REQUEST: ("Supplier_Invoice_Reference", "Supplier_Invoice_Reference_ID"),
+    ADJUSTMENT_REQUEST: (
+        "Supplier_Invoice_Adjustment_Reference",
+        "Supplier_Invoice_Adjustment_Reference_ID",
+    ),
+}
+
 SOAP_NAMESPACE = "http://schemas.xmlsoap.org/soap/envelope/"
 
 
 @dataclass(frozen=True)
 class RequestSettings:
-    """What every request carries alike: the service's identity and the default account coding."""
+    """What every request carries alike: the service's identity and the account coding.
+
+    `spend_category` and `worktags`, pairs of an ID type and a code, are each organisation's own.
+    """
 
     namespace: str = "urn:duebook:supplier-invoice"
     version: str = "v44.0"
@@ -38,24 +52,27 @@ class RequestSettings:
     tax_applicability: str = "Purchase_GST"
     tax_recoverability: str = "Fully_Recoverable"
     tax_option: str = "CALC_TAX_DUE"
-    spend_category: str = "SC_046"
+    spend_category: str | None = None
     unit_of_measure: str = "EA"
-    worktags: tuple[tuple[str, str], ...] = (
-        ("Cost_Center_Reference_ID", "CC_004"),
-        ("Organization_Reference_ID", "PD_9003"),
-        ("Organization_Reference_ID", "LB_04"),
-    )
+    worktags: tuple[tuple[str, str], ...] = ()
 
 
 DEFAULT_SETTINGS = RequestSettings()
 
 
 def _header(name: str) -> Column:
-    return legal_text(V.text("document", f"$.{name}"))
+    return legal_text(text_of(name))
 
 
-def _id(id_type: str, value: Column | str) -> Column:
+def _amount(value: Column) -> Column:
+    """An XML decimal has no exponent."""
+    return legal_text(without_exponent(value))
+
+
+def _id(id_type: str, value: Column | str | None) -> Column:
     """A pointer to an object of the paying system, or null without a value."""
+    if value is None:
+        value = F.lit(None).cast("string")
     pointer = element(ID=element(_type=id_type, _VALUE=value))
     return pointer if isinstance(value, str) else F.when(value.isNotNull(), pointer)
 
@@ -64,8 +81,32 @@ def _request_name() -> Column:
     return F.when(is_refund(), ADJUSTMENT_REQUEST).otherwise(INVOICE_REQUEST)
 
 
+def is_addition() -> Column:
+    """Whether the parsed `document` is new. Only an `addOnly` of false makes it an update."""
+    return or_default(V.boolean(V.member("document", "$.addOnly")), True)
+
+
+def update_target() -> Column:
+    """The id of the invoice or adjustment that the parsed `document` updates, if it names one."""
+
+    def stated(name: str) -> Column:
+        is_string = F.schema_of_variant(V.member("document", f"$.{name}")) == "STRING"
+        return F.when(is_string, null_if_empty(text_of(name)))
+
+    reference = F.when(is_refund(), stated("supplierInvoiceAdjustmentReference")).otherwise(
+        stated("supplierInvoiceReference")
+    )
+    return F.when(~is_addition(), F.coalesce(reference, stated("ref")))
+
+
+def reference_name() -> Column:
+    """The element by which the request of the parsed `document` would point at its target."""
+    invoice, adjustment = (name for name, _ in REFERENCE_ELEMENTS.values())
+    return F.when(is_refund(), adjustment).otherwise(invoice)
+
+
 def _is_taxed() -> Column:
-    return V.text("document", "$.amount_tax").isNotNull()
+    return text_of("amount_tax").isNotNull()
 
 
 def _line_is_taxed(line: Column) -> Column:
@@ -73,8 +114,8 @@ def _line_is_taxed(line: Column) -> Column:
 
 
 def _attachments_with_content() -> Column:
-    sent = V.objects("document", "$.attachments", ("filename", "mimeCode", "filedata"))
-    return F.filter(F.coalesce(sent, F.array()), lambda attachment: attachment["filedata"] != "")
+    sent = objects_of("attachments", ("filename", "mimeCode", "filedata"))
+    return F.filter(sent, lambda attachment: attachment["filedata"] != "")
 
 
 def _attachment(attachment: Column) -> Column:
@@ -94,7 +135,7 @@ def _header_tax(settings: RequestSettings) -> Column:
         Tax_Code_Reference=_id("Tax_Code_ID", code),
         Tax_Rate_Data=element(
             Tax_Rate_Reference=_id("Tax_Rate_ID", code),
-            Tax_Amount=_header("amount_tax"),
+            Tax_Amount=_amount(text_of("amount_tax")),
             Tax_Recoverability_Reference=_id(
                 "Tax_Recoverability_Object_ID", settings.tax_recoverability
             ),
@@ -103,7 +144,7 @@ def _header_tax(settings: RequestSettings) -> Column:
 
 
 def _line(line: Column, settings: RequestSettings) -> Column:
-    taxed = _line_is_taxed(line)
+    taxed, worktags = _line_is_taxed(line), [_id(*worktag) for worktag in settings.worktags]
     tax_options = element(
         Tax_Recoverability_1_Reference=_id(
             "Tax_Recoverability_Object_ID", settings.tax_recoverability
@@ -114,12 +155,12 @@ def _line(line: Column, settings: RequestSettings) -> Column:
         Line_Order=1,
         Item_Description=legal_text(line["name"]),
         Spend_Category_Reference=_id("Spend_Category_ID", settings.spend_category),
-        Quantity=legal_text(line["quantity"]),
+        Quantity=_amount(line["quantity"]),
         Unit_of_Measure_Reference=_id("UN_CEFACT_Common_Code_ID", settings.unit_of_measure),
-        Unit_Cost=legal_text(line["voucher_line_id_unit_price"]),
-        Extended_Amount=legal_text(line["price_subtotal"]),
+        Unit_Cost=_amount(line["voucher_line_id_unit_price"]),
+        Extended_Amount=_amount(line["price_subtotal"]),
         Memo=settings.memo,
-        Worktags_Reference=F.array(*(_id(*worktag) for worktag in settings.worktags)),
+        Worktags_Reference=F.array(*worktags) if worktags else _id("", None),
         Tax_Applicability_Reference=F.when(
             taxed, _id("Tax_Applicability_ID", settings.tax_applicability)
         ),
@@ -129,9 +170,11 @@ def _line(line: Column, settings: RequestSettings) -> Column:
 
 
 def invoice_reshape(
-    enriched: DataFrame, settings: RequestSettings = DEFAULT_SETTINGS, key: str = "file_id"
+    enriched: DataFrame,
+    settings: RequestSettings = DEFAULT_SETTINGS,
+    keep: Sequence[Column | str] = ("file_id",),
 ) -> DataFrame:
-    """The fit documents of `tax_enrich` as nested requests, identified by their `key` column.
+    """The fit documents of `tax_enrich` as nested requests, after the columns to `keep`.
 
     Attachments without content are left out, and so is the tax of whatever states none.
     """
@@ -153,9 +196,9 @@ def invoice_reshape(
     )
     parameters = element(Auto_Complete=1, Comment_Data=element(Comment=settings.comment))
     reshaped = fit_documents(enriched).select(
-        key,
+        *keep,
         _request_name().alias("request_name"),
-        or_default(V.boolean(V.member("document", "$.addOnly")), True).alias("add_only"),
+        is_addition().alias("add_only"),
         F.lit(settings.version).alias("version"),
         parameters.alias("process_parameters"),
         data.alias("invoice_data"),
@@ -168,16 +211,23 @@ def invoice_reshape(
 def invoice_request_xml(
     reshaped: DataFrame, settings: RequestSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Replace the nested columns of `invoice_reshape` by `request_xml`, a SOAP envelope."""
+    """Replace the nested columns of `invoice_reshape` by `request_xml`, a SOAP envelope.
+
+    If an `update_target` was kept as `target_id`, the request begins with a reference to it.
+    """
+    target = F.col("target_id") if "target_id" in reshaped.columns else F.lit(None).cast("string")
 
     def in_namespace(name: str) -> Column:
         return F.col(name).cast(prefixed(reshaped.schema[name].dataType, "si"))
 
     def request(name: str) -> Column:
+        reference, id_type = REFERENCE_ELEMENTS[name]
+        pointer = element(**{"si:ID": element(**{"_si:type": id_type}, _VALUE=legal_text(target))})
         content = {
             "_xmlns:si": settings.namespace,
             "_si:Add_Only": F.col("add_only"),
             "_si:version": F.col("version"),
+            f"si:{reference}": F.when(target.isNotNull(), pointer),
             "si:Business_Process_Parameters": in_namespace("process_parameters"),
             f"si:{DATA_ELEMENTS[name]}": in_namespace("invoice_data"),
         }
@@ -201,8 +251,8 @@ def export_manifest(enriched: DataFrame) -> DataFrame:
     total = F.aggregate("lines", F.lit(0).cast("decimal(28,2)"), add_subtotal)
     contents = {
         "request_name": _request_name(),
-        "invoice_number": V.text("document", "$.ref"),
-        "supplier_id": V.text("document", "$.partner_id_external_source_id"),
+        "invoice_number": text_of("ref"),
+        "supplier_id": text_of("partner_id_external_source_id"),
         "tax_code": F.when(_is_taxed(), F.col("header_tax_code")),
         "line_count": F.size("lines"),
         "taxed_line_count": F.size(taxed_lines),

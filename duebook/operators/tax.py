@@ -5,14 +5,16 @@ Everything up to the summary works row by row, so it takes a batch or a stream a
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.functions import json_text as J
 from duebook.functions import variants as V
+from duebook.functions.numbers import whole_number
 from duebook.functions.text import or_default, or_unknown
 from duebook.plans.lineage import evaluate_once
 
@@ -42,12 +44,32 @@ LINE_FIELDS = ("line_tax_percent", "line_tax_code")
 FAILURE_MESSAGE = "Failed to process input JSON"
 REFUND = "in_refund"
 MONEY = "decimal(18,2)"
+_AMOUNT = "decimal(22,6)"
 
 
 def _path(*steps: str) -> str:
     return ".".join(("$", *steps))
 
 
+def restored(value: Column) -> Column:
+    """A text that was read from the parsed `document`, at its full length."""
+    return V.restored(value, "lifted")
+
+
+def text_of(name: str) -> Column:
+    """A top-level member of the parsed `document` as text."""
+    return restored(V.text("document", _path(name)))
+
+
+def objects_of(name: str, members: Sequence[str]) -> Column:
+    """A top-level array of the parsed `document` as structs of texts; empty if it is no array."""
+    items = F.transform(
+        V.objects("document", _path(name), members),
+        lambda item: F.struct(*(restored(item[member]).alias(member) for member in members)),
+    )
+    return F.coalesce(items, F.array())
+
+
 def _is_misshapen(*steps: str) -> Column:
     return V.is_other_than_object("document", _path(*steps))
 
@@ -70,7 +92,18 @@ def _failure() -> Column:
 
 def _whole_percent(percent: Column) -> Column:
     """A number, or text that spells one, as a whole number in text; '0' for anything else."""
-    return or_default(F.round(percent.try_cast("decimal(38,18)")).cast("string"), "0")
+    return or_default(whole_number(percent), "0")
+
+
+def _percentage(part: Column, whole: Column) -> Column:
+    """As text, given a positive whole: in decimals where both fit one, else in floating point."""
+
+    def share(numeric_type: str) -> Column:
+        above, below = part.try_cast(numeric_type), whole.try_cast(numeric_type)
+        return F.when(below > 0, F.try_divide(above * 100, below)).cast("string")
+
+    fits = (number.try_cast(_AMOUNT) == number.try_cast("double") for number in (part, whole))
+    return F.when(reduce(and_, fits), share(_AMOUNT)).otherwise(share("double"))
 
 
 def _header_percent() -> Column:
@@ -82,10 +115,8 @@ def _header_percent() -> Column:
     ).otherwise(_is_misshapen(*total) | _is_misshapen(*only) | _is_misshapen(*only, "TaxCategory"))
     stated = (V.text("document", _path(*at, "TaxCategory", "Percent")) for at in (only, first))
 
-    net = V.number("document", "$.voucher_id_new_subtotal", "decimal(22,6)")
-    tax = V.number("document", "$.voucher_id_new_tax", "decimal(22,6)")
-    derived = _whole_percent(F.when(net > 0, F.try_divide(tax * 100, net)))
-    return F.when(misshapen, derived).otherwise(_whole_percent(F.coalesce(*stated)))
+    derived = _percentage(text_of("voucher_id_new_tax"), text_of("voucher_id_new_subtotal"))
+    return _whole_percent(F.when(misshapen, derived).otherwise(restored(F.coalesce(*stated))))
 
 
 def _tax_code(percent: Column, tax_codes: TaxCodes) -> Column:
@@ -105,7 +136,7 @@ def is_refund() -> Column:
 def validate(files: DataFrame) -> DataFrame:
     """Add the parsed `document` of each `body`, and a reason code as `failure` if it is unfit."""
     parsed = evaluate_once(files, document=V.parse_document("body"))
-    return evaluate_once(parsed, failure=_failure())
+    return evaluate_once(parsed, failure=_failure(), lifted=V.lifted_strings("body"))
 
 
 def tax_enrich(validated: DataFrame, tax_codes: TaxCodes = TAX_CODES) -> DataFrame:
@@ -116,9 +147,11 @@ def tax_enrich(validated: DataFrame, tax_codes: TaxCodes = TAX_CODES) -> DataFra
     new columns are null for failed documents.
     """
     fit = F.col("failure").isNull()
-    items = F.coalesce(V.objects("document", "$.line_items", LINE_MEMBERS), F.array())
+    items = objects_of("line_items", LINE_MEMBERS)
     stated_country = V.member("document", _path(*COUNTRY_PATH, "IdentificationCode"))
-    country = F.when(stated_country.isNull(), DEFAULT_COUNTRY).otherwise(V.text(stated_country))
+    country = F.when(stated_country.isNull(), DEFAULT_COUNTRY).otherwise(
+        restored(V.text(stated_country))
+    )
 
     def taxed(item: Column) -> Column:
         percent = _whole_percent(item["tax_percent"])
@@ -165,21 +198,21 @@ def tax_enrich_header(enriched: DataFrame, *more: Column | str) -> DataFrame:
 def enriched_json() -> Column:
     """For rows of `tax_enrich`: the document with its tax fields set, or its error record.
 
-    Other members are kept, and tax fields left by an earlier enrichment are overwritten.
+    Other members keep their exact text, and tax fields of an earlier enrichment are overwritten.
     """
 
-    def line_object(sent: Column, line: Column) -> Column:
-        return V.with_members(sent, {name: line[name] for name in LINE_FIELDS})
+    def with_tax(sent: Column, line: Column) -> Column:
+        added = {name: J.quoted(line[name]) for name in LINE_FIELDS}
+        return J.as_object(J.with_members(J.members(sent), added))
 
-    sent_lines = F.try_variant_get("document", "$.line_items", "array<map<string,variant>>")
-    updates = {name: F.col(name) for name in HEADER_FIELDS}
-    updates["line_items"] = F.to_variant_object(F.zip_with(sent_lines, "lines", line_object))
-    updated = F.map_filter(
-        V.with_members(V.members("document"), updates),
-        lambda name, value: (name != "line_items") | value.isNotNull(),
-    )
+    def updated(name: Column, value: Column) -> Column:
+        lines = J.as_array(F.zip_with(J.elements(value), "lines", with_tax))
+        return F.when(name == "line_items", lines).otherwise(value)
+
+    header = {name: J.quoted(name) for name in HEADER_FIELDS}
+    document = J.as_object(J.with_members(F.transform_values(J.members("body"), updated), header))
     error_json = F.to_json(F.struct(*_error_record()), {"ignoreNullFields": "false"})
-    return F.when(F.col("failure").isNull(), F.to_json(updated)).otherwise(error_json)
+    return F.when(F.col("failure").isNull(), document).otherwise(error_json)
 
 
 def _line_rows(enriched: DataFrame, *keep: Column | str) -> DataFrame:
@@ -210,8 +243,8 @@ def tax_code_summary(enriched: DataFrame) -> DataFrame:
     lines = _line_rows(
         enriched,
         F.unhex(F.sha2("body", 256)).alias("digest"),
-        or_unknown(V.text("document", "$.source_component_short_name")).alias("company"),
-        or_unknown(V.text("document", "$.invoice_date").substr(1, 7)).alias("month"),
+        or_unknown(text_of("source_component_short_name")).alias("company"),
+        or_unknown(text_of("invoice_date").substr(1, 7)).alias("month"),
         is_refund().alias("refund"),
         "header_tax_code",
     )

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions import variants as V
+from duebook.functions import json_text as J
 from duebook.functions.text import or_default, replace_each
 from duebook.operators.catalog import IGNORED_COLUMNS
 from duebook.operators.records import (
@@ -85,6 +86,10 @@ ACCOUNT_TABLE = "account_account"
 # The key under which an account without a company keeps its code.
 NO_COMPANY_KEY = "old_code"
 
+# The columns that an account loses, and the one that takes their place.
+_SINGLE_COMPANY_COLUMNS = ("code", "company_id")
+_CODE_STORE = "code_store"
+
 
 def _replaced(text: Column, rule: Replacement) -> Column:
     if rule.whole:
@@ -96,29 +101,48 @@ def _ruled_columns(rules: Sequence[Replacement]) -> list[tuple[str, str]]:
     return list(dict.fromkeys((rule.table, rule.column) for rule in rules))
 
 
+def _with_replacements(records: DataFrame, rules: Sequence[Replacement]) -> DataFrame:
+    """Apply the rules to `fields`, and add the `changed_columns`."""
+
+    def rewritten(name: Column, before: Column) -> Column:
+        options = (
+            F.when(
+                (F.col("table_name") == table) & (name == column),
+                reduce(_replaced, (rule for rule in rules if rule[:2] == (table, column)), before),
+            )
+            for table, column in _ruled_columns(rules)
+        )
+        after = F.coalesce(*options, before)
+        return F.when(after != before, after)
+
+    def stored(name: Column, old: Column) -> Column:
+        new = F.try_element_at("updates", name)
+        is_json = ~J.is_string(old) & J.is_valid(new)
+        return F.when(new.isNull(), old).when(is_json, new).otherwise(J.quoted(new))
+
+    ruled = F.map_filter("fields", lambda name, _: name.isin([rule.column for rule in rules]))
+    texts = F.transform_values(ruled, lambda _, value: J.text(value))
+    updates = F.map_filter(F.transform_values(texts, rewritten), lambda _, new: new.isNotNull())
+    return evaluate_once(records, updates=updates).withColumns(
+        {"fields": F.transform_values("fields", stored), "changed_columns": F.map_keys("updates")}
+    )
+
+
+def _definition(changed: Column) -> Column:
+    """The record's text from its `fields`. An untouched record keeps its text to the letter."""
+    return F.when(changed, J.as_object("fields")).otherwise(F.col("definition"))
+
+
 def guarded_replace(records: DataFrame, rules: Sequence[Replacement] = TREE_TO_LIST) -> DataFrame:
     """The records of the tables that `rules` name, rewritten, with their `changed_columns`.
 
     A column that holds nested JSON is rewritten as text and stays JSON. Untouched records keep
     their text to the letter.
     """
-
-    def update(table: str, column: str) -> Column:
-        before = text_field(column)
-        after = reduce(_replaced, (rule for rule in rules if rule[:2] == (table, column)), before)
-        nested = F.when(F.schema_of_variant(field(column)) != "STRING", F.try_parse_json(after))
-        entry = F.struct(F.lit(column), F.coalesce(nested, after.cast("variant")))
-        return F.when((F.col("table_name") == table) & (after != before), entry)
-
     ruled = records.where(F.col("table_name").isin([rule.table for rule in rules]))
-    entries = F.array_compact(F.array(*(update(*target) for target in _ruled_columns(rules))))
-    updated = evaluate_once(with_fields(without_copies(ruled)), updates=F.map_from_entries(entries))
-    fields = F.transform_values(
-        "fields", lambda name, value: F.coalesce(F.try_element_at("updates", name), value)
-    )
-    definition = F.when(F.size("updates") > 0, F.to_json(fields)).otherwise(F.col("definition"))
-    return updated.select(
-        *RECORD_KEY, definition.alias("definition"), F.map_keys("updates").alias("changed_columns")
+    definition = _definition(F.size("changed_columns") > 0).alias("definition")
+    return _with_replacements(with_fields(without_copies(ruled)), rules).select(
+        *RECORD_KEY, definition, "changed_columns"
     )
 
 
@@ -146,24 +170,30 @@ def _renamed(name: Column, renames: Sequence[Rename]) -> Column:
     return F.coalesce(*new_names, name)
 
 
-def table_cleanup(records: DataFrame, cleanup: Cleanup = UPGRADE_CLEANUP) -> DataFrame:
-    """The records that remain after a cleanup. A renamed column displaces one of its new name."""
-    table = F.col("table_name")
-    remaining = with_fields(without_copies(records))
-    for deletion in cleanup.deletions:
-        matches = text_field(deletion.column).eqNullSafe(deletion.value)
-        remaining = remaining.where((table != deletion.table) | ~matches)
+def _is_deleted(cleanup: Cleanup) -> Column:
+    matches = (
+        (F.col("table_name") == table) & text_field(column).eqNullSafe(value)
+        for table, column, value in cleanup.deletions
+    )
+    return reduce(or_, matches, F.lit(False))
+
 
+def _cleaned_fields(cleanup: Cleanup) -> Column:
     def stays(name: Column, _: Column) -> Column:
         goes = name.isin(list(cleanup.dropped_columns))
-        for rename in cleanup.renames:
-            goes |= (table == rename.table) & (name == rename.new) & field(rename.old).isNotNull()
+        for table, old, new in cleanup.renames:
+            goes |= (F.col("table_name") == table) & (name == new) & field(old).isNotNull()
         return ~goes
 
-    fields = F.transform_keys(
+    return F.transform_keys(
         F.map_filter("fields", stays), lambda name, _: _renamed(name, cleanup.renames)
     )
-    return remaining.select(*RECORD_KEY, F.to_json(fields).alias("definition"))
+
+
+def table_cleanup(records: DataFrame, cleanup: Cleanup = UPGRADE_CLEANUP) -> DataFrame:
+    """The records that remain after a cleanup. A renamed column displaces one of its new name."""
+    remaining = with_fields(without_copies(records)).where(~_is_deleted(cleanup))
+    return remaining.select(*RECORD_KEY, J.as_object(_cleaned_fields(cleanup)).alias("definition"))
 
 
 def catalog_cleanup(columns: DataFrame, cleanup: Cleanup = UPGRADE_CLEANUP) -> DataFrame:
@@ -177,6 +207,16 @@ def catalog_cleanup(columns: DataFrame, cleanup: Cleanup = UPGRADE_CLEANUP) -> D
     return survivors.select(*columns.columns)
 
 
+def _code_store(company: Column) -> Column:
+    key = or_default(company.cast("string"), NO_COMPANY_KEY)
+    return F.to_json(F.create_map(key, text_field("code")))
+
+
+def _account_fields(code_store: Column) -> Column:
+    kept = J.without_members("fields", _SINGLE_COMPANY_COLUMNS)
+    return J.with_members(kept, {_CODE_STORE: code_store})
+
+
 def rekey_json_by_company(accounts: DataFrame, bridge: DataFrame | None = None) -> DataFrame:
     """Accounts in multi-company form.
 
@@ -189,15 +229,60 @@ def rekey_json_by_company(accounts: DataFrame, bridge: DataFrame | None = None)
         owners = bridge.groupBy("db_id", F.col("account_id").alias("id"))
         rows = rows.join(owners.agg(F.min("company_id").alias("owner")), ["db_id", "id"], "left")
         company = F.coalesce(company, "owner")
-    codes = F.create_map(or_default(company.cast("string"), NO_COMPANY_KEY), text_field("code"))
-    fields = V.with_members(
-        V.without_members("fields", ["code", "company_id"]),
-        {"code_store": F.to_variant_object(codes)},
-    )
+    code_store = _code_store(company)
     return with_fields(rows).select(
         "db_id",
         F.col("id").alias("account_id"),
         company.alias("bridge_company_id"),
-        F.to_json(codes).alias("code_store"),
-        F.to_json(fields).alias("definition"),
+        code_store.alias("code_store"),
+        J.as_object(_account_fields(code_store)).alias("definition"),
+    )
+
+
+def upgrade_records(
+    records: DataFrame,
+    rules: Sequence[Replacement] = TREE_TO_LIST,
+    cleanup: Cleanup = UPGRADE_CLEANUP,
+) -> DataFrame:
+    """Every record after the cleanup, the replacements and the rekeying of accounts, in one pass.
+
+    `action` is 'deleted', and the definition then null, or else 'changed' or 'unchanged'. Accounts
+    also get their `bridge_company_id`.
+    """
+    is_account, company = F.col("table_name") == ACCOUNT_TABLE, F.col("bridge_company_id")
+    cleaned = evaluate_once(
+        with_fields(without_copies(records)),
+        deleted=_is_deleted(cleanup),
+        before=F.sort_array(F.map_entries("fields")),
+        bridge_company_id=F.when(is_account, integer_field("company_id")),
+        fields=_cleaned_fields(cleanup),
+    )
+    old_store, new_store = field(_CODE_STORE), _code_store(company)
+    is_same = ~J.is_string(old_store) & (J.text(old_store) == new_store)
+    account = _account_fields(F.when(is_same, old_store).otherwise(new_store))
+    upgraded = evaluate_once(
+        _with_replacements(cleaned, rules),
+        fields=F.when(is_account, account).otherwise(F.col("fields")),
+    )
+    deleted, changed = F.col("deleted"), F.sort_array(F.map_entries("fields")) != F.col("before")
+    return upgraded.select(
+        *RECORD_KEY,
+        F.when(deleted, "deleted").when(changed, "changed").otherwise("unchanged").alias("action"),
+        F.when(~deleted, _definition(changed)).alias("definition"),
+        company,
+    )
+
+
+def upgrade_catalog(columns: DataFrame, cleanup: Cleanup = UPGRADE_CLEANUP) -> DataFrame:
+    """The `column_rows` of one side after what `upgrade_records` adds, drops and renames."""
+    is_account, name = F.col("table_name") == ACCOUNT_TABLE, F.col("column_name")
+    added = {"column_name": _CODE_STORE, "data_type": "jsonb", "not_null": False}
+    stores = (
+        columns.where(is_account & (name != _CODE_STORE))
+        .groupBy("side", *TABLE_KEY)
+        .agg((F.max("ordinal_position") + 1).alias("ordinal_position"))
+        .withColumns({column: F.lit(value) for column, value in added.items()})
     )
+    replaced = is_account & name.isin(*_SINGLE_COMPANY_COLUMNS, _CODE_STORE)
+    kept = catalog_cleanup(columns, cleanup).where(~replaced)
+    return kept.unionByName(stores, allowMissingColumns=True)

@@ -6,8 +6,11 @@ becomes
 
     readonly="amount != 0 or note == False"
 
-Spark cuts the start tags that have `attrs` out of the markup and splices the results back in, so
-all other text stays as it is. Only those tags go to Python, as the conditions are Python literals.
+An inheriting view's `<attribute name="attrs">` likewise becomes one `<attribute>` for each entry.
+Comments, CDATA and all other text stay as they are. A condition whose meaning an expression cannot
+keep, such as one on a hierarchy, stays too and is counted as failed.
+
+The conditions are Python literals, so the views that mention `attrs`, and only those, go to Python.
 """
 
 from __future__ import annotations
@@ -15,15 +18,15 @@ from __future__ import annotations
 import ast
 import html
 import re
-from collections.abc import Iterator
-from functools import lru_cache
-from xml.sax.saxutils import quoteattr
+from collections import Counter
+from xml.sax.saxutils import escape, quoteattr
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions import variants as V
+from duebook.functions import json_text as J
+from duebook.functions.xml import CDATA, COMMENT, OPAQUE
 from duebook.operators.records import RECORD_KEY, field, text_field, with_fields, without_copies
 from duebook.plans.lineage import evaluate_once
 from duebook.plans.tasks import ship_with_tasks
@@ -42,15 +45,45 @@ COMPARISONS = {
     ">=": "{field} >= {value}",
     "in": "{field} in {value}",
     "not in": "{field} not in {value}",
-    "like": "{value} in ({field} or '')",
-    "not like": "{value} not in ({field} or '')",
-    "ilike": "{value}.lower() in ({field} or '').lower()",
-    "not ilike": "{value}.lower() not in ({field} or '').lower()",
 }
+PATTERN_OPERATORS = ("like", "ilike", "not like", "not ilike", "=like", "=ilike")
 
 _QUOTED = r"""(?:"[^"]*"|'[^']*')"""
 _ATTRIBUTE = rf"\s+[\w:.-]+\s*=\s*{_QUOTED}"
-_TAG_WITH_ATTRS = rf"<[\w:.-]+(?:{_ATTRIBUTE})*?\s+attrs\s*=\s*{_QUOTED}(?:{_ATTRIBUTE})*"
+_NAMED_ATTRS = r"""\s+name\s*=\s*(?:"attrs"|'attrs')"""
+_CONDITIONS = re.compile(
+    rf"{OPAQUE}"
+    rf"|<attribute{_NAMED_ATTRS}\s*>(?P<content>(?:[^<]++|{CDATA}|{COMMENT})*+)</attribute\s*>"
+    rf"|(?P<tag><[\w:.-]+(?:{_ATTRIBUTE})*?\s+attrs\s*=\s*{_QUOTED}(?:{_ATTRIBUTE})*+(?=\s*/?>))"
+    rf"|(?P<broken><[\w:.-]+(?:{_ATTRIBUTE})*?\s+attrs\s*="
+    rf"|<attribute(?:{_ATTRIBUTE})*?{_NAMED_ATTRS})"
+)
+_NOT_UNDERSTOOD = (SyntaxError, ValueError, AttributeError, KeyError, StopIteration, RecursionError)
+
+_CONVERSIONS = "array<struct<markup: string, converted: int, failed: int>>"
+
+
+def _pattern_test(name: str, operator: str, pattern: str) -> str:
+    """A pattern test in plain text operations. Only the wildcard '%' can be said that way."""
+    if not isinstance(pattern, str) or "_" in pattern or "\\" in pattern:
+        raise ValueError(pattern)
+    text = f"({name} or '')"
+    if operator.endswith("ilike"):
+        text, pattern = f"{text}.lower()", pattern.lower()
+    if not operator.startswith("="):
+        pattern = f"%{pattern}%"
+    if "%" not in pattern:
+        return f"{text} == {pattern!r}"
+    first, *middle, last = pattern.split("%")
+    tests = []
+    if first:
+        tests, text = [f"{text}.startswith({first!r})"], f"{text}[{len(first)}:]"
+    for part in filter(None, middle):
+        tests, text = [*tests, f"{part!r} in {text}"], f"{text}.partition({part!r})[2]"
+    if last:
+        tests.append(f"{text}.endswith({last!r})")
+    test = " and ".join(tests) or "True"
+    return f"not ({test})" if operator.startswith("not") else test
 
 
 def _combined(operator: ast.boolop, operands: list[ast.expr]) -> ast.expr:
@@ -71,80 +104,128 @@ def _expression(domain: ast.expr) -> ast.expr:
                 pair = [operand(next(items)), operand(next(items))]
                 return ast.BoolOp(ast.And() if sign == "&" else ast.Or(), pair)
         name, comparison, value = item.elts
-        form = COMPARISONS[comparison.value]
-        text = form.format(field=name.value, value=f"({ast.unparse(value)})")
+        if comparison.value in PATTERN_OPERATORS:
+            text = _pattern_test(name.value, comparison.value, ast.literal_eval(value))
+        else:
+            if comparison.value.endswith("in") and isinstance(value, ast.Constant):
+                value = ast.List([value])
+            form = COMPARISONS[comparison.value]
+            text = form.format(field=name.value, value=f"({ast.unparse(value)})")
         return ast.parse(text, mode="eval").body
 
     return _combined(ast.And(), [operand(item) for item in items] or [ast.Constant(True)])
 
 
+def _parsed(text: str) -> ast.expr:
+    return ast.parse(f"({text})", mode="eval").body
+
+
+def _expressions(attrs: str) -> dict[str, ast.expr]:
+    conditions = _parsed(attrs)
+    if not all(key.value.isidentifier() for key in conditions.keys):
+        raise ValueError(attrs)
+    return {
+        key.value: _expression(domain) for key, domain in zip(conditions.keys, conditions.values)
+    }
+
+
 def convert_tag(tag: str) -> str | None:
     """A start tag, up to its last attribute, without `attrs`; None if that cannot be understood.
 
     Where the tag already sets an attribute, it holds if either that value or the condition does.
     """
     quoted = dict(re.findall(rf"([\w:.-]+)\s*=\s*({_QUOTED})", tag))
-
-    def parsed(name: str) -> ast.expr:
-        return ast.parse(html.unescape(quoted[name][1:-1]).strip(), mode="eval").body
-
     try:
-        conditions = parsed("attrs")
-        for key, domain in zip(conditions.keys, conditions.values):
-            if not key.value.isidentifier():
-                return None
-            already = [parsed(key.value)] if key.value in quoted else []
-            expression = _combined(ast.Or(), [*already, _expression(domain)])
-            quoted[key.value] = quoteattr(ast.unparse(expression))
-    except (SyntaxError, ValueError, AttributeError, KeyError, StopIteration, RecursionError):
+        for name, expression in _expressions(html.unescape(quoted.pop("attrs")[1:-1])).items():
+            already = [_parsed(html.unescape(quoted[name][1:-1]))] if name in quoted else []
+            quoted[name] = quoteattr(ast.unparse(_combined(ast.Or(), [*already, expression])))
+    except _NOT_UNDERSTOOD:
         return None
-    del quoted["attrs"]
     return " ".join([tag.split()[0], *(f"{name}={value}" for name, value in quoted.items())])
 
 
-def _convert_tags(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    convert = lru_cache(maxsize=50_000)(convert_tag)
-    for views in batches:
-        yield views.map(lambda tags: [convert(tag) for tag in tags])
+def _convert_element(content: str) -> str | None:
+    """The elements that replace an `<attribute name="attrs">`; None if it cannot be understood.
 
+    An empty one clears whatever the parent view sets, which cannot be known here.
+    """
+    escaped = re.sub(f"({CDATA})|{COMMENT}", lambda part: escape((part[1] or "")[9:-3]), content)
+    try:
+        elements = [
+            f'<attribute name="{name}">{escape(ast.unparse(expression))}</attribute>'
+            for name, expression in _expressions(html.unescape(escaped)).items()
+        ]
+    except _NOT_UNDERSTOOD:
+        return None
+    return "".join(elements) or None
 
-def _tags_in(markup: Column) -> Column:
-    return F.regexp_extract_all(markup, F.lit(_TAG_WITH_ATTRS), 0)
 
+def convert_markup(markup: str) -> tuple[str, int, int]:
+    """The markup after conversion, and how many `attrs` were converted and how many failed."""
+    outcomes = Counter()
 
-def _spliced(markup: Column) -> Column:
-    def followed_by_new_tag(text: Column, tag: Column) -> Column:
-        new_tag = F.get("new_tags", F.array_position("tags", tag).cast("int") - 1)
-        return F.concat(text, F.coalesce(new_tag, tag, F.lit("")))
+    def convert(found: re.Match) -> str:
+        if found.lastgroup is None:
+            return found[0]
+        new = convert_tag(found["tag"]) if found["tag"] else _convert_element(
+            found["content"] or ""
+        )
+        outcomes[new is not None] += 1
+        return new or found[0]
 
-    between_tags = F.split(markup, _TAG_WITH_ATTRS)
-    return F.array_join(F.zip_with(between_tags, _tags_in(markup), followed_by_new_tag), "")
+    return _CONDITIONS.sub(convert, markup), outcomes[True], outcomes[False]
 
 
-def view_attrs_convert(views: DataFrame, column: str = "arch_db") -> DataFrame:
-    """Every view record after conversion, with the numbers of tags `converted` and `failed`.
+def _convert_all(views: pa.Array) -> pa.Array:
+    results = [[convert_markup(markup or "") for markup in view] for view in views.to_pylist()]
+    parts = {"markup": pa.string(), "converted": pa.int32(), "failed": pa.int32()}
+    return pa.array(results, pa.list_(pa.struct(parts)))
+
+
+def convert_attrs(views: DataFrame, column: str = "arch_db") -> DataFrame:
+    """Convert the markup in a column, and add the numbers of `attrs` `converted` and `failed`.
 
-    The markup is XML, or a JSON object from locale to XML. A tag that fails stays as it was.
+    The markup is XML, or a JSON object from locale to XML. JSON that is cut off is left as it is,
+    and each mention of `attrs` in it counts as failed.
     """
-    markup, by_locale = F.col("markup"), F.col("by_locale")
-    views = evaluate_once(
-        with_fields(without_copies(views)).withColumn("markup", text_field(column)),
-        by_locale=F.try_variant_get(V.parse_document(markup), "$", "map<string,string>"),
+    markup, by_locale = F.col(column), F.col("by_locale")
+    affected = F.coalesce(markup.contains("attrs"), F.lit(False))
+    is_cut_off = by_locale.isNull() & markup.rlike(r"\A\s*\{")
+    locales = F.transform(F.map_values(by_locale), lambda x: F.when(J.is_string(x), J.unquoted(x)))
+    texts = F.coalesce(locales, F.array(F.when(~is_cut_off, markup)))
+    split = evaluate_once(
+        views.where(affected), by_locale=F.when(J.is_object(markup), J.members(markup))
+    )
+    results = split.withColumn("results", F.arrow_udf(_convert_all, _CONVERSIONS)(texts))
+
+    converted, failed = (
+        F.aggregate(f"results.{name}", F.lit(0), lambda total, count: total + count)
+        for name in ("converted", "failed")
     )
-    texts = F.array_compact(F.coalesce(F.map_values(by_locale), F.array(markup)))
-    views = evaluate_once(views, tags=F.flatten(F.transform(texts, _tags_in)))
-    views = evaluate_once(views, new_tags=F.pandas_udf(_convert_tags, "array<string>")("tags"))
-
-    translations = F.to_json(F.transform_values(by_locale, lambda _, text: _spliced(text)))
-    new_markup = F.coalesce(translations, _spliced(markup))
-    stored = F.when(V.is_object(field(column)), F.try_parse_json(new_markup)).otherwise(
-        new_markup.cast("variant")
+    values = F.zip_with(
+        F.map_values(by_locale),
+        "results",
+        lambda old, new: F.when(new["converted"] > 0, J.quoted(new["markup"])).otherwise(old),
+    )
+    translations = J.as_object(F.map_from_arrays(F.map_keys(by_locale), values))
+    new_markup = F.coalesce(translations, F.get("results.markup", 0))
+    changes = {
+        column: F.when(converted > 0, new_markup).otherwise(markup),
+        "converted": converted,
+        "failed": F.when(is_cut_off, F.regexp_count(markup, F.lit(r"\battrs\b"))).otherwise(failed),
+    }
+    unaffected = views.where(~affected).withColumns({"converted": F.lit(0), "failed": F.lit(0)})
+    return results.withColumns(changes).select(*unaffected.columns).union(unaffected)
+
+
+def view_attrs_convert(views: DataFrame, column: str = "arch_db") -> DataFrame:
+    """Every view record after `convert_attrs`, with its counts."""
+    marked_up = evaluate_once(with_fields(without_copies(views)), markup=text_field(column))
+    stored = F.when(J.is_string(field(column)), J.quoted("markup")).otherwise(F.col("markup"))
+    fields = F.transform_values(
+        "fields", lambda name, old: F.when(name == column, stored).otherwise(old)
     )
-    converted = F.size(F.array_compact("new_tags"))
-    rewritten = F.when(converted > 0, F.to_json(V.with_members("fields", {column: stored})))
-    return views.select(
-        *RECORD_KEY,
-        F.coalesce(rewritten, "definition").alias("definition"),
-        converted.alias("converted"),
-        (F.size("tags") - converted).alias("failed"),
+    definition = F.when(F.col("converted") > 0, J.as_object(fields)).otherwise(F.col("definition"))
+    return convert_attrs(marked_up, "markup").select(
+        *RECORD_KEY, definition.alias("definition"), "converted", "failed"
     )

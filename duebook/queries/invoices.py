@@ -3,10 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from duebook.jobs.invoices import queue_invoice_requests
 from duebook.operators import supplier_invoice, tax
+from duebook.operators.submission import QUARANTINED
+from duebook.plans.lineage import work_folder
 from duebook.sources.tables import Tables
 
+# The account coding that the standard reports put on every line.
+REQUEST_SETTINGS = supplier_invoice.RequestSettings(
+    spend_category="SC_046",
+    worktags=(
+        ("Cost_Center_Reference_ID", "CC_004"),
+        ("Organization_Reference_ID", "PD_9003"),
+        ("Organization_Reference_ID", "LB_04"),
+    ),
+)
+
 
 def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
     return tax.validate(Tables(spark, data_dir).files("invoice"))
@@ -38,9 +52,17 @@ def tax_code_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_reshape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fit document in the nested supplier-invoice format."""
-    return supplier_invoice.invoice_reshape(_enriched(spark, data_dir))
+    return supplier_invoice.invoice_reshape(_enriched(spark, data_dir), REQUEST_SETTINGS)
 
 
 def invoice_request_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fit document as a namespaced XML request envelope."""
-    return supplier_invoice.invoice_request_xml(invoice_reshape(spark, data_dir))
+    return supplier_invoice.invoice_request_xml(invoice_reshape(spark, data_dir), REQUEST_SETTINGS)
+
+
+def invoice_submit_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue each fit document's request once, and return its action, target and request."""
+    files, out = Tables(spark, data_dir).files("invoice"), work_folder(spark, "submissions")
+    done = queue_invoice_requests(files, out, REQUEST_SETTINGS)
+    fit = done.read("ledger").where(F.col("action") != QUARANTINED).drop("landed_at", "digest")
+    return fit.join(done.read("outbox").select("file_id", "request_xml"), "file_id", "left")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duebook.jobs.migration import migrate_by_catalog, migrate_databases, upsert_records
 from duebook.operators import migration
+from duebook.operators.catalog import column_rows
 from duebook.operators.records import NEW, OLD, as_cells, records_of, well_formed
 from duebook.plans.lineage import materialize, work_folder
-from duebook.sources.specs import stored_specs
+from duebook.sources.specs import stored_specs, tables_to_scan
 from duebook.sources.tables import Tables
 
 # The company that is moved out of each old database, and the tables that hold its master data.
@@ -19,7 +21,8 @@ _DESTINATION_SCHEMA = "db_id string, table_name string, id long, action string,
 
 
 def _source_and_rules(tables: Tables) -> tuple[DataFrame, DataFrame]:
-    return records_of(tables.dumps, OLD), migration.parse_specs(stored_specs(tables))
+    specs = stored_specs(tables)
+    return records_of(tables.dumps, OLD, tables_to_scan(specs)), migration.parse_specs(specs)
 
 
 def migrate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +64,13 @@ def migration_orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
     source, rules = _source_and_rules(tables)
     destination = records_of(tables.dumps, NEW)
     migrated = migration.migrate_into(destination, source, rules, MIGRATED_COMPANY)
-    return migration.migration_orphan_check(materialize(migrated), source, rules)
+    everything = records_of(tables.dumps, OLD)
+    return migration.migration_orphan_check(materialize(migrated), everything, rules)
+
+
+def migration_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The migrated values that the new database would refuse: by column, for null, or by type."""
+    tables = Tables(spark, data_dir)
+    migrated = migration.migrate_rows(*_source_and_rules(tables), MIGRATED_COMPANY)
+    columns = column_rows(tables.dumps).where(F.col("side") == NEW)
+    return migration.migration_constraint_check(migrated, columns)

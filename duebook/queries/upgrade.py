@@ -5,9 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.jobs.upgrade import clean_tables, convert_views, rewrite_definitions, upgrade_accounts
-from duebook.operators import upgrade, views
-from duebook.operators.records import OLD, as_cells, records_of, text_field, with_fields
+from duebook.jobs.upgrade import (
+    clean_tables,
+    convert_views,
+    rewrite_definitions,
+    upgrade_accounts,
+    upgrade_databases,
+)
+from duebook.operators import lookups, upgrade, views
+from duebook.operators.lookups import Lookup
+from duebook.operators.records import OLD, RECORD_KEY, as_cells, records_of, text_field, with_fields
+from duebook.operators.view_attrs import convert_attrs
 from duebook.plans.lineage import work_folder
 from duebook.sources.tables import Tables
 
@@ -17,6 +25,20 @@ REMOVED_PARTNER_FIELD = "team_id"
 
 NEWEST_HITS = 100
 
+# The records to look at before an upgrade.
+UPGRADE_LOOKUPS = (
+    Lookup("action_model", "ir_act_window", "res_model", ["stock.item"]),
+    Lookup("action_id", "ir_act_window", "id", [2]),
+    Lookup("action_views", "ir_act_window_view", "act_window_id", [2]),
+    Lookup("module_data", "ir_model_data", "module", ["audit_trail", "web_extra"]),
+    Lookup(
+        "view_file", "ir_ui_view", "arch_fs", [
+            "ba_suite/views/main.xml", "zor_suite/views/main.xml"
+        ]
+    ),
+    Lookup("account_label", "account_account", "name", ["Freight", "Café Services", ""], "en_US"),
+)
+
 
 def _old(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return records_of(Tables(spark, data_dir).dumps, OLD, [table])
@@ -59,6 +81,23 @@ def view_attrs_convert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def addon_view_attrs_convert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every add-on view with its `attrs` conditions converted, and how many could not be."""
+    return convert_attrs(Tables(spark, data_dir).read("addon_views"))
+
+
+def database_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole upgrade on every old database, and return what became of each record."""
+    done = upgrade_databases(Tables(spark, data_dir).dumps, work_folder(spark, "upgrade"))
+    outcomes = as_cells(done.read("records").union(done.read("deleted")))
+    return outcomes.select(*RECORD_KEY, "action", "cells", "bridge_company_id")
+
+
+def record_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole records that the lookups before an upgrade find, in every old database."""
+    return lookups.record_lookup(records_of(Tables(spark, data_dir).dumps, OLD), UPGRADE_LOOKUPS)
+
+
 def record_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """In each database, the newest partner views that mention the field that partners lose."""
     wanted = (text_field("model") == "res.partner") & views.mentions(REMOVED_PARTNER_FIELD)

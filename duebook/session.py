@@ -20,6 +20,7 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A JSON object that repeats a key is still valid: the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     # Streaming state never expires here, so it must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -41,8 +42,8 @@ def get_session(
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run on this one machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def prepare(spark: SparkSession) -> SparkSession:

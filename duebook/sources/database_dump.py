@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, IntegralType, StructType
 
-from duebook.functions import variants as V
+from duebook.functions import json_text as J
 from duebook.plans.keyed import union_all
 from duebook.plans.lineage import evaluate_once
 from duebook.sources.jdbc import Database, read_table, upsert_table
@@ -82,6 +82,13 @@ def dump_database(
     return union_all(in_layout(*part) for part in parts)
 
 
+def _typed(value: Column, data_type: DataType) -> Column:
+    """A JSON value in a column's type. A variant cast fails on a misfit even outside ANSI mode."""
+    if isinstance(data_type, IntegralType):
+        return F.parse_json(value).cast(data_type)
+    return J.text(value).cast("variant").cast(data_type)
+
+
 def load_records(records: DataFrame, database: Database, table: str) -> None:
     """Upsert records (`id`, `definition`) into an existing table, cast to its column types.
 
@@ -89,10 +96,10 @@ def load_records(records: DataFrame, database: Database, table: str) -> None:
     or a column that the table lacks, fails the load and changes nothing.
     """
     layout = database.reader(records.sparkSession).load(dbtable=table).schema
-    fields = V.members(F.parse_json("definition"))
+    fields = J.members("definition")
     names = records.select(F.explode(F.map_keys(fields))).distinct().take(len(layout) + 1)
     present = {name for (name,) in names}
     if unknown := sorted(present - set(layout.names)):
         raise ValueError(f"{table} has no column {', '.join(unknown)}.")
-    values = (F.col("fields")[n].cast(layout[n].dataType).alias(n) for n in sorted(present))
+    values = (_typed(F.col("fields")[n], layout[n].dataType).alias(n) for n in sorted(present))
     upsert_table(evaluate_once(records, fields=fields).select("id", *values), database, table)

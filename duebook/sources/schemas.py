@@ -76,6 +76,10 @@ TABLES = {
         db_id string, side string, kind string, table_name string, name string,
         definition string, is_nullable string, column_default string, ordinal_position int
     """,
+    # The source tree of third-party add-ons: one row per file or folder.
+    "addon_files": "file_id long, path string, is_dir boolean, body string",
+    # The stored views that add-ons brought to the old databases.
+    "addon_views": "view_id long, db_id string, name string, arch_db string",
 }
 
 # The columns of `identities` that each kind fills, beside `id`.

@@ -15,6 +15,14 @@ from duebook.sources.formats import TEXT
 from duebook.sources.outputs import Stored
 from duebook.sources.tables import Tables
 
+_MAX_PUSHED_TABLES = 1_000
+
+
+def tables_to_scan(specs: DataFrame) -> list[str] | None:
+    """The tables that have specs, so that a scan can skip the rest; None if there are very many."""
+    names = specs.select("table_name").take(_MAX_PUSHED_TABLES + 1)
+    return [name for (name,) in names] if len(names) <= _MAX_PUSHED_TABLES else None
+
 
 def stored_specs(tables: Tables) -> DataFrame:
     """The hand-written specs among the lookups."""

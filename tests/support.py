@@ -22,7 +22,7 @@ from duebook.sources import hadoop
 from duebook.sources.outputs import COMMIT_MARKER
 from duebook.sources.schemas import TABLES
 
-NEVER_NULL = {"id", "kind", "code", "file_id", "feed", "path", "is_dir", "db_id", "side"}
+NEVER_NULL = {"id", "kind", "code", "file_id", "feed", "path", "is_dir", "db_id", "side", "view_id"}
 
 # Tables in which whole rows may repeat, with the columns that tell one row from another.
 COPY_KEYS = {

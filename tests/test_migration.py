@@ -187,3 +187,12 @@ def test_a_placeholder_for_a_column_that_is_not_text_rejects_only_that_table(fra
     generated = read_spec_lines(done.spark, done.path("specs"))
     with pytest.raises(SpecError, match="t has a bad default for since"):
         migrate_databases(frame("db_dumps", *rows), generated, out)
+
+
+def test_tables_are_migrated_page_by_page(spark, frame, out, monkeypatch):
+    monkeypatch.setattr("duebook.jobs.migration.TABLES_PER_PAGE", 1)
+    texts = [(table, json.dumps(spec)) for table, spec in SPECS.items()]
+    specs = spark.createDataFrame(texts, ["table_name", "spec"])
+    published = migrate_databases(frame("db_dumps", *ROWS), specs, out, company_id=6)
+    counts = {table: version.read("records").count() for table, version in published.items()}
+    assert counts == {"account": 3, "partner": 1}

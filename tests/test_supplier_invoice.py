@@ -87,7 +87,7 @@ def test_reshaped_invoices_convert_to_arrow(spark, sample_dir):
 def test_reshaping_fills_in_the_constants_and_leaves_out_what_is_not_stated(frame):
     body = {"ref": 7, "addOnly": "false", "line_items": [{"tax_percent": ""}, {"quantity": 2.5}]}
     files = frame("landed_files", {"body": json.dumps(body)})
-    row = invoice_reshape(tax_enrich(validate(files))).first()
+    row = invoice_reshape(tax_enrich(validate(files)), reports.REQUEST_SETTINGS).first()
     data = row.invoice_data
     assert row.add_only
     assert data.Suppliers_Invoice_Number == data.Supplier_Invoice_ID == data.Invoice_Number == "7"
@@ -95,7 +95,7 @@ def test_reshaping_fills_in_the_constants_and_leaves_out_what_is_not_stated(fram
     taxed, untaxed = data.Invoice_Line_Replacement_Data
     assert taxed.Tax_Code_Reference.ID == ("Tax_Code_ID", "AUS_GST_0")
     assert (untaxed.Line_Order, untaxed.Quantity, untaxed.Tax_Rate_Options_Data) == (1, "2.5", None)
-    assert tuple(tag.ID for tag in untaxed.Worktags_Reference) == DEFAULT_SETTINGS.worktags
+    assert tuple(tag.ID for tag in untaxed.Worktags_Reference) == reports.REQUEST_SETTINGS.worktags
 
 
 def test_export_writes_one_request_per_fit_document_also_when_run_again(spark, tmp_path, out):

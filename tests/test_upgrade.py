@@ -4,11 +4,18 @@ import json
 
 from pyspark.sql import functions as F
 
-from duebook.functions import variants
-from duebook.jobs.upgrade import clean_tables, rewrite_definitions, upgrade_accounts
+from duebook.functions import json_text
+from duebook.jobs.upgrade import (
+    clean_tables,
+    rewrite_definitions,
+    upgrade_accounts,
+    upgrade_databases,
+)
 from duebook.operators import upgrade, views
+from duebook.operators.lookups import Lookup, record_lookup
 from duebook.operators.records import OLD, field, records_of, text_field
-from tests.support import bag, by_key, dumped, record
+from duebook.sources.outputs import Output
+from tests.support import bag, by_key, dumped, record, stopped_at_commit
 
 
 def definitions(records, key="id"):
@@ -94,7 +101,8 @@ def test_search_is_literal_and_also_serves_plain_lookups(frame):
 
     assert hits(views.mentions("team_id")) == [1, 5, 9]
     assert hits(text_field("arch_prev").isin("teamXid", "TEAM_ID"), newest=3) == [7, 10, 11]
-    assert hits((variants.text(field("name"), "$.en_US") == "None") & (F.col("id") > 4)) == [8, 12]
+    english = json_text.text(json_text.member(field("name"), "en_US"))
+    assert hits((english == "None") & (F.col("id") > 4)) == [8, 12]
 
 
 def test_a_loop_repeats_views_by_depth_but_not_in_the_closure(frame):
@@ -109,3 +117,58 @@ def test_a_loop_repeats_views_by_depth_but_not_in_the_closure(frame):
         2: (1, 1),
         3: (1, 2),
     }
+
+
+def test_lookups_match_by_type_and_exact_value(frame):
+    values = ["2", "2.00", "20e-1", '"2"', "2.00000000000000000000001", '""', "null", "true"]
+    values += ['{"en": "Caf\\u00e9"}', '{"in": {"en": "Café"}}', '"{\\"en\\": \\"Café\\"}"']
+    rows = [record("t", key, f'{{"c": {value}}}') for key, value in enumerate(values)]
+    stored = records_of(frame("db_dumps", *rows, rows[0], record("other", 20, {"c": 2})), OLD)
+    lookups = [
+        Lookup("number", "t", "c", [2]),
+        Lookup("list", "t", "c", ["2", "", True]),
+        Lookup("key", "t", "c", ["Café", ""], key="en"),
+        Lookup("id", "t", "id", [0, 10]),
+        Lookup("absent", "t", "none", ["", None]),
+    ]
+    hits = {"number": (0, 1, 2), "list": (3, 5, 7), "key": (8,), "id": (0, 10)}
+    expected = ((name, key, rows[key]["definition"]) for name in hits for key in hits[name])
+    assert bag(record_lookup(stored, lookups), "lookup_name", "id", "definition") == bag(expected)
+
+
+def test_the_whole_upgrade_appears_at_once_and_reports_what_changed(spark, frame, out):
+    account = record("account_account", 1, '{"code": "040", "company_id": 6, "limit": 1.50}')
+    columns = ("id", "code", "old_erp_id")
+    dumps = frame(
+        "db_dumps",
+        *[account] * 2,
+        record("account_account", 2, {"code_store": {"old_code": None}}),
+        record("ir_ui_view", 3, {"type": "tree"}),
+        record("ir_ui_view", 4, {"type": "form", "old_erp_id": None}),
+        record("ir_ui_view", 5, {"type": "form", "name": "tree"}),
+        record("res_lang", 6, {"name": "Serbian (Cyrillic) / српски"}),
+        record("employee_category_rel", 7, {"emp_id": 1}),
+        *(dumped("column", "account_account", name, "text", "old") for name in columns),
+        dumped("column", "employee_category_rel", "emp_id", "integer", "old"),
+    )
+    with stopped_at_commit():
+        upgrade_databases(dumps, out)
+    assert Output(spark, out).latest() is None
+
+    done = upgrade_databases(dumps, out)
+    assert by_key(done.read("records"), "id", "action", "definition") == {
+        1: ("changed", '{"limit":1.50,"code_store":{"6":"040"}}'),
+        2: ("unchanged", '{"code_store": {"old_code": null}}'),
+        3: ("changed", '{"type":"list"}'),
+        4: ("changed", '{"type":"form"}'),
+        5: ("unchanged", '{"type": "form", "name": "tree"}'),
+        7: ("changed", '{"employee_id":1}'),
+    }
+    assert done.read("account_companies").collect() == [("a", 1, 6)]
+    assert by_key(done.read("columns"), "column_name", "data_type") == {
+        "id": "text",
+        "code_store": "jsonb",
+        "employee_id": "integer",
+    }
+    report = by_key(done.read("report"), "table_name", "changed", "deleted")
+    assert (report["ir_ui_view"], report["res_lang"]) == ((2, 0), (0, 1))

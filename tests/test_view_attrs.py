@@ -3,6 +3,7 @@ from __future__ import annotations
 import ast
 import json
 import operator
+import re
 from xml.etree import ElementTree
 from xml.sax.saxutils import quoteattr
 
@@ -11,10 +12,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from duebook.jobs.upgrade import convert_views
-from duebook.operators.view_attrs import convert_tag
+from duebook.operators.view_attrs import convert_markup, convert_tag
 from duebook.queries import sql_statement
-from duebook.queries.upgrade import view_attrs_convert
-from tests.support import record, run_sql
+from duebook.queries.upgrade import addon_view_attrs_convert, view_attrs_convert
+from tests.support import record, run_sql, stored_rows
 
 TESTS = {
     "=": operator.eq,
@@ -81,6 +82,57 @@ def test_what_cannot_be_understood_is_not_converted(attrs):
     assert convert_tag(f'<field attrs="{attrs}"') is None
 
 
+@settings(deadline=None, database=None, derandomize=True, max_examples=500)
+@given(st.sampled_from(["like", "not ilike", "=like", "=ilike"]), st.text("aB%"), st.text("abB"))
+def test_patterns_keep_their_wildcards(comparison, pattern, value):
+    tag = convert_tag(f"<field attrs={quoteattr(repr({'a': [('x', comparison, pattern)]}))}")
+    regex = (pattern if comparison.startswith("=") else f"%{pattern}%").replace("%", ".*")
+    matches = re.fullmatch(regex, value, re.IGNORECASE if "ilike" in comparison else 0)
+    expression = ElementTree.fromstring(f"{tag}/>").get("a")
+    assert eval(expression, {"x": value or False}) == (bool(matches) != ("not" in comparison))
+
+
+def test_an_inheriting_view_gets_one_element_for_each_condition():
+    conditions = "\n {'readonly': [('n', '&lt;', 1)], <![CDATA['required': [('n', 'in', 'a&b')]]]>}"
+    expected = (
+        '<attribute name="readonly">n &lt; 1</attribute>'
+        """<attribute name="required">n in ['a&amp;b']</attribute>"""
+    )
+    assert convert_markup(f'<attribute name="attrs">{conditions}</attribute>') == (expected, 1, 0)
+
+
+@pytest.mark.parametrize(
+    ("markup", "failed"),
+    [
+        ("""<!-- <b attrs="{'a': 1}"/> --><![CDATA[<b attrs="{'a': 1}"/>]]>""", 0),
+        ("""<b data-attrs="{'a': 1}" help=" attrs='{}'">attrs="{}"</b>""", 0),
+        ("""<b attrs="{'a': [('x', 'like', 'a_b')]}"/><b attrs="{'a': [('x', 'like', y)]}"/>""", 2),
+        ("""<attribute name="attrs"/><attribute name='attrs'>{}</attribute>""", 2),
+        ("""<attribute name="attrs">{'a': 1}</attr<b attrs="{'a': [(""", 2),
+    ],
+)
+def test_everything_else_stays_and_real_conditions_count_as_failed(markup, failed):
+    assert convert_markup(markup) == (markup, 0, failed)
+
+
+def test_every_condition_of_the_add_on_views_is_converted_or_counted(spark, rough_dir):
+    def conditions(markup):
+        trees = map(ElementTree.fromstring, json.loads(markup or "{}").values())
+        elements = [element for tree in trees for element in tree.iter()]
+        return sum("attrs" in (*element.attrib, element.get("name")) for element in elements)
+
+    before = {row["view_id"]: row["arch_db"] for row in stored_rows(rough_dir, "addon_views")}
+    rows = addon_view_attrs_convert(spark, rough_dir).collect()
+    assert sorted(row.view_id for row in rows) == sorted(before)
+    for row in rows:
+        try:
+            count = conditions(before[row.view_id])
+        except (ValueError, ElementTree.ParseError):
+            continue
+        assert (row.converted + row.failed, row.failed) == (count, conditions(row.arch_db))
+    assert sum(row.converted for row in rows) > 4 * sum(row.failed for row in rows)
+
+
 def test_only_the_converted_tags_change_in_any_locale(frame, out):
     layout = "<form>\n  <!-- attrs --><b %s />text<i attrs='{'/><b %s>é</b></form>"
     before = layout % (("""attrs="{'required': [('n', '>', 1)], 'invisible': 0}\"""",) * 2)
