@@ -9,7 +9,7 @@ from duebook.operators import register
 from duebook.plans.keyed import union_all
 from duebook.plans.lineage import materialize
 from duebook.sources import register_zip
-from duebook.sources.folders import FileIdRule, hash_of_path, write_csv_by_key
+from duebook.sources.folders import FileIdRule, hash_of_path
 from duebook.sources.formats import CSV
 from duebook.sources.outputs import Output, Stored, Version
 from duebook.sources.register_xml import RegisterFiles
@@ -28,13 +28,28 @@ def export_register(source: RegisterFiles, out: str) -> Version:
         if version.previous:
             others = version.previous.read("report").join(files, "file_id", "left_anti")
             report = report.unionByName(others)
-        version.write_all(damaged=register.damaged_records(parsed, files), report=report)
-        records = register.flat_records(parsed)
-        write_csv_by_key(records, version.path("records"), "file_id")
-        version.record_schema("records", records.schema)
+        version.write_all(
+            records=Stored(register.flat_records(parsed), CSV, partition_by=["file_id"]),
+            damaged=register.damaged_records(parsed, files),
+            report=report,
+        )
     return version
 
 
+def decode_register(source: RegisterFiles, out: str) -> Version:
+    """Publish register files of mixed encodings as one table of UTF-8 `records`.
+
+    The `report` has each file's `encoding`, and the status 'error' if it could not be decoded.
+    `damaged` holds the records that were set aside.
+    """
+    files, parsed = source.files, materialize(register.parse_records(source.pieces))
+    return Output(files.sparkSession, out).publish(
+        records=register.flat_records(parsed),
+        damaged=register.damaged_records(parsed, files),
+        report=register.file_report(parsed, files).join(files.drop("path"), "file_id"),
+    )
+
+
 def read_register_export(spark: SparkSession, out: str) -> DataFrame:
     """The records of every exported file, each from the last run that read that file."""
     output = Output(spark, out)

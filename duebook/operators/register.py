@@ -13,6 +13,7 @@ from duebook.functions.text import (
     path_segment,
     without_extension,
 )
+from duebook.functions.xml import own_text, parseable
 from duebook.operators.messages import ACCEPTED, in_state, keyed_invoices, keyed_messages
 from duebook.operators.participants import listed_abns
 from duebook.operators.selection import event_time
@@ -84,7 +85,7 @@ def _listed(path: str) -> Column:
 
 
 def parse_records(pieces: DataFrame) -> DataFrame:
-    """Add the flat columns to each piece. `damaged` is null where the piece is no record.
+    """Add the flat columns to each piece. `damaged` is null where the piece is unreadable.
 
     Only damaged pieces keep their `record` text.
     """
@@ -94,7 +95,7 @@ def parse_records(pieces: DataFrame) -> DataFrame:
     address = _first("MainEntity/BusinessAddress/AddressDetails")
     person = _first("LegalEntity/IndividualName")
     values = {
-        "abn": abn["_VALUE"],
+        "abn": own_text(abn),
         "abn_status": abn["_status"],
         "abn_from": abn["_ABNStatusFromDate"],
         "last_updated": F.col("parsed._recordLastUpdatedDate"),
@@ -107,7 +108,7 @@ def parse_records(pieces: DataFrame) -> DataFrame:
         "given_name": _child(person, "GivenName"),
         "family_name": _child(person, "FamilyName"),
         "name_title": _child(person, "NameTitle"),
-        "asic_number": asic["_VALUE"],
+        "asic_number": own_text(asic),
         "asic_number_type": asic["_ASICNumberType"],
         "gst_status": gst["_status"],
         "gst_from": gst["_GSTStatusFromDate"],
@@ -116,19 +117,19 @@ def parse_records(pieces: DataFrame) -> DataFrame:
         "business_names": _listed("BusinessName/OrganisationName"),
     }
     damaged = F.when(F.col("record").isNotNull(), F.col("parsed._malformed").isNotNull())
-    parsed = evaluate_once(pieces, parsed=F.from_xml("record", RECORD_SCHEMA, _XML_OPTIONS))
+    xml = parseable(F.col("record"), ["ABN", "ASICNumber"])
+    parsed = evaluate_once(pieces, parsed=F.from_xml(xml, RECORD_SCHEMA, _XML_OPTIONS))
     return parsed.select(
         "file_id",
         *(null_if_empty(value).alias(name) for name, value in values.items()),
         damaged.alias("damaged"),
         F.when(damaged, F.col("record")).alias("record"),
-        "bytes_read",
     )
 
 
 def flat_records(parsed: DataFrame) -> DataFrame:
     """The well-formed records of `parse_records`, repeats kept."""
-    return parsed.where(~F.col("damaged")).drop("damaged", "record", "bytes_read")
+    return parsed.where(~F.col("damaged")).drop("damaged", "record")
 
 
 def damaged_records(parsed: DataFrame, files: DataFrame) -> DataFrame:
@@ -144,10 +145,10 @@ def file_report(parsed: DataFrame, files: DataFrame) -> DataFrame:
     totals = parsed.groupBy("file_id").agg(
         F.count_if(~F.col("damaged")).alias("row_count"),
         F.count_if("damaged").alias("damaged_count"),
-        F.sum("bytes_read").alias("bytes_read"),
+        F.bool_or(F.col("damaged").isNull()).alias("unreadable"),
     )
     status = (
-        F.when(F.col("size").isNull() | (F.col("bytes_read") < F.col("size")), "error")
+        F.when(F.col("unreadable"), "error")
         .when(F.col("damaged_count") > 0, "damaged")
         .otherwise("ok")
     )
@@ -158,7 +159,7 @@ def file_report(parsed: DataFrame, files: DataFrame) -> DataFrame:
     )
     return (
         files.join(totals, "file_id", "left")
-        .fillna(0, ["row_count", "damaged_count", "bytes_read"])
+        .fillna(0, ["row_count", "damaged_count"])
         .select(
             "file_id",
             "path",

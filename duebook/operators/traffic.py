@@ -18,7 +18,6 @@ from duebook.operators.messages import (
     latest_attempts,
 )
 from duebook.operators.selection import LOCAL_ZONE, event_time
-from duebook.plans.joins import salted_join
 from duebook.plans.keyed import top_per_group
 
 NO_REASON = "(none)"
@@ -26,9 +25,6 @@ NO_REASON = "(none)"
 # A sketch with 2**14 registers has a standard error of about 0.8%.
 SKETCH_LOG_REGISTERS = 14
 
-# The attempts of one stuck delivery are joined in this many tasks.
-ATTEMPT_SALTS = 16
-
 
 def sender_scorecard(messages: DataFrame, deliveries: DataFrame, attempts: DataFrame) -> DataFrame:
     """Acceptance, rejection, resending and delivery effort for each sender.
@@ -143,21 +139,22 @@ def daily_message_counts(messages: DataFrame, time_zone: str = LOCAL_ZONE) -> Da
     )
 
 
-def failed_delivery_status(
-    attempts: DataFrame, deliveries: DataFrame, salts: int = ATTEMPT_SALTS
-) -> DataFrame:
-    """The attempt count and last response of each failed delivery. `attempts` may be a stream.
-
-    The join comes first so that a stream remembers only the attempts of failed deliveries.
-    """
-    failed = failed_deliveries(deliveries).select("delivery_id", "message_id")
+def attempt_totals(attempts: DataFrame) -> DataFrame:
+    """The number of distinct attempts of each delivery, and its last one. Takes a stream too."""
     return (
-        salted_join(keyed_attempts(attempts), failed, "delivery_id", "attempt_id", salts)
+        keyed_attempts(attempts)
         .dropDuplicates(["attempt_id"])
-        .groupBy("delivery_id", "message_id")
+        .groupBy("delivery_id")
         .agg(
             F.count("*").alias("attempt_count"),
             F.max("attempt_id").alias("last_attempt_id"),
             F.max_by("response", "attempt_id").alias("last_response"),
         )
     )
+
+
+def failed_delivery_status(totals: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The `attempt_totals` of the deliveries that have failed, with their messages."""
+    return failed_deliveries(deliveries).select(
+        "delivery_id", "message_id"
+    ).join(totals, "delivery_id")

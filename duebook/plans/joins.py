@@ -51,16 +51,3 @@ def left_join_children(parents: DataFrame, children: DataFrame, key: str) -> Dat
     """
     childless = parents.select(key).join(children.select(key).distinct(), key, "left_anti")
     return parents.join(children.unionByName(childless, allowMissingColumns=True), key)
-
-
-def salted_join(
-    facts: DataFrame, dimension: DataFrame, key: str, spread_by: str, salts: int
-) -> DataFrame:
-    """Inner join that sends the facts of each key to `salts` tasks, by their `spread_by` column.
-
-    For stateful streams, which run without adaptive execution. The dimension is repeated `salts`
-    times, so keep it narrow.
-    """
-    salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(repeated, [key, "_salt"]).drop("_salt")

@@ -12,25 +12,26 @@ from __future__ import annotations
 
 import posixpath
 import re
+import uuid
+from collections import deque
 from collections.abc import Callable, Iterator
-from itertools import groupby
-from operator import itemgetter
+from contextlib import suppress
 from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.plans.keyed import union_all
 from duebook.plans.lineage import materialize, spread
 from duebook.plans.tasks import flat_map, for_each_partition, ship_with_tasks
 from duebook.sources import hadoop
-from duebook.sources.formats import CSV
 
 ship_with_tasks(__name__)
 
 FileIdRule = Callable[[Column], Column]
 
-_WRITE_BUFFER_BYTES = 1 << 16
+ENTRIES_PER_WALK = 2_000
 
 
 def hash_of_path(path: Column) -> Column:
@@ -49,91 +50,106 @@ def locate(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(uri, safe=":/@"))
 
 
-def source_path(spark: SparkSession, folder: str) -> Column:
-    """For a Spark file source that reads `folder`: the relative path of each row's file."""
-    # The column is percent-encoded, and `url_decode` would take a literal plus for a space.
-    absolute = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    location = F.regexp_replace(absolute, r"^(\w+):///", "$1:/")
-    return F.substr(location, F.lit(len(hadoop.qualified(spark, folder)) + 2))
+def _inside(root: str, path: str) -> str:
+    location = posixpath.normpath(f"{root}/{path}")
+    if not location.startswith(f"{root}/"):
+        raise ValueError(f"The path {path!r} leads out of its folder.")
+    return location
 
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """`path`, `is_dir` and `size` of everything below a folder, with subfolders walked apart.
+def list_folder(
+    spark: SparkSession, folder: str, entries_per_walk: int = ENTRIES_PER_WALK
+) -> DataFrame:
+    """`path`, `is_dir` and `size` of everything below a folder.
 
-    The listing is taken now and kept, so that retried tasks see the same files.
+    A walk stops once it has seen `entries_per_walk` entries, and the folders that it has not opened
+    yet are dealt out to all tasks. One folder's own entries can only be listed in one piece, so a
+    feed of millions of files should use subfolders. The listing is taken now and kept, so that
+    retried tasks see the same files.
     """
     file_system, root = locate(spark, folder)
     if file_system.get_file_info(root).type != fs.FileType.Directory:
         raise FileNotFoundError(f"There is no folder {folder}.")
 
-    def entries(location: str, recursive: bool = False) -> Iterator[tuple]:
-        for info in file_system.get_file_info(fs.FileSelector(location, recursive=recursive)):
-            yield info.path[len(root) + 1 :], info.type == fs.FileType.Directory, info.size
-
-    def descend(path: str, is_dir: bool, size: int | None) -> Iterator[tuple]:
-        yield path, is_dir, size
-        if is_dir:
-            yield from entries(f"{root}/{path}", recursive=True)
-
-    schema = "path string, is_dir boolean, size long"
-    top_level = flat_map(spark.range(0, 1, 1, 1).select(F.lit(root)), entries, schema)
-    return materialize(flat_map(spread(top_level, "path"), descend, schema))
-
-
-def read_folder(spark: SparkSession, folder: str, file_id: FileIdRule = hash_of_path) -> DataFrame:
-    """A folder as a file table. `body` is null where a file is unreadable or is not UTF-8."""
-    file_system, root = locate(spark, folder)
+    def walk(start: str) -> Iterator[tuple]:
+        unopened, seen = deque([start]), 0
+        while unopened and seen < entries_per_walk:
+            for info in file_system.get_file_info(fs.FileSelector(unopened.popleft())):
+                seen += 1
+                if is_dir := info.type == fs.FileType.Directory:
+                    unopened.append(info.path)
+                yield info.path[len(root) + 1 :], is_dir, info.size, False
+        yield from ((location, True, None, True) for location in unopened)
+
+    schema = "path string, is_dir boolean, size long, unopened boolean"
+    starts, listed = spark.range(0, 1, 1, 1).select(F.lit(root)), []
+    while True:
+        entries = materialize(flat_map(starts, walk, schema))
+        listed.append(entries.where("NOT unopened").drop("unopened"))
+        unopened = entries.where("unopened").select("path")
+        if unopened.isEmpty():
+            return union_all(listed)
+        starts = spread(unopened, "path")
+
+
+def read_files(entries: DataFrame, folder: str, file_id: FileIdRule = hash_of_path) -> DataFrame:
+    """Some entries (`path`, `is_dir`) of a folder as a file table, in their present partitions.
+
+    `body` is null where a file is unreadable or is not UTF-8, or its path leads out of the folder.
+    """
+    file_system, root = locate(entries.sparkSession, folder)
 
     def text_of(path: str) -> str | None:
         try:
-            with file_system.open_input_stream(f"{root}/{path}", compression=None) as stream:
+            with file_system.open_input_stream(_inside(root, path), compression=None) as stream:
                 return stream.readall().decode()
-        except (OSError, UnicodeDecodeError):
+        except (OSError, ValueError):
             return None
 
     def read(path: str, is_dir: bool) -> Iterator[tuple]:
         yield path, is_dir, None if is_dir else text_of(path)
 
-    listing = spread(list_folder(spark, folder).select("path", "is_dir"), "path")
-    files = flat_map(listing, read, "path string, is_dir boolean, body string")
+    schema = "path string, is_dir boolean, body string"
+    files = flat_map(entries.select("path", "is_dir"), read, schema)
     return files.select(file_id(F.col("path")).alias("file_id"), "*")
 
 
-def write_folder(files: DataFrame, folder: str, header: str = "") -> None:
+def read_folder(spark: SparkSession, folder: str, file_id: FileIdRule = hash_of_path) -> DataFrame:
+    """A whole folder as a file table."""
+    return read_files(spread(list_folder(spark, folder), "path"), folder, file_id)
+
+
+def write_file(file_system: fs.FileSystem, target: str, content: bytes) -> None:
+    """Write a file under a hidden name of its own, and give it its real name once it is whole.
+
+    So another attempt of the same task, whether it ends or dies, never leaves the file cut short.
+    """
+    draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.part"
+    try:
+        with file_system.open_output_stream(draft, compression=None) as stream:
+            stream.write(content)
+        file_system.move(draft, target)
+    except BaseException:
+        with suppress(OSError):
+            file_system.delete_file(draft)
+        raise
+
+
+def write_folder(files: DataFrame, folder: str) -> None:
     """Write each row's `body`, text or binary, to its `path` under a new folder.
 
-    Adjacent rows with one path make one file, which starts with `header`. A retried task writes its
-    files again from the start. A path that leads out of the folder fails the job.
+    A path that leads out of the folder fails the job.
     """
     file_system, root = locate(files.sparkSession, folder)
     file_system.create_dir(root)
 
     def write(rows: Iterator[tuple]) -> None:
         created = {root}
-        for path, parts in groupby(rows, key=itemgetter(0)):
-            target = posixpath.normpath(f"{root}/{path}")
-            if not target.startswith(f"{root}/"):
-                raise ValueError(f"The path {path!r} leads out of the output folder.")
-            parent = posixpath.dirname(target)
-            if parent not in created:
+        for path, body in rows:
+            target = _inside(root, path)
+            if (parent := posixpath.dirname(target)) not in created:
                 file_system.create_dir(parent)
                 created.add(parent)
-            with file_system.open_output_stream(target, None, _WRITE_BUFFER_BYTES) as stream:
-                stream.write(header.encode())
-                stream.writelines(body for _, body in parts)
+            write_file(file_system, target, body)
 
     for_each_partition(files.select("path", F.col("body").cast("binary")), write)
-
-
-def write_csv_by_key(rows: DataFrame, folder: str, key: str) -> None:
-    """Write `CSV` in the layout of `partitionBy(key)`, for an integer key with very many values.
-
-    Spark's writer would commit the subfolders one after another in a single process. Here tasks
-    write them in place, so the folder must stay out of use until the call returns. Each partition
-    of `rows` must hold the same rows when it is computed again.
-    """
-    values = [name for name in rows.columns if name != key]
-    path = F.format_string(f"{key}=%d/part-%05d.csv", key, F.spark_partition_id())
-    line = F.concat(F.to_csv(F.struct(*values), dict(CSV)), F.lit("\n"))
-    lines = rows.sortWithinPartitions(key).select(path.alias("path"), line.alias("body"))
-    write_folder(lines, folder, header=",".join(values) + "\n")

@@ -20,6 +20,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file, and fail if it is there already."""
     file_system, location = _resolve(spark, path)

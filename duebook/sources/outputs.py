@@ -11,14 +11,17 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from duebook.plans.keyed import replace_by_key
+from duebook.plans.lineage import materialize
 from duebook.plans.parallel import run_each
 from duebook.session import prepare
 from duebook.sources import hadoop
@@ -26,6 +29,7 @@ from duebook.sources.formats import PARQUET, Format
 
 COMMIT_MARKER = "_COMMITTED"
 SCHEMA_FILE = "_schema.json"
+BUCKETS_FILE = "_buckets.json"
 
 
 class ConcurrentRunError(RuntimeError):
@@ -71,8 +75,40 @@ class Version:
 
     def read(self, table: str, file_format: Format = PARQUET) -> DataFrame:
         """A table of this version."""
+        if hadoop.exists(self.spark, f"{self.path(table)}/{BUCKETS_FILE}"):
+            return self._read_buckets(table, dict(enumerate(self._bucket_holders(table))))
         return read_versions([self], table, file_format)
 
+    def _bucket_holders(self, table: str) -> list[str | None]:
+        """For each bucket of an upserted table, the name of the version that last wrote it."""
+        return json.loads(hadoop.read_file(self.spark, f"{self.path(table)}/{BUCKETS_FILE}"))
+
+    def _read_buckets(self, table: str, holders: Mapping[int, str | None]) -> DataFrame:
+        folders = (f"{self.root}/{name}/{table}/bucket={n}" for n, name in holders.items() if name)
+        return self.spark.read.schema(self.schema(table)).parquet(
+            *map(hadoop.literal_glob, folders)
+        )
+
+    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], buckets: int) -> None:
+        """Replace or add whole rows by key, in a table that is stored in hash buckets.
+
+        Only the buckets that the rows fall into are written again. The others stay in the earlier
+        versions that hold them. The first upsert fixes the number of buckets.
+        """
+        holders = self.previous._bucket_holders(table) if self.previous else [None] * buckets
+        rows, bucket = materialize(rows), F.pmod(F.xxhash64(*keys), F.lit(len(holders)))
+        touched = {
+            number: holders[number] for (number,) in rows.select(bucket).distinct().collect()
+        }
+        if self.previous:
+            stored = self.previous._read_buckets(table, touched)
+            rows = replace_by_key(stored, rows, keys).select(*rows.columns)
+        bucketed = rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
+        bucketed.write.parquet(self.path(table), partitionBy="bucket")
+        self._record_schema(table, rows.schema)
+        holders = [self.name if number in touched else name for number, name in enumerate(holders)]
+        hadoop.create_file(self.spark, f"{self.path(table)}/{BUCKETS_FILE}", json.dumps(holders))
+
     def write(
         self,
         table: str,
@@ -82,10 +118,9 @@ class Version:
     ) -> None:
         """Write a table, with a subfolder for each value of the partition columns."""
         rows.write.partitionBy(list(partition_by)).save(self.path(table), **file_format)
-        self.record_schema(table, rows.schema)
+        self._record_schema(table, rows.schema)
 
-    def record_schema(self, table: str, schema: StructType) -> None:
-        """Note a table's schema. Needed for one that was written by other means than `write`."""
+    def _record_schema(self, table: str, schema: StructType) -> None:
         hadoop.create_file(self.spark, f"{self.path(table)}/{SCHEMA_FILE}", schema.json())
 
     def write_all(self, **tables: DataFrame | Stored) -> None:

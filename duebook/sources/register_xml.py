@@ -1,8 +1,8 @@
 """Business-register XML, cut into one piece of text per `ABR` record.
 
-Spark's XML source loses the rest of a file after a malformed record. Cutting at every record's
-start tag first confines the damage to that record. The cut is textual, so it assumes that `<ABR`
-occurs neither in comments or CDATA nor at the start of another tag inside a record.
+Spark's XML source loses the rest of a file after a malformed record. Cutting out the records first
+confines the damage to that record. Tables and folders share one cutter, which takes only whole
+`ABR` tags outside comments, CDATA sections and processing instructions.
 """
 
 from __future__ import annotations
@@ -14,24 +14,29 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.functions.xml import OPAQUE
 from duebook.plans.keyed import union_all
-from duebook.plans.lineage import spread
+from duebook.plans.lineage import evaluate_once, spread
 from duebook.plans.parallel import run_each
 from duebook.sources import hadoop
-from duebook.sources.folders import FileIdRule, hash_of_path, list_folder, source_path
+from duebook.sources.folders import FileIdRule, hash_of_path, list_folder
+from duebook.sources.xml_blocks import read_blocks
 
-RECORD_START = "<ABR"
+RECORD_TAG = "ABR"
 
 # A file in a table is parsed in runs of this many records, each of which can go to another task.
 RECORDS_PER_RUN = 500
 
+# A record runs to its end tag. A damaged one stops before the next record, or with the text.
+_CONTENT = rf"(?:[^<]++|{OPAQUE}|<(?!{RECORD_TAG}[\s/>]|/{RECORD_TAG}\s*>))*+"
+_RECORD = rf"<{RECORD_TAG}(?=[\s/>])(?:[^<>]*/>|{_CONTENT}(?:</{RECORD_TAG}\s*>)?)"
+
 
 class RegisterFiles(NamedTuple):
     """Register files and their content.
 
-    `files` has `file_id`, `path` and `size` in bytes, null if unknown. `pieces` has `file_id`,
-    `record` (null for text before the first record) and the `bytes_read` as text. A file whose
-    pieces do not add up to its size could not be read in full.
+    `files` has `file_id`, `path` and `encoding`, which is null for text from a table. `pieces` has
+    `file_id` and `record`. A null record stands for a file, or part of one, that could not be read.
     """
 
     files: DataFrame
@@ -42,58 +47,35 @@ def _is_xml_file() -> Column:
     return F.col("path").rlike(r"(?i)\.xml\z")
 
 
-def _record(text: Column) -> Column:
-    """The record that starts at a cut, without whatever follows its end tag."""
-    after_record_end = r"(?s)(\A<ABR[^<>]*/>|</ABR\s*>).*"
-    return F.regexp_replace(F.concat(F.lit(RECORD_START), text), after_record_end, "$1")
-
-
-def _bytes_with_cut(text: Column) -> Column:
-    return F.octet_length(text) + len(RECORD_START)
+def _records(body: str) -> Column:
+    found = F.array_remove(F.regexp_extract_all(body, F.lit(f"{OPAQUE}|({_RECORD})"), 1), "")
+    return F.coalesce(found, F.array(F.lit(None)))
 
 
 def from_table(files: DataFrame) -> RegisterFiles:
     """The `.xml` files of a file table. Large files are spread over tasks before parsing."""
     xml_files = files.where(_is_xml_file())
-    cut = F.posexplode(F.split("body", rf"{RECORD_START}(?=[\s/>])")).alias("position", "text")
+    cut = F.posexplode(_records("body")).alias("position", "record")
     runs = xml_files.select("file_id", cut).withColumn(
         "run", F.floor(F.col("position") / RECORDS_PER_RUN)
     )
     return RegisterFiles(
-        xml_files.select("file_id", "path", F.octet_length("body").alias("size")),
-        spread(runs, "file_id", "run").select(
-            "file_id",
-            F.when(F.col("position") > 0, _record(F.col("text"))).alias("record"),
-            _bytes_with_cut(F.col("text")).alias("bytes_read"),
-        ),
+        xml_files.select("file_id", "path", F.lit(None).cast("string").alias("encoding")),
+        spread(runs, "file_id", "run").select("file_id", "record"),
     )
 
 
 def _from_folder(spark: SparkSession, folder: str, file_id: FileIdRule) -> RegisterFiles:
-    def named(path: Column) -> Column:
-        return F.concat(F.lit(f"{posixpath.basename(folder)}/"), path)
-
     listed = list_folder(spark, folder).where(_is_xml_file() & ~F.col("is_dir"))
-    pieces = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True).text(
-        hadoop.literal_glob(folder),
-        lineSep=RECORD_START,
-        pathGlobFilter="*.[xX][mM][lL]",
-        recursiveFileLookup=True,
-    )
-    text, path = F.col("value"), named(F.col("path"))
-    # Text that followed a cut goes on with the rest of a start tag, and is never the whole file.
-    is_record = text.rlike(r"\A(?!\s+<)[\s/>]") & (
-        F.octet_length(text) < F.col("_metadata.file_size")
-    )
-    # NUL is illegal in XML, so a record with undecodable bytes is set aside, not silently mended.
-    marked = F.replace(F.make_valid_utf8(text), F.lit("\N{REPLACEMENT CHARACTER}"), F.lit("\0"))
-    decoded = F.coalesce(F.try_validate_utf8(text), marked)
+    files, blocks = read_blocks(listed, folder, RECORD_TAG)
+    path = F.concat(F.lit(f"{posixpath.basename(folder)}/"), "path")
+    # Undecodable bytes inside a record damage just that record. Elsewhere they may hide records.
+    accounted_for = F.col("decoded") | F.exists("records", lambda record: record.contains("\0"))
+    records = F.when(~accounted_for, F.array_append("records", None)).otherwise(F.col("records"))
     return RegisterFiles(
-        listed.select(file_id(path).alias("file_id"), path.alias("path"), "size"),
-        pieces.select(
-            file_id(named(source_path(spark, folder))).alias("file_id"),
-            F.when(is_record, _record(decoded)).alias("record"),
-            F.when(is_record | F.is_valid_utf8(text), _bytes_with_cut(text)).alias("bytes_read"),
+        files.select(file_id(path).alias("file_id"), path.alias("path"), "encoding"),
+        evaluate_once(blocks, records=_records("body"), file_id=file_id(path)).select(
+            "file_id", F.explode(records).alias("record")
         ),
     )
 
@@ -103,7 +85,8 @@ def from_folders(
 ) -> RegisterFiles:
     """The `.xml` files below some folders. Each path starts with the name of its folder.
 
-    Files are read in splits, so one of any size is shared among tasks without a shuffle.
+    A file is decoded as its byte-order mark or XML declaration says, and otherwise as UTF-8. It is
+    read in splits, so one of any size is shared among tasks and its text is never shuffled.
     """
     locations = [hadoop.qualified(spark, folder) for folder in folders]
     if len({posixpath.basename(location) for location in locations}) < len(locations):

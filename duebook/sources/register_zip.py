@@ -21,11 +21,10 @@ from pyspark.sql import functions as F
 from duebook.plans.lineage import spread
 from duebook.plans.tasks import flat_map, ship_with_tasks
 from duebook.sources.folders import FileIdRule, hash_of_path, list_folder, locate
+from duebook.sources.register_xml import RECORD_TAG
 
 ship_with_tasks(__name__)
 
-RECORD_TAG = "ABR"
-
 # Where each output column is found in a record.
 FIELD_PATHS = {
     "abn": "ABN",

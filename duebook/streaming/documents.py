@@ -1,4 +1,7 @@
-"""Streams over landing folders of JSON files: directory pages and invoice documents."""
+"""Streams over landing folders of JSON files: directory pages and invoice documents.
+
+See `runner.publish_files` for how new files are found, with or without `manifests`.
+"""
 
 from __future__ import annotations
 
@@ -21,6 +24,7 @@ def ingest_participants(
     scheme: str = ABN_SCHEME,
     file_id: FileIdRule = hash_of_path,
     files_per_batch: int = DOCUMENTS_PER_BATCH,
+    manifests: str | None = None,
 ) -> Output:
     """Append newly landed directory pages to the CSV table `participants`.
 
@@ -35,7 +39,7 @@ def ingest_participants(
         )
 
     output = Output(spark, out)
-    publish_files(landing, output, write, file_id, files_per_batch)
+    publish_files(landing, output, write, file_id, files_per_batch, manifests)
     return output
 
 
@@ -51,6 +55,7 @@ def enrich_invoices(
     tax_codes: tax.TaxCodes = tax.TAX_CODES,
     file_id: FileIdRule = hash_of_path,
     files_per_batch: int = DOCUMENTS_PER_BATCH,
+    manifests: str | None = None,
 ) -> Output:
     """Append each newly landed invoice document to the table `documents`.
 
@@ -63,5 +68,5 @@ def enrich_invoices(
         version.write("documents", documents)
 
     output = Output(spark, out)
-    publish_files(landing, output, write, file_id, files_per_batch)
+    publish_files(landing, output, write, file_id, files_per_batch, manifests)
     return output

@@ -7,28 +7,32 @@ same output folder, so that the two cannot drift apart.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from duebook.plans.lineage import materialize
 from duebook.sources import hadoop
-from duebook.sources.folders import FileIdRule, list_folder, source_path
-from duebook.sources.outputs import Output, Version, read_versions
+from duebook.sources.folders import FileIdRule, list_folder, read_files
+from duebook.sources.outputs import Output, Version
 
 BatchWriter = Callable[[DataFrame, Version], None]
 
-# The most files in one micro-batch. A run takes as many batches as it needs.
-DOCUMENTS_PER_BATCH = 20_000
+# About how many files make one batch. A run takes as many batches as it needs.
+DOCUMENTS_PER_BATCH = 1_000_000
 PARQUET_FILES_PER_BATCH = 1_000
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_EMPTY_FILES = "empty_files"
+_MANIFESTS_PER_BATCH = 10_000
+_DOCUMENTS_PER_TASK = 500
+_HANDLED = "handled_files"
 
 
 def _arrivals(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    # By default Spark ignores files that are a week older than the newest one that it has seen.
+    # By default Spark ignores files that are a week older than the newest one that it has seen. It
+    # remembers each file that it reads, so it is given only manifests and files of many rows.
     return spark.readStream.options(
         recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
     )
@@ -41,6 +45,17 @@ def arriving_rows(
     return _arrivals(spark, files_per_batch).schema(schema).parquet(hadoop.literal_glob(landing))
 
 
+def _run_to_end(
+    stream: DataFrame, output: Output, handle: Callable[[DataFrame, int], None], output_mode: str
+) -> None:
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    query = writer.trigger(availableNow=True).start(checkpointLocation=f"{output.root}/checkpoint")
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
 def publish_batches(
     stream: DataFrame, output: Output, write: BatchWriter, output_mode: str = "append"
 ) -> None:
@@ -55,48 +70,49 @@ def publish_batches(
         with output.new_version(label) as version:
             write(batch, version)
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish)
-    query = writer.trigger(availableNow=True).start(checkpointLocation=f"{output.root}/checkpoint")
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def _publish_empty_files(
-    landing: str, output: Output, write: BatchWriter, file_id: FileIdRule
-) -> None:
-    """Hand over the new files of no bytes, which Spark's file source passes over in silence."""
-    empty = list_folder(output.spark, landing).where(
-        (F.col("size") == 0) & ~F.col("path").rlike("(^|/)[_.]")
-    )
-    earlier = [version for version in output.versions() if version.label == _EMPTY_FILES]
-    if earlier:
-        empty = empty.join(read_versions(earlier, _EMPTY_FILES), "path", "left_anti")
-    files = empty.select(file_id(F.col("path")).alias("file_id"), "path", F.lit("").alias("body"))
-    # A first run publishes even if nothing has landed, so that readers find empty tables.
-    if output.latest() is None or not files.isEmpty():
-        with output.new_version(_EMPTY_FILES) as version:
-            write(files, version)
-            version.write(_EMPTY_FILES, files.select("path"))
+    _run_to_end(stream, output, publish, output_mode)
 
 
 def publish_files(
-    landing: str, output: Output, write: BatchWriter, file_id: FileIdRule, files_per_batch: int
+    landing: str,
+    output: Output,
+    write: BatchWriter,
+    file_id: FileIdRule,
+    files_per_batch: int,
+    manifests: str | None = None,
 ) -> None:
     """Hand each text file that has landed to `write` once, as `file_id`, `path` and `body`.
 
-    A file must appear whole. Names that start with '_' or '.' are ignored, so a sender can write
-    under such a name and then rename.
+    `manifests` is a folder in which senders announce the files that they have landed, in text files
+    with one relative path to a line. It is read as a stream and the landing folder is never listed,
+    so a run's cost follows its new files. Without it, the executors list the whole folder.
+
+    The paths that were handled are a table, committed together with what `write` made of them. A
+    file must appear whole. A listing ignores names that start with '_' or '.', so a sender can
+    write under such a name and then rename.
     """
-    spark = output.spark
-    path = source_path(spark, landing)
-    reader = _arrivals(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    files = reader.load(hadoop.literal_glob(landing)).select(
-        file_id(path).alias("file_id"),
-        path.alias("path"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
-    )
-    # Small files make many small tasks, each of which would write a small file of its own.
-    publish_batches(files.coalesce(spark.sparkContext.defaultParallelism), output, write)
-    _publish_empty_files(landing, output, write, file_id)
+
+    def publish_new(paths: DataFrame, _batch_id: int = 0) -> None:
+        paths = paths.select("path").where(F.col("path") != "").distinct()
+        if output.latest():
+            paths = paths.join(output.read_appended(_HANDLED), "path", "left_anti")
+        new = materialize(paths)
+        count = new.count()
+        # A first run publishes even if nothing has landed, so that readers find empty tables.
+        batches = math.ceil(count / files_per_batch) or int(output.latest() is None)
+        for batch in range(batches):
+            share = new.where(F.pmod(F.xxhash64("path"), F.lit(batches)) == batch)
+            entries = share.repartition(count // (batches * _DOCUMENTS_PER_TASK) + 1, "path")
+            with output.new_version("files") as version:
+                files = read_files(entries.withColumn("is_dir", F.lit(False)), landing, file_id)
+                write(files.drop("is_dir"), version)
+                version.write(_HANDLED, share)
+
+    if manifests is None:
+        is_visible_file = ~F.col("is_dir") & ~F.col("path").rlike("(^|/)[_.]")
+        publish_new(list_folder(output.spark, landing).where(is_visible_file))
+        return
+    announced = _arrivals(output.spark, _MANIFESTS_PER_BATCH).text(hadoop.literal_glob(manifests))
+    _run_to_end(announced.toDF("path"), output, publish_new, "append")
+    if output.latest() is None:
+        publish_new(output.spark.createDataFrame([], "path string"))

@@ -8,12 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.operators.selection import LOCAL_ZONE
-from duebook.operators.traffic import ATTEMPT_SALTS, daily_message_counts, failed_delivery_status
-from duebook.plans.keyed import replace_by_key
+from duebook.operators.traffic import attempt_totals, daily_message_counts, failed_delivery_status
+from duebook.plans.lineage import materialize
 from duebook.sources.outputs import Output, Version
 from duebook.sources.schemas import TABLES
 from duebook.streaming.runner import PARQUET_FILES_PER_BATCH, arriving_rows, publish_batches
 
+FAILURE_BUCKETS = 64
+
 
 def count_messages(
     spark: SparkSession,
@@ -41,22 +43,22 @@ def track_delivery_failures(
     deliveries: DataFrame,
     landing: str,
     out: str,
-    salts: int = ATTEMPT_SALTS,
+    buckets: int = FAILURE_BUCKETS,
     files_per_batch: int = PARQUET_FILES_PER_BATCH,
 ) -> Output:
     """Keep the table `failed_deliveries` current as Parquet files of attempts land.
 
-    The state holds the attempt ids of failed deliveries, so a repeated row never counts twice.
-    The attempts of one delivery are shared among `salts` tasks.
+    The state holds the attempt ids, so a repeated row never counts twice. Attempts are summed up
+    before they meet their deliveries, so a stuck delivery is one row like any other. A batch writes
+    only those of the table's `buckets` in which a delivery changed.
     """
     output = Output(deliveries.sparkSession, out)
 
     def upsert(changed: DataFrame, version: Version) -> None:
-        if version.previous:
-            stored = version.previous.read("failed_deliveries")
-            changed = replace_by_key(stored, changed, ["delivery_id"]).drop("action")
-        version.write("failed_deliveries", changed)
+        # A join may skip one side if the other is empty, and the state must be computed regardless.
+        status = failed_delivery_status(materialize(changed), deliveries)
+        version.upsert("failed_deliveries", status, ["delivery_id"], buckets)
 
     attempts = arriving_rows(output.spark, landing, TABLES["delivery_attempts"], files_per_batch)
-    publish_batches(failed_delivery_status(attempts, deliveries, salts), output, upsert, "update")
+    publish_batches(attempt_totals(attempts), output, upsert, "update")
     return output

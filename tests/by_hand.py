@@ -48,9 +48,12 @@ def flatten(text: str) -> dict | None:
     """The flat values of the record with which the text starts, or None if it is damaged."""
     whole = re.match(r"<ABR[^<>]*/>|.*?</ABR\s*>", text, re.DOTALL)
     try:
-        root = ElementTree.fromstring(whole[0] if whole else "")
+        return _values(ElementTree.fromstring(whole[0] if whole else ""))
     except ElementTree.ParseError:
         return None
+
+
+def _values(root: ElementTree.Element) -> dict:
     values = dict.fromkeys(REGISTER_COLUMNS)
     for column, (path, part) in REGISTER_COLUMNS.items():
         for element in root.findall(path)[:1]:
@@ -61,7 +64,11 @@ def flatten(text: str) -> dict | None:
 
 
 def records_in(body: str | None) -> list[dict | None]:
-    return [flatten(text) for text in re.split(r"(?=<ABR[\s/>])", body or "")[1:]]
+    """A well-formed file is parsed as a whole. Only a damaged one is cut at its start tags."""
+    try:
+        return [_values(element) for element in ElementTree.fromstring(body or "").iter("ABR")]
+    except ElementTree.ParseError:
+        return [flatten(text) for text in re.split(r"(?=<ABR[\s/>])", body or "")[1:]]
 
 
 def record_counts(body: str | None) -> tuple[int, int]:

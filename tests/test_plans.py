@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from duebook.plans.joins import join_summary, left_join_children, salted_join
+from duebook.plans.joins import join_summary, left_join_children
 from duebook.queries import standard_queries
 from tests.support import bag, executed_plan
 
@@ -60,11 +60,8 @@ def test_a_parent_with_very_many_children_is_split(spark, as_if_large, facts):
     assert bag(splittable) == bag(plain)
 
 
-def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, as_if_large, configure, facts):
-    configure({"spark.sql.adaptive.enabled": "false"})
-    joined = salted_join(facts, spark.range(1000).toDF("key"), "key", spread_by="id", salts=16)
-    assert joined.count() == facts.count()
-    assert joined.where("key = 0").select(F.spark_partition_id()).distinct().count() > 8
+def test_only_tables_with_a_spec_are_scanned(plan_of):
+    assert re.search(r"PushedFilters: [^\n]*In\(table_name", plan_of("migrate_rows"))
 
 
 def test_the_time_window_and_state_reach_the_scan_and_unused_columns_do_not(plan_of):

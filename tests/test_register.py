@@ -151,6 +151,51 @@ def test_one_large_file_is_read_in_splits_without_losing_a_record(spark, tmp_pat
     assert register.file_report(parsed, files).first().status == "ok"
 
 
+def named(name):
+    return f"<ABR><BusinessName><OrganisationName>{name}</OrganisationName></BusinessName></ABR>"
+
+
+TRICKY_FILE = extract(
+    *(
+        "<!-- <ABR><ABN>1</ABN></ABR> --><?note <ABR/> ?>",
+        named("<![CDATA[a <ABR> b </ABR> <!-- <ABN> c]]> é<!-- ]]> -->d"),
+        "<ABR><ABN>4</ABN><ABRNote>x</ABRNote></ABR>",
+        '<ABR><ABN status="ACT">  </ABN><ASICNumber>&#9;</ASICNumber></ABR >',
+        "<ABR><ABN>1<!--c-->3<?p?><![CDATA[5]]></ABN><ASICNumber/> </ABR>",
+        f"<!-- {business(6) * 9} -->",
+    )
+    * 5
+)
+
+
+def test_tables_and_split_files_agree_with_a_real_parser(spark, frame, tmp_path, configure):
+    expected = by_hand.records_in(TRICKY_FILE)
+    assert [record["abn"] for record in expected] == [None, "4", "  ", "135"] * 5
+    configure({"spark.sql.files.maxPartitionBytes": "257"})
+    folder = write_files(tmp_path, {"1.xml": TRICKY_FILE, "2.xml": TRICKY_FILE.encode("utf-16")})
+    from_folder = register_xml.from_folders(spark, [folder], number_in_name)
+    for _, pieces in (from_folder, in_table(frame, dict.fromkeys((1, 2), TRICKY_FILE))):
+        found = register.flat_records(register.parse_records(pieces))
+        assert bag(found) == bag({"file_id": n, **record} for n in (1, 2) for record in expected)
+
+
+def test_each_file_is_decoded_by_its_own_declaration(spark, tmp_path, out):
+    def declared(encoding, codec=None):
+        text = f"<?xml version='1.0' encoding='{encoding}'?><R>{named('Café')}</R>"
+        return text.encode(codec or encoding)
+
+    readable = ["iso-8859-1", "windows-1252", "UTF-8", "UTF-16", "UTF-32"]
+    contents = [
+        *map(declared, readable), declared("UTF-16", "utf-16-be"), declared("nope", "utf-8")
+    ]
+    folder = write_files(tmp_path / "in", {f"{n}.xml": body for n, body in enumerate(contents)})
+    done = jobs.decode_register(register_xml.from_folders(spark, [folder], number_in_name), out)
+    names = by_key(done.read("records"), "file_id", "business_names")
+    assert names == dict.fromkeys(range(6), "Café")
+    outcomes = [*((name.upper(), "ok") for name in [*readable, "UTF-16"]), ("NOPE", "error")]
+    assert by_key(done.read("report"), "file_id", "encoding", "status") == dict(enumerate(outcomes))
+
+
 def test_a_rerun_replaces_only_the_files_that_it_reads(spark, frame, out):
     first = {key: extract(business(key)) for key in (1, 2, 3)}
     jobs.export_register(in_table(frame, first), out)

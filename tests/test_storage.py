@@ -4,15 +4,22 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyarrow import fs
 from pyspark.errors import PythonException
 
-from duebook.plans.lineage import CHECKPOINT_SETTING, materialize, shared_folder, work_folder
+from duebook.plans.lineage import (
+    CHECKPOINT_SETTING,
+    materialize,
+    scratch_tables,
+    shared_folder,
+    work_folder,
+)
 from duebook.plans.tasks import BATCH_ROWS, flat_map
 from duebook.session import prepare
-from duebook.sources.folders import read_folder, write_csv_by_key, write_folder
+from duebook.sources.folders import list_folder, read_folder, write_file, write_folder
 from duebook.sources.formats import CSV
 from duebook.sources.outputs import ConcurrentRunError, Output, Stored
-from tests.support import bag, by_key, read_files, stopped_at_commit
+from tests.support import bag, by_key, read_files, stopped_at_commit, write_files
 
 
 def test_readers_see_only_committed_versions(spark, tmp_path):
@@ -51,7 +58,7 @@ def test_partitioned_tables_keep_their_column_order_and_types_even_when_empty(sp
     assert version.read("empty").dtypes == rows.dtypes
 
 
-def test_csv_reads_back_to_the_same_values_from_either_writer(spark, out):
+def test_csv_reads_back_to_the_same_values_whole_or_by_key(spark, out):
     blanks, breaks = [" a ", " ", "\t"], ["a\nb", "a\r\nb", "\r"]
     marks = ["a,b", '"', '""', 'a"b', "\\", '\\"', "#a"]
     texts = [*blanks, *breaks, *marks, "印刷", "007", "null", None]
@@ -59,8 +66,7 @@ def test_csv_reads_back_to_the_same_values_from_either_writer(spark, out):
     rows = spark.createDataFrame(values, ["a", "b", "key"])
     with Output(spark, out).new_version() as version:
         version.write("whole", rows, CSV)
-        write_csv_by_key(rows.coalesce(2), version.path("by_key"), "key")
-        version.record_schema("by_key", rows.schema)
+        version.write("by_key", rows, CSV, partition_by=["key"])
     assert bag(version.read("whole", CSV)) == bag(version.read("by_key", CSV)) == bag(values)
 
 
@@ -71,6 +77,48 @@ def test_a_folder_reads_back_as_it_was_written(spark, out):
     assert by_key(read_folder(spark, out), "path", "body") == {**files, "_hidden": None}
 
 
+def test_a_second_attempt_that_dies_halfway_leaves_the_file_whole(tmp_path):
+    def die_halfway(path, **_):
+        Path(path).write_bytes(b"<req")
+        raise OSError("planned stop")
+
+    target, dying = str(tmp_path / "request.xml"), Mock(wraps=fs.LocalFileSystem())
+    dying.open_output_stream = die_halfway
+    write_file(fs.LocalFileSystem(), target, b"<request/>")
+    with pytest.raises(OSError, match="planned stop"):
+        write_file(dying, target, b"<request/>")
+    assert read_files(tmp_path) == {"request.xml": "<request/>"}
+
+
+def test_a_tree_under_one_top_folder_is_listed_by_several_tasks(spark, tmp_path):
+    files = {f"top/only/{n}/deeper/{n}.txt": "x" for n in range(40)}
+    listed = list_folder(spark, write_files(tmp_path, files), entries_per_walk=5)
+    assert bag(listed, "path") == bag((str(p.relative_to(tmp_path)),) for p in tmp_path.rglob("*"))
+    assert listed.where("NOT is_dir").selectExpr("input_file_name()").distinct().count() > 3
+
+
+def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, out):
+    def upsert(*rows):
+        with Output(spark, out).new_version() as version:
+            version.upsert("t", spark.createDataFrame(rows, "id long, value string"), ["id"], 8)
+        return version
+
+    assert upsert().read("t").collect() == []
+    upsert(*((n, "old") for n in range(50)))
+    version = upsert((7, "new"))
+    assert len(list(Path(version.path("t")).glob("bucket=*"))) == 1
+    assert by_key(version.read("t"), "id", "value") == dict.fromkeys(range(50), "old") | {7: "new"}
+
+
+def test_scratch_tables_go_with_their_block_and_nothing_else_does(spark):
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    before = set(shared.iterdir())
+    with scratch_tables(spark) as keep:
+        result = materialize(keep(spark.range(3)))
+    assert len(set(shared.iterdir()) ^ before) == 1
+    assert result.count() == 3
+
+
 def test_a_path_cannot_lead_out_of_the_output_folder(spark, tmp_path, out):
     with pytest.raises(PythonException, match="leads out"):
         write_folder(spark.createDataFrame([("a/../../escape", "x")], ["path", "body"]), out)
@@ -91,7 +139,7 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert set(shared.glob("scratch-*")) - before and kept.count() == 3
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://localhost:7077"])
+@pytest.mark.parametrize("master", ["yarn", "spark://localhost:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from duebook.streaming import documents, escalation, traffic
+from duebook.streaming import documents, escalation, runner, traffic
 from tests.support import arrow_table, bag, by_key, stopped_at_commit, write_files
 
 
@@ -79,6 +79,28 @@ def test_good_and_failed_documents_share_one_output(spark, landing, out):
     }
 
 
+def test_announced_files_are_handled_once_without_listing_the_landing(
+    spark, landing, tmp_path, out, monkeypatch
+):
+    def run():
+        return documents.enrich_invoices(spark, str(landing), out, manifests=manifests)
+
+    monkeypatch.delattr(runner, "list_folder")
+    manifests = write_files(tmp_path / "manifests", {})
+    assert run().read_appended("documents").collect() == []
+    write_files(tmp_path, {"outside.json": "{}"})
+    write_files(landing, {"a/1.json": "{}", "a/2.json": "", "b/3.json": "{}", "silent.json": "{}"})
+    write_files(tmp_path / "manifests", {"first": "a/1.json\na/2.json\n\na/1.json"})
+    run()
+    write_files(tmp_path / "manifests", {"second": "a/2.json\nb/3.json\n../outside.json"})
+    assert by_key(run_with_two_stops(run).read_appended("documents"), "path", "status") == {
+        "a/1.json": "ok",
+        "a/2.json": "error",
+        "b/3.json": "ok",
+        "../outside.json": "error",
+    }
+
+
 def test_late_messages_are_counted_once(spark, landing, out):
     def run():
         return traffic.count_messages(spark, str(landing), out)
