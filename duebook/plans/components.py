@@ -8,14 +8,15 @@ place. Both ways give the same answer.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.plans.joins import join_summary
 from duebook.plans.keyed import union_all
 from duebook.plans.lineage import materialize
+from duebook.plans.parallel import run_each
 from duebook.plans.tasks import flat_map, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -71,40 +72,54 @@ def _with_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return edges
 
 
-def _lowest_labels(
-    edges: DataFrame, initial: Column, step: Callable[[Column], Column] = lambda label: label
-) -> DataFrame:
-    """Lower each node's `label` to `step` of its targets' labels until nothing changes."""
-    labels = _ends(edges).withColumns({"label": initial, "changed": F.lit(True)})
-    label, offer = F.col("label"), F.col("offer")
+def _walk(edges: DataFrame) -> DataFrame:
+    """For each node, the `lowest` node that it reaches and the `length` of its longest walk.
+
+    A node is `endless` if it reaches a cycle. Each node also learns from the `far` end of the
+    longest walk that it knows, which doubles that walk in every pass. So the passes over a chain
+    grow with the logarithm of its length.
+    """
+    most_edges = edges.groupBy("graph").count().agg(F.max("count")).first()[0] or 0
+    node, lowest, length = F.col("node"), F.col("lowest"), F.col("length")
+    known = _ends(edges).withColumns({"lowest": node, "far": node, "length": F.lit(0).cast("long")})
     while True:
-        news = labels.where("changed").select("graph", F.col("node").alias("target"), "label")
+        shortcuts = known.where(length > 1).select("graph", "node", "far", "length")
+        steps = edges.select("graph", "source", "target", F.lit(1).alias("step")).union(shortcuts)
+        offered = F.least(F.col("step") + length, F.lit(most_edges + 1)).alias("length")
         offers = (
-            join_summary(edges, news, ["graph", "target"])
+            join_summary(steps, known.withColumnRenamed("node", "target"), ["graph", "target"])
             .groupBy("graph", F.col("source").alias("node"))
-            .agg(F.min(step(label)).alias("offer"))
+            .agg(F.min(lowest).alias("offer"), F.max(F.struct(offered, "far")).alias("walk"))
         )
-        labels = materialize(
-            labels.join(offers, _NODE, "left").select(
-                *_NODE, F.least(label, offer).alias("label"), (offer < label).alias("changed")
+        longer = F.col("walk.length") > length
+        known = materialize(
+            known.join(offers, _NODE, "left").select(
+                *_NODE,
+                F.least(lowest, "offer").alias("lowest"),
+                F.when(longer, F.col("walk.far")).otherwise(F.col("far")).alias("far"),
+                F.greatest(length, "walk.length").alias("length"),
+                (longer | (F.col("offer") < lowest)).alias("changed"),
             )
         )
-        if labels.where("changed").isEmpty():
-            return labels.drop("changed")
+        if known.where("changed").isEmpty():
+            return known.select(*_NODE, lowest, length, (length > most_edges).alias("endless"))
 
 
 def _components_by_joins(edges: DataFrame) -> DataFrame:
     """Label each node with the lowest node of its component, by forward-backward colouring.
 
     Each node learns the lowest node that it reaches and the lowest that reaches it. Where the two
-    agree they name its component. An edge between nodes that differ in either lies on no cycle, so
-    it is cut before the next pass.
+    agree they name its component. A node whose walks end in either direction lies on no cycle, and
+    neither does an edge between nodes of different colours, so both are cut before the next pass.
     """
     found = [_ends(edges).withColumn("label", F.col("node"))]
     while not edges.isEmpty():
         reverse = edges.select("graph", "target", "source").toDF("graph", "source", "target")
-        ahead = _lowest_labels(edges, F.col("node")).withColumnRenamed("label", "ahead")
-        behind = _lowest_labels(reverse, F.col("node")).withColumnRenamed("label", "behind")
+        both_ways = run_each(edges.sparkSession, _walk, [edges, reverse])
+        ahead, behind = (
+            walks.where("endless").select(*_NODE, F.col("lowest").alias(name))
+            for name, walks in zip(("ahead", "behind"), both_ways)
+        )
         colours, agree = ahead.join(behind, _NODE), F.col("ahead") == F.col("behind")
         found.append(colours.where(agree).select(*_NODE, F.col("ahead").alias("label")))
         undecided = colours.where(~agree).withColumn("label", F.struct("ahead", "behind"))
@@ -122,9 +137,8 @@ def _solve_by_joins(edges: DataFrame) -> DataFrame:
         .where(F.col("source") != F.col("target"))
         .distinct()
     )
-    # The longest path is the lowest sum when every edge counts minus one.
-    depths = _lowest_labels(between, F.lit(0), lambda label: label - 1).select(
-        "graph", F.col("node").alias("component"), (-F.col("label")).alias("depth")
+    depths = _walk(between).select(
+        "graph", F.col("node").alias("component"), F.col("length").cast("int").alias("depth")
     )
     nodes = components.withColumnRenamed("label", "component")
     return join_summary(nodes, depths, ["graph", "component"], "left").fillna({"depth": 0})

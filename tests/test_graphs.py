@@ -2,9 +2,11 @@ from __future__ import annotations
 
 import random
 from functools import cache
+from unittest.mock import Mock
 
 import pytest
 
+from duebook.plans import components
 from duebook.plans.ancestors import nearest_marked
 from duebook.plans.components import layered_components
 from tests.support import bag
@@ -67,3 +69,12 @@ def test_components_and_depths_equal_those_from_full_reachability(spark, limit):
 def test_a_very_long_chain_needs_no_deep_recursion(spark):
     chain = spark.range(5000).selectExpr("'g' graph", "string(id + 1) source", "string(id) target")
     assert all(row.depth == int(row.node) for row in layered_components(chain).collect())
+
+
+def test_joins_solve_a_long_chain_in_logarithmically_many_passes(spark, monkeypatch):
+    monkeypatch.setattr(components, "materialize", Mock(wraps=components.materialize))
+    nodes = list(map(str, random.Random(2).sample(range(1001), 1001)))
+    edges = [("g", source, target) for source, target in zip(nodes[1:], nodes)]
+    found = layered_components(spark.createDataFrame(edges, ["graph", "source", "target"]), 0)
+    assert bag(found) == bag(("g", node, node, depth) for depth, node in enumerate(nodes))
+    assert components.materialize.call_count < 45
