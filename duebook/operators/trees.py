@@ -133,3 +133,10 @@ def corpus_path_rename(tree: DataFrame, renames: Renames) -> DataFrame:
 
     new_names = F.transform(F.split("path", "/"), renamed)
     return tree.withColumn("new_path", F.array_join(new_names, "/"))
+
+
+def with_name_clashes(renamed: DataFrame) -> DataFrame:
+    """Add `clashes` to `corpus_path_rename`: whether another entry ends up at the same path."""
+    crowded = renamed.groupBy("new_path").count().where(F.col("count") > 1)
+    flagged = join_summary(renamed, crowded, "new_path", "left")
+    return flagged.select(*renamed.columns, F.col("count").isNotNull().alias("clashes"))

@@ -40,3 +40,9 @@ def corpus_path_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     """The path that every file and folder of the old tree gets under the product's new name."""
     renamed = trees.corpus_path_rename(Tables(spark, data_dir).feed(OLD_TREE), REBRANDING)
     return renamed.select("file_id", "path", "is_dir", "new_path")
+
+
+def addon_path_rename(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new path of every add-on file and folder, and whether it clashes with another one."""
+    tree = Tables(spark, data_dir).read("addon_files").drop("body")
+    return trees.with_name_clashes(trees.corpus_path_rename(tree, REBRANDING))

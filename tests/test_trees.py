@@ -6,7 +6,7 @@ import pytest
 
 from duebook.jobs.trees import compare_trees, rebrand_corpus
 from duebook.operators import trees
-from duebook.queries.trees import REBRANDING, corpus_term_replace
+from duebook.queries.trees import REBRANDING, addon_path_rename, corpus_term_replace
 from duebook.sources.folders import list_folder, read_folder
 from tests.support import bag, by_key, feed_rows, read_files, write_files
 
@@ -92,3 +92,14 @@ def test_renaming_two_files_to_one_path_is_refused(frame, out):
     )
     with pytest.raises(ValueError, match="newerp7.py"):
         rebrand_corpus(tree, out, REBRANDING, rename_paths=True)
+
+
+def test_a_rename_onto_an_existing_twin_is_flagged(spark, tables):
+    paths = ["olderp/a_olderp.py", "newerp7/a_olderp.py", "olderp/b.py"]
+    files = [{"file_id": key, "path": path, "is_dir": False} for key, path in enumerate(paths)]
+    renamed = addon_path_rename(spark, tables(addon_files=files).folder)
+    assert by_key(renamed, "file_id", "new_path", "clashes") == {
+        0: ("newerp7/a_newerp7.py", True),
+        1: ("newerp7/a_newerp7.py", True),
+        2: ("newerp7/b.py", False),
+    }
