@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duebook.jobs.directory import archive_orphans, directory_of, reconcile_users
 from duebook.operators import directory
-from duebook.plans.lineage import work_folder
+from duebook.plans.lineage import materialize, work_folder
 from duebook.sources.tables import Tables
 
 
@@ -33,5 +33,5 @@ def orphan_owner_vouchers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vouchers waiting on an owner who has left, with the manager who could take them over."""
     tables = Tables(spark, data_dir)
     users, employees = tables.identities("user"), tables.identities("employee")
-    orphans = directory.find_orphans(users, directory_of(tables))
+    orphans = materialize(directory.find_orphans(users, directory_of(tables)))
     return directory.orphan_owner_vouchers(tables.vouchers, users, employees, orphans)
