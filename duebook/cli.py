@@ -29,8 +29,9 @@ from duebook.jobs import (
     upgrade,
     workflow,
 )
+from duebook.operators.lookups import Lookup, record_lookup
 from duebook.operators.notices import DEFAULT_TEMPLATE, NoticeTemplate
-from duebook.operators.records import NEW, OLD
+from duebook.operators.records import NEW, OLD, records_of
 from duebook.operators.selection import Selection
 from duebook.operators.supplier_invoice import DEFAULT_SETTINGS, RequestSettings
 from duebook.operators.trees import spellings
@@ -76,6 +77,11 @@ OPTIONS = {
     "folder": {"help": "folder of input files"},
     "folders": {"help": "folders of input files", "nargs": "+"},
     "landing": {"help": "folder in which files arrive"},
+    "manifests": {"help": "folder of text files that name the landed files, one to a line"},
+    "lookups": {
+        "help": 'JSON file such as {"a name": {"table": "t", "column": "c", "values": [1]}}',
+        "type": _json_file(lambda **named: [Lookup(name, **named[name]) for name in named]),
+    },
     "start": {"help": "start of the window", "type": datetime.fromisoformat},
     "end": {"help": "end of the window, not included", "type": datetime.fromisoformat},
     "as_of": {"help": "the moment that counts as now, in UTC", "type": datetime.fromisoformat},
@@ -168,6 +174,12 @@ def export_register(spark: SparkSession, folders: Sequence[str], out: str) -> Ve
     return register.export_register(register_xml.from_folders(spark, folders), out)
 
 
+@command
+def decode_register(spark: SparkSession, folders: Sequence[str], out: str) -> Version:
+    """Turn folders of business-register XML in mixed encodings into one UTF-8 table."""
+    return register.decode_register(register_xml.from_folders(spark, folders), out)
+
+
 @command
 def merge_register(spark: SparkSession, folders: Sequence[str], out: str) -> Version:
     """Merge folders of business-register XML into the table of current businesses."""
@@ -188,6 +200,14 @@ def export_invoices(
     return invoices.export_supplier_invoices(spark, folder, out, settings)
 
 
+@command
+def queue_invoices(
+    spark: SparkSession, data: str, out: str, settings: RequestSettings = DEFAULT_SETTINGS
+) -> Version:
+    """Queue one request for each landed invoice that no earlier run has handled."""
+    return invoices.queue_invoice_requests(Tables(spark, data).files("invoice"), out, settings)
+
+
 @command
 def escalate(
     spark: SparkSession,
@@ -308,9 +328,11 @@ def migrate(
 
 @command
 def load_migrated(
-    spark: SparkSession, migrated: str, db_id: str, destination: jdbc.Database, tables: Sequence[
-        str
-    ]
+    spark: SparkSession,
+    migrated: str,
+    db_id: str,
+    destination: jdbc.Database,
+    tables: Sequence[str],
 ) -> None:
     """Apply migrated tables, in the order given, to one live database."""
     for table in tables:
@@ -324,6 +346,21 @@ def migrate_by_catalog(spark: SparkSession, data: str, out: str, tables: Sequenc
     return migration.migrate_by_catalog(Tables(spark, data).dumps, out, tables)
 
 
+@command
+def upgrade_databases(spark: SparkSession, data: str, out: str) -> Version:
+    """Clean, rewrite and rekey the records of every old database in one run."""
+    return upgrade.upgrade_databases(Tables(spark, data).dumps, out)
+
+
+@command
+def look_up_records(
+    spark: SparkSession, data: str, lookups: Sequence[Lookup], out: str, side: str = OLD
+) -> Version:
+    """Publish the records that match a value, a list of values or a key inside a column."""
+    found = record_lookup(records_of(Tables(spark, data).dumps, side), lookups)
+    return Output(spark, out).publish(records=found)
+
+
 @command
 def rewrite_definitions(spark: SparkSession, data: str, out: str) -> Version:
     """Rewrite stored views and actions from tree to list."""
@@ -376,15 +413,19 @@ def rebrand(
 
 
 @command
-def ingest_participants(spark: SparkSession, landing: str, out: str) -> Version | None:
+def ingest_participants(
+    spark: SparkSession, landing: str, out: str, manifests: str | None = None
+) -> Version | None:
     """Append newly landed directory pages to the participant CSV."""
-    return documents.ingest_participants(spark, landing, out).latest()
+    return documents.ingest_participants(spark, landing, out, manifests=manifests).latest()
 
 
 @command
-def enrich_invoices(spark: SparkSession, landing: str, out: str) -> Version | None:
+def enrich_invoices(
+    spark: SparkSession, landing: str, out: str, manifests: str | None = None
+) -> Version | None:
     """Add tax codes to newly landed invoice documents."""
-    return documents.enrich_invoices(spark, landing, out).latest()
+    return documents.enrich_invoices(spark, landing, out, manifests=manifests).latest()
 
 
 @command
