@@ -8,12 +8,14 @@ An absent value is SQL null, and a JSON null is the text 'null'. Apart from `is_
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from duebook.functions.binding import let
+
 STRING = r'"(?:[^"\\]++|\\.)*+"'
 VALID_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
@@ -29,19 +31,47 @@ _SHALLOW = reduce(
     lambda inner, _: rf'[\[{{](?:[^"\[\]{{}}]++|{STRING}|{inner})*+[\]}}]', range(3), "(?!)"
 )
 _PIECE = rf'(?:[^"\[\]{{}},]++|{STRING}|{_SHALLOW})*+[\[\]{{}},]'
-# Part of a string's content that ends neither inside an escape nor between two surrogates.
+# One member of the usual kind of object, whose names have no escapes and whose values are shallow.
+_PLAIN_MEMBER = (
+    rf'\G\s*+[{{,]\s*+"([^"\\]*+)"\s*+:\s*+({STRING}|[-+.\w]++|{_SHALLOW})\s*+(\}}?)\s*+'
+)
+
+# Joins the pieces between the commas that lie outside all brackets.
+_REJOINED = """
+pieces -> aggregate(
+    transform(pieces, piece -> decode(right(piece, 1), ',', 0, '[', 1, '{', 1, -1)),
+    named_struct('seen', 0, 'depth', 0, 'cuts', array(0)),
+    (at, step) -> struct(
+        at.seen + 1,
+        at.depth + step,
+        if(step = 0 AND at.depth = 0, array_append(at.cuts, at.seen + 1), at.cuts)
+    ),
+    at -> transform(
+        slice(at.cuts, 2, size(at.cuts)),
+        (cut, n) -> array_join(slice(pieces, at.cuts[n] + 1, cut - at.cuts[n]), '')
+    )
+)
+"""
+
+# A long string is decoded in parts, which end neither inside an escape nor between two surrogates.
 _STRING_PART = r"(?:[^\\]{1,1000}+|\\u[dD][89abAB]..\\u....|\\u....|\\.){1,1000}+"
+_UNQUOTED = rf"""
+quoted -> CASE
+    WHEN NOT contains(quoted, '\\') THEN btrim(quoted, '"')
+    WHEN octet_length(quoted) <= {PARSER_SAFE_BYTES}
+        THEN from_json('[' || quoted || ']', 'array<string>')[0]
+    ELSE array_join(transform(
+        regexp_extract_all(substr(quoted, 2, length(quoted) - 2), r'{_STRING_PART}', 0),
+        part -> from_json('["' || part || '"]', 'array<string>')[0]
+    ), '')
+END
+"""
 
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with the value computed once however often it is mentioned."""
-    return F.transform(F.array(value), use)[0]
-
-
 def parse_whole(text: Column | str) -> Column:
     """The variant of a text that is exactly one JSON value and within the parser's limits.
 
@@ -69,45 +99,29 @@ def is_string(value: Column) -> Column:
     return value.startswith('"')
 
 
-def _rejoined(pieces: Column) -> Column:
-    """Join the pieces between the commas that lie outside all brackets."""
-
-    def advance(state: Column, piece: Column) -> Column:
-        mark, seen = F.right(piece, F.lit(1)), state["seen"] + 1
-        depth = state["depth"] + mark.isin("[", "{").cast("int") - mark.isin("]", "}").cast("int")
-        cuts = F.when((mark == ",") & (depth == 0), F.array_append(state["cuts"], seen))
-        return F.struct(seen, depth, F.coalesce(cuts, state["cuts"]))
-
-    def between(cuts: Column) -> Column:
-        return F.transform(
-            F.slice(cuts, 2, F.size(cuts)),
-            lambda end, n: F.array_join(F.slice(pieces, cuts[n] + 1, end - cuts[n]), ""),
-        )
-
-    start = F.expr("named_struct('seen', 0, 'depth', 0, 'cuts', array(0))")
-    return F.aggregate(pieces, start, advance, lambda state: between(state["cuts"]))
-
-
 def elements(container: Column | str) -> Column:
     """The source text of each element of an array."""
-
-    def whole(pieces: Column) -> Column:
-        is_shallow = F.forall(pieces, lambda piece: piece.endswith(","))
-        return F.when(is_shallow, pieces).otherwise(_rejoined(pieces))
-
     inside = F.concat(F.regexp_extract(container, r"(?s)[\[{](.*)[\]}]", 1), F.lit(","))
-    items = _let(F.regexp_extract_all(inside, F.lit(_PIECE), 0), whole)
+    items = let(F.regexp_extract_all(inside, F.lit(_PIECE), 0), _REJOINED)
     return F.array_remove(F.transform(items, lambda item: F.btrim(item, F.lit(f",{_BLANKS}"))), "")
 
 
 def members(value: Column | str) -> Column:
-    """The members of an object, in their order, as a map from name to source text."""
+    """The members of an object, in their order, as a map from name to source text.
+
+    Most objects take a single pass, which parts names and values by control characters, as valid
+    JSON holds none. If that pass does not reach the closing brace, the object is cut like an array.
+    """
 
     def entry(item: Column) -> Column:
         name = unquoted(F.regexp_extract(item, STRING, 0))
         return F.struct(name, F.regexp_replace(item, rf"\A{STRING}\s*+:\s*+", ""))
 
-    return F.map_from_entries(F.transform(elements(value), entry))
+    plain = let(
+        F.regexp_replace(value, _PLAIN_MEMBER, "$1\1$2\2$3"),
+        "s -> if(endswith(s, '\2}'), str_to_map(left(s, length(s) - 2), '\2', '\1'), NULL)",
+    )
+    return F.coalesce(plain, F.map_from_entries(F.transform(elements(value), entry)))
 
 
 def member(value: Column, name: str) -> Column:
@@ -116,16 +130,8 @@ def member(value: Column, name: str) -> Column:
 
 
 def unquoted(string: Column) -> Column:
-    """The text that a JSON string stands for. Escapes are decoded a bounded part at a time."""
-
-    def decoded(content: Column) -> Column:
-        parts = F.transform(
-            F.regexp_extract_all(content, F.lit(_STRING_PART), 0),
-            lambda part: F.from_json(F.concat(F.lit('["'), part, F.lit('"]')), "array<string>")[0],
-        )
-        return F.when(content.contains("\\"), F.array_join(parts, "")).otherwise(content)
-
-    return _let(string, lambda whole: decoded(F.substr(whole, F.lit(2), F.length(whole) - 2)))
+    """The text that a JSON string stands for."""
+    return let(string, _UNQUOTED)
 
 
 def quoted(text: Column | str) -> Column:
@@ -144,7 +150,11 @@ def text(value: Column) -> Column:
 
     tokens = F.regexp_extract_all(value, F.lit(rf'{STRING}|[^"\s]++'), 0)
     compact = F.array_join(F.transform(tokens, plain), "")
-    return F.when(is_string(value), unquoted(value)).when(value != "null", compact)
+    return (
+        F.when(is_string(value), unquoted(value))
+        .when(value.startswith("{") | value.startswith("["), compact)
+        .when(value != "null", value)
+    )
 
 
 def integer(value: Column) -> Column:

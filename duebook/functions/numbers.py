@@ -3,27 +3,40 @@
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from duebook.functions.binding import let
 
 # Sign, whole part, fraction and exponent. Beyond five digits, an exponent is not written out.
 _SCIENTIFIC = r"\A\s*(?:(-)|\+?)(?=\.?\d)(\d*+)\.?(\d*+)[eE]([-+]?0*\d{1,5})\s*\z"
 
+# Pads the digits with zeros on both sides, puts the point in, and drops what is not needed.
+_WITHOUT_EXPONENT = rf"""
+number -> CASE WHEN contains(lower(number), 'e') AND number RLIKE r'{_SCIENTIFIC}' THEN
+    transform(array(split(regexp_replace(number, r'{_SCIENTIFIC}', '$1 $2 $3 $4'), ' ')), part ->
+        part[0] || regexp_replace(
+            overlay(
+                '0' || repeat('0', -int(part[3])) || part[1] || part[2]
+                    || repeat('0', int(part[3]) - length(part[2])),
+                '.', length(part[1]) + greatest(int(part[3]), 0) + 2, 0
+            ),
+            r'\A0+(?=\d)|\.\z', ''
+        )
+    )[0]
+ELSE number END
+"""
 
-def without_exponent(number: Column) -> Column:
-    """A number in scientific notation written out with the same digits. Other texts stay."""
+# Only the first decimal matters, and cutting off the others keeps a cast from rounding twice.
+_ROUNDED = r"""
+number -> coalesce(
+    string(round(try_cast(regexp_replace(number, r'(\.\d)\d+', '$1') AS decimal(38, 1)))),
+    regexp_substr(trim(number), r'\A[-+]?\d++(?:[.\d]*[eE]\+?\d++)?(?=\.?\d*\z)')
+)
+"""
 
-    def written_out(parts: Column) -> Column:
-        sign, whole, fraction, exponent = parts[0], parts[1], parts[2], parts[3].cast("int")
-        zero = F.lit("0")
-        after = F.repeat(zero, exponent - F.length(fraction))
-        digits = F.concat(zero, F.repeat(zero, -exponent), whole, fraction, after)
-        point = F.length(whole) + F.greatest(exponent, F.lit(0)) + 2
-        padded = F.overlay(digits, F.lit("."), point, 0)
-        return F.concat(sign, F.regexp_replace(padded, r"\A0+(?=\d)|\.\z", ""))
 
-    parts = F.split(F.regexp_replace(number, _SCIENTIFIC, "$1 $2 $3 $4"), " ")
-    spelled = F.transform(F.array(parts), written_out)[0]
-    return F.when(number.rlike(_SCIENTIFIC), spelled).otherwise(number)
+def without_exponent(number: Column) -> Column:
+    """A number in scientific notation written out with the same digits. Other texts stay."""
+    return let(number, _WITHOUT_EXPONENT)
 
 
 def whole_number(number: Column) -> Column:
@@ -31,13 +44,4 @@ def whole_number(number: Column) -> Column:
 
     One of more than 37 digits is not rounded, but only loses its fraction.
     """
-
-    def rounded(tenths: Column) -> Column:
-        exact = F.round(tenths.try_cast("decimal(38,1)")).cast("string")
-        too_large = F.regexp_extract(
-            tenths, r"\A\s*\+?(-?\d++(?:[.\d]*[eE]\+?\d+)?)(\.\d?)?\s*\z", 1
-        )
-        return F.coalesce(exact, F.when(too_large != "", too_large))
-
-    tenths = F.regexp_replace(without_exponent(number), r"(\.\d)\d+", "$1")
-    return F.transform(F.array(tenths), rounded)[0]
+    return let(without_exponent(number), _ROUNDED)

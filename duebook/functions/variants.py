@@ -12,64 +12,56 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from duebook.functions import json_text as J
+from duebook.functions.binding import let
 
 # In a long text, a string beyond this length is lifted out, and a stand-in names its place.
 _LIFTED_BYTES = 200
 _STAND_IN = "\0"
 _STAND_IN_JSON = r'"\u0000'
 
-# Finds the numbers that a variant would hold as doubles: with an exponent, or of over 38 digits.
-_INEXACT = r"\d(?:[eE][-+]?\d++|[\d.]{37}\d)(?![^\s,\]}])"
-
-
-def _tokens(json_text: Column) -> Column:
-    return F.regexp_extract_all(json_text, F.lit(rf'(?s){J.STRING}|[-+.\w]++|[^-+.\w"]++|".*+'), 0)
-
-
-def _is_lifted(token: Column) -> Column:
-    wanted = (F.octet_length(token) > _LIFTED_BYTES) | token.startswith(_STAND_IN_JSON)
-    return wanted & token.rlike(rf"\A{J.VALID_STRING}\z")
-
-
-def _parseable(json_text: Column) -> Column:
-    """The text with its inexact numbers as strings and, if it is long, its long strings lifted."""
-    is_long = F.octet_length(json_text) > J.PARSER_SAFE_BYTES
-
-    def substitute(token: Column, place: Column) -> Column:
-        is_inexact = token.rlike(rf"\A{J.NUMBER}\z") & token.rlike(_INEXACT)
-        return (
-            F.when(is_long & _is_lifted(token), F.format_string(f'{_STAND_IN_JSON}%d"', place))
-            .when(is_inexact, F.format_string('"%s"', token))
-            .otherwise(token)
-        )
-
-    is_container = json_text.rlike(r"\A\s*[\[{]")
-    substituted = F.array_join(F.transform(_tokens(json_text), substitute), "")
-    return F.when(is_long | (json_text.rlike(_INEXACT) & is_container), substituted).otherwise(
-        json_text
-    )
+# A variant would hold a number with an exponent, or of over 38 digits, as a double.
+_INEXACT = r"-?\d(?:[\d.]{38}|[\d.]*+[eE])"
+
+_TOKEN = rf'(?s){J.STRING}|[-+.\w]++|[^-+.\w"]++|".*+'
+_IS_LIFTED = rf"""(
+    (octet_length(token) > {_LIFTED_BYTES} OR startswith(token, r'{_STAND_IN_JSON}'))
+    AND token RLIKE r'\A{J.VALID_STRING}\z'
+)"""
+_PARSEABLE = rf"""
+source -> CASE WHEN octet_length(source) > {J.PARSER_SAFE_BYTES} OR source RLIKE r':\s*+{_INEXACT}'
+    THEN array_join(transform(regexp_extract_all(source, r'{_TOKEN}', 0), (token, place) -> CASE
+        WHEN octet_length(source) > {J.PARSER_SAFE_BYTES} AND {_IS_LIFTED}
+            THEN r'{_STAND_IN_JSON}' || string(place) || '"'
+        WHEN token RLIKE r'\A(?={_INEXACT}){J.NUMBER}\z' THEN '"' || token || '"'
+        ELSE token
+    END), '')
+ELSE source END
+"""
+_LIFTED_TOKENS = rf"""
+source -> CASE WHEN octet_length(source) > {J.PARSER_SAFE_BYTES} THEN
+    transform(regexp_extract_all(source, r'{_TOKEN}', 0), token -> if({_IS_LIFTED}, token, NULL))
+END
+"""
 
 
 def parse_document(json_text: Column | str) -> Column:
     """The variant of a text of any size that is exactly one JSON value, otherwise null.
 
-    A number that only a double could hold becomes a string of the same digits. In a text of over a
+    A member that only a double could hold becomes a string of the same digits. In a text of over a
     megabyte, strings of over 200 bytes become stand-ins, which `restored` turns back.
     """
-    source = F.col(json_text) if isinstance(json_text, str) else json_text
-    return F.transform(F.array(_parseable(source)), J.parse_whole)[0]
+    return let(let(json_text, _PARSEABLE), J.parse_whole)
 
 
-def lifted_strings(json_text: str) -> Column:
-    """What `restored` needs to know of the text in a column; null for all but long texts."""
-    strings = F.transform(_tokens(F.col(json_text)), lambda t: F.when(_is_lifted(t), J.unquoted(t)))
-    return F.when(F.octet_length(json_text) > J.PARSER_SAFE_BYTES, strings)
+def lifted_strings(json_text: Column | str) -> Column:
+    """The strings for which `parse_document` leaves stand-ins; null for all but long texts."""
+    return F.transform(let(json_text, _LIFTED_TOKENS), J.unquoted)
 
 
-def restored(value: Column, lifted: Column | str) -> Column:
-    """A `text` of a parsed document, or the string that it stands in for."""
-    place = F.when(value.startswith(_STAND_IN), F.substr(value, F.lit(2)).try_cast("int"))
-    return F.coalesce(F.get(lifted, place), value)
+def restored(value: Column, lifted: str) -> Column:
+    """A `text` of a parsed document, or the one of the column `lifted` that it stands in for."""
+    place = f"if(startswith(text, '{_STAND_IN}'), try_cast(substr(text, 2) AS int), NULL)"
+    return let(value, f"text -> coalesce(get(`{lifted}`, {place}), text)")
 
 
 def member(value: Column | str, path: str) -> Column:

@@ -28,7 +28,8 @@ RECORD_TAG = "ABR"
 RECORDS_PER_RUN = 500
 
 # A record runs to its end tag. A damaged one stops before the next record, or with the text.
-_CONTENT = rf"(?:[^<]++|{OPAQUE}|<(?!{RECORD_TAG}[\s/>]|/{RECORD_TAG}\s*>))*+"
+_OTHER_TAG = rf"<(?![!?]|{RECORD_TAG}[\s/>]|/{RECORD_TAG}\s*>)"
+_CONTENT = rf"[^<]*+(?:(?:{_OTHER_TAG}|{OPAQUE}|<[!?])[^<]*+)*+"
 _RECORD = rf"<{RECORD_TAG}(?=[\s/>])(?:[^<>]*/>|{_CONTENT}(?:</{RECORD_TAG}\s*>)?)"
 
 
