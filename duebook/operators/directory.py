@@ -6,7 +6,7 @@ people look as if they had left. Distinguished names (DNs) compare ignoring case
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -37,12 +37,15 @@ def _folded(dn: Column | str) -> Column:
     return F.lower(F.upper(dn))
 
 
-def _checked_users(users: DataFrame, directory: Directory) -> DataFrame:
-    complete = directory.configs.where("snapshot_complete").select(
+def _complete_configs(directory: Directory) -> DataFrame:
+    return directory.configs.where("snapshot_complete").select(
         F.col("id").alias("ldap_config_id"), "deactivate_attribute"
     )
+
+
+def _checked_users(users: DataFrame, directory: Directory) -> DataFrame:
     linked = users.where(F.col("ldap_dn") != "").withColumn("folded_dn", _folded("ldap_dn"))
-    return linked.join(complete, "ldap_config_id")
+    return linked.join(_complete_configs(directory), "ldap_config_id")
 
 
 def _keyed_entries(directory: Directory) -> DataFrame:
@@ -69,6 +72,21 @@ def _attribute_values(name: str) -> Column:
     return _as_set(F.transform(texts, lambda text: V.restored(text, "lifted")))
 
 
+def _entry_facts(directory: Directory, attributes: Iterable[str]) -> DataFrame:
+    """The first `entry` of each key, cut down to what is compared before it is shuffled."""
+    entries = evaluate_once(
+        _keyed_entries(directory).join(_complete_configs(directory), "ldap_config_id"),
+        entry_attributes=V.members(V.parse_document("attributes")),
+        lifted=V.lifted_strings("attributes"),
+    )
+    facts = F.struct(
+        "group_dns",
+        V.text(F.try_element_at("entry_attributes", "deactivate_attribute")).alias("disabled"),
+        F.array(*map(_attribute_values, attributes)).cast("array<array<string>>").alias("values"),
+    )
+    return entries.groupBy(*_ENTRY_KEY).agg(F.min_by(facts, "id").alias("entry"))
+
+
 def _discrepancy(field: str, ours: Column, theirs: Column, differs: Column | None = None) -> Column:
     found = F.struct(
         F.lit(field).alias("field"), ours.alias("user_value"), theirs.alias("directory_value")
@@ -88,20 +106,12 @@ def directory_reconcile(
     if unknown:
         raise ValueError(f"The field map names unknown user fields: {', '.join(unknown)}")
 
-    entries = (
-        _keyed_entries(directory)
-        .groupBy(*_ENTRY_KEY)
-        .agg(F.min_by(F.struct("group_dns", "attributes"), "id").alias("entry"))
-    )
-    pairs = evaluate_once(
-        join_summary(_checked_users(users, directory), entries, _ENTRY_KEY, "left"),
-        entry_attributes=V.members(V.parse_document("entry.attributes")),
-        lifted=V.lifted_strings("entry.attributes"),
-    )
+    entries = _entry_facts(directory, field_map.values())
+    pairs = join_summary(_checked_users(users, directory), entries, _ENTRY_KEY, "left")
 
     # The directory stores "disabled", so the two sides disagree when the flags are equal.
     active = F.when(F.col("active"), "TRUE").otherwise("FALSE")
-    disabled = V.text(F.try_element_at("entry_attributes", "deactivate_attribute"))
+    disabled = F.col("entry.disabled")
     disabled_setting = F.concat_ws("=", "deactivate_attribute", disabled)
     checks = F.array(
         _discrepancy(
@@ -109,8 +119,8 @@ def directory_reconcile(
         ),
         _discrepancy("groups", _group_set("group_dns"), _group_set("entry.group_dns")),
         *(
-            _discrepancy(field, _user_values(users, field), _attribute_values(attribute))
-            for field, attribute in field_map.items()
+            _discrepancy(field, _user_values(users, field), F.col("entry.values")[place])
+            for place, field in enumerate(field_map)
         ),
     )
     found = F.col("entry").isNotNull()
