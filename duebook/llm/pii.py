@@ -76,7 +76,7 @@ def _passes_luhn(digits: Column) -> Column:
     return F.aggregate(weighed, F.lit(0), lambda total, value: total + value) % 10 == 0
 
 
-def _verdict(kind: Column, value: Column) -> Column:
+def _is_seed(kind: Column, value: Column) -> Column:
     """True for a seed, false for a look-alike that fails its check, and null for anything else."""
     digits = F.regexp_replace(value, "[^0-9]", "")
     is_octet = "^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])$"
@@ -120,7 +120,7 @@ def _mentions(pieces: DataFrame) -> DataFrame:
             }
         )
         .where(value.isNotNull())
-        .withColumns({"start": end - F.length(value), "is_seed": _verdict(F.col("kind"), value)})
+        .withColumns({"start": end - F.length(value), "is_seed": _is_seed(F.col("kind"), value)})
     )
     judged, is_candidate = F.col("is_seed").isNotNull(), F.col("kind") == KINDS.index(LEARNED_KIND)
     document = Window.partitionBy("row")

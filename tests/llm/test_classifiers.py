@@ -18,6 +18,7 @@ INSULTS = ["zorblax", "quixwump", "vryst", "plonkus"]
 
 
 def junk(chance: random.Random) -> str:
+    """Text that is corrupted on purpose, made up for the test."""
     words = prose(chance, 40).split()
     if chance.random() < 0.5:
         return " ".join(f"{word}###" for word in words)
@@ -80,7 +81,7 @@ def test_toxicity_generalizes_and_reads_whole_texts(corpus, labelled):
 
 
 @pytest.mark.parametrize(
-    ("fit", "labels", "verdict"),
+    ("fit", "labels", "answer"),
     [
         (fit_quality, [], True),
         (fit_quality, [(1, 0)], False),
@@ -90,10 +91,10 @@ def test_toxicity_generalizes_and_reads_whole_texts(corpus, labelled):
         (fit_toxicity, [(1, 1), (2, 0)], False),
     ],
 )
-def test_too_few_labels_give_one_verdict(corpus, labelled, fit, labels, verdict):
+def test_too_few_labels_give_one_answer(corpus, labelled, fit, labels, answer):
     docs = corpus([(1, "some words"), (2, None), (3, ""), (4, " ")])
     model = fit(docs, labelled(labels))
-    assert {score >= 0.5 for score in scores(docs, model).values()} == {verdict}
+    assert {score >= 0.5 for score in scores(docs, model).values()} == {answer}
 
 
 @pytest.mark.parametrize("fit", [fit_quality, fit_toxicity])
