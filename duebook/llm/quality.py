@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -79,7 +78,7 @@ def _indicators(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return (keys & (_FEATURES - 1)).astype(np.int32), keys >> (_HASH_BITS + 1)
 
 
-def _scaled(features: np.ndarray, rows: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+def _scaled(features: np.ndarray, rows: np.ndarray | int, ratios: np.ndarray) -> np.ndarray:
     """Indicators times log-count ratios, with each family of a passage brought to unit length."""
     values, family = ratios[features], 2 * rows + (features >> _HASH_BITS)
     lengths = np.sqrt(np.bincount(family, values * values)).astype(np.float32)
@@ -165,19 +164,18 @@ def fit_quality(
             passages.alias("passage", "features"),
         )
         .toArrow()
-        .sort_by([("doc_id", "ascending"), ("passage", "ascending")])
     )
     good = np.array(sample["good"].to_pylist(), bool)
     if good.all() or not good.any():
         nothing = np.zeros(_FEATURES, np.float32)
         return QualityModel(nothing, nothing, 1.0 if good.all() else -1.0)
 
-    features = pc.list_flatten(sample["features"]).to_numpy()
-    lengths = pc.list_value_length(sample["features"]).to_numpy()
-    rows = np.repeat(np.arange(len(good), dtype=np.int32), lengths)
-    ratios = log_count_ratios(
-        *(np.bincount(features[chosen[rows]], minlength=_FEATURES) for chosen in (good, ~good))
-    )
-    values = _scaled(features, rows, ratios)
-    examples = [(features[a:b], values[a:b]) for a, b in pairwise(row_offsets(rows, len(good)))]
-    return QualityModel(ratios, *fit_hinge_loss(examples, 2.0 * good - 1, _FEATURES, cost))
+    present = [features.values.to_numpy() for features in sample["features"]]
+    counts = np.zeros((2, _FEATURES), np.int32)
+    for features, is_good in zip(present, good):
+        counts[int(is_good), features] += 1
+    ratios = log_count_ratios(counts[1], counts[0])
+    # A fixed order makes the fit independent of how the documents were partitioned.
+    order = np.lexsort([sample["passage"].to_numpy(), sample["doc_id"].to_numpy()])
+    examples = [(present[n], _scaled(present[n], 0, ratios)) for n in order]
+    return QualityModel(ratios, *fit_hinge_loss(examples, 2.0 * good[order] - 1, _FEATURES, cost))
