@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-The library gives no broadcast hints. Spark broadcasts a side only when its size is under
+No broadcast hints are given here. Spark broadcasts a side only when its size is under
 `spark.sql.autoBroadcastJoinThreshold` and otherwise shuffles, and adaptive execution then splits
 hot partitions. That covers the plain fact-to-dimension join. These helpers cover the shapes that
 it cannot split.
