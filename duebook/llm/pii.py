@@ -90,18 +90,25 @@ def _is_seed(kind: Column, value: Column) -> Column:
 
 
 def _contexts(before: Column, after: Column) -> Column:
-    """Patterns around a slot: one word before, two before, one on each side, and two after."""
+    """The patterns around a slot, written `<>`.
+
+    They are one or two words on either side, and one on both. What is attached to the slot itself,
+    such as a quote or `id=`, hides none of these words, and is a pattern of its own.
+    """
 
     def words(side: Column, pattern: str) -> Column:
         plain = F.regexp_replace(F.lower(side), r"\s+", " ")
-        return F.nullif(F.regexp_extract(plain, pattern, 0), F.lit(""))
+        return F.nullif(F.regexp_extract(plain, pattern, 1), F.lit(""))
 
-    slot, last_word = F.lit("<>"), words(before, r"\S+ ?$")
+    slot = F.lit("<>")
+    last_word, next_word = words(before, r"(\S+ )\S*$"), words(after, r"^\S*( \S+)")
     patterns = F.array(
+        F.concat(words(before, r"(\S+)$"), slot),
         F.concat(last_word, slot),
-        F.concat(words(before, r"\S+ \S+ ?$"), slot),
-        F.concat(last_word, slot, words(after, r"^ ?\S+")),
-        F.concat(slot, words(after, r"^ ?\S+ \S+")),
+        F.concat(words(before, r"(\S+ \S+ )\S*$"), slot),
+        F.concat(last_word, slot, next_word),
+        F.concat(slot, next_word),
+        F.concat(slot, words(after, r"^\S*( \S+ \S+)")),
     )
     return F.array_compact(patterns)
 

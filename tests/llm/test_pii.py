@@ -59,6 +59,12 @@ def test_trust_spreads_from_seeds_through_discovered_identifiers(corpus):
     assert patterns == {"at <>", "me at <>", "handle: <>", "my handle: <>"}
 
 
+def test_what_is_attached_to_a_slot_hides_no_pattern_and_is_one_itself(corpus):
+    seeds = [f"{lead}p{n}@example.org" for n in range(9) for lead in ("write to ", "contact=")]
+    texts = [*seeds, 'write to "box-2041"', "contact=desk77x", "version=10b-rc2"]
+    assert discovered(corpus, texts) == ["box-2041", "desk77x"]
+
+
 def test_copies_of_one_seed_do_not_make_a_pattern(corpus):
     assert discovered(corpus, ["see a@example.org"] * 50 + ["see figure-12"]) == []
 
