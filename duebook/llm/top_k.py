@@ -5,7 +5,8 @@ The dimensions are dealt into slices, so that a score is the sum of one partial
 1. Every slice reports the head of its score list for each query. Partial scores may be negative, so
    the heads are completed, and the k-th best of them is a cutoff that the true top k all reach.
 2. The cutoff goes out to every tile. A score that reaches it has a slice that reaches its equal
-   share of it, so the tiles send back just those entries.
+   share of it, so the tiles send back just those entries. Each list is measured from its own
+   peak, or a cluster of near copies would pass whole in whichever slice carries more of its score.
 3. The scores of these entries are resolved exactly, and ranked.
 
 A tile is a block of queries against a block of candidates, so no task grows with either.
@@ -18,7 +19,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.llm.frames import shard
@@ -36,6 +37,8 @@ _QUERIES_AT_ONCE = 256
 # Partial scores saturate here, so that their sum always fits a long.
 _PARTIAL_LIMIT = (2**63 - 1) // _SLICES
 _NO_SCORE = -(2**63)
+# A query with fewer than k entries in its heads takes every entry.
+_NO_CUTOFF = {"last_id": 0, "to_tie": _NO_SCORE, "to_beat": _NO_SCORE}
 
 Entries = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -90,12 +93,11 @@ def _list_heads(depth: int) -> Callable[[pa.Table, pa.Table], Entries]:
 
 
 def _above_cutoff(queries: pa.Table, items: pa.Table) -> Entries:
-    """Entries that reach their share of the cutoff. To beat a tie, later ids must exceed it."""
+    """The entries that reach the `_thresholds` of their query and slice."""
     vec_ids = items["vec_id"].to_numpy()
     for some, scores in _score_lists(queries, items):
-        cutoff, last_id = (some[name].to_numpy()[:, None] for name in ("cutoff", "last_id"))
-        scaled = _SLICES * np.maximum(scores, -_PARTIAL_LIMIT)
-        reaches = (scaled > cutoff) | ((scaled == cutoff) & (vec_ids <= last_id))
+        last_id, to_tie, to_beat = (some[name].to_numpy()[:, None] for name in _NO_CUTOFF)
+        reaches = (scores >= to_beat) | ((scores >= to_tie) & (vec_ids <= last_id))
         rows, places = np.nonzero(reaches & (scores != _NO_SCORE))
         yield some["query_id"].to_numpy()[rows], vec_ids[places], scores[rows, places]
 
@@ -133,25 +135,38 @@ class _Tiles:
 
     @staticmethod
     def _run(step: Callable, queries: DataFrame, items: DataFrame, *more_keys: str) -> DataFrame:
-        def run_tile(queries: pa.Table, items: pa.Table) -> pa.Table:
+        names = ["query_id", "vec_id", "score", *more_keys]
+
+        def run_tile(key: tuple[pa.Scalar, ...], queries: pa.Table, items: pa.Table) -> pa.Table:
             found = step(queries, items) if len(queries) and len(items) else ()
             columns = np.hstack([np.zeros((3, 0), np.int64), *found])
-            return pa.table(list(columns), names=["query_id", "vec_id", "score"])
+            repeated = (pa.repeat(value, columns.shape[1]) for value in key[2:])
+            return pa.table([*columns, *repeated], names=names)
 
         keys = ["query_block", "item_block", *more_keys]
         tiles = queries.groupBy(*keys).cogroup(items.groupBy(*keys))
-        return tiles.applyInArrow(run_tile, "query_id long, vec_id long, score long")
+        return tiles.applyInArrow(run_tile, ", ".join(f"{name} long" for name in names))
 
     def _sliced(self, vectors: DataFrame) -> DataFrame:
         return vectors.withColumn("slice", self._every(_SLICES)).withColumn(
             "vector", F.filter("vector", lambda _, place: place % _SLICES == F.col("slice"))
         )
 
-    def partial_scores(self, step: Callable, queries: DataFrame) -> DataFrame:
-        """The entries that `step` picks from each slice's score lists."""
-        everywhere = self._sliced(queries).withColumn("item_block", self._every(self.item_blocks))
+    def _score_slices(self, step: Callable, sliced_queries: DataFrame) -> DataFrame:
+        everywhere = sliced_queries.withColumn("item_block", self._every(self.item_blocks))
         return self._run(step, everywhere, self._sliced(self.items), "slice")
 
+    def heads(self, depth: int) -> DataFrame:
+        """High entries of each query's list in each slice. Each tile sends its share of `depth`."""
+        step = _list_heads(depth // self.item_blocks + 1)
+        entries = self._score_slices(step, self._sliced(self.queries))
+        return top_per_group(entries, ["query_id", "slice"], [F.desc("score"), "vec_id"], depth)
+
+    def above(self, thresholds: DataFrame) -> DataFrame:
+        """All entries that reach the threshold of their query and slice."""
+        queries = self._sliced(self.queries).join(thresholds, ["query_id", "slice"], "left")
+        return self._score_slices(_above_cutoff, queries.fillna(_NO_CUTOFF))
+
     def best(self, entries: DataFrame, k: int) -> DataFrame:
         """Each query's k best entries by whole score. Ids travel to the vectors' own tiles."""
         wanted = entries.groupBy(
@@ -161,6 +176,22 @@ class _Tiles:
         return top_per_group(scores, ["query_id"], [F.desc("score"), "vec_id"], k)
 
 
+def _thresholds(heads: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """For each query and slice, what a partial score must reach `to_tie` or `to_beat` the cutoff.
+
+    A tie is enough only for ids up to `last_id`, that of the entry which set the cutoff.
+    """
+    peaks = heads.groupBy("query_id", "slice").agg(F.max("score").cast("decimal(20)").alias("peak"))
+    slack = F.sum("peak").over(Window.partitionBy("query_id")) - F.col("score")
+    return peaks.join(cutoffs, "query_id").select(
+        "query_id",
+        "slice",
+        F.col("vec_id").alias("last_id"),
+        (F.col("peak") - F.floor(slack / _SLICES)).cast("long").alias("to_tie"),
+        (F.col("peak") - F.floor((slack - 1) / _SLICES)).cast("long").alias("to_beat"),
+    )
+
+
 def _one_vector_per_id(frame: DataFrame, id_column: str) -> DataFrame:
     rows = frame.select(F.col(id_column).cast("long"), F.col("vector").cast("array<long>")).dropna()
     complete = rows.where(F.forall("vector", lambda x: x.isNotNull()))
@@ -187,17 +218,8 @@ def top_k(
         )
         tiles = _Tiles(queries, keep(contenders.drop("position")), block_vectors)
 
-        depth = _HEAD_PER_RESULT * k
-        heads = tiles.partial_scores(_list_heads(depth), tiles.queries)
-        heads = top_per_group(heads, ["query_id"], [F.desc("score"), "vec_id"], _SLICES * depth)
-        cutoffs = (
-            tiles.best(heads, k)
-            .where(F.col("position") == k)
-            .select("query_id", F.col("score").alias("cutoff"), F.col("vec_id").alias("last_id"))
-        )
-        bounded = tiles.queries.join(keep(cutoffs), "query_id", "left")
-        entries = tiles.partial_scores(
-            _above_cutoff, bounded.fillna({"cutoff": _NO_SCORE, "last_id": 0})
-        )
+        heads = keep(tiles.heads(_HEAD_PER_RESULT * k))
+        cutoffs = tiles.best(heads, k).where(F.col("position") == k)
+        entries = tiles.above(keep(_thresholds(heads, cutoffs)))
         winners = tiles.best(entries, k).withColumnRenamed("position", "rank")
         return materialize(winners.select("query_id", "rank", "vec_id", "score"))

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from duebook.llm.top_k import quantize, top_k
+from duebook.llm.top_k import _Tiles, quantize, top_k
 from tests.llm import brute_force
 from tests.support import bag
 
@@ -39,6 +39,21 @@ def test_finds_a_winner_that_leads_no_slice(search):
     assert search([(-1, [1, 1])], (items | {200: [3, 4]}).items(), 1) == bag([(-1, 1, 200, 7)])
 
 
+def test_a_lopsided_cluster_of_near_copies_sends_back_few_entries(search, monkeypatch):
+    def counting(tiles, thresholds):
+        entries = above(tiles, thresholds)
+        counts.append(entries.count())
+        return entries
+
+    chance, counts, above = random.Random(1), [], _Tiles.above
+    monkeypatch.setattr(_Tiles, "above", counting)
+    items = {n: [x + chance.randint(-9, 9) for x in [90, 60] * 8] for n in range(2000)}
+    queries = {n: items[n] for n in range(0, 2000, 200)}
+    found = search(queries.items(), items.items(), 5, block_vectors=500)
+    assert found == bag(brute_force.top_k(queries, items, 5))
+    assert counts[0] < 0.2 * len(queries) * len(items)
+
+
 def test_odd_rows_and_few_candidates(search):
     items = [(1, [2]), (2, [3]), (2, [3]), (3, None), (4, [None]), (None, [9]), (5, [2**62])]
     expected = [(1, 1, 5, 2**62 - 1), (1, 2, 2, 6)]
