@@ -23,7 +23,6 @@ NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
 # A text up to this size is sure to hold no string that is too long for the parser.
 PARSER_SAFE_BYTES = 1_000_000
 
-_BLANKS = " \t\r\n"
 _END_MARK = "end of document"
 
 # A container nested up to three deep, and a piece of text that ends at the next structural mark.
@@ -67,6 +66,31 @@ quoted -> CASE
 END
 """
 
+_ELEMENTS = rf"""
+container -> array_remove(transform(
+    transform(array(regexp_extract_all(
+        regexp_extract(container, r'(?s)[\[{{](.*)[\]}}]', 1) || ',', r'{_PIECE}', 0
+    )), {_REJOINED})[0],
+    item -> btrim(item, ', \t\r\n')
+), '')
+"""
+
+# Most objects take a single pass, which parts names and values by control characters, as valid JSON
+# holds none. If that pass does not reach the closing brace, the object is cut like an array.
+_MEMBERS = rf"""
+source -> transform(
+    array(regexp_replace(source, r'{_PLAIN_MEMBER}', '$1\u0001$2\u0002$3')),
+    marked -> if(
+        endswith(marked, '\u0002}}'),
+        str_to_map(left(marked, length(marked) - 2), '\u0002', '\u0001'),
+        map_from_entries(transform(transform(array(source), {_ELEMENTS})[0], item -> struct(
+            transform(array(regexp_extract(item, r'{STRING}', 0)), {_UNQUOTED})[0],
+            regexp_replace(item, r'\A{STRING}\s*+:\s*+', '')
+        )))
+    )
+)[0]
+"""
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -101,27 +125,12 @@ def is_string(value: Column) -> Column:
 
 def elements(container: Column | str) -> Column:
     """The source text of each element of an array."""
-    inside = F.concat(F.regexp_extract(container, r"(?s)[\[{](.*)[\]}]", 1), F.lit(","))
-    items = let(F.regexp_extract_all(inside, F.lit(_PIECE), 0), _REJOINED)
-    return F.array_remove(F.transform(items, lambda item: F.btrim(item, F.lit(f",{_BLANKS}"))), "")
+    return let(container, _ELEMENTS)
 
 
 def members(value: Column | str) -> Column:
-    """The members of an object, in their order, as a map from name to source text.
-
-    Most objects take a single pass, which parts names and values by control characters, as valid
-    JSON holds none. If that pass does not reach the closing brace, the object is cut like an array.
-    """
-
-    def entry(item: Column) -> Column:
-        name = unquoted(F.regexp_extract(item, STRING, 0))
-        return F.struct(name, F.regexp_replace(item, rf"\A{STRING}\s*+:\s*+", ""))
-
-    plain = let(
-        F.regexp_replace(value, _PLAIN_MEMBER, "$1\1$2\2$3"),
-        "s -> if(endswith(s, '\2}'), str_to_map(left(s, length(s) - 2), '\2', '\1'), NULL)",
-    )
-    return F.coalesce(plain, F.map_from_entries(F.transform(elements(value), entry)))
+    """The members of an object, in their order, as a map from name to source text."""
+    return let(value, _MEMBERS)
 
 
 def member(value: Column, name: str) -> Column:

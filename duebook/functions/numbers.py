@@ -11,7 +11,7 @@ _SCIENTIFIC = r"\A\s*(?:(-)|\+?)(?=\.?\d)(\d*+)\.?(\d*+)[eE]([-+]?0*\d{1,5})\s*\
 
 # Pads the digits with zeros on both sides, puts the point in, and drops what is not needed.
 _WITHOUT_EXPONENT = rf"""
-number -> CASE WHEN contains(lower(number), 'e') AND number RLIKE r'{_SCIENTIFIC}' THEN
+number -> CASE WHEN number RLIKE r'{_SCIENTIFIC}' THEN
     transform(array(split(regexp_replace(number, r'{_SCIENTIFIC}', '$1 $2 $3 $4'), ' ')), part ->
         part[0] || regexp_replace(
             overlay(
@@ -26,10 +26,13 @@ ELSE number END
 """
 
 # Only the first decimal matters, and cutting off the others keeps a cast from rounding twice.
-_ROUNDED = r"""
-number -> coalesce(
-    string(round(try_cast(regexp_replace(number, r'(\.\d)\d+', '$1') AS decimal(38, 1)))),
-    regexp_substr(trim(number), r'\A[-+]?\d++(?:[.\d]*[eE]\+?\d++)?(?=\.?\d*\z)')
+_WHOLE_NUMBER = rf"""
+written -> coalesce(
+    if(length(written) <= 18, string(round(try_cast(written AS decimal(38, 18)))), NULL),
+    transform(transform(array(written), {_WITHOUT_EXPONENT}), plain -> coalesce(
+        string(round(try_cast(regexp_replace(plain, r'(\.\d)\d+', '$1') AS decimal(38, 1)))),
+        regexp_substr(trim(plain), r'\A[-+]?\d++(?:[.\d]*[eE]\+?\d++)?(?=\.?\d*\z)')
+    ))[0]
 )
 """
 
@@ -44,4 +47,4 @@ def whole_number(number: Column) -> Column:
 
     One of more than 37 digits is not rounded, but only loses its fraction.
     """
-    return let(without_exponent(number), _ROUNDED)
+    return let(number, _WHOLE_NUMBER)

@@ -58,10 +58,20 @@ def lifted_strings(json_text: Column | str) -> Column:
     return F.transform(let(json_text, _LIFTED_TOKENS), J.unquoted)
 
 
+def _restored_sql(text: str, lifted: str) -> str:
+    place = f"if(startswith({text}, '{_STAND_IN}'), try_cast(substr({text}, 2) AS int), NULL)"
+    return f"coalesce(get(`{lifted}`, {place}), {text})"
+
+
 def restored(value: Column, lifted: str) -> Column:
     """A `text` of a parsed document, or the one of the column `lifted` that it stands in for."""
-    place = f"if(startswith(text, '{_STAND_IN}'), try_cast(substr(text, 2) AS int), NULL)"
-    return let(value, f"text -> coalesce(get(`{lifted}`, {place}), text)")
+    return let(value, f"text -> {_restored_sql('text', lifted)}")
+
+
+def restored_objects(items: Column, names: Sequence[str], lifted: str) -> Column:
+    """The `objects` of a parsed document, with all their members `restored`."""
+    fields = ", ".join(f"{_restored_sql(f'item.`{name}`', lifted)} AS `{name}`" for name in names)
+    return F.call_function("transform", items, F.expr(f"item -> struct({fields})"))
 
 
 def member(value: Column | str, path: str) -> Column:

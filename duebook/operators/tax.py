@@ -7,13 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions import json_text as J
 from duebook.functions import variants as V
+from duebook.functions.binding import let
 from duebook.functions.numbers import whole_number
 from duebook.functions.text import or_default, or_unknown
 from duebook.plans.lineage import evaluate_once
@@ -44,7 +45,16 @@ LINE_FIELDS = ("line_tax_percent", "line_tax_code")
 FAILURE_MESSAGE = "Failed to process input JSON"
 REFUND = "in_refund"
 MONEY = "decimal(18,2)"
-_AMOUNT = "decimal(22,6)"
+
+# Tax over a positive subtotal as text: in decimals where both fit one, else in floating point.
+_PERCENTAGE = """
+pair -> CASE
+    WHEN NOT coalesce(try_cast(pair[1] AS double) > 0, false) THEN NULL
+    WHEN forall(pair, amount -> try_cast(amount AS decimal(22, 6)) = try_cast(amount AS double))
+        THEN string(cast(pair[0] AS decimal(22, 6)) * 100 / cast(pair[1] AS decimal(22, 6)))
+    ELSE string(try_cast(pair[0] AS double) * 100 / try_cast(pair[1] AS double))
+END
+"""
 
 
 def _path(*steps: str) -> str:
@@ -63,11 +73,8 @@ def text_of(name: str) -> Column:
 
 def objects_of(name: str, members: Sequence[str]) -> Column:
     """A top-level array of the parsed `document` as structs of texts; empty if it is no array."""
-    items = F.transform(
-        V.objects("document", _path(name), members),
-        lambda item: F.struct(*(restored(item[member]).alias(member) for member in members)),
-    )
-    return F.coalesce(items, F.array())
+    items = V.objects("document", _path(name), members)
+    return F.coalesce(V.restored_objects(items, members, "lifted"), F.array())
 
 
 def _is_misshapen(*steps: str) -> Column:
@@ -95,17 +102,6 @@ def _whole_percent(percent: Column) -> Column:
     return or_default(whole_number(percent), "0")
 
 
-def _percentage(part: Column, whole: Column) -> Column:
-    """As text, given a positive whole: in decimals where both fit one, else in floating point."""
-
-    def share(numeric_type: str) -> Column:
-        above, below = part.try_cast(numeric_type), whole.try_cast(numeric_type)
-        return F.when(below > 0, F.try_divide(above * 100, below)).cast("string")
-
-    fits = (number.try_cast(_AMOUNT) == number.try_cast("double") for number in (part, whole))
-    return F.when(reduce(and_, fits), share(_AMOUNT)).otherwise(share("double"))
-
-
 def _header_percent() -> Column:
     """The scanned tax percentage. Only a misshapen scan falls back on tax over subtotal."""
     total = (*SCAN_PATH, "TaxTotal")
@@ -115,7 +111,8 @@ def _header_percent() -> Column:
     ).otherwise(_is_misshapen(*total) | _is_misshapen(*only) | _is_misshapen(*only, "TaxCategory"))
     stated = (V.text("document", _path(*at, "TaxCategory", "Percent")) for at in (only, first))
 
-    derived = _percentage(text_of("voucher_id_new_tax"), text_of("voucher_id_new_subtotal"))
+    amounts = F.array(text_of("voucher_id_new_tax"), text_of("voucher_id_new_subtotal"))
+    derived = let(amounts, _PERCENTAGE)
     return _whole_percent(F.when(misshapen, derived).otherwise(restored(F.coalesce(*stated))))
 
 
