@@ -1,8 +1,10 @@
 """Finding personal data: fixed rules give seeds, and the seeds' contexts find more (Brin, 1998).
 
-E-mail addresses, IP addresses, card numbers and phone numbers are the seed entities. The words
-around them become lexical patterns. Any other token that looks like an identifier is a candidate,
-and patterns and candidates then score each other in turns. Everything is a Spark expression.
+E-mail addresses, IP addresses, card numbers and phone numbers are seed entities. So are the
+identifiers that the caller already knows, and those that give themselves away by a field name or a
+published key format. The words around seeds become lexical patterns. Any other token that looks
+like an identifier is a candidate, and patterns and candidates then score each other in turns.
+Everything is a Spark expression.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.plans.joins import join_summary
+from duebook.plans.joins import join_summary, keep_among
 from duebook.plans.lineage import Keep, materialize, scratch_tables
 
 # Quantifiers are possessive and a match starts only where a run does, so time stays linear.
@@ -27,6 +29,15 @@ _PATTERNS = {
 KINDS = tuple(_PATTERNS)
 *SEED_KINDS, LEARNED_KIND = KINDS
 
+# Names of fields that hold a credential or a person's number, up to where their value starts.
+_TELLING_FIELD = (
+    r"(?i)(?<![a-z])(?:pass(?:word|wd|phrase)|secret|token|(?:api|access)[ _-]?key"
+    r"|ssn|iban|passport|user[ _-]?(?:name|id)|(?:account|passport|tax)[ _-]?(?:number|no|id))"
+    r"""["']?\s*[:=]\s*["']?\z"""
+)
+# The published formats of access keys for AWS, GitHub and Slack.
+_TELLING_FORMAT = r"\A(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_\w{36,}|xox[bp]-[\w-]{20,})\z"
+
 _CONTEXT_CHARS = 48
 
 
@@ -34,7 +45,7 @@ _CONTEXT_CHARS = 48
 class Bootstrap:
     """How far to trust contexts.
 
-    A pattern's support is the summed belief in the distinct values that it suriterations, and its
+    A pattern's support is the summed belief in the distinct values that it surrounds, and its
     confidence is that over their number plus one. A trusted pattern lends it to all of them.
     """
 
@@ -114,7 +125,10 @@ def _contexts(before: Column, after: Column) -> Column:
 
 
 def _mentions(pieces: DataFrame) -> DataFrame:
-    """Seeds, failed look-alikes, and the candidates that overlap neither, with their patterns."""
+    """Seeds, failed look-alikes, and the candidates that overlap neither, with their patterns.
+
+    A mention is `telling` if its field name or its format shows it to be an identifier.
+    """
     in_text_order = Window.partitionBy("row", "kind").orderBy("place")
     value, start, end = F.col("value"), F.col("start"), F.col("end")
     located = (
@@ -139,12 +153,23 @@ def _mentions(pieces: DataFrame) -> DataFrame:
         .withColumn("overlaps", F.coalesce(overlaps, F.lit(False)))
         .where(judged | ~F.col("overlaps"))
         .withColumn("patterns", _contexts(F.col("before"), F.col("after")))
-        .select("row", "kind", "start", "end", "value", "is_seed", "patterns")
+        .withColumn("telling", F.col("before").rlike(_TELLING_FIELD) | value.rlike(_TELLING_FORMAT))
+        .select("row", "kind", "start", "end", "value", "is_seed", "telling", "patterns")
     )
 
 
+def _certain_values(mentions: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The candidates that are believed from the start: those that are telling anywhere or known."""
+    candidates = mentions.where(F.col("is_seed").isNull())
+    certain = candidates.where("telling")
+    if known is not None:
+        values = known.toDF("value").select(F.col("value").cast("string"))
+        certain = certain.union(keep_among(candidates, "value", values))
+    return certain.select("value", F.lit(1.0).alias("belief")).distinct()
+
+
 def _discover(
-    mentions: DataFrame, bootstrap: Bootstrap, keep: Keep
+    mentions: DataFrame, known: DataFrame | None, bootstrap: Bootstrap, keep: Keep
 ) -> tuple[DataFrame, DataFrame]:
     """The `belief` in each discovered `value`, and the patterns that are trusted in the end.
 
@@ -161,7 +186,7 @@ def _discover(
         .where(F.col("instances") >= bootstrap.min_support)
     )
     open_edges = edges.where(F.col("is_seed").isNull())
-    beliefs = open_edges.select("value", F.lit(0.0).alias("belief")).limit(0)
+    beliefs = certain = keep(_certain_values(mentions, known))
     support = F.col("seeds") + F.coalesce("learned", F.lit(0.0))
     for _ in range(bootstrap.iterations):
         believed = open_edges.join(beliefs, "value")
@@ -175,6 +200,8 @@ def _discover(
         )
         beliefs = keep(
             join_summary(open_edges, trusted, "pattern")
+            .select("value", "confidence")
+            .union(certain)
             .groupBy("value")
             .agg(F.max("confidence").alias("belief"))
         )
@@ -189,14 +216,18 @@ def _cut_texts(docs: DataFrame) -> DataFrame:
     return rows.select("row", "doc_id", F.inline_outer(F.when(text.rlike("[0-9@]"), pieces)))
 
 
-def trusted_patterns(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def trusted_patterns(
+    docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), known: DataFrame | None = None
+) -> DataFrame:
     """What the corpus teaches: each `pattern` with its `seeds`, `instances` and `confidence`."""
     with scratch_tables(docs.sparkSession) as keep:
         mentions = keep(_mentions(keep(_cut_texts(docs))))
-        return materialize(_discover(mentions, bootstrap, keep)[1])
+        return materialize(_discover(mentions, known, bootstrap, keep)[1])
 
 
-def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), known: DataFrame | None = None
+) -> DataFrame:
     """One row for each row of `docs`, whatever its id: `doc_id` and the `spans` of its whole text.
 
     A span has a `kind`, a `start` and an exclusive `end` in code points, and a `confidence`. Spans
@@ -205,11 +236,15 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     Seeds are the leftmost matches of each kind that pass its check: parts up to 255 for an IP
     address, 14 to 19 digits with a Luhn sum for a card, and 10 to 15 digits for a phone number.
     Their confidence is 1. A discovered identifier is reported wherever it stands clear of a seed.
+
+    `known` is one column of identifiers, such as a table's customer numbers, and may be of any
+    size. They are reported with confidence 1, and their contexts find others like them. Nulls and
+    repeats among them make no difference.
     """
     with scratch_tables(docs.sparkSession) as keep:
         pieces = keep(_cut_texts(docs))
         mentions = keep(_mentions(pieces))
-        beliefs, _ = _discover(mentions, bootstrap, keep)
+        beliefs, _ = _discover(mentions, known, bootstrap, keep)
         seeds = mentions.where("is_seed").withColumn("belief", F.lit(1.0))
         discovered = mentions.where(F.col("is_seed").isNull()).join(beliefs, "value")
         found = (

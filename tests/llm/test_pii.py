@@ -8,7 +8,7 @@ from duebook.llm import pii
 from tests.llm import brute_force
 from tests.support import bag
 
-# Every address, number and identifier in this file is made up for the test.
+# Every address, number, credential and identifier in this file is made up for the test.
 FRAGMENTS = (
     *("a@b.co", "x.y+z@mail.example.org", "10.0.0.255", "1.2.3.256", "001.2.3.0004"),
     *("4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (555) 010-9999", "+49.30"),
@@ -16,8 +16,8 @@ FRAGMENTS = (
 )
 
 
-def spans_of(docs, **settings) -> list[tuple]:
-    rows = pii.find_personal_data(docs, pii.Bootstrap(**settings)).collect()
+def spans_of(docs, known=None, **settings) -> list[tuple]:
+    rows = pii.find_personal_data(docs, pii.Bootstrap(**settings), known).collect()
     return [(doc_id, [span[:3] for span in spans]) for doc_id, spans in rows]
 
 
@@ -65,6 +65,25 @@ def test_what_is_attached_to_a_slot_hides_no_pattern_and_is_one_itself(corpus):
     assert discovered(corpus, texts) == ["box-2041", "desk77x"]
 
 
+def test_known_identifiers_teach_the_contexts_of_unseen_ones(spark, corpus):
+    members = [str(700_100 + n) for n in range(10)]
+    texts = [*(f"welcome back, member {number}" for number in members), "invoice 990017 is due"]
+    listed = [(int(number),) for number in members[:8] * 2] + [(None,), (123_456,)]
+    assert discovered(corpus, texts) == []
+    assert discovered(corpus, texts, known=spark.createDataFrame(listed, "id long")) == members
+
+
+def test_field_names_and_key_formats_give_seeds_whose_other_contexts_find_more(corpus):
+    named, key = [f"hunter{n}x" for n in range(6)], "AKIA" + "EXAMPLE0" * 2
+    texts = [
+        *(f'{{"db_password": "{value}"}}' for value in named),
+        *(f"log in with {value}" for value in [*named, "unseen42"]),
+        f"rotate {key} today",
+        "bypassword=build-17 tokens: 1200000 the token 4400123",
+    ]
+    assert discovered(corpus, texts) == sorted([*named * 2, "unseen42", key])
+
+
 def test_copies_of_one_seed_do_not_make_a_pattern(corpus):
     assert discovered(corpus, ["see a@example.org"] * 50 + ["see figure-12"]) == []
 
