@@ -3,6 +3,9 @@
 The 64 bits are cut into blocks. Fingerprints within radius r agree on all blocks but r, so one
 table for each choice of those blocks finds every pair (Manku, Jain and Das Sarma, 2007). Keying a
 table by its chosen blocks is the same as permuting them to the front and matching that prefix.
+
+Texts from one template crowd into one bucket. The same argument then applies to the bits that still
+vary in it, again and again, until no bucket holds more than a few thousand fingerprints.
 """
 
 from __future__ import annotations
@@ -15,9 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.frames import ceiling, shard
+from duebook.llm.frames import ceiling, long_array, shard
 from duebook.llm.words import distinct_terms, map_texts, ngrams, split_words
 from duebook.plans.joins import join_summary
+from duebook.plans.keyed import union_all
 from duebook.plans.lineage import Keep, materialize, scratch_tables
 from duebook.plans.tasks import ship_with_tasks
 
@@ -26,8 +30,11 @@ ship_with_tasks(__name__)
 BITS = 64
 RADIUS = 3
 BLOCKS = 6
-# A crowded bucket of a table is split into cells of about this many fingerprints.
+# A bucket of a table is held in cells of about this many fingerprints.
 CELL_FINGERPRINTS = 512
+# A bucket of more cells than this is crowded, and gets tables of its own.
+_CELLS_PER_BUCKET = 16
+_BUCKET = ["table", "passed", "key"]
 
 # The vote of a term by its number of words. Single words count least, as all texts share them.
 _TERM_WEIGHTS = {1: 4, 2: 8, 3: 16}
@@ -85,28 +92,78 @@ def _classes(fingerprints: DataFrame) -> DataFrame:
     )
 
 
+def _with_counts(entries: DataFrame, bucket: list[str]) -> DataFrame:
+    """The entries that are not alone in their bucket, with its `count`."""
+    return join_summary(entries, entries.groupBy(*bucket).count().where(F.col("count") > 1), bucket)
+
+
+def _subtables(crowded: DataFrame, radius: int) -> DataFrame:
+    """Deal each bucket's varying bits into `radius` + 1 blocks, and extend its key by each in turn.
+
+    Neighbours agree on one block at least. `passed` gains the blocks before the entry's own, so
+    that a pair counts only at the first on which it agrees.
+    """
+    own, single_bits = F.col("fingerprint"), long_array(table_masks(BITS - 1, BITS))
+    varying = F.filter(single_bits, lambda bit: bit.bitwiseAND(F.col("varying")) != 0)
+
+    def block(number: Column) -> Column:
+        dealt = F.filter(varying, lambda _, place: place % (radius + 1) == number)
+        return F.aggregate(dealt, F.lit(0).cast("long"), lambda mask, bit: mask.bitwiseOR(bit))
+
+    blocks = (
+        crowded.groupBy(*_BUCKET)
+        .agg(F.bit_or(own).bitwiseXOR(F.bit_and(own)).alias("varying"))
+        .select(*_BUCKET, F.transform(long_array(range(radius + 1)), block).alias("masks"))
+    )
+    return (
+        join_summary(crowded, blocks, _BUCKET)
+        .select("*", F.posexplode("masks").alias("block", "mask"))
+        .withColumn("key", F.col("key").bitwiseOR(own.bitwiseAND(F.col("mask"))))
+        .withColumn("passed", F.concat("passed", F.slice("masks", 1, F.col("block"))))
+        .drop("count", "masks", "block", "mask")
+    )
+
+
+def _table_entries(
+    classes: DataFrame, masks: list[int], radius: int, cell_size: int, keep: Keep
+) -> DataFrame:
+    """Each class once for every bucket that it shares with others. No bucket is crowded."""
+    keys = F.array(*(F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long")) for mask in masks))
+    entries = classes.select("*", F.posexplode(keys).alias("table", "key"))
+    entries = keep(_with_counts(entries, ["table", "key"])).withColumn("passed", long_array([]))
+    # A smaller bucket may vary in so few bits that its tables would take more comparisons than it.
+    worth_splitting = min((radius + 1) ** (radius + 1), 2**62)
+    is_crowded = F.col("count") > max(_CELLS_PER_BUCKET * cell_size, worth_splitting)
+    settled = [entries.where(~is_crowded)]
+    while not (crowded := entries.where(is_crowded)).isEmpty():
+        entries = keep(_with_counts(_subtables(crowded, radius), _BUCKET))
+        settled.append(entries.where(~is_crowded))
+    return union_all(settled)
+
+
 def _probe_tables(
     classes: DataFrame, radius: int, blocks: int, cell_size: int, keep: Keep
 ) -> DataFrame:
     """Each `fingerprint` with arrays of `near` classes. Every neighbour is in exactly one array."""
     masks, own = table_masks(radius, blocks), F.col("fingerprint")
-    keys = F.array(*(own.bitwiseAND(F.lit(mask).cast("long")) for mask in masks))
-    entries = classes.select("*", F.posexplode(keys).alias("table", "key"))
-    shared = entries.groupBy("table", "key").count().where(F.col("count") > 1)
-    entries = keep(join_summary(entries, shared, ["table", "key"]))
+    entries = _table_entries(classes, masks, radius, cell_size, keep)
     n_cells = ceiling(F.col("count"), cell_size)
-    cells = entries.groupBy("table", "key", shard(own, n_cells).alias("cell")).agg(
+    cells = entries.groupBy(*_BUCKET, shard(own, n_cells).alias("cell")).agg(
         F.collect_list(F.struct(*classes.columns)).alias("members")
     )
 
     def is_near(other: Column) -> Column:
         differing = own.bitwiseXOR(other["fingerprint"])
         agreeing = (F.when(differing.bitwiseAND(mask) == 0, n) for n, mask in enumerate(masks))
-        return F.bit_count(differing).between(1, radius) & (F.coalesce(*agreeing) == F.col("table"))
+        return (
+            F.bit_count(differing).between(1, radius)
+            & (F.coalesce(*agreeing) == F.col("table"))
+            & F.forall("passed", lambda mask: differing.bitwiseAND(mask) != 0)
+        )
 
     every_cell = F.explode(F.sequence(F.lit(0).cast("long"), n_cells - 1))
-    probes = entries.select(own, "table", "key", every_cell.alias("cell"))
-    return join_summary(probes, cells, ["table", "key", "cell"]).select(
+    probes = entries.select(own, *_BUCKET, every_cell.alias("cell"))
+    return join_summary(probes, cells, [*_BUCKET, "cell"]).select(
         own, F.filter("members", is_near).alias("near")
     )
 
