@@ -176,13 +176,25 @@ def as_array(values: Column) -> Column:
     return F.concat(F.lit("["), F.array_join(values, ",", "null"), F.lit("]"))
 
 
+def as_member(quoted_name: Column, value: Column) -> Column:
+    """One member of an object as text. An absent value becomes JSON null."""
+    return F.concat_ws(":", quoted_name, F.coalesce(value, F.lit("null")))
+
+
+def as_members(fields: Column | str) -> Column:
+    """Each entry of a map of source texts `as_member`."""
+    entries = F.map_entries(fields)
+    return F.transform(entries, lambda entry: as_member(quoted(entry["key"]), entry["value"]))
+
+
+def in_braces(member_texts: Column) -> Column:
+    """The JSON object of an array of members as text."""
+    return F.concat(F.lit("{"), F.array_join(member_texts, ","), F.lit("}"))
+
+
 def as_object(fields: Column | str) -> Column:
     """The JSON object of a map of source texts. An absent value becomes JSON null."""
-    pairs = F.transform(
-        F.map_entries(fields),
-        lambda pair: F.concat_ws(":", quoted(pair["key"]), F.nvl(pair["value"], F.lit("null"))),
-    )
-    return F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
+    return in_braces(as_members(fields))
 
 
 def without_members(fields: Column | str, names: Sequence[str]) -> Column:

@@ -68,10 +68,17 @@ def restored(value: Column, lifted: str) -> Column:
     return let(value, f"text -> {_restored_sql('text', lifted)}")
 
 
+def restored_text(document: str, path: str, lifted: str) -> Column:
+    """The `text` at a path of the column `document`, `restored`."""
+    found = f"try_variant_get(`{document}`, '{path}', 'string')"
+    return F.expr(f"transform(array({found}), text -> {_restored_sql('text', lifted)})[0]")
+
+
 def restored_objects(items: Column, names: Sequence[str], lifted: str) -> Column:
     """The `objects` of a parsed document, with all their members `restored`."""
     fields = ", ".join(f"{_restored_sql(f'item.`{name}`', lifted)} AS `{name}`" for name in names)
-    return F.call_function("transform", items, F.expr(f"item -> struct({fields})"))
+    restore = F.expr(f"item -> if(item IS NULL, NULL, struct({fields}))")
+    return F.when(F.isnull(lifted), items).otherwise(F.call_function("transform", items, restore))
 
 
 def member(value: Column | str, path: str) -> Column:
@@ -108,9 +115,14 @@ def is_object(value: Column | str, path: str = "$") -> Column:
     return F.try_variant_get(value, path, "struct<>").isNotNull()
 
 
-def is_other_than_object(value: Column | str, path: str) -> Column:
-    """Whether something is at the path, if only JSON null, and it is not an object."""
-    return ~is_object(value, path) & member(value, path).isNotNull()
+def is_other_than_object(document: str, *paths: str) -> Column:
+    """Whether any of the paths leads to something, if only JSON null, that is not an object."""
+    checks = (
+        f"try_variant_get(`{document}`, '{path}', 'struct<>') IS NULL"
+        f" AND try_variant_get(`{document}`, '{path}') IS NOT NULL"
+        for path in paths
+    )
+    return F.expr(" OR ".join(checks))
 
 
 def localized(translations: Column | str, locales: Sequence[str]) -> Column:

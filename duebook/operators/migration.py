@@ -86,7 +86,7 @@ def _problems() -> Column:
 
 
 def _with_copies(sections: DataFrame) -> DataFrame:
-    """Add `copies`, a map from each copied output column to the first source named for it."""
+    """Add `copies`: each copied output column's quoted `name`, and the first `source` for it."""
     linked = F.map_keys("many2one_mapping")
     renamed = F.transform(F.map_values("normal_mapping"), lambda name: V.text(name))
     paired = evaluate_once(
@@ -97,11 +97,12 @@ def _with_copies(sections: DataFrame) -> DataFrame:
 
     def with_source(output: Column) -> Column:
         position = F.array_position("outputs", output).cast("int")
-        return F.struct(output, F.element_at("sources", position))
+        source = F.element_at("sources", position)
+        return F.struct(J.quoted(output).alias("name"), source.alias("source"))
 
     not_copied = F.array_append(F.map_keys("default_field_mapping"), "id")
     copied = F.array_except(F.array_compact("outputs"), not_copied)
-    return paired.withColumn("copies", F.map_from_entries(F.transform(copied, with_source)))
+    return paired.withColumn("copies", F.transform(copied, with_source))
 
 
 def _unsafe_defaults() -> Column:
@@ -128,7 +129,7 @@ def parse_specs(specs: DataFrame) -> DataFrame:
     return _with_copies(evaluate_once(parsed, **sections)).select(
         *key,
         "copies",
-        J.without_members(J.members(constants), ["id"]).alias("constants"),
+        J.as_members(J.without_members(J.members(constants), ["id"])).alias("constants"),
         V.boolean(V.member("parsed", "$.filter_by_company")).eqNullSafe(True).alias("by_company"),
         F.map_entries("many2one_mapping").alias("links"),
         F.map_entries("convert_m2o_to_m2m").alias("conversions"),
@@ -149,10 +150,14 @@ def _selected(records: DataFrame, rules: DataFrame, company_id: int | None) -> D
 
 
 def _mapped_definition() -> Column:
-    def value(_: Column, source: Column) -> Column:
-        return F.when(source == "id", F.col("id").cast("string")).otherwise(field(source))
+    """Names and constants were rendered once for the spec, so a record only adds its values."""
 
-    return J.as_object(F.map_concat(F.transform_values("copies", value), "constants"))
+    def copied(copy: Column) -> Column:
+        source = copy["source"]
+        value = F.when(source == "id", F.col("id").cast("string")).otherwise(field(source))
+        return J.as_member(copy["name"], value)
+
+    return J.in_braces(F.concat(F.transform("copies", copied), "constants"))
 
 
 def _mapped(records: DataFrame, rules: DataFrame, company_id: int | None) -> DataFrame:

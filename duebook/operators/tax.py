@@ -6,8 +6,6 @@ Everything up to the summary works row by row, so it takes a batch or a stream a
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,7 +66,7 @@ def restored(value: Column) -> Column:
 
 def text_of(name: str) -> Column:
     """A top-level member of the parsed `document` as text."""
-    return restored(V.text("document", _path(name)))
+    return V.restored_text("document", _path(name), "lifted")
 
 
 def objects_of(name: str, members: Sequence[str]) -> Column:
@@ -77,8 +75,10 @@ def objects_of(name: str, members: Sequence[str]) -> Column:
     return F.coalesce(V.restored_objects(items, members, "lifted"), F.array())
 
 
-def _is_misshapen(*steps: str) -> Column:
-    return V.is_other_than_object("document", _path(*steps))
+def _is_misshapen(start: Sequence[str], *steps: str) -> Column:
+    """Whether one of the `steps` down from `start` meets something other than an object."""
+    paths = (_path(*start, *steps[: depth + 1]) for depth in range(len(steps)))
+    return V.is_other_than_object("document", *paths)
 
 
 def _has_lines() -> Column:
@@ -87,12 +87,12 @@ def _has_lines() -> Column:
 
 def _failure() -> Column:
     """The first check that a document fails. An absent member never fails, but a JSON null does."""
-    bad_steps = (_is_misshapen(*COUNTRY_PATH[: depth + 1]) for depth in range(len(COUNTRY_PATH)))
+    lacks_country = ~V.is_object("document", _path(*COUNTRY_PATH))
     all_objects = F.forall(V.objects("document", "$.line_items", ()), F.isnotnull)
     return (
         F.when(F.col("document").isNull(), "invalid_json")
         .when(~V.is_object("document"), "not_an_object")
-        .when(reduce(or_, bad_steps), "bad_country_path")
+        .when(lacks_country & _is_misshapen((), *COUNTRY_PATH), "bad_country_path")
         .when(~or_default(all_objects, False) & _has_lines(), "bad_line_items")
     )
 
@@ -107,8 +107,8 @@ def _header_percent() -> Column:
     total = (*SCAN_PATH, "TaxTotal")
     only, first = (*total, "TaxSubtotal"), (*total, "TaxSubtotal[0]")
     misshapen = F.when(
-        V.is_object("document", _path(*first)), _is_misshapen(*first, "TaxCategory")
-    ).otherwise(_is_misshapen(*total) | _is_misshapen(*only) | _is_misshapen(*only, "TaxCategory"))
+        V.is_object("document", _path(*first)), _is_misshapen(first, "TaxCategory")
+    ).otherwise(_is_misshapen(SCAN_PATH, "TaxTotal", "TaxSubtotal", "TaxCategory"))
     stated = (V.text("document", _path(*at, "TaxCategory", "Percent")) for at in (only, first))
 
     amounts = F.array(text_of("voucher_id_new_tax"), text_of("voucher_id_new_subtotal"))
@@ -150,20 +150,20 @@ def tax_enrich(validated: DataFrame, tax_codes: TaxCodes = TAX_CODES) -> DataFra
         restored(V.text(stated_country))
     )
 
-    def taxed(item: Column) -> Column:
-        percent = _whole_percent(item["tax_percent"])
-        with_percent = item.withField("line_tax_percent", percent)
-        return with_percent.withField("line_tax_code", _tax_code(percent, tax_codes))
+    def with_percent(item: Column) -> Column:
+        return item.withField("line_tax_percent", _whole_percent(item["tax_percent"]))
 
-    header = evaluate_once(
-        validated,
-        header_country_code=F.when(fit, country),
-        header_tax_percent=F.when(fit, _header_percent()),
+    def with_code(item: Column) -> Column:
+        return item.withField("line_tax_code", _tax_code(item["line_tax_percent"], tax_codes))
+
+    # The percentage is a plain column, so that Spark prunes it where only the lines are wanted.
+    header = evaluate_once(validated, header_country_code=F.when(fit, country)).withColumn(
+        "header_tax_percent", F.when(fit, _header_percent())
     )
     return header.withColumns(
         {
             "header_tax_code": F.when(fit, _tax_code(F.col("header_tax_percent"), tax_codes)),
-            "lines": F.when(fit, F.transform(items, taxed)),
+            "lines": F.when(fit, F.transform(F.transform(items, with_percent), with_code)),
         }
     )
 
