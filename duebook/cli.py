@@ -187,17 +187,23 @@ def merge_register(spark: SparkSession, folders: Sequence[str], out: str) -> Ver
 
 
 @command
-def export_archives(spark: SparkSession, folder: str, out: str) -> Version:
+def export_archives(
+    spark: SparkSession, folder: str, out: str, manifests: str | None = None
+) -> Version:
     """Extract the register records in a folder of ZIP archives to CSV."""
-    return register.export_archives(spark, folder, out)
+    return register.export_archives(spark, folder, out, manifests=manifests)
 
 
 @command
 def export_invoices(
-    spark: SparkSession, folder: str, out: str, settings: RequestSettings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    folder: str,
+    out: str,
+    settings: RequestSettings = DEFAULT_SETTINGS,
+    manifests: str | None = None,
 ) -> Version:
     """Turn a folder of JSON invoices into outbound XML requests."""
-    return invoices.export_supplier_invoices(spark, folder, out, settings)
+    return invoices.export_supplier_invoices(spark, folder, out, settings, manifests=manifests)
 
 
 @command

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from duebook.operators import submission, supplier_invoice, tax
 from duebook.operators.supplier_invoice import DEFAULT_SETTINGS, RequestSettings
-from duebook.plans.lineage import materialize
-from duebook.sources.folders import FileIdRule, hash_of_path, read_folder, write_folder
+from duebook.plans.lineage import materialize, spread
+from duebook.sources.folders import FileIdRule, file_paths, hash_of_path, read_files, write_folder
 from duebook.sources.outputs import Output, Version
 
 
@@ -19,14 +19,17 @@ def export_supplier_invoices(
     settings: RequestSettings = DEFAULT_SETTINGS,
     tax_codes: tax.TaxCodes = tax.TAX_CODES,
     file_id: FileIdRule = hash_of_path,
+    manifests: str | None = None,
 ) -> Version:
     """Validate, enrich and reshape a folder of JSON documents, one to a file.
 
     Publishes the folder `requests`, with `<path>.xml` for each fit document, and the tables
-    `quarantine`, `manifest` and `files`, which gives the path of each `file_id`.
+    `quarantine`, `manifest` and `files`, which gives the path of each `file_id`. With `manifests`,
+    only the files that they name are read, and a missing one is quarantined.
     """
     output = Output(spark, out)
-    files = materialize(read_folder(spark, folder, file_id).where(~F.col("is_dir")))
+    paths = spread(file_paths(spark, folder, manifests), "path")
+    files = materialize(read_files(paths.withColumn("is_dir", F.lit(False)), folder, file_id))
     validated = tax.validate(files)
     enriched = tax.tax_enrich(validated, tax_codes)
     target = supplier_invoice.update_target().alias("target_id")

@@ -64,13 +64,18 @@ def read_register_export(spark: SparkSession, out: str) -> DataFrame:
 
 
 def export_archives(
-    spark: SparkSession, folder: str, out: str, file_id: FileIdRule = hash_of_path
+    spark: SparkSession,
+    folder: str,
+    out: str,
+    file_id: FileIdRule = hash_of_path,
+    manifests: str | None = None,
 ) -> Version:
     """Publish the register records in a folder of ZIP archives.
 
     Tables: `records` (CSV), `archives` (their paths) and `broken` (members and archives skipped).
+    With `manifests`, only the archives that they name are read, and a missing one is broken.
     """
-    archives = register_zip.list_archives(spark, folder, file_id)
+    archives = register_zip.list_archives(spark, folder, file_id, manifests)
     extracted = materialize(register_zip.from_folder(archives, folder))
     return Output(spark, out).publish(
         records=Stored(register_zip.good_records(extracted), CSV),

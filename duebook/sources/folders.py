@@ -50,7 +50,8 @@ def locate(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(uri, safe=":/@"))
 
 
-def _inside(root: str, path: str) -> str:
+def inside(root: str, path: str) -> str:
+    """Where a relative path leads within a folder. Raises `ValueError` if it leads out of it."""
     location = posixpath.normpath(f"{root}/{path}")
     if not location.startswith(f"{root}/"):
         raise ValueError(f"The path {path!r} leads out of its folder.")
@@ -92,6 +93,18 @@ def list_folder(
         starts = spread(unopened, "path")
 
 
+def file_paths(spark: SparkSession, folder: str, manifests: str | None = None) -> DataFrame:
+    """The `path` of each file below a folder, or of each that its manifests name.
+
+    `manifests` is a folder of text files with one relative path to a line. With it, the folder is
+    never listed, and so may hold any number of files side by side. Repeated paths count once.
+    """
+    if manifests is None:
+        return list_folder(spark, folder).where(~F.col("is_dir")).select("path")
+    lines = spark.read.text(hadoop.literal_glob(manifests), recursiveFileLookup=True)
+    return materialize(lines.toDF("path").where(F.col("path") != "").distinct())
+
+
 def read_files(entries: DataFrame, folder: str, file_id: FileIdRule = hash_of_path) -> DataFrame:
     """Some entries (`path`, `is_dir`) of a folder as a file table, in their present partitions.
 
@@ -101,7 +114,7 @@ def read_files(entries: DataFrame, folder: str, file_id: FileIdRule = hash_of_pa
 
     def text_of(path: str) -> str | None:
         try:
-            with file_system.open_input_stream(_inside(root, path), compression=None) as stream:
+            with file_system.open_input_stream(inside(root, path), compression=None) as stream:
                 return stream.readall().decode()
         except (OSError, ValueError):
             return None
@@ -146,7 +159,7 @@ def write_folder(files: DataFrame, folder: str) -> None:
     def write(rows: Iterator[tuple]) -> None:
         created = {root}
         for path, body in rows:
-            target = _inside(root, path)
+            target = inside(root, path)
             if (parent := posixpath.dirname(target)) not in created:
                 file_system.create_dir(parent)
                 created.add(parent)

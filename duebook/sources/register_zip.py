@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from duebook.plans.lineage import spread
 from duebook.plans.tasks import flat_map, ship_with_tasks
-from duebook.sources.folders import FileIdRule, hash_of_path, list_folder, locate
+from duebook.sources.folders import FileIdRule, file_paths, hash_of_path, inside, locate
 from duebook.sources.register_xml import RECORD_TAG
 
 ship_with_tasks(__name__)
@@ -111,12 +111,13 @@ def from_table(files: DataFrame) -> DataFrame:
 
 
 def list_archives(
-    spark: SparkSession, folder: str, file_id: FileIdRule = hash_of_path
+    spark: SparkSession,
+    folder: str,
+    file_id: FileIdRule = hash_of_path,
+    manifests: str | None = None,
 ) -> DataFrame:
-    """The `file_id` and `path` of the `.zip` files below a folder."""
-    archives = list_folder(spark, folder).where(
-        ~F.col("is_dir") & F.col("path").rlike(r"(?i)\.zip\z")
-    )
+    """The `file_id` and `path` of the `.zip` files among a folder's `file_paths`."""
+    archives = file_paths(spark, folder, manifests).where(F.col("path").rlike(r"(?i)\.zip\z"))
     return archives.select(file_id(F.col("path")).alias("file_id"), "path")
 
 
@@ -126,7 +127,7 @@ def from_folder(archives: DataFrame, folder: str) -> DataFrame:
 
     def members(file_id: int, path: str) -> list[tuple]:
         try:
-            with file_system.open_input_file(f"{root}/{path}") as stream:
+            with file_system.open_input_file(inside(root, path)) as stream:
                 positions = _xml_members(zipfile.ZipFile(stream))
         except _DAMAGE as error:
             return [(file_id, path, None, str(error))]
@@ -136,7 +137,7 @@ def from_folder(archives: DataFrame, folder: str) -> DataFrame:
         if position is None:
             yield file_id, None, *_NO_VALUES, error
             return
-        with file_system.open_input_file(f"{root}/{path}") as stream:
+        with file_system.open_input_file(inside(root, path)) as stream:
             yield from _member_rows(file_id, zipfile.ZipFile(stream), position)
 
     work = flat_map(archives, members, "file_id long, path string, position int, error string")
