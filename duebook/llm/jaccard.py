@@ -6,7 +6,8 @@ all its pairs, so three steps that lose no link first decide which sets meet:
 
 1. Equal sets become one, and a set with too many shingles that no other document has is set aside.
 2. Two sets that link share one of their rarest shingles (Xiao et al., 2008). All sets of a size
-   band and the next that hold such a shingle gather around one of them, the *hub*.
+   band and the next that hold such a shingle gather around one of them, the *hub*, unless too few
+   of their shingles come after it to link with even the smallest set there.
 3. A hub's neighbourhood is cut into blocks of bounded weight, and a pair of blocks is a tile.
 
 Words are runs of characters other than ASCII white space, with A-Z lower-cased. A text with fewer
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.components import connected_components
-from duebook.llm.frames import ceiling, identified, shard
+from duebook.llm.frames import ceiling, identified, quotient, shard
 from duebook.llm.jaccard_tiles import LINKS, PROFILE, Similarity
 from duebook.llm.words import map_texts
 from duebook.plans.joins import join_summary
@@ -87,7 +88,10 @@ def _open_sets(docs: DataFrame, members: DataFrame, similarity: Similarity) -> D
 def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """The rarest shingles of each set: as many as it takes to hold one of every link.
 
-    The smaller set of a link has the shingle among even fewer of its rarest, the `leading` ones.
+    If a shingle is the rarest that a link shares, the overlap lies among those from there on, so
+    the other set's size is at most `reach`. The smaller set's shingle reaches its own size at
+    least, and is `leading`.
+
     Shingles that only this set has come first and need no row; `private` counts them.
     """
     size = F.col("size")
@@ -103,7 +107,7 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("shared"))
     )
     needed = F.size("shared") - ceiling(percent * size, 100) + 1
-    leading = F.size("shared") - ceiling(2 * percent * size, 100 + percent) + 1
+    remaining = size - F.col("private") - F.col("place")
     rarest = F.slice("shared.shingle", 1, needed.cast("int"))
     # Bands are a little wider than the greatest size ratio of a link, to allow for rounding.
     band = F.floor(F.log(size) / (math.log(100 / percent) + 1e-6))
@@ -114,10 +118,10 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
             "size",
             band.alias("band"),
             (size - F.size("shared")).alias("private"),
-            leading.alias("leading"),
             F.posexplode(rarest).alias("place", "shingle"),
         )
-        .withColumn("leading", F.col("place") < F.col("leading"))
+        .withColumn("reach", quotient((100 + percent) * remaining, percent) - size)
+        .withColumn("leading", F.col("reach") >= size)
         .drop("place")
     )
 
@@ -131,11 +135,12 @@ def _neighbourhoods(rare: DataFrame) -> DataFrame:
     hubs = (
         rare.where("leading")
         .groupBy("shingle", F.col("band").alias("hub_band"))
-        .agg(F.min(F.struct("private", "set_id")).alias("centre"))
+        .agg(F.min(F.struct("private", "set_id")).alias("centre"), F.min("size").alias("smallest"))
         .withColumn("band", F.explode(F.array("hub_band", F.col("hub_band") + 1)))
     )
     return (
         rare.join(hubs, ["shingle", "band"])
+        .where(F.col("reach") >= F.col("smallest"))
         .groupBy(
             F.col("centre.set_id").alias("hub"),
             F.col("centre.private").alias("hub_private"),

@@ -66,6 +66,18 @@ def test_pairs_are_all_links_between_distinct_sets(corpus):
     assert by_key(counted, "doc_id", "n_links") == {doc_id: degrees[doc_id] for doc_id in sets}
 
 
+@pytest.mark.parametrize(("own", "seated"), [(10, 50), (11, 10)])
+def test_sets_just_too_far_from_a_group_stay_out_of_its_tiles(spark, own, seated):
+    def edited(set_id: int, replaced: int) -> tuple[int, list[int]]:
+        return set_id, [*range(replaced, 90), *(1000 * (set_id + 1) + n for n in range(replaced))]
+
+    # With ten shingles of its own a set shares exactly 80 of 100 with the others.
+    rows = [edited(set_id, 1 if set_id < 10 else own) for set_id in range(50)]
+    sets = spark.createDataFrame(rows, "set_id long, shingles array<long>")
+    seats = jaccard._neighbourhoods(jaccard._rare_shingles(sets, 80)).collect()
+    assert {seat.set_id for seat in seats} == set(range(seated))
+
+
 def test_odd_rows(corpus):
     long = " ".join(f"w{n}" for n in range(300_000))
     texts = {
