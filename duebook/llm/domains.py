@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from duebook.llm.training import SampleBound, labelled_sample
 from duebook.llm.words import as_lists, map_texts, split_words
+from duebook.plans.keyed import union_all
 from duebook.plans.lineage import scratch_tables
 from duebook.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MAX_DOMAINS = 64
 UNKNOWN_DOMAIN = "unknown"
 
 _HASH_BITS = 17
@@ -53,13 +53,17 @@ class DomainModel:
         return map_texts(self._posteriors, text, "array<double>")
 
 
+def _labels_in(frame: DataFrame) -> set[str]:
+    return {row["label"] for row in frame.select("label").distinct().collect()}
+
+
 def fit_domains(
-    docs: DataFrame,
-    labels: DataFrame,
-    bound: SampleBound = SampleBound(),
-    max_domains: int = MAX_DOMAINS,
+    docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()
 ) -> DomainModel:
-    """Learn the `max_domains` commonest domains of `labels` (`doc_id`, `label`), within `bound`.
+    """Learn every domain that `labels` (`doc_id`, `label`) gives to a document.
+
+    Domains too rare to show in a sample within `bound` are sampled again on their own. It is an
+    error if no document of a domain fits the bound.
 
     Without any labelled document, there is the one domain `UNKNOWN_DOMAIN`.
     """
@@ -68,14 +72,20 @@ def fit_domains(
         return as_lists(*_features(texts), len(texts))
 
     with scratch_tables(docs.sparkSession) as keep:
-        named = labels.select("doc_id", F.col("label").cast("string"))
-        sample = keep(labelled_sample(docs, named, bound))
-        commonest = sample.groupBy("label").count().orderBy(F.desc("count"), "label")
-        domains = sorted(row["label"] for row in commonest.take(max_domains))
+        greatest = labels.groupBy("doc_id").agg(F.max(F.col("label").cast("string")).alias("label"))
+        named = keep(greatest.dropna().join(docs.select("doc_id"), "doc_id", "semi"))
+        domains = sorted(_labels_in(named))
         if not domains:
             return DomainModel((UNKNOWN_DOMAIN,), np.zeros((1, 1 << _HASH_BITS), np.float32))
+        samples, missing = [], set(domains)
+        while missing:
+            wanted = named.where(F.col("label").isin(missing))
+            samples.append(keep(labelled_sample(docs, wanted, bound)))
+            if not (drawn := _labels_in(samples[-1])):
+                raise ValueError(f"No document of {', '.join(sorted(missing))} fits {bound}.")
+            missing -= drawn
         seen = (
-            sample.where(F.col("label").isin(domains))
+            union_all(samples)
             .select(
                 (F.array_position(F.lit(domains), F.col("label")) - 1).alias("domain"),
                 F.explode(map_texts(feature_lists, "text", "array<int>")).alias("feature"),

@@ -4,13 +4,14 @@ Every document gets a rate, its expected number of copies. A domain then expects
 times tokens times posterior, and a source the sum over its own documents. Projected gradient
 descent fits the rates so that these totals meet their targets in the least-squares sense.
 
-A step changes each rate by the document's memberships times one short vector. Tasks replay these
-vectors to get the current rates, so a step is one aggregation and leaves no state to lose.
+A step changes each rate by the document's posteriors times one short vector, plus one number for
+its source. Those numbers stay in a table with a row for each source, so there may be any number of
+sources. Tasks replay the steps to get the current rates, and no step rewrites the documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,9 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.domains import DomainModel
-from duebook.plans.lineage import materialize, scratch_tables
+from duebook.plans.lineage import Keep, materialize, scratch_tables
 
 _MAX_STEPS = 100
+# With domains and sources the curvature is at most 2, so any step below 1 descends.
+_STEP_SIZE = 2 / 3
 # The descent stops when no total would move its members' rates by more than this share.
 _TOLERANCE = 1e-3
 
@@ -33,7 +36,7 @@ class Targets:
     It holds `token_share` of the corpus's tokens, and no document more than `max_rate` times.
     `domains` and `sources` map names to weights, and what they leave out gets none. Where one is
     not given, the present shares are raised to the power `flattening`: 0 makes them equal and 1
-    keeps them. Sources beyond the `max_sources` largest then count as one, along with null.
+    keeps them. Every source has a target of its own, and null counts as one more source.
     """
 
     domains: Mapping[str, float] | None = None
@@ -41,7 +44,6 @@ class Targets:
     flattening: float = 0.5
     token_share: float = 1.0
     max_rate: float = 4.0
-    max_sources: int = 256
 
     def __post_init__(self) -> None:
         weights = [*(self.domains or {}).values(), *(self.sources or {}).values()]
@@ -51,7 +53,7 @@ class Targets:
 
 @dataclass(frozen=True)
 class Total:
-    """The tokens of one `kind` ('domain' or 'source') and `name`. Pooled sources have no name."""
+    """The tokens of one `kind` ('domain' or 'source') and `name`. The null source has none."""
 
     kind: str
     name: str | None
@@ -66,11 +68,16 @@ class Mix:
 
     `rates` has one row for each input row: `doc_id`, `text_hash`, `source`, `n_tokens`,
     `posteriors` (a map by domain), `rate`, and `copies`, which is the rate rounded up or down at
-    random.
+    random. `total_table` has the fields of `Total`, for every domain and source.
     """
 
     rates: DataFrame
-    totals: list[Total]
+    total_table: DataFrame
+
+    @property
+    def totals(self) -> list[Total]:
+        """All of `total_table`, fetched in order of kind and name."""
+        return [Total(*row) for row in self.total_table.orderBy("kind", "name").collect()]
 
     def sample(self, docs: DataFrame) -> DataFrame:
         """The whole rows of the documents that were fitted, each repeated `copies` times."""
@@ -86,29 +93,35 @@ def _identity() -> list[Column]:
     return [F.col("doc_id"), F.xxhash64("text").alias("text_hash"), source]
 
 
-def _rate(start: float, steps: Sequence[np.ndarray], n_domains: int, max_rate: float) -> Column:
-    """Each document's rate after the given steps, each projected back onto its range."""
-    steps = list(steps)
+def _rate(start: float, steps: Sequence[np.ndarray], max_rate: float) -> Column:
+    """Each document's rate after the domains' `steps` and its source's, each kept within range."""
+    steps = np.array(steps)
 
-    def replay(posteriors: pa.Array, groups: pa.Array) -> pa.Array:
-        shares = posteriors.flatten().to_numpy().reshape(-1, n_domains)
-        sources, rates = n_domains + groups.to_numpy(), np.full(len(groups), start)
-        for step in steps:
-            gradient = (shares * step[:n_domains]).sum(axis=1) + step[sources]
-            rates = np.clip(rates - gradient, 0, max_rate)
+    def replay(posteriors: pa.Array, source_steps: pa.Array) -> pa.Array:
+        shares = posteriors.flatten().to_numpy().reshape(-1, steps.shape[1])
+        own_steps = source_steps.flatten().to_numpy().reshape(-1, len(steps))
+        rates = np.full(len(posteriors), start)
+        for step, own in zip(steps, own_steps.T):
+            rates = np.clip(rates - ((shares * step).sum(axis=1) + own), 0, max_rate)
         return pa.array(rates, pa.float64())
 
-    return F.arrow_udf(replay, "double")("posteriors", "group")
+    return F.arrow_udf(replay, "double")("posteriors", "steps")
+
+
+def _with_sources(documents: DataFrame, sources: DataFrame) -> DataFrame:
+    return documents.join(sources, F.col("source").eqNullSafe(F.col("name")))
+
+
+def _by_domain(value: Callable[[int], Column], n_domains: int) -> Column:
+    sums = (F.coalesce(F.sum(value(domain)), F.lit(0.0)) for domain in range(n_domains))
+    return F.array(*sums).alias("by_domain")
 
 
-def _token_totals(members: DataFrame, rate: Column, n_domains: int, n_groups: int) -> np.ndarray:
-    """The expected tokens of each domain, then of each group of sources."""
-    weighted = members.withColumn("tokens", rate * F.col("n_tokens"))
-    sums = [F.sum(F.col("tokens") * F.col("posteriors")[domain]) for domain in range(n_domains)]
-    table = np.zeros((n_groups, n_domains))
-    for group, *tokens in weighted.groupBy("group").agg(*sums).collect():
-        table[group] = tokens
-    return np.concatenate([table.sum(axis=0), table.sum(axis=1)])
+def _token_totals(rate: Column, n_domains: int) -> list[Column]:
+    """Aggregates of the tokens `expected`, in all and `by_domain`."""
+    tokens = rate * F.col("n_tokens")
+    by_domain = _by_domain(lambda domain: tokens * F.col("posteriors")[domain], n_domains)
+    return [F.sum(tokens).alias("expected"), by_domain]
 
 
 def _shares(
@@ -119,9 +132,59 @@ def _shares(
     return wanted / (wanted.sum() or 1)
 
 
-def _largest_sources(documents: DataFrame, count: int) -> list[str]:
-    sizes = documents.dropna(subset="source").groupBy("source").agg(F.sum("n_tokens").alias("size"))
-    return sorted(row["source"] for row in sizes.orderBy(F.desc("size"), "source").take(count))
+def _source_targets(sizes: DataFrame, targets: Targets, tokens: float) -> DataFrame:
+    """Each source's `name` and `available` tokens, with its part of `tokens` as its `target`."""
+    available = F.col("available")
+    if targets.sources is None:
+        weighted = sizes.withColumn("weight", available**targets.flattening)
+    else:
+        given = [(name, float(weight)) for name, weight in targets.sources.items()]
+        weights = sizes.sparkSession.createDataFrame(given, "source string, weight double")
+        weighted = sizes.join(weights, F.col("source").eqNullSafe(F.col("name")), "left")
+    weight = F.coalesce(F.when(available > 0, F.col("weight")), F.lit(0.0))
+    whole = weighted.agg(F.sum(weight)).first()[0] or 1
+    return weighted.select("name", available, (weight / whole * tokens).alias("target"))
+
+
+def _descend(
+    documents: DataFrame, domains: Sequence[str], targets: Targets, keep: Keep
+) -> tuple[DataFrame, DataFrame]:
+    """The documents with their fitted `rate`, and the totals of all domains and sources."""
+    n_domains, name = len(domains), F.col("source").alias("name")
+    over_sources = _by_domain(lambda domain: F.col("by_domain")[domain], n_domains)
+    sizes = keep(documents.groupBy(name).agg(*_token_totals(F.lit(1.0), n_domains)))
+    available = np.array(sizes.agg(over_sources).first()[0])
+    tokens = float(targets.token_share * available.sum())
+    wanted = tokens * _shares(targets.domains, domains, available, targets.flattening)
+
+    start, steps = float(min(targets.token_share, targets.max_rate)), []
+    sources = _source_targets(sizes.withColumnRenamed("expected", "available"), targets, tokens)
+    sources = sources.withColumns(
+        {"expected": start * F.col("available"), "steps": F.array().cast("array<double>")}
+    )
+    expected, scale = start * available, available.clip(1e-9)
+    own_expected, own_scale = F.col("expected"), F.greatest("available", F.lit(1e-9))
+    own_steps = F.array_append("steps", _STEP_SIZE * (own_expected - F.col("target")) / own_scale)
+    moving = F.count_if(F.abs(own_expected - F.col("before")) > _TOLERANCE * start * own_scale)
+    sums = _token_totals(F.col("rate"), n_domains)
+    while len(steps) < _MAX_STEPS:
+        steps.append(_STEP_SIZE * (expected - wanted) / scale)
+        stepped = sources.select(
+            "name", "available", "target", own_expected.alias("before"), own_steps.alias("steps")
+        )
+        rated = _with_sources(documents, stepped).select(
+            *documents.columns, _rate(start, steps, targets.max_rate).alias("rate")
+        )
+        sources = keep(_with_sources(rated.groupBy("source").agg(*sums), stepped))
+        by_domain, n_moving = sources.agg(over_sources, moving).first()
+        before, expected = expected, np.array(by_domain)
+        if not n_moving and (np.abs(expected - before) <= _TOLERANCE * start * scale).all():
+            break
+
+    figures = {"name": domains, "available": available, "target": wanted, "expected": expected}
+    of_domains = documents.sparkSession.createDataFrame(pa.table(figures))
+    totals = of_domains.select(F.lit("domain").alias("kind"), *figures)
+    return rated, totals.union(sources.select(F.lit("source"), *figures))
 
 
 def fit_mix(
@@ -145,35 +208,12 @@ def fit_mix(
     with scratch_tables(docs.sparkSession) as keep:
         tokens = F.greatest(n_tokens.cast("long"), F.lit(0)).alias("n_tokens")
         documents = keep(docs.select(*_identity(), tokens, model.posteriors().alias("posteriors")))
-        sources = sorted(targets.sources or _largest_sources(documents, targets.max_sources))
-        group = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
-        members = documents.withColumn("group", F.coalesce(group, F.lit(0)))
-
-        domains, groups, n_domains = model.domains, [None, *sources], len(model.domains)
-        available = _token_totals(members, F.lit(1.0), n_domains, len(groups))
-        shares = [
-            _shares(targets.domains, domains, available[:n_domains], targets.flattening),
-            _shares(targets.sources, groups, available[n_domains:], targets.flattening),
-        ]
-        wanted = np.concatenate(shares) * targets.token_share * available[:n_domains].sum()
-
-        start, steps, scale = min(targets.token_share, targets.max_rate), [], available.clip(1e-9)
-        rate, expected = F.lit(float(start)), start * available
-        while len(steps) < _MAX_STEPS:
-            # With domains and sources the curvature is at most 2, so any step below 1 descends.
-            steps.append(2 / 3 * (expected - wanted) / scale)
-            rate = _rate(float(start), steps, n_domains, targets.max_rate)
-            before, expected = expected, _token_totals(members, rate, n_domains, len(groups))
-            if (np.abs(expected - before) <= _TOLERANCE * start * scale).all():
-                break
-
+        rated, totals = _descend(documents, model.domains, targets, keep)
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text_hash"), 11) / 2**53
-        rates = materialize(
-            members.withColumn("rate", rate)
-            .withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
-            .withColumn("posteriors", F.map_from_arrays(F.lit(list(domains)), "posteriors"))
-            .drop("group")
+        rates = rated.withColumns(
+            {
+                "copies": F.floor(F.col("rate") + draw).cast("int"),
+                "posteriors": F.map_from_arrays(F.lit(list(model.domains)), "posteriors"),
+            }
         )
-    kinds = ["domain"] * n_domains + ["source"] * len(groups)
-    figures = (values.tolist() for values in (available, wanted, expected))
-    return Mix(rates, [Total(*row) for row in zip(kinds, [*domains, *groups], *figures)])
+        return Mix(materialize(rates), materialize(totals))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from duebook.llm.domains import UNKNOWN_DOMAIN, fit_domains
 from duebook.llm.mixing import Targets, fit_mix
+from duebook.llm.training import SampleBound
 from tests.llm.brute_force import prose
 from tests.support import bag, by_key
 
@@ -65,12 +66,33 @@ def test_expected_totals_meet_domain_and_source_targets(docs, model):
 
 
 def test_default_targets_flatten_the_present_shares(docs, model):
-    mix = fit_mix(docs, model, F.length("text"), Targets(token_share=0.5, max_sources=1))
-    pooled, hot = (total for total in mix.totals if total.kind == "source")
-    assert hot.target / pooled.target == pytest.approx((hot.available / pooled.available) ** 0.5)
+    mix = fit_mix(docs, model, F.length("text"), Targets(token_share=0.5))
+    null, cold, hot = (total for total in mix.totals if total.kind == "source")
+    for small in (null, cold):
+        assert hot.target / small.target == pytest.approx((hot.available / small.available) ** 0.5)
     assert all(total.expected == pytest.approx(total.target, rel=0.01) for total in mix.totals)
 
 
+def test_each_of_many_sources_has_its_own_target(corpus, labelled):
+    sizes = [4] * 256 + [1] * 1000
+    docs = corpus(enumerate("x" * size for size in sizes)).withColumn("source", F.col("doc_id"))
+    mix = fit_mix(docs, fit_domains(docs, labelled([], "string")), F.length("text"))
+    scale = sum(sizes) / sum(size**0.5 for size in sizes)
+    expected = {n: scale / size**0.5 for n, size in enumerate(sizes)}
+    assert by_key(mix.rates, "doc_id", "rate") == pytest.approx(expected, rel=0.01)
+
+
+def test_every_labelled_domain_is_learned_however_rare(corpus, labelled):
+    names = ["common"] * 300 + [f"rare{n}" for n in range(70)]
+    docs, labels = corpus(enumerate(names)), labelled(enumerate(names), "string")
+    model = fit_domains(docs, labels, SampleBound(documents=100))
+    assert model.domains == tuple(sorted(set(names)))
+    found = by_key(docs.select("doc_id", model.posteriors().alias("p")), "doc_id", "p")
+    assert all(model.domains[p.index(max(p))] == names[n] for n, p in found.items())
+    with pytest.raises(ValueError, match="No document of common"):
+        fit_domains(docs, labels, SampleBound(text_bytes=5))
+
+
 def test_a_target_out_of_reach_is_approached(docs, model):
     targets = Targets({"big": 1, "low": 1}, flattening=1, token_share=0.6, max_rate=1.0)
     mix = fit_mix(docs, model, F.length("text"), targets)
