@@ -4,13 +4,16 @@ The 64 bits are cut into blocks. Fingerprints within radius r agree on all block
 table for each choice of those blocks finds every pair (Manku, Jain and Das Sarma, 2007). Keying a
 table by its chosen blocks is the same as permuting them to the front and matching that prefix.
 
-Texts from one template crowd into one bucket. The same argument then applies to the bits that still
-vary in it, again and again, until no bucket holds more than a few thousand fingerprints.
+A wide radius leaves short keys and large buckets, so buckets are compared in tiles of bounded size.
+Texts from one template crowd into one bucket. Where it saves comparisons, the same argument is then
+applied to the bits that still vary in it, again and again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from itertools import combinations, pairwise
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -22,19 +25,24 @@ from duebook.llm.frames import ceiling, long_array, shard
 from duebook.llm.words import distinct_terms, map_texts, ngrams, split_words
 from duebook.plans.joins import join_summary
 from duebook.plans.keyed import union_all
-from duebook.plans.lineage import Keep, materialize, scratch_tables
+from duebook.plans.lineage import Keep, materialize, scratch_tables, spread
 from duebook.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 BITS = 64
-RADIUS = 3
-BLOCKS = 6
+# Texts at 80% Jaccard similarity of five-word shingles lie 7 to 10 bits apart, give or take 3.
+RADIUS = 12
 # A bucket of a table is held in cells of about this many fingerprints.
-CELL_FINGERPRINTS = 512
+CELL_FINGERPRINTS = 16_384
 # A bucket of more cells than this is crowded, and gets tables of its own.
 _CELLS_PER_BUCKET = 16
 _BUCKET = ["table", "passed", "key"]
+# Shuffling one entry of a table is taken to cost as much as this many comparisons.
+_ENTRY_COMPARISONS = 4000
+_COMPARISONS_AT_ONCE = 1 << 16
+
+_Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
 # The vote of a term by its number of words. Single words count least, as all texts share them.
 _TERM_WEIGHTS = {1: 4, 2: 8, 3: 16}
@@ -84,6 +92,16 @@ def table_masks(radius: int, blocks: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def _cheapest_blocks(count: int, radius: int) -> int:
+    """The number of blocks that takes the least work for `count` fingerprints. Any is exact."""
+
+    def work(blocks: int) -> float:
+        bucket = count / 2 ** (BITS * (blocks - radius) / blocks)
+        return comb(blocks, radius) * (_ENTRY_COMPARISONS + bucket)
+
+    return min(range(radius + 1, BITS + 1), key=work, default=BITS)
+
+
 def _classes(fingerprints: DataFrame) -> DataFrame:
     return (
         fingerprints.where(F.col("fingerprint").isNotNull())
@@ -141,57 +159,92 @@ def _table_entries(
     return union_all(settled)
 
 
-def _probe_tables(
-    classes: DataFrame, radius: int, blocks: int, cell_size: int, keep: Keep
+def _tiles(
+    classes: DataFrame, radius: int, blocks: int | None, cell_size: int, keep: Keep
 ) -> DataFrame:
-    """Each `fingerprint` with arrays of `near` classes. Every neighbour is in exactly one array."""
-    masks, own = table_masks(radius, blocks), F.col("fingerprint")
-    entries = _table_entries(classes, masks, radius, cell_size, keep)
-    n_cells = ceiling(F.col("count"), cell_size)
-    cells = entries.groupBy(*_BUCKET, shard(own, n_cells).alias("cell")).agg(
-        F.collect_list(F.struct(*classes.columns)).alias("members")
-    )
-
-    def is_near(other: Column) -> Column:
-        differing = own.bitwiseXOR(other["fingerprint"])
-        agreeing = (F.when(differing.bitwiseAND(mask) == 0, n) for n, mask in enumerate(masks))
-        return (
-            F.bit_count(differing).between(1, radius)
-            & (F.coalesce(*agreeing) == F.col("table"))
-            & F.forall("passed", lambda mask: differing.bitwiseAND(mask) != 0)
-        )
+    """The `members` of each cell of a bucket, and of each two of its cells.
 
-    every_cell = F.explode(F.sequence(F.lit(0).cast("long"), n_cells - 1))
-    probes = entries.select(own, *_BUCKET, every_cell.alias("cell"))
-    return join_summary(probes, cells, [*_BUCKET, "cell"]).select(
-        own, F.filter("members", is_near).alias("near")
+    A pair that agrees on one of the `earlier` masks is counted in another tile.
+    """
+    if blocks is None:
+        blocks = _cheapest_blocks(classes.count(), radius)
+    masks, n_cells = table_masks(radius, blocks), ceiling(F.col("count"), cell_size)
+    cell, other = shard("fingerprint", n_cells), F.col("other")
+    seats = (
+        _table_entries(classes, masks, radius, cell_size, keep)
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), n_cells - 1)))
+        .withColumns({"low": F.least(cell, other), "high": F.greatest(cell, other)})
     )
+    tile, one_cell = [*_BUCKET, "low", "high"], F.col("low") == F.col("high")
+    # NumPy has no null integer, so a missing id travels as the highest one, with a flag.
+    first_id = F.coalesce(F.col("first_id").cast("long"), F.lit(2**63 - 1))
+    has_id = F.col("first_id").isNotNull()
+    member = F.struct("fingerprint", "copies", first_id, has_id, cell > other)
+    earlier = F.concat(F.slice(long_array(masks), 1, F.col("table")), "passed")
+    tiles = spread(seats, *tile).groupBy(*tile).agg(F.collect_list(member).alias("members"))
+    return tiles.select("members", earlier.alias("earlier"), one_cell.alias("one_cell"))
+
+
+def _near_pairs(
+    bits: np.ndarray, is_second: np.ndarray, radius: int, earlier: list[int], one_cell: bool
+) -> _Pairs:
+    """The places of a tile's pairs within `radius`, each pair once and a few rows at a time."""
+    rows, columns = np.flatnonzero(~is_second), np.flatnonzero(is_second | one_cell)
+    own, others = bits[rows], bits[columns]
+    step = max(_COMPARISONS_AT_ONCE // max(len(others), 1), 1)
+    for start in range(0, len(own), step):
+        skipped = start if one_cell else 0
+        differing = (own[start : start + step, None] ^ others[skipped:]).ravel()
+        near = np.flatnonzero(np.bitwise_count(differing.view(np.uint64)) <= radius)
+        if len(near):
+            near = near[(differing[near, None] & np.array(earlier, np.int64)).all(axis=1)]
+            row, column = np.divmod(near, len(others) - skipped)
+            left, right = rows[start + row], columns[skipped + column]
+            yield (left[left < right], right[left < right]) if one_cell else (left, right)
+
+
+def _searched(
+    tiles: Iterable[pa.RecordBatch], radius: int
+) -> Iterator[tuple[list[np.ndarray], _Pairs]]:
+    """The fingerprints, copies, first ids and id flags of each tile, with its pairs."""
+    for batch in tiles:
+        fields = [own.to_numpy(zero_copy_only=False) for own in batch["members"].values.flatten()]
+        bounds = pairwise(batch["members"].offsets.to_pylist())
+        for (start, end), tile in zip(bounds, batch.select(["earlier", "one_cell"]).to_pylist()):
+            *classes, is_second = (values[start:end] for values in fields)
+            yield classes, _near_pairs(classes[0], is_second, radius, **tile)
 
 
 def hamming_pairs(
     fingerprints: DataFrame,
     radius: int = RADIUS,
-    blocks: int = BLOCKS,
+    blocks: int | None = None,
     cell_size: int = CELL_FINGERPRINTS,
 ) -> DataFrame:
     """Every pair of different fingerprints within `radius`: `left` < `right`, and their `distance`.
 
     `fingerprints` has `doc_id` and `fingerprint`, and itself says which documents a pair stands
-    for. More `blocks` mean more tables with longer keys; keys should outnumber the fingerprints.
+    for. More `blocks` mean more tables with longer keys; by default they follow the table's size.
     """
+
+    def list_pairs(tiles: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (bits, *_), pairs in _searched(tiles, radius):
+            for left, right in pairs:
+                ends = np.sort([bits[left], bits[right]], axis=0)
+                if len(left):
+                    yield pa.record_batch(list(ends), ["left", "right"])
+
     with scratch_tables(fingerprints.sparkSession) as keep:
-        found = _probe_tables(keep(_classes(fingerprints)), radius, blocks, cell_size, keep)
-        left, right = F.col("left"), F.col("right")
-        pairs = found.select("fingerprint", F.explode("near.fingerprint")).toDF("left", "right")
-        return materialize(
-            pairs.where(left < right).withColumn("distance", hamming_distance(left, right))
-        )
+        tiles = _tiles(keep(_classes(fingerprints)), radius, blocks, cell_size, keep)
+        pairs = tiles.mapInArrow(list_pairs, "left long, right long")
+        distance = hamming_distance(F.col("left"), F.col("right"))
+        return materialize(pairs.withColumn("distance", distance))
 
 
 def with_neighbours(
     fingerprints: DataFrame,
     radius: int = RADIUS,
-    blocks: int = BLOCKS,
+    blocks: int | None = None,
     cell_size: int = CELL_FINGERPRINTS,
 ) -> DataFrame:
     """Every row, with `n_near`, the other rows within `radius`, and `first_near_id` set.
@@ -199,13 +252,24 @@ def with_neighbours(
     That is the lowest `doc_id` within the radius, the row's own included. Neighbours are counted
     without forming their pairs. Both are null for a null fingerprint. `fingerprints` is read twice.
     """
+
+    def count_near(tiles: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (bits, copies, ids, has_id), pairs in _searched(tiles, radius):
+            counts, first_ids, identified = np.zeros_like(copies), ids.copy(), has_id.copy()
+            for pair in pairs:
+                for own, other in (pair, pair[::-1]):
+                    np.add.at(counts, own, copies[other])
+                    np.minimum.at(first_ids, own, ids[other])
+                    identified[own[has_id[other]]] = True
+            if (found := counts > 0).any():
+                first = pa.array(first_ids[found], mask=~identified[found])
+                yield pa.record_batch([bits[found], counts[found], first], names)
+
+    names = ["fingerprint", "copies", "first_id"]
     with scratch_tables(fingerprints.sparkSession) as keep:
         classes = keep(_classes(fingerprints))
-        others = _probe_tables(classes, radius, blocks, cell_size, keep).select(
-            "fingerprint",
-            F.aggregate("near.copies", F.lit(0).cast("long"), lambda total, n: total + n),
-            F.array_min("near.first_id"),
-        )
+        tiles = _tiles(classes, radius, blocks, cell_size, keep)
+        others = tiles.mapInArrow(count_near, ", ".join(f"{name} long" for name in names))
         totals = materialize(
             classes.union(others)
             .groupBy("fingerprint")
