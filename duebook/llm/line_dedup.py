@@ -2,8 +2,9 @@
 
 Lines end at a line feed and are compared by 128-bit digest, without the ASCII white space around
 them. Blank lines neither match nor interrupt a run. The first copy of a run, by `doc_id` and then
-by line, always stays. A later copy counts if it has `min_lines` lines or `min_chars` characters, so
-that short lines which recur by chance are left alone.
+by line, always stays. A later copy counts if it has `min_lines` lines or `min_chars` characters. Of a
+shorter one, the lines count that the corpus holds `min_copies` times or more, so that boilerplate
+goes and rare short lines, which recur by chance, are left alone.
 
 Null and blank texts have no lines. Rows without an id take no part. Rows that share an id are one
 document, and if their texts differ, only the one with the greatest hash takes part.
@@ -18,11 +19,13 @@ from pyspark.sql import functions as F
 
 from duebook.llm.frames import identified
 from duebook.llm.suffix_array import earlier_matches
+from duebook.plans.joins import join_summary
 from duebook.plans.keyed import latest_per_key
 from duebook.plans.lineage import materialize, scratch_tables
 
 MIN_LINES = 3
 MIN_CHARS = 40
+MIN_COPIES = 10
 
 
 def _filled_lines(text: str) -> Column:
@@ -39,7 +42,20 @@ def _filled_lines(text: str) -> Column:
     return F.filter(lines, lambda line: line["chars"] > 0)
 
 
-def _runs_by_document(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def _frequent_lines(documents: DataFrame, min_chars: int, min_copies: int) -> DataFrame:
+    """The `doc_id`, `offset` and `count` of each short line that occurs `min_copies` times."""
+    short = (
+        documents.select("doc_id", F.posexplode("lines").alias("offset", "line"))
+        .where(F.col("line.chars") < min_chars)
+        .select("doc_id", "offset", "line.line_id")
+    )
+    frequent = short.groupBy("line_id").count().where(F.col("count") >= min_copies)
+    return join_summary(short, frequent, "line_id").drop("line_id")
+
+
+def _runs_by_document(
+    docs: DataFrame, min_lines: int, min_chars: int, min_copies: int
+) -> DataFrame:
     """The `runs` of each document that has any. Both their first and their last lines ascend."""
     lines = F.col("lines")
 
@@ -49,44 +65,62 @@ def _runs_by_document(docs: DataFrame, min_lines: int, min_chars: int) -> DataFr
         return (run["length"] >= min_lines) | (chars >= min_chars)
 
     def located(run: Column) -> Column:
+        length = F.when(counts(run), run["length"]).otherwise(run["n_frequent"])
         return F.struct(
             lines[run["offset"]]["number"].alias("first_line"),
-            lines[run["offset"] + run["length"] - 1]["number"].alias("last_line"),
-            run["length"].alias("n_lines"),
+            lines[run["offset"] + length - 1]["number"].alias("last_line"),
+            length.alias("n_lines"),
             run["source"].alias("source_doc_id"),
         )
 
+    offset, document = F.col("offset"), Window.partitionBy("doc_id")
+    end, last_line = offset + F.col("length"), F.col("run.last_line")
+    is_maximal = end > F.lag(end, 1, 0).over(document.orderBy(offset))
+    next_rare = F.min(F.when(F.col("count").isNull(), offset)).over(document.orderBy(offset.desc()))
+    match = F.struct("offset", "length", "n_frequent", "source")
+    counted = F.filter("runs", lambda run: (run["n_frequent"] > 0) | counts(run))
+    before = document.orderBy("run.first_line").rowsBetween(Window.unboundedPreceding, -1)
     with scratch_tables(docs.sparkSession) as keep:
         lined = identified(docs).select("doc_id", "text_hash", _filled_lines("text").alias("lines"))
         documents = keep(latest_per_key(lined, ["doc_id"], ["text_hash"]))
         sequences = documents.select("doc_id", "lines.line_id").toDF("sequence", "symbols")
-        end = F.col("offset") + F.col("length")
-        covered_to = F.lag(end, 1, 0).over(Window.partitionBy("sequence").orderBy("offset"))
         return materialize(
             earlier_matches(sequences, keep)
-            .withColumn("is_maximal", end > covered_to)
-            .where("is_maximal")
-            .groupBy(F.col("sequence").alias("doc_id"))
-            .agg(F.sort_array(F.collect_list(F.struct("offset", "length", "source"))).alias("runs"))
+            .withColumnRenamed("sequence", "doc_id")
+            .join(_frequent_lines(documents, min_chars, min_copies), ["doc_id", "offset"], "left")
+            .withColumns({"is_maximal": is_maximal, "n_frequent": F.least(end, next_rare) - offset})
+            .where(F.col("is_maximal") | (F.col("n_frequent") > 0) & (F.col("length") < min_lines))
+            .groupBy("doc_id")
+            .agg(F.collect_list(match).alias("runs"))
             .join(documents, "doc_id")
-            .withColumn("runs", F.transform(F.filter("runs", counts), located))
-            .drop("lines")
-        ).where(F.size("runs") > 0)
+            .select("doc_id", "text_hash", F.explode(F.transform(counted, located)).alias("run"))
+            .withColumn("covered_to", F.coalesce(F.max(last_line).over(before), F.lit(-1)))
+            .where(last_line > F.col("covered_to"))
+            .groupBy("doc_id", "text_hash")
+            .agg(F.sort_array(F.collect_list("run")).alias("runs"))
+        )
 
 
 def repeated_runs(
-    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_chars: int = MIN_CHARS,
+    min_copies: int = MIN_COPIES,
 ) -> DataFrame:
     """The maximal runs of lines that have an earlier copy. Runs may overlap.
 
     Returns `doc_id`, `first_line` and `last_line` (from 0, both inside the run), `n_lines` (without
     the blank ones) and `source_doc_id`, a document with an earlier copy.
     """
-    return _runs_by_document(docs, min_lines, min_chars).select("doc_id", F.inline("runs"))
+    found = _runs_by_document(docs, min_lines, min_chars, min_copies)
+    return found.select("doc_id", F.inline("runs"))
 
 
 def remove_repeated_runs(
-    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_chars: int = MIN_CHARS,
+    min_copies: int = MIN_COPIES,
 ) -> DataFrame:
     """Every row of `docs`, with its `repeated_runs` cut out of `text` and `lines_removed` set.
 
@@ -104,8 +138,9 @@ def remove_repeated_runs(
             "lines_removed", F.coalesce(F.array_size(lines) - F.array_size("kept"), F.lit(0))
         )
     )
+    found = _runs_by_document(docs, min_lines, min_chars, min_copies)
     return (
-        rows.join(_runs_by_document(docs, min_lines, min_chars), ["doc_id", "text_hash"], "left")
+        rows.join(found, ["doc_id", "text_hash"], "left")
         .withColumn("lines", F.when(runs.isNotNull(), F.split("row.text", "\n")))
         .withColumn("kept", F.flatten(gaps))
         .select(cleaned.alias("row"))

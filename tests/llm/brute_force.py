@@ -5,9 +5,9 @@ from __future__ import annotations
 import random
 import re
 import string
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import combinations
+from itertools import combinations, takewhile
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -70,7 +70,9 @@ def earlier_matches(sequences: Mapping[int, Sequence]) -> dict[tuple[int, int],
     return matches
 
 
-def without_repeated_runs(texts: Mapping, min_lines: int = 3, min_chars: int = 40) -> dict:
+def without_repeated_runs(
+    texts: Mapping, min_lines: int = 3, min_chars: int = 40, min_copies: int = 10
+) -> dict:
     lines = {key: (text or "").split("\n") for key, text in texts.items()}
     filled = {
         key: [(n, body) for n, line in enumerate(own) if (body := line.strip(string.whitespace))]
@@ -78,9 +80,12 @@ def without_repeated_runs(texts: Mapping, min_lines: int = 3, min_chars: int = 4
     }
     gone = defaultdict(set)
     bodies = {key: [body for _, body in own] for key, own in filled.items()}
+    copies = Counter(body for own in bodies.values() for body in own)
     for (key, offset), length in earlier_matches(bodies).items():
         run = filled[key][offset : offset + length]
-        if length >= min_lines or sum(len(body) for _, body in run) >= min_chars:
+        if length < min_lines and sum(len(body) for _, body in run) < min_chars:
+            run = list(takewhile(lambda line: copies[line[1]] >= min_copies, run))
+        if run:
             gone[key].update(range(run[0][0], run[-1][0] + 1))
     return {
         key: text and "\n".join(line for n, line in enumerate(lines[key]) if n not in gone[key])

@@ -59,6 +59,16 @@ def test_maximal_runs_name_their_lines_and_source(corpus):
     assert bag(line_dedup.repeated_runs(docs)) == bag([(3, 1, 5, 4, 1), (3, 4, 6, 3, 2)])
 
 
+def test_frequent_short_lines_go_and_rare_ones_stay(corpus):
+    texts = {n: f"own {n}\nShare this\nend {n}" for n in range(6)}
+    texts |= {6: "ok\nShare this", 7: "ok\nShare this", 8: "Share this\nno", 9: "Share this\nno"}
+    rare = dict.fromkeys(range(10, 19), "Thanks")
+    cleaned = line_dedup.remove_repeated_runs(corpus((texts | rare).items()))
+    expected = {0: texts[0], 6: "ok", 7: "ok", 8: "no", 9: "no"}
+    expected |= {n: f"own {n}\nend {n}" for n in range(1, 6)}
+    assert by_key(cleaned, "doc_id", "text") == expected | rare
+
+
 def test_odd_rows(corpus):
     huge = "x" * 3_000_000
     texts = {
