@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.plans.joins import join_summary, keep_among
-from duebook.plans.lineage import Keep, materialize, scratch_tables
+from duebook.plans.lineage import Keep, evaluate_once, materialize, scratch_tables
 
 # Quantifiers are possessive and a match starts only where a run does, so time stays linear.
 _PATTERNS = {
@@ -33,10 +33,23 @@ KINDS = tuple(_PATTERNS)
 _TELLING_FIELD = (
     r"(?i)(?<![a-z])(?:pass(?:word|wd|phrase)|secret|token|(?:api|access)[ _-]?key"
     r"|ssn|iban|passport|user[ _-]?(?:name|id)|(?:account|passport|tax)[ _-]?(?:number|no|id))"
-    r"""["']?\s*[:=]\s*["']?\z"""
+    r"""["']?\s*+[:=]++>?+\s*+["']?+"""
+)
+# All that is quoted, or else all up to white space or the next field, less closing punctuation.
+_FIELD_VALUE = (
+    r"""(?<=")[^"\n]++(?=")|(?<=')[^'\n]++(?=')"""
+    rf"""|(?!{_TELLING_FIELD})[^\s"']+?(?=[.,;:)\]}}]{{0,3}}(?:[\s"']|\z)|[&,;]\w++[:=])"""
 )
 # The published formats of access keys for AWS, GitHub and Slack.
-_TELLING_FORMAT = r"\A(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_\w{36,}|xox[bp]-[\w-]{20,})\z"
+_TELLING_FORMAT = (
+    r"(?<![A-Za-z0-9])"
+    r"(?:(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])|gh[pousr]_\w{36,}+|xox[bp]-[\w-]{20,}+)"
+)
+# Texts are cut at each of these. Matches beyond those of `KINDS` are identifiers for certain.
+_CUTS = (*_PATTERNS.values(), f"{_TELLING_FIELD}(?:{_FIELD_VALUE})", _TELLING_FORMAT)
+_CANDIDATE, _FIELD, _KNOWN = KINDS.index(LEARNED_KIND), len(KINDS), len(_CUTS)
+# Known values are matched by whole words and single other characters.
+_TOKEN = r"(?s)[\p{L}\p{M}\p{N}_]++|."
 
 _CONTEXT_CHARS = 48
 
@@ -58,16 +71,16 @@ class Bootstrap:
             raise ValueError("Bootstrapping takes one iteration at least.")
 
 
-def _pieces(text: Column, kind: str) -> Column:
+def _pieces(text: Column, kind: int) -> Column:
     """The text cut at a kind's matches: each gap's length and edges, with the match after it."""
-    pattern = F.lit(_PATTERNS[kind])
+    pattern = F.lit(_CUTS[kind])
     cuts = F.arrays_zip(
         F.split(text, pattern).alias("gap"), F.regexp_extract_all(text, pattern, 0).alias("value")
     )
     pieces = F.transform(
         cuts,
         lambda cut, place: F.struct(
-            F.lit(KINDS.index(kind)).alias("kind"),
+            F.lit(kind).alias("kind"),
             place.alias("place"),
             F.length(cut["gap"]).alias("gap"),
             F.left(cut["gap"], F.lit(_CONTEXT_CHARS)).alias("gap_head"),
@@ -124,53 +137,93 @@ def _contexts(before: Column, after: Column) -> Column:
     return F.array_compact(patterns)
 
 
-def _mentions(pieces: DataFrame) -> DataFrame:
-    """Seeds, failed look-alikes, and the candidates that overlap neither, with their patterns.
+def _known_matches(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """Each occurrence of a known `value`, with its `end` and the text `before` and `after` it."""
 
-    A mention is `telling` if its field name or its format shows it to be an identifier.
-    """
-    in_text_order = Window.partitionBy("row", "kind").orderBy("place")
-    value, start, end = F.col("value"), F.col("start"), F.col("end")
-    located = (
+    def tokens(text: str) -> Column:
+        return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+
+    def joined(skipped: Column, count: Column | int) -> Column:
+        return F.array_join(F.slice("tokens", skipped + 1, count), "")
+
+    def match(hit: Column) -> Column:
+        place, width, edge = hit["place"], hit["width"], F.lit(_CONTEXT_CHARS)
+        context = F.least(place, edge)
+        return F.struct(
+            joined(place, width).alias("value"),
+            F.length(joined(F.lit(0), place + width)).cast("long").alias("end"),
+            F.right(joined(place - context, context), edge).alias("before"),
+            F.left(joined(place + width, edge), edge).alias("after"),
+        )
+
+    values = known.toDF("value").select(F.col("value").cast("string"))
+    values = values.where(F.col("value").rlike(r"\S"))
+    heads = values.select(F.get(tokens("value"), 0), F.size(tokens("value"))).toDF("head", "width")
+    words = texts.select("row", F.posexplode(tokens("text")).alias("place", "head"))
+    hits = (
+        join_summary(words, heads.distinct(), "head")
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("place", "width")).alias("hits"))
+    )
+    matches = evaluate_once(texts.join(hits, "row"), tokens=tokens("text")).select(
+        "row", F.lit(_KNOWN).alias("kind"), F.inline(F.transform("hits", match))
+    )
+    return keep_among(matches, "value", values)
+
+
+def _pattern_matches(pieces: DataFrame) -> DataFrame:
+    """Like `_known_matches`, for the cuts. A field's name goes with the text before its value."""
+    in_text_order, value = Window.partitionBy("row", "kind").orderBy("place"), F.col("value")
+    name = F.when(F.col("kind") == _FIELD, F.regexp_extract(value, _TELLING_FIELD, 0)).otherwise("")
+    return (
         pieces.where(F.col("kind").isNotNull())
         .repartition("row")
-        .withColumns(
-            {
-                "end": F.sum(F.col("gap") + F.length(value)).over(in_text_order),
-                "after": F.lead("gap_head").over(in_text_order),
-            }
+        .select(
+            "row",
+            "kind",
+            F.substr(value, F.length(name) + 1).alias("value"),
+            F.sum(F.col("gap") + F.length(value)).over(in_text_order).alias("end"),
+            F.right(F.concat("before", name), F.lit(_CONTEXT_CHARS)).alias("before"),
+            F.lead("gap_head").over(in_text_order).alias("after"),
         )
         .where(value.isNotNull())
-        .withColumns({"start": end - F.length(value), "is_seed": _is_seed(F.col("kind"), value)})
     )
-    judged, is_candidate = F.col("is_seed").isNotNull(), F.col("kind") == KINDS.index(LEARNED_KIND)
-    document = Window.partitionBy("row")
+
+
+def _mentions(matches: DataFrame) -> DataFrame:
+    """Seeds, failed look-alikes, and the candidates that overlap neither, with their patterns.
+
+    A mention is `telling` if it is known, or its field name or format shows it to be an identifier.
+    Candidates inside a telling one are left out.
+    """
+    kind, value, start, end = (F.col(name) for name in ("kind", "value", "start", "end"))
+    located = matches.withColumns(
+        {
+            "start": end - F.length(value),
+            "is_seed": _is_seed(kind, value),
+            "telling": kind > _CANDIDATE,
+        }
+    )
+    judged, document = F.col("is_seed").isNotNull(), Window.partitionBy("row")
     overlaps = (F.max(F.when(judged, end)).over(document.orderBy(start)) > start) | (
         F.min(F.when(judged, start)).over(document.orderBy(start.desc())) < end
     )
+    widest_first = document.orderBy(start, end.desc(), kind.desc())
+    earlier = widest_first.rowsBetween(Window.unboundedPreceding, -1)
+    inside = F.max(F.when(F.col("telling"), end)).over(earlier) >= end
     return (
-        located.where(judged | is_candidate)
+        located.where(judged | (kind >= _CANDIDATE))
         .withColumn("overlaps", F.coalesce(overlaps, F.lit(False)))
         .where(judged | ~F.col("overlaps"))
+        .withColumn("inside", F.coalesce(inside, F.lit(False)))
+        .where(~F.col("inside"))
         .withColumn("patterns", _contexts(F.col("before"), F.col("after")))
-        .withColumn("telling", F.col("before").rlike(_TELLING_FIELD) | value.rlike(_TELLING_FORMAT))
+        .withColumn("kind", F.least(kind, F.lit(_CANDIDATE)))
         .select("row", "kind", "start", "end", "value", "is_seed", "telling", "patterns")
     )
 
 
-def _certain_values(mentions: DataFrame, known: DataFrame | None) -> DataFrame:
-    """The candidates that are believed from the start: those that are telling anywhere or known."""
-    candidates = mentions.where(F.col("is_seed").isNull())
-    certain = candidates.where("telling")
-    if known is not None:
-        values = known.toDF("value").select(F.col("value").cast("string"))
-        certain = certain.union(keep_among(candidates, "value", values))
-    return certain.select("value", F.lit(1.0).alias("belief")).distinct()
-
-
-def _discover(
-    mentions: DataFrame, known: DataFrame | None, bootstrap: Bootstrap, keep: Keep
-) -> tuple[DataFrame, DataFrame]:
+def _discover(mentions: DataFrame, bootstrap: Bootstrap, keep: Keep) -> tuple[DataFrame, DataFrame]:
     """The `belief` in each discovered `value`, and the patterns that are trusted in the end.
 
     The graph has one edge for each distinct pattern and value, so copies of a text count once.
@@ -186,7 +239,8 @@ def _discover(
         .where(F.col("instances") >= bootstrap.min_support)
     )
     open_edges = edges.where(F.col("is_seed").isNull())
-    beliefs = certain = keep(_certain_values(mentions, known))
+    telling = mentions.where("telling").select("value", F.lit(1.0).alias("belief"))
+    beliefs = certain = keep(telling.distinct())
     support = F.col("seeds") + F.coalesce("learned", F.lit(0.0))
     for _ in range(bootstrap.iterations):
         believed = open_edges.join(beliefs, "value")
@@ -208,12 +262,31 @@ def _discover(
     return beliefs, trusted
 
 
-def _cut_texts(docs: DataFrame) -> DataFrame:
-    """The pieces of every text for every kind, and one empty piece for a text without a match."""
+def _cut_texts(texts: DataFrame) -> DataFrame:
+    """The pieces of every text for every cut, and one empty piece for a text without a match."""
     text = F.col("text")
-    pieces = F.flatten(F.array_compact(F.array(*(_pieces(text, kind) for kind in KINDS))))
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text.cast("string"))
-    return rows.select("row", "doc_id", F.inline_outer(F.when(text.rlike("[0-9@]"), pieces)))
+
+    def pieces(kinds: range) -> Column:
+        return F.flatten(F.array_compact(F.array(*(_pieces(text, kind) for kind in kinds))))
+
+    # No pattern of `KINDS` matches without a digit or an at sign.
+    shaped = F.when(text.rlike("[0-9@]"), pieces(range(len(KINDS)))).otherwise(F.array())
+    telling = pieces(range(len(KINDS), len(_CUTS)))
+    return texts.select("row", "doc_id", F.inline_outer(F.concat(shaped, telling)))
+
+
+def _scan(docs: DataFrame, known: DataFrame | None, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """The pieces and the mentions of all texts, which `row` tells apart."""
+    row = F.monotonically_increasing_id().alias("row")
+    texts = docs.select(row, "doc_id", F.col("text").cast("string"))
+    if known is not None:
+        # The texts are read more than once, and have to keep their numbers.
+        texts = keep(texts)
+    pieces = keep(_cut_texts(texts))
+    matches = _pattern_matches(pieces)
+    if known is not None:
+        matches = matches.unionByName(_known_matches(texts, known))
+    return pieces, keep(_mentions(matches))
 
 
 def trusted_patterns(
@@ -221,8 +294,8 @@ def trusted_patterns(
 ) -> DataFrame:
     """What the corpus teaches: each `pattern` with its `seeds`, `instances` and `confidence`."""
     with scratch_tables(docs.sparkSession) as keep:
-        mentions = keep(_mentions(keep(_cut_texts(docs))))
-        return materialize(_discover(mentions, known, bootstrap, keep)[1])
+        _, mentions = _scan(docs, known, keep)
+        return materialize(_discover(mentions, bootstrap, keep)[1])
 
 
 def find_personal_data(
@@ -236,15 +309,16 @@ def find_personal_data(
     Seeds are the leftmost matches of each kind that pass its check: parts up to 255 for an IP
     address, 14 to 19 digits with a Luhn sum for a card, and 10 to 15 digits for a phone number.
     Their confidence is 1. A discovered identifier is reported wherever it stands clear of a seed.
+    A telling field's value is reported whatever it looks like. Away from its field it has to look
+    like an identifier, so that `password: none` does not mark every "none".
 
     `known` is one column of identifiers, such as a table's customer numbers, and may be of any
     size. They are reported with confidence 1, and their contexts find others like them. Nulls and
-    repeats among them make no difference.
+    repeats among them make no difference. They may have any form, but never match inside a word.
     """
     with scratch_tables(docs.sparkSession) as keep:
-        pieces = keep(_cut_texts(docs))
-        mentions = keep(_mentions(pieces))
-        beliefs, _ = _discover(mentions, known, bootstrap, keep)
+        pieces, mentions = _scan(docs, known, keep)
+        beliefs, _ = _discover(mentions, bootstrap, keep)
         seeds = mentions.where("is_seed").withColumn("belief", F.lit(1.0))
         discovered = mentions.where(F.col("is_seed").isNull()).join(beliefs, "value")
         found = (

@@ -84,6 +84,29 @@ def test_field_names_and_key_formats_give_seeds_whose_other_contexts_find_more(c
     assert discovered(corpus, texts) == sorted([*named * 2, "unseen42", key])
 
 
+def test_named_values_and_keys_need_no_digit_and_no_length(corpus):
+    # Made-up credentials.
+    key = "AKIA" + "EXAMPLEX" * 2
+    texts = {
+        "password=correcthorse": ["correcthorse"],
+        "😀 username: jsmith, then more": ["jsmith"],
+        "?user_id=al&token=pa$$word12!&page=two": ["al", "pa$$word12!"],
+        '{"passphrase": "blue whale", "secret": ""}': ["blue whale"],
+        "password:\nusername: bo.": ["bo"],
+        f"rotate {key} today, api_key={key}": [key, key],
+        "username: a@example.org, and the token is plain": [],
+    }
+    assert discovered(corpus, list(texts)) == sorted(sum(texts.values(), []))
+
+
+def test_known_values_may_have_any_form(spark, corpus):
+    # Made-up names.
+    names = ["jsmith", "42", "Zoë O'Hara"]
+    known = spark.createDataFrame([(name,) for name in [*names, "", " "]], "name string")
+    texts = ["jsmith met 😀 Zoë O'Hara.", "seat 42, not 420", "jsmithson, Zoë", "username=jsmith"]
+    assert discovered(corpus, texts, known=known) == sorted([*names, "jsmith"])
+
+
 def test_copies_of_one_seed_do_not_make_a_pattern(corpus):
     assert discovered(corpus, ["see a@example.org"] * 50 + ["see figure-12"]) == []
 
