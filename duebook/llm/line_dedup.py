@@ -2,8 +2,8 @@
 
 Lines end at a line feed and are compared by 128-bit digest, without the ASCII white space around
 them. Blank lines neither match nor interrupt a run. The first copy of a run, by `doc_id` and then
-by line, always stays. A later copy counts if it has `min_lines` lines or `min_chars` characters. Of a
-shorter one, the lines count that the corpus holds `min_copies` times or more, so that boilerplate
+by line, always stays. A later copy counts if it has `min_lines` lines or `min_chars` characters. Of
+a shorter one, the lines count that the corpus holds `min_copies` times or more, so that boilerplate
 goes and rare short lines, which recur by chance, are left alone.
 
 Null and blank texts have no lines. Rows without an id take no part. Rows that share an id are one
