@@ -33,3 +33,15 @@ def corpus(spark) -> Callable[[Iterable], DataFrame]:
 def labelled(spark) -> Callable[..., DataFrame]:
     """Builds labels from (id, label) pairs."""
     return lambda rows, kind="int": spark.createDataFrame(list(rows), f"doc_id long, label {kind}")
+
+
+@pytest.fixture(scope="session")
+def chats(spark) -> Callable[[Iterable], DataFrame]:
+    """Builds turns from (conv_id, turn, role, text), with extra columns that must not matter."""
+
+    def build(rows: Iterable[tuple]) -> DataFrame:
+        turns = spark.createDataFrame(list(rows), "conv_id long, turn long, role string, text string")
+        extras = (*CLASHING, "whole", "turns", "count", "start", "cost", "formatted")
+        return turns.select("*", *(F.lit("extra").alias(name) for name in extras))
+
+    return build
