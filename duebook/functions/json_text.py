@@ -8,6 +8,7 @@ An absent value is SQL null, and a JSON null is the text 'null'. Apart from `is_
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -20,10 +21,15 @@ STRING = r'"(?:[^"\\]++|\\.)*+"'
 VALID_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
 
-# A text up to this size is sure to hold no string that is too long for the parser.
-PARSER_SAFE_BYTES = 1_000_000
+# By default, `from_json` refuses a string of more than 20 million characters.
+ANY_LENGTH = f"map('maxStringLen', '{2**31 - 1}')"
 
-_END_MARK = "end of document"
+# Digits that no input can foresee, with which to mark a place in a text.
+NONCE = str(10**19 + secrets.randbelow(9 * 10**19))
+
+# Where the value lies in what `parse_enclosed` gives.
+ROOT = "$[0]"
+_IS_COMPLETE = f"enclosed -> try_variant_get(enclosed, '$[1]', 'string') = '{NONCE}'"
 
 # A container nested up to three deep, and a piece of text that ends at the next structural mark.
 _SHALLOW = reduce(
@@ -52,18 +58,12 @@ pieces -> aggregate(
 )
 """
 
-# A long string is decoded in parts, which end neither inside an escape nor between two surrogates.
-_STRING_PART = r"(?:[^\\]{1,1000}+|\\u[dD][89abAB]..\\u....|\\u....|\\.){1,1000}+"
 _UNQUOTED = rf"""
-quoted -> CASE
-    WHEN NOT contains(quoted, '\\') THEN btrim(quoted, '"')
-    WHEN octet_length(quoted) <= {PARSER_SAFE_BYTES}
-        THEN from_json('[' || quoted || ']', 'array<string>')[0]
-    ELSE array_join(transform(
-        regexp_extract_all(substr(quoted, 2, length(quoted) - 2), r'{_STRING_PART}', 0),
-        part -> from_json('["' || part || '"]', 'array<string>')[0]
-    ), '')
-END
+quoted -> if(
+    contains(quoted, '\\'),
+    from_json('[' || quoted || ']', 'array<string>', {ANY_LENGTH})[0],
+    btrim(quoted, '"')
+)
 """
 
 _ELEMENTS = rf"""
@@ -96,21 +96,28 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def parse_whole(text: Column | str) -> Column:
-    """The variant of a text that is exactly one JSON value and within the parser's limits.
+def parse_enclosed(text: Column | str) -> Column:
+    """The variant of a text that is exactly one JSON value, at `ROOT`; null if the parser refuses.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is also skimmed
-    as the first of two members of an object, which only works if nothing else comes after it.
+    Spark's parser stops after the first value and ignores what follows. So the text is parsed as
+    the first element of an array, whose second element is only reached if nothing comes between.
     """
-    wrapped = F.concat(F.lit('{"":'), text, F.lit(f',"{_END_MARK}":0}}'))
-    return F.when(F.json_object_keys(wrapped) == F.lit(["", _END_MARK]), F.try_parse_json(text))
+    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{NONCE}"]')))
+    return F.get(F.call_function("filter", F.array(enclosed), F.expr(_IS_COMPLETE)), 0)
+
+
+def parse_whole(text: Column | str) -> Column:
+    """The variant of a text that is exactly one JSON value and within the parser's limits."""
+    return F.try_variant_get(parse_enclosed(text), ROOT, "variant")
 
 
 def is_valid(text: Column | str) -> Column:
-    """Whether a text is exactly one JSON value. A long one is judged with its strings emptied."""
-    outline = F.regexp_replace(text, VALID_STRING, '""')
-    is_long = F.octet_length(text) > PARSER_SAFE_BYTES
-    return parse_whole(F.when(is_long, outline).otherwise(_column(text))).isNotNull()
+    """Whether a text is exactly one JSON value.
+
+    One that the parser refuses is judged again with its strings emptied and its numbers shortened.
+    """
+    outline = F.regexp_replace(F.regexp_replace(text, VALID_STRING, '""'), r"(\d\d)\d++", "$1")
+    return F.coalesce(parse_enclosed(text), parse_enclosed(outline)).isNotNull()
 
 
 def is_object(text: Column | str) -> Column:

@@ -8,77 +8,94 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from duebook.functions import json_text as J
 from duebook.functions.binding import let
 
-# In a long text, a string beyond this length is lifted out, and a stand-in names its place.
 _LIFTED_BYTES = 200
-_STAND_IN = "\0"
-_STAND_IN_JSON = r'"\u0000'
+_PLACE_DIGITS = 10
 
 # A variant would hold a number with an exponent, or of over 38 digits, as a double.
 _INEXACT = r"-?\d(?:[\d.]{38}|[\d.]*+[eE])"
+_REFUSED_NUMBER = r"(?:\D*+\d){1001}"
 
 _TOKEN = rf'(?s){J.STRING}|[-+.\w]++|[^-+.\w"]++|".*+'
-_IS_LIFTED = rf"""(
-    (octet_length(token) > {_LIFTED_BYTES} OR startswith(token, r'{_STAND_IN_JSON}'))
-    AND token RLIKE r'\A{J.VALID_STRING}\z'
-)"""
-_PARSEABLE = rf"""
-source -> CASE WHEN octet_length(source) > {J.PARSER_SAFE_BYTES} OR source RLIKE r':\s*+{_INEXACT}'
-    THEN array_join(transform(regexp_extract_all(source, r'{_TOKEN}', 0), (token, place) -> CASE
-        WHEN octet_length(source) > {J.PARSER_SAFE_BYTES} AND {_IS_LIFTED}
-            THEN r'{_STAND_IN_JSON}' || string(place) || '"'
-        WHEN token RLIKE r'\A(?={_INEXACT}){J.NUMBER}\z' THEN '"' || token || '"'
-        ELSE token
-    END), '')
-ELSE source END
+
+# A stand-in is of the same kind as its token, so a text is valid with it just if it is without.
+_STAND_IN = f"'{J.NONCE}' || lpad(string(place), {_PLACE_DIGITS}, '0') || '1'"
+_WITH_STAND_IN = rf"""
+(token, place) -> CASE
+    WHEN octet_length(token) > {_LIFTED_BYTES} AND token RLIKE r'\A{J.VALID_STRING}\z'
+        THEN '"' || {_STAND_IN} || '"'
+    WHEN token RLIKE r'\A(?=%s){J.NUMBER}\z' THEN {_STAND_IN}
+    ELSE token
+END
 """
-_LIFTED_TOKENS = rf"""
-source -> CASE WHEN octet_length(source) > {J.PARSER_SAFE_BYTES} THEN
-    transform(regexp_extract_all(source, r'{_TOKEN}', 0), token -> if({_IS_LIFTED}, token, NULL))
+_UNPARSED = "cast(NULL AS struct<document: variant, lifted: array<string>>)"
+
+# Takes the parts of a JSON text, cut at each stand-in. One that is followed by an escaped quote
+# lies in a string that is itself JSON, so its token is escaped once more.
+_LIFTED, _REST = f"lifted[int(left(part, {_PLACE_DIGITS}))]", f"substr(part, {_PLACE_DIGITS + 2})"
+_WITH_TOKEN = rf"""
+(part, number) -> CASE
+    WHEN number = 0 THEN part
+    WHEN startswith({_REST}, '\\') THEN regexp_replace(
+        to_json(array(to_json(from_json('[' || {_LIFTED} || ']', 'array<string>', {J.ANY_LENGTH})))),
+        r'\A\["\[\\"|\\"\]"\]\z', ''
+    ) || {_REST}
+    ELSE regexp_replace({_LIFTED}, r'\A"|"\z', '') || {_REST}
 END
 """
 
 
-def parse_document(json_text: Column | str) -> Column:
-    """The variant of a text of any size that is exactly one JSON value, otherwise null.
+def parse_documents(frame: DataFrame, json_text: str, exact_numbers: bool = True) -> DataFrame:
+    """Add the `document` of each text of any size that is exactly one JSON value, otherwise null.
 
-    A member that only a double could hold becomes a string of the same digits. In a text of over a
-    megabyte, strings of over 200 bytes become stand-ins, which `restored` turns back.
+    Read it at a `path`, and read texts through `with_values`. A text is parsed once, as it is,
+    unless the parser refuses it. Then its long tokens are `lifted` out, and stand-ins are parsed in
+    their place. With `exact_numbers`, which costs a scan of each text, the same goes for numbers
+    that a variant would hold as a double. No result shows whether anything was lifted.
     """
-    return let(let(json_text, _PARSEABLE), J.parse_whole)
+    tokens = F.regexp_extract_all(json_text, F.lit(_TOKEN), 0)
+    stand_in = F.expr(_WITH_STAND_IN % (_INEXACT if exact_numbers else _REFUSED_NUMBER))
+    with_stand_ins = F.array_join(F.call_function("transform", tokens, stand_in), "")
 
+    def attempt(parsed: Column, lifts: Column) -> Column:
+        document = J.parse_enclosed(F.when(lifts, with_stand_ins).otherwise(F.col(json_text)))
+        again = F.struct(document.alias("document"), F.when(lifts, tokens).alias("lifted"))
+        return F.when(parsed["document"].isNull(), again).otherwise(parsed)
 
-def lifted_strings(json_text: Column | str) -> Column:
-    """The strings for which `parse_document` leaves stand-ins; null for all but long texts."""
-    return F.transform(let(json_text, _LIFTED_TOKENS), J.unquoted)
+    attempts = "array(false, true)"
+    if exact_numbers:
+        attempts = rf"if(`{json_text}` RLIKE r'[:,\[]\s*+{_INEXACT}', array(true), {attempts})"
+    parsed = F.aggregate(F.expr(attempts), F.expr(_UNPARSED), attempt)
+    return frame.select("*", F.inline(F.array(parsed)))
 
 
-def _restored_sql(text: str, lifted: str) -> str:
-    place = f"if(startswith({text}, '{_STAND_IN}'), try_cast(substr({text}, 2) AS int), NULL)"
-    return f"coalesce(get(`{lifted}`, {place}), {text})"
+def path(*steps: str) -> str:
+    """The JSON path of a member of the parsed `document`, or of the document itself."""
+    return ".".join((J.ROOT, *steps))
 
 
-def restored(value: Column, lifted: str) -> Column:
-    """A `text` of a parsed document, or the one of the column `lifted` that it stands in for."""
-    return let(value, f"text -> {_restored_sql('text', lifted)}")
+def _restored(field: StructField) -> Column:
+    """Writes a value as JSON, puts each lifted token back in that text, and reads it again."""
+    schema = StructType([StructField("value", field.dataType)]).json()
+    parts = f"split(to_json(named_struct('value', `{field.name}`)), '{J.NONCE}')"
+    text = F.expr(f"array_join(transform({parts}, {_WITH_TOKEN}), '')")
+    read = F.call_function("from_json", text, F.lit(schema), F.expr(J.ANY_LENGTH))
+    return F.when(F.isnull("lifted"), F.col(field.name)).otherwise(read["value"])
 
 
-def restored_text(document: str, path: str, lifted: str) -> Column:
-    """The `text` at a path of the column `document`, `restored`."""
-    found = f"try_variant_get(`{document}`, '{path}', 'string')"
-    return F.expr(f"transform(array({found}), text -> {_restored_sql('text', lifted)})[0]")
+def with_values(parsed: DataFrame, **values: Column) -> DataFrame:
+    """Add columns of texts read from the `document`, in any nesting of arrays and structs.
 
-
-def restored_objects(items: Column, names: Sequence[str], lifted: str) -> Column:
-    """The `objects` of a parsed document, with all their members `restored`."""
-    fields = ", ".join(f"{_restored_sql(f'item.`{name}`', lifted)} AS `{name}`" for name in names)
-    restore = F.expr(f"item -> if(item IS NULL, NULL, struct({fields}))")
-    return F.when(F.isnull(lifted), items).otherwise(F.call_function("transform", items, restore))
+    Whatever was lifted out of the document is back in them, also inside a text that is itself JSON.
+    """
+    read = parsed.withColumns(values)
+    return read.withColumns({name: _restored(read.schema[name]) for name in values})
 
 
 def member(value: Column | str, path: str) -> Column:
@@ -96,13 +113,24 @@ def boolean(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
 
 
+def _struct_of(names: Sequence[str], member_type: str) -> str:
+    fields = (f"`{name.replace('`', '``')}`: {member_type}" for name in names)
+    return f"struct<{', '.join(fields)}>"
+
+
+def fields(
+    value: Column | str, path: str, names: Sequence[str], member_type: str = "string"
+) -> Column:
+    """The named members of a JSON object as a struct, by default of their `text`."""
+    return F.try_variant_get(value, path, _struct_of(names, member_type))
+
+
 def objects(value: Column | str, path: str, names: Sequence[str]) -> Column:
     """A JSON array as structs of the `text` of the named members.
 
     Null if the value is no array, with a null for each element that is no object.
     """
-    fields = ", ".join(f"`{name}`: string" for name in names)
-    return F.try_variant_get(value, path, f"array<struct<{fields}>>")
+    return F.try_variant_get(value, path, f"array<{_struct_of(names, 'string')}>")
 
 
 def members(value: Column | str, path: str = "$") -> Column:

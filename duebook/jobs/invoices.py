@@ -32,8 +32,7 @@ def export_supplier_invoices(
     files = materialize(read_files(paths.withColumn("is_dir", F.lit(False)), folder, file_id))
     validated = tax.validate(files)
     enriched = tax.tax_enrich(validated, tax_codes)
-    target = supplier_invoice.update_target().alias("target_id")
-    reshaped = supplier_invoice.invoice_reshape(enriched, settings, ["path", target])
+    reshaped = supplier_invoice.invoice_reshape(enriched, settings, ["path"])
     requests = supplier_invoice.invoice_request_xml(reshaped, settings).select(
         F.concat("path", F.lit(".xml")).alias("path"), F.col("request_xml").alias("body")
     )
@@ -71,8 +70,7 @@ def queue_invoice_requests(
         ledger, action = version.read("ledger"), F.col("action")
         queued = files.join(ledger.where(~action.isin(*submission.QUEUED)), "file_id", "left_anti")
         enriched = tax.tax_enrich(tax.validate(queued), tax_codes)
-        target = supplier_invoice.update_target().alias("target_id")
-        reshaped = supplier_invoice.invoice_reshape(enriched, settings, ["file_id", target])
+        reshaped = supplier_invoice.invoice_reshape(enriched, settings)
         version.write_all(
             outbox=supplier_invoice.invoice_request_xml(reshaped, settings),
             quarantine=tax.invoice_quarantine(validated),

@@ -66,25 +66,23 @@ def _user_values(users: DataFrame, field: str) -> Column:
 
 
 def _attribute_values(name: str) -> Column:
-    value = F.try_element_at("entry_attributes", F.lit(name))
-    several = F.try_variant_get(value, "$", "array<string>")
-    texts = F.coalesce(several, F.array(V.text(value)))
-    return _as_set(F.transform(texts, lambda text: V.restored(text, "lifted")))
+    several, one = (
+        V.fields("document", V.path(), [name], kind)[name] for kind in ("array<string>", "string")
+    )
+    return F.coalesce(several, F.array(one))
 
 
 def _entry_facts(directory: Directory, attributes: Iterable[str]) -> DataFrame:
     """The first `entry` of each key, cut down to what is compared before it is shuffled."""
-    entries = evaluate_once(
-        _keyed_entries(directory).join(_complete_configs(directory), "ldap_config_id"),
-        entry_attributes=V.members(V.parse_document("attributes")),
-        lifted=V.lifted_strings("attributes"),
-    )
+    entries = _keyed_entries(directory).join(_complete_configs(directory), "ldap_config_id")
+    texts = F.try_variant_get("document", V.path(), "map<string, string>")
     facts = F.struct(
         "group_dns",
-        V.text(F.try_element_at("entry_attributes", "deactivate_attribute")).alias("disabled"),
+        F.try_element_at(texts, "deactivate_attribute").alias("disabled"),
         F.array(*map(_attribute_values, attributes)).cast("array<array<string>>").alias("values"),
     )
-    return entries.groupBy(*_ENTRY_KEY).agg(F.min_by(facts, "id").alias("entry"))
+    read = V.with_values(V.parse_documents(entries, "attributes", exact_numbers=False), entry=facts)
+    return read.groupBy(*_ENTRY_KEY).agg(F.min_by("entry", "id").alias("entry"))
 
 
 def _discrepancy(field: str, ours: Column, theirs: Column, differs: Column | None = None) -> Column:
@@ -119,7 +117,7 @@ def directory_reconcile(
         ),
         _discrepancy("groups", _group_set("group_dns"), _group_set("entry.group_dns")),
         *(
-            _discrepancy(field, _user_values(users, field), F.col("entry.values")[place])
+            _discrepancy(field, _user_values(users, field), _as_set(F.col("entry.values")[place]))
             for place, field in enumerate(field_map)
         ),
     )

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.functions import variants as V
 from duebook.functions.text import abn_of, or_default
-from duebook.functions.variants import lifted_strings, parse_document, restored
-from duebook.plans.lineage import evaluate_once
 
 # The identifier scheme under which the network lists Australian Business Numbers.
 ABN_SCHEME = "0151"
@@ -30,15 +29,16 @@ def parse_pages(files: DataFrame) -> DataFrame:
 
     A part of the wrong shape becomes null on its own and costs the page nothing else.
     """
-    page = F.try_variant_get(parse_document("body"), "$", PAGE_SCHEMA)
-    return evaluate_once(files, page=page, lifted=lifted_strings("body")).drop("body")
+    page = F.try_variant_get("document", V.path(), PAGE_SCHEMA)
+    pages = V.with_values(V.parse_documents(files, "body", exact_numbers=False), page=page)
+    return pages.drop("body", "document", "lifted")
 
 
 def participants_of(pages: DataFrame, scheme: str = ABN_SCHEME) -> DataFrame:
     """One row per match of `parse_pages` in the scheme, repeats kept. What is missing is ''."""
 
     def text(value: Column) -> Column:
-        return or_default(restored(value, "lifted"), "")
+        return or_default(value, "")
 
     def identifier(item: Column) -> Column:
         return F.concat_ws(":", text(item["scheme"]), text(item["value"]))
@@ -57,7 +57,7 @@ def participants_of(pages: DataFrame, scheme: str = ABN_SCHEME) -> DataFrame:
         "document_types": F.array_join(F.transform("docTypes.value", text), "; "),
     }
     return (
-        pages.select("file_id", "lifted", F.inline("page.matches"))
+        pages.select("file_id", F.inline("page.matches"))
         .where(address.startswith(f"{scheme}:"))
         .select("file_id", *(or_default(value, "").alias(key) for key, value in columns.items()))
     )

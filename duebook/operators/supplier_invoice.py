@@ -15,7 +15,7 @@ from duebook.functions import variants as V
 from duebook.functions.numbers import without_exponent
 from duebook.functions.text import null_if_empty, or_default
 from duebook.functions.xml import element, legal_text, prefixed, render
-from duebook.operators.tax import MONEY, UNKNOWN_CODE, fit_documents, is_refund, objects_of, text_of
+from duebook.operators.tax import MONEY, UNKNOWN_CODE, fit_documents, is_refund, text_of
 
 INVOICE_REQUEST = "Submit_Supplier_Invoice_Request"
 ADJUSTMENT_REQUEST = "Submit_Supplier_Invoice_Adjustment_Request"
@@ -66,7 +66,8 @@ def _header(name: str) -> Column:
 
 def _amount(value: Column) -> Column:
     """An XML decimal has no exponent."""
-    return legal_text(without_exponent(value))
+    is_plain = F.ltrim(value, F.lit("-.0123456789")) == ""
+    return F.when(is_plain, value).otherwise(legal_text(without_exponent(value)))
 
 
 def _id(id_type: str, value: Column | str | None) -> Column:
@@ -83,14 +84,14 @@ def _request_name() -> Column:
 
 def is_addition() -> Column:
     """Whether the parsed `document` is new. Only an `addOnly` of false makes it an update."""
-    return or_default(V.boolean(V.member("document", "$.addOnly")), True)
+    return or_default(V.boolean(V.member("document", V.path("addOnly"))), True)
 
 
 def update_target() -> Column:
     """The id of the invoice or adjustment that the parsed `document` updates, if it names one."""
 
     def stated(name: str) -> Column:
-        is_string = F.schema_of_variant(V.member("document", f"$.{name}")) == "STRING"
+        is_string = F.schema_of_variant(V.member("document", V.path(name))) == "STRING"
         return F.when(is_string, null_if_empty(text_of(name)))
 
     reference = F.when(is_refund(), stated("supplierInvoiceAdjustmentReference")).otherwise(
@@ -114,8 +115,7 @@ def _line_is_taxed(line: Column) -> Column:
 
 
 def _attachments_with_content() -> Column:
-    sent = objects_of("attachments", ("filename", "mimeCode", "filedata"))
-    return F.filter(sent, lambda attachment: attachment["filedata"] != "")
+    return F.filter("attachments", lambda attachment: attachment["filedata"] != "")
 
 
 def _attachment(attachment: Column) -> Column:
@@ -177,6 +177,7 @@ def invoice_reshape(
     """The fit documents of `tax_enrich` as nested requests, after the columns to `keep`.
 
     Attachments without content are left out, and so is the tax of whatever states none.
+    `target_id` is the `update_target`.
     """
     number = _header("ref")
     data = element(
@@ -197,6 +198,7 @@ def invoice_reshape(
     parameters = element(Auto_Complete=1, Comment_Data=element(Comment=settings.comment))
     reshaped = fit_documents(enriched).select(
         *keep,
+        update_target().alias("target_id"),
         _request_name().alias("request_name"),
         is_addition().alias("add_only"),
         F.lit(settings.version).alias("version"),
@@ -213,9 +215,9 @@ def invoice_request_xml(
 ) -> DataFrame:
     """Replace the nested columns of `invoice_reshape` by `request_xml`, a SOAP envelope.
 
-    If an `update_target` was kept as `target_id`, the request begins with a reference to it.
+    An update that has a target begins with a reference to it.
     """
-    target = F.col("target_id") if "target_id" in reshaped.columns else F.lit(None).cast("string")
+    target = F.col("target_id")
 
     def in_namespace(name: str) -> Column:
         return F.col(name).cast(prefixed(reshaped.schema[name].dataType, "si"))

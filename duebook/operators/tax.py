@@ -29,11 +29,28 @@ TAX_CODES: TaxCodes = {
 UNKNOWN_CODE = "UNKNOWN"
 DEFAULT_COUNTRY = "AU"
 
-# Where a document holds the scanned invoice and the customer's country.
+# Where a document holds the scanned invoice, the customer's country and the tax.
 SCAN_PATH = ("voucher_id_ocr_data_scan_response", "Invoice")
 COUNTRY_PATH = (*SCAN_PATH, "AccountingCustomerParty", "Party", "PostalAddress", "Country")
-
-# The members of a line that are read.
+_ONLY_SUBTOTAL = (*SCAN_PATH, "TaxTotal", "TaxSubtotal")
+_FIRST_SUBTOTAL = (*SCAN_PATH, "TaxTotal", "TaxSubtotal[0]")
+
+# The members that are read of a document, of its attachments and of its lines.
+HEADER_MEMBERS = (
+    "ref",
+    "move_type",
+    "source_component_short_name",
+    "partner_id_external_source_id",
+    "invoice_date",
+    "date",
+    "invoice_payment_term_id_name",
+    "amount_tax",
+    "voucher_id_new_tax",
+    "voucher_id_new_subtotal",
+    "supplierInvoiceReference",
+    "supplierInvoiceAdjustmentReference",
+)
+ATTACHMENT_MEMBERS = ("filename", "mimeCode", "filedata")
 LINE_MEMBERS = ("name", "quantity", "voucher_line_id_unit_price", "price_subtotal", "tax_percent")
 
 # The members that enrichment adds to a document and to each of its lines.
@@ -55,43 +72,28 @@ END
 """
 
 
-def _path(*steps: str) -> str:
-    return ".".join(("$", *steps))
-
-
-def restored(value: Column) -> Column:
-    """A text that was read from the parsed `document`, at its full length."""
-    return V.restored(value, "lifted")
-
-
 def text_of(name: str) -> Column:
-    """A top-level member of the parsed `document` as text."""
-    return V.restored_text("document", _path(name), "lifted")
-
-
-def objects_of(name: str, members: Sequence[str]) -> Column:
-    """A top-level array of the parsed `document` as structs of texts; empty if it is no array."""
-    items = V.objects("document", _path(name), members)
-    return F.coalesce(V.restored_objects(items, members, "lifted"), F.array())
+    """One of the `HEADER_MEMBERS` of a validated document, as text."""
+    return F.col(f"header.{name}")
 
 
 def _is_misshapen(start: Sequence[str], *steps: str) -> Column:
     """Whether one of the `steps` down from `start` meets something other than an object."""
-    paths = (_path(*start, *steps[: depth + 1]) for depth in range(len(steps)))
+    paths = (V.path(*start, *steps[: depth + 1]) for depth in range(len(steps)))
     return V.is_other_than_object("document", *paths)
 
 
 def _has_lines() -> Column:
-    return V.member("document", "$.line_items").isNotNull()
+    return V.member("document", V.path("line_items")).isNotNull()
 
 
 def _failure() -> Column:
     """The first check that a document fails. An absent member never fails, but a JSON null does."""
-    lacks_country = ~V.is_object("document", _path(*COUNTRY_PATH))
-    all_objects = F.forall(V.objects("document", "$.line_items", ()), F.isnotnull)
+    lacks_country = ~V.is_object("document", V.path(*COUNTRY_PATH))
+    all_objects = F.forall(V.objects("document", V.path("line_items"), ()), F.isnotnull)
     return (
         F.when(F.col("document").isNull(), "invalid_json")
-        .when(~V.is_object("document"), "not_an_object")
+        .when(~V.is_object("document", V.path()), "not_an_object")
         .when(lacks_country & _is_misshapen((), *COUNTRY_PATH), "bad_country_path")
         .when(~or_default(all_objects, False) & _has_lines(), "bad_line_items")
     )
@@ -102,18 +104,25 @@ def _whole_percent(percent: Column) -> Column:
     return or_default(whole_number(percent), "0")
 
 
+def _country() -> Column:
+    stated = V.member("document", V.path(*COUNTRY_PATH, "IdentificationCode"))
+    return F.when(stated.isNull(), DEFAULT_COUNTRY).otherwise(V.text(stated))
+
+
+def _scanned_percent() -> Column:
+    paths = (V.path(*at, "TaxCategory", "Percent") for at in (_ONLY_SUBTOTAL, _FIRST_SUBTOTAL))
+    return F.coalesce(*(V.text("document", path) for path in paths))
+
+
 def _header_percent() -> Column:
     """The scanned tax percentage. Only a misshapen scan falls back on tax over subtotal."""
-    total = (*SCAN_PATH, "TaxTotal")
-    only, first = (*total, "TaxSubtotal"), (*total, "TaxSubtotal[0]")
     misshapen = F.when(
-        V.is_object("document", _path(*first)), _is_misshapen(first, "TaxCategory")
+        V.is_object("document", V.path(*_FIRST_SUBTOTAL)),
+        _is_misshapen(_FIRST_SUBTOTAL, "TaxCategory"),
     ).otherwise(_is_misshapen(SCAN_PATH, "TaxTotal", "TaxSubtotal", "TaxCategory"))
-    stated = (V.text("document", _path(*at, "TaxCategory", "Percent")) for at in (only, first))
-
     amounts = F.array(text_of("voucher_id_new_tax"), text_of("voucher_id_new_subtotal"))
     derived = let(amounts, _PERCENTAGE)
-    return _whole_percent(F.when(misshapen, derived).otherwise(restored(F.coalesce(*stated))))
+    return _whole_percent(F.when(misshapen, derived).otherwise(F.col("scanned_percent")))
 
 
 def _tax_code(percent: Column, tax_codes: TaxCodes) -> Column:
@@ -127,13 +136,27 @@ def _tax_code(percent: Column, tax_codes: TaxCodes) -> Column:
 
 def is_refund() -> Column:
     """Whether the parsed `document` is a credit from the supplier."""
-    return V.text("document", "$.move_type").eqNullSafe(REFUND)
+    return text_of("move_type").eqNullSafe(REFUND)
 
 
 def validate(files: DataFrame) -> DataFrame:
-    """Add the parsed `document` of each `body`, and a reason code as `failure` if it is unfit."""
-    parsed = evaluate_once(files, document=V.parse_document("body"))
-    return evaluate_once(parsed, failure=_failure(), lifted=V.lifted_strings("body"))
+    """Add the parsed `document` of each `body`, and a reason code as `failure` if it is unfit.
+
+    The values that later steps read are added too, as texts. Spark skips those that none of them
+    does. Neither the outcome nor any value depends on how large a document is.
+    """
+
+    def objects(name: str, members: Sequence[str]) -> Column:
+        return F.coalesce(V.objects("document", V.path(name), members), F.array())
+
+    return V.with_values(
+        evaluate_once(V.parse_documents(files, "body"), failure=_failure()),
+        header=V.fields("document", V.path(), HEADER_MEMBERS),
+        country=_country(),
+        scanned_percent=_scanned_percent(),
+        line_items=objects("line_items", LINE_MEMBERS),
+        attachments=objects("attachments", ATTACHMENT_MEMBERS),
+    )
 
 
 def tax_enrich(validated: DataFrame, tax_codes: TaxCodes = TAX_CODES) -> DataFrame:
@@ -144,11 +167,6 @@ def tax_enrich(validated: DataFrame, tax_codes: TaxCodes = TAX_CODES) -> DataFra
     new columns are null for failed documents.
     """
     fit = F.col("failure").isNull()
-    items = objects_of("line_items", LINE_MEMBERS)
-    stated_country = V.member("document", _path(*COUNTRY_PATH, "IdentificationCode"))
-    country = F.when(stated_country.isNull(), DEFAULT_COUNTRY).otherwise(
-        restored(V.text(stated_country))
-    )
 
     def with_percent(item: Column) -> Column:
         return item.withField("line_tax_percent", _whole_percent(item["tax_percent"]))
@@ -156,14 +174,16 @@ def tax_enrich(validated: DataFrame, tax_codes: TaxCodes = TAX_CODES) -> DataFra
     def with_code(item: Column) -> Column:
         return item.withField("line_tax_code", _tax_code(item["line_tax_percent"], tax_codes))
 
-    # The percentage is a plain column, so that Spark prunes it where only the lines are wanted.
-    header = evaluate_once(validated, header_country_code=F.when(fit, country)).withColumn(
-        "header_tax_percent", F.when(fit, _header_percent())
+    header = validated.withColumns(
+        {
+            "header_country_code": F.when(fit, F.col("country")),
+            "header_tax_percent": F.when(fit, _header_percent()),
+        }
     )
     return header.withColumns(
         {
             "header_tax_code": F.when(fit, _tax_code(F.col("header_tax_percent"), tax_codes)),
-            "lines": F.when(fit, F.transform(F.transform(items, with_percent), with_code)),
+            "lines": F.when(fit, F.transform(F.transform("line_items", with_percent), with_code)),
         }
     )
 

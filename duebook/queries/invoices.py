@@ -57,7 +57,8 @@ def invoice_reshape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_request_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fit document as a namespaced XML request envelope."""
-    return supplier_invoice.invoice_request_xml(invoice_reshape(spark, data_dir), REQUEST_SETTINGS)
+    reshaped = invoice_reshape(spark, data_dir)
+    return supplier_invoice.invoice_request_xml(reshaped, REQUEST_SETTINGS).drop("target_id")
 
 
 def invoice_submit_once(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,13 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from duebook.functions import json_text as J
+from duebook.functions import variants as V
 from duebook.operators import tax
 from duebook.operators.participants import participant_flatten
+from duebook.operators.submission import ledger_entries
 from duebook.queries import catalog, invoices, migration, upgrade
 from tests.support import by_key, dumped, record, write_tables
 from tests.test_supplier_invoice import OURS, request_of, text_at
@@ -102,3 +106,71 @@ def test_a_long_directory_page_keeps_its_participants(frame):
         frame("landed_files", *landed(json.dumps({"matches": [match]})))
     ).collect()
     assert (row.abn, row.geo_info == HUGE) == ("7", True)
+
+
+# Made-up values that are nested, need escapes, or that only a double could hold.
+LONG_NAME = 'Ä "quoted" \\ line\n' * 15
+NESTED = f'{{"en_US":{json.dumps(LONG_NAME, ensure_ascii=False)},"sizes":[1e2,[{"9" * 1200}]]}}'
+
+
+def beside_attachments(*members: str) -> list[str]:
+    """Each text of members in a document with an attachment of 1 kB, of 1.1 MB and of 25 MB."""
+    attachments = [json.dumps([{"filedata": HUGE[-size:]}]) for size in (1000, 1_100_000, 0)]
+    return [f'{{{text},"attachments":{sent}}}' for text in members for sent in attachments]
+
+
+def test_nested_values_are_the_same_beside_an_attachment_of_any_size(spark, tables):
+    plain = json.dumps({"en_US": LONG_NAME}, separators=(",", ":"), ensure_ascii=False)
+    spelled = [json.dumps({"en_US": LONG_NAME}), NESTED]
+    bodies = beside_attachments(*(f'"ref":{n},"line_items":[{{"name":{n}}}]' for n in spelled))
+    folder = tables(landed_files=landed(*bodies)).folder
+    expected = dict(enumerate([plain] * 3 + [NESTED] * 3))
+    assert by_key(invoices.tax_enrich_lines(spark, folder), "file_id", "name") == expected
+    for row in invoices.invoice_request_xml(spark, folder).toLocalIterator():
+        data = request_of(row.request_xml).find(f"{OURS}Supplier_Invoice_Data")
+        name = text_at(data, "Invoice_Line_Replacement_Data", "Item_Description")
+        assert name == text_at(data, "Invoice_Number") == expected[row.file_id]
+        sent = json.loads(bodies[row.file_id])["attachments"][0]["filedata"]
+        is_intact = text_at(data, "Attachment_Data", "File_Content") == sent
+        assert is_intact
+
+
+def test_validity_and_targets_are_the_same_at_any_size(spark, tables):
+    # The second document is made-up damage: a number where a name belongs.
+    outcomes = {
+        f'"{"n" * 60_000}":1': "add",
+        '"a":1e2, 1e5:2': None,
+        '"addOnly":false,"ref":1e3': "no_target",
+        '"addOnly":false,"ref":"1e3","a":1e3': "update",
+    }
+    files = tables(landed_files=landed(*beside_attachments(*outcomes))).files("invoice")
+    expected = [action or "quarantined" for action in outcomes.values() for _ in range(3)]
+    found = by_key(ledger_entries(tax.validate(files)), "file_id", "action")
+    assert found == dict(enumerate(expected))
+
+
+def test_validity_agrees_with_a_real_parser(spark):
+    def is_json(text):
+        try:
+            json.loads(text, parse_constant=int)
+        except ValueError:
+            return False
+        return True
+
+    # Made-up damage: a sound document loses, gains or swaps a token.
+    long = f'"{"é" * 300}\\n"'
+    tokens = f'{{ "a" : [ 1e2 , -0.5E+3 , {long} ] , {long} : {{ "b" : {"1" * 1001} }} }}'.split()
+    strays = [*tokens, "", '"', "01e2", "1e", "NaN", "'a'", "\f", long[:-2] + 'x"', '"\\u12345"']
+    texts = set(strays) | {
+        " ".join([*tokens[:place], stray, *tokens[place + dropped :]])
+        for place in range(len(tokens) + 1)
+        for stray in strays
+        for dropped in (0, 1)
+    }
+    frame = spark.createDataFrame([(text,) for text in texts], "text string")
+    judged = V.parse_documents(frame, "text").withColumns(
+        {"as_document": F.isnotnull("document"), "as_record": J.is_valid("text")}
+    )
+    assert by_key(judged, "text", "as_document", "as_record") == {
+        text: (is_json(text),) * 2 for text in texts
+    }

@@ -55,6 +55,9 @@ def test_requests_parse_back_to_their_documents(spark, sample_dir):
             f"{OURS}version": "v44.0",
         }
         assert text_at(request, "Business_Process_Parameters", "Auto_Complete") == "1"
+        named = source.get(f"supplierInvoice{kind[1:]}Reference") or source.get("ref")
+        pointers = [text_at(child, "ID") for child in request[:-2]]
+        assert pointers == ([named] if named and not row.add_only else [])
 
         data = request.find(f"{OURS}Supplier_Invoice{kind}_Data")
         assert text_at(data, "Invoice_Number") == source.get("ref")
