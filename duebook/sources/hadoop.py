@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Collection, Iterator
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_created: set[str] = set()
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
@@ -26,6 +29,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files below a folder."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file, and fail if it is there already."""
     file_system, location = _resolve(spark, path)
@@ -53,13 +62,34 @@ def delete_now(spark: SparkSession, folder: str) -> None:
         file_system.delete(location, True)
 
 
+def note_created(folder: str) -> None:
+    """Remember a folder that this application has just created under a name of its own making."""
+    _created.add(folder)
+
+
+def delete_created(spark: SparkSession, unneeded: Collection[str]) -> set[str]:
+    """Remove and return the folders of `note_created` that are unneeded. All others stay."""
+    own = _created.intersection(unneeded)
+    for folder in own:
+        file_system, location = _resolve(spark, folder)
+        file_system.delete(location, True)
+        _created.remove(folder)
+    return own
+
+
 def literal_glob(path: str) -> str:
     """A glob that matches just this path, whatever characters it holds."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def matches(spark: SparkSession, parent: str, pattern: str) -> Iterator[str]:
+    """The relative paths below `parent` that match a glob, from the last to the first."""
+    file_system, location = _resolve(spark, f"{literal_glob(parent)}/{pattern}")
+    found, depth = file_system.globStatus(location) or [], pattern.count("/") + 1
+    for index in reversed(range(len(found))):
+        yield "/".join(found[index].getPath().toString().split("/")[-depth:])
+
+
 def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
     """The names of the folders directly under `parent` that hold a file of this name."""
-    file_system, pattern = _resolve(spark, f"{literal_glob(parent)}/*/{file_name}")
-    found = file_system.globStatus(pattern) or []
-    return [status.getPath().getParent().getName() for status in found]
+    return [path.partition("/")[0] for path in matches(spark, parent, f"*/{file_name}")]

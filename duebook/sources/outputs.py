@@ -4,6 +4,8 @@ Every run writes its tables into a new folder, `<root>/<number>-<label>-<token>/
 creates a `_COMMITTED` marker there last. Readers look only at folders with the marker. So a
 stopped run leaves the previous output in force, and a rerun replaces it without overwriting or
 deleting anything. No step relies on renaming a folder atomically, which object stores cannot do.
+
+A table that runs only change a little is kept in `layers`, most of which lie in earlier versions.
 """
 
 from __future__ import annotations
@@ -20,16 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duebook.plans.keyed import replace_by_key
-from duebook.plans.lineage import materialize
 from duebook.plans.parallel import run_each
 from duebook.session import prepare
 from duebook.sources import hadoop
 from duebook.sources.formats import PARQUET, Format
+from duebook.sources.keyed_table import KeyedTable
+from duebook.sources.layers import LAYER_PREFIX, MANIFEST_FILE, Layered, read_manifest
+from duebook.sources.path_index import PathIndex
 
 COMMIT_MARKER = "_COMMITTED"
 SCHEMA_FILE = "_schema.json"
-BUCKETS_FILE = "_buckets.json"
 
 
 class ConcurrentRunError(RuntimeError):
@@ -75,39 +77,53 @@ class Version:
 
     def read(self, table: str, file_format: Format = PARQUET) -> DataFrame:
         """A table of this version."""
-        if hadoop.exists(self.spark, f"{self.path(table)}/{BUCKETS_FILE}"):
-            return self._read_buckets(table, dict(enumerate(self._bucket_holders(table))))
-        return read_versions([self], table, file_format)
+        layered = self.layered(table)
+        return layered.read() if layered else read_versions([self], table, file_format)
+
+    def layered(self, table: str) -> Layered | None:
+        """A table of this version that is kept in layers, or None for any other."""
+        if (manifest := read_manifest(self.spark, self.path(table))) is None:
+            return None
+        kind = KeyedTable if "keys" in manifest else PathIndex
+        return kind(self.spark, self.path(table), **manifest)
 
-    def _bucket_holders(self, table: str) -> list[str | None]:
-        """For each bucket of an upserted table, the name of the version that last wrote it."""
-        return json.loads(hadoop.read_file(self.spark, f"{self.path(table)}/{BUCKETS_FILE}"))
+    def all_layered(self) -> list[Layered]:
+        """All tables of this version that are kept in layers."""
+        tables = hadoop.folders_holding(self.spark, self.folder, MANIFEST_FILE)
+        return [self.layered(table) for table in tables]
 
-    def _read_buckets(self, table: str, holders: Mapping[int, str | None]) -> DataFrame:
-        folders = (f"{self.root}/{name}/{table}/bucket={n}" for n, name in holders.items() if name)
-        return self.spark.read.schema(self.schema(table)).parquet(
-            *map(hadoop.literal_glob, folders)
-        )
+    def _inherited(self, table: str) -> dict | None:
+        return self.previous and read_manifest(self.spark, self.previous.path(table))
 
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], buckets: int) -> None:
-        """Replace or add whole rows by key, in a table that is stored in hash buckets.
+    @contextmanager
+    def changing(
+        self, table: str, like: DataFrame, keys: Sequence[str], with_action: bool = False
+    ) -> Iterator[KeyedTable]:
+        """A keyed table as the previous version left it, to be changed within the block.
 
-        Only the buckets that the rows fall into are written again. The others stay in the earlier
-        versions that hold them. The first upsert fixes the number of buckets.
+        The first version to have it starts from an empty one, with the columns of `like`.
         """
-        holders = self.previous._bucket_holders(table) if self.previous else [None] * buckets
-        rows, bucket = materialize(rows), F.pmod(F.xxhash64(*keys), F.lit(len(holders)))
-        touched = {
-            number: holders[number] for (number,) in rows.select(bucket).distinct().collect()
-        }
-        if self.previous:
-            stored = self.previous._read_buckets(table, touched)
-            rows = replace_by_key(stored, rows, keys).select(*rows.columns)
-        bucketed = rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
-        bucketed.write.parquet(self.path(table), partitionBy="bucket")
-        self._record_schema(table, rows.schema)
-        holders = [self.name if number in touched else name for number, name in enumerate(holders)]
-        hadoop.create_file(self.spark, f"{self.path(table)}/{BUCKETS_FILE}", json.dumps(holders))
+        manifest = self._inherited(table)
+        settings = manifest or KeyedTable.settings_for(like, keys, with_action)
+        stored = KeyedTable(self.spark, self.path(table), **settings)
+        if self.previous and not manifest:
+            # The table was written whole, and becomes the first layer.
+            stored.upsert(self.previous.read(table).select(*like.columns))
+        yield stored
+        stored.save()
+
+    def upsert(
+        self, table: str, rows: DataFrame, keys: Sequence[str], with_action: bool = False
+    ) -> None:
+        """Replace or add whole rows by key. Only these rows are written."""
+        with self.changing(table, rows, keys, with_action) as stored:
+            stored.upsert(rows)
+
+    def add_paths(self, table: str, paths: DataFrame) -> None:
+        """Add to an index of paths."""
+        index = PathIndex(self.spark, self.path(table), **(self._inherited(table) or {}))
+        index.add(paths)
+        index.save()
 
     def write(
         self,
@@ -157,12 +173,14 @@ class Output:
 
     def latest(self) -> Version | None:
         """The version in force, if any run has finished."""
-        versions = self.versions()
-        return versions[-1] if versions else None
+        names = hadoop.matches(self.spark, self.root, "[0-9]*-*")
+        versions = (Version(self.spark, self.root, name) for name in names)
+        return next((v for v in versions if hadoop.exists(self.spark, v.path(COMMIT_MARKER))), None)
 
     def has(self, label: str) -> bool:
         """Whether a run with this label has finished."""
-        return any(version.label == label for version in self.versions())
+        marker = f"*-{hadoop.literal_glob(label)}-*/{COMMIT_MARKER}"
+        return any(hadoop.matches(self.spark, self.root, marker))
 
     def _published(self) -> list[Version]:
         versions = self.versions()
@@ -172,7 +190,7 @@ class Output:
 
     def current(self) -> Version:
         """The version in force, where there must be one."""
-        return self._published()[-1]
+        return self.latest() or self._published()[-1]
 
     def read(self, table: str, file_format: Format = PARQUET) -> DataFrame:
         """A table that every run replaces."""
@@ -201,3 +219,27 @@ class Output:
         with self.new_version() as version:
             version.write_all(**tables)
         return version
+
+    def compact(self) -> None:
+        """Rewrite each layered table in force without its replaced rows. No content changes."""
+        for table in self.current().all_layered():
+            table.compact()
+
+    def expire(self, keep: int = 1) -> list[str]:
+        """Give up the layers that the newest `keep` versions do not read, as after `compact`.
+
+        Layers that this application wrote are removed. Nothing that another run made is ever
+        removed here: the folders of such layers are returned, for the storage's owner to delete.
+        Those of a run that may still be writing are neither removed nor returned.
+        """
+        if keep < 1:
+            raise ValueError("The version in force must be kept.")
+        kept = self._published()[-keep:]
+        tables = (table for version in kept for table in version.all_layered())
+        needed = {layer.folder for table in tables for layer in table.layers}
+        unneeded = {
+            f"{self.root}/{folder}"
+            for folder in hadoop.matches(self.spark, self.root, f"[0-9]*-*/*/{LAYER_PREFIX}*")
+            if folder not in needed and int(folder.partition("-")[0]) <= kept[-1].number
+        }
+        return sorted(unneeded - hadoop.delete_created(self.spark, unneeded))

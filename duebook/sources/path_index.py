@@ -1,0 +1,93 @@
+"""The set of paths that a stream has handled, asked at a cost that follows the new paths.
+
+Each layer is a segment: its paths in sorted files, their range, and a Bloom filter of four bytes a
+path. A segment is not opened at all if the new paths lie outside its range, as dated or numbered
+names do. Otherwise its filter is asked, and its paths are read only where the filter says "maybe".
+So a false "maybe" costs a read, and never a file.
+
+The filter is a table of 512-bit blocks, built by an aggregation and asked by a join. Nothing of it
+has to fit in one task or in the driver.
+"""
+
+from __future__ import annotations
+
+from typing import Any
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from duebook.plans.keyed import union_all
+from duebook.sources import hadoop
+from duebook.sources.layers import Layer, Layered
+
+# A path sets two bits in each word of one block. About one new path in 250,000 is a false "maybe".
+PATHS_PER_BLOCK = 16
+_WORDS = range(8)
+
+
+def _with_bits(paths: DataFrame, blocks: int) -> DataFrame:
+    """Each path's `block`, and the bits that it sets in each word. A shift counts modulo 64."""
+    masks = (
+        f"shiftleft(1L, hash(digest, {2 * n})) | shiftleft(1L, hash(digest, {2 * n + 1})) AS mask{n}"
+        for n in _WORDS
+    )
+    hashed = paths.withColumn("digest", F.xxhash64("path"))
+    return hashed.selectExpr("path", f"pmod(xxhash64(digest), {blocks}L) AS block", *masks)
+
+
+class PathIndex(Layered):
+    """A set of texts in the one column `path`, to which rows are only ever added."""
+
+    def _table(self, folder: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(hadoop.literal_glob(folder))
+
+    def _paths(self, folder: str) -> DataFrame:
+        return self._table(f"{folder}/paths", "path string")
+
+    def _store(self, rows: DataFrame, folder: str) -> dict[str, Any]:
+        rows.select("path").sort("path").write.parquet(f"{folder}/paths")
+        paths = self._paths(folder)
+        count, first, last = paths.agg(F.count("*"), F.min("path"), F.max("path")).first()
+        blocks = count // PATHS_PER_BLOCK + 1
+        words = (F.bit_or(f"mask{n}").alias(f"word{n}") for n in _WORDS)
+        _with_bits(paths, blocks).groupBy("block").agg(*words).write.parquet(f"{folder}/filter")
+        return {"blocks": blocks, "first": first, "last": last}
+
+    def _merged(self, count: int) -> DataFrame:
+        return union_all(self._paths(self.location(layer)) for layer in self.layers[-count:])
+
+    def read(self) -> DataFrame:
+        return self._merged(len(self.layers))
+
+    def add(self, paths: DataFrame) -> None:
+        """Write a segment of paths that are distinct and `unseen`."""
+        self._add(paths)
+
+    def _maybe_in(self, segment: Layer, paths: DataFrame) -> DataFrame:
+        folder, facts = self.location(segment), segment.facts
+        columns = ", ".join(["block long", *(f"word{n} long" for n in _WORDS)])
+        in_range = paths.where(F.col("path").between(facts["first"], facts["last"]))
+        return (
+            _with_bits(in_range, facts["blocks"])
+            .join(self._table(f"{folder}/filter", columns), "block")
+            .where(" AND ".join(f"word{n} & mask{n} = mask{n}" for n in _WORDS))
+            .select(F.lit(folder).alias("folder"), "path")
+        )
+
+    def unseen(self, paths: DataFrame) -> DataFrame:
+        """Those of the paths that are not in the set. They are read repeatedly."""
+        low, high = paths.agg(F.min("path"), F.max("path")).first()
+
+        def overlaps(first: str | None, last: str | None, **_: int) -> bool:
+            return None not in (low, first) and low <= last and first <= high
+
+        maybes = [self._maybe_in(one, paths) for one in self.layers if overlaps(**one.facts)]
+        if not maybes:
+            return paths
+        # At most one row for each segment.
+        ranges = union_all(maybes).groupBy("folder").agg(F.min("path"), F.max("path")).collect()
+        if not ranges:
+            return paths
+        stored = union_all(self._paths(at).where(F.col("path").between(*own)) for at, *own in ranges)
+        # Narrowing the stored side first spares it a shuffle when the paths are few.
+        return paths.join(stored.join(paths, "path", "left_semi"), "path", "left_anti")

@@ -25,9 +25,10 @@ BatchWriter = Callable[[DataFrame, Version], None]
 DOCUMENTS_PER_BATCH = 1_000_000
 PARQUET_FILES_PER_BATCH = 1_000
 
+HANDLED = "handled_files"
+
 _MANIFESTS_PER_BATCH = 10_000
 _DOCUMENTS_PER_TASK = 500
-_HANDLED = "handled_files"
 
 
 def _arrivals(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
@@ -87,16 +88,15 @@ def publish_files(
     with one relative path to a line. It is read as a stream and the landing folder is never listed,
     so a run's cost follows its new files. Without it, the executors list the whole folder.
 
-    The paths that were handled are a table, committed together with what `write` made of them. A
+    The paths that were handled are a `PathIndex`, committed with what `write` made of them. A
     file must appear whole. A listing ignores names that start with '_' or '.', so a sender can
     write under such a name and then rename.
     """
 
     def publish_new(paths: DataFrame, _batch_id: int = 0) -> None:
-        paths = paths.select("path").where(F.col("path") != "").distinct()
-        if output.latest():
-            paths = paths.join(output.read_appended(_HANDLED), "path", "left_anti")
-        new = materialize(paths)
+        new = materialize(paths.select("path").where(F.col("path") != "").distinct())
+        if latest := output.latest():
+            new = materialize(latest.layered(HANDLED).unseen(new))
         count = new.count()
         # A first run publishes even if nothing has landed, so that readers find empty tables.
         batches = math.ceil(count / files_per_batch) or int(output.latest() is None)
@@ -106,7 +106,7 @@ def publish_files(
             with output.new_version("files") as version:
                 files = read_files(entries.withColumn("is_dir", F.lit(False)), landing, file_id)
                 write(files.drop("is_dir"), version)
-                version.write(_HANDLED, share)
+                version.add_paths(HANDLED, share)
 
     if manifests is None:
         is_visible_file = ~F.col("is_dir") & ~F.col("path").rlike("(^|/)[_.]")

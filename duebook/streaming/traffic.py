@@ -14,8 +14,6 @@ from duebook.sources.outputs import Output, Version
 from duebook.sources.schemas import TABLES
 from duebook.streaming.runner import PARQUET_FILES_PER_BATCH, arriving_rows, publish_batches
 
-FAILURE_BUCKETS = 64
-
 
 def count_messages(
     spark: SparkSession,
@@ -43,21 +41,20 @@ def track_delivery_failures(
     deliveries: DataFrame,
     landing: str,
     out: str,
-    buckets: int = FAILURE_BUCKETS,
     files_per_batch: int = PARQUET_FILES_PER_BATCH,
 ) -> Output:
     """Keep the table `failed_deliveries` current as Parquet files of attempts land.
 
     The state holds the attempt ids, so a repeated row never counts twice. Attempts are summed up
     before they meet their deliveries, so a stuck delivery is one row like any other. A batch writes
-    only those of the table's `buckets` in which a delivery changed.
+    only the deliveries that changed.
     """
     output = Output(deliveries.sparkSession, out)
 
     def upsert(changed: DataFrame, version: Version) -> None:
         # A join may skip one side if the other is empty, and the state must be computed regardless.
         status = failed_delivery_status(materialize(changed), deliveries)
-        version.upsert("failed_deliveries", status, ["delivery_id"], buckets)
+        version.upsert("failed_deliveries", status, ["delivery_id"])
 
     attempts = arriving_rows(output.spark, landing, TABLES["delivery_attempts"], files_per_batch)
     publish_batches(attempt_totals(attempts), output, upsert, "update")

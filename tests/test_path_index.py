@@ -1,0 +1,68 @@
+"""The index of handled paths, against a plain set."""
+
+from __future__ import annotations
+
+import pytest
+
+from duebook.sources import path_index
+from duebook.sources.outputs import Output
+from tests.support import bag, stopped_at_commit
+
+
+@pytest.fixture
+def paths(spark):
+    return lambda *span: spark.range(*span).selectExpr("format_string('é/%06d', id) AS path")
+
+
+@pytest.fixture
+def add(spark, out):
+    def run(rows):
+        with Output(spark, out).new_version() as version:
+            version.add_paths("handled", rows)
+        return version.layered("handled")
+
+    return run
+
+
+@pytest.fixture
+def opened(monkeypatch):
+    """The segment and the kind of each table that is opened."""
+    table, seen = path_index.PathIndex._table, []
+
+    def noting(index, folder, schema):
+        segment, _, kind = folder.rpartition("/")
+        segments = [index.location(layer) for layer in index.layers]
+        seen.extend((number, kind) for number, one in enumerate(segments) if one == segment)
+        return table(index, folder, schema)
+
+    monkeypatch.setattr(path_index.PathIndex, "_table", noting)
+    return seen
+
+
+def test_a_small_run_opens_only_the_segments_that_may_hold_its_paths(paths, add, opened):
+    add(paths(0, 40_000, 2))
+    index = add(paths(40_000, 60_000, 2))
+
+    assert index.unseen(paths(60_000, 60_050)).count() == 50 and not opened
+    assert index.unseen(paths(1, 60_000, 600)).count() == 100
+    assert opened == [(0, "filter"), (1, "filter")]
+    opened.clear()
+    assert bag(index.unseen(paths(39_997, 40_004, 3))) == bag([("é/039997",), ("é/040003",)])
+    assert opened == [(0, "filter"), (1, "filter"), (1, "paths")]
+
+
+@pytest.mark.parametrize("paths_per_block", [16, 10_000])
+def test_no_path_is_lost_or_doubled_by_merges_stops_or_a_full_filter(
+    paths, add, monkeypatch, paths_per_block
+):
+    monkeypatch.setattr(path_index, "PATHS_PER_BLOCK", paths_per_block)
+    assert add(paths(0)).unseen(paths(3)).count() == 3
+    with stopped_at_commit():
+        add(paths(7, 4000, 8))
+    for remainder in range(5):
+        index = add(paths(remainder, 4000, 8))
+    assert len(index.layers) < 6
+    assert index.read().count() == index.read().distinct().count() == 2500
+    expected = [(f"é/{n:06d}",) for n in range(4010) if n % 8 >= 5 or n >= 4000]
+    assert bag(index.unseen(paths(4010))) == bag(expected)
+    assert index.unseen(paths(0)).collect() == []

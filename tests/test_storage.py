@@ -97,16 +97,16 @@ def test_a_tree_under_one_top_folder_is_listed_by_several_tasks(spark, tmp_path)
     assert listed.where("NOT is_dir").selectExpr("input_file_name()").distinct().count() > 3
 
 
-def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, out):
+def test_an_upsert_writes_only_the_rows_that_it_brings(spark, out):
     def upsert(*rows):
         with Output(spark, out).new_version() as version:
-            version.upsert("t", spark.createDataFrame(rows, "id long, value string"), ["id"], 8)
+            version.upsert("t", spark.createDataFrame(rows, "id long, value string"), ["id"])
         return version
 
     assert upsert().read("t").collect() == []
     upsert(*((n, "old") for n in range(50)))
     version = upsert((7, "new"))
-    assert len(list(Path(version.path("t")).glob("bucket=*"))) == 1
+    assert spark.read.parquet(version.path("t/layer-*")).count() == 1
     assert by_key(version.read("t"), "id", "value") == dict.fromkeys(range(50), "old") | {7: "new"}
 
 
