@@ -16,11 +16,49 @@ COMMENT = r"<!--(?:[^-]++|-(?!-))*+-->"
 CDATA = r"<!\[CDATA\[(?:[^\]]++|\](?!\]>))*+\]\]>"
 INSTRUCTION = r"<\?[\w:.-]++(?:[^?]++|\?(?!>))*+\?>"
 OPAQUE = f"{COMMENT}|{CDATA}|{INSTRUCTION}"
+_SECTIONS = (("<!--", "-->"), (r"<!\[CDATA\[", r"\]\]>"), (r"<\?", r"\?>"))
 
 # A Unicode noncharacter, which is legal in XML and reserved for a program's own use.
 _TEXT_MARK = "\ufdd0"
 
 
+def _element_texts(xml: Column | str, tag: str, opaque: str) -> Column:
+    """An element runs to its end tag. A damaged one stops before the next, or with the text."""
+    other_tag = rf"<(?![!?]|{tag}[\s/>]|/{tag}\s*>)"
+    content = rf"[^<]*+(?:(?:{other_tag}|{opaque}|<[!?])[^<]*+)*+"
+    whole = rf"<{tag}(?=[\s/>])(?:[^<>]*/>|{content}(?:</{tag}\s*>)?)"
+    return F.array_remove(F.regexp_extract_all(xml, F.lit(f"(?s)({whole})|{opaque}"), 1), "")
+
+
+def _holding(opener: str, closer: str, *parts: str) -> str:
+    """The start of an opaque section in which the parts occur, in this order."""
+    return opener + "".join(f"(?:(?!{part}|{closer}).)*+{part}" for part in parts)
+
+
+def cut_elements(xml: Column | str, tag: str) -> Column:
+    """The text of each `tag` element, sound or not. Tags inside opaque sections do not count.
+
+    A section was cut off, and is no section, if it runs into another such element and is only
+    closed by the end of a section that opens there.
+    """
+    with_child = rf"<{tag}(?:\s[^<>]*+)?>\s*+<\w"
+    cut_off = "|".join(
+        f"{_holding(opener, closer, with_child, opener, closer)}(?!{opener})"
+        for opener, closer in _SECTIONS[1:]
+    )
+    return _element_texts(xml, tag, f"(?=<[!?])(?!{cut_off})(?:{OPAQUE})")
+
+
+def cut_damaged(element_text: Column | str, tag: str) -> Column:
+    """Cut an element that failed to parse again, to find those that it may have swallowed.
+
+    Now a start tag counts even inside a section, except in a comment around whole elements.
+    """
+    suspect = "|".join(_holding(*section, rf"<{tag}[\s/>]") for section in _SECTIONS)
+    commented_out = _holding(*_SECTIONS[0], rf"(?:</{tag}\s*+|/)>\s*+-->")
+    return _element_texts(element_text, tag, f"(?:(?={commented_out})|(?!{suspect}))(?:{OPAQUE})")
+
+
 def parseable(xml: Column, valued_tags: Sequence[str]) -> Column:
     """XML from which `from_xml` reads every text whole.
 

@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from duebook.operators import register
 from duebook.plans.keyed import union_all
 from duebook.plans.lineage import materialize
-from duebook.sources import register_zip
+from duebook.sources import csv_files, register_zip
 from duebook.sources.folders import FileIdRule, hash_of_path
 from duebook.sources.formats import CSV
 from duebook.sources.outputs import Output, Stored, Version
 from duebook.sources.register_xml import RegisterFiles
 
+# Tasks move their own folders into place, side by side. The version's marker still hides them all
+# until the run is complete.
+_CSV_BY_TASKS = {**CSV, "mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 def export_register(source: RegisterFiles, out: str) -> Version:
     """Publish register files as CSV, kept apart by source file.
@@ -29,13 +33,37 @@ def export_register(source: RegisterFiles, out: str) -> Version:
             others = version.previous.read("report").join(files, "file_id", "left_anti")
             report = report.unionByName(others)
         version.write_all(
-            records=Stored(register.flat_records(parsed), CSV, partition_by=["file_id"]),
+            records=Stored(register.flat_records(parsed), _CSV_BY_TASKS, partition_by=["file_id"]),
             damaged=register.damaged_records(parsed, files),
             report=report,
         )
     return version
 
 
+def publish_register_csv(source: RegisterFiles, out: str) -> Version:
+    """Publish the flat folder `csv`, with one headed file for each source, named after it.
+
+    `report` gives each source's row count, error or name clash, `damaged` holds the records set
+    aside, and `contents` lists the folder. A rerun replaces the files of the sources that it can
+    read, and carries all others over into its own folder.
+    """
+    files, parsed = source.files, materialize(register.parse_records(source.pieces))
+    with Output(files.sparkSession, out).new_version() as version:
+        version.write_all(
+            report=register.publication_report(parsed, files),
+            damaged=register.damaged_records(parsed, files),
+        )
+        contents = version.read("report").where("published").drop("published")
+        csv_files.write_lines(register.csv_lines(parsed, contents), version.path("csv"))
+        if version.previous:
+            others = version.previous.read("contents").join(contents, "output_name", "left_anti")
+            names = others.select(F.col("output_name").alias("name"))
+            csv_files.copy_files(names, version.previous.path("csv"), version.path("csv"))
+            contents = contents.unionByName(others)
+        version.write("contents", contents)
+    return version
+
+
 def decode_register(source: RegisterFiles, out: str) -> Version:
     """Publish register files of mixed encodings as one table of UTF-8 `records`.
 
@@ -92,14 +120,17 @@ def read_archive_export(spark: SparkSession, out: str) -> DataFrame:
 def merge_register(source: RegisterFiles, out: str) -> Version:
     """Upsert register files into the stored table `businesses`, which has one row per ABN.
 
-    The first run creates the table. Merging a file again, or a stale one, changes nothing. The
-    `report` tells which of this run's files were damaged or unreadable.
+    The first run creates the table, and a later one writes only the businesses that it changes.
+    Merging a file again, or a stale one, changes nothing. The `report` tells which of this run's
+    files were damaged or unreadable.
     """
     parsed = materialize(register.parse_records(source.pieces))
     with Output(parsed.sparkSession, out).new_version() as version:
-        stored = version.previous.read("businesses") if version.previous else None
-        version.write_all(
-            businesses=register.current_register(register.flat_records(parsed), stored),
-            report=register.file_report(parsed, source.files),
-        )
+        newest = register.current_register(register.flat_records(parsed))
+        with version.changing("businesses", newest, ["abn"]) as stored:
+            if stored.layers:
+                before = materialize(stored.lookup(parsed.select("abn")))
+                newest = register.current_register(newest, before).subtract(before)
+            stored.upsert(newest)
+        version.write("report", register.file_report(parsed, source.files))
     return version

@@ -13,13 +13,14 @@ from duebook.functions.text import (
     path_segment,
     without_extension,
 )
-from duebook.functions.xml import own_text, parseable
+from duebook.functions.xml import cut_damaged, own_text, parseable
 from duebook.operators.messages import ACCEPTED, in_state, keyed_invoices, keyed_messages
 from duebook.operators.participants import listed_abns
 from duebook.operators.selection import event_time
 from duebook.plans.joins import join_summary
 from duebook.plans.keyed import latest_per_key
-from duebook.plans.lineage import evaluate_once
+from duebook.sources.csv_files import csv_line, is_file_name
+from duebook.sources.register_xml import RECORD_TAG
 
 ACTIVE = "ACT"
 CANCELLED = "CAN"
@@ -50,6 +51,30 @@ RECORD_SCHEMA = """
 """
 _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_malformed"}
 
+# The heading of each flat column in a published CSV file.
+CSV_HEADINGS = {
+    "abn": "ABN",
+    "abn_status": "ABN_Status",
+    "abn_from": "ABN_From",
+    "last_updated": "ABR_Last_Updated",
+    "entity_type_code": "Entity_Type_Code",
+    "entity_type_label": "Entity_Type_Label",
+    "legal_name": "Legal_Name",
+    "legal_name_type": "Legal_Name_Type",
+    "state": "State",
+    "postcode": "Postcode",
+    "given_name": "Given_Name",
+    "family_name": "Family_Name",
+    "name_title": "Name_Title",
+    "asic_number": "ASIC_Number",
+    "asic_number_type": "ASIC_Number_Type",
+    "gst_status": "GST_Status",
+    "gst_from": "GST_From",
+    "dgr_from": "DGR_From",
+    "trading_names": "Trading_Names",
+    "business_names": "Business_Names",
+}
+
 # The current record of a business is the greatest by these columns, which are also the ones kept.
 PRECEDENCE = (
     "last_updated",
@@ -84,10 +109,28 @@ def _listed(path: str) -> Column:
     return F.array_join(F.array_remove(_all(path), ""), "; ")
 
 
+def _parsed_parts() -> Column:
+    """A piece as one parsed record, or, if that fails, as the records that a second cut finds."""
+
+    def parse(record: Column) -> Column:
+        parsed = F.from_xml(parseable(record, ["ABN", "ASICNumber"]), RECORD_SCHEMA, _XML_OPTIONS)
+        return F.struct(record.alias("record"), parsed.alias("parsed"))
+
+    def attempt(parts: Column, cuts: Column) -> Column:
+        texts = F.when(cuts, cut_damaged("record", RECORD_TAG)).otherwise(F.array("record"))
+        is_due = ~cuts | parts[0]["parsed"]["_malformed"].isNotNull()
+        return F.when(is_due, F.transform(texts, parse)).otherwise(parts)
+
+    nothing = F.lit(None).cast(f"array<struct<record: string, parsed: struct<{RECORD_SCHEMA}>>>")
+    return F.aggregate(F.lit([False, True]), nothing, attempt)
+
+
 def parse_records(pieces: DataFrame) -> DataFrame:
-    """Add the flat columns to each piece. `damaged` is null where the piece is unreadable.
+    """The flat columns of each piece's record. `damaged` is null where the piece is unreadable.
 
-    Only damaged pieces keep their `record` text.
+    A record that is cut off inside a comment, CDATA section or processing instruction may have
+    swallowed those after it, which are recovered. `position` orders the records of a file. Only
+    damaged records keep their `record` text.
     """
     abn, asic, gst = _first("ABN"), _first("ASICNumber"), _first("GST")
     entity_type = _first("EntityType")
@@ -117,10 +160,10 @@ def parse_records(pieces: DataFrame) -> DataFrame:
         "business_names": _listed("BusinessName/OrganisationName"),
     }
     damaged = F.when(F.col("record").isNotNull(), F.col("parsed._malformed").isNotNull())
-    xml = parseable(F.col("record"), ["ABN", "ASICNumber"])
-    parsed = evaluate_once(pieces, parsed=F.from_xml(xml, RECORD_SCHEMA, _XML_OPTIONS))
-    return parsed.select(
+    parts = pieces.select("file_id", "position", F.posexplode(_parsed_parts()))
+    return parts.select("file_id", "position", "pos", "col.*").select(
         "file_id",
+        F.array("position", "pos").alias("position"),
         *(null_if_empty(value).alias(name) for name, value in values.items()),
         damaged.alias("damaged"),
         F.when(damaged, F.col("record")).alias("record"),
@@ -129,7 +172,7 @@ def parse_records(pieces: DataFrame) -> DataFrame:
 
 def flat_records(parsed: DataFrame) -> DataFrame:
     """The well-formed records of `parse_records`, repeats kept."""
-    return parsed.where(~F.col("damaged")).drop("damaged", "record")
+    return parsed.where(~F.col("damaged")).drop("position", "damaged", "record")
 
 
 def damaged_records(parsed: DataFrame, files: DataFrame) -> DataFrame:
@@ -171,6 +214,35 @@ def file_report(parsed: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def publication_report(parsed: DataFrame, files: DataFrame) -> DataFrame:
+    """The `file_report`, and whether each file is `published` under its `output_name`.
+
+    Of files with one name, the highest `file_id` is, and the others have the status 'name_clash'.
+    A file of which nothing could be read, or whose name no file can have, is an 'error'.
+    """
+    status, is_named = F.col("status"), is_file_name(F.col("output_name"))
+    report = file_report(parsed, files).withColumn(
+        "contends", is_named & ((status != "error") | (F.col("row_count") > 0))
+    )
+    winners = report.where("contends").groupBy("output_name").agg(F.max("file_id").alias("winner"))
+    published = F.col("contends") & (F.col("file_id") == F.col("winner"))
+    status = F.when(published, status).when(F.col("contends"), "name_clash").otherwise("error")
+    return (
+        join_summary(report, winners, "output_name", "left")
+        .withColumns({"status": status, "published": published})
+        .drop("contends", "winner")
+    )
+
+
+def csv_lines(parsed: DataFrame, published: DataFrame) -> DataFrame:
+    """The `name`, `position` and `line` of each published file's header and well-formed records."""
+    names = published.select("file_id", F.col("output_name").alias("name"))
+    header = csv_line([F.lit(heading) for heading in CSV_HEADINGS.values()]).alias("line")
+    line = csv_line([F.col(column) for column in CSV_HEADINGS]).alias("line")
+    records = parsed.where(~F.col("damaged")).select("file_id", "position", line)
+    return records.join(names, "file_id").unionByName(names.select("*", header), True)
+
+
 def current_register(records: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """One row per ABN, taken whole from its newest record, optionally merged into `stored` rows.
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.jobs.register import export_register, merge_register
+from duebook.jobs.register import export_register, merge_register, publish_register_csv
 from duebook.operators import participants, register, vendors
 from duebook.plans.lineage import work_folder
-from duebook.sources import register_xml, register_zip
+from duebook.sources import csv_files, register_xml, register_zip
 from duebook.sources.tables import Tables
 
 # The folder of the register feed that holds the full load. All other files are updates.
@@ -40,6 +40,13 @@ def csv_export_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_register(_landed_register(spark, data_dir), out).read("report").drop("version")
 
 
+def register_csv_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each register file as one CSV file named after it, and read that folder back."""
+    out = work_folder(spark, "register-files")
+    folder = publish_register_csv(_landed_register(spark, data_dir), out).path("csv")
+    return csv_files.read_records(spark, folder).withColumnRenamed("name", "output_name")
+
+
 def registry_zip_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five fields of every register record in the landed ZIP archives."""
     archives = Tables(spark, data_dir).files("register_zip")

@@ -14,7 +14,7 @@ import posixpath
 import re
 import uuid
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from urllib.parse import quote
 
@@ -132,15 +132,15 @@ def read_folder(spark: SparkSession, folder: str, file_id: FileIdRule = hash_of_
     return read_files(spread(list_folder(spark, folder), "path"), folder, file_id)
 
 
-def write_file(file_system: fs.FileSystem, target: str, content: bytes) -> None:
+def write_file(file_system: fs.FileSystem, target: str, content: bytes | Iterable[bytes]) -> None:
     """Write a file under a hidden name of its own, and give it its real name once it is whole.
 
     So another attempt of the same task, whether it ends or dies, never leaves the file cut short.
     """
     draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.part"
     try:
-        with file_system.open_output_stream(draft, compression=None) as stream:
-            stream.write(content)
+        with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
+            stream.writelines([content] if isinstance(content, bytes) else content)
         file_system.move(draft, target)
     except BaseException:
         with suppress(OSError):

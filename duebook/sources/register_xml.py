@@ -9,17 +9,18 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Sequence
+from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.functions.xml import OPAQUE
+from duebook.functions.xml import cut_elements
 from duebook.plans.keyed import union_all
 from duebook.plans.lineage import evaluate_once, spread
 from duebook.plans.parallel import run_each
 from duebook.sources import hadoop
-from duebook.sources.folders import FileIdRule, hash_of_path, list_folder
+from duebook.sources.folders import FileIdRule, file_paths, hash_of_path
 from duebook.sources.xml_blocks import read_blocks
 
 RECORD_TAG = "ABR"
@@ -27,17 +28,13 @@ RECORD_TAG = "ABR"
 # A file in a table is parsed in runs of this many records, each of which can go to another task.
 RECORDS_PER_RUN = 500
 
-# A record runs to its end tag. A damaged one stops before the next record, or with the text.
-_OTHER_TAG = rf"<(?![!?]|{RECORD_TAG}[\s/>]|/{RECORD_TAG}\s*>)"
-_CONTENT = rf"[^<]*+(?:(?:{_OTHER_TAG}|{OPAQUE}|<[!?])[^<]*+)*+"
-_RECORD = rf"<{RECORD_TAG}(?=[\s/>])(?:[^<>]*/>|{_CONTENT}(?:</{RECORD_TAG}\s*>)?)"
-
 
 class RegisterFiles(NamedTuple):
     """Register files and their content.
 
     `files` has `file_id`, `path` and `encoding`, which is null for text from a table. `pieces` has
-    `file_id` and `record`. A null record stands for a file, or part of one, that could not be read.
+    `file_id`, `record` and a `position` that rises through each file. A null record stands for a
+    file, or part of one, that could not be read.
     """
 
     files: DataFrame
@@ -49,8 +46,7 @@ def _is_xml_file() -> Column:
 
 
 def _records(body: str) -> Column:
-    found = F.array_remove(F.regexp_extract_all(body, F.lit(f"{OPAQUE}|({_RECORD})"), 1), "")
-    return F.coalesce(found, F.array(F.lit(None)))
+    return F.coalesce(cut_elements(body, RECORD_TAG), F.array(F.lit(None)))
 
 
 def from_table(files: DataFrame) -> RegisterFiles:
@@ -62,12 +58,14 @@ def from_table(files: DataFrame) -> RegisterFiles:
     )
     return RegisterFiles(
         xml_files.select("file_id", "path", F.lit(None).cast("string").alias("encoding")),
-        spread(runs, "file_id", "run").select("file_id", "record"),
+        spread(runs, "file_id", "run").select("file_id", F.col("position").cast("long"), "record"),
     )
 
 
-def _from_folder(spark: SparkSession, folder: str, file_id: FileIdRule) -> RegisterFiles:
-    listed = list_folder(spark, folder).where(_is_xml_file() & ~F.col("is_dir"))
+def _from_folder(
+    spark: SparkSession, folder: str, manifests: str | None, file_id: FileIdRule
+) -> RegisterFiles:
+    listed = file_paths(spark, folder, manifests).where(_is_xml_file())
     files, blocks = read_blocks(listed, folder, RECORD_TAG)
     path = F.concat(F.lit(f"{posixpath.basename(folder)}/"), "path")
     # Undecodable bytes inside a record damage just that record. Elsewhere they may hide records.
@@ -75,23 +73,32 @@ def _from_folder(spark: SparkSession, folder: str, file_id: FileIdRule) -> Regis
     records = F.when(~accounted_for, F.array_append("records", None)).otherwise(F.col("records"))
     return RegisterFiles(
         files.select(file_id(path).alias("file_id"), path.alias("path"), "encoding"),
-        evaluate_once(blocks, records=_records("body"), file_id=file_id(path)).select(
-            "file_id", F.explode(records).alias("record")
-        ),
+        evaluate_once(blocks, records=_records("body"), file_id=file_id(path))
+        .select("file_id", "start", F.posexplode(records).alias("place", "record"))
+        .selectExpr("file_id", "start + place AS position", "record"),
     )
 
 
 def from_folders(
-    spark: SparkSession, folders: Sequence[str], file_id: FileIdRule = hash_of_path
+    spark: SparkSession,
+    folders: Sequence[str],
+    file_id: FileIdRule = hash_of_path,
+    manifests: Sequence[str] | None = None,
 ) -> RegisterFiles:
     """The `.xml` files below some folders. Each path starts with the name of its folder.
 
     A file is decoded as its byte-order mark or XML declaration says, and otherwise as UTF-8. It is
     read in splits, so one of any size is shared among tasks and its text is never shuffled.
+
+    `manifests` has one folder of manifests for each folder. Only the files that they name are then
+    read, a missing one is unreadable, and no folder is listed.
     """
     locations = [hadoop.qualified(spark, folder) for folder in folders]
     if len({posixpath.basename(location) for location in locations}) < len(locations):
         raise ValueError("The folders need different names, which tell their files apart.")
-    read = run_each(spark, lambda location: _from_folder(spark, location, file_id), locations)
+    if manifests is not None and len(manifests) != len(folders):
+        raise ValueError("Each folder needs a folder of manifests of its own.")
+    sources = list(zip_longest(locations, manifests or ()))
+    read = run_each(spark, lambda source: _from_folder(spark, *source, file_id), sources)
     files, pieces = zip(*read)
     return RegisterFiles(union_all(files), union_all(pieces))

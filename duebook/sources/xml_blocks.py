@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from duebook.plans.lineage import materialize, spread
 from duebook.plans.tasks import flat_map, ship_with_tasks
-from duebook.sources.folders import locate
+from duebook.sources.folders import inside, locate
 
 ship_with_tasks(__name__)
 
 MAX_SPLIT_BYTES = 16 << 20
+# A section that is still open after this much text is taken to be cut off.
+MAX_JOINED_BYTES = 64 << 20
 
 # What opens and what closes each kind of text that holds no tags.
 _OPAQUE = {"<!--": "-->", "<![CDATA[": "]]>", "<?": "?>"}
@@ -80,12 +82,12 @@ def _left_open(text: str, closer: str) -> int | None:
 
 
 def _rejoin(path: str, codec: str, blocks: list[dict]) -> Iterator[tuple]:
-    """Join a block to those up to the one that closes what it left open, if any does."""
+    """Join a block to those up to the one that closes what it left open, if a near one does."""
     first = 0
     while first < len(blocks):
         last, awaited = first, blocks[first]["leaves"][0]
         for later in range(first + 1, len(blocks)):
-            if not awaited:
+            if not awaited or blocks[later]["start"] - blocks[first]["start"] > MAX_JOINED_BYTES:
                 break
             if blocks[later]["leaves"][awaited] is not None:
                 last, awaited = later, blocks[later]["leaves"][awaited]
@@ -94,9 +96,9 @@ def _rejoin(path: str, codec: str, blocks: list[dict]) -> Iterator[tuple]:
 
 
 def read_blocks(listed: DataFrame, folder: str, tag: str) -> tuple[DataFrame, DataFrame]:
-    """Read listed files (`path`, `size`) in blocks that begin at a `tag` element or a file's start.
+    """Read the files of each listed `path` in blocks that begin at a `tag` or at a file's start.
 
-    Returns the files with their `encoding`, and the blocks with their `path`, their `body` and
+    Returns the files with their `encoding`, and the blocks with their `path`, `start`, `body` and
     whether they were `decoded` in full. The body is null if the file or its encoding is unreadable.
     """
     spark = listed.sparkSession
@@ -105,16 +107,16 @@ def read_blocks(listed: DataFrame, folder: str, tag: str) -> tuple[DataFrame, Da
         spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(), MAX_SPLIT_BYTES
     )
 
-    def sniff(path: str, size: int) -> Iterator[tuple]:
+    def sniff(path: str) -> Iterator[tuple]:
         try:
-            with file_system.open_input_file(f"{root}/{path}") as file:
-                yield path, size, *_encoding_of(file.read(_HEAD_BYTES))
-        except OSError:
-            yield path, size, None, None
+            with file_system.open_input_file(inside(root, path)) as file:
+                yield path, file.size(), *_encoding_of(file.read(_HEAD_BYTES))
+        except (OSError, ValueError):
+            yield path, 0, None, None
 
     def cut(path: str, codec: str, size: int, offset: int) -> Iterator[tuple]:
         stop = min(offset + split, size)
-        with file_system.open_input_file(f"{root}/{path}") as file:
+        with file_system.open_input_file(inside(root, path)) as file:
             start = _next_tag(file, tag, codec, offset, stop) if offset else 0
             if start < stop:
                 end = _next_tag(file, tag, codec, stop, size)
@@ -123,13 +125,13 @@ def read_blocks(listed: DataFrame, folder: str, tag: str) -> tuple[DataFrame, Da
 
     def read(path: str, codec: str | None, start: int, end: int) -> Iterator[tuple]:
         if codec is None:
-            yield path, None, False
+            yield path, start, None, False
             return
-        with file_system.open_input_file(f"{root}/{path}") as file:
-            yield path, *_decode(file.read_at(end - start, start), codec)
+        with file_system.open_input_file(inside(root, path)) as file:
+            yield path, start, *_decode(file.read_at(end - start, start), codec)
 
     sniffed = "path string, size long, encoding string, codec string"
-    files = materialize(flat_map(spread(listed.select("path", "size"), "path"), sniff, sniffed))
+    files = materialize(flat_map(spread(listed.select("path"), "path"), sniff, sniffed))
     size, span = F.col("size"), "path string, codec string, start long, end long"
     is_large = (size > split) & F.col("codec").isNotNull()
     total, any_large = files.agg(F.sum(size), F.bool_or(is_large)).first()
@@ -146,7 +148,6 @@ def read_blocks(listed: DataFrame, folder: str, tag: str) -> tuple[DataFrame, Da
         )
         in_order = F.sort_array(F.collect_list(F.struct("start", "end", "leaves")))
         spans = spans.union(flat_map(cuts.groupBy("path", "codec").agg(in_order), _rejoin, span))
-    blocks = flat_map(
-        spans.repartition(tasks, "path", "start"), read, "path string, body string, decoded boolean"
-    )
+    block = "path string, start long, body string, decoded boolean"
+    blocks = flat_map(spans.repartition(tasks, "path", "start"), read, block)
     return files.drop("codec"), blocks

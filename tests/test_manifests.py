@@ -9,7 +9,7 @@ import pytest
 
 from duebook.jobs import register
 from duebook.jobs.invoices import export_supplier_invoices
-from duebook.sources import folders
+from duebook.sources import folders, register_xml
 from tests.support import by_key, read_files, write_files
 
 
@@ -41,3 +41,18 @@ def test_each_announced_archive_is_read_once_or_reported(spark, tmp_path, out):
     done = register.export_archives(spark, str(tmp_path / "in"), out, manifests=manifests)
     assert register.read_archive_export(spark, out).count() == 1
     assert {row.path for row in done.read("broken").collect()} == {"missing.zip", "../outside.zip"}
+
+
+def test_each_announced_register_file_is_exported_once_or_reported(spark, tmp_path, out):
+    body = "<Transfer><ABR><ABN>1</ABN></ABR></Transfer>"
+    write_files(tmp_path, dict.fromkeys(["in/a.xml", "in/b.xml", "outside.xml"], body))
+    announced = {"1.txt": "a.xml\na.xml\nnotes.txt\nmissing.xml\n../outside.xml"}
+    manifests = write_files(tmp_path / "manifests", announced)
+    source = register_xml.from_folders(spark, [str(tmp_path / "in")], manifests=[manifests])
+    report = register.export_register(source, out).read("report")
+    assert register.read_register_export(spark, out).count() == 1
+    assert by_key(report, "path", "status") == {
+        "in/a.xml": "ok",
+        "in/missing.xml": "error",
+        "in/../outside.xml": "error",
+    }
