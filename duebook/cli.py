@@ -78,6 +78,8 @@ OPTIONS = {
     "folders": {"help": "folders of input files", "nargs": "+"},
     "landing": {"help": "folder in which files arrive"},
     "manifests": {"help": "folder of text files that name the landed files, one to a line"},
+    "manifest_folders": {"help": "a folder of manifests for each of the folders", "nargs": "+"},
+    "keep": {"help": "how many of the newest versions must stay readable", "type": int},
     "lookups": {
         "help": 'JSON file such as {"a name": {"table": "t", "column": "c", "values": [1]}}',
         "type": _json_file(lambda **named: [Lookup(name, **named[name]) for name in named]),
@@ -169,21 +171,51 @@ def score_invoices(spark: SparkSession, data: str, model: str, out: str, cutoff:
 
 
 @command
-def export_register(spark: SparkSession, folders: Sequence[str], out: str) -> Version:
+def export_register(
+    spark: SparkSession,
+    folders: Sequence[str],
+    out: str,
+    manifest_folders: Sequence[str] | None = None,
+) -> Version:
     """Turn folders of business-register XML into CSV, one output per file."""
-    return register.export_register(register_xml.from_folders(spark, folders), out)
+    source = register_xml.from_folders(spark, folders, manifests=manifest_folders)
+    return register.export_register(source, out)
 
 
 @command
-def decode_register(spark: SparkSession, folders: Sequence[str], out: str) -> Version:
+def publish_register_csv(
+    spark: SparkSession,
+    folders: Sequence[str],
+    out: str,
+    manifest_folders: Sequence[str] | None = None,
+) -> Version:
+    """Turn folders of business-register XML into one folder of CSV files named after them."""
+    source = register_xml.from_folders(spark, folders, manifests=manifest_folders)
+    return register.publish_register_csv(source, out)
+
+
+@command
+def decode_register(
+    spark: SparkSession,
+    folders: Sequence[str],
+    out: str,
+    manifest_folders: Sequence[str] | None = None,
+) -> Version:
     """Turn folders of business-register XML in mixed encodings into one UTF-8 table."""
-    return register.decode_register(register_xml.from_folders(spark, folders), out)
+    source = register_xml.from_folders(spark, folders, manifests=manifest_folders)
+    return register.decode_register(source, out)
 
 
 @command
-def merge_register(spark: SparkSession, folders: Sequence[str], out: str) -> Version:
+def merge_register(
+    spark: SparkSession,
+    folders: Sequence[str],
+    out: str,
+    manifest_folders: Sequence[str] | None = None,
+) -> Version:
     """Merge folders of business-register XML into the table of current businesses."""
-    return register.merge_register(register_xml.from_folders(spark, folders), out)
+    source = register_xml.from_folders(spark, folders, manifests=manifest_folders)
+    return register.merge_register(source, out)
 
 
 @command
@@ -332,6 +364,29 @@ def migrate(
     return list(done.values())
 
 
+@command
+def migrate_in_waves(spark: SparkSession, data: str, out: str, specs: str | None = None) -> Version:
+    """Migrate every company of every database in turn, or go on where a run has stopped."""
+    inputs = Tables(spark, data)
+    rules = read_spec_files(spark, specs) if specs else stored_specs(inputs)
+    return migration.migrate_in_waves(inputs.dumps, rules, out).current()
+
+
+@command
+def extract_company(spark: SparkSession, data: str, company: int, out: str) -> Version:
+    """Extract a company from every old database, with all records that it depends on."""
+    return migration.extract_company(Tables(spark, data).dumps, company, out)
+
+
+@command
+def compact(spark: SparkSession, out: str, keep: int = 1) -> None:
+    """Rewrite an output's upserted tables, and print the folders that may then be deleted."""
+    output = Output(spark, out)
+    output.compact()
+    for folder in output.expire(keep):
+        print(folder)
+
+
 @command
 def load_migrated(
     spark: SparkSession,

@@ -10,14 +10,24 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.operators import migration
+from duebook.operators import migration, waves
 from duebook.operators.catalog import sequence_restarts
+from duebook.operators.extract import company_extract
 from duebook.operators.mapping import generate_specs
-from duebook.operators.records import NEW, OLD, TABLE_KEY, malformed_rows, records_of
-from duebook.plans.lineage import materialize
+from duebook.operators.records import (
+    NEW,
+    OLD,
+    RECORD_KEY,
+    TABLE_KEY,
+    malformed_rows,
+    records_of,
+    well_formed,
+)
+from duebook.plans.lineage import materialize, scratch_tables
 from duebook.plans.parallel import run_each
 from duebook.sources.database_dump import load_records
 from duebook.sources.jdbc import Database, upsert_table
+from duebook.sources.keyed_table import ACTIONS, KEPT
 from duebook.sources.outputs import Output, Version
 from duebook.sources.specs import as_json_lines, read_spec_lines
 
@@ -26,6 +36,7 @@ log = logging.getLogger(__name__)
 # Tables are fetched, staged and published this many at a time.
 TABLES_PER_PAGE = 1_000
 _FAULTS_SHOWN = 100
+_BRIDGE_KEY = ("db_id", "local_id", "source_column")
 
 
 class SpecError(ValueError):
@@ -33,10 +44,13 @@ class SpecError(ValueError):
 
 
 def upsert_records(incoming: DataFrame, out: str) -> Version:
-    """Upsert whole records by id into the stored table `records`. The first run creates it."""
+    """Upsert whole records by id into the stored table `records`, writing only these records.
+
+    The first run creates the table. Its `action` tells what the latest run did with each record.
+    """
     with Output(incoming.sparkSession, out).new_version() as version:
-        stored = version.previous.read("records") if version.previous else incoming.limit(0)
-        version.write("records", migration.replace_by_id(stored, incoming))
+        rows = incoming.select(*RECORD_KEY, "definition")
+        version.upsert("records", rows, RECORD_KEY, with_action=True)
     return version
 
 
@@ -73,17 +87,15 @@ def _validated_tables(
     return checked.where(~unreadable).select("table_name")
 
 
-def _bridges_after(new_rows: DataFrame, previous: Version | None, records: DataFrame) -> DataFrame:
-    """The new bridge rows, and the stored ones of records that this run did not replace."""
-    if previous is None:
-        return new_rows
-    kept = records.where(F.col("action") == "kept").withColumnRenamed("id", "local_id")
-    return new_rows.unionByName(previous.read("bridges").join(kept, ["db_id", "local_id"], "semi"))
+def _replace_bridges(version: Version, bridges: DataFrame, incoming: DataFrame) -> None:
+    """Store the bridge rows of the incoming records in place of all that these records had."""
+    with version.changing("bridges", bridges, _BRIDGE_KEY) as stored:
+        owners = incoming.selectExpr("db_id", "id AS local_id")
+        stored.upsert(bridges, deleted=stored.lookup(owners) if stored.layers else None)
 
 
 def _row_counts(records: DataFrame) -> DataFrame:
-    actions = ("inserted", "replaced", "kept")
-    counts = (F.count_if(F.col("action") == action).alias(action) for action in actions)
+    counts = (F.count_if(F.col("action") == action).alias(action) for action in ACTIONS)
     return records.groupBy(*TABLE_KEY).agg(*counts)
 
 
@@ -99,8 +111,9 @@ def migrate_databases(
 
     All specs are validated first. Each table is then published on its own, wholly or not at all,
     with its `records`, `bridges`, `sequences`, a `report` of row counts and the `malformed` rows
-    that were left out. A table starts from the new side of the dumps, and later from what is
-    stored. Running again doubles nothing, and with the same `run_id` it skips finished tables.
+    that were left out. A table starts from the new side of the dumps, and later runs write only
+    the rows that they bring. Running again doubles nothing, and with the same `run_id` it skips
+    finished tables.
     """
     rules = materialize(migration.parse_specs(specs))
     names = _validated_tables(specs, rules, tables).orderBy("table_name").toLocalIterator()
@@ -122,7 +135,8 @@ def _migrate_tables(
     # One pass sorts the records out by table, so that no table has to scan all the dumps.
     wanted = (F.col("kind") == "row") & F.col("table_name").isin(names)
     staged = materialize(dumps.where(wanted), partition_by=["table_name"])
-    source, initial = records_of(staged, OLD), records_of(staged, NEW)
+    source, initial = records_of(staged, OLD), well_formed(records_of(staged, NEW))
+    incoming = migration.migrate_rows(source, rules, company_id)
     bridges = migration.fk_to_bridge(source, rules, company_id)
     malformed = malformed_rows(staged)
 
@@ -131,12 +145,14 @@ def _migrate_tables(
         if run_id and output.has(run_id):
             return output.current()
         with output.new_version(run_id or "run") as version:
-            destination = version.previous.read("records") if version.previous else initial
-            merged = migration.migrate_into(destination, source, rules, company_id)
-            version.write("records", merged.where(of_table))
-            records = version.read("records")
+            with version.changing("records", incoming, RECORD_KEY, with_action=True) as stored:
+                if not stored.layers:
+                    stored.upsert(initial.where(of_table))
+                stored.upsert(incoming.where(of_table))
+            records = stored.read()
+            brought = records.where(F.col("action") != KEPT)
+            _replace_bridges(version, bridges.where(of_table), brought)
             version.write_all(
-                bridges=_bridges_after(bridges.where(of_table), version.previous, records),
                 sequences=sequence_restarts(records, TABLE_KEY),
                 report=_row_counts(records),
                 malformed=malformed.where(of_table),
@@ -146,13 +162,67 @@ def _migrate_tables(
     return dict(zip(names, run_each(spark, migrate, names)))
 
 
+def migrate_in_waves(dumps: DataFrame, specs: DataFrame, out: str) -> Output:
+    """Migrate every database's first company, then every second one, and so on, by ascending id.
+
+    The stored table `records` starts as the new side of the dumps. Each wave is one commit, which
+    writes only the rows that the wave adds or alters, and appends its counts to `report`. Tables
+    that are not filtered by company arrive in every wave. A rerun goes on with the first wave that
+    is not finished. `Output.compact` and `Output.expire` free the space of replaced rows.
+    """
+    output, rules = Output(dumps.sparkSession, out), materialize(migration.parse_specs(specs))
+    tables = _validated_tables(specs, rules, None).agg(F.collect_set("table_name")).scalar()
+    source = records_of(dumps, OLD)
+
+    def account(version: Version, compared: DataFrame, sizes: DataFrame, wave: int) -> None:
+        due = schedule.where(F.col("wave") == wave).withColumn("tables", tables)
+        due = due.withColumn("table_name", F.explode("tables"))
+        version.write("report", waves.wave_report(compared, due, sizes))
+
+    if output.latest() is None:
+        initial = well_formed(records_of(dumps, NEW).join(rules, "table_name", "left_semi"))
+        with output.new_version(f"wave{waves.NO_WAVE}") as version:
+            version.upsert("records", initial.select(*RECORD_KEY, "definition"), RECORD_KEY)
+            sizes = version.read("records").groupBy(*TABLE_KEY).agg(F.count("*").alias("row_count"))
+            version.write_all(schedule=waves.wave_schedule(source), sizes=sizes)
+            schedule, nothing = version.read("schedule"), initial.limit(0)
+            account(version, waves.compare_with_stored(nothing, nothing), sizes, waves.NO_WAVE)
+    start, *finished = output.versions()
+    schedule = start.read("schedule")
+    remaining = range(len(finished) + 1, (schedule.agg(F.max("wave")).first()[0] or 0) + 1)
+    if not remaining:
+        return output
+
+    # One pass maps all records and sorts them out by wave, so that no wave reads another's.
+    mapped = migration.migrate_all_companies(source, rules)
+    placed = materialize(waves.with_waves(mapped, schedule), partition_by=["wave"])
+    for wave in remaining:
+        with scratch_tables(output.spark) as keep, output.new_version(f"wave{wave}") as version:
+            incoming = waves.incoming_rows(placed, schedule, wave)
+            with version.changing("records", incoming, RECORD_KEY) as stored:
+                before = stored.lookup(incoming.select(*RECORD_KEY))
+                compared = keep(waves.compare_with_stored(incoming, before))
+                stored.upsert(compared.where("differs").select(*incoming.columns))
+            sizes = start.read("sizes") if wave == 1 else version.previous.read("report")
+            account(version, compared, sizes, wave)
+    return output
+
+
+def extract_company(dumps: DataFrame, company_id: int, out: str) -> Version:
+    """Publish a company's `records` with all that they depend on, leaving the dumps as they are.
+
+    `dangling` lists the references among them that already point to nothing.
+    """
+    return Output(dumps.sparkSession, out).publish(**company_extract(dumps, company_id)._asdict())
+
+
 def load_migrated(migrated: Version, table: str, db_id: str, database: Database) -> None:
     """Apply one table of `migrate_databases` to one live database: its records, then its bridges.
 
     Each is a transaction of its own, and loading again doubles nothing.
     """
     of_database = F.col("db_id") == db_id
-    incoming = migrated.read("records").where(of_database & (F.col("action") != "kept"))
+    incoming = migrated.read("records").where(of_database & (F.col("action") != KEPT))
     load_records(incoming, database, table)
 
     bridges = migrated.read("bridges").where(of_database)

@@ -28,6 +28,7 @@ from duebook.operators.records import (
     RECORD_KEY,
     TABLE_KEY,
     as_cells,
+    cell_array,
     field,
     integer_field,
     well_formed,
@@ -86,7 +87,7 @@ def _problems() -> Column:
 
 
 def _with_copies(sections: DataFrame) -> DataFrame:
-    """Add `copies`: each copied output column's quoted `name`, and the first `source` for it."""
+    """Add `copies`: each copied output column's `name`, also `quoted`, and its first `source`."""
     linked = F.map_keys("many2one_mapping")
     renamed = F.transform(F.map_values("normal_mapping"), lambda name: V.text(name))
     paired = evaluate_once(
@@ -98,7 +99,8 @@ def _with_copies(sections: DataFrame) -> DataFrame:
     def with_source(output: Column) -> Column:
         position = F.array_position("outputs", output).cast("int")
         source = F.element_at("sources", position)
-        return F.struct(J.quoted(output).alias("name"), source.alias("source"))
+        quoted = J.quoted(output).alias("quoted")
+        return F.struct(output.alias("name"), quoted, source.alias("source"))
 
     not_copied = F.array_append(F.map_keys("default_field_mapping"), "id")
     copied = F.array_except(F.array_compact("outputs"), not_copied)
@@ -125,11 +127,13 @@ def parse_specs(specs: DataFrame) -> DataFrame:
     parsed = evaluate_once(specs, parsed=J.parse_whole("spec")).where(V.is_object("parsed"))
     sections = {n: F.coalesce(V.members("parsed", f"$.{n}"), F.create_map()) for n in _SECTIONS}
     stated = F.try_element_at(J.members("spec"), F.lit("default_field_mapping"))
-    constants = F.when(F.size("default_field_mapping") > 0, stated).otherwise("{}")
-    return _with_copies(evaluate_once(parsed, **sections)).select(
+    constants = F.when(V.is_object("parsed", "$.default_field_mapping"), stated).otherwise("{}")
+    constants = J.without_members(J.members(constants), ["id"])
+    return _with_copies(evaluate_once(parsed, **sections, constants=constants)).select(
         *key,
         "copies",
-        J.as_members(J.without_members(J.members(constants), ["id"])).alias("constants"),
+        J.as_members("constants").alias("constants"),
+        cell_array("constants").alias("constant_cells"),
         V.boolean(V.member("parsed", "$.filter_by_company")).eqNullSafe(True).alias("by_company"),
         F.map_entries("many2one_mapping").alias("links"),
         F.map_entries("convert_m2o_to_m2m").alias("conversions"),
@@ -149,15 +153,15 @@ def _selected(records: DataFrame, rules: DataFrame, company_id: int | None) -> D
     return selected.where(~F.col("by_company") | (integer_field("company_id") == company_id))
 
 
-def _mapped_definition() -> Column:
-    """Names and constants were rendered once for the spec, so a record only adds its values."""
+def _copied_value(copy: Column) -> Column:
+    source = copy["source"]
+    return F.when(source == "id", F.col("id").cast("string")).otherwise(field(source))
 
-    def copied(copy: Column) -> Column:
-        source = copy["source"]
-        value = F.when(source == "id", F.col("id").cast("string")).otherwise(field(source))
-        return J.as_member(copy["name"], value)
 
-    return J.in_braces(F.concat(F.transform("copies", copied), "constants"))
+def _mapped_definition() -> Column:
+    """Names and constants were rendered once for the spec, so a record only adds its values."""
+    copied = F.transform("copies", lambda copy: J.as_member(copy["quoted"], _copied_value(copy)))
+    return J.in_braces(F.concat(copied, "constants"))
 
 
 def _mapped(records: DataFrame, rules: DataFrame, company_id: int | None) -> DataFrame:
@@ -173,6 +177,31 @@ def migrate_rows(records: DataFrame, rules: DataFrame, company_id: int | None =
     return without_copies(_mapped(records, rules, company_id))
 
 
+def migrated_cells(
+    records: DataFrame, rules: DataFrame, company_id: int | None = None
+) -> DataFrame:
+    """The rows of `migrate_rows` as `cells`, without writing JSON only to cut it again."""
+
+    def cell(copy: Column, value: Column) -> Column:
+        return F.struct(copy["name"].alias("name"), J.text(value).alias("value"))
+
+    copied = F.zip_with("copies", F.transform("copies", _copied_value), cell)
+    cells = F.sort_array(F.concat(copied, "constant_cells")).alias("cells")
+    return without_copies(_selected(records, rules, company_id).select(*RECORD_KEY, cells))
+
+
+def migrate_all_companies(records: DataFrame, rules: DataFrame) -> DataFrame:
+    """Like `migrate_rows`, with each record's `company_id` and whether it moves `by_company`."""
+    return without_copies(
+        _selected(records, rules, None).select(
+            *RECORD_KEY,
+            _mapped_definition().alias("definition"),
+            integer_field("company_id").alias("company_id"),
+            "by_company",
+        )
+    )
+
+
 def migrate_rows_safely(records: DataFrame, rules: DataFrame) -> DataFrame:
     """Like `migrate_rows`, with a `status` of 'migrated' or 'rejected'.
 

@@ -22,6 +22,8 @@ from duebook.plans.lineage import evaluate_once
 OLD = "old"
 NEW = "new"
 
+COMPANY_TABLE = "res_company"
+
 TABLE_KEY = ("db_id", "table_name")
 RECORD_KEY = (*TABLE_KEY, "id")
 
@@ -88,8 +90,17 @@ def integer_field(name: Column | str) -> Column:
     return J.integer(field(name))
 
 
+def cell_array(fields: Column | str) -> Column:
+    """A map of source texts as name and value pairs of text."""
+    texts = F.transform_values(fields, lambda _, value: J.text(value))
+    return F.map_entries(texts).cast("array<struct<name: string, value: string>>")
+
+
+def cells_of(definition: Column | str) -> Column:
+    """A record's columns as a `cell_array`, sorted by name."""
+    return F.sort_array(cell_array(J.members(definition)))
+
+
 def as_cells(records: DataFrame) -> DataFrame:
-    """Replace `definition` by `cells`: name and value pairs as text, sorted by name."""
-    texts = F.transform_values(J.members("definition"), lambda _, value: J.text(value))
-    cells = F.map_entries(texts).cast("array<struct<name: string, value: string>>")
-    return records.withColumn("cells", F.sort_array(cells)).drop("definition")
+    """Replace `definition` by its `cells`."""
+    return records.withColumn("cells", cells_of("definition")).drop("definition")

@@ -39,12 +39,12 @@ def _target_columns(definition: Column | str) -> Column:
     return null_if_empty(F.regexp_extract(definition, _TARGET_CLAUSE, 2))
 
 
-def foreign_keys(dumps: DataFrame) -> DataFrame:
-    """Each new-side foreign key once, parsed. A cut-off definition has a null target."""
+def foreign_keys(dumps: DataFrame, side: str = NEW) -> DataFrame:
+    """Each foreign key of one side once, parsed. A cut-off definition has a null target."""
     listed = F.split(null_if_empty(F.regexp_extract("definition", _LOCAL_CLAUSE, 1)), ",")
     local_columns = F.transform(listed, lambda name: or_default(stripped(name), ""))
     return (
-        _key_rows(dumps, NEW)
+        _key_rows(dumps, side)
         .select(*TABLE_KEY, "name", "definition")
         .distinct()
         .select(

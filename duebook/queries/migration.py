@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.jobs.migration import migrate_by_catalog, migrate_databases, upsert_records
+from duebook.jobs.migration import (
+    extract_company,
+    migrate_by_catalog,
+    migrate_databases,
+    migrate_in_waves,
+    upsert_records,
+)
 from duebook.operators import migration
 from duebook.operators.catalog import column_rows
 from duebook.operators.records import NEW, OLD, as_cells, records_of, well_formed
+from duebook.plans.keyed import union_all
 from duebook.plans.lineage import materialize, work_folder
 from duebook.sources.specs import stored_specs, tables_to_scan
 from duebook.sources.tables import Tables
@@ -28,7 +35,7 @@ def _source_and_rules(tables: Tables) -> tuple[DataFrame, DataFrame]:
 def migrate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company's old records, with columns selected, renamed and filled as the specs say."""
     source, rules = _source_and_rules(Tables(spark, data_dir))
-    return as_cells(migration.migrate_rows(source, rules, MIGRATED_COMPANY))
+    return migration.migrated_cells(source, rules, MIGRATED_COMPANY)
 
 
 def fk_to_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +48,20 @@ def database_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the company into every new database, and return the destination afterwards."""
     tables, out = Tables(spark, data_dir), work_folder(spark, "migration")
     published = migrate_databases(tables.dumps, stored_specs(tables), out, MIGRATED_COMPANY)
-    paths = [version.path("records") for version in published.values()]
-    return as_cells(spark.read.schema(_DESTINATION_SCHEMA).parquet(*paths))
+    stored = [version.read("records") for version in published.values()]
+    return as_cells(union_all(stored or [spark.createDataFrame([], _DESTINATION_SCHEMA)]))
+
+
+def company_waves_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate every company in turn, and count what each wave did to each table."""
+    tables, out = Tables(spark, data_dir), work_folder(spark, "waves")
+    return migrate_in_waves(tables.dumps, stored_specs(tables), out).read_appended("report")
+
+
+def company_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company's old records, and every record that they depend on."""
+    dumps, out = Tables(spark, data_dir).dumps, work_folder(spark, "extract")
+    return extract_company(dumps, MIGRATED_COMPANY, out).read("records")
 
 
 def replace_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
