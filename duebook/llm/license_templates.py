@@ -2,49 +2,74 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A notice and its label. `mark` is the word that tells it from similar notices."""
+    """A notice and its label. `mark` has the words that tell it from similar notices."""
 
     label: str
     mark: str
     text: str
 
 
-# Each license's label, its telling word, and its name as short statements give it.
+# The conditions that a Creative Commons license may add, their combinations, and its versions.
+_CONDITIONS = {"nc": "NonCommercial", "nd": "NoDerivatives", "sa": "ShareAlike"}
+_COMBINATIONS = ((), ("sa",), ("nd",), ("nc",), ("nc", "sa"), ("nc", "nd"))
+_VERSIONS = {"4.0": "International", "3.0": "Unported", "2.0": "Generic"}
+
+
+def _mark(name: str) -> str:
+    return " ".join(re.findall(r"\w+", name.lower()))
+
+
+def _creative_commons() -> Iterator[tuple[str, str, str]]:
+    """Each license's label, its identifier, and its title."""
+    for added, (version, scope) in product(_COMBINATIONS, _VERSIONS.items()):
+        family = "-".join(("cc", "by", *added))
+        title = "-".join(("Attribution", *(_CONDITIONS[condition] for condition in added)))
+        title = title if version == "4.0" else title.replace("NoDerivatives", "NoDerivs")
+        identifier = f"{family}-{version}"
+        yield family if added else identifier, identifier, f"{title} {version} {scope}"
+
+
+# Each license's label, its telling words, and its name as short statements give it.
 _NAMES = (
     ("mit", "mit", "the MIT License"),
     ("isc", "isc", "the ISC License"),
-    ("bsd-2-clause", "2", "the BSD 2-Clause License"),
-    ("bsd-3-clause", "3", "the BSD 3-Clause License"),
-    ("apache-2.0", "2", "the Apache License, Version 2.0"),
-    ("mpl-2.0", "mozilla", "the Mozilla Public License 2.0"),
-    ("gpl-2.0", "2", "the GNU General Public License, version 2"),
-    ("gpl-3.0", "3", "the GNU General Public License, version 3"),
+    ("bsd-2-clause", "bsd 2", "the BSD 2-Clause License"),
+    ("bsd-3-clause", "bsd 3", "the BSD 3-Clause License"),
+    ("apache-2.0", "apache 2", "the Apache License, Version 2.0"),
+    ("mpl-2.0", "mozilla 2", "the Mozilla Public License 2.0"),
+    ("mpl-2.0", "mozilla 2", "the Mozilla Public License, Version 2.0"),
+    ("mpl-1.1", "mozilla 1", "the Mozilla Public License 1.1"),
+    ("mpl-1.1", "mozilla 1", "the Mozilla Public License, Version 1.1"),
+    ("gpl-2.0", "general 2", "the GNU General Public License, version 2"),
+    ("gpl-3.0", "general 3", "the GNU General Public License, version 3"),
     ("lgpl", "lesser", "the GNU Lesser General Public License"),
     ("agpl", "affero", "the GNU Affero General Public License"),
     ("cc0", "cc0", "CC0 1.0"),
-    ("cc-by-4.0", "by", "CC BY 4.0"),
-    ("cc-by-sa", "sa", "CC BY-SA 4.0"),
-    ("cc-by-nd", "nd", "CC BY-ND 4.0"),
-    ("cc-by-nc", "nc", "CC BY-NC 4.0"),
-    ("cc-by-nc-sa", "sa", "CC BY-NC-SA 4.0"),
-    ("cc-by-nc-nd", "nd", "CC BY-NC-ND 4.0"),
-    ("cc-by-4.0", "attribution", "a Creative Commons Attribution 4.0 International License"),
-    (
-        "cc-by-sa",
-        "sharealike",
-        "a Creative Commons Attribution-ShareAlike 4.0 International License",
-    ),
-    (
-        "cc-by-nc",
-        "noncommercial",
-        "a Creative Commons Attribution-NonCommercial 4.0 International License",
+    *((label, _mark(short), short) for label, short, _ in _creative_commons()),
+    *(
+        (label, _mark(title.rpartition(" ")[0]), f"a Creative Commons {title} License")
+        for label, _, title in _creative_commons()
     ),
 )
 
+# The label of each identifier that a line of the SPDX standard may give.
+_IDENTIFIERS = {
+    **{label: label for label, *_ in _NAMES if not label.startswith(("cc", "lgpl", "agpl"))},
+    **{short: label for label, short, _ in _creative_commons()},
+    "lgpl-2.1": "lgpl",
+    "lgpl-3.0": "lgpl",
+    "agpl-3.0": "agpl",
+    "cc0-1.0": "cc0",
+    "unlicense": "unlicense",
+}
+
 # The opening paragraphs that the licenses' publishers ask authors to include.
 _GNU_NOTICE = (
     "This program is free software: you can redistribute it and/or modify it under the terms of"
@@ -92,6 +117,10 @@ TEMPLATES = (
         for label, mark, name in _NAMES
         for verb in ("Licensed", "Released")
     ),
+    *(
+        Template(label, _mark(identifier), f"SPDX-License-Identifier: {identifier}")
+        for identifier, label in _IDENTIFIERS.items()
+    ),
     Template("gpl-2.0", "2", _GNU_NOTICE.format("General", 2)),
     Template("gpl-3.0", "3", _GNU_NOTICE.format("General", 3)),
     Template("lgpl", "lesser", _GNU_NOTICE.format("Lesser General", 3)),
@@ -99,13 +128,18 @@ TEMPLATES = (
     Template("bsd-2-clause", "binary", _BSD_NOTICE),
     Template("bsd-3-clause", "endorse", _BSD_NOTICE + _BSD_THIRD_CLAUSE),
     Template("mit", "sublicense", _MIT_NOTICE),
-    Template("apache-2.0", "apache", _APACHE_NOTICE),
-    Template("mpl-2.0", "mozilla", _MOZILLA_NOTICE),
+    Template("apache-2.0", "apache 2", _APACHE_NOTICE),
+    Template("mpl-2.0", "mozilla 2", _MOZILLA_NOTICE),
     Template("isc", "fee", _ISC_NOTICE),
     Template("unlicense", "unencumbered", _UNLICENSE_NOTICE),
     Template("all-rights-reserved", "reserved", "All rights reserved."),
 )
 
+# Words that begin a further condition or name another license. No notice may gain one.
+RESTRICTIONS = (
+    "nc nd sa no non not noncommercial noderivatives noderivs share sharealike lesser library affero"
+).split()
+
 # Phrases that name a family of licenses wherever they stand, and the family's label.
 PHRASES = {
     "gnu general public license": "gpl",

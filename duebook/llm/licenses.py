@@ -3,7 +3,8 @@
 The hash of every three consecutive words of a text is joined to the places where the templates have
 it. The hits of one notice share an offset between text and template, their *diagonal*. Inserted or
 dropped words shift it a little, so neighbouring diagonals are merged before a span is verified.
-Everything is a Spark expression, and only the hits are shuffled.
+It must hold all of its template's telling words, and may not stray from it into a restriction or
+another version number. Everything is a Spark expression, and only the hits are shuffled.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duebook.llm.license_templates import PHRASES, TEMPLATES, Template
+from duebook.llm.license_templates import PHRASES, RESTRICTIONS, TEMPLATES, Template
 from duebook.plans.lineage import materialize, scratch_tables
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -56,17 +57,20 @@ def _template_index(spark: SparkSession, templates: Sequence[Template]) -> DataF
     rows = json.dumps([{"template": n, **entry._asdict()} for n, entry in enumerate(templates)])
     schema = "array<struct<template: int, label: string, mark: string, text: string>>"
     texts = spark.range(1).select(F.inline(F.from_json(F.lit(rows), schema)))
-    gram = _ahead(_GRAM_WORDS)
+    *gram, following = _ahead(_GRAM_WORDS + 1)
+    marks = F.array_distinct(F.split("mark", " "))
     place = F.struct(
         "template",
         "label",
         F.col("n_words").alias("template_words"),
         F.col("position").alias("place"),
         F.concat_ws(" ", *gram).alias("template_gram"),
-        F.array_contains(F.array(*gram), F.col("mark")).alias("marked"),
+        following.alias("template_following"),
+        F.array_intersect(marks, F.array(*gram)).alias("marks"),
+        F.size(marks).alias("n_marks"),
     )
     index = (
-        _rolling(texts, _GRAM_WORDS)
+        _rolling(texts, _GRAM_WORDS + 1)
         .where(gram[-1].isNotNull())
         .groupBy(F.xxhash64(*gram).alias("hash"))
         .agg(F.collect_list(place).alias("places"))
@@ -83,34 +87,43 @@ def _hits(docs: DataFrame, templates: Sequence[Template], phrases: Mapping[str,
         family = F.when(reduce(and_, matches), label).otherwise(family)
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    width = max([_GRAM_WORDS, *(len(phrase.split()) for phrase in phrases)])
-    gram, starts_text = _ahead(_GRAM_WORDS), F.coalesce("position", F.lit(0)) == 0
+    width = max([_GRAM_WORDS + 1, *(len(phrase.split()) for phrase in phrases)])
+    *gram, following = _ahead(_GRAM_WORDS + 1)
+    starts_text = F.coalesce("position", F.lit(0)) == 0
     return (
         _rolling(rows, width)
         .withColumns({"hash": F.xxhash64(*gram), "family": family})
         .join(_template_index(docs.sparkSession, templates), "hash", "left")
         .where(starts_text | F.col("family").isNotNull() | F.col("places").isNotNull())
-        .withColumn("gram", F.concat_ws(" ", *gram))
+        .withColumns({"gram": F.concat_ws(" ", *gram), "following": following})
         .drop("hash", "ahead")
     )
 
 
+def _strays() -> Column:
+    """Whether a hit goes on with a restriction, or another number, where its template does not."""
+    own, expected = F.col("following"), F.col("template_following")
+    renumbered = own.rlike(r"\A\d+\z") & expected.rlike(r"\A\d+\z")
+    return (own != expected) & (own.isin(RESTRICTIONS) | renumbered)
+
+
 def _aligned_spans(hits: DataFrame) -> DataFrame:
-    """One span for each band of neighbouring diagonals that holds its template's mark.
+    """One span for each band of neighbouring diagonals that holds every mark and never strays.
 
     Its `score` is the template words that it matches, over the longer of span and template.
     """
     position, diagonal = F.col("position"), F.col("diagonal")
-    notice = ["row", "template", "label", "template_words"]
+    notice = ["row", "template", "label", "template_words", "n_marks"]
     votes = (
-        hits.select("row", "position", "gram", F.inline("places"))
+        hits.select("row", "position", "gram", "following", F.inline("places"))
         .where(F.col("gram") == F.col("template_gram"))
         .groupBy(*notice, (position - F.col("place")).alias("diagonal"))
         .agg(
             F.min(position).alias("first_word"),
             F.max(position + _GRAM_WORDS - 1).alias("last_word"),
             F.collect_list("place").alias("places"),
-            F.bool_or("marked").alias("marked"),
+            F.flatten(F.collect_list("marks")).alias("marks"),
+            F.count_if(_strays()).alias("strays"),
         )
     )
     by_diagonal = Window.partitionBy("row", "template").orderBy(diagonal)
@@ -126,9 +139,10 @@ def _aligned_spans(hits: DataFrame) -> DataFrame:
             F.min("first_word").alias("first_word"),
             F.max("last_word").alias("last_word"),
             F.size(F.array_distinct(words)).alias("matched"),
-            F.bool_or("marked").alias("marked"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("marks")))).alias("marked"),
+            F.sum("strays").alias("strays"),
         )
-        .where("marked")
+        .where("marked = n_marks AND strays = 0")
         .withColumn("score", F.col("matched") / longer)
     )
 
@@ -161,7 +175,8 @@ def scan_licenses(
     count from 0. A mention has the `position` and `label` of one of the lower-case `phrases`. A
     notice has the `first_word`, `last_word`, `label` and `score` of a span that matches a template
     to `min_score` at least. Both are in text order, and a tie goes to the earlier template. A null
-    or empty text has no words, mentions or notices.
+    or empty text has no words, mentions or notices. Other columns are ignored, and an empty table
+    gives no rows.
     """
     with scratch_tables(docs.sparkSession) as keep:
         hits = keep(_hits(docs, templates, phrases))

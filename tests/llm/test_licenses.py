@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from difflib import SequenceMatcher
 
 from duebook.llm.license_templates import PHRASES, TEMPLATES, Template
 from duebook.llm.licenses import scan_licenses
@@ -45,6 +46,48 @@ def test_spans_survive_edits_but_not_fragments(corpus):
     ]
 
 
+def test_a_stricter_license_or_another_version_never_gets_a_wrong_label(corpus):
+    commons = "This work is licensed under a Creative Commons Attribution{} International License."
+    labels = {
+        commons.format("-NoDerivatives 4.0"): ["cc-by-nd"],
+        commons.format("-NonCommercial-ShareAlike 4.0"): ["cc-by-nc-sa"],
+        commons.format("-NonCommercial-NoDerivatives 4.0"): ["cc-by-nc-nd"],
+        commons.format(" Non-Commercial 4.0"): [],
+        commons.format("-NonCommercial Share Alike 4.0"): [],
+        commons.format(" 2.5"): [],
+        "Licensed under CC BY-NC-ND 3.0": ["cc-by-nc-nd"],
+        "Licensed under the Mozilla Public License 1.1": ["mpl-1.1"],
+        "Licensed under the Mozilla Public License 1.0": [],
+        "Licensed under the Apache License, Version 1.1": [],
+        "Released under the GNU Library General Public License, version 2": [],
+        "# SPDX-License-Identifier: GPL-3.0-only": ["gpl-3.0"],
+        "SPDX-License-Identifier: LGPL-2.1-or-later": ["lgpl"],
+        "SPDX-License-Identifier: CC-BY-NC-4.0": ["cc-by-nc"],
+        "SPDX-License-Identifier: EPL-2.0": [],
+    }
+    found = [[notice[2] for notice in own] for own in notices(corpus, list(labels))]
+    assert dict(zip(labels, found)) == labels
+
+
+def test_voting_matches_a_plain_alignment(corpus):
+    chance, words = random.Random(4), [f"w{n}" for n in range(60)]
+    texts, expected = [], []
+    for _ in range(200):
+        edited = list(words)
+        for _ in range(chance.randint(0, 7)):
+            place = chance.randrange(len(edited))
+            edited[place : place + chance.randint(0, 2)] = ["other"] * chance.randint(0, 2)
+        texts.append(" ".join(edited))
+        blocks = SequenceMatcher(None, words, edited, autojunk=False).get_matching_blocks()
+        matched = [block.b + n for block in blocks if block.size >= 3 for n in range(block.size)]
+        score = len(matched) / max(len(words), matched[-1] - matched[0] + 1)
+        is_notice = score >= 0.85 and "w30" in (edited[place] for place in matched)
+        expected.append([(matched[0], matched[-1], "own", score)] * is_notice)
+    templates = [Template("own", "w30", " ".join(words))]
+    assert notices(corpus, texts, templates=templates, min_score=0.85) == expected
+    assert [] in expected
+
+
 def test_own_templates(corpus):
     templates = [Template(label, "house", "For use in this house only") for label in ("a", "b")]
     found = notices(corpus, ["for use in this house only", MIT], templates=templates, phrases={})
