@@ -10,6 +10,7 @@ bounded length. Each passage is an example, and a text's margin is the mean over
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,6 +26,8 @@ from duebook.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+log = logging.getLogger(__name__)
+
 # Word n-grams hash into the first `2**_HASH_BITS` features, and shape n-grams into as many more.
 _HASH_BITS = 19
 _FEATURES = 2 << _HASH_BITS
@@ -116,6 +119,8 @@ def fit_hinge_loss(
                 bias, duals[index] = bias + step, dual
         if steepest < _GRADIENT_TOLERANCE:
             break
+    else:
+        log.warning("The fit did not converge: a gradient of %.2f was left.", steepest)
     return weights, float(bias)
 
 
@@ -148,7 +153,8 @@ def fit_quality(
     """Learn quality from `labels` (`doc_id`, `label`: 1 for good, 0 for bad), within `bound`.
 
     `cost` weighs margin violations against small weights. If the sample has only one class, every
-    text is given that class. If it is empty, every text counts as good.
+    text is given that class. If it is empty, every text counts as good. A repeated row counts as
+    often as it occurs, and other columns are ignored. A fit that does not converge logs a warning.
     """
 
     def feature_lists(texts: pa.Array) -> pa.Array:

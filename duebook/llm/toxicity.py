@@ -1,12 +1,14 @@
 """Toxicity by compression distance: which class's zstandard dictionary shortens a text more?
 
-Every overlapping window of a text is compressed twice, with a dictionary trained on toxic text and
-with one trained on ordinary text. The bytes that the toxic one saves are the window's gain.
-Held-out documents calibrate how much each gain says, and how much evidence makes a text toxic.
+Every overlapping window of a text is compressed with a dictionary trained on toxic text and with
+one trained on ordinary text. The bytes that each saves are the window's two gains. The first speaks
+for toxicity and the second against it. Held-out documents calibrate how much each gain says, and
+how much evidence makes a text toxic.
 
 A toxic document is mostly ordinary prose, so dictionaries of merely frequent strings come out
-alike. Training therefore covers each class with the strings that are frequent in it and rare in the
-other.
+alike. Training therefore covers each class with the strings that are frequent in it and rarer in
+the other. For the same reason, the gains are weighed and not just subtracted: an ordinary phrase
+beside an insult must not cancel it.
 """
 
 from __future__ import annotations
@@ -39,33 +41,51 @@ _STRIDE_BYTES = 48
 _TRAILER = bytes(32)
 # Never occurs in UTF-8, so no match spans two dictionary entries.
 _SEPARATOR = b"\xff"
-_MAX_GAIN = 8
+_INCOMPRESSIBLE = bytes(range(1, _WINDOW_BYTES + 1)) + _TRAILER
 
 _BREAKS = (string.punctuation + string.whitespace).encode()
 _BREAKS_TO_SPACES = bytes.maketrans(_BREAKS, b" " * len(_BREAKS))
 
 _FOLDS = 5
-_MAX_CANDIDATES = 20_000
-_MAX_ENTRIES = 2_000
 # An entry occurs in this many documents that do not hold `_COVERS` entries yet.
 _MIN_SUPPORT = 3
 _COVERS = 8
-# One document counts for a string at most this often.
-_MAX_REPEATS = 8
+# Neither dictionary can save more than a whole window, so this shifts every gain to an index.
+_NO_GAIN = _WINDOW_BYTES + len(_TRAILER)
+
+
+@dataclass(frozen=True)
+class DictionaryTraining:
+    """How the two dictionaries are filled from the labelled sample.
+
+    Each takes up to `size_bytes`, chosen from ten times as many candidates. A string enters the
+    toxic one if it is `toxic_contrast` times as frequent in toxic text as in ordinary text, and the
+    ordinary one likewise. That contrast is lower, because toxic documents hold ordinary prose too.
+    So that no single text decides, one counts for a string up to `max_repeats` times.
+    """
+
+    size_bytes: int = 14_000
+    toxic_contrast: float = 25.0
+    ordinary_contrast: float = 3.0
+    max_repeats: int = 8
+
+    @property
+    def entries(self) -> int:
+        return self.size_bytes // (_GRAM_BYTES + len(_SEPARATOR))
 
 
 def _plain(text: str) -> bytes:
     return b" " + text.lower().encode().translate(_BREAKS_TO_SPACES) + b" "
 
 
-def _grams(text: str) -> np.ndarray:
+def _grams(text: str, max_repeats: int) -> np.ndarray:
     """The text's strings of `_GRAM_BYTES` bytes as integers, in ascending order, with repeats."""
     data = np.frombuffer(_plain(text), np.uint8)
     grams = np.zeros(max(len(data) - _GRAM_BYTES + 1, 0), np.int64)
     for shift in range(_GRAM_BYTES):
         grams = grams << 8 | data[shift : shift + len(grams)]
     distinct, counts = np.unique(grams, return_counts=True)
-    return np.repeat(distinct, np.minimum(counts, _MAX_REPEATS))
+    return np.repeat(distinct, np.minimum(counts, max_repeats))
 
 
 def _per_text(compute: Callable[[str], np.ndarray]) -> Column:
@@ -79,7 +99,7 @@ def _compressor(content: bytes) -> Callable[[bytes], bytes]:
     parameters = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_GREEDY,
         min_match=_GRAM_BYTES,
-        window_log=14,
+        window_log=max(len(content) + 2 * _NO_GAIN, 2**13).bit_length(),
         hash_log=16,
         chain_log=14,
         search_log=4,
@@ -94,22 +114,26 @@ def _compressor(content: bytes) -> Callable[[bytes], bytes]:
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """The contents of the two zstandard dictionaries, of at most 14 kB each."""
+    """The contents of the two zstandard dictionaries."""
 
     toxic: bytes = b""
     ordinary: bytes = b""
 
     def gains(self, texts: pa.Array) -> pa.Array:
-        """For each window of each text, the bytes that the toxic dictionary saves."""
-        compressors = [_compressor(self.toxic), _compressor(self.ordinary)]
+        """For each text, the toxic and then the ordinary gain of one window after the other."""
+        plain, *compressors = map(_compressor, (b"", self.toxic, self.ordinary))
+        longest = len(plain(_INCOMPRESSIBLE))
 
         def of(data: bytes) -> np.ndarray:
             starts = range(0, max(len(data) - _WINDOW_BYTES + _STRIDE_BYTES, 1), _STRIDE_BYTES)
             windows = [data[start : start + _WINDOW_BYTES] + _TRAILER for start in starts]
-            toxic, ordinary = (
-                np.fromiter(map(len, map(compress, windows)), np.int64) for compress in compressors
-            )
-            return np.clip(ordinary - toxic, 0, _MAX_GAIN)
+            toxic, ordinary = (list(map(len, map(compress, windows))) for compress in compressors)
+            # Only a window that both dictionaries shorten can be shorter without either.
+            unaided = [
+                longest if longest in lengths else len(plain(window))
+                for window, *lengths in zip(windows, toxic, ordinary)
+            ]
+            return (unaided - np.array([toxic, ordinary])).ravel("F")
 
         return pa.array([of(_plain(text)) for text in texts.to_pylist()], pa.list_(pa.int64()))
 
@@ -118,7 +142,8 @@ def _evidence(gains: pa.Array, gain_logits: np.ndarray) -> np.ndarray:
     """For each text, the log-odds of its most toxic passage, less its chances of having one."""
 
     def of(windows: np.ndarray) -> float:
-        running = np.concatenate([[0], np.cumsum(gain_logits[windows])])
+        logits = gain_logits[[0, 1], windows.reshape(-1, 2) + _NO_GAIN].sum(axis=1)
+        running = np.concatenate([[0], np.cumsum(logits)])
         return (running - np.minimum.accumulate(running)).max() - np.log(len(running))
 
     return np.array([of(windows.values.to_numpy()) for windows in gains], float)
@@ -126,7 +151,7 @@ def _evidence(gains: pa.Array, gain_logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Dictionaries, the log-odds of each gain, and the evidence from which a text is toxic."""
+    """Dictionaries, the log-odds of each one's gains, and the evidence that makes a text toxic."""
 
     dictionaries: Dictionaries
     gain_logits: np.ndarray
@@ -145,42 +170,49 @@ class ToxicityModel:
         return map_texts(self._scores, text, "double")
 
 
-def _candidates(sample: DataFrame, contrast: float) -> np.ndarray:
-    """For each class, its commonest strings among those `contrast` times rarer in the other."""
+def _candidates(sample: DataFrame, training: DictionaryTraining) -> np.ndarray:
+    """For each class, its commonest strings among those that are rarer in the other.
+
+    Leaving a fold out shifts the counts, so a lower contrast than the dictionary's is enough here.
+    """
+    grams = _per_text(lambda text: _grams(text, training.max_repeats))
     volumes = dict(sample.groupBy("toxic").agg(F.sum("size")).collect())
     counts = (
-        sample.select("toxic", F.explode_outer(_per_text(_grams)).alias("gram"))
+        sample.select("toxic", F.explode_outer(grams).alias("gram"))
         .groupBy("gram")
         .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("ordinary"))
         .where(F.col("gram").isNotNull())
     )
 
-    def typical(own: Column, other: Column, share: float) -> DataFrame:
-        stands_out = (own >= _MIN_SUPPORT) & (own >= contrast * share * (other + 0.5))
-        return counts.where(stands_out).orderBy(own.desc(), "gram").limit(_MAX_CANDIDATES)
+    def typical(own: Column, other: Column, share: float, contrast: float) -> DataFrame:
+        stands_out = (own >= _MIN_SUPPORT) & (own >= contrast ** (2 / 3) * share * (other + 0.5))
+        return counts.where(stands_out).orderBy(own.desc(), "gram").limit(10 * training.entries)
 
     toxic, ordinary, odds = F.col("toxic"), F.col("ordinary"), volumes[True] / volumes[False]
-    both = typical(toxic, ordinary, odds).union(typical(ordinary, toxic, 1 / odds))
+    both = typical(toxic, ordinary, odds, training.toxic_contrast).union(
+        typical(ordinary, toxic, 1 / odds, training.ordinary_contrast)
+    )
     return np.unique(both.toArrow()["gram"].to_numpy())
 
 
 class _Occurrences:
     """Which candidate strings occur in which sample documents."""
 
-    def __init__(self, sample: DataFrame, grams: np.ndarray) -> None:
+    def __init__(self, sample: DataFrame, training: DictionaryTraining) -> None:
         def places(text: str) -> np.ndarray:
-            found = _grams(text)
+            found = _grams(text, training.max_repeats)
             places = np.searchsorted(grams, found)
             return places[bounded[places] == found]
 
+        grams = _candidates(sample, training)
         bounded = np.append(grams, -1)
         table = sample.select("toxic", "fold", "size", _per_text(places).alias("places")).toArrow()
-        self.grams = grams
+        self.grams, self.training = grams, training
         self.toxic, self.fold, self.size = (table[n].to_numpy() for n in ("toxic", "fold", "size"))
         self.rows = pc.list_parent_indices(table["places"].combine_chunks()).to_numpy()
         self.places = pc.list_flatten(table["places"]).to_numpy()
 
-    def _cover(self, own: np.ndarray, other: np.ndarray, contrast: float) -> bytes:
+    def _cover(self, own: np.ndarray, other: np.ndarray, contrast: float, room: int) -> list[bytes]:
         """Pick the string in most `own` documents that still lack entries, again and again."""
         rows, places, width = self.rows, self.places, len(self.grams)
         inside, outside = (
@@ -192,7 +224,7 @@ class _Occurrences:
         rows, places = rows[usable], places[usable]
 
         covers, entries = np.zeros(len(own), int), []
-        while len(places) and len(entries) < _MAX_ENTRIES:
+        while len(places) and len(entries) < room:
             support = np.bincount(places)
             if support[best := support.argmax()] < _MIN_SUPPORT:
                 break
@@ -200,24 +232,34 @@ class _Occurrences:
             covers[rows[places == best]] += 1
             still_open = (places != best) & (covers[rows] < _COVERS)
             rows, places = rows[still_open], places[still_open]
-        return _SEPARATOR.join(reversed(entries))
+        return entries[::-1]
 
-    def train(self, contrast: float, without_fold: int = -1) -> Dictionaries:
+    def train(self, without_fold: int = -1) -> Dictionaries:
         used = self.fold != without_fold
         toxic, ordinary = used & self.toxic, used & ~self.toxic
-        return Dictionaries(
-            self._cover(toxic, ordinary, contrast), self._cover(ordinary, toxic, contrast)
-        )
+        training = self.training
+        first = self._cover(toxic, ordinary, training.toxic_contrast, training.entries)
+        # Ordinary text could fill any room with chance strings, so it gets as much as toxic text.
+        second = self._cover(ordinary, toxic, training.ordinary_contrast, len(first))
+        return Dictionaries(_SEPARATOR.join(first), _SEPARATOR.join(second))
+
+
+def _log_odds(gains: np.ndarray, in_class: np.ndarray) -> np.ndarray:
+    """How much each gain speaks for the class of its dictionary. A higher one never says less."""
+    own, other = (
+        np.bincount(gains[chosen] + _NO_GAIN, minlength=2 * _NO_GAIN + 1) / chosen.sum()
+        for chosen in (in_class, ~in_class)
+    )
+    logits = np.log((own + 1 / len(gains)) / (other + 1 / len(gains)))
+    downwards, upwards = logits[_NO_GAIN::-1], logits[_NO_GAIN:]
+    return np.append(np.minimum.accumulate(downwards)[:0:-1], np.maximum.accumulate(upwards))
 
 
 def _calibrate(gains: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, float]:
-    """The rising log-odds of each gain, and the positive threshold that misjudges fewest texts."""
-    windows, in_toxic = gains.flatten().to_numpy(), toxic[pc.list_parent_indices(gains).to_numpy()]
-    toxic_share, ordinary_share = (
-        np.bincount(windows[chosen], minlength=_MAX_GAIN + 1) / chosen.sum() + 1 / len(windows)
-        for chosen in (in_toxic, ~in_toxic)
-    )
-    gain_logits = np.maximum.accumulate(np.log(toxic_share / ordinary_share))
+    """The log-odds of both gains, and the positive threshold that misjudges fewest texts."""
+    first, second = gains.flatten().to_numpy().reshape(-1, 2).T
+    in_toxic = toxic[pc.list_parent_indices(gains).to_numpy()[::2]]
+    gain_logits = np.array([_log_odds(first, in_toxic), -_log_odds(second, ~in_toxic)])
 
     levels, level_of = np.unique(np.maximum(_evidence(gains, gain_logits), 0), return_inverse=True)
     last_ordinary = np.cumsum(np.bincount(level_of, np.where(toxic, -1, 1))).argmax()
@@ -226,13 +268,16 @@ def _calibrate(gains: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, float]:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound(), contrast: float = 25.0
+    docs: DataFrame,
+    labels: DataFrame,
+    bound: SampleBound = SampleBound(),
+    training: DictionaryTraining = DictionaryTraining(),
 ) -> ToxicityModel:
     """Learn toxicity from `labels` (`doc_id`, `label`: 1 for toxic, 0 for not), within `bound`.
 
-    A string enters a dictionary only if it is `contrast` times as frequent in that class as in the
-    other. For calibration, each document is compressed with dictionaries trained without its fold.
-    A sample that lacks either class gives a model that finds nothing toxic.
+    For calibration, each document is compressed with dictionaries trained without its fold. A
+    repeated row counts as often as it occurs, always in the same fold, and other columns are
+    ignored. A sample that lacks either class, or is empty, gives a model that finds nothing toxic.
     """
     with scratch_tables(docs.sparkSession) as keep:
         sample = keep(
@@ -244,18 +289,15 @@ def fit_toxicity(
             )
         )
         if sample.select("toxic").distinct().count() < 2:
-            return ToxicityModel(Dictionaries(), np.zeros(_MAX_GAIN + 1), 0.0)
+            return ToxicityModel(Dictionaries(), np.zeros((2, 2 * _NO_GAIN + 1)), 0.0)
 
-        # Leaving a fold out shifts the counts, so the candidates are drawn more widely.
-        occurrences = _Occurrences(sample, _candidates(sample, contrast / 3))
+        occurrences = _Occurrences(sample, training)
         held_out = union_all(
             sample.where(F.col("fold") == fold).select(
                 "toxic",
-                map_texts(occurrences.train(contrast, fold).gains, "text", "array<long>").alias(
-                    "gains"
-                ),
+                map_texts(occurrences.train(fold).gains, "text", "array<long>").alias("gains"),
             )
             for fold in range(_FOLDS)
         ).toArrow()
     calibration = _calibrate(held_out["gains"].combine_chunks(), held_out["toxic"].to_numpy())
-    return ToxicityModel(occurrences.train(contrast), *calibration)
+    return ToxicityModel(occurrences.train(), *calibration)

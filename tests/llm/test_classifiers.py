@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from duebook.llm.quality import fit_hinge_loss, fit_quality, log_count_ratios
-from duebook.llm.toxicity import fit_toxicity
+from duebook.llm.toxicity import Dictionaries, _compressor, fit_toxicity
 from duebook.llm.training import SampleBound, labelled_sample
 from tests.llm.brute_force import prose
 from tests.support import bag, by_key
@@ -45,6 +47,20 @@ def test_coordinate_descent_finds_the_widest_margin():
     assert (weights[0], bias) == pytest.approx((0.5, 0), abs=0.05)
 
 
+def test_coordinate_descent_is_as_good_as_the_best_point_of_a_grid():
+    chance = np.random.default_rng(3)
+    points = chance.normal(size=(40, 2)).astype(np.float32)
+    signs = np.sign(points @ [1, -2] + chance.normal(size=40) + 0.5)
+
+    def loss(models: np.ndarray) -> np.ndarray:
+        margins = signs * (models[:, :2] @ points.T + models[:, 2:])
+        return (models**2).sum(axis=1) / 2 + np.maximum(1 - margins, 0).sum(axis=1)
+
+    weights, bias = fit_hinge_loss([(np.arange(2), point) for point in points], signs, 2, cost=1)
+    grid = np.mgrid[-3:3:0.1, -3:3:0.1, -3:3:0.1].reshape(3, -1).T
+    assert loss(np.array([[*weights, bias]]))[0] <= 1.02 * loss(grid).min()
+
+
 def test_the_sample_keeps_both_bounds_and_whole_texts(corpus, labelled):
     docs = corpus((n, "x" * (10_000 if n % 2 else 10)) for n in range(60))
     labels = labelled([*((n, 1) for n in range(50)), (2, 0), (55, None), (None, 1), (99, 1)])
@@ -80,6 +96,29 @@ def test_toxicity_generalizes_and_reads_whole_texts(corpus, labelled):
     assert [found[n] >= 0.5 for n in odd] == [False, False, False, True]
 
 
+def test_both_dictionaries_count_and_scores_match_trying_every_passage(corpus, labelled):
+    chance = random.Random(5)
+    texts = {
+        n: f"{prose(chance, 60)} kind regards" if n % 4 else insulting(chance) for n in range(200)
+    }
+    docs = corpus([*texts.items(), (200, f"{INSULTS[0]}, kind regards")])
+    model = fit_toxicity(docs, labelled((n, int(n % 4 == 0)) for n in texts))
+    toxic, ordinary = model.dictionaries.toxic, model.dictionaries.ordinary
+    assert any(word[:5].encode() in toxic for word in INSULTS) and b"regar" in ordinary
+    found = scores(docs, model)
+    assert found[200] < scores(docs, replace(model, dictionaries=Dictionaries(toxic)))[200]
+
+    for n in range(8):
+        data = f" {texts[n]} ".encode()
+        windows = [data[at : at + 60] + bytes(32) for at in range(0, len(data) - 12, 48)]
+        unaided, *aided = ([len(_compressor(d)(w)) for w in windows] for d in (b"", toxic, ordinary))
+        gains = np.subtract(unaided, aided)
+        logits = sum(table[own + len(table) // 2] for table, own in zip(model.gain_logits, gains))
+        best = max(0, *(logits[a:b].sum() for a, b in combinations(range(len(logits) + 1), 2)))
+        excess = best - np.log(len(logits) + 1) - model.threshold
+        assert found[n] == pytest.approx(1 / (1 + np.exp(-excess)))
+
+
 @pytest.mark.parametrize(
     ("fit", "labels", "answer"),
     [
