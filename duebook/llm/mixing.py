@@ -11,6 +11,7 @@ sources. Tasks replay the steps to get the current rates, and no step rewrites t
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -22,7 +23,9 @@ from pyspark.sql import functions as F
 from duebook.llm.domains import DomainModel
 from duebook.plans.lineage import Keep, materialize, scratch_tables
 
-_MAX_STEPS = 100
+log = logging.getLogger(__name__)
+
+MAX_STEPS = 100
 # With domains and sources the curvature is at most 2, so any step below 1 descends.
 _STEP_SIZE = 2 / 3
 # The descent stops when no total would move its members' rates by more than this share.
@@ -37,17 +40,22 @@ class Targets:
     `domains` and `sources` map names to weights, and what they leave out gets none. Where one is
     not given, the present shares are raised to the power `flattening`: 0 makes them equal and 1
     keeps them. Every source has a target of its own, and null counts as one more source.
+
+    A `token_share` of None asks for the largest mix that the corpus can supply: the sources, and
+    likewise the domains, may then fall short of their targets by `shortfall` of the mix in all.
+    Without that allowance, one tiny source would decide how much of all others is kept.
     """
 
     domains: Mapping[str, float] | None = None
     sources: Mapping[str, float] | None = None
     flattening: float = 0.5
-    token_share: float = 1.0
+    token_share: float | None = 1.0
     max_rate: float = 4.0
+    shortfall: float = 0.02
 
     def __post_init__(self) -> None:
         weights = [*(self.domains or {}).values(), *(self.sources or {}).values()]
-        if min([self.token_share, self.max_rate, *weights]) < 0:
+        if min([self.token_share or 0, self.max_rate, self.shortfall, *weights]) < 0:
             raise ValueError("Weights, shares and rates cannot be negative.")
 
 
@@ -68,15 +76,17 @@ class Mix:
 
     `rates` has one row for each input row: `doc_id`, `text_hash`, `source`, `n_tokens`,
     `posteriors` (a map by domain), `rate`, and `copies`, which is the rate rounded up or down at
-    random. `total_table` has the fields of `Total`, for every domain and source.
+    random. `total_table` has the fields of `Total`, for every domain and source. `converged` is
+    false if the rates were still moving when the steps ran out.
     """
 
     rates: DataFrame
     total_table: DataFrame
+    converged: bool
 
     @property
     def totals(self) -> list[Total]:
-        """All of `total_table`, fetched in order of kind and name."""
+        """All of `total_table`, fetched in order of kind and name. Only for few sources."""
         return [Total(*row) for row in self.total_table.orderBy("kind", "name").collect()]
 
     def sample(self, docs: DataFrame) -> DataFrame:
@@ -132,8 +142,8 @@ def _shares(
     return wanted / (wanted.sum() or 1)
 
 
-def _source_targets(sizes: DataFrame, targets: Targets, tokens: float) -> DataFrame:
-    """Each source's `name` and `available` tokens, with its part of `tokens` as its `target`."""
+def _source_targets(sizes: DataFrame, targets: Targets) -> DataFrame:
+    """Each source's `name` and `available` tokens, with its share of the mix as its `target`."""
     available = F.col("available")
     if targets.sources is None:
         weighted = sizes.withColumn("weight", available**targets.flattening)
@@ -143,31 +153,58 @@ def _source_targets(sizes: DataFrame, targets: Targets, tokens: float) -> DataFr
         weighted = sizes.join(weights, F.col("source").eqNullSafe(F.col("name")), "left")
     weight = F.coalesce(F.when(available > 0, F.col("weight")), F.lit(0.0))
     whole = weighted.agg(F.sum(weight)).first()[0] or 1
-    return weighted.select("name", available, (weight / whole * tokens).alias("target"))
+    return weighted.select("name", available, (weight / whole).alias("target"))
+
+
+def _largest_mix(groups: DataFrame, targets: Targets) -> float:
+    """The most tokens that groups can supply, given what is `available` and their `target` shares.
+
+    Each pass finds the groups that run short and solves for the size at which they lack just the
+    allowance. Fewer run short every time, so a few passes are exact.
+    """
+    supply, share = targets.max_rate * F.col("available"), F.col("target")
+    tokens = groups.agg(F.sum(supply)).first()[0] or 0.0
+    while True:
+        short = groups.where(share * tokens > supply)
+        supplied, asked = short.agg(F.sum(supply), F.sum(share)).first()
+        if (asked or 0) <= targets.shortfall:
+            return tokens
+        if (fitting := supplied / (asked - targets.shortfall)) >= tokens * (1 - 1e-9):
+            return tokens
+        tokens = fitting
 
 
 def _descend(
-    documents: DataFrame, domains: Sequence[str], targets: Targets, keep: Keep
-) -> tuple[DataFrame, DataFrame]:
-    """The documents with their fitted `rate`, and the totals of all domains and sources."""
-    n_domains, name = len(domains), F.col("source").alias("name")
+    documents: DataFrame, domains: Sequence[str], targets: Targets, max_steps: int, keep: Keep
+) -> tuple[DataFrame, DataFrame, bool]:
+    """The documents with their fitted `rate`, all totals, and whether the descent converged."""
+    spark, n_domains, name = documents.sparkSession, len(domains), F.col("source").alias("name")
     over_sources = _by_domain(lambda domain: F.col("by_domain")[domain], n_domains)
     sizes = keep(documents.groupBy(name).agg(*_token_totals(F.lit(1.0), n_domains)))
     available = np.array(sizes.agg(over_sources).first()[0])
-    tokens = float(targets.token_share * available.sum())
-    wanted = tokens * _shares(targets.domains, domains, available, targets.flattening)
-
-    start, steps = float(min(targets.token_share, targets.max_rate)), []
-    sources = _source_targets(sizes.withColumnRenamed("expected", "available"), targets, tokens)
+    shares = _shares(targets.domains, domains, available, targets.flattening)
+    sources = _source_targets(sizes.withColumnRenamed("expected", "available"), targets)
+    token_share, whole = targets.token_share, float(available.sum())
+    if token_share is None:
+        of_domains = spark.createDataFrame(pa.table({"available": available, "target": shares}))
+        largest = min(_largest_mix(groups, targets) for groups in (of_domains, sources))
+        token_share = largest / whole if whole else 1.0
+    wanted = token_share * whole * shares
+
+    start, steps, converged = float(min(token_share, targets.max_rate)), [], False
     sources = sources.withColumns(
-        {"expected": start * F.col("available"), "steps": F.array().cast("array<double>")}
+        {
+            "target": token_share * whole * F.col("target"),
+            "expected": start * F.col("available"),
+            "steps": F.array().cast("array<double>"),
+        }
     )
     expected, scale = start * available, available.clip(1e-9)
     own_expected, own_scale = F.col("expected"), F.greatest("available", F.lit(1e-9))
     own_steps = F.array_append("steps", _STEP_SIZE * (own_expected - F.col("target")) / own_scale)
     moving = F.count_if(F.abs(own_expected - F.col("before")) > _TOLERANCE * start * own_scale)
     sums = _token_totals(F.col("rate"), n_domains)
-    while len(steps) < _MAX_STEPS:
+    while not converged and len(steps) < max(max_steps, 1):
         steps.append(_STEP_SIZE * (expected - wanted) / scale)
         stepped = sources.select(
             "name", "available", "target", own_expected.alias("before"), own_steps.alias("steps")
@@ -178,13 +215,13 @@ def _descend(
         sources = keep(_with_sources(rated.groupBy("source").agg(*sums), stepped))
         by_domain, n_moving = sources.agg(over_sources, moving).first()
         before, expected = expected, np.array(by_domain)
-        if not n_moving and (np.abs(expected - before) <= _TOLERANCE * start * scale).all():
-            break
+        settled = np.abs(expected - before) <= _TOLERANCE * start * scale
+        converged = not n_moving and bool(settled.all())
 
     figures = {"name": domains, "available": available, "target": wanted, "expected": expected}
-    of_domains = documents.sparkSession.createDataFrame(pa.table(figures))
+    of_domains = spark.createDataFrame(pa.table(figures))
     totals = of_domains.select(F.lit("domain").alias("kind"), *figures)
-    return rated, totals.union(sources.select(F.lit("source"), *figures))
+    return rated, totals.union(sources.select(F.lit("source"), *figures)), converged
 
 
 def fit_mix(
@@ -193,12 +230,14 @@ def fit_mix(
     n_tokens: Column,
     targets: Targets = Targets(),
     seed: int = 0,
+    max_steps: int = MAX_STEPS,
 ) -> Mix:
     """Fit a rate for every row of `docs`, which has a `source`, given a column that counts tokens.
 
     Each squared error is divided by the tokens available, and the descent starts from one rate for
     all, so rates stay as even as the targets allow. Targets that cannot be met are approached, and
-    `totals` shows by how much. Weights of domains or sources without tokens go to the others.
+    `totals` shows by how much. Weights of domains or sources without tokens go to the others. A fit
+    that has not converged after `max_steps` logs a warning and says so in its result.
 
     A null text or count is no tokens; the row still gets a rate. Null ids are allowed. Repeated
     rows each count, and get the same rate and copies. An empty table gives no rates.
@@ -208,7 +247,9 @@ def fit_mix(
     with scratch_tables(docs.sparkSession) as keep:
         tokens = F.greatest(n_tokens.cast("long"), F.lit(0)).alias("n_tokens")
         documents = keep(docs.select(*_identity(), tokens, model.posteriors().alias("posteriors")))
-        rated, totals = _descend(documents, model.domains, targets, keep)
+        rated, totals, converged = _descend(documents, model.domains, targets, max_steps, keep)
+        if not converged:
+            log.warning("The mixing rates were still moving after %d steps.", max_steps)
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text_hash"), 11) / 2**53
         rates = rated.withColumns(
             {
@@ -216,4 +257,4 @@ def fit_mix(
                 "posteriors": F.map_from_arrays(F.lit(list(model.domains)), "posteriors"),
             }
         )
-        return Mix(materialize(rates), materialize(totals))
+        return Mix(materialize(rates), materialize(totals), converged)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,6 +102,40 @@ def test_a_target_out_of_reach_is_approached(docs, model):
     assert mix.rates.agg(F.max("copies")).first()[0] == 1
 
 
+@pytest.mark.parametrize(
+    ("sizes", "kept"),
+    [
+        ({"only": 50}, {"only": 50}),
+        ({"a": 40, "b": 40, None: 40}, {"a": 40, "b": 40, None: 40}),
+        ({"large": 900, "small": 100}, {"large": 0.75 * 100 / 0.23, "small": 100}),
+        ({"large": 3000, "tiny": 1}, {"large": 3000, "tiny": 1}),
+    ],
+)
+def test_the_largest_mix_leaves_out_only_what_the_targets_demand(corpus, labelled, sizes, kept):
+    sources = [name for name, size in sizes.items() for _ in range(size)]
+    docs = corpus(enumerate(sources)).withColumn("source", F.col("text"))
+    model = fit_domains(docs, labelled([], "string"))
+    mix = fit_mix(docs, model, F.lit(7), Targets(token_share=None, max_rate=1.0))
+    rates = by_key(mix.rates.groupBy("source").sum("rate"), "source", "sum(rate)")
+    assert mix.converged and rates == pytest.approx(kept, rel=0.02)
+    assert len(set(sizes.values())) > 1 or bag(mix.sample(docs)) == bag(docs)
+
+
+def test_rates_match_a_dense_descent_and_an_unfinished_fit_says_so(docs, model, caplog):
+    targets = Targets({"big": 1, "mid": 1, "low": 2}, {"hot": 1, "cold": 1}, max_rate=3.0)
+    mix = fit_mix(docs, model, F.length("text"), targets, max_steps=3)
+    assert not mix.converged and "still moving after 3 steps" in caplog.text
+
+    rows = mix.rates.collect()
+    shares = {"big": 0.25, "mid": 0.25, "low": 0.5, "hot": 0.5, "cold": 0.5, None: 0}
+    members = np.array([[{**r.posteriors, r.source: 1}.get(n, 0) for n in shares] for r in rows])
+    tokens, rates = np.array([row.n_tokens for row in rows]), np.ones(len(rows))
+    for _ in range(3):
+        excess = (rates * tokens) @ members - tokens.sum() * np.array(list(shares.values()))
+        rates = np.clip(rates - 2 / 3 * members @ (excess / (tokens @ members)), 0, 3)
+    assert [row.rate for row in rows] == pytest.approx(rates)
+
+
 def test_tables_without_labels_or_tokens(docs, labelled):
     model = fit_domains(docs, labelled([], "string"))
     assert model.domains == (UNKNOWN_DOMAIN,)
