@@ -79,7 +79,7 @@ def _assign(pieces: DataFrame, shape: BatchShape, seed: int) -> DataFrame:
 
         bucket = F.size(F.filter(long_array(limits), lambda limit: limit < length))
         shuffled = F.xxhash64(F.lit(seed), "doc_id", "piece")
-        order = ["bucket", shuffled, *pieces.columns]
+        order = ["bucket", shuffled, F.xxhash64(*pieces.columns)]
         queue, _ = numbered(filled.withColumn("bucket", bucket), order, "place", keep)
         place = F.col("place") - of_bucket(np.cumsum([0, *sizes]))
         packed = queue.withColumns(
@@ -110,28 +110,35 @@ def plan_batches(
     return _assign(pieces, shape, seed)
 
 
+def packed_pieces(
+    docs: DataFrame, token_ids: Column, shape: BatchShape = BatchShape(), seed: int = 0
+) -> DataFrame:
+    """The rows of `plan_batches` with each piece's own `input_ids`, given a column of token ids."""
+    encoded = docs.select("doc_id", token_ids.alias("ids"))
+    counted = encoded.withColumn("n_tokens", F.greatest(F.array_size("ids"), F.lit(0)).cast("long"))
+    own_ids = F.slice("ids", F.col("token_start").cast("int") + 1, F.col("n_tokens").cast("int"))
+    pieces = _pieces(counted, shape.max_length).select(
+        "doc_id", "piece", "token_start", "n_tokens", own_ids.alias("input_ids")
+    )
+    return _assign(pieces, shape, seed)
+
+
 def padded_batches(
     docs: DataFrame, token_ids: Column, pad_id: int, shape: BatchShape = BatchShape(), seed: int = 0
 ) -> DataFrame:
-    """The batches of `plan_batches` themselves, given a column of each row's token ids.
+    """The batches of `packed_pieces` themselves.
 
     Returns `batch_id`, `padded_length`, and arrays by slot: `doc_ids`, `token_starts`, `lengths`
     and `input_ids`, the pieces filled up with `pad_id`.
     """
-    encoded = docs.select("doc_id", token_ids.alias("ids"))
-    counted = encoded.withColumn("n_tokens", F.greatest(F.array_size("ids"), F.lit(0)).cast("long"))
-    own_ids = F.slice("ids", F.col("token_start").cast("int") + 1, F.col("n_tokens").cast("int"))
-    pieces = _pieces(counted, shape.max_length).select(
-        "doc_id", "piece", "token_start", "n_tokens", own_ids.alias("ids")
-    )
     padding = F.array_repeat(
         F.lit(pad_id), (F.col("padded_length") - F.col("n_tokens")).cast("int")
     )
     row = F.struct(
-        "slot", "doc_id", "token_start", "n_tokens", F.concat("ids", padding).alias("ids")
+        "slot", "doc_id", "token_start", "n_tokens", F.concat("input_ids", padding).alias("ids")
     )
     return (
-        _assign(pieces, shape, seed)
+        packed_pieces(docs, token_ids, shape, seed)
         .where(F.col("batch_id").isNotNull())
         .groupBy("batch_id", "padded_length")
         .agg(F.sort_array(F.collect_list(row)).alias("rows"))

@@ -87,6 +87,7 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in pii.SEED_KINDS),
         F.sha2(spelled(of_kind(*pii.SEED_KINDS)), 256).alias("base_sha256"),
         spelled(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 
@@ -115,7 +116,10 @@ def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's rate and copies in a mix that flattens languages and sources."""
+    """Every document's rate and copies in a mix that flattens languages and sources.
+
+    `domain` is the likeliest language, and the first by name of equally likely ones.
+    """
     docs = read_table(spark, sf_dir, "documents")
     shares = F.map_values("posteriors")
     likeliest = F.array_position(shares, F.array_max(shares)).cast("int")

@@ -38,6 +38,8 @@ class Tokenizer:
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
+        if not path and "TOKENIZER_DIR" not in os.environ:
+            raise ValueError(f"Give a path, or set TOKENIZER_DIR to where {DEFAULT_VOCABULARY} is.")
         file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
         entries = map(bytes.split, file.read_bytes().splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}

@@ -45,6 +45,20 @@ def test_held_out_accuracy(spark, sample_dir, texts, query, label, folds, fold,
     assert sum(right) / len(right) >= accuracy
 
 
+@pytest.mark.parametrize(
+    ("query", "label", "folds", "fold"),
+    [(queries.quality_scores, "quality", 3, 1), (queries.toxicity_scores, "toxic", 5, 0)],
+)
+def test_held_out_labels_never_reach_a_score(spark, sample_dir, tmp_path, query, label, folds, fold):
+    labels = pq.read_table(f"{sample_dir}/labels.parquet")
+    rows = labels.to_pylist()
+    for row in rows:
+        row[label] ^= zlib.crc32(str(row["doc_id"]).encode()) % folds == fold
+    pq.write_table(pa.Table.from_pylist(rows, labels.schema), tmp_path / "labels.parquet")
+    pq.write_table(pq.read_table(f"{sample_dir}/documents.parquet"), tmp_path / "documents.parquet")
+    assert bag(query(spark, str(tmp_path))) == bag(query(spark, sample_dir))
+
+
 def test_near_duplicate_groups(spark, sample_dir, texts):
     groups = queries.near_duplicate_groups(spark, sample_dir)
     assert by_key(groups, *groups.columns) == brute_force.jaccard_groups(texts)
@@ -61,12 +75,13 @@ def test_personal_data(spark, sample_dir, texts):
     report = queries.personal_data(spark, sample_dir)
     found = by_key(report, *report.columns)
     assert found.keys() == texts.keys()
-    for doc_id, (*counts, digest, spans) in found.items():
+    for doc_id, (*counts, digest, spans, n_spans) in found.items():
         seeds = brute_force.seed_spans(texts[doc_id])
         kinds, spelled = Counter(kind for kind, *_ in seeds), ["%s:%d:%d" % span for span in seeds]
         assert counts == [kinds[kind] for kind in brute_force.PERSONAL_DATA]
         assert digest == hashlib.sha256(",".join(spelled).encode()).hexdigest()
         assert set(spelled) <= set(spans.split(","))
+        assert n_spans == spans.count(":") // 2
 
 
 def test_license_report(spark, sample_dir, texts):
@@ -99,6 +114,13 @@ def test_mixing_rates_favour_the_small_languages(spark, sample_dir):
     assert after == pytest.approx({name: scale * n**0.5 for name, n in before.items()}, rel=0.02)
 
 
+def test_the_batch_plan_holds_every_token_once(spark, sample_dir, texts):
+    plan, encode = queries.batch_plan(spark, sample_dir), Tokenizer(spark).encoding.encode_ordinary
+    counts = bag(plan.groupBy("doc_id").sum("n_tokens"))
+    assert counts == bag((doc_id, len(encode(text))) for doc_id, text in texts.items())
+    assert set(bag(plan.dropna(), "batch_id", "slot").values()) == {1}
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir, texts, out):
     plan = corpus_pipeline.run(spark, sample_dir, out)
     tables = [pq.read_table(f"{out}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
@@ -116,6 +138,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir, texts, out)
     encode = Tokenizer(spark).encoding.encode_ordinary
     packed = plan.groupBy("doc_id").sum("n_tokens")
     assert bag(packed) == bag((doc_id, len(encode(text))) for doc_id, text in mixed.items())
+    for piece in plan.collect():
+        assert piece.input_ids == encode(mixed[piece.doc_id])[piece.token_start :][: piece.n_tokens]
 
 
 @pytest.mark.parametrize("count", [0, 60])
@@ -124,6 +148,8 @@ def test_the_pipeline_takes_odd_rows_and_empty_tables(spark, sample_dir, tmp_pat
     rows = [row for row in documents.to_pylist() if row["text"].count("\n") < 2][:count]
     for row, name in zip(rows, documents.column_names * 3):
         row[name] = None
+    for row in rows[-1:]:
+        row["text"] = "\n".join(f"{row['text'][:40]} {n}." for n in range(20_000))
     odd = pa.Table.from_pylist(rows + rows[:20], documents.schema)
     for name in ("row", "lines_removed", "rate"):
         odd = odd.append_column(name, odd["source"])
