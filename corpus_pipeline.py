@@ -1,7 +1,8 @@
 """From raw documents to training batches: filter, deduplicate, mix and pack.
 
 Each stage takes the session, the documents that the stage before kept, and the folder of the corpus
-tables. All but the last return the columns that they were given.
+tables. All but the last return the columns that they were given. Every stage reads whole texts of
+any length, takes a null text for an empty one, and turns an empty table into an empty table.
 
     spark-submit corpus_pipeline.py <tables folder> <output folder>
 """
@@ -20,18 +21,25 @@ from duebook.llm.tokens import Tokenizer
 from duebook.plans.lineage import work_folder
 from duebook.session import get_session, prepare
 
-# Copies have just been removed, so the mix only leaves documents out and repeats none.
-MIX = mixing.Targets(token_share=0.5, max_rate=1.0)
+# Copies have just been removed, so the mix only leaves documents out and repeats none. It is as
+# large as its targets allow.
+MIX = mixing.Targets(token_share=None, max_rate=1.0)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality classifier accepts. Without labels, it accepts them all."""
+    """The documents that the quality classifier accepts. Without labels, it accepts them all.
+
+    A text alone decides, so null ids do not matter and repeated rows stay or go together.
+    """
     model = fit_quality(docs, read_labels(spark, sf_dir, "quality"))
     return docs.where(model.score() >= 0.5)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out later copies of runs of lines, and drop the documents that this leaves blank."""
+    """Cut out later copies of runs of lines, and drop the documents that this leaves blank.
+
+    The copy in the document with the lowest id stays. A text that was blank before is kept.
+    """
     prepare(spark)
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
     text, untouched = F.col("text"), F.col("lines_removed") == 0
@@ -45,19 +53,28 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the lowest id of each group of near duplicates."""
+    """The document with the lowest id of each group of near duplicates.
+
+    Texts are compared as the stage before left them. One without words is in no group.
+    """
     prepare(spark)
     return jaccard.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample in which large sources and languages weigh less, and small ones more."""
+    """A sample in which large sources and languages weigh less, and small ones more.
+
+    A corpus that is on target already comes out whole. A null source counts as one more source.
+    """
     return language_mix(docs, sf_dir, MIX).sample(docs)
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The bucket, batch and slot of every piece of every document."""
-    return packing.plan_batches(docs, Tokenizer(prepare(spark)).count())
+    """The token ids, bucket, batch and slot of every piece of every row, whatever its id.
+
+    A row without tokens gets one empty piece, which is in no batch.
+    """
+    return packing.packed_pieces(docs, Tokenizer(prepare(spark)).ids())
 
 
 STAGES = [
