@@ -4,7 +4,7 @@ The 64 bits are cut into blocks. Fingerprints within radius r agree on all block
 table for each choice of those blocks finds every pair (Manku, Jain and Das Sarma, 2007). Keying a
 table by its chosen blocks is the same as permuting them to the front and matching that prefix.
 
-A wide radius leaves short keys and large buckets, so buckets are compared in tiles of bounded size.
+More fingerprints get more tables with longer keys, and buckets are compared in bounded tiles.
 Texts from one template crowd into one bucket. Where it saves comparisons, the same argument is then
 applied to the bits that still vary in it, again and again.
 """
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.frames import ceiling, long_array, shard
-from duebook.llm.words import distinct_terms, map_texts, ngrams, split_words
+from duebook.llm.words import Terms, distinct_terms, map_texts, ngrams, split_words
 from duebook.plans.joins import join_summary
 from duebook.plans.keyed import union_all
 from duebook.plans.lineage import Keep, materialize, scratch_tables, spread
@@ -31,8 +31,8 @@ from duebook.plans.tasks import ship_with_tasks
 ship_with_tasks(__name__)
 
 BITS = 64
-# Texts at 80% Jaccard similarity of five-word shingles lie 7 to 10 bits apart, give or take 3.
-RADIUS = 12
+# Texts at 80% Jaccard similarity of five-word shingles lie 3 to 4 bits apart, give or take 2.
+RADIUS = 7
 # A bucket of a table is held in cells of about this many fingerprints.
 CELL_FINGERPRINTS = 16_384
 # A bucket of more cells than this is crowded, and gets tables of its own.
@@ -44,30 +44,31 @@ _COMPARISONS_AT_ONCE = 1 << 16
 
 _Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
-# The vote of a term by its number of words. Single words count least, as all texts share them.
-_TERM_WEIGHTS = {1: 4, 2: 8, 3: 16}
+# A word's vote is its length, up to this. Short words are the common ones that all texts share.
+_FULL_VOTE = 6
 
 
 def _fingerprints(texts: pa.Array) -> pa.Array:
-    words = split_words(texts).hashed(pc.utf8_lower)
+    words = split_words(texts)
+    lengths = pc.utf8_length(words.spellings).to_numpy().clip(max=_FULL_VOTE).astype(np.uint64)
+    # The vote rides in the lowest bits while repeats are dropped, and the hash is mixed again.
+    weighted = words.hashed(pc.utf8_lower).hashes << 3 | lengths[words.codes]
+    terms, _ = distinct_terms(Terms(weighted, words.rows), len(texts))
+    weights, hashes = (terms.hashes & 7).astype(float), ngrams(terms, 1).hashes
     signs = 2.0 * (np.arange(256)[:, None] >> np.arange(8) & 1) - 1
     votes = np.zeros((len(texts), BITS // 8, 8))
-    for width, weight in _TERM_WEIGHTS.items():
-        terms, counts = distinct_terms(ngrams(words, width), len(texts))
-        # Whole weights add up exactly, so a fingerprint never depends on the batch around it.
-        weights = np.rint(weight * (1 + np.log(counts)))
-        first_slots = 256 * terms.rows
-        for place, values in enumerate(terms.hashes.astype("<u8").view(np.uint8).reshape(-1, 8).T):
-            tally = np.bincount(first_slots + values, weights, 256 * len(texts))
-            votes[:, place] += tally.reshape(len(texts), 256) @ signs
+    for place, values in enumerate(hashes.astype("<u8").view(np.uint8).reshape(-1, 8).T):
+        tally = np.bincount(256 * terms.rows + values, weights, 256 * len(texts))
+        votes[:, place] = tally.reshape(len(texts), 256) @ signs
     return pa.array(np.packbits(votes > 0, bitorder="little").view("<i8"))
 
 
 def simhash(text: Column | str = "text") -> Column:
     """The 64-bit fingerprint of each whole text, as a long. A null or blank text gives 0.
 
-    Each distinct run of one to three lower-cased words votes for the bits of its hash and against
-    the others, with a weight that grows with the logarithm of its count.
+    Each distinct lower-cased word votes for the bits of its hash and against the others. Its length
+    stands for its rarity, so that a fingerprint depends on nothing but its own text. One changed
+    word changes one vote, which keeps near copies within a narrow radius; word order plays no part.
     """
     return map_texts(_fingerprints, text, "long")
 
@@ -145,16 +146,23 @@ def _subtables(crowded: DataFrame, radius: int) -> DataFrame:
 def _table_entries(
     classes: DataFrame, masks: list[int], radius: int, cell_size: int, keep: Keep
 ) -> DataFrame:
-    """Each class once for every bucket that it shares with others. No bucket is crowded."""
+    """Each class once for every bucket that it shares with others.
+
+    A crowded bucket gives way to its subtables if they halve its comparisons. They do not where its
+    fingerprints are nearly all neighbours.
+    """
     keys = F.array(*(F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long")) for mask in masks))
     entries = classes.select("*", F.posexplode(keys).alias("table", "key"))
     entries = keep(_with_counts(entries, ["table", "key"])).withColumn("passed", long_array([]))
-    # A smaller bucket may vary in so few bits that its tables would take more comparisons than it.
-    worth_splitting = min((radius + 1) ** (radius + 1), 2**62)
-    is_crowded = F.col("count") > max(_CELLS_PER_BUCKET * cell_size, worth_splitting)
+    is_crowded = F.col("count") > _CELLS_PER_BUCKET * cell_size
     settled = [entries.where(~is_crowded)]
     while not (crowded := entries.where(is_crowded)).isEmpty():
-        entries = keep(_with_counts(_subtables(crowded, radius), _BUCKET))
+        crowded = crowded.withColumn("parent", F.struct(*_BUCKET, "count"))
+        split = keep(_with_counts(_subtables(crowded, radius), _BUCKET))
+        work = F.sum(F.col("count") / F.col("parent.count") ** 2).alias("work")
+        futile = keep(split.groupBy("parent").agg(work).where("work > 0.5"))
+        entries = split.join(futile, "parent", "left_anti").drop("parent")
+        settled.append(crowded.join(futile, "parent", "left_semi").drop("parent"))
         settled.append(entries.where(~is_crowded))
     return union_all(settled)
 
