@@ -188,7 +188,7 @@ def format_chats(
     A span has the `start` and exclusive `end` of one learned turn, in code points from the start
     of its piece. An empty text has an empty span. The pieces of a conversation only need to be
     joined end to end. Any role is rendered, and texts are taken whole at any length. See
-    `conversations.in_pieces` for order, ties, nulls and extra columns. An empty table gives no rows.
+    `conversations.in_pieces` for order, ties, nulls and extra columns. No turns give no rows.
     """
     pieces = in_pieces(turns, piece_turns)
 

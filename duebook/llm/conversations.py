@@ -7,7 +7,7 @@ a single piece, which is then `whole`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.llm.frames import numbered, quotient
@@ -51,3 +51,14 @@ def in_pieces(turns: DataFrame, piece_turns: int) -> DataFrame:
         return pieces
     parts = _cut(rows.join(long_ids, "conv_id", "left_semi"), piece_turns)
     return pieces.unionByName(parts.withColumn("whole", F.lit(False)))
+
+
+def as_turns(pieces: DataFrame) -> DataFrame:
+    """The turns of pieces, such as repaired ones, as a table. Each conversation counts from 0."""
+    earlier = Window.partitionBy("conv_id").orderBy("piece")
+    sizes = pieces.where("NOT whole").select("conv_id", "piece", F.size("turns").alias("size"))
+    starts = sizes.withColumn("start", F.sum("size").over(earlier) - F.col("size"))
+    turns = pieces.join(materialize(starts), ["conv_id", "piece"], "left")
+    return turns.select("conv_id", "start", F.posexplode("turns")).selectExpr(
+        "conv_id", "coalesce(start, 0) + pos AS turn", "col.role", "col.text"
+    )

@@ -137,7 +137,8 @@ TEMPLATES = (
 
 # Words that begin a further condition or name another license. No notice may gain one.
 RESTRICTIONS = (
-    "nc nd sa no non not noncommercial noderivatives noderivs share sharealike lesser library affero"
+    "nc nd sa no non not noncommercial noderivatives noderivs share sharealike"
+    " lesser library affero"
 ).split()
 
 # Phrases that name a family of licenses wherever they stand, and the family's label.

@@ -40,7 +40,8 @@ def chats(spark) -> Callable[[Iterable], DataFrame]:
     """Builds turns from (conv_id, turn, role, text), with extra columns that must not matter."""
 
     def build(rows: Iterable[tuple]) -> DataFrame:
-        turns = spark.createDataFrame(list(rows), "conv_id long, turn long, role string, text string")
+        schema = "conv_id long, turn long, role string, text string"
+        turns = spark.createDataFrame(list(rows), schema)
         extras = (*CLASHING, "whole", "turns", "count", "start", "cost", "formatted")
         return turns.select("*", *(F.lit("extra").alias(name) for name in extras))
 

@@ -82,7 +82,8 @@ def formatted(turns: list[tuple], template) -> tuple[str, list[tuple[int, int]]]
     guarded = (*template.controls, *(c[0] + template.escape for c in template.controls))
 
     def escaped(text: str) -> str:
-        return "".join(c + template.escape * text.startswith(guarded, n) for n, c in enumerate(text))
+        escapes = (template.escape * text.startswith(guarded, n) for n in range(len(text)))
+        return "".join(map(str.__add__, text, escapes))
 
     out, spans = "", []
     for _, role, text in turns:

@@ -67,7 +67,8 @@ def test_turns_and_masked_texts_read_back_exactly(chats, template, piece_turns):
         found.setdefault(conv_id, []).extend(map(tuple, said))
         learned.setdefault(conv_id, []).extend(masked)
 
-    given_turns, ending = plain_chats.conversations(rows), template.turn_end * template.learn_turn_end
+    given_turns = plain_chats.conversations(rows)
+    ending = template.turn_end * template.learn_turn_end
     assert found == {n: [turn[1:] for turn in one] for n, one in given_turns.items()}
     assert learned == {
         n: [text + ending for _, role, text in one if role in template.learned_roles]

@@ -111,7 +111,8 @@ def test_both_dictionaries_count_and_scores_match_trying_every_passage(corpus, l
     for n in range(8):
         data = f" {texts[n]} ".encode()
         windows = [data[at : at + 60] + bytes(32) for at in range(0, len(data) - 12, 48)]
-        unaided, *aided = ([len(_compressor(d)(w)) for w in windows] for d in (b"", toxic, ordinary))
+        compressors = map(_compressor, (b"", toxic, ordinary))
+        unaided, *aided = ([len(compress(w)) for w in windows] for compress in compressors)
         gains = np.subtract(unaided, aided)
         logits = sum(table[own + len(table) // 2] for table, own in zip(model.gain_logits, gains))
         best = max(0, *(logits[a:b].sum() for a, b in combinations(range(len(logits) + 1), 2)))

@@ -8,9 +8,10 @@ from itertools import product
 import pytest
 
 from duebook.llm.conversation_repair import repair_conversations
+from duebook.llm.conversations import as_turns
 from duebook.llm.edit_search import AFTER_SYSTEM, AFTER_USER, START, EditSearch
 from tests.llm import plain_chats
-from tests.support import frozen
+from tests.support import bag, frozen
 
 COLUMNS = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit", "turns")
 
@@ -70,5 +71,13 @@ def test_a_conversation_with_most_rows_is_split_and_long_texts_stay_whole(chats)
     assert pieces.where("conv_id = 1 AND NOT whole").count() == 32
 
 
+def test_repaired_pieces_become_a_table_of_turns_again(chats):
+    chance = random.Random(4)
+    rows = [row for n in range(20) for row in random_turns(chance, n, n)]
+    assert bag(as_turns(repair_conversations(chats(rows), 8))) == bag(
+        (n, turn, *said) for n, own in expected(rows).items() for turn, said in enumerate(own[-1])
+    )
+
+
 def test_an_empty_table_gives_no_rows(chats):
     assert repair_conversations(chats([])).collect() == []

@@ -47,7 +47,7 @@ def mine(spark):
     ("spread", "noise", "anchors", "candidates"),
     [(100, 3, 4096, 4096), (1, 1, 7, 9), (2**29, 2**20, 20, 60)],
 )
-def test_matches_every_pair_with_ties_and_large_components(mine, spread, noise, anchors, candidates):
+def test_matches_every_pair_with_ties_and_large_values(mine, spread, noise, anchors, candidates):
     rows = clustered(random.Random(spread), 150, spread, noise)
     rows += [(n, n % 2, rows[0][2]) for n in range(200, 270)]
     rows += [(300, 0, [0] * 6), (305, 1, []), (310, 9, [1] * 6), (315, 2, [-spread])]

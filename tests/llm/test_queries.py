@@ -49,7 +49,7 @@ def test_held_out_accuracy(spark, sample_dir, texts, query, label, folds, fold,
     ("query", "label", "folds", "fold"),
     [(queries.quality_scores, "quality", 3, 1), (queries.toxicity_scores, "toxic", 5, 0)],
 )
-def test_held_out_labels_never_reach_a_score(spark, sample_dir, tmp_path, query, label, folds, fold):
+def test_held_out_labels_reach_no_score(spark, sample_dir, tmp_path, query, label, folds, fold):
     labels = pq.read_table(f"{sample_dir}/labels.parquet")
     rows = labels.to_pylist()
     for row in rows:
