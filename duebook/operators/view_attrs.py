@@ -10,7 +10,8 @@ An inheriting view's `<attribute name="attrs">` likewise becomes one `<attribute
 Comments, CDATA and all other text stay as they are. A condition whose meaning an expression cannot
 keep, such as one on a hierarchy, stays too and is counted as failed.
 
-The conditions are Python literals, so the views that mention `attrs`, and only those, go to Python.
+Spark cuts the conditions out of the markup and puts their replacements back. They are Python
+literals, so each distinct one goes to Python, once, however many views and databases share it.
 """
 
 from __future__ import annotations
@@ -18,17 +19,17 @@ from __future__ import annotations
 import ast
 import html
 import re
-from collections import Counter
 from xml.sax.saxutils import escape, quoteattr
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions import json_text as J
 from duebook.functions.xml import CDATA, COMMENT, OPAQUE
 from duebook.operators.records import RECORD_KEY, field, text_field, with_fields, without_copies
-from duebook.plans.lineage import evaluate_once
+from duebook.plans.joins import join_summary
+from duebook.plans.lineage import evaluate_once, materialize
 from duebook.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -51,17 +52,17 @@ PATTERN_OPERATORS = ("like", "ilike", "not like", "not ilike", "=like", "=ilike"
 _QUOTED = r"""(?:"[^"]*"|'[^']*')"""
 _ATTRIBUTE = rf"\s+[\w:.-]+\s*=\s*{_QUOTED}"
 _NAMED_ATTRS = r"""\s+name\s*=\s*(?:"attrs"|'attrs')"""
-_CONDITIONS = re.compile(
-    rf"{OPAQUE}"
-    rf"|<attribute{_NAMED_ATTRS}\s*>(?P<content>(?:[^<]++|{CDATA}|{COMMENT})*+)</attribute\s*>"
-    rf"|(?P<tag><[\w:.-]+(?:{_ATTRIBUTE})*?\s+attrs\s*=\s*{_QUOTED}(?:{_ATTRIBUTE})*+(?=\s*/?>))"
-    rf"|(?P<broken><[\w:.-]+(?:{_ATTRIBUTE})*?\s+attrs\s*="
-    rf"|<attribute(?:{_ATTRIBUTE})*?{_NAMED_ATTRS})"
+_ELEMENT = rf"<attribute{_NAMED_ATTRS}\s*>((?:[^<]++|{CDATA}|{COMMENT})*+)</attribute\s*>"
+_ELEMENT_START = rf"<attribute(?:{_ATTRIBUTE})*?{_NAMED_ATTRS}"
+_TAG_START = rf"<[\w:.-]+(?:{_ATTRIBUTE})*?\s+attrs\s*="
+# Plain markup, and then the whole element or start tag that holds conditions, the beginning of a
+# broken one, or the end of the text.
+_STRETCH = (
+    rf"(?U)((?:[^<]++|{OPAQUE}|(?!{_TAG_START}|{_ELEMENT_START})<)*+)"
+    rf"({_ELEMENT}|{_TAG_START}(?:\s*{_QUOTED}(?:{_ATTRIBUTE})*+(?=\s*/?>))?|{_ELEMENT_START}|\z)"
 )
 _NOT_UNDERSTOOD = (SyntaxError, ValueError, AttributeError, KeyError, StopIteration, RecursionError)
 
-_CONVERSIONS = "array<struct<markup: string, converted: int, failed: int>>"
-
 
 def _pattern_test(name: str, operator: str, pattern: str) -> str:
     """A pattern test in plain text operations. Only the wildcard '%' can be said that way."""
@@ -160,26 +161,45 @@ def _convert_element(content: str) -> str | None:
     return "".join(elements) or None
 
 
-def convert_markup(markup: str) -> tuple[str, int, int]:
-    """The markup after conversion, and how many `attrs` were converted and how many failed."""
-    outcomes = Counter()
-
-    def convert(found: re.Match) -> str:
-        if found.lastgroup is None:
-            return found[0]
-        new = convert_tag(found["tag"]) if found["tag"] else _convert_element(
-            found["content"] or ""
-        )
-        outcomes[new is not None] += 1
-        return new or found[0]
+def _replacements(conditions: pa.Array, contents: pa.Array) -> pa.Array:
+    pairs = zip(conditions.to_pylist(), contents.to_pylist())
+    replaced = (_convert_element(inner) if inner else convert_tag(tag) for tag, inner in pairs)
+    return pa.array(replaced, pa.string())
 
-    return _CONDITIONS.sub(convert, markup), outcomes[True], outcomes[False]
 
+def _converted_texts(views: DataFrame) -> DataFrame:
+    """For each `digest`, the `results` of its `texts`: new markup and counts, locale by locale."""
+    text, condition, replacement = map(F.col, ("text", "condition", "replacement"))
+    cut = (F.regexp_extract_all(text, F.lit(_STRETCH), group) for group in (1, 2))
+    stretches = materialize(
+        views.select("digest", F.posexplode("texts").alias("locale", "text"))
+        .fillna("", "text")
+        .distinct()
+        .select("digest", "locale", F.posexplode(F.arrays_zip(*cut)))
+        .select("digest", "locale", "pos", "col.*")
+        .toDF("digest", "locale", "place", "plain", "condition")
+    )
+    content = F.regexp_extract(condition, rf"(?U)\A{_ELEMENT}", 1)
+    conditions = stretches.select(condition).where(condition != "").distinct()
+    replacements = conditions.withColumn(
+        "replacement", F.arrow_udf(_replacements, "string")(condition, content)
+    )
 
-def _convert_all(views: pa.Array) -> pa.Array:
-    results = [[convert_markup(markup or "") for markup in view] for view in views.to_pylist()]
-    parts = {"markup": pa.string(), "converted": pa.int32(), "failed": pa.int32()}
-    return pa.array(results, pa.list_(pa.struct(parts)))
+    def in_order(position: str, value: Column) -> Column:
+        return F.sort_array(F.collect_list(F.struct(position, value.alias("value"))))["value"]
+
+    result = F.struct(
+        F.array_join(in_order("place", F.concat("plain", F.coalesce(replacement, condition))), ""),
+        F.count(replacement),
+        F.count_if(replacement.isNull() & (condition != "")),
+    ).cast("struct<markup: string, converted: int, failed: int>")
+    return (
+        join_summary(stretches, replacements, "condition", "left")
+        .groupBy("digest", "locale")
+        .agg(result.alias("result"))
+        .groupBy("digest")
+        .agg(in_order("locale", F.col("result")).alias("results"))
+    )
 
 
 def convert_attrs(views: DataFrame, column: str = "arch_db") -> DataFrame:
@@ -195,8 +215,9 @@ def convert_attrs(views: DataFrame, column: str = "arch_db") -> DataFrame:
     texts = F.coalesce(locales, F.array(F.when(~is_cut_off, markup)))
     split = evaluate_once(
         views.where(affected), by_locale=F.when(J.is_object(markup), J.members(markup))
-    )
-    results = split.withColumn("results", F.arrow_udf(_convert_all, _CONVERSIONS)(texts))
+    ).withColumn("digest", F.unhex(F.sha2(markup, 256)))
+    distinct = _converted_texts(split.withColumn("texts", texts))
+    results = join_summary(split, distinct, "digest")
 
     converted, failed = (
         F.aggregate(f"results.{name}", F.lit(0), lambda total, count: total + count)

@@ -10,9 +10,10 @@ from xml.sax.saxutils import quoteattr
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from duebook.jobs.upgrade import convert_views
-from duebook.operators.view_attrs import convert_markup, convert_tag
+from duebook.operators.view_attrs import convert_attrs, convert_tag
 from duebook.queries import sql_statement
 from duebook.queries.upgrade import addon_view_attrs_convert, view_attrs_convert
 from tests.support import record, run_sql, stored_rows
@@ -92,7 +93,16 @@ def test_patterns_keep_their_wildcards(comparison, pattern, value):
     assert eval(expression, {"x": value or False}) == (bool(matches) != ("not" in comparison))
 
 
-def test_an_inheriting_view_gets_one_element_for_each_condition():
+@pytest.fixture
+def convert_markup(spark):
+    def convert(markup):
+        views = spark.range(0, 1, 1, 1).select(F.lit(markup).alias("arch_db"))
+        return tuple(convert_attrs(views).first())
+
+    return convert
+
+
+def test_an_inheriting_view_gets_one_element_for_each_condition(convert_markup):
     conditions = "\n {'readonly': [('n', '&lt;', 1)], <![CDATA['required': [('n', 'in', 'a&b')]]]>}"
     expected = (
         '<attribute name="readonly">n &lt; 1</attribute>'
@@ -111,7 +121,7 @@ def test_an_inheriting_view_gets_one_element_for_each_condition():
         ("""<attribute name="attrs">{'a': 1}</attr<b attrs="{'a': [(""", 2),
     ],
 )
-def test_everything_else_stays_and_real_conditions_count_as_failed(markup, failed):
+def test_everything_else_stays_and_real_conditions_count_as_failed(convert_markup, markup, failed):
     assert convert_markup(markup) == (markup, 0, failed)
 
 
