@@ -41,50 +41,33 @@ _PLAIN_MEMBER = (
     rf'\G\s*+[{{,]\s*+"([^"\\]*+)"\s*+:\s*+({STRING}|[-+.\w]++|{_SHALLOW})\s*+(\}}?)\s*+'
 )
 
-# Joins the pieces between the commas that lie outside all brackets.
-_REJOINED = """
-pieces -> aggregate(
-    transform(pieces, piece -> decode(right(piece, 1), ',', 0, '[', 1, '{', 1, -1)),
-    named_struct('seen', 0, 'depth', 0, 'cuts', array(0)),
-    (at, step) -> struct(
-        at.seen + 1,
-        at.depth + step,
-        if(step = 0 AND at.depth = 0, array_append(at.cuts, at.seen + 1), at.cuts)
-    ),
-    at -> transform(
-        slice(at.cuts, 2, size(at.cuts)),
-        (cut, n) -> array_join(slice(pieces, at.cuts[n] + 1, cut - at.cuts[n]), '')
-    )
-)
-"""
-
-_UNQUOTED = rf"""
-quoted -> if(
-    contains(quoted, '\\'),
-    from_json('[' || quoted || ']', 'array<string>', {ANY_LENGTH})[0],
-    btrim(quoted, '"')
-)
+# Cuts a container into pieces, counts the brackets that are open before each, and joins again all
+# that begin inside one. Valid JSON holds no control characters, so these can mark the cuts.
+_PIECES = rf"""
+regexp_extract_all(regexp_extract(source, r'(?s)[\[{{](.*)[\]}}]', 1) || ',', r'{_PIECE}', 0)
 """
-
-_ELEMENTS = rf"""
-container -> array_remove(transform(
-    transform(array(regexp_extract_all(
-        regexp_extract(container, r'(?s)[\[{{](.*)[\]}}]', 1) || ',', r'{_PIECE}', 0
-    )), {_REJOINED})[0],
-    item -> btrim(item, ', \t\r\n')
-), '')
+_ITEMS = rf"""
+array_remove(split(array_join(zip_with(
+    {_PIECES},
+    aggregate({_PIECES}, array(0), (depths, piece) -> depths || array(
+        element_at(depths, -1) + decode(right(piece, 1), ',', 0, '[', 1, '{{', 1, -1)
+    )),
+    (piece, depth) -> if(depth = 0, '\u0001' || btrim(piece, ', \t\r\n'), piece)
+), ''), '\u0001'), '')
 """
 
-# Most objects take a single pass, which parts names and values by control characters, as valid JSON
-# holds none. If that pass does not reach the closing brace, the object is cut like an array.
+# Most objects take a single pass, which marks the ends of names and values. If that pass does not
+# reach the closing brace, the object is cut like an array.
 _MEMBERS = rf"""
 source -> transform(
     array(regexp_replace(source, r'{_PLAIN_MEMBER}', '$1\u0001$2\u0002$3')),
     marked -> if(
         endswith(marked, '\u0002}}'),
         str_to_map(left(marked, length(marked) - 2), '\u0002', '\u0001'),
-        map_from_entries(transform(transform(array(source), {_ELEMENTS})[0], item -> struct(
-            transform(array(regexp_extract(item, r'{STRING}', 0)), {_UNQUOTED})[0],
+        map_from_entries(transform({_ITEMS}, item -> struct(
+            from_json(
+                '[' || regexp_extract(item, r'{STRING}', 0) || ']', 'array<string>', {ANY_LENGTH}
+            )[0],
             regexp_replace(item, r'\A{STRING}\s*+:\s*+', '')
         )))
     )
@@ -132,7 +115,7 @@ def is_string(value: Column) -> Column:
 
 def elements(container: Column | str) -> Column:
     """The source text of each element of an array."""
-    return let(container, _ELEMENTS)
+    return let(container, f"source -> {_ITEMS}")
 
 
 def members(value: Column | str) -> Column:
@@ -147,7 +130,9 @@ def member(value: Column, name: str) -> Column:
 
 def unquoted(string: Column) -> Column:
     """The text that a JSON string stands for."""
-    return let(string, _UNQUOTED)
+    listed = F.concat(F.lit("["), string, F.lit("]"))
+    decoded = F.call_function("from_json", listed, F.lit("array<string>"), F.expr(ANY_LENGTH))[0]
+    return F.when(string.contains("\\"), decoded).otherwise(F.btrim(string, F.lit('"')))
 
 
 def quoted(text: Column | str) -> Column:

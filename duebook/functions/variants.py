@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from duebook.functions import json_text as J
-from duebook.functions.binding import let
 
+# Where strings have to be lifted out, all beyond this length go, so that the rest fits a variant.
 _LIFTED_BYTES = 200
 _PLACE_DIGITS = 10
 
@@ -22,7 +22,9 @@ _PLACE_DIGITS = 10
 _INEXACT = r"-?\d(?:[\d.]{38}|[\d.]*+[eE])"
 _REFUSED_NUMBER = r"(?:\D*+\d){1001}"
 
-_TOKEN = rf'(?s){J.STRING}|[-+.\w]++|[^-+.\w"]++|".*+'
+# A name that the parser takes is one token with its colon, and so is never lifted.
+_NAME = r'"(?:[^"\\]|\\.){0,25000}+"\s*+:'
+_TOKEN = rf'(?s){_NAME}|{J.STRING}|[-+.\w]++|[^-+.\w"]++|".*+'
 
 # A stand-in is of the same kind as its token, so a text is valid with it just if it is without.
 _STAND_IN = f"'{J.NONCE}' || lpad(string(place), {_PLACE_DIGITS}, '0') || '1'"
@@ -43,7 +45,9 @@ _WITH_TOKEN = rf"""
 (part, number) -> CASE
     WHEN number = 0 THEN part
     WHEN startswith({_REST}, '\\') THEN regexp_replace(
-        to_json(array(to_json(from_json('[' || {_LIFTED} || ']', 'array<string>', {J.ANY_LENGTH})))),
+        to_json(array(to_json(
+            from_json('[' || {_LIFTED} || ']', 'array<string>', {J.ANY_LENGTH})
+        ))),
         r'\A\["\[\\"|\\"\]"\]\z', ''
     ) || {_REST}
     ELSE regexp_replace({_LIFTED}, r'\A"|"\z', '') || {_REST}

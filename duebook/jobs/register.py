@@ -129,7 +129,7 @@ def merge_register(source: RegisterFiles, out: str) -> Version:
         newest = register.current_register(register.flat_records(parsed))
         with version.changing("businesses", newest, ["abn"]) as stored:
             if stored.layers:
-                before = materialize(stored.lookup(parsed.select("abn")))
+                before = materialize(stored.lookup(parsed.select("abn").distinct()))
                 newest = register.current_register(newest, before).subtract(before)
             stored.upsert(newest)
         version.write("report", register.file_report(parsed, source.files))

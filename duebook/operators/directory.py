@@ -17,7 +17,6 @@ from duebook.functions import variants as V
 from duebook.operators.escalation import WAITING_STATES
 from duebook.operators.recipients import with_manager_id
 from duebook.plans.joins import join_summary
-from duebook.plans.lineage import evaluate_once
 
 # The directory attribute with which each user field must agree.
 FIELD_MAP = {"login": "uid", "name": "cn"}

@@ -54,7 +54,7 @@ def _outline(dumps: DataFrame) -> DataFrame:
     def reference(link: Column) -> Column:
         return link.withField("target_id", integer_field(link["column_name"]))
 
-    references = F.filter(F.transform("links", reference), lambda one: F.isnotnull(one["target_id"]))
+    references = F.filter(F.transform("links", reference), lambda r: r["target_id"].isNotNull())
     linked = with_fields(join_summary(records_of(dumps, OLD), _links(dumps), TABLE_KEY, "left"))
     return without_copies(
         linked.select(

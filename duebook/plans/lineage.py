@@ -84,9 +84,11 @@ def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
     A filter on a projected column is pushed down with a copy of that column's expression for
     every mention, which would parse the same JSON or XML many times. Filters stop at a generator.
     """
-    staged = {f"_once_{name}": name for name in columns}
-    row = F.struct(*(columns[name].alias(alias) for alias, name in staged.items()))
-    return frame.select("*", F.inline(F.array(row))).drop(*columns).withColumnsRenamed(staged)
+    replaced = {f"_once_{name}": name for name in columns if name in frame.columns}
+    aliases = {name: alias for alias, name in replaced.items()}
+    row = F.struct(*(value.alias(aliases.get(name, name)) for name, value in columns.items()))
+    added = frame.select("*", F.inline(F.array(row)))
+    return added.drop(*aliases).withColumnsRenamed(replaced) if replaced else added
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:

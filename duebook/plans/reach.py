@@ -35,7 +35,8 @@ def _search_block(entries: pa.Table, edges: pa.Table) -> pa.Table:
             if target not in reached:
                 reached[target] = depth + 1
                 heapq.heappush(queue, (depth + 1, target))
-    return pa.table([list(reached), list(reached.values())], entries.select(["node", "depth"]).schema)
+    schema = entries.select(["node", "depth"]).schema
+    return pa.table([list(reached), list(reached.values())], schema=schema)
 
 
 def depths_from(seeds: DataFrame, edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
@@ -46,7 +47,8 @@ def depths_from(seeds: DataFrame, edges: DataFrame, block_edges: int = BLOCK_EDG
     """
     with scratch_tables(edges.sparkSession) as keep:
         block = F.call_function("div", F.monotonically_increasing_id(), F.lit(block_edges))
-        blocks = keep(edges.select("source", "target").sort("source", "target").withColumn("block", block))
+        in_order = edges.select("source", "target").sort("source", "target")
+        blocks = keep(in_order.withColumn("block", block))
         best = frontier = keep(seeds.select("node").distinct().withColumn("depth", F.lit(0)))
         while not frontier.isEmpty():
             doors = blocks.select(F.col("source").alias("node"), "block")

@@ -27,7 +27,7 @@ MIN_MERGED = 4
 
 
 class Layer(NamedTuple):
-    """`folder` is relative to the output, `size` is in bytes, and `facts` help to skip the layer."""
+    """`folder` is relative to the output, `size` is in bytes, and `facts` help to skip it."""
 
     folder: str
     size: int

@@ -27,10 +27,8 @@ _WORDS = range(8)
 
 def _with_bits(paths: DataFrame, blocks: int) -> DataFrame:
     """Each path's `block`, and the bits that it sets in each word. A shift counts modulo 64."""
-    masks = (
-        f"shiftleft(1L, hash(digest, {2 * n})) | shiftleft(1L, hash(digest, {2 * n + 1})) AS mask{n}"
-        for n in _WORDS
-    )
+    bit = "shiftleft(1L, hash(digest, {}))".format
+    masks = (f"{bit(2 * n)} | {bit(2 * n + 1)} AS mask{n}" for n in _WORDS)
     hashed = paths.withColumn("digest", F.xxhash64("path"))
     return hashed.selectExpr("path", f"pmod(xxhash64(digest), {blocks}L) AS block", *masks)
 
@@ -88,6 +86,8 @@ class PathIndex(Layered):
         ranges = union_all(maybes).groupBy("folder").agg(F.min("path"), F.max("path")).collect()
         if not ranges:
             return paths
-        stored = union_all(self._paths(at).where(F.col("path").between(*own)) for at, *own in ranges)
+        stored = union_all(
+            self._paths(folder).where(F.col("path").between(*ends)) for folder, *ends in ranges
+        )
         # Narrowing the stored side first spares it a shuffle when the paths are few.
         return paths.join(stored.join(paths, "path", "left_semi"), "path", "left_anti")

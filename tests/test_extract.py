@@ -70,7 +70,8 @@ def test_depths_match_a_plain_search_however_the_edges_are_cut(spark, block_edge
         expected |= dict.fromkeys(frontier, depth)
         frontier, depth = {b for a, b in edges if a in frontier} - expected.keys(), depth + 1
     seeds = spark.createDataFrame([(1,), (1,), (2,), (999,)], "node long")
-    found = depths_from(seeds, spark.createDataFrame(edges, "source long, target long"), block_edges)
+    links = spark.createDataFrame(edges, "source long, target long")
+    found = depths_from(seeds, links, block_edges)
     assert by_key(found, "node", "depth") == expected
 
 
