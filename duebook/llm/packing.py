@@ -11,10 +11,11 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.llm.frames import long_array, numbered, quotient
+from duebook.llm.tokens import Tokenizer
 from duebook.plans.lineage import materialize, scratch_tables
 
 
@@ -79,7 +80,7 @@ def _assign(pieces: DataFrame, shape: BatchShape, seed: int) -> DataFrame:
 
         bucket = F.size(F.filter(long_array(limits), lambda limit: limit < length))
         shuffled = F.xxhash64(F.lit(seed), "doc_id", "piece")
-        order = ["bucket", shuffled, F.xxhash64(*pieces.columns)]
+        order = ["bucket", shuffled, *pieces.columns]
         queue, _ = numbered(filled.withColumn("bucket", bucket), order, "place", keep)
         place = F.col("place") - of_bucket(np.cumsum([0, *sizes]))
         packed = queue.withColumns(
@@ -111,34 +112,57 @@ def plan_batches(
 
 
 def packed_pieces(
-    docs: DataFrame, token_ids: Column, shape: BatchShape = BatchShape(), seed: int = 0
+    docs: DataFrame, tokenizer: Tokenizer, shape: BatchShape = BatchShape(), seed: int = 0
 ) -> DataFrame:
-    """The rows of `plan_batches` with each piece's own `input_ids`, given a column of token ids."""
-    encoded = docs.select("doc_id", token_ids.alias("ids"))
-    counted = encoded.withColumn("n_tokens", F.greatest(F.array_size("ids"), F.lit(0)).cast("long"))
-    own_ids = F.slice("ids", F.col("token_start").cast("int") + 1, F.col("n_tokens").cast("int"))
-    pieces = _pieces(counted, shape.max_length).select(
-        "doc_id", "piece", "token_start", "n_tokens", own_ids.alias("input_ids")
+    """The rows of `plan_batches`, each with the `input_ids` of its piece of the `text`.
+
+    The plan is made from counts alone and then brought to the texts, which are tokenized a second
+    time. So token ids, which take far more memory than text, are never sorted or stored on the way.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    counted = docs.select(key, "doc_id", tokenizer.count().alias("n_tokens"))
+    plan = _assign(_pieces(counted, shape.max_length), shape, seed)
+    place = ["piece", "token_start", "n_tokens", "bucket", "padded_length", "batch_id", "slot"]
+    # Rows that repeat have one key, and each takes one of the places of every piece.
+    repeat = F.row_number().over(Window.partitionBy("key", "piece").orderBy("batch_id", "slot"))
+    places = (
+        plan.withColumn("repeat", repeat)
+        .groupBy("key", "repeat")
+        .agg(F.collect_list(F.struct(*place)).alias("places"))
     )
-    return _assign(pieces, shape, seed)
+
+    def with_ids(place: Column) -> Column:
+        start, length = (place[name].cast("int") for name in ("token_start", "n_tokens"))
+        return place.withField("input_ids", F.slice("ids", start + 1, length))
+
+    texts = docs.select(key, "text").repartition("key").dropDuplicates(["key"])
+    encoded = texts.join(places, "key").withColumn("ids", tokenizer.ids())
+    filled = encoded.select("key.doc_id", F.transform("places", with_ids).alias("pieces"))
+    return filled.select("doc_id", F.inline_outer("pieces"))
 
 
 def padded_batches(
     docs: DataFrame, token_ids: Column, pad_id: int, shape: BatchShape = BatchShape(), seed: int = 0
 ) -> DataFrame:
-    """The batches of `packed_pieces` themselves.
+    """The batches of `plan_batches` themselves, given a column of each row's token ids.
 
     Returns `batch_id`, `padded_length`, and arrays by slot: `doc_ids`, `token_starts`, `lengths`
     and `input_ids`, the pieces filled up with `pad_id`.
     """
+    encoded = docs.select("doc_id", token_ids.alias("ids"))
+    counted = encoded.withColumn("n_tokens", F.greatest(F.array_size("ids"), F.lit(0)).cast("long"))
+    own_ids = F.slice("ids", F.col("token_start").cast("int") + 1, F.col("n_tokens").cast("int"))
+    pieces = _pieces(counted, shape.max_length).select(
+        "doc_id", "piece", "token_start", "n_tokens", own_ids.alias("ids")
+    )
     padding = F.array_repeat(
         F.lit(pad_id), (F.col("padded_length") - F.col("n_tokens")).cast("int")
     )
     row = F.struct(
-        "slot", "doc_id", "token_start", "n_tokens", F.concat("input_ids", padding).alias("ids")
+        "slot", "doc_id", "token_start", "n_tokens", F.concat("ids", padding).alias("ids")
     )
     return (
-        packed_pieces(docs, token_ids, shape, seed)
+        _assign(pieces, shape, seed)
         .where(F.col("batch_id").isNotNull())
         .groupBy("batch_id", "padded_length")
         .agg(F.sort_array(F.collect_list(row)).alias("rows"))

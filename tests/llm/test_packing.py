@@ -10,7 +10,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from duebook.llm.packing import BatchShape, optimal_boundaries, padded_batches, plan_batches
+from duebook.llm.packing import (
+    BatchShape,
+    optimal_boundaries,
+    packed_pieces,
+    padded_batches,
+    plan_batches,
+)
 from duebook.llm.tokens import Tokenizer
 from tests.llm.brute_force import prose
 from tests.support import bag
@@ -69,6 +75,18 @@ def test_padded_batches_decode_to_the_texts(spark, corpus):
     assert {n: tokenizer.encoding.decode(ids) for n, ids in joined.items()} == texts
 
 
+def test_packed_pieces_are_the_plan_with_its_token_ids(spark, corpus):
+    chance, tokenizer = random.Random(11), Tokenizer(spark)
+    texts = {n: prose(chance, chance.randint(1, 90)) for n in (None, *range(40))}
+    texts |= {41: None, 42: ""}
+    docs = corpus([*texts.items(), *list(texts.items())[::3]])
+    pieces = packed_pieces(docs, tokenizer, SHAPE).collect()
+    assert bag(row[:-1] for row in pieces) == bag(plan_batches(docs, tokenizer.count(), SHAPE))
+    for row in pieces:
+        ids = tokenizer.encoding.encode_ordinary(texts[row.doc_id] or "")
+        assert row.input_ids == ids[row.token_start :][: row.n_tokens]
+
+
 def test_very_long_texts_are_counted_whole(spark, corpus):
     docs = corpus([(1, " " * 2_000_000 + "x"), (2, " the" * 500_000)])
     plan = plan_batches(docs, Tokenizer(spark).count())
