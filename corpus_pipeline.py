@@ -74,7 +74,7 @@ def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     A row without tokens gets one empty piece, which is in no batch.
     """
-    return packing.packed_pieces(docs, Tokenizer(prepare(spark)).ids())
+    return packing.packed_pieces(docs, Tokenizer(prepare(spark)))
 
 
 STAGES = [
