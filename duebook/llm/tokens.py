@@ -18,16 +18,20 @@ from duebook.plans.tasks import ship_with_tasks
 ship_with_tasks(__name__)
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
-# How byte-level BPE vocabularies cut a text into words before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies cut a text into words before merging. The choices that need no
+# lookahead form one group, which the regex engine then runs as a single automaton.
+_PLAIN_WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
+SPLIT_PATTERN = rf"(?:{_PLAIN_WORD})|\s+(?!\S)|\s+"
 
 # That pattern backtracks over white space and overflows its stack on a very long run of it.
 _LONG_BLANK = re.compile(r"(\s{4096})")
 
 
-def _encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
-    parts = _LONG_BLANK.split(text)
-    return np.concatenate([encoding.encode_to_numpy(part, disallowed_special=()) for part in parts])
+def _encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    tokens = []
+    for part in _LONG_BLANK.split(text):
+        tokens += encoding.encode_ordinary(part)
+    return tokens
 
 
 class Tokenizer:
@@ -62,7 +66,7 @@ class Tokenizer:
         shared = self._shared
 
         def ids(texts: pa.Array) -> pa.Array:
-            encoded = [_encode(shared.value, text).astype(np.int32) for text in texts.to_pylist()]
+            encoded = [np.array(_encode(shared.value, t), np.int32) for t in texts.to_pylist()]
             return pa.array(encoded, pa.list_(pa.int32()))
 
         return map_texts(ids, text, "array<int>")
