@@ -72,16 +72,19 @@ def _attribute_values(name: str) -> Column:
 
 
 def _entry_facts(directory: Directory, attributes: Iterable[str]) -> DataFrame:
-    """The first `entry` of each key, cut down to what is compared before it is shuffled."""
-    entries = _keyed_entries(directory).join(_complete_configs(directory), "ldap_config_id")
+    """The first `entry` of each key, cut down to what is compared before it is shuffled.
+
+    Its `flags` are the attributes that say true or false, one of which may mean "disabled".
+    """
     texts = F.try_variant_get("document", V.path(), "map<string, string>")
     facts = F.struct(
         "group_dns",
-        F.try_element_at(texts, "deactivate_attribute").alias("disabled"),
+        F.map_filter(texts, lambda _, text: F.upper(text).isin("TRUE", "FALSE")).alias("flags"),
         F.array(*map(_attribute_values, attributes)).cast("array<array<string>>").alias("values"),
     )
-    read = V.with_values(V.parse_documents(entries, "attributes", exact_numbers=False), entry=facts)
-    return read.groupBy(*_ENTRY_KEY).agg(F.min_by("entry", "id").alias("entry"))
+    parsed = V.parse_documents(_keyed_entries(directory), "attributes", exact_numbers=False)
+    entries = V.with_values(parsed, entry=facts)
+    return entries.groupBy(*_ENTRY_KEY).agg(F.min_by("entry", "id").alias("entry"))
 
 
 def _discrepancy(field: str, ours: Column, theirs: Column, differs: Column | None = None) -> Column:
@@ -108,7 +111,7 @@ def directory_reconcile(
 
     # The directory stores "disabled", so the two sides disagree when the flags are equal.
     active = F.when(F.col("active"), "TRUE").otherwise("FALSE")
-    disabled = F.col("entry.disabled")
+    disabled = F.try_element_at("entry.flags", "deactivate_attribute")
     disabled_setting = F.concat_ws("=", "deactivate_attribute", disabled)
     checks = F.array(
         _discrepancy(

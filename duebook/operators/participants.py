@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions import variants as V
-from duebook.functions.text import abn_of, or_default
+from duebook.functions.text import abn_of
 
 # The identifier scheme under which the network lists Australian Business Numbers.
 ABN_SCHEME = "0151"
@@ -23,6 +23,20 @@ PAGE_SCHEMA = """struct<matches: array<struct<
     >>
 >>>"""
 
+# The flat columns of a match and its first entity.
+_COLUMNS = {
+    "abn": "abn",
+    "entity_name": "get(entity.name, 0).name",
+    "language": "get(entity.name, 0).language",
+    "country": "entity.countryCode",
+    "registered_on": "entity.regDate",
+    "geo_info": "entity.geoInfo",
+    "identifiers": """array_join(transform(
+        entity.identifiers, id -> coalesce(id.scheme, '') || ':' || coalesce(id.value, '')
+    ), '; ')""",
+    "document_types": "array_join(docTypes.value, '; ', '')",
+}
+
 
 def parse_pages(files: DataFrame) -> DataFrame:
     """Replace `body` by the parsed `page`, which is null unless the body is a JSON object.
@@ -36,30 +50,13 @@ def parse_pages(files: DataFrame) -> DataFrame:
 
 def participants_of(pages: DataFrame, scheme: str = ABN_SCHEME) -> DataFrame:
     """One row per match of `parse_pages` in the scheme, repeats kept. What is missing is ''."""
-
-    def text(value: Column) -> Column:
-        return or_default(value, "")
-
-    def identifier(item: Column) -> Column:
-        return F.concat_ws(":", text(item["scheme"]), text(item["value"]))
-
-    address = text(F.col("participantID.value"))
-    entity = F.get("entities", 0)
-    name = F.get(entity["name"], 0)
-    columns = {
-        "abn": abn_of(address),
-        "entity_name": text(name["name"]),
-        "language": text(name["language"]),
-        "country": text(entity["countryCode"]),
-        "registered_on": text(entity["regDate"]),
-        "geo_info": text(entity["geoInfo"]),
-        "identifiers": F.array_join(F.transform(entity["identifiers"], identifier), "; "),
-        "document_types": F.array_join(F.transform("docTypes.value", text), "; "),
-    }
+    address = F.col("participantID.value")
+    columns = (f"coalesce({value}, '') AS {name}" for name, value in _COLUMNS.items())
     return (
         pages.select("file_id", F.inline("page.matches"))
         .where(address.startswith(f"{scheme}:"))
-        .select("file_id", *(or_default(value, "").alias(key) for key, value in columns.items()))
+        .withColumns({"abn": abn_of(address), "entity": F.get("entities", 0)})
+        .selectExpr("file_id", *columns)
     )
 
 
