@@ -1,46 +1,51 @@
 """Exact top-k inner-product search by the three-phase uniform threshold (Cao and Wang, 2004).
 
-The dimensions are dealt into slices, so that a score is the sum of one partial score per slice.
-
-1. Every slice reports the head of its score list for each query. Partial scores may be negative, so
-   the heads are completed, and the k-th best of them is a cutoff that the true top k all reach.
-2. The cutoff goes out to every tile. A score that reaches it has a slice that reaches its equal
-   share of it, so the tiles send back just those entries. Each list is measured from its own
-   peak, or a cluster of near copies would pass whole in whichever slice carries more of its score.
-3. The scores of these entries are resolved exactly, and ranked.
-
-A tile is a block of queries against a block of candidates, so no task grows with either.
+The dimensions are dealt into slices, so that a score is the sum of one partial score per slice. A
+tile is a block of queries against a block of candidates, so no task grows with either. It holds all
+slices of its candidates, and can look up a missing partial score without a shuffle.
+
+1. Every tile reads the head of each slice's score list. Partial scores may be negative, so it
+   completes the heads. It reports the best of them, and a bound on all that it holds back. The k-th
+   best report is a cutoff that the true top k all reach.
+2. The cutoff goes out to the tiles whose bound reaches it; the others are not visited again. A
+   score that reaches the cutoff has a slice that reaches its equal share of it, so just those
+   entries are collected. Each list is measured from its own peak, or a cluster of near copies would
+   pass whole in whichever slice carries more of its score.
+3. The scores of these entries are resolved exactly, and those that reach the cutoff are ranked.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.frames import shard
 from duebook.plans.keyed import top_per_group
-from duebook.plans.lineage import materialize, scratch_tables
+from duebook.plans.lineage import materialize, scratch_tables, spread
 from duebook.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 BLOCK_VECTORS = 4096
 _SLICES = 2
-# Deeper heads cost little and give a tighter cutoff.
+# Deeper heads cost little and give a tile a tighter bound.
 _HEAD_PER_RESULT = 16
+# All tiles together report about this many entries for each result, and one each at least.
+_REPORTS_PER_RESULT = 4
 _QUERIES_AT_ONCE = 256
-# Partial scores saturate here, so that their sum always fits a long.
-_PARTIAL_LIMIT = (2**63 - 1) // _SLICES
-_NO_SCORE = -(2**63)
-# A query with fewer than k entries in its heads takes every entry.
-_NO_CUTOFF = {"last_id": 0, "to_tie": _NO_SCORE, "to_beat": _NO_SCORE}
+_LONG_LIMIT = 2**63 - 1
+# A query with fewer than k reports takes every entry.
+_NO_CUTOFF = {"cutoff": -_LONG_LIMIT, "last_id": _LONG_LIMIT}
+_ENTRY = ("query_id", "vec_id", "score")
 
-Entries = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
+# Takes some queries, the candidates' ids and their score lists, and gives columns of entries.
+Step = Callable[[pa.Table, np.ndarray, np.ndarray], list[np.ndarray]]
 
 
 def quantize(embedding: Column | str, scale: int = 256) -> Column:
@@ -60,136 +65,131 @@ def _matrices(*sides: pa.Table) -> Iterator[np.ndarray]:
         yield matrix
 
 
-def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Exact inner products: in floating point while every sum fits 53 bits, else in integers."""
-    left_floats, right_floats = left.astype(float), right.astype(float)
-    if np.abs(left_floats).sum(1).max() * np.abs(right_floats).max(initial=0) < 2**52:
-        return (left_floats @ right_floats.T).astype(np.int64)
-    exact = left.astype(object) @ right.astype(object).T
-    return np.clip(exact, -_PARTIAL_LIMIT, _PARTIAL_LIMIT).astype(np.int64)
-
-
 def _score_lists(queries: pa.Table, items: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """A few queries at a time, with their partial scores against all items but themselves."""
-    query_matrix, item_matrix = _matrices(queries, items)
+    """A few queries at a time, with their partial scores by slice, query and item.
+
+    These are exact: floating point while every sum fits 53 bits, and else Python's integers. A
+    query's own item scores minus infinity.
+    """
+    left, right = _matrices(queries, items)
+    reach = np.abs(left.astype(float)).sum(1).max() * np.abs(right.astype(float)).max(initial=0)
+    left, right = (side.astype(float if reach < 2**52 else object) for side in (left, right))
+    slices = [(left[:, n::_SLICES].copy(), right[:, n::_SLICES].copy()) for n in range(_SLICES)]
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
         some = queries.slice(start, _QUERIES_AT_ONCE)
-        scores = _products(query_matrix[start : start + len(some)], item_matrix)
-        scores[some["query_id"].to_numpy()[:, None] == items["vec_id"].to_numpy()] = _NO_SCORE
-        yield some, scores
-
-
-def _list_heads(depth: int) -> Callable[[pa.Table, pa.Table], Entries]:
-    def heads(queries: pa.Table, items: pa.Table) -> Entries:
-        count = min(depth, len(items))
-        for some, scores in _score_lists(queries, items):
-            best = np.argpartition(scores, -count, axis=1)[:, -count:]
-            partials = np.take_along_axis(scores, best, axis=1)
-            rows, places = np.nonzero(partials != _NO_SCORE)
-            vec_ids = items["vec_id"].to_numpy()[best[rows, places]]
-            yield some["query_id"].to_numpy()[rows], vec_ids, partials[rows, places]
-
-    return heads
-
-
-def _above_cutoff(queries: pa.Table, items: pa.Table) -> Entries:
-    """The entries that reach the `_thresholds` of their query and slice."""
-    vec_ids = items["vec_id"].to_numpy()
-    for some, scores in _score_lists(queries, items):
-        last_id, to_tie, to_beat = (some[name].to_numpy()[:, None] for name in _NO_CUTOFF)
-        reaches = (scores >= to_beat) | ((scores >= to_tie) & (vec_ids <= last_id))
-        rows, places = np.nonzero(reaches & (scores != _NO_SCORE))
-        yield some["query_id"].to_numpy()[rows], vec_ids[places], scores[rows, places]
-
-
-def _whole_scores(queries: pa.Table, items: pa.Table) -> Entries:
-    items = items.sort_by("vec_id")
-    query_matrix, item_matrix = _matrices(queries, items)
-    query_ids, vec_ids = queries["query_id"].to_numpy(), items["vec_id"].to_numpy()
-    for query_id, query, wanted in zip(query_ids, query_matrix, queries["wanted"]):
-        wanted = wanted.values.to_numpy()
-        vectors = item_matrix[vec_ids.searchsorted(wanted)]
-        partials = (
-            _products(query[None, first::_SLICES], vectors[:, first::_SLICES])[0]
-            for first in range(_SLICES)
-        )
-        yield np.full(len(wanted), query_id), wanted, sum(partials)
+        lists = np.stack([ours[start : start + len(some)] @ theirs.T for ours, theirs in slices])
+        own = np.nonzero(some["query_id"].to_numpy()[:, None] == items["vec_id"].to_numpy())
+        lists[:, own[0], own[1]] = -np.inf
+        yield some, lists
+
+
+def _as_longs(scores: np.ndarray) -> np.ndarray:
+    """Whole scores as longs. Those beyond the range of a long saturate."""
+    fits = np.abs(scores) < _LONG_LIMIT
+    longs = np.where(scores > 0, _LONG_LIMIT, -_LONG_LIMIT)
+    longs[fits] = scores[fits]
+    return longs
+
+
+def _resolved(lists: np.ndarray, chosen: np.ndarray, vec_ids: np.ndarray) -> list[np.ndarray]:
+    """The query's row, id, whole score and rank from 0 of each entry that some slice has chosen."""
+    rows, places = np.nonzero(chosen.any(axis=0) & (lists[0] > -np.inf))
+    ids, scores = vec_ids[places], _as_longs(lists[:, rows, places].sum(axis=0))
+    order = np.lexsort((ids, -scores, rows))
+    return [rows, ids[order], scores[order], np.arange(len(rows)) - rows.searchsorted(rows)]
+
+
+def _report_heads(
+    depth: int, share: int, queries: pa.Table, vec_ids: np.ndarray, lists: np.ndarray
+) -> list[np.ndarray]:
+    """Each query's `share` best head entries, with a bound on the score of any other entry."""
+    last = max(len(vec_ids) - depth, 0)
+    floors = np.partition(lists, last, axis=2)[:, :, last]
+    rows, ids, scores, ranks = _resolved(lists, lists >= floors[:, :, None], vec_ids)
+    # An entry that is in no head lies below the floor of every one.
+    bounds, held_back = _as_longs((floors - 1).sum(axis=0)), ranks == share
+    np.maximum.at(bounds, rows[held_back], scores[held_back])
+    columns = queries["query_id"].to_numpy()[rows], ids, scores, bounds[rows]
+    return [column[ranks < share] for column in columns]
+
+
+def _reach_cutoff(
+    k: int, queries: pa.Table, vec_ids: np.ndarray, lists: np.ndarray
+) -> list[np.ndarray]:
+    """Each query's k best entries that reach its `cutoff`. A tie does for ids up to `last_id`."""
+    cutoffs, last_ids = (queries[name].to_numpy() for name in _NO_CUTOFF)
+    peaks = lists.max(axis=2)
+    slack = np.where(cutoffs > -_LONG_LIMIT, peaks.sum(axis=0) - cutoffs, np.inf)
+    collected = _SLICES * (peaks[:, :, None] - lists) <= slack[:, None]
+    rows, ids, scores, ranks = _resolved(lists, collected, vec_ids)
+    reaches = (scores > cutoffs[rows]) | ((scores == cutoffs[rows]) & (ids <= last_ids[rows]))
+    columns = queries["query_id"].to_numpy()[rows], ids, scores
+    return [column[reaches & (ranks < k)] for column in columns]
 
 
 class _Tiles:
-    """Runs one step of the search on every pair of a query block and a candidate block."""
+    """Runs the steps of a search for k results on pairs of a query block and a candidate block."""
 
-    def __init__(self, queries: DataFrame, items: DataFrame, block_vectors: int) -> None:
+    def __init__(self, queries: DataFrame, items: DataFrame, k: int, block_vectors: int) -> None:
+        self.k = k
         self.query_blocks = queries.count() // block_vectors + 1
         self.item_blocks = items.count() // block_vectors + 1
         self.queries = queries.withColumn("query_block", shard("query_id", self.query_blocks))
-        self.items = items.select(
-            "*",
-            shard("vec_id", self.item_blocks).alias("item_block"),
-            self._every(self.query_blocks).alias("query_block"),
-        )
+        self.items = items.withColumn("item_block", shard("vec_id", self.item_blocks))
 
     @staticmethod
     def _every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
 
     @staticmethod
-    def _run(step: Callable, queries: DataFrame, items: DataFrame, *more_keys: str) -> DataFrame:
-        names = ["query_id", "vec_id", "score", *more_keys]
-
-        def run_tile(key: tuple[pa.Scalar, ...], queries: pa.Table, items: pa.Table) -> pa.Table:
-            found = step(queries, items) if len(queries) and len(items) else ()
-            columns = np.hstack([np.zeros((3, 0), np.int64), *found])
-            repeated = (pa.repeat(value, columns.shape[1]) for value in key[2:])
-            return pa.table([*columns, *repeated], names=names)
-
-        keys = ["query_block", "item_block", *more_keys]
-        tiles = queries.groupBy(*keys).cogroup(items.groupBy(*keys))
-        return tiles.applyInArrow(run_tile, ", ".join(f"{name} long" for name in names))
-
-    def _sliced(self, vectors: DataFrame) -> DataFrame:
-        return vectors.withColumn("slice", self._every(_SLICES)).withColumn(
-            "vector", F.filter("vector", lambda _, place: place % _SLICES == F.col("slice"))
+    def _run(step: Step, queries: DataFrame, items: DataFrame, *more_names: str) -> DataFrame:
+        names = [*_ENTRY, *more_names]
+
+        def run_tile(queries: pa.Table, items: pa.Table) -> pa.Table:
+            batches = _score_lists(queries, items) if len(queries) and len(items) else ()
+            found = (step(some, items["vec_id"].to_numpy(), lists) for some, lists in batches)
+            return pa.table(list(np.hstack([np.zeros((len(names), 0), np.int64), *found])), names)
+
+        keys = ("query_block", "item_block")
+        queries, items = (spread(side, *keys).groupBy(*keys) for side in (queries, items))
+        return queries.cogroup(items).applyInArrow(run_tile, ", ".join(f"{n} long" for n in names))
+
+    def heads(self) -> DataFrame:
+        """What every tile reports for each query, with the `bound` on what it holds back."""
+        share = min(self.k, _REPORTS_PER_RESULT * self.k // self.item_blocks + 1)
+        return self._run(
+            partial(_report_heads, _HEAD_PER_RESULT * self.k, share),
+            self.queries.withColumn("item_block", self._every(self.item_blocks)),
+            self.items.withColumn("query_block", self._every(self.query_blocks)),
+            "bound",
         )
 
-    def _score_slices(self, step: Callable, sliced_queries: DataFrame) -> DataFrame:
-        everywhere = sliced_queries.withColumn("item_block", self._every(self.item_blocks))
-        return self._run(step, everywhere, self._sliced(self.items), "slice")
-
-    def heads(self, depth: int) -> DataFrame:
-        """High entries of each query's list in each slice. Each tile sends its share of `depth`."""
-        step = _list_heads(depth // self.item_blocks + 1)
-        entries = self._score_slices(step, self._sliced(self.queries))
-        return top_per_group(entries, ["query_id", "slice"], [F.desc("score"), "vec_id"], depth)
-
-    def above(self, thresholds: DataFrame) -> DataFrame:
-        """All entries that reach the threshold of their query and slice."""
-        queries = self._sliced(self.queries).join(thresholds, ["query_id", "slice"], "left")
-        return self._score_slices(_above_cutoff, queries.fillna(_NO_CUTOFF))
-
-    def best(self, entries: DataFrame, k: int) -> DataFrame:
-        """Each query's k best entries by whole score. Ids travel to the vectors' own tiles."""
-        wanted = entries.groupBy(
-            "query_id", shard("vec_id", self.item_blocks).alias("item_block")
-        ).agg(F.collect_set("vec_id").alias("wanted"))
-        scores = self._run(_whole_scores, self.queries.join(wanted, "query_id"), self.items)
-        return top_per_group(scores, ["query_id"], [F.desc("score"), "vec_id"], k)
+    def unsettled(self, reports: DataFrame, leaders: DataFrame) -> DataFrame:
+        """Each query's `cutoff` and `last_id`, for every `item_block` whose bound reaches it."""
+        cutoffs = leaders.where(F.col("position") == self.k).select(
+            "query_id", F.col("score").alias("cutoff"), F.col("vec_id").alias("last_id")
+        )
+        block = shard("vec_id", self.item_blocks).alias("item_block")
+        return (
+            reports.join(cutoffs, "query_id", "left")
+            .fillna(_NO_CUTOFF)
+            .where(F.col("bound") >= F.col("cutoff"))
+            .select("query_id", block, *_NO_CUTOFF)
+            .distinct()
+        )
 
+    def above(self, unsettled: DataFrame) -> DataFrame:
+        """The entries of the `unsettled` blocks that reach their query's cutoff."""
+        block = shard("query_id", self.query_blocks).alias("query_block")
+        return self._run(
+            partial(_reach_cutoff, self.k),
+            self.queries.join(unsettled, "query_id"),
+            self.items.join(unsettled.select(block, "item_block").distinct(), "item_block"),
+        )
 
-def _thresholds(heads: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """For each query and slice, what a partial score must reach `to_tie` or `to_beat` the cutoff.
 
-    A tie is enough only for ids up to `last_id`, that of the entry which set the cutoff.
-    """
-    peaks = heads.groupBy("query_id", "slice").agg(F.max("score").cast("decimal(20)").alias("peak"))
-    slack = F.sum("peak").over(Window.partitionBy("query_id")) - F.col("score")
-    return peaks.join(cutoffs, "query_id").select(
-        "query_id",
-        "slice",
-        F.col("vec_id").alias("last_id"),
-        (F.col("peak") - F.floor(slack / _SLICES)).cast("long").alias("to_tie"),
-        (F.col("peak") - F.floor((slack - 1) / _SLICES)).cast("long").alias("to_beat"),
-    )
+def _best(entries: DataFrame, k: int) -> DataFrame:
+    return top_per_group(entries.select(*_ENTRY), ["query_id"], [F.desc("score"), "vec_id"], k)
 
 
 def _one_vector_per_id(frame: DataFrame, id_column: str) -> DataFrame:
@@ -208,18 +208,21 @@ def top_k(
     A query with fewer than k candidates gets them all.
 
     Rows with a null id, vector or component take no part, and of several vectors for one id the
-    greatest counts. A shorter vector is padded with zeros. A slice's score saturates at 2**62.
+    greatest counts. A shorter vector is padded with zeros. Every score that fits a long is exact,
+    and any other saturates. Other columns are ignored, and an empty side gives no rows.
     """
+    if k < 1:
+        raise ValueError("A search asks for one result at least.")
     with scratch_tables(items.sparkSession) as keep:
         queries = keep(_one_vector_per_id(queries, "query_id"))
         # Among equal vectors, only the k lowest ids and a stand-in for the query's own can win.
         contenders = top_per_group(
             _one_vector_per_id(items, "vec_id"), ["vector"], ["vec_id"], k + 1
         )
-        tiles = _Tiles(queries, keep(contenders.drop("position")), block_vectors)
+        tiles = _Tiles(queries, keep(contenders.drop("position")), k, block_vectors)
 
-        heads = keep(tiles.heads(_HEAD_PER_RESULT * k))
-        cutoffs = tiles.best(heads, k).where(F.col("position") == k)
-        entries = tiles.above(keep(_thresholds(heads, cutoffs)))
-        winners = tiles.best(entries, k).withColumnRenamed("position", "rank")
-        return materialize(winners.select("query_id", "rank", "vec_id", "score"))
+        reports = keep(tiles.heads())
+        leaders = keep(_best(reports, k))
+        entries = tiles.above(keep(tiles.unsettled(reports, leaders)))
+        winners = _best(entries.union(leaders.select(*_ENTRY)).distinct(), k)
+        return materialize(winners.selectExpr("query_id", "position AS rank", "vec_id", "score"))

@@ -54,9 +54,28 @@ def test_a_lopsided_cluster_of_near_copies_sends_back_few_entries(search, monkey
     assert counts[0] < 0.2 * len(queries) * len(items)
 
 
+def test_few_tiles_are_visited_twice_and_they_supply_the_missing_winners(search, monkeypatch):
+    def counting(tiles, unsettled):
+        shares.append(unsettled.count() / (len(queries) * tiles.item_blocks))
+        return above(tiles, unsettled)
+
+    chance, shares, above = random.Random(2), [], _Tiles.above
+    monkeypatch.setattr(_Tiles, "above", counting)
+    items = {n: [chance.randint(-99, 99) for _ in range(16)] for n in range(6000)}
+    queries = {n: items[n] for n in range(0, 6000, 150)}
+    found = search(queries.items(), items.items(), 5, block_vectors=250)
+    assert found == bag(brute_force.top_k(queries, items, 5))
+    assert 0 < shares[0] < 0.1
+
+
+def test_a_score_that_fits_a_long_is_exact_even_if_its_slices_do_not(search):
+    queries, items = {0: [4, 4]}, {1: [2**62, 5 - 2**62], 2: [2**60 + 1, 0], 3: [1, 1]}
+    assert search(queries.items(), items.items(), 2) == bag(brute_force.top_k(queries, items, 2))
+
+
 def test_odd_rows_and_few_candidates(search):
     items = [(1, [2]), (2, [3]), (2, [3]), (3, None), (4, [None]), (None, [9]), (5, [2**62])]
-    expected = [(1, 1, 5, 2**62 - 1), (1, 2, 2, 6)]
+    expected = [(1, 1, 5, 2**63 - 1), (1, 2, 2, 6)]
     assert search([(1, [2]), (1, [2]), (3, None)], items, 5) == bag(expected)
 
 
