@@ -3,8 +3,9 @@
 E-mail addresses, IP addresses, card numbers and phone numbers are seed entities. So are the
 identifiers that the caller already knows, and those that give themselves away by a field name or a
 published key format. The words around seeds become lexical patterns. Any other token that looks
-like an identifier is a candidate, and patterns and candidates then score each other in turns.
-Everything is a Spark expression.
+like an identifier is a candidate, and patterns and candidates then score each other in turns. The
+patterns that end up trusted also look for names and handles, see `pii_words`. Everything is a Spark
+expression.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duebook.llm.pii_words import plain_identifiers
 from duebook.plans.joins import join_summary, keep_among
 from duebook.plans.lineage import Keep, evaluate_once, materialize, scratch_tables
 
@@ -137,6 +139,11 @@ def _contexts(before: Column, after: Column) -> Column:
     return F.array_compact(patterns)
 
 
+def _as_values(known: DataFrame) -> DataFrame:
+    values = known.toDF("value").select(F.col("value").cast("string"))
+    return values.where(F.col("value").rlike(r"\S"))
+
+
 def _known_matches(texts: DataFrame, known: DataFrame) -> DataFrame:
     """Each occurrence of a known `value`, with its `end` and the text `before` and `after` it."""
 
@@ -156,8 +163,7 @@ def _known_matches(texts: DataFrame, known: DataFrame) -> DataFrame:
             F.left(joined(place + width, edge), edge).alias("after"),
         )
 
-    values = known.toDF("value").select(F.col("value").cast("string"))
-    values = values.where(F.col("value").rlike(r"\S"))
+    values = _as_values(known)
     heads = values.select(F.get(tokens("value"), 0), F.size(tokens("value"))).toDF("head", "width")
     words = texts.select("row", F.posexplode(tokens("text")).alias("place", "head"))
     hits = (
@@ -304,13 +310,16 @@ def find_personal_data(
     """One row for each row of `docs`, whatever its id: `doc_id` and the `spans` of its whole text.
 
     A span has a `kind`, a `start` and an exclusive `end` in code points, and a `confidence`. Spans
-    are ordered by start, then as in `KINDS`. A null or empty text has none.
+    are ordered by start, then as in `KINDS`. A null or empty text has none. Other columns are
+    ignored, and an empty table gives no rows.
 
     Seeds are the leftmost matches of each kind that pass its check: parts up to 255 for an IP
     address, 14 to 19 digits with a Luhn sum for a card, and 10 to 15 digits for a phone number.
     Their confidence is 1. A discovered identifier is reported wherever it stands clear of a seed.
     A telling field's value is reported whatever it looks like. Away from its field it has to look
-    like an identifier, so that `password: none` does not mark every "none".
+    like an identifier, so that `password: none` does not mark every "none". A plain word, such as a
+    name or a handle, is discovered if two different neighbours that are trusted point at it, at
+    least half as often as it occurs.
 
     `known` is one column of identifiers, such as a table's customer numbers, and may be of any
     size. They are reported with confidence 1, and their contexts find others like them. Nulls and
@@ -318,7 +327,15 @@ def find_personal_data(
     """
     with scratch_tables(docs.sparkSession) as keep:
         pieces, mentions = _scan(docs, known, keep)
-        beliefs, _ = _discover(mentions, bootstrap, keep)
+        beliefs, trusted = _discover(mentions, bootstrap, keep)
+        shaped = "|".join(_PATTERNS[kind] for kind in ("email", LEARNED_KIND))
+        words = plain_identifiers(docs, keep(trusted), shaped, bootstrap.min_confidence, keep)
+        if not words.isEmpty():
+            # Such words are no candidates of the first scan, so they are looked up like known ones.
+            values = words.select("value")
+            sought = values if known is None else values.union(_as_values(known))
+            pieces, mentions = _scan(docs, sought, keep)
+            beliefs = beliefs.union(words).groupBy("value").agg(F.max("belief").alias("belief"))
         seeds = mentions.where("is_seed").withColumn("belief", F.lit(1.0))
         discovered = mentions.where(F.col("is_seed").isNull()).join(beliefs, "value")
         found = (

@@ -1,0 +1,95 @@
+"""Names and handles that only their contexts give away.
+
+A pattern such as `at <>` may be right about every token that looks like an identifier, and still
+stand before ordinary words all the time. So trusted patterns are scored again over all the words
+that fill them. A plain word has no shape to vouch for it either: it takes two different neighbours
+to point at it, and it must not be part of the corpus's everyday vocabulary.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from duebook.plans.joins import join_summary, keep_among
+from duebook.plans.lineage import Keep, evaluate_once
+
+_MIN_NEIGHBOURS = 2
+# Trusted neighbours must point at a word at least this often for each time that it occurs.
+_MIN_POINTED_SHARE = 0.5
+
+# What is left of a run without white space once the punctuation around it is gone.
+_WORD = r"\A[^\p{L}\p{N}]*+(\p{L}(?:\S*[\p{L}\p{M}\p{N}])?)"
+# A pattern with words on one side only; the group is the word next to the slot.
+_ONE_SIDED = (r"(?<!\S)(\S+) <>\z", r"\A<> (\S+)")
+
+
+def _runs() -> Column:
+    return F.regexp_extract_all(F.col("text").cast("string"), F.lit(r"\S++"), 0)
+
+
+def _word(run: Column | str) -> Column:
+    return F.regexp_extract(run, _WORD, 1)
+
+
+def _fillers(docs: DataFrame, trusted: DataFrame, shaped: str) -> DataFrame:
+    """The `count` of each plain `value` in each trusted `pattern`, with its nearest `neighbour`."""
+
+    def slot(run: str, neighbour: Column, wider: Column) -> Column:
+        patterns = F.array(neighbour, F.lower(wider)).alias("patterns")
+        return F.struct(_word(run).alias("value"), neighbour.alias("neighbour"), patterns)
+
+    nearest = F.concat(*(F.regexp_extract("pattern", side, 1) for side in _ONE_SIDED))
+    anchors = trusted.select(nearest.alias("anchor"))
+    shifted = (F.concat(F.array_repeat(F.lit(None).cast("string"), n), "runs") for n in (2, 1, 0))
+    triples = (
+        evaluate_once(docs.select("text"), runs=_runs())
+        .select(F.inline(F.arrays_zip(*shifted)).alias("previous", "anchor", "following"))
+        .withColumn("anchor", F.lower("anchor"))
+    )
+    leading, trailing = F.concat("anchor", F.lit(" <>")), F.concat(F.lit("<> "), "anchor")
+    slots = F.array(
+        slot("following", leading, F.concat("previous", F.lit(" "), leading)),
+        slot("previous", trailing, F.concat(trailing, F.lit(" "), "following")),
+    )
+    filled = (
+        keep_among(triples, "anchor", anchors)
+        .select(F.inline(slots))
+        .where((F.col("value") != "") & ~F.col("value").rlike(shaped))
+        .select(F.explode("patterns").alias("pattern"), "neighbour", "value")
+    )
+    return keep_among(filled, "pattern", trusted.select("pattern")).groupBy(*filled.columns).count()
+
+
+def plain_identifiers(
+    docs: DataFrame, trusted: DataFrame, shaped: str, min_confidence: float, keep: Keep
+) -> DataFrame:
+    """The `belief` in each word, as a `value`, that `trusted` patterns show to be an identifier.
+
+    `trusted` has each `pattern` with its `instances` and `confidence` so far. Words in which the
+    regular expression `shaped` finds a match are among those instances, and are left out here.
+    """
+    fillers = keep(_fillers(docs, trusted, shaped))
+    words = fillers.groupBy("pattern").agg(F.count("*").alias("words"))
+    judged = F.col("instances") + 1
+    diluted = F.round(F.col("confidence") * judged / (judged + F.col("words")), 6)
+    still_trusted = (
+        trusted.join(words, "pattern")
+        .select("pattern", diluted.alias("belief"))
+        .where(F.col("belief") >= min_confidence)
+    )
+    belief = F.max("belief").alias("belief")
+    shortlist = keep(
+        join_summary(fillers, still_trusted, "pattern")
+        .groupBy("value", "neighbour")
+        .agg(belief, F.max("count").alias("pointed"))
+        .groupBy("value")
+        .agg(belief, F.sum("pointed").alias("pointed"), F.count("*").alias("neighbours"))
+        .where(F.col("neighbours") >= _MIN_NEIGHBOURS)
+    )
+    if shortlist.isEmpty():
+        return shortlist.select("value", "belief")
+    everywhere = docs.select(F.explode(_runs()).alias("run")).select(_word("run").alias("value"))
+    counts = keep_among(everywhere, "value", shortlist.select("value")).groupBy("value").count()
+    is_rare_elsewhere = F.col("pointed") >= _MIN_POINTED_SHARE * F.col("count")
+    return keep(shortlist.join(counts, "value").where(is_rare_elsewhere).select("value", "belief"))

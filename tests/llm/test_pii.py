@@ -107,6 +107,41 @@ def test_known_values_may_have_any_form(spark, corpus):
     assert discovered(corpus, texts, known=known) == sorted([*names, "jsmith"])
 
 
+def test_handles_without_a_digit_are_learned_and_ordinary_words_are_not(corpus):
+    # Made-up handles.
+    handles, frames = ["jsmith", "Zoë_B"], ("ping {}", "{} replied", "from {}")
+    texts = [
+        *(frame.format(f"p{n}@example.org") for frame in frames for n in range(20)),
+        *(frame.format(word) for frame in frames[:2] for word in [*handles, "nobody"]),
+        '😀 thanks, "jsmith"!',
+        "jsmith@example.org",
+        # An everyday word, one with a single neighbour, and one whose second neighbour is loose.
+        *(f"nobody came {n} times" for n in range(5)),
+        "ping once",
+        "ping afar",
+        *(f"from {word}" for word in ["afar", *("x" * n for n in range(1, 30))]),
+    ]
+    assert discovered(corpus, texts) == sorted([*handles * 2, "jsmith"])
+
+
+def test_bootstrapping_matches_a_plain_walk_of_the_graph(corpus):
+    chance = random.Random(3)
+    seeds, others = [f"p{n}@example.org" for n in range(25)], [f"code{n}x" for n in range(40)]
+    graph = {f"w{'o' * n}rd": chance.sample(seeds + others, 9) for n in range(40)}
+    beliefs = dict.fromkeys(seeds, 1.0)
+    for _ in range(3):
+        earlier, beliefs = beliefs, dict.fromkeys(seeds, 1.0)
+        for values in graph.values():
+            confidence = round(sum(earlier.get(value, 0) for value in values) / 10, 6)
+            if confidence >= 0.5:
+                beliefs |= {value: max(confidence, beliefs.get(value, 0)) for value in values}
+    texts = [f"{word} {value}" for word, values in graph.items() for value in values]
+    rows = pii.find_personal_data(corpus(enumerate(texts)), pii.Bootstrap(min_confidence=0.5))
+    found = {texts[n][s.start : s.end]: s.confidence for n, spans in rows.collect() for s in spans}
+    assert found == {v: beliefs[v] for values in graph.values() for v in values if v in beliefs}
+    assert set() < found.keys() & others < set(others)
+
+
 def test_copies_of_one_seed_do_not_make_a_pattern(corpus):
     assert discovered(corpus, ["see a@example.org"] * 50 + ["see figure-12"]) == []
 
