@@ -25,12 +25,21 @@ number -> CASE WHEN number RLIKE r'{_SCIENTIFIC}' THEN
 ELSE number END
 """
 
+# Adds one to digits of any length: the closing nines and the digit before them each move on by one.
+_UP_TO_NINES = "length(trim(TRAILING '9' FROM digits))"
+_PLUS_ONE = f"""
+digits -> trim(LEADING '0' FROM left(digits, {_UP_TO_NINES} - 1)
+    || translate(substr(digits, {_UP_TO_NINES}), '0123456789', '1234567890'))
+"""
+
 # Only the first decimal matters, and cutting off the others keeps a cast from rounding twice.
 _WHOLE_NUMBER = rf"""
 written -> coalesce(
     if(length(written) <= 18, string(round(try_cast(written AS decimal(38, 18)))), NULL),
     transform(transform(array(written), {_WITHOUT_EXPONENT}), plain -> coalesce(
         string(round(try_cast(regexp_replace(plain, r'(\.\d)\d+', '$1') AS decimal(38, 1)))),
+        CASE WHEN plain RLIKE r'\A\s*[-+]?\d++\.[5-9]\d*+\s*\z' THEN regexp_extract(plain, '-', 0)
+            || transform(array('0' || regexp_substr(plain, r'\d+')), {_PLUS_ONE})[0] END,
         regexp_substr(trim(plain), r'\A[-+]?\d++(?:[.\d]*[eE]\+?\d++)?(?=\.?\d*\z)')
     ))[0]
 )
@@ -43,8 +52,5 @@ def without_exponent(number: Column) -> Column:
 
 
 def whole_number(number: Column) -> Column:
-    """A number rounded to an integer as text, halves away from zero; null if it is no number.
-
-    One of more than 37 digits is not rounded, but only loses its fraction.
-    """
+    """A number rounded to an integer as text, halves away from zero; null if it is no number."""
     return let(number, _WHOLE_NUMBER)

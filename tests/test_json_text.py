@@ -64,6 +64,7 @@ def test_exponents_are_written_out_exactly(spark):
 
 def test_whole_numbers_round_once_at_any_magnitude(spark):
     numbers = ["9.5", "-0.5", " 14.5 ", "10.4" + "9" * 50, "1e21", "1e400", "1.45e1", "3e-400"]
+    numbers += ["9" * 37 + ".5", "9" * 60 + ".5", "-" + "1299" * 12 + ".51", "7" * 45 + ".49"]
     exact = Context(prec=500, rounding=ROUND_HALF_UP)
     expected = [f"{exact.quantize(Decimal(number), 1):f}" for number in numbers]
     assert evaluate(spark, numbers, whole_number) == expected
