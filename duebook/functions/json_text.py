@@ -74,6 +74,19 @@ source -> transform(
 )[0]
 """
 
+_DECODED = f"from_json('[' || %s || ']', 'array<string>', {ANY_LENGTH})"
+_AS_TEXT = rf"""
+written -> CASE
+    WHEN startswith(written, '"')
+        THEN if(contains(written, '\\'), {_DECODED % "written"}[0], btrim(written, '"'))
+    WHEN startswith(written, '{{') OR startswith(written, '[') THEN array_join(transform(
+        regexp_extract_all(written, r'{STRING}|[^"\s]++', 0),
+        token -> if(contains(token, '\\'), btrim(to_json({_DECODED % "token"}), '[]'), token)
+    ), '')
+    WHEN written != 'null' THEN written
+END
+"""
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -145,17 +158,7 @@ def text(value: Column) -> Column:
 
     Compact JSON keeps numbers as written and members in order, and escapes only what it must.
     """
-
-    def plain(token: Column) -> Column:
-        return F.when(token.contains("\\"), quoted(unquoted(token))).otherwise(token)
-
-    tokens = F.regexp_extract_all(value, F.lit(rf'{STRING}|[^"\s]++'), 0)
-    compact = F.array_join(F.transform(tokens, plain), "")
-    return (
-        F.when(is_string(value), unquoted(value))
-        .when(value.startswith("{") | value.startswith("["), compact)
-        .when(value != "null", value)
-    )
+    return let(value, _AS_TEXT)
 
 
 def integer(value: Column) -> Column:

@@ -13,10 +13,6 @@ Specs are data and are joined to the records, so one plan serves any number of t
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,28 +58,27 @@ _BRIDGE_NAMES = {
 def _problems() -> Column:
     """The sections of the parsed spec that are present but not of the shape they should be."""
 
-    def is_text(entry: Column, path: str = "$") -> Column:
-        return F.schema_of_variant(V.member(entry, path)).eqNullSafe("STRING")
-
-    def is_conversion(entry: Column) -> Column:
-        return reduce(and_, (is_text(entry, f"$.{name}") for name in _BRIDGE_NAMES.values()))
+    def is_a(kind: str, value: str, path: str = "$") -> str:
+        found = f"schema_of_variant(try_variant_get({value}, '{path}'))"
+        return f"(startswith({found}, '{kind}') IS TRUE)"
 
-    def has_only(name: str, check: Callable[[Column], Column]) -> Column:
-        entries_pass = F.forall(F.map_values(name), lambda entry: check(entry))
-        return V.is_object("parsed", f"$.{name}") & entries_pass
+    def has_only(name: str, check: str) -> str:
+        entries_pass = f"forall(map_values({name}), entry -> {check})"
+        return f"{is_a('OBJECT', 'parsed', f'$.{name}')} AND {entries_pass}"
 
+    is_conversion = " AND ".join(is_a("STRING", "entry", f"$.{n}") for n in _BRIDGE_NAMES.values())
     is_valid = {
-        "normal_mapping": has_only("normal_mapping", is_text),
-        "many2one_mapping": has_only("many2one_mapping", V.is_object),
-        "default_field_mapping": V.is_object("parsed", "$.default_field_mapping"),
-        "filter_by_company": V.boolean(V.member("parsed", "$.filter_by_company")).isNotNull(),
+        "normal_mapping": has_only("normal_mapping", is_a("STRING", "entry")),
+        "many2one_mapping": has_only("many2one_mapping", is_a("OBJECT", "entry")),
+        "default_field_mapping": is_a("OBJECT", "parsed", "$.default_field_mapping"),
+        "filter_by_company": is_a("BOOLEAN", "parsed", "$.filter_by_company"),
         "convert_m2o_to_m2m": has_only("convert_m2o_to_m2m", is_conversion),
     }
     faults = (
-        F.when(V.text("parsed", f"$.{name}").isNotNull() & ~valid, name)
+        f"if(try_variant_get(parsed, '$.{name}', 'string') IS NULL OR {valid}, NULL, '{name}')"
         for name, valid in is_valid.items()
     )
-    return F.array_compact(F.array(*faults))
+    return F.expr(f"array_compact(array({', '.join(faults)}))")
 
 
 def _with_copies(sections: DataFrame) -> DataFrame:
@@ -147,10 +142,13 @@ def _join_rules(records: DataFrame, rules: DataFrame, how: str = "inner") -> Dat
 
 
 def _selected(records: DataFrame, rules: DataFrame, company_id: int | None) -> DataFrame:
-    selected = with_fields(_join_rules(records, rules))
+    joined, shared = _join_rules(records, rules), ~F.col("by_company")
     if company_id is None:
-        return selected
-    return selected.where(~F.col("by_company") | (integer_field("company_id") == company_id))
+        return with_fields(joined)
+    # A record in which no member has the company's id as its value need not be parsed at all.
+    names_company = F.col("definition").rlike(rf":\s*+-?{abs(company_id)}\s*+[,}}]")
+    candidates = with_fields(joined.where(shared | names_company))
+    return candidates.where(shared | (integer_field("company_id") == company_id))
 
 
 def _copied_value(copy: Column) -> Column:
@@ -182,11 +180,10 @@ def migrated_cells(
 ) -> DataFrame:
     """The rows of `migrate_rows` as `cells`, without writing JSON only to cut it again."""
 
-    def cell(copy: Column, value: Column) -> Column:
-        return F.struct(copy["name"].alias("name"), J.text(value).alias("value"))
+    def cell(copy: Column) -> Column:
+        return F.struct(copy["name"].alias("name"), J.text(_copied_value(copy)).alias("value"))
 
-    copied = F.zip_with("copies", F.transform("copies", _copied_value), cell)
-    cells = F.sort_array(F.concat(copied, "constant_cells")).alias("cells")
+    cells = F.sort_array(F.concat(F.transform("copies", cell), "constant_cells")).alias("cells")
     return without_copies(_selected(records, rules, company_id).select(*RECORD_KEY, cells))
 
 

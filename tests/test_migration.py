@@ -196,3 +196,36 @@ def test_tables_are_migrated_page_by_page(spark, frame, out, monkeypatch):
     published = migrate_databases(frame("db_dumps", *ROWS), specs, out, company_id=6)
     counts = {table: version.read("records").count() for table, version in published.items()}
     assert counts == {"account": 3, "partner": 1}
+
+
+def test_only_the_company_column_decides_which_records_move(spark, frame):
+    texts = {
+        1: '{"company_id" :\n 6 }',
+        2: '{"company\\u005fid":6,"name":"Escaped"}',
+        3: '{"company_id":7,"company_id":6}',
+        4: '{"company_id":7,"parent_id":6}',
+        5: '{"company_id":66}',
+        6: '{"company_id":-6}',
+        7: '{"company_id":"6","props":{"company_id":6}}',
+    }
+    dumps = frame("db_dumps", *(record("partner", key, text) for key, text in texts.items()))
+    rules = migration.parse_specs(spec_table(spark, SPECS))
+    assert set(definitions(migration.migrate_rows(records_of(dumps, OLD), rules, 6))) == {1, 2, 3}
+
+
+def test_each_misshapen_section_of_a_spec_is_named(spark):
+    faults = [
+        ("normal_mapping", ["a"]),
+        ("normal_mapping", {"a": 1}),
+        ("normal_mapping", {"a": None}),
+        ("many2one_mapping", {"a": "b"}),
+        ("many2one_mapping", {"a": [{}]}),
+        ("default_field_mapping", "OBJECT"),
+        ("filter_by_company", "true"),
+        ("convert_m2o_to_m2m", {"a": {"relation_table": "b"}}),
+    ]
+    sound = {**SPECS, "sparse": {"normal_mapping": None, "many2one_mapping": {"a": {}}}}
+    faulty = {f"t{n}": dict([fault]) for n, fault in enumerate(faults)}
+    rules = migration.parse_specs(spec_table(spark, sound | faulty))
+    expected = {table: list(faulty.get(table, ())) for table in sound | faulty}
+    assert by_key(rules, "table_name", "problems") == expected
