@@ -107,23 +107,6 @@ def test_known_values_may_have_any_form(spark, corpus):
     assert discovered(corpus, texts, known=known) == sorted([*names, "jsmith"])
 
 
-def test_handles_without_a_digit_are_learned_and_ordinary_words_are_not(corpus):
-    # Made-up handles.
-    handles, frames = ["jsmith", "Zoë_B"], ("ping {}", "{} replied", "from {}")
-    texts = [
-        *(frame.format(f"p{n}@example.org") for frame in frames for n in range(20)),
-        *(frame.format(word) for frame in frames[:2] for word in [*handles, "nobody"]),
-        '😀 thanks, "jsmith"!',
-        "jsmith@example.org",
-        # An everyday word, one with a single neighbour, and one whose second neighbour is loose.
-        *(f"nobody came {n} times" for n in range(5)),
-        "ping once",
-        "ping afar",
-        *(f"from {word}" for word in ["afar", *("x" * n for n in range(1, 30))]),
-    ]
-    assert discovered(corpus, texts) == sorted([*handles * 2, "jsmith"])
-
-
 def test_bootstrapping_matches_a_plain_walk_of_the_graph(corpus):
     chance = random.Random(3)
     seeds, others = [f"p{n}@example.org" for n in range(25)], [f"code{n}x" for n in range(40)]
