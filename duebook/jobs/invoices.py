@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,16 +60,27 @@ def queue_invoice_requests(
     `no_target` (updates that name nothing to update). One commit covers all four, so a stopped run
     loses no request and its rerun queues none twice. `files` may hold the whole feed or only its
     latest part.
+
+    The same commit covers two indexes, of the files handled and of their texts' digests. A run asks
+    these, and never reads the ledger of earlier runs.
     """
     output = Output(files.sparkSession, out)
-    with output.new_version() as version:
-        handled = output.read_appended("ledger") if version.previous else None
-        if handled is not None:
-            files = materialize(files.join(handled, "file_id", "left_anti"))
+    history = partial(output.read_appended, "ledger")
+    with (
+        output.new_version() as version,
+        version.indexing("handled_files", "file_id", "bigint", history) as handled_files,
+        version.indexing("handled_texts", "digest", "binary", history) as handled_texts,
+    ):
+        if version.previous:
+            files = materialize(handled_files.unseen(files))
         validated = tax.validate(files)
-        version.write("ledger", submission.ledger_entries(validated, handled))
+        facts = materialize(submission.file_facts(validated))
+        known = handled_texts.seen(facts.select("digest").distinct())
+        version.write("ledger", submission.ledger_entries(facts, known))
 
         ledger, action = version.read("ledger"), F.col("action")
+        handled_files.add(ledger)
+        handled_texts.add(ledger.where(~action.isin(submission.REPEAT, submission.QUARANTINED)))
         queued = files.join(ledger.where(~action.isin(*submission.QUEUED)), "file_id", "left_anti")
         enriched = tax.tax_enrich(tax.validate(queued), tax_codes)
         reshaped = supplier_invoice.invoice_reshape(enriched, settings)

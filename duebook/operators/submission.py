@@ -7,35 +7,39 @@ from pyspark.sql import functions as F
 
 from duebook.operators.supplier_invoice import is_addition, reference_name, update_target
 from duebook.plans.joins import join_summary
-from duebook.plans.lineage import materialize
 
 ADD, UPDATE = QUEUED = ("add", "update")
 REPEAT, NO_TARGET, QUARANTINED = "repeat", "no_target", "quarantined"
 
 
-def ledger_entries(validated: DataFrame, handled: DataFrame | None = None) -> DataFrame:
-    """The `action` for each new file, with the `reference_name` and `target_id` of an update.
+def file_facts(validated: DataFrame) -> DataFrame:
+    """Each file's SHA-256 `digest`, and the `action` that it asks for if it is no repeat.
 
-    A fit file is a repeat if its exact text is in the ledger so far, `handled`, or in a file that
-    is earlier by `landed_at` and then `file_id`. Texts are compared by SHA-256 and never shuffled.
+    Texts are compared by their digests from here on, and never shuffled.
     """
-    action, target = F.col("action"), F.col("target_id")
     wanted = (
         F.when(F.col("failure").isNotNull(), QUARANTINED)
         .when(is_addition(), ADD)
-        .when(target.isNull(), NO_TARGET)
+        .when(F.col("target_id").isNull(), NO_TARGET)
         .otherwise(UPDATE)
     )
-    facts = materialize(
-        validated.withColumn("target_id", update_target()).select(
-            "file_id",
-            "landed_at",
-            F.unhex(F.sha2("body", 256)).alias("digest"),
-            wanted.alias("action"),
-            reference_name().alias("reference_name"),
-            target,
-        )
+    return validated.withColumn("target_id", update_target()).select(
+        "file_id",
+        "landed_at",
+        F.unhex(F.sha2("body", 256)).alias("digest"),
+        wanted.alias("action"),
+        reference_name().alias("reference_name"),
+        "target_id",
     )
+
+
+def ledger_entries(facts: DataFrame, handled: DataFrame | None = None) -> DataFrame:
+    """The `action` for each of the `file_facts`, with an update's `reference_name` and `target_id`.
+
+    A fit file is a repeat if its `digest` is among those `handled` so far, or is that of a file
+    that is earlier by `landed_at` and then `file_id`. The facts are read twice.
+    """
+    action = F.col("action")
     firsts = facts.groupBy("digest").agg(F.min(F.struct("landed_at", "file_id")).alias("first"))
     if handled is not None:
         firsts = join_summary(firsts, handled.select("digest").distinct(), "digest", "left_anti")

@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -25,9 +25,9 @@ from duebook.plans.parallel import run_each
 from duebook.session import prepare
 from duebook.sources import hadoop
 from duebook.sources.formats import PARQUET, Format
+from duebook.sources.key_index import KeyIndex
 from duebook.sources.keyed_table import KeyedTable
 from duebook.sources.layers import LAYER_PREFIX, MANIFEST_FILE, Layered, read_manifest
-from duebook.sources.path_index import PathIndex
 
 COMMIT_MARKER = "_COMMITTED"
 SCHEMA_FILE = "_schema.json"
@@ -83,7 +83,7 @@ class Version:
         """A table of this version that is kept in layers, or None for any other."""
         if (manifest := read_manifest(self.spark, self.path(table))) is None:
             return None
-        kind = KeyedTable if "keys" in manifest else PathIndex
+        kind = KeyedTable if "keys" in manifest else KeyIndex
         return kind(self.spark, self.path(table), **manifest)
 
     def all_layered(self) -> list[Layered]:
@@ -118,10 +118,24 @@ class Version:
         with self.changing(table, rows, keys, with_action) as stored:
             stored.upsert(rows)
 
-    def add_paths(self, table: str, paths: DataFrame) -> None:
-        """Add to an index of paths."""
-        index = PathIndex(self.spark, self.path(table), **(self._inherited(table) or {}))
-        index.add(paths)
+    @contextmanager
+    def indexing(
+        self,
+        table: str,
+        column: str,
+        key_type: str,
+        history: Callable[[], DataFrame] | None = None,
+    ) -> Iterator[KeyIndex]:
+        """An index of keys as the previous version left it, to be added to within the block.
+
+        If there are earlier versions and they kept no such index, it starts from their `history`.
+        """
+        manifest = self._inherited(table)
+        settings = manifest or KeyIndex.settings_for(column, key_type)
+        index = KeyIndex(self.spark, self.path(table), **settings)
+        if history and self.previous and not manifest:
+            index.add(history().select(column).distinct())
+        yield index
         index.save()
 
     def write(

@@ -33,16 +33,18 @@ def escalate_once(
     """Handle the vouchers that fall due in newly landed Parquet snapshots.
 
     Appends to the tables `ledger` and `outbox`. One commit covers both, so no notice is lost or
-    repeated.
+    repeated. It also covers an index of the handled ids, so that no run reads the ledger.
     """
     output = Output(tables.spark, out)
 
+    def history() -> DataFrame:
+        return output.read_appended("ledger").selectExpr("voucher_id AS id")
+
     def handle(due: DataFrame, version: Version) -> None:
-        fresh = top_per_group(due, ["id"], ["as_of"], 1)
-        if version.previous:
-            handled = output.read_appended("ledger").select(F.col("voucher_id").alias("id"))
-            fresh = fresh.join(handled, "id", "left_anti")
-        escalated = materialize(escalate(fresh, people_of(tables)))
+        earliest = materialize(top_per_group(due, ["id"], ["as_of"], 1))
+        with version.indexing("handled_vouchers", "id", "bigint", history) as handled:
+            escalated = materialize(escalate(handled.unseen(earliest), people_of(tables)))
+            handled.add(escalated.selectExpr("voucher_id AS id"))
         handled_at = F.col("as_of").alias("handled_at")
         version.write_all(
             ledger=escalated.select("voucher_id", handled_at, "outcome", "email_to"),

@@ -88,7 +88,7 @@ def publish_files(
     with one relative path to a line. It is read as a stream and the landing folder is never listed,
     so a run's cost follows its new files. Without it, the executors list the whole folder.
 
-    The paths that were handled are a `PathIndex`, committed with what `write` made of them. A
+    The paths that were handled are a `KeyIndex`, committed with what `write` made of them. A
     file must appear whole. A listing ignores names that start with '_' or '.', so a sender can
     write under such a name and then rename.
     """
@@ -106,7 +106,8 @@ def publish_files(
             with output.new_version("files") as version:
                 files = read_files(entries.withColumn("is_dir", F.lit(False)), landing, file_id)
                 write(files.drop("is_dir"), version)
-                version.add_paths(HANDLED, share)
+                with version.indexing(HANDLED, "path", "string") as handled:
+                    handled.add(share)
 
     if manifests is None:
         is_visible_file = ~F.col("is_dir") & ~F.col("path").rlike("(^|/)[_.]")

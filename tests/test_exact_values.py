@@ -11,7 +11,7 @@ from duebook.functions import json_text as J
 from duebook.functions import variants as V
 from duebook.operators import tax
 from duebook.operators.participants import participant_flatten
-from duebook.operators.submission import ledger_entries
+from duebook.operators.submission import file_facts, ledger_entries
 from duebook.queries import catalog, invoices, migration, upgrade
 from tests.support import by_key, dumped, record, write_tables
 from tests.test_supplier_invoice import OURS, request_of, text_at
@@ -145,7 +145,7 @@ def test_validity_and_targets_are_the_same_at_any_size(spark, tables):
     }
     files = tables(landed_files=landed(*beside_attachments(*outcomes))).files("invoice")
     expected = [action or "quarantined" for action in outcomes.values() for _ in range(3)]
-    found = by_key(ledger_entries(tax.validate(files)), "file_id", "action")
+    found = by_key(ledger_entries(file_facts(tax.validate(files))), "file_id", "action")
     assert found == dict(enumerate(expected))
 
 

@@ -1,10 +1,10 @@
-"""The index of handled paths, against a plain set."""
+"""The index of handled keys, against a plain set."""
 
 from __future__ import annotations
 
 import pytest
 
-from duebook.sources import path_index
+from duebook.sources import key_index
 from duebook.sources.outputs import Output
 from tests.support import bag, stopped_at_commit
 
@@ -16,9 +16,12 @@ def paths(spark):
 
 @pytest.fixture
 def add(spark, out):
-    def run(rows):
-        with Output(spark, out).new_version() as version:
-            version.add_paths("handled", rows)
+    def run(rows, history=None):
+        with (
+            Output(spark, out).new_version() as version,
+            version.indexing("handled", *rows.dtypes[0], history) as index,
+        ):
+            index.add(rows)
         return version.layered("handled")
 
     return run
@@ -27,7 +30,7 @@ def add(spark, out):
 @pytest.fixture
 def opened(monkeypatch):
     """The segment and the kind of each table that is opened."""
-    table, seen = path_index.PathIndex._table, []
+    table, seen = key_index.KeyIndex._table, []
 
     def noting(index, folder, schema):
         segment, _, kind = folder.rpartition("/")
@@ -35,7 +38,7 @@ def opened(monkeypatch):
         seen.extend((number, kind) for number, one in enumerate(segments) if one == segment)
         return table(index, folder, schema)
 
-    monkeypatch.setattr(path_index.PathIndex, "_table", noting)
+    monkeypatch.setattr(key_index.KeyIndex, "_table", noting)
     return seen
 
 
@@ -55,7 +58,7 @@ def test_a_small_run_opens_only_the_segments_that_may_hold_its_paths(paths, add,
 def test_no_path_is_lost_or_doubled_by_merges_stops_or_a_full_filter(
     paths, add, monkeypatch, paths_per_block
 ):
-    monkeypatch.setattr(path_index, "PATHS_PER_BLOCK", paths_per_block)
+    monkeypatch.setattr(key_index, "KEYS_PER_BLOCK", paths_per_block)
     assert add(paths(0)).unseen(paths(3)).count() == 3
     with stopped_at_commit():
         add(paths(7, 4000, 8))
@@ -66,3 +69,29 @@ def test_no_path_is_lost_or_doubled_by_merges_stops_or_a_full_filter(
     expected = [(f"é/{n:06d}",) for n in range(4010) if n % 8 >= 5 or n >= 4000]
     assert bag(index.unseen(paths(4010))) == bag(expected)
     assert index.unseen(paths(0)).collect() == []
+
+
+@pytest.mark.parametrize("key", ["id - 300", "unhex(sha2(string(id), 256))"])
+def test_ids_and_digests_are_kept_like_paths_and_null_is_never_seen(spark, add, key):
+    def rows(*span):
+        return spark.range(*span).selectExpr(f"if(id = 30, NULL, {key}) AS key", "id AS block")
+
+    add(rows(0, 600, 3))
+    index = add(rows(1, 600, 3))
+    expected = [(n,) for n in range(610) if n % 3 == 2 or n >= 600 or n == 30]
+    assert bag(index.unseen(rows(610)), "block") == bag(expected)
+    assert index.seen(rows(6).union(rows(6))).count() == 4
+
+
+def test_narrower_integers_find_their_keys_and_other_types_are_refused(spark, add):
+    with pytest.raises(ValueError, match="not double"):
+        add(spark.range(3).selectExpr("double(id) AS id"))
+    index = add(spark.range(100))
+    assert bag(index.unseen(spark.range(98, 101).selectExpr("int(id) AS id"))) == bag([(100,)])
+
+
+def test_an_output_without_an_index_gets_one_from_its_history_once(spark, out, add):
+    Output(spark, out).publish(ledger=spark.range(5).union(spark.range(5)))
+    add(spark.range(5, 7), lambda: Output(spark, out).read("ledger"))
+    index = add(spark.range(7, 8), lambda: pytest.fail("The history was read again."))
+    assert bag(index.read()) == bag((n,) for n in range(8))

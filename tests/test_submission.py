@@ -72,3 +72,20 @@ def test_several_runs_with_stops_queue_each_request_once(spark, frame, out):
     assert bag(stored("outbox"), "file_id") == bag(files_with("add", "update"))
     assert bag(stored("quarantine"), "file_id") == bag(files_with("quarantined"))
     assert bag(stored("no_target"), "file_id") == bag(files_with("no_target"))
+
+
+def test_a_later_run_finds_old_files_and_repeats_without_the_ledger(frame, out, monkeypatch):
+    queue_invoice_requests(frame("landed_files", *FILES[:5]), out)
+    monkeypatch.delattr(Output, "_published")
+    ledger = queue_invoice_requests(frame("landed_files", *FILES), out).read("ledger")
+    assert by_key(ledger, "file_id", "action") == {
+        file_id: action for file_id, (action, *_) in EXPECTED.items() if file_id <= -5
+    }
+
+
+def test_a_ledger_that_was_kept_without_indexes_still_counts(spark, frame, tmp_path, out):
+    first = queue_invoice_requests(frame("landed_files", *FILES[:5]), str(tmp_path / "first"))
+    Output(spark, out).publish(ledger=first.read("ledger"))
+    queue_invoice_requests(frame("landed_files", *FILES), out)
+    ledger = Output(spark, out).read_appended("ledger")
+    assert bag(ledger, "file_id", "action") == bag((n, case[0]) for n, case in EXPECTED.items())
