@@ -2,6 +2,10 @@
 
 The oldest layer holds most rows. Reading does not shuffle it while the keys of the newer layers
 are small enough for Spark to broadcast, and filters on key columns reach every layer's files.
+
+A layer is clustered by a hash of its keys, into as many buckets as there were shuffle partitions.
+A row's bucket is a column, in which Parquet's dictionaries tell what each row group holds. So even
+keys that are scattered over the whole table are looked up in their own buckets alone.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from duebook.sources.layers import Layered
 ACTION = "action"
 INSERTED, REPLACED, KEPT = ACTIONS = ("inserted", "replaced", "kept")
 
-_DELETED, _LAYER = "_deleted", "_layer"
+_BUCKET, _DELETED, _LAYER = "_bucket", "_deleted", "_layer"
 
 
 def _join_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -33,13 +37,6 @@ def _join_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str
     return rows.join(renamed.withColumn("_found", F.lit(True)), same, how).drop(*renamed.columns)
 
 
-def _within_range_of(keys: DataFrame) -> Column:
-    """A condition that all the keys meet, and by which a scan can skip most of a sorted file."""
-    ends = keys.agg(*(F.array(F.min(name), F.max(name)) for name in keys.columns)).first()
-    ranges = (F.col(name).between(*own) | F.isnull(name) for name, own in zip(keys.columns, ends))
-    return reduce(and_, ranges)
-
-
 class KeyedTable(Layered):
     """Its settings are the `keys`, the `schema`, and whether it is kept `with_action`.
 
@@ -62,14 +59,20 @@ class KeyedTable(Layered):
     def schema(self) -> StructType:
         return StructType.fromJson(self.settings["schema"])
 
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.hash(*self.keys), F.lit(buckets))
+
     def _store(self, rows: DataFrame, folder: str) -> dict[str, Any]:
-        stored = rows.to(self.schema.add(_DELETED, "boolean"))
-        stored.sortWithinPartitions(*self.keys).write.parquet(folder)
-        return {}
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        # Spark leaves this shuffle out where the rows come from one on the same keys.
+        clustered = rows.to(self.schema.add(_DELETED, "boolean")).repartition(*self.keys)
+        stored = clustered.withColumn(_BUCKET, self._bucket(buckets))
+        stored.sortWithinPartitions(_BUCKET, *self.keys).write.parquet(folder)
+        return {"buckets": buckets}
 
     def _scans(self) -> list[DataFrame]:
         """Each layer's rows and deletions, oldest first."""
-        reader = self.spark.read.schema(self.schema.add(_DELETED, "boolean"))
+        reader = self.spark.read.schema(self.schema.add(_DELETED, "boolean").add(_BUCKET, "integer"))
         scans = [reader.parquet(hadoop.literal_glob(self.location(one))) for one in self.layers]
         if self.settings["with_action"]:
             scans[:-1] = (scan.withColumn(ACTION, F.lit(KEPT)) for scan in scans[:-1])
@@ -93,15 +96,39 @@ class KeyedTable(Layered):
     def read(self) -> DataFrame:
         return self._merged(len(self.layers)).select(*self.schema.names)
 
+    def _where_to_look(self, wanted: DataFrame) -> list[Column]:
+        """For each layer, a condition that all wanted keys meet and that its scan can skip by.
+
+        One row is fetched: the ends of each column, and at most a number for each bucket.
+        """
+        names = wanted.columns
+        counts = [layer.facts.get("buckets") for layer in self.layers]
+        usable = set(filter(None, counts)) if len(names) == len(self.keys) else set()
+        typed = wanted.select(*(F.col(n).try_cast(self.schema[n].dataType) for n in names))
+        found = typed.agg(
+            *(F.array(F.min(name), F.max(name)) for name in names),
+            *(F.collect_set(self._bucket(count)) for count in usable),
+        ).first()
+        in_range = reduce(
+            and_, (F.col(name).between(*ends) | F.isnull(name) for name, ends in zip(names, found))
+        )
+        in_buckets = {
+            count: in_range & F.expr(f"{_BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'})")
+            for count, buckets in zip(usable, found[len(names) :])
+        }
+        return [in_buckets.get(count, in_range) for count in counts]
+
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows that match `wanted`, which has some or all key columns and is read repeatedly.
 
-        Only the part of the table between its least and greatest keys is scanned, and only the
-        matching rows are merged.
+        Only the part of the table between its least and greatest keys is scanned, and for whole
+        keys only their buckets. Only the matching rows are merged.
         """
-        rows = union_all(scan.withColumn(_LAYER, F.lit(n)) for n, scan in enumerate(self._scans()))
-        if self.layers:
-            rows = _join_keys(rows.where(_within_range_of(wanted)), wanted, wanted.columns, "semi")
+        if not self.layers:
+            return self.read()
+        scans = (scan.where(own) for scan, own in zip(self._scans(), self._where_to_look(wanted)))
+        rows = union_all(scan.withColumn(_LAYER, F.lit(n)) for n, scan in enumerate(scans))
+        rows = _join_keys(rows, wanted, wanted.columns, "semi")
         if len(self.layers) > 1:
             rows = latest_per_key(rows, self.keys, [_LAYER])
         return rows.where(~F.col(_DELETED)).select(*self.schema.names)

@@ -21,6 +21,13 @@ def rows_below(folder) -> int:
     return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
 
 
+def rows_scanned(frame) -> int:
+    """How many rows Parquet hands to the one scan of a frame without shuffles."""
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 @pytest.fixture
 def output(spark, tmp_path) -> Output:
     return Output(spark, str(tmp_path / "odd [name] {1}"))
@@ -53,6 +60,34 @@ def test_an_upsert_writes_only_its_own_rows_and_reading_does_not_shuffle_the_res
     assert "Exchange hashpartitioning" not in executed_plan(version.read("t").where("id < 9"))
 
 
+def test_scattered_keys_are_looked_up_in_their_own_buckets(spark, output, configure):
+    configure({"spark.sql.shuffle.partitions": "50"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    with output.new_version() as version:
+        version.upsert("t", spark.range(200_000).withColumn("value", F.lit("old")), ["id"])
+    table, wanted = version.layered("t"), spark.range(0, 200_000, 14_000)
+    (scan,), (condition,) = table._scans(), table._where_to_look(wanted)
+    assert rows_scanned(scan.where(condition)) <= 15 * 4200
+    assert bag(table.lookup(wanted), "id") == bag(wanted)
+
+
+def test_lookups_hold_across_bucket_counts_key_types_and_parts_of_keys(spark, output, configure):
+    for partitions, step in (("5", 1), ("13", 2)):
+        configure({"spark.sql.shuffle.partitions": partitions})
+        rows = spark.range(0, 90, step).selectExpr("string(id % 3) AS db", "id", f"{step} AS step")
+        with output.new_version() as version:
+            version.upsert("t", rows, ["db", "id"])
+    table = version.layered("t")
+    keys = [(4, "1"), (7, "1"), (7, "2"), (None, None)]
+    wanted = spark.createDataFrame(keys, "id int, db string")
+    expected = bag([("1", 4, 2), ("1", 7, 1)])
+    assert bag(table.lookup(wanted)) == expected
+    assert table.lookup(wanted.select("db")).count() == 60
+    assert table.lookup(wanted.limit(0)).collect() == []
+    table.layers[0].facts.clear()
+    assert bag(table.lookup(wanted)) == expected
+
+
 def test_a_run_of_changes_matches_a_dictionary_and_every_version_stays_readable(change, output):
     chance, model, history = random.Random(5), {}, []
     assert change({}).read("t").collect() == []
