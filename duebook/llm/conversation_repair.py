@@ -2,19 +2,22 @@
 
 A conversation of several pieces is solved exactly too. Each piece is searched from every stage to
 every stage, the cheapest chain of these crossings is chosen, and each piece is then repaired
-between its two stages. Only the choice sees a whole conversation, as a few numbers for each piece.
+between its two stages. A long chain is itself cut into stretches, each of which is crossed like a
+piece, so no task ever sees a whole conversation of unbounded length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
+from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm import edit_search as edits
 from duebook.llm.conversations import in_pieces
+from duebook.llm.frames import quotient
 from duebook.plans.joins import join_summary
 from duebook.plans.lineage import materialize, spread
 from duebook.plans.tasks import flat_map, ship_with_tasks
@@ -23,14 +26,17 @@ ship_with_tasks(__name__)
 
 # A search takes time in the square of its turns, and a level of recursion for each.
 PIECE_TURNS = 48
+STRETCH_PIECES = 1024
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _SENTENCE_ENDS = (".", "!", "?")
 _LEGAL_PAIRS = {("s", "u"), ("u", "a"), ("a", "u")}
 _LARGEST_COUNT = 2**63 - 1
 
-_CROSSINGS = "array<struct<entry: tinyint, goal: tinyint, cost: int>>"
+_CROSSINGS = "array<struct<entry: tinyint, goal: tinyint, cost: long>>"
 _BEFORE = "struct<turn: long, initial: string>"
+_SUMMARY = f"last_turn {_BEFORE}, crossings {_CROSSINGS}"
+_ROUTE = f"before {_BEFORE}, entry int, goal int"
 _REPAIRED = (
     "gaps long, blank long, duplicate long, truncated long, illegal long, cost long, audit string,"
     " turns array<struct<role: string, text: string>>"
@@ -102,20 +108,67 @@ def _crossings(
     yield conv_id, piece, last_turn, [crossing[1:] for crossing in sorted(found)]
 
 
-def _cheapest_chain(conv_id: object, pieces: list[dict]) -> Iterator[tuple]:
-    """Each piece's `before`, `entry` and `goal`. Of equally cheap crossings, the first is taken."""
-    to_end, choices = {edits.END: 0}, []
+def _cheapest_chains(pieces: list[dict], goal: int) -> dict[int, tuple[int, list[int]]]:
+    """For each stage that leads to the goal: the cost, and the place of each piece's crossing.
+
+    Of equally cheap crossings, the first is taken.
+    """
+    to_goal, choices = {goal: 0}, []
     for piece in reversed(pieces):
-        costs, goals = {}, {}
-        for entry, goal, cost in map(dict.values, piece["crossings"]):
-            if goal in to_end and (entry not in costs or cost + to_end[goal] < costs[entry]):
-                costs[entry], goals[entry] = cost + to_end[goal], goal
-        to_end = costs
-        choices.append(goals)
-    before, entry = None, edits.START
-    for piece, goals in zip(pieces, reversed(choices)):
-        yield conv_id, piece["piece"], before, entry, goals[entry]
-        before, entry = piece["last_turn"], goals[entry]
+        costs, chosen = {}, {}
+        for place, (entry, left_in, cost) in enumerate(map(dict.values, piece["crossings"])):
+            if left_in in to_goal and cost + to_goal[left_in] < costs.get(entry, inf):
+                costs[entry], chosen[entry] = cost + to_goal[left_in], (place, left_in)
+        to_goal = costs
+        choices.append(chosen)
+
+    def places(stage: int) -> Iterator[int]:
+        for chosen in reversed(choices):
+            place, stage = chosen[stage]
+            yield place
+
+    return {entry: (cost, list(places(entry))) for entry, cost in to_goal.items()}
+
+
+def _stretch_crossings(conv_id: object, stretch: int, pieces: list[dict]) -> Iterator[tuple]:
+    """Like `_crossings`, for several pieces in a row.
+
+    From one stage, no piece's edits are the start of others for it. So chains are in the ASCII
+    order of their edits when they are in the order of their places.
+    """
+    found = [
+        (places, entry, goal, cost)
+        for goal in {crossing["goal"] for crossing in pieces[-1]["crossings"]}
+        for entry, (cost, places) in _cheapest_chains(pieces, goal).items()
+    ]
+    yield conv_id, stretch, pieces[-1]["last_turn"], [crossing[1:] for crossing in sorted(found)]
+
+
+def _stretch_route(
+    conv_id: object,
+    pieces: list[dict],
+    before: dict | None = None,
+    entry: int = edits.START,
+    goal: int = edits.END,
+) -> Iterator[tuple]:
+    _, places = _cheapest_chains(pieces, goal)[entry]
+    for piece, place in zip(pieces, places):
+        left_in = piece["crossings"][place]["goal"]
+        yield conv_id, piece["piece"], before, entry, left_in
+        before, entry = piece["last_turn"], left_in
+
+
+def _routes(summaries: DataFrame, key_schema: str, stretch_pieces: int) -> DataFrame:
+    """Each piece's `before`, `entry` and `goal` on the cheapest chain through its conversation."""
+    stretch = quotient(F.col("piece"), stretch_pieces).alias("stretch")
+    in_order = F.sort_array(F.collect_list(F.struct("piece", "last_turn", "crossings")))
+    stretches = materialize(summaries.groupBy("conv_id", stretch).agg(in_order.alias("pieces")))
+    if not stretches.where("stretch > 0").isEmpty():
+        joined = flat_map(stretches, _stretch_crossings, f"{key_schema}, {_SUMMARY}")
+        outer = _routes(joined, key_schema, stretch_pieces).withColumnRenamed("piece", "stretch")
+        stretches = stretches.join(outer, ["conv_id", "stretch"])
+    routes = flat_map(stretches.drop("stretch"), _stretch_route, f"{key_schema}, {_ROUTE}")
+    return materialize(routes)
 
 
 def _with_context(parts: DataFrame) -> DataFrame:
@@ -136,18 +189,17 @@ def _with_context(parts: DataFrame) -> DataFrame:
     return parts.join(repeats, piece, "left").join(ends, piece, "left")
 
 
-def _repair_parts(parts: DataFrame, key_schema: str) -> DataFrame:
+def _repair_parts(parts: DataFrame, key_schema: str, stretch_pieces: int) -> DataFrame:
     key = ["conv_id", "piece"]
     parts = materialize(spread(_with_context(parts), *key))
-    schema = f"{key_schema}, last_turn {_BEFORE}, crossings {_CROSSINGS}"
-    in_order = F.sort_array(F.collect_list(F.struct("piece", "last_turn", "crossings")))
-    summaries = flat_map(parts, _crossings, schema).groupBy("conv_id").agg(in_order)
-    schema = f"{key_schema}, before {_BEFORE}, entry int, goal int"
-    routes = materialize(flat_map(summaries, _cheapest_chain, schema))
+    summaries = flat_map(parts, _crossings, f"{key_schema}, {_SUMMARY}")
+    routes = _routes(summaries, key_schema, stretch_pieces)
     return flat_map(parts.drop("is_last").join(routes, key), _repair, f"{key_schema}, {_REPAIRED}")
 
 
-def repair_conversations(turns: DataFrame, piece_turns: int = PIECE_TURNS) -> DataFrame:
+def repair_conversations(
+    turns: DataFrame, piece_turns: int = PIECE_TURNS, stretch_pieces: int = STRETCH_PIECES
+) -> DataFrame:
     """Each piece of each conversation, with its faults counted and its repaired `turns`.
 
     A repaired conversation is empty, or an optional system turn and then pairs of a user and an
@@ -164,6 +216,8 @@ def repair_conversations(turns: DataFrame, piece_turns: int = PIECE_TURNS) -> Da
     other. See `conversations.in_pieces` for order, ties, nulls and extra columns; a null text is
     blank. Texts are read whole at any length, and an empty table gives no rows.
     """
+    if stretch_pieces < 2:
+        raise ValueError("A stretch must join at least two pieces.")
     pieces, columns = in_pieces(turns, piece_turns), ["conv_id", "piece", "turns"]
     key_schema = pieces.select("conv_id", "piece").schema.toNullable().toDDL()
     whole, parts = (pieces.where(kind).select(*columns) for kind in ("whole", "NOT whole"))
@@ -171,4 +225,5 @@ def repair_conversations(turns: DataFrame, piece_turns: int = PIECE_TURNS) -> Da
     repaired = repaired.withColumn("whole", F.lit(True))
     if parts.isEmpty():
         return repaired
-    return repaired.unionByName(_repair_parts(parts, key_schema).withColumn("whole", F.lit(False)))
+    parts = _repair_parts(parts, key_schema, stretch_pieces)
+    return repaired.unionByName(parts.withColumn("whole", F.lit(False)))

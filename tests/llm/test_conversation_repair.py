@@ -63,6 +63,22 @@ def test_matches_the_plain_version_however_conversations_are_cut(chats, piece_tu
     assert joined(repair_conversations(chats(rows), piece_turns)) == expected(rows)
 
 
+@pytest.mark.parametrize(("piece_turns", "stretch_pieces"), [(1, 3), (5, 2)])
+def test_chains_of_several_levels_keep_the_cheapest_and_least_audit(
+    chats, piece_turns, stretch_pieces
+):
+    chance = random.Random(stretch_pieces)
+    rows = [row for n in range(120) for row in random_turns(chance, n, chance.randint(1, 27))]
+    # Runs of one role have many equally cheap repairs.
+    rows += [(-n, turn, "user", f"Line {turn}.") for n in range(1, 27) for turn in range(n)]
+    assert joined(repair_conversations(chats(rows), piece_turns, stretch_pieces)) == expected(rows)
+
+
+def test_a_stretch_that_joins_nothing_is_refused(chats):
+    with pytest.raises(ValueError, match="two pieces"):
+        repair_conversations(chats([]), stretch_pieces=1)
+
+
 def test_a_conversation_with_most_rows_is_split_and_long_texts_stay_whole(chats):
     rows = [*random_turns(random.Random(3), 1, 1500), *[(2, 0, "user", "Same.")] * 200]
     rows += [(3, 0, "user", "word " * 400_000 + "end."), (3, 2**63 - 1, "assistant", "Yes.")]
