@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ LOWEST_SCORE, HIGHEST_SCORE = -(2**63 - 1), 2**63 - 1
 _ROOT = -1
 # Every edge is lengthened by this share of its ends' norms, which outweighs all rounding.
 _ROUNDING = 1e-9
+# From this mean length on, runs of neighbouring rows are faster to multiply than to gather.
+_LONG_RUN = 64
 
 
 def _width(*tables: pa.Table) -> int:
@@ -80,11 +83,22 @@ def spanning_tree(anchors: pa.Table) -> pa.Table:
     )
 
 
+def _products(matrix: np.ndarray, rows: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """The inner products of a vector with the given rows, which ascend, and with no others."""
+    cuts = np.flatnonzero(rows[1:] - rows[:-1] > 1) + 1
+    if len(rows) < (len(cuts) + 1) * _LONG_RUN:
+        return matrix.take(rows, axis=0) @ vector
+    runs = pairwise([0, *cuts.tolist(), len(rows)])
+    return np.concatenate([matrix[rows[at] : rows[to - 1] + 1] @ vector for at, to in runs])
+
+
 def rescored(
     tree: pa.Table, candidates: pa.Table, same_label: bool
 ) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
     """Each anchor, with the ids and exact scores of the candidates that its bounds leave open."""
     tree, width = tree.sort_by("step"), _width(tree, candidates)
+    # By label, the candidates that an anchor may take lie in one or two runs.
+    candidates = candidates.sort_by("label")
     ids, labels = candidates["vec_id"].to_numpy(), candidates["label"].to_numpy()
     integers = _matrix(candidates, width)
     floats = integers.astype(float)
@@ -93,7 +107,7 @@ def rescored(
 
     def exact(vector: np.ndarray, rows: np.ndarray) -> np.ndarray:
         if np.linalg.norm(vector) * longest < 2**52:
-            return (floats.take(rows, axis=0) @ vector.astype(float)).astype(np.int64)
+            return _products(floats, rows, vector.astype(float)).astype(np.int64)
         scores = integers[rows].astype(object) @ vector.astype(object)
         return np.clip(scores, LOWEST_SCORE, HIGHEST_SCORE).astype(np.int64)
 
@@ -117,14 +131,18 @@ def rescored(
 
 
 def best_in_windows(tree: pa.Table, candidates: pa.Table, same_label: bool, count: int) -> pa.Table:
-    """The `count` highest scores within each window of each anchor. Ties go to the lower id."""
-    found = [np.zeros((4, 0), np.int64)]
+    """The `count` highest scores in each anchor's windows, unsorted. Ties go to the lower id."""
+    keys, sizes, found = [], [], [np.zeros((2, 0), np.int64)]
     for anchor, ids, scores in rescored(tree, candidates, same_label):
         for window in anchor["windows"] or ():
-            inside = np.flatnonzero((scores >= window["low"]) & (scores <= window["high"]))
-            if len(inside) > count:
-                inside = inside[scores[inside] >= np.partition(scores[inside], -count)[-count]]
-            best = inside[np.lexsort((ids[inside], -scores[inside]))[:count]]
-            keys = np.repeat([[anchor["anchor_id"]], [window["window_id"]]], len(best), axis=1)
-            found.append(np.vstack([keys, ids[best], scores[best]]))
-    return pa.table(list(np.hstack(found)), names=["anchor_id", "window_id", "vec_id", "score"])
+            best = np.flatnonzero((scores >= window["low"]) & (scores <= window["high"]))
+            if len(best) > count:
+                inside = scores[best]
+                best = best[inside >= np.partition(inside, -count)[-count]]
+            if len(best) > count:
+                best = best[np.lexsort((ids[best], -scores[best]))[:count]]
+            keys.append((anchor["anchor_id"], window["window_id"]))
+            sizes.append(len(best))
+            found.append((ids[best], scores[best]))
+    columns = *np.array(keys, np.int64).reshape(-1, 2).T.repeat(sizes, axis=1), *np.hstack(found)
+    return pa.table(columns, names=["anchor_id", "window_id", "vec_id", "score"])

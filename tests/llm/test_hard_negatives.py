@@ -55,6 +55,12 @@ def test_matches_every_pair_with_ties_and_large_values(mine, spread, noise, anch
     assert found == bag(every_pair(rows)) and len(found) > 500
 
 
+def test_matches_every_pair_where_bounds_leave_long_runs_open(mine):
+    chance = random.Random(2)
+    rows = [(n, n % 3, [chance.randint(-9, 9) for _ in range(24)]) for n in range(600)]
+    assert mine(rows) == bag(every_pair(rows))
+
+
 def test_both_ends_of_the_window_count(mine):
     others = [(n, 1, [score]) for n, score in zip((2, 3, 4, 6), (29, 30, 90, 91))]
     found = mine([(0, 0, [1]), (1, 0, [100]), (7, 0, [-50]), *others])
