@@ -83,7 +83,7 @@ def list_folder(
         yield from ((location, True, None, True) for location in unopened)
 
     schema = "path string, is_dir boolean, size long, unopened boolean"
-    starts, listed = spark.range(0, 1, 1, 1).select(F.lit(root)), []
+    starts, listed = spark.range(0, 1, 1, 1).select(F.lit(root).alias("path")), []
     while True:
         entries = materialize(flat_map(starts, walk, schema))
         listed.append(entries.where("NOT unopened").drop("unopened"))

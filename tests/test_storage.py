@@ -77,6 +77,13 @@ def test_a_folder_reads_back_as_it_was_written(spark, out):
     assert by_key(read_folder(spark, out), "path", "body") == {**files, "_hidden": None}
 
 
+def test_a_folder_may_have_dots_in_its_path(spark, tmp_path):
+    folder = tmp_path / "feed.v2"
+    folder.mkdir()
+    (folder / "a.json").write_text("{}")
+    assert bag(list_folder(spark, str(folder)), "path") == bag([("a.json",)])
+
+
 def test_a_second_attempt_that_dies_halfway_leaves_the_file_whole(tmp_path):
     def die_halfway(path, **_):
         Path(path).write_bytes(b"<req")
