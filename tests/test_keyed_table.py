@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from duebook.cli import main
@@ -60,6 +61,19 @@ def test_an_upsert_writes_only_its_own_rows_and_reading_does_not_shuffle_the_res
     assert "Exchange hashpartitioning" not in executed_plan(version.read("t").where("id < 9"))
 
 
+def test_dropping_copies_and_clustering_share_one_shuffle(spark, output, monkeypatch):
+    write, plans = DataFrameWriter.parquet, []
+
+    def noting(writer, path):
+        plans.append(executed_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    with output.new_version() as version:
+        version.upsert("t", spark.range(99).selectExpr("id % 9 AS id", "'a' AS value"), ["id"])
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1]
+
+
 def test_scattered_keys_are_looked_up_in_their_own_buckets(spark, output, configure):
     configure({"spark.sql.shuffle.partitions": "50"})
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
