@@ -72,7 +72,8 @@ class KeyedTable(Layered):
 
     def _scans(self) -> list[DataFrame]:
         """Each layer's rows and deletions, oldest first."""
-        reader = self.spark.read.schema(self.schema.add(_DELETED, "boolean").add(_BUCKET, "integer"))
+        schema = self.schema.add(_DELETED, "boolean").add(_BUCKET, "integer")
+        reader = self.spark.read.schema(schema)
         scans = [reader.parquet(hadoop.literal_glob(self.location(one))) for one in self.layers]
         if self.settings["with_action"]:
             scans[:-1] = (scan.withColumn(ACTION, F.lit(KEPT)) for scan in scans[:-1])
