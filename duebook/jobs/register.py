@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.operators import register
-from duebook.plans.keyed import union_all
 from duebook.plans.lineage import materialize
-from duebook.sources import csv_files, register_zip
+from duebook.sources import csv_files, partitioned_csv, register_zip
 from duebook.sources.folders import FileIdRule, hash_of_path
 from duebook.sources.formats import CSV
 from duebook.sources.outputs import Output, Stored, Version
 from duebook.sources.register_xml import RegisterFiles
 
-# Tasks move their own folders into place, side by side. The version's marker still hides them all
-# until the run is complete.
-_CSV_BY_TASKS = {**CSV, "mapreduce.fileoutputcommitter.algorithm.version": "2"}
+# One CSV file covers this stretch of its source's positions, so tasks share a large source.
+POSITIONS_PER_PART = 100_000
 
 
 def export_register(source: RegisterFiles, out: str) -> Version:
@@ -32,11 +30,12 @@ def export_register(source: RegisterFiles, out: str) -> Version:
         if version.previous:
             others = version.previous.read("report").join(files, "file_id", "left_anti")
             report = report.unionByName(others)
-        version.write_all(
-            records=Stored(register.flat_records(parsed), _CSV_BY_TASKS, partition_by=["file_id"]),
-            damaged=register.damaged_records(parsed, files),
-            report=report,
-        )
+        version.write_all(damaged=register.damaged_records(parsed, files), report=report)
+        position = F.col("position")
+        placement = {"part": F.floor(position[0] / POSITIONS_PER_PART), "place": position}
+        records = register.flat_records(parsed.withColumns(placement))
+        partitioned_csv.write(records, version.path("records"), "file_id")
+        version.record_schema("records", records.drop(*placement).schema)
     return version
 
 
@@ -80,15 +79,12 @@ def decode_register(source: RegisterFiles, out: str) -> Version:
 
 def read_register_export(spark: SparkSession, out: str) -> DataFrame:
     """The records of every exported file, each from the last run that read that file."""
-    output = Output(spark, out)
-    report = output.read("report")
-    *earlier, latest = output.versions()
-
-    def still_in_force(version: Version) -> DataFrame:
-        files = report.where(F.col("version") == version.name)
-        return version.read("records", CSV).join(files, "file_id", "left_semi")
-
-    return union_all([latest.read("records", CSV), *map(still_in_force, earlier)])
+    latest = Output(spark, out).current()
+    # A file without an id cannot be matched across runs, so only the last run's count.
+    in_force = F.col("file_id").isNotNull() | (F.col("version") == latest.name)
+    table = F.concat("version", F.lit("/records")).alias("path")
+    files = latest.read("report").where(in_force).select("file_id", table)
+    return partitioned_csv.read(files, latest.root, "file_id", latest.schema("records"))
 
 
 def export_archives(

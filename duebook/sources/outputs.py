@@ -147,9 +147,10 @@ class Version:
     ) -> None:
         """Write a table, with a subfolder for each value of the partition columns."""
         rows.write.partitionBy(list(partition_by)).save(self.path(table), **file_format)
-        self._record_schema(table, rows.schema)
+        self.record_schema(table, rows.schema)
 
-    def _record_schema(self, table: str, schema: StructType) -> None:
+    def record_schema(self, table: str, schema: StructType) -> None:
+        """Store a table's schema beside its files, whoever wrote them."""
         hadoop.create_file(self.spark, f"{self.path(table)}/{SCHEMA_FILE}", schema.json())
 
     def write_all(self, **tables: DataFrame | Stored) -> None:
