license_report: cut texts into words with less CPU

Symptom: The license scan took 250 CPU seconds a GB, nearly all of it in the stage that reads the texts and cuts them into words.
Evidence: That stage used 116 JVM CPU seconds on 0.51 GB. Timed step by step, most went to regexp_extract_all over a class of ranges, and then to translate, which looks up every character.
Fix: Split at a class of listed characters, and lower-case with lower() when only ASCII is sought. Templates or phrases in other letters, and texts with a Kelvin sign, keep translate, so results are the same.
Effect: at 0.6 GB of input CPU 557 -> 340 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 3506 -> 1091 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 6.21 GB, longest task 73 -> 25 s, peak JVM execution memory of a task 153 -> 153 MB; with hot keys, at 0.6 GB of input CPU 335 -> 284 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import string
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 from duebook.llm.license_templates import PHRASES, RESTRICTIONS, TEMPLATES, Template
 from duebook.plans.lineage import materialize, scratch_tables
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# What stands between words. Java tests listed characters with one lookup, but ranges one by one.
+_GAP = "[{}]+".format("".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
+# The only other character whose lower case is an ASCII letter.
+_KELVIN = "\N{KELVIN SIGN}"
 _GRAM_WORDS = 3
 # Diagonals merge across this many words, or across a quarter of a shorter template.
 _MAX_DRIFT = 8
@@ -29,13 +32,26 @@ _MAX_DRIFT = 8
 _MAX_BROADCAST_CHARS = 2_000_000
 
 
-def _rolling(texts: DataFrame, width: int) -> DataFrame:
-    """A row for each `position` of each `text`, with the next `width` words as `ahead`.
+def _words(sought: Iterable[str]) -> Column:
+    """The words of `text` with A-Z lower-cased, to be compared with those of the `sought` texts.
+
+    `lower` is far cheaper than `translate`, but changes other letters too. So it serves where only
+    ASCII is sought, which words with such letters match in neither case.
+    """
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    if all(map(str.isascii, sought)):
+        # Without a collation, `lower` follows the JVM's locale, which may not turn I into i.
+        all_lowered = F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+        lowered = F.when(text.contains(_KELVIN), lowered).otherwise(all_lowered)
+    return F.array_remove(F.split(lowered, _GAP), "")
+
+
+def _rolling(texts: DataFrame, words: Column, width: int) -> DataFrame:
+    """A row for each `position` in the `words` of each `text`, with the next `width` as `ahead`.
 
     A text without words keeps one row, whose position is null.
     """
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    words = F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(_WORD), 0)
     shifted = [F.slice("words", n + 1, F.col("n_words")).alias(f"w{n}") for n in range(width)]
     return (
         texts.withColumn("words", words)
@@ -52,7 +68,7 @@ def _ahead(count: int) -> list[Column]:
     return [F.col(f"ahead.w{n}") for n in range(count)]
 
 
-def _template_index(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
+def _template_index(spark: SparkSession, templates: Sequence[Template], words: Column) -> DataFrame:
     """For each `hash`, the `places` where templates have it."""
     rows = json.dumps([{"template": n, **entry._asdict()} for n, entry in enumerate(templates)])
     schema = "array<struct<template: int, label: string, mark: string, text: string>>"
@@ -70,7 +86,7 @@ def _template_index(spark: SparkSession, templates: Sequence[Template]) -> DataF
         F.size(marks).alias("n_marks"),
     )
     index = (
-        _rolling(texts, _GRAM_WORDS + 1)
+        _rolling(texts, words, _GRAM_WORDS + 1)
         .where(gram[-1].isNotNull())
         .groupBy(F.xxhash64(*gram).alias("hash"))
         .agg(F.collect_list(place).alias("places"))
@@ -82,18 +98,19 @@ def _hits(docs: DataFrame, templates: Sequence[Template], phrases: Mapping[str,
     """The positions that start a text, a phrase or a template's words, from one scan."""
     family = F.lit(None).cast("string")
     for phrase, label in phrases.items():
-        words = phrase.split()
-        matches = (ahead == word for ahead, word in zip(_ahead(len(words)), words))
+        parts = phrase.split()
+        matches = (ahead == part for ahead, part in zip(_ahead(len(parts)), parts))
         family = F.when(reduce(and_, matches), label).otherwise(family)
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    words = _words([*phrases, *(template.text for template in templates)])
     width = max([_GRAM_WORDS + 1, *(len(phrase.split()) for phrase in phrases)])
     *gram, following = _ahead(_GRAM_WORDS + 1)
     starts_text = F.coalesce("position", F.lit(0)) == 0
     return (
-        _rolling(rows, width)
+        _rolling(rows, words, width)
         .withColumns({"hash": F.xxhash64(*gram), "family": family})
-        .join(_template_index(docs.sparkSession, templates), "hash", "left")
+        .join(_template_index(docs.sparkSession, templates, words), "hash", "left")
         .where(starts_text | F.col("family").isNotNull() | F.col("places").isNotNull())
         .withColumns({"gram": F.concat_ws(" ", *gram), "following": following})
         .drop("hash", "ahead")

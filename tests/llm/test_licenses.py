@@ -6,9 +6,9 @@ import random
 from difflib import SequenceMatcher
 
 from duebook.llm.license_templates import PHRASES, TEMPLATES, Template
-from duebook.llm.licenses import scan_licenses
+from duebook.llm.licenses import _hits, scan_licenses
 from tests.llm import brute_force
-from tests.support import bag, by_key
+from tests.support import bag, by_key, executed_plan
 
 MIT = next(template.text for template in TEMPLATES if template.mark == "sublicense")
 
@@ -106,5 +106,49 @@ def test_mentions_match_a_plain_search_on_odd_rows(corpus):
     assert bag(scan_licenses(corpus(rows)), "doc_id", "n_words", "mentions") == bag(expected)
 
 
+def test_texts_are_lowered_in_bulk_and_split_once(corpus):
+    plan = executed_plan(_hits(corpus([(1, MIT)]), TEMPLATES, PHRASES))
+    scan = plan.partition("BroadcastQueryStage")[0]
+    assert (scan.count("lower("), scan.count("split(")) == (1, 1)
+    assert "regexp_extract_all" not in plan
+
+
+def test_every_ascii_character_but_letters_and_digits_parts_words(corpus):
+    rows = [(code, "{0}MIT{0}{0}License{0}".format(chr(code))) for code in range(256)]
+    expected = (
+        (code, len(brute_force.license_words(text)), brute_force.phrase_places(text, PHRASES))
+        for code, text in rows
+    )
+    assert bag(scan_licenses(corpus(rows)), "doc_id", "n_words", "mentions") == bag(expected)
+
+
+def test_no_other_character_passes_for_an_ascii_letter(corpus):
+    cased = [letter for letter in map(chr, range(0x20000)) if letter.lower() != letter]
+    rows = [*((ord(letter), f"é {letter}") for letter in cased), (None, None), (65, "A")]
+    found = scan_licenses(corpus(rows), phrases={letter: letter for letter in "aiks"})
+    assert bag(found.where("size(mentions) > 0"), "doc_id", "mentions") == bag(
+        [*((ord(letter), [(1, letter.lower())]) for letter in "AIKS"), (65, [(0, "a")])]
+    )
+    assert found.count() == len(rows)
+
+
+def test_other_letters_keep_their_case_in_own_templates_and_phrases(corpus):
+    templates = [Template("own", "interne", "À usage interne")]
+    texts = ["À USAGE INTERNE", "à usage interne"]
+    assert notices(corpus, texts, templates=templates) == [[(0, 2, "own", 1.0)], []]
+    found = scan_licenses(corpus(enumerate(texts)), phrases={"à usage": "own"})
+    assert bag(found, "doc_id", "mentions") == bag([(0, []), (1, [(0, "own")])])
+
+
+def test_the_locale_makes_no_difference(spark, corpus):
+    locales = spark.sparkContext._jvm.java.util.Locale
+    before = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr"))
+    try:
+        assert notices(corpus, ["é ALL RIGHTS RESERVED"]) == [[(1, 3, "all-rights-reserved", 1.0)]]
+    finally:
+        locales.setDefault(before)
+
+
 def test_empty_table(corpus):
     assert scan_licenses(corpus([])).collect() == []
