@@ -179,7 +179,9 @@ def accepted_detail(
 ) -> DataFrame:
     """Accepted messages, with their vendor, delivery, amount and payment facts."""
     rows = _per_delivery(in_state(messages, ACCEPTED), deliveries, invoices, selection)
-    return _per_receipt(rows).select(*ACCEPTED_COLUMNS, "delivery_id")
+    # Every row has the same state, so setting it here keeps it out of the joins' shuffles.
+    accepted = _per_receipt(rows).withColumn("message_state", F.lit(ACCEPTED))
+    return accepted.select(*ACCEPTED_COLUMNS, "delivery_id")
 
 
 def rejected_detail(messages: DataFrame, deliveries: DataFrame, selection: Selection) -> DataFrame:

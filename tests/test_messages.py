@@ -94,6 +94,19 @@ def test_accepted_tile_counts_receipts_while_its_list_also_repeats_deliveries(fr
     assert messages.accepted_detail(received, deliveries, invoices, JULY).count() == 4
 
 
+def test_accepted_list_skips_other_states_and_keeps_repeated_and_bare_messages(frame):
+    states = {2: None, 3: "accepted", 4: "ACCEPTED ", 5: "REJECTED"}
+    others = [message(key, message_state=state) for key, state in states.items()]
+    received = frame("messages", message(1), message(1), message(6), *others)
+    deliveries = frame("deliveries", {"id": 1, "document_id": 1}, {"id": 2, "document_id": None})
+    invoices = frame("invoices")
+    rows = messages.accepted_detail(received, deliveries, invoices, JULY)
+    assert bag(rows.select("message_id", "message_state", "delivery_id")) == bag(
+        [(1, "ACCEPTED", 1), (1, "ACCEPTED", 1), (6, "ACCEPTED", None)]
+    )
+    assert messages.accepted_detail(frame("messages"), deliveries, invoices, JULY).isEmpty()
+
+
 def test_rejected_tile_tests_the_invoice_type_and_its_list_the_envelope_type(frame):
     rejected = frame(
         "messages",

@@ -60,6 +60,12 @@ def test_a_parent_with_very_many_children_is_split(spark, as_if_large, facts):
     assert bag(splittable) == bag(plain)
 
 
+def test_the_state_of_accepted_messages_is_not_carried_through_the_joins(plan_of):
+    plan = plan_of("accepted_detail")
+    assert "EqualTo(message_state,ACCEPTED)" in plan
+    assert not re.search(r"Project \[[^\n]*(?<!AS )message_state#", plan)
+
+
 def test_only_tables_with_a_spec_are_scanned(plan_of):
     assert re.search(r"PushedFilters: [^\n]*In\(table_name", plan_of("migrate_rows"))
 
